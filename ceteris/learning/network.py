@@ -1,4 +1,8 @@
-"""Networks with one hidden layer of logistic units and weight decay, which MLlib's perceptron lacks."""
+"""Networks with one hidden layer of logistic units and weight decay, which MLlib's perceptron lacks.
+
+A logistic unit is a shifted tanh unit with twice the weights. Training uses the tanh form, whose
+activations are centred and which therefore needs far fewer passes, and penalises the logistic weights.
+"""
 
 from collections.abc import Sequence
 
@@ -8,62 +12,64 @@ from ceteris.learning.descent import descend_together
 from ceteris.learning.tuning import Folds, Tuned, grid_of, with_ones
 from ceteris.models.distributions import logistic
 
-CHUNK_ROWS = 512
+# Few enough rows for the activations of all networks to stay in the processor's cache.
+CHUNK_ROWS = 192
 
 
 def tune_network(
-    folds: Folds, hidden_units: Sequence[int], penalties: Sequence[float], passes: int = 30, seed: int = 100
+    folds: Folds, hidden_units: Sequence[int], penalties: Sequence[float], passes: int = 25, seed: int = 100
 ) -> Tuned:
     """Minimise summed log loss plus ``penalty`` times the squared weights; scores ``probability``."""
     grid, fits = grid_of(hidden_units=hidden_units, penalty=penalties), folds.fits()
     # A network is a matrix with a row per hidden unit: its output weight, bias and input weights.
-    # A last row holds the output bias. Smaller networks leave rows at zero.
+    # A last row holds the unpenalised output bias. Smaller networks leave rows at zero.
     in_use = np.arange(max(hidden_units) + 1) < np.array([[setting["hidden_units"]] for setting in grid])
     shape = (len(fits), *in_use.shape, len(fits[0].columns) + 2)
-    decay = np.outer([1 / fit.n for fit in fits], [setting["penalty"] for setting in grid])
+    decay = 4 * np.outer([1 / fit.n for fit in fits], [setting["penalty"] for setting in grid])
+    decay = decay[..., None] * np.repeat(in_use, shape[-1], axis=1)
 
     def evaluate(flat: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        networks = flat.reshape(shape).astype(np.float32)
-
-        def of_block(block: np.ndarray) -> list[tuple]:
-            return [_loss_and_gradient(*fit.training(block), own, in_use, fit.n) for fit, own in zip(fits, networks)]
-
-        loss, gradient = map(np.array, zip(*folds.rows.reduce(of_block)))
-        return loss + decay * np.vecdot(flat, flat), gradient.reshape(flat.shape) + 2 * decay[..., None] * flat
+        models = list(zip(fits, flat.reshape(shape).astype(np.float32)))
+        sums = folds.rows.reduce(
+            lambda block: [_loss_and_gradient(*fit.training(block), own, in_use, fit.n) for fit, own in models]
+        )
+        loss, gradient = map(np.array, zip(*sums))
+        return loss + np.vecdot(decay * flat, flat), gradient.reshape(flat.shape) + 2 * decay * flat
 
-    start = np.random.default_rng(seed).normal(size=shape[1:]) * in_use[..., None]
-    start[..., 1:] /= 2 * np.sqrt(shape[-1])
-    start = np.broadcast_to(start, shape).reshape(*shape[:2], -1)
-    trained = descend_together(evaluate, start, passes).reshape(shape)
+    start = np.random.default_rng(seed).normal(scale=0.5, size=shape[1:]) * in_use[..., None]
+    start[..., 1:] /= np.sqrt(shape[-1])
+    trained = descend_together(evaluate, np.broadcast_to(start, shape).reshape(decay.shape), passes).reshape(shape)
 
     def probability(features: np.ndarray, fit_no: int, settings: slice) -> np.ndarray:
-        x = with_ones(fits[fit_no].standardize(features))
-        return logistic(_forward(x, trained[fit_no, settings], in_use[settings])[1]).T
+        networks, used = trained[fit_no, settings], in_use[settings]
+        hidden = np.tanh(networks[used][:, 1:] @ with_ones(fits[fit_no].standardize(features)).T)
+        return logistic(_log_odds(hidden, networks, used)).T
 
     return folds.tuned(grid, probability, "probability", 0.5)
 
 
-def _forward(x: np.ndarray, networks: np.ndarray, in_use: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The activations by unit and row, and the output log-odds by network and row."""
-    units, sizes = networks[in_use], in_use.sum(axis=1)
-    hidden = np.tanh((units[:, 1:] / 2) @ x.T)
-    hidden += 1
-    hidden /= 2
-    return hidden, np.add.reduceat(hidden * units[:, :1], np.cumsum(sizes) - sizes) + networks[:, -1, :1]
+def _log_odds(hidden: np.ndarray, networks: np.ndarray, in_use: np.ndarray) -> np.ndarray:
+    """The outputs by network and row, from the activations by unit and row."""
+    sizes = in_use.sum(axis=1)
+    return np.add.reduceat(hidden * networks[..., :1][in_use], np.cumsum(sizes) - sizes) + networks[:, -1, :1]
 
 
 def _loss_and_gradient(x: np.ndarray, y: np.ndarray, networks: np.ndarray, in_use: np.ndarray, n: int) -> tuple:
     """These rows' part of each network's mean log loss over ``n`` rows, and of its gradient."""
-    x, y = with_ones(x.astype(np.float32)), y.astype(np.float32)
-    owner = np.nonzero(in_use)[0]
-    loss, gradient = np.zeros(len(networks)), np.zeros(networks.shape)
+    x, y = with_ones(x.astype(networks.dtype)), y.astype(networks.dtype)
+    units, owner = networks[in_use], np.nonzero(in_use)[0]
+    loss, gradient, by_unit = np.zeros(len(networks)), np.zeros_like(networks), np.zeros_like(units)
     for start in range(0, len(x), CHUNK_ROWS):
-        rows = slice(start, start + CHUNK_ROWS)
-        hidden, index = _forward(x[rows], networks, in_use)
-        error = logistic(index) - y[rows]
-        passed = error[owner] * hidden
-        inputs = (passed * (1 - hidden)) @ x[rows] * networks[in_use][:, :1]
-        gradient[in_use] += np.column_stack([passed.sum(axis=1), inputs])
+        rows, labels = x[start : start + CHUNK_ROWS], y[start : start + CHUNK_ROWS]
+        hidden = np.tanh(units[:, 1:] @ rows.T)
+        index = _log_odds(hidden, networks, in_use)
+        sureness = np.tanh(index / 2)
+        error = sureness / 2 + (0.5 - labels)
+        passed = error[owner]
+        by_unit[:, 0] += np.vecdot(passed, hidden)
+        by_unit[:, 1:] += (passed * (1 - hidden * hidden)) @ rows
         gradient[:, -1, 0] += error.sum(axis=1)
-        loss += np.logaddexp(0, index).sum(axis=1) - index @ y[rows]
+        loss += (np.maximum(index, 0) - np.log((1 + np.abs(sureness)) / 2)).sum(axis=1) - index @ labels
+    by_unit[:, 1:] *= units[:, :1]
+    gradient[in_use] = by_unit
     return loss / n, gradient / n

@@ -118,16 +118,16 @@ class Folds:
     def fits(self, for_distances: bool = False) -> list[Fit]:
         """One view per held-out fold, and last the one for the refit on all rows.
 
-        For distances only the numbers are standardised and all dummies stay 0/1. Otherwise every feature
-        is standardised and each factor's first level is left out.
+        For distances only the numbers are standardised and all dummies stay 0/1. Otherwise, as in the
+        penalised regressions, every feature gets population deviation 1, and first levels are left out.
         """
         columns = np.flatnonzero(~self.is_baseline | for_distances)
         untouched = (columns >= len(self.data.numbers)) & for_distances
         fits = []
         for held_out in [*self.moments, NO_FOLD]:
             own = Moments.pooled(part for fold, part in self.moments.items() if fold != held_out).select(columns)
-            centre, scale = np.where(untouched, 0, own.mean), np.where(untouched, 1, own.inverse_deviation())
-            fits.append(Fit(held_out, own.n, columns, centre, scale))
+            scale = own.inverse_deviation(ddof=1 if for_distances else 0)
+            fits.append(Fit(held_out, own.n, columns, np.where(untouched, 0, own.mean), np.where(untouched, 1, scale)))
         return fits
 
     def tuned(

@@ -64,4 +64,4 @@ def side_by_side(
     models = dict.fromkeys(record[label] for record in records)
     schema = ", ".join(["line_no int", "term string", *(f"{quoted(name)} string" for name in models)])
     rows = [cells | {"line_no": no, "term": name} for no, (name, cells) in enumerate(lines.items(), 1)]
-    return local_frame(spark, rows, schema).coalesce(1)
+    return local_frame(spark, rows, schema)

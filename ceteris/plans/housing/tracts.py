@@ -2,9 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ceteris.operators.ordering import assign_ids
 from ceteris.plans.downloads.files import HOUSING_FILE
-from ceteris.sources.lines import read_lines, split_on_blanks
+from ceteris.sources.lines import split_on_blanks
 from ceteris.sources.tables import read_table
 
 # The thirteen predictors of a tract's median home value, in table order.
@@ -17,8 +16,7 @@ def read_tracts(spark: SparkSession, data_dir: str, from_files: bool = False) ->
     With ``from_files``, ``data_dir`` holds headerless text files, whose records are numbered in file order.
     """
     if from_files:
-        records = HOUSING_FILE.parse(read_lines(spark, data_dir), split_on_blanks()).accepted
-        tracts = assign_ids(records, ["path", "position"], "tract_id")
+        tracts = HOUSING_FILE.read_numbered(spark, data_dir, split_on_blanks(), "tract_id")
     else:
         tracts = read_table(spark, data_dir, "tracts")
     usable = tracts.select("tract_id", *PREDICTORS, "medv").dropna().where("medv > 0")

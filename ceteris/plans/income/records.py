@@ -10,12 +10,11 @@ from ceteris.frames import local_frame
 from ceteris.functions.categorical import collapse_levels, indicator
 from ceteris.models.moments import Moments
 from ceteris.models.rows import NumericRows
-from ceteris.operators.ordering import assign_ids
 from ceteris.operators.relational import trim_text
 from ceteris.operators.summaries import weighted_mean
 from ceteris.plans.catalog import job
 from ceteris.plans.downloads.files import CENSUS_FILE
-from ceteris.sources.lines import Layout, read_lines, split_on_commas
+from ceteris.sources.lines import Layout, split_on_commas
 from ceteris.sources.outputs import OutputFolder
 from ceteris.sources.tables import read_table
 from ceteris.workspace import checkpoint
@@ -58,11 +57,10 @@ LEVEL_GROUPS = {
 
 
 def read_census(spark: SparkSession, data_dir: str, from_files: bool = False) -> DataFrame:
-    """The census table; or with ``from_files``, headerless CSV records numbered in file order."""
-    if not from_files:
-        return read_table(spark, data_dir, "census")
-    records = Layout(CENSUS_FILE.schema).parse(read_lines(spark, data_dir), split_on_commas()).accepted
-    return assign_ids(records, ["path", "position"], "person_id").drop("path", "position")
+    """The census table; or with ``from_files``, headerless CSV records in which '?' is kept as it is."""
+    if from_files:
+        return Layout(CENSUS_FILE.schema).read_numbered(spark, data_dir, split_on_commas(), "person_id")
+    return read_table(spark, data_dir, "census")
 
 
 def recoded(census: DataFrame) -> DataFrame:

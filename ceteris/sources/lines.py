@@ -1,5 +1,6 @@
 """Headerless text with one record per line and columns named by position."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -9,7 +10,11 @@ from pyspark.sql.types import StructType
 
 from ceteris.expressions import literal, quoted
 from ceteris.functions.parsing import decimal_number, parse_as, whole_number
+from ceteris.operators.ordering import assign_ids
 from ceteris.sources.documents import Parsed, origin_columns
+from ceteris.workspace import checkpoint
+
+log = logging.getLogger(__name__)
 
 # A comma and the field after it: an optional quoted part, in which "" is a quote, then plain text.
 _QUOTED_FIELD = r',((?:"[^"]*+"?)*+[^,]*+)'
@@ -93,6 +98,14 @@ class Layout:
         )
         return Parsed(rows, origin)
 
+    def read_numbered(self, spark: SparkSession, folder: str, fields: Column, key: str) -> DataFrame:
+        """The records of the files in ``folder``, numbered in file order as ``key``. Rejects are reported."""
+        parsed = self.parse(read_lines(spark, folder), fields)
+        parsed = Parsed(checkpoint(parsed.rows), parsed.origin)
+        if rejected := parsed.rejected.count():
+            log.warning("%d lines in %s have the wrong number of fields and are left out", rejected, folder)
+        return assign_ids(parsed.accepted, parsed.origin, key).drop(*parsed.origin)
+
     def inferred(self, lines: DataFrame, fields: Column) -> "Layout":
         """The same names with the narrowest types that hold every value in ``lines``."""
         names = [quoted(name) for name in StructType.fromDDL(self.schema).names]

@@ -45,7 +45,7 @@ class OutputFolder:
         return self._saved[name]
 
     def save_csv(self, name: str, df: DataFrame) -> None:
-        write_csv(df, self.path(f"{name}.csv"), "overwrite")
+        write_csv(_tidy(df), self.path(f"{name}.csv"), "overwrite")
 
     def export(self, name: str, df: DataFrame) -> DataFrame:
         """Save ``df`` both as Parquet and as CSV with a header, computing it once."""
@@ -84,5 +84,10 @@ class OutputFolder:
 def _write_observed(df: DataFrame, path: str, figures: Mapping[str, str]) -> dict:
     observation = Observation()
     measures = [F.expr(f"{figure} AS {name}") for name, figure in {"rows": "count(*)", **figures}.items()]
-    df.observe(observation, *measures).write.parquet(path, "overwrite")
+    _tidy(df).observe(observation, *measures).write.parquet(path, "overwrite")
     return observation.get
+
+
+def _tidy(df: DataFrame) -> DataFrame:
+    """A table of literal rows, such as a model's coefficients, goes into one file in its own order."""
+    return df.coalesce(1) if df.isLocal() else df

@@ -1,0 +1,307 @@
+"""Loading fetched documents. All documents here, including the damaged ones, are made up for the tests."""
+
+import datetime
+import gzip
+import io
+import json
+import zipfile
+from datetime import date
+
+import pytest
+
+from ceteris.plans.downloads import answers, files, pages
+from ceteris.plans.insurance.maintenance import POLICY_FILE, insurance_archive_load, policy_delivery_merge
+from ceteris.sources.outputs import OutputFolder
+from tests.support.tables import assert_rows, rows_of
+
+DOWNLOADS = (
+    "fetch_id bigint, kind string, url string, fetched_at timestamp_ntz, http_status int, body string, zip_bytes binary"
+)
+
+
+@pytest.fixture
+def fetched(table, tmp_path):
+    """Writes a download log, numbered from 1 in time order. A content may be (content, url, status)."""
+
+    def write(kind: str, *contents) -> str:
+        rows = []
+        for no, content in enumerate(contents, 1):
+            content, url, status = content if isinstance(content, tuple) else (content, "https://a.example/", 200)
+            text, binary = (None, content) if isinstance(content, bytes) else (content, None)
+            rows.append((no, kind, url, datetime.datetime(2026, 3, no), status, text, binary))
+        table(DOWNLOADS, rows).write.parquet(f"{tmp_path}/tables/downloads.parquet")
+        return f"{tmp_path}/tables"
+
+    return write
+
+
+@pytest.fixture
+def out(spark, tmp_path) -> OutputFolder:
+    return OutputFolder(spark, f"{tmp_path}/out")
+
+
+def archive(members: dict[str, str | bytes]) -> bytes:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w") as opened:
+        for name, content in members.items():
+            opened.writestr(name, content)
+    return buffer.getvalue()
+
+
+def policy(policy_id: str, county: str = "A", value: str = "1", granularity: str = "1") -> str:
+    return f"{policy_id},XA,{county},0,0,0,0,5,{value},0,0,0,0,1,-1,Residential,Wood,{granularity}"
+
+
+def test_archives_give_numbered_typed_records_and_reasons_for_the_rest(spark, fetched, out):
+    first = "\r".join(["policyID,statecode", policy("1", '"B, ""C"""', "-1.5e2"), "", "2,short", policy("3", " ", "n/a")])
+    good = archive(
+        {
+            "z.csv": policy("", "", "NaN", "2.0") + "\r\n" + policy("5") + ",extra\n",
+            "a.csv": first,
+            "__MACOSX/._a.csv": policy("9"),
+            "notes.txt": policy("9"),
+        }
+    )
+    altered = archive({"a.csv": policy("6"), "b.csv": policy("7", "KENT")}).replace(b"KENT", b"BENT")
+    folder = fetched("policy_zip", good, good[:-30], altered, None, (good, "https://a.example/", 404))
+    result = insurance_archive_load(spark, folder, out.root)
+    assert rows_of(result, "fetch_id", "record_no", "policy_id", "county", "tiv_2012", "point_granularity") == [
+        (1, 1, "1", 'B, "C"', -150.0, 1),
+        (1, 2, "3", " ", None, 1),
+        (1, 3, None, None, None, None),
+    ]
+    assert rows_of(out.table("policy_records_rejected").selectExpr("fetch_id", "substring_index(problem, ':', 1)")) == [
+        (1, "expected 18 fields, found 19"),
+        (1, "expected 18 fields, found 2"),
+        (2, "unreadable archive"),
+        (3, "unreadable archive"),
+        (4, "unreadable archive"),
+    ]
+
+
+def test_a_folder_of_zip_gzip_and_plain_files_is_read_alike(spark, tmp_path, out):
+    folder = tmp_path / "files"
+    folder.mkdir()
+    text = "\r".join(["policyID,statecode", policy("1", '"B, ""C"""'), "", "short", policy("2", '""')])
+    (folder / "a.zip").write_bytes(archive({"a.csv": text}))
+    (folder / "b.csv.gz").write_bytes(gzip.compress(text.encode()))
+    (folder / "c.csv").write_bytes(text.encode())
+    result = insurance_archive_load(spark, str(folder), out.root, from_files=True)
+    assert rows_of(result, "policy_id", "county") == [("1", 'B, "C"')] * 3 + [("2", None)] * 3
+    assert rows_of(out.table("policy_records_rejected"), "raw") == [("short",)] * 3
+
+
+def test_deliveries_replace_insert_and_can_be_applied_again(spark, table, fetched, out):
+    older = archive({"a.csv": "\n".join([policy("1", "OLD"), policy("3", "NEW")])})
+    newer = archive({"a.csv": "\n".join([policy("1", "FIRST"), policy("1", "LAST", ""), policy("", "NO ID")])})
+    folder = fetched("policy_zip", older, newer)
+    stored = [(policy_id, "XA", "STORED", *[7.0] * 12, "Residential", "Wood", 1) for policy_id in ["1", "1", "2", "2", None]]
+    table(POLICY_FILE.schema, stored).write.parquet(f"{folder}/policies.parquet")
+    merged = policy_delivery_merge(spark, folder, out.root)
+    assert rows_of(merged.drop("tiv_2011")) == [
+        ("1", "LAST", None, "updated"),
+        ("2", "STORED", 7.0, "kept"),
+        ("2", "STORED", 7.0, "kept"),
+        ("3", "NEW", 1.0, "inserted"),
+        (None, "STORED", 7.0, "kept"),
+    ]
+    assert rows_of(out.table("policy_changes_rejected"), "county") == [("NO ID",)]
+    assert_rows(policy_delivery_merge(spark, folder, out.root).drop("outcome"), merged.drop("outcome"))
+
+
+def test_white_space_files_count_all_lines_and_null_bad_numbers(spark, fetched, out):
+    twelve = " 0" * 12
+    folder = fetched("housing_txt", f"\t1e1{twelve}\t.5 \r\n \n1 2\nNA{twelve} 1d\nInfinity{twelve} +2.", None)
+    result = files.housing_file_load(spark, folder, out.root)
+    assert rows_of(result, "line_no", "crim", "medv") == [(1, 10.0, 0.5), (4, None, None), (5, None, 2.0)]
+    assert rows_of(out.table("housing_records_rejected"), "line_no", "raw") == [(3, "1 2")]
+
+
+def test_census_files_from_a_folder_with_declared_or_inferred_types(spark, tmp_path):
+    (tmp_path / "a.data").write_text("39.5, ?, 3000000000, Bachelors , 4o, a, b, c, d, e, 0, 0, 40, f, >50K\n\n")
+    columns = ["age", "workclass", "fnlwgt", "education", "education_num", "work_hours"]
+    declared = files.census_file_load(spark, str(tmp_path), from_files=True)
+    assert rows_of(declared, *columns) == [(None, None, None, "Bachelors", None, 40)]
+    inferred = files.census_file_load(spark, str(tmp_path), from_files=True, infer_types=True)
+    assert rows_of(inferred, *columns) == [(39.5, None, 3_000_000_000, "Bachelors", "4o", 40)]
+
+
+def test_repeated_json_members_all_count_and_only_complete_documents(spark, fetched, out):
+    good = r'{"result":{"event":{"date":"-300","description":"a\nø"},"count":"3","event":{"lang":null},"event":{}}}'
+    folder = fetched("chronicle_json", good, good[:-1], good + " x", '{"result":[]}', '{"result":{}}', "<html>", None)
+    result = files.chronicle_json_load(spark, folder, out.root)
+    assert rows_of(result, "fetch_id", "event_no", "event_date", "description") == [
+        (1, 1, "-300", "a\nø"),
+        (1, 2, None, None),
+        (1, 3, None, None),
+    ]
+    assert rows_of(out.table("chronicle_events_rejected"), "fetch_id") == [(2,), (3,), (4,), (6,), (7,)]
+
+
+PEOPLE = """<?xml version="1.0" encoding="UTF-8"?>
+<!-- made up --><people><!-- <person></person> -->
+<person id="1"><firstName> Ann &amp; <![CDATA[<Bo>]]></firstName><age> 41 </age>
+  <address><city/><postalCode>00146</postalCode></address>
+  <phoneNumber><type>home</type><number>000 555-0100</number></phoneNumber><phoneNumber/></person>
+<person><age>4.5</age></person><person/>
+</people>
+<!-- end -->
+"""
+
+
+def test_xml_people_are_flattened_and_broken_documents_give_nothing(spark, fetched, out):
+    broken = [PEOPLE[:-30], PEOPLE + "junk", PEOPLE + "<people/>", PEOPLE.replace("&amp;", "&"), "", None]
+    result = files.people_xml_load(spark, fetched("people_xml", PEOPLE, "<people/>", *broken), out.root)
+    columns = ["fetch_id", "person_no", "phone_no", "first_name", "age", "city", "postal_code", "phone_type"]
+    assert rows_of(result, *columns) == [
+        (1, 1, 1, "Ann & <Bo>", 41, None, "00146", "home"),
+        (1, 1, 2, "Ann & <Bo>", 41, None, "00146", None),
+        (1, 2, 0, None, None, None, None, None),
+        (1, 3, 0, None, None, None, None, None),
+    ]
+    assert rows_of(out.table("people_phones_rejected"), "fetch_id") == [(no,) for no in range(3, 9)]
+
+
+def test_json_and_xml_files_from_folders(spark, tmp_path):
+    for name, text in {"xml": PEOPLE, "json": '{"result":\n{"event":{"date":"1"},\n"event":{"date":"2"}}}\n'}.items():
+        (tmp_path / name).mkdir()
+        (tmp_path / name / f"a.{name}").write_text(text)
+    assert files.people_xml_load(spark, f"{tmp_path}/xml", from_files=True).count() == 4
+    assert rows_of(files.chronicle_json_load(spark, f"{tmp_path}/json", from_files=True), "event_date") == [("1",), ("2",)]
+
+
+def page(content: str) -> str:
+    """The content, with look-alike copies in a script and in a comment."""
+    return f"<html><head><script>var x='{content}';</script></head><body><!-- {content} --><p>Hi<div>{content}</div>"
+
+
+def population_row(rank, name: str, population, cells: int = 12) -> str:
+    return f"<tr><td>{rank}<td>{name}<td>{population}<td>&minus;1.5 %<td>1-2" + "<td>" * (cells - 6) + "<td>–3&nbsp;%"
+
+
+def population_page(*rows: str) -> str:
+    decoy = population_row(0, "Decoy", 0)
+    return page(
+        f'<table class="datatable-key"><tbody>{decoy}</table>'
+        f'<table class="wide datatable"><thead>{decoy}<tbody>{"".join(rows)}<tfoot>{decoy}</table>'
+    )
+
+
+def test_population_rows_come_from_the_body_of_the_data_table(spark, fetched, out):
+    good = population_page(
+        population_row(1, "<a>North</a> <small> Isles &amp; Cays&nbsp;</small>", "1,234"),
+        population_row(2, "Short", 5, cells=11),
+        population_row("n/a", "<table><tbody><tr><td>Inner</table>", ""),
+    )
+    folder = fetched("population_html", good, page("<p>nothing"), (good, "https://a.example/", 503), (None, "u", None))
+    assert rows_of(pages.population_table_scrape(spark, folder, out.root)) == [
+        (1, 1, 1.0, "North Isles & Cays", 1234.0, -1.5, None, None, None, -3.0),
+        (1, 2, None, "Inner", None, -1.5, None, None, None, -3.0),
+    ]
+    assert rows_of(out.table("population_rows_rejected"), "fetch_id", "problem") == [
+        (2, "no matching rows"),
+        (3, "fetch failed: 503"),
+        (4, "fetch failed: timeout"),
+    ]
+
+
+def test_top_places_use_the_newest_fetch_that_had_rows(spark, fetched):
+    ranked = [("", "Unranked", 9), (7, "Seventh", 9), (2, "Second", 9), (1, "Unknown", ""), (3, "Small", 1)]
+    folder = fetched(
+        "population_html",
+        (population_page(population_row(1, "Stale", 99)), "a", 200),
+        (population_page(*[population_row(*row) for row in ranked]), "a", 200),
+        (population_page(), "a", 200),
+        (population_page(population_row(1, "Stale", 99)), "b", 200),
+        (population_page(population_row(1, "Unknown", "")), "b", 200),
+    )
+    result = pages.population_top_ten(spark, folder, places=3)
+    assert rows_of(result, "url", "place", "country") == [("a", 1, "Second"), ("a", 2, "Seventh"), ("a", 3, "Unranked")]
+
+
+def test_statements_lose_their_brackets_and_impossible_days(spark, fetched, out):
+    html = page(
+        '<span class="new short-desc"><strong>Sept. 3&nbsp;</strong> “It rains.” '
+        '<span class="short-truth"><a href="/a?b=1&amp;c=2">(It does <b>not</b>.)</a></span></span>'
+        '<span class="short-desc"><strong>February 30</strong>“😀”</span>'
+        '<span class="short-desc"><i><strong>May 1</strong></i></span><span class="short-descr">no</span>'
+    )
+    assert rows_of(pages.statement_records_scrape(spark, fetched("statements_html", html), out.root)) == [
+        (1, 1, date(2017, 9, 3), "It rains.", "It does not.", "/a?b=1&c=2"),
+        (1, 2, None, "😀", None, None),
+        (1, 3, None, None, None, None),
+    ]
+    assert spark.read.csv(out.path("statement_records.csv"), header=True).count() == 3
+
+
+def test_listings_need_a_named_anchor(spark, fetched):
+    html = page(
+        '<div class="info"><a class="promo" href="/ad">Ad</a></div>'
+        '<DIV CLASS="paid info"><A CLASS=business-name> Joe&#39;s  <b>Deli</b> </A><a class="business-name">2</a></DIV>'
+        '<div class="info-box"><a class="business-name">No</a></div>'
+        '<div class="info"><h2><a class="business-name" href="/b"></a></h2><p>Open</div>'
+        '<div class="pagination"><p><span>We found</span> 1,204 <span>results</span></div>'
+    )
+    result = pages.directory_listing_scrape(spark, fetched("directory_html", html, html.replace("1,204", "no")))
+    assert rows_of(result) == [
+        (1, 1, "Joe's  Deli", None, 1204),
+        (1, 2, "", "/b", 1204),
+        (2, 1, "Joe's  Deli", None, None),
+        (2, 2, "", "/b", None),
+    ]
+
+
+def test_tables_are_aligned_by_header(spark, fetched):
+    html = page(
+        '<table class="wikitable"></table>'
+        '<table class="wikitable sortable"><tr><th>Date\n<th>Wind<th>Athlete'
+        "<tr><td>Sept. 3, 1987<td>−0.1<td><b>Al</b>&nbsp; Bo\n<tr><td colspan=3>note"
+        "<tr><td>1987-02-30<td>+1.2<td></table>"
+        '<table class="wikitable"><thead><tr><th>Time<th>Date<tbody><tr><td>9.9 s<td>March 1, 2001</table>'
+    )
+    assert rows_of(pages.record_tables_stacked(spark, fetched("records_html", html))) == [
+        (1, 2, 1, "Al Bo", None, None, -0.1, date(1987, 9, 3)),
+        (1, 2, 2, None, None, None, 1.2, None),
+        (1, 3, 1, None, None, 9.9, None, date(2001, 3, 1)),
+    ]
+
+
+def indicator_answer(*entries: tuple[str, str]) -> str:
+    entry = '{{"indicator":{{"id":"I"}},"country":{{"value":"C"}},"countryiso3code":"","date":"{}","value":{}}}'
+    return '[{"page":1},[' + ",".join(entry.format(*own) for own in entries) + "]]"
+
+
+def test_indicators_survive_later_nulls_and_round_as_written(spark, fetched):
+    first = indicator_answer(
+        ("2019", "2.665"),
+        ("2020", "2.675"),
+        ("2021", "2.665000000000000001"),
+        ("2022", "1"),
+        ("2022", "1e1"),
+        ("2023Q1", "5"),
+        ("2014", "5"),
+    )
+    later = [indicator_answer(("2019", "null")), indicator_answer(("2019", "7"))[:-1], '[{"message":[]}]', "[{},null]"]
+    folder = fetched("indicator_json", first, *later)
+    assert rows_of(answers.indicator_pivot(spark, folder)) == [("I", "C", 2.66, 2.68, 2.67, 10.0, None, None)]
+
+
+def test_series_keep_the_newest_revision_and_fill_empty_quarters(spark, fetched):
+    def answer(*observations: tuple[str, str]) -> str:
+        return json.dumps({"observations": [{"date": day, "value": value} for day, value in observations]})
+
+    url = "https://a.example/?other_series_id=X&series_id=S%201#top"
+    values = [("2020-01-01", "1"), ("2020-03-31", "3"), ("2020-04-01", "4"), ("2020-06-31", "9"), ("2020-10-01", "5")]
+    folder = fetched(
+        "series_json",
+        (answer(*values, ("2021-01-01", "8"), ("2021-05-01", ".")), url, 200),
+        (answer(("2021-01-01", "6"), ("2021-01-01", "5")), url, 200),
+        (answer(*values), "https://a.example/", 200),
+    )
+    assert rows_of(answers.series_quarterly_growth(spark, folder)) == [
+        ("S 1", date(2020, 3, 31), 2.0, None, None),
+        ("S 1", date(2020, 6, 30), 4.0, 1.0, 0.5),
+        ("S 1", date(2020, 9, 30), None, None, None),
+        ("S 1", date(2020, 12, 31), 5.0, None, None),
+        ("S 1", date(2021, 3, 31), 5.0, 0.0, -0.5),
+    ]

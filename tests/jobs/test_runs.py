@@ -1,0 +1,104 @@
+"""Restarts, file inputs, saved outputs and the command line."""
+
+import pytest
+
+from ceteris import cli
+from ceteris.plans.catalog import all_jobs
+from ceteris.plans.climate.emissions import emissions_clean_panel
+from ceteris.plans.households.waves import household_split_folds
+from ceteris.plans.housing.home_values import housing_penalized_study
+from ceteris.plans.income.classifiers import income_classifier_leaderboard
+from ceteris.plans.income.records import census_design_matrix, complete_cases, read_census
+from ceteris.plans.insurance.maintenance import policy_constraint_audit
+from ceteris.plans.market import study, timeliness
+from ceteris.sources.outputs import OutputFolder
+from ceteris.sources.tables import read_table
+from tests.support.tables import assert_rows, physical_plan, read_pandas, rows_of
+
+
+def test_a_stopped_study_restarts_without_its_source(spark, small_tables, tmp_path, monkeypatch):
+    whole, stopped = f"{tmp_path}/whole", f"{tmp_path}/stopped"
+    sizes = rows_of(study.timeliness_study_run(spark, small_tables, whole, last_year=2024))
+    with monkeypatch.context() as patched:
+        patched.setattr(timeliness, "build_panel", lambda *_: 1 / 0)
+        with pytest.raises(study.StageFailed, match=r"stage 4 \(build_panel\)"):
+            study.timeliness_study_run(spark, small_tables, stopped, last_year=2024)
+    assert not (tmp_path / "stopped" / "panel_descriptives.parquet").exists()
+    assert rows_of(study.timeliness_study_run(spark, "/no/source", stopped, last_year=2024, skip_pull=True)) == sizes
+    for _, name, _ in sizes:
+        assert_rows(read_table(spark, stopped, name), read_table(spark, whole, name))
+    assert read_table(spark, whole, "bad_news_by_year").selectExpr("max(fyear)").first()[0] == 2024
+    assert spark.read.csv(f"{whole}/yearly_timeliness.csv", header=True).columns[:2] == ["fyear", "beta3"]
+    assert spark.read.csv(f"{whole}/timeliness_table.csv", header=True).columns[2:] == ["full", "early", "late"]
+
+
+def test_the_pull_pushes_its_filters_into_the_scan(spark, small_tables):
+    wanted = timeliness.extract_filters(2015, 2025)["fundamentals"]
+    plan = physical_plan(read_table(spark, small_tables, "fundamentals").where(wanted))
+    assert "GreaterThanOrEqual(datadate,2014-01-01)" in plan and "EqualTo(datafmt,STD)" in plan
+
+
+def test_the_audit_loses_no_row(spark, small_tables, tmp_path):
+    policy_constraint_audit(spark, small_tables, str(tmp_path))
+    out = OutputFolder(spark, str(tmp_path))
+    both = out.table("policies_clean").union(out.table("policies_quarantine").drop("broken_rules"))
+    assert_rows(both, read_table(spark, small_tables, "policies"))
+
+
+def test_the_saved_design_matrix_is_standardised(spark, small_tables, tmp_path):
+    terms = census_design_matrix(spark, small_tables, str(tmp_path)).count()
+    cells = read_table(spark, str(tmp_path), "design_matrix").where("NOT is_test").selectExpr("posexplode(features)")
+    moments = cells.toPandas().groupby("pos").col.agg(["mean", "std"]).round(9)
+    assert moments.values.tolist() == [[0, 1]] * terms
+
+
+def test_households_stay_whole_in_the_split(spark, small_tables):
+    split = household_split_folds(spark, small_tables).toPandas()
+    assert len(split) == len(read_pandas(small_tables, "household_waves").drop_duplicates())
+    assert len(split.drop(columns="wave").drop_duplicates()) == split.household_id.nunique()
+    assert list(split.fold.notna()) == list(split.split_name == "train")
+
+
+def test_emissions_from_a_wider_csv_file(spark, small_tables, tmp_path):
+    wide = read_pandas(small_tables, "emissions").assign(remark="x, y").rename(columns={"obs_year": "year"})
+    wide[wide.columns[::-1]].to_csv(tmp_path / "wide.csv", index=False)
+    from_file = emissions_clean_panel(spark, f"{tmp_path}/wide.csv", from_files=True, year_column="year")
+    assert_rows(from_file, emissions_clean_panel(spark, small_tables))
+
+
+def test_the_housing_study_from_text_files(spark, small_tables, tmp_path):
+    tracts = read_pandas(small_tables, "tracts").assign(tract_id=lambda own: range(1, len(own) + 1))
+    (tmp_path / "files").mkdir()
+    tracts.to_parquet(tmp_path / "tracts.parquet")
+    for name, part in {"a": tracts[:101], "b": tracts[101:]}.items():
+        part.iloc[:, 1:].to_csv(tmp_path / "files" / name, sep="\t", header=False, index=False, na_rep="NA")
+    from_files = housing_penalized_study(spark, f"{tmp_path}/files", from_files=True)
+    assert_rows(from_files, housing_penalized_study(spark, str(tmp_path)), 1e-6)
+
+
+def test_the_leaderboard_from_csv_files_on_complete_cases(spark, small_tables, tmp_path, caplog):
+    census = read_census(spark, small_tables)
+    census.drop("person_id").write.csv(f"{tmp_path}/files")
+    options = {"from_files": True, "complete_only": True}
+    board = income_classifier_leaderboard(spark, f"{tmp_path}/files", f"{tmp_path}/out", **options)
+    # In this format every comma separates fields, so a country with a comma in its name spoils its line.
+    has_comma = "contains(native_country, ',')"
+    assert f"{census.where(has_comma).count()} lines" in caplog.text
+    usable = complete_cases(census.where(f"NOT {has_comma}")).count()
+    assert rows_of(board.selectExpr("n_train + n_test")) == [(usable,)] * 5
+    assert spark.read.text(f"{tmp_path}/out/leaderboard_summary.txt").count() == 5
+
+
+def test_the_command_line_runs_a_job_and_reports_failure(spark, small_tables, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(cli, "build_session", lambda _: spark)
+    assert cli.main(["top_emitters_fuel_mix", small_tables, "--places", "3", "--out", str(tmp_path)]) == 0
+    assert "coal_share_pct" in capsys.readouterr().out
+    assert read_table(spark, str(tmp_path), "top_emitters_fuel_mix_result").count() == 3
+    assert cli.main(["wage_summary_table", f"{tmp_path}/absent.csv", "--from-files"]) == 1
+
+
+@pytest.mark.parametrize("name", all_jobs())
+def test_every_job_survives_empty_tables(spark, empty_tables, name):
+    result = all_jobs()[name](spark, empty_tables)
+    assert result.count() <= 25
+    assert "void" not in dict(result.dtypes).values()
