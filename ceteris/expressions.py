@@ -22,6 +22,11 @@ def as_terms(terms: Terms) -> dict[str, Expression]:
     return dict(terms) if isinstance(terms, Mapping) else {name: quoted(name) for name in terms}
 
 
+def once(value: Column) -> Column:
+    """``value`` as a one-row generator, so that later filters reuse it and do not compute it again."""
+    return F.explode(F.array(value))
+
+
 def quoted(name: str) -> str:
     """A column name as SQL text, whatever characters it holds."""
     return "`" + name.replace("`", "``") + "`"

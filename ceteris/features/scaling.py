@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from ceteris.expressions import literal, quoted
 from ceteris.features.base import Columns, Step, measure
-from ceteris.operators.ordering import cumulative_counts, quantiles, value_counts
-from ceteris.operators.reshape import stack_numbers
+from ceteris.operators.ordering import cumulative_counts_near, quantile
 
 
 class Standardize(Step):
@@ -53,9 +52,9 @@ class Winsorize(Step):
         self.tail = tail
 
     def learn(self, df: DataFrame) -> dict[str, str]:
-        cuts = {"low": self.tail, "high": 1 - self.tail}
-        rows = quantiles(stack_numbers(df, list(self.columns)), "value", cuts, ["variable"]).collect()
-        limits = {name: (low, high) for name, low, high in rows}
+        cuts = [self.tail, 1 - self.tail]
+        ranked = cumulative_counts_near(df, list(self.columns), cuts)
+        limits = {name: own for name, *own in ranked.groupBy("variable").agg(*map(quantile, cuts)).collect()}
         return {
             output: _clipped(f"double({quoted(name)})", *limits.get(name, (None, None)))
             for name, output in self.columns.items()
@@ -79,7 +78,7 @@ class QuantileBins(Step):
 
 def quantile_bin_tops(df: DataFrame, columns: Sequence[str], bins: int) -> dict[str, list[tuple[int, float]]]:
     """Per column, the number and the largest value of each non-empty equal-count bin, in order."""
-    ranked = cumulative_counts(value_counts(stack_numbers(df, columns), "value", ["variable"]), ["variable"])
+    ranked = cumulative_counts_near(df, columns, [no / bins for no in range(1, bins + 1)])
     tops = sorted(ranked.groupBy("variable", F.expr(f"1 + {bins} * n_below DIV n_total")).max("value").collect())
     return {name: [(no, top) for variable, no, top in tops if variable == name] for name in columns}
 

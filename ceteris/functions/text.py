@@ -74,8 +74,8 @@ def clean_text(
     A word loses the longest suffix that leaves ``min_stem`` characters, once.
     """
     padded = F.concat(F.lit(" "), _blank_separated(text), F.lit(" "))
-    kept = F.regexp_replace(padded, f" {_any_of(stop_words)}(?= )", "")
-    return F.trim(F.regexp_replace(kept, f"( [^ ]{{{min_stem},}}?){_any_of(suffixes)}(?= )", "$1"))
+    stop_word_or_stem = f"(?: {_any_of(stop_words)}|( [^ ]{{{min_stem},}}?){_any_of(suffixes)})(?= )"
+    return F.trim(F.regexp_replace(padded, stop_word_or_stem, "$1"))
 
 
 def _blank_separated(text: Expression) -> Column:

@@ -81,12 +81,13 @@ def _medians(rows: NumericRows, sites: np.ndarray, reach: np.ndarray) -> np.ndar
 
 
 def _histograms(rows: NumericRows, sites: np.ndarray, low: np.ndarray, high: np.ndarray) -> list[np.ndarray]:
-    """By cluster, column and bin: the count and the extremes. The outer bins take all that lies beyond."""
-    shape, width = (*sites.shape, MEDIAN_BINS), np.where(high > low, high - low, 1.0)
+    """By cluster, column and bin: the count and the extremes. Values out of range get outer bins of their own."""
+    shape, width = (*sites.shape, MEDIAN_BINS + 3), np.where(high > low, high - low, 1.0)
 
     def of_block(block: np.ndarray) -> tuple:
         labels = nearest_site(block, sites, np.abs)
-        bins = np.clip((block - low[labels]) / width[labels] * MEDIAN_BINS, 0, MEDIAN_BINS - 1).astype(int)
+        inner = np.floor((block - low[labels]) / width[labels] * MEDIAN_BINS)
+        bins = 1 + np.select([block < low[labels], block > high[labels]], [-1, MEDIAN_BINS + 1], inner).astype(int)
         slots = np.ravel_multi_index((labels[:, None], np.arange(shape[1]), bins), shape).ravel()
         smallest, largest = np.full(np.prod(shape), np.inf), np.full(np.prod(shape), -np.inf)
         np.minimum.at(smallest, slots, block.ravel())

@@ -1,5 +1,6 @@
 """Classification by a vote of the nearest training rows."""
 
+import functools
 from collections.abc import Sequence
 
 import numpy as np
@@ -15,37 +16,32 @@ from ceteris.neighbours.points import as_points, nearest_neighbours
 def tune_nearest(folds: Folds, ks: Sequence[int]) -> Tuned:
     """Tune ``k``; scores ``probability``, the share of label 1 among the neighbours.
 
-    Each fold is searched once, exactly, for the largest k, and every smaller k votes with a prefix.
+    Each fold is searched once, exactly, for the largest k, and every smaller k votes with the first of those.
     """
     data = folds.data
     *validations, refit = folds.fits(for_distances=True)
+    # The label rides in the lowest bit of a training row's id, so no neighbour has to be looked up.
+    labelled_id = f"shiftleft(bigint({data.key}), 1) | {data.label}"
 
-    def ballots(queries: DataFrame, fit: Fit, k: int) -> DataFrame:
-        """Per query key, its neighbours' ``votes`` from the nearest on."""
+    def neighbours(queries: DataFrame, query_id: str, fit: Fit, k: int) -> DataFrame:
         scaled = [
             f"({feature} - {literal(centre)}) * {literal(scale)}" if (centre, scale) != (0, 1) else feature
             for feature, centre, scale in zip(folds.features.values(), fit.centre, fit.scale)
         ]
-        voters = data.frame.where(F.col(data.fold) != fit.held_out)
-        found = nearest_neighbours(as_points(queries, data.key, scaled), as_points(voters, data.key, scaled), k)
-        labelled = found.join(voters.selectExpr(f"{data.key} AS neighbour_id", f"{data.label} AS vote"), "neighbour_id")
-        votes = F.expr("sort_array(collect_list(struct(place, vote))).vote AS votes")
-        return labelled.groupBy(F.col("id").alias(data.key)).agg(votes)
+        voters = as_points(data.frame.where(F.col(data.fold) != fit.held_out), labelled_id, scaled)
+        return nearest_neighbours(as_points(queries, query_id, scaled), voters, k)
 
     def accuracies(fit: Fit) -> list[float]:
-        held_out = data.frame.where(F.col(data.fold) == fit.held_out)
-        voted = held_out.join(ballots(held_out, fit, max(ks)), data.key)
-        per_k = voted.selectExpr("*", f"explode(array({', '.join(map(str, ks))})) AS k")
-        correct = dict(per_k.groupBy("k").agg(F.expr(f"avg(int(int({_share('k')} > 0.5) = {data.label}))")).collect())
-        return [correct[k] for k in ks]
+        found = neighbours(data.frame.where(F.col(data.fold) == fit.held_out), labelled_id, fit, max(ks))
+        votes = "sum(neighbour_id & 1) OVER (PARTITION BY id ORDER BY place ROWS UNBOUNDED PRECEDING)"
+        outcomes = found.selectExpr("place", f"int(int(2 * {votes} > place) = id & 1) AS correct")
+        by_k = dict(outcomes.groupBy("place").avg("correct").collect())
+        return [by_k[min(k, fit.n)] for k in ks]
 
     def scorer(df: DataFrame, best: int) -> DataFrame:
-        voted = df.join(ballots(df, refit, ks[best]), data.key).withColumn("probability", F.expr(_share(ks[best])))
-        return voted.withColumn("predicted", F.expr("int(probability > 0.5)")).drop("votes")
+        found = neighbours(df, data.key, refit, ks[best]).groupBy(F.col("id").alias(data.key))
+        shares = found.agg(F.expr("avg(neighbour_id & 1) AS probability"))
+        return df.join(shares, data.key).withColumn("predicted", F.expr("int(probability > 0.5)"))
 
-    per_fold = concurrently(data.frame.sparkSession, [lambda fit=fit: accuracies(fit) for fit in validations])
+    per_fold = concurrently(data.frame.sparkSession, [functools.partial(accuracies, fit) for fit in validations])
     return Tuned(grid_of(k=ks), np.mean(per_fold, axis=0), scorer)
-
-
-def _share(k: int | str) -> str:
-    return f"(size(array_remove(slice(votes, 1, {k}), 0)) / least({k}, size(votes)))"

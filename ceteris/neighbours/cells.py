@@ -93,9 +93,15 @@ def places(counts: np.ndarray) -> np.ndarray:
     return np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
 
 
+def kth_smallest(group: np.ndarray, values: np.ndarray, k: np.ndarray) -> np.ndarray:
+    """For each group from 0 on, a number just above the k-th smallest of its non-negative values."""
+    # The bits of non-negative floats sort like their values, so one integer sort orders by both keys.
+    ordered = np.sort(group << 32 | values.astype(np.float32).view(np.int32))
+    chosen = ordered[np.searchsorted(ordered, np.arange(len(k)) << 32) + k - 1]
+    return np.nextafter(chosen.astype(np.int32).view(np.float32), np.inf).astype(float)
+
+
 def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """By matrix product: fast, and exact up to rounding in the squared lengths."""
-    distances = (-2 * left) @ right.T
-    distances += np.einsum("ij,ij->i", left, left)[:, None]
-    distances += np.einsum("ij,ij->i", right, right)
-    return distances
+    """By one matrix product: fast, and exact up to rounding in the squared lengths."""
+    left = np.column_stack([-2 * left, np.vecdot(left, left), np.ones(len(left))])
+    return left @ np.column_stack([right, np.ones(len(right)), np.vecdot(right, right)]).T

@@ -2,57 +2,46 @@
 
 The corpus is cut into cells. A query first searches its own cell, which bounds the distance of its
 k-th neighbour, and is then sent only to the cells within that bound. Copies of one point are thinned
-to the k that can be chosen, a crowded cell is split into shards, and the queries of a busy cell are
+to the k that can be chosen, a crowded cell is split into shards, and the queries of a busy shard are
 salted, so no task is unbounded.
 
 Both tables have a unique bigint ``id`` and a ``point``, an array of finite doubles.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from ceteris.frames import local_frame
 from ceteris.functions.random import uniform
 from ceteris.models.rows import NumericRows
-from ceteris.neighbours.cells import Cells, groups, merge_extents, places, squared_distances
+from ceteris.neighbours.cells import Cells, merge_extents, places, squared_distances
+from ceteris.neighbours.shard import Closeness, answer_queries, bound_queries, points_of
 from ceteris.operators.relational import top_k
 from ceteris.workspace import checkpoint
 
+# The fewest and the most rows of one side that a task is meant to get.
 TASK_ROWS = (1_000, 50_000)
+# Cells are drawn around a sample, whose size these bound. Probes tune an approximate search.
 MAX_CELLS = 16_384
 SAMPLE_PER_CELL = 48
 PROBES = 300
-LEAF_ROWS = 400
-QUERY_CHUNK = 2_000
+ROUTING_ROWS = 2_000
 
 _FOUND = "id bigint, neighbour_id bigint, closeness double, squared_distance double"
-_ROUTED = "id bigint, point array<double>, wanted bigint, bound double, shard bigint"
-
-
-@dataclass(frozen=True)
-class Closeness:
-    """Neighbours rank by distance, or its square, rounded to ``decimals``; ties go to the smaller id."""
-
-    decimals: int = 9
-    squared: bool = False
-
-    def of(self, squared_distance: np.ndarray) -> np.ndarray:
-        return np.round(squared_distance if self.squared else np.sqrt(squared_distance), self.decimals)
-
-    def widen(self, bound: np.ndarray) -> np.ndarray:
-        """A squared distance that covers all which tie with ``bound``."""
-        return bound + 4 * 10.0**-self.decimals * (1 + np.sqrt(bound))
+_POINT = "id bigint, point array<double>"
+_BOUNDED = f"{_POINT}, wanted bigint, bound double"
 
 
 def as_points(df: DataFrame, key: str, coordinates: Iterable[str]) -> DataFrame:
     """The ``id`` and ``point`` of each row, from SQL expressions."""
-    return df.selectExpr(f"bigint({key}) AS id", f"array({', '.join(f'double({c})' for c in coordinates) or '0D'}) AS point")
+    point = ", ".join(f"double({coordinate})" for coordinate in coordinates) or "0D"
+    return df.selectExpr(f"bigint({key}) AS id", f"array({point}) AS point")
 
 
 def nearest_neighbours(
@@ -68,34 +57,38 @@ def nearest_neighbours(
     The search is exact unless ``recall`` is below 1. Then it skips the cells least likely to matter, as
     many as leave that share of the true neighbours of some probe points.
     """
-    found = neighbour_candidates(queries.withColumn("wanted", F.lit(k)), corpus, closeness, recall, seed)
+    found = neighbour_candidates(queries, corpus, k, closeness, recall, seed)
     return top_k(found, ["closeness", "neighbour_id"], k, ["id"])
 
 
 def neighbour_graph(points: DataFrame, k: int, recall: float = 1.0, seed: int = 100) -> DataFrame:
     """As :func:`nearest_neighbours` within one table, where no point is its own neighbour."""
-    found = neighbour_candidates(points.withColumn("wanted", F.lit(k + 1)), points, Closeness(), recall, seed)
+    found = neighbour_candidates(points, points, k + 1, Closeness(), recall, seed)
     return top_k(found.where("id != neighbour_id"), ["closeness", "neighbour_id"], k, ["id"])
 
 
 def neighbour_candidates(
-    queries: DataFrame, corpus: DataFrame, closeness: Closeness = Closeness(), recall: float = 1.0, seed: int = 100
+    queries: DataFrame,
+    corpus: DataFrame,
+    wanted: int | str,
+    closeness: Closeness = Closeness(),
+    recall: float = 1.0,
+    seed: int = 100,
 ) -> DataFrame:
-    """Unranked neighbours that include each query's nearest, as many as its column ``wanted`` says."""
-    most = queries.agg(F.max("wanted")).first()[0] or 1
-    size = Observation()
-    corpus = top_k(corpus, ["id"], most, ["point"]).select("id", "point")
-    corpus = checkpoint(corpus.observe(size, F.count("*").alias("n"), F.max(F.size("point")).alias("width")))
+    """Unranked neighbours that include each query's ``wanted`` nearest: a number, or SQL over the query."""
+    queries = queries.selectExpr("id", "point", f"bigint({wanted}) AS wanted")
+    most = wanted if isinstance(wanted, int) else queries.agg(F.max("wanted")).first()[0] or 1
+    thinned, size = top_k(corpus, ["id"], most, ["point"]).select("id", "point"), Observation()
+    corpus = checkpoint(thinned.observe(size, F.expr("count(*) AS n"), F.expr("max(size(point)) AS width")))
     if not size.get["n"]:
-        return corpus.sparkSession.createDataFrame([], _FOUND)
-    layout = _Layout.of(corpus, size.get["n"], size.get["width"], most, closeness, recall, seed)
-    shards = corpus.mapInArrow(layout.place, "id bigint, point array<double>, shard bigint")
+        return local_frame(corpus.sparkSession, [], _FOUND)
+    layout = _Layout.of(corpus, size.get["n"], size.get["width"], most, recall, seed)
+    shards = corpus.mapInArrow(layout.place, f"{_POINT}, shard bigint")
 
-    unbounded = queries.selectExpr("id", "point", "bigint(wanted) AS wanted", "double('inf') AS bound")
-    at_home = unbounded.mapInArrow(layout.place, _ROUTED)
-    bounded = checkpoint(_meet(at_home, shards, layout, _bound_in_shard, _ROUTED))
-    routed = bounded.mapInArrow(layout.route, _ROUTED)
-    return _meet(routed, shards, layout, lambda asked, held: _search_shard(asked, held, closeness), _FOUND)
+    at_home = queries.mapInArrow(layout.place, f"{_POINT}, wanted bigint, shard bigint")
+    bounded = checkpoint(layout.meet(at_home, shards, bound_queries, _BOUNDED))
+    routed = bounded.mapInArrow(lambda batches: layout.route(batches, closeness), f"{_BOUNDED}, shard bigint")
+    return layout.meet(routed, shards, lambda asked, held: answer_queries(asked, held, closeness), _FOUND)
 
 
 @dataclass(frozen=True)
@@ -104,132 +97,63 @@ class _Layout:
 
     cells: Cells
     shards: np.ndarray
-    closeness: Closeness
     reach: float
 
     @classmethod
-    def of(cls, corpus: DataFrame, n: int, width: int, k: int, closeness: Closeness, recall: float, seed: int):
+    def of(cls, corpus: DataFrame, n: int, width: int, k: int, recall: float, seed: int) -> "_Layout":
         cell_count = min(math.ceil(n / _task_rows(corpus, n)), MAX_CELLS)
-        draw = uniform(["id"], seed, "cells")
-        drawn = corpus.select(draw.alias("draw"), "point").where(F.col("draw") < max(SAMPLE_PER_CELL * cell_count, PROBES) / n)
-        sample = _points(drawn.toArrow().sort_by("draw"))
+        draws = corpus.select(uniform(["id"], seed, "cells").alias("draw"), "point")
+        drawn = draws.where(F.col("draw") < max(SAMPLE_PER_CELL * cell_count, PROBES) / n)
+        sample = points_of(drawn.toArrow().sort_by("draw"))
         cells = Cells.split(sample, 1.4 * len(sample) / cell_count)
         rows = NumericRows.of_runs(corpus, F.array("point"), width)
         sizes, low, high = rows.reduce(cells.extents, merge_extents)
         cells = cells.bounded(low, high)
         reach = 1.0 if recall >= 1 else _calibrated_reach(rows, cells, sample[:PROBES], k, recall)
-        return cls(cells, 1 + sizes // (2 * TASK_ROWS[1]), closeness, reach)
+        return cls(cells, 1 + sizes // (2 * TASK_ROWS[1]), reach)
 
     def place(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Add the shard that each point belongs to."""
         first = np.cumsum(self.shards) - self.shards
         for batch in batches:
-            cell = self.cells.locate(_points(batch))
+            cell = self.cells.locate(points_of(batch))
             scrambled = (batch["id"].to_numpy() * 0x2545F4914F6CDD1D) >> 32
             yield batch.append_column("shard", pa.array(first[cell] + scrambled % self.shards[cell]))
 
-    def route(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def route(self, batches: Iterator[pa.RecordBatch], closeness: Closeness) -> Iterator[pa.RecordBatch]:
         """Repeat each query for every shard of its own cell and of the cells within its bound."""
         first = np.cumsum(self.shards) - self.shards
         for batch in batches:
-            for start in range(0, len(batch), QUERY_CHUNK):
-                chunk = batch.slice(start, QUERY_CHUNK).drop_columns("shard")
-                points, limit = _points(chunk), self.closeness.widen(chunk["bound"].to_numpy())
+            for start in range(0, len(batch), ROUTING_ROWS):
+                chunk = batch.slice(start, ROUTING_ROWS)
+                points, limit = points_of(chunk), closeness.widen(chunk["bound"].to_numpy())
                 own_gap = self.cells.gap(points, self.cells.locate(points))
                 row, cell = self.cells.within(points, np.maximum(limit * self.reach, own_gap))
                 shard = np.repeat(first[cell], self.shards[cell]) + places(self.shards[cell])
                 yield chunk.take(np.repeat(row, self.shards[cell])).append_column("shard", pa.array(shard))
 
+    def meet(self, queries: DataFrame, shards: DataFrame, search: Callable, schema: str) -> DataFrame:
+        """Run ``search`` on each shard with bounded shares of the queries addressed to it."""
+        load = np.zeros(self.shards.sum(), int)
+        for shard, count in queries.groupBy("shard").count().collect():
+            load[shard] = count
+        salts = np.ceil(load / _task_rows(queries, load.sum())).astype(int)
+        first, count = (
+            F.get(F.from_json(F.lit(str(numbers.tolist())), "array<int>"), F.expr("int(shard)"))
+            for numbers in (np.cumsum(salts) - salts, salts)
+        )
+        asked = queries.withColumn("task", first + F.pmod(F.hash("id"), count))
+        held = shards.withColumn("task", F.explode(F.when(count > 0, F.sequence(first, first + count - 1))))
+        partitions = max(queries.sparkSession.sparkContext.defaultParallelism, int(salts.sum()) // 8)
+        asked, held = (side.repartitionById(partitions, "task").groupBy("task") for side in (asked, held))
+        return asked.cogroup(held).applyInArrow(search, schema)
+
 
 def _task_rows(df: DataFrame, n: int) -> float:
     """Rows per task: few enough for memory and to occupy all cores."""
     return float(np.clip(n / (2 * df.sparkSession.sparkContext.defaultParallelism), *TASK_ROWS))
 
 
-def _meet(queries: DataFrame, shards: DataFrame, layout: _Layout, search, schema: str) -> DataFrame:
-    """Run ``search`` on each shard with a bounded share of the queries addressed to it."""
-    load = np.zeros(layout.shards.sum(), int)
-    for shard, count in queries.groupBy("shard").count().collect():
-        load[shard] = count
-    salts = np.ceil(load / (2 * _task_rows(queries, load.sum()))).astype(int)
-    first, count = (
-        F.get(F.from_json(F.lit(str(numbers.tolist())), "array<int>"), F.expr("int(shard)"))
-        for numbers in (np.cumsum(salts) - salts, salts)
-    )
-    asked = queries.withColumn("task", first + F.pmod(F.hash("id"), count))
-    held = shards.withColumn("task", F.explode(F.when(count > 0, F.sequence(first, first + count - 1))))
-    partitions = max(queries.sparkSession.sparkContext.defaultParallelism, int(salts.sum()) // 8)
-    asked, held = (side.repartition(partitions, "task").groupBy("task") for side in (asked, held))
-    return asked.cogroup(held).applyInArrow(search, schema)
-
-
-def _points(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
-    return pc.list_flatten(rows["point"]).to_numpy().reshape(len(rows), -1)
-
-
-class _Shard:
-    """A shard's points, cut again into small leaves."""
-
-    def __init__(self, held: pa.Table):
-        self.points = _points(held)
-        leaves = Cells.split(self.points, LEAF_ROWS)
-        self.leaves = leaves.bounded(*leaves.extents(self.points)[1:])
-        self.members = dict(groups(leaves.locate(self.points)))
-
-    def distances(self, queries: np.ndarray, members: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Squared distances to some of the points, and by how much each query's may be off."""
-        origin = self.points[members[0]]
-        left, right = queries - origin, self.points[members] - origin
-        error = 1e-13 * (np.square(left).sum(axis=1) + np.square(right).sum(axis=1).max())
-        return squared_distances(left, right), error
-
-    def bound(self, queries: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-        """A squared distance within which each query finds ``wanted`` points, judged by its own leaf."""
-        bound = np.full(len(queries), np.inf)
-        for leaf, rows in groups(self.leaves.locate(queries)):
-            rows = rows[wanted[rows] <= len(self.members[leaf])]
-            distances, error = self.distances(queries[rows], self.members[leaf])
-            bound[rows] = np.sort(distances)[np.arange(len(rows)), wanted[rows] - 1] + error
-        return np.maximum(bound, 0)
-
-    def nearest(self, asked: pa.Table, closeness: Closeness, ids: np.ndarray) -> Iterator[tuple]:
-        """Chunks of query rows, their nearest points in order, and the exact squared distances."""
-        for start in range(0, len(asked), QUERY_CHUNK):
-            chunk = asked.slice(start, QUERY_CHUNK)
-            queries, wanted = _points(chunk), chunk["wanted"].to_numpy()
-            limit = closeness.widen(np.minimum(chunk["bound"].to_numpy(), self.bound(queries, wanted)))
-            visitors, visited = self.leaves.within(queries, limit)
-            pairs = [(np.zeros(0, int), np.zeros(0, int))]
-            for leaf, visits in groups(visited):
-                rows, members = visitors[visits], self.members[leaf]
-                distances, error = self.distances(queries[rows], members)
-                near = np.nonzero(distances <= (limit[rows] + error)[:, None])
-                pairs.append((rows[near[0]], members[near[1]]))
-            row, point = map(np.concatenate, zip(*pairs))
-            exact = np.square(queries[row] - self.points[point]).sum(axis=1)
-            order = np.lexsort((ids[point], closeness.of(exact), row))
-            kept = order[places(np.bincount(row)) < wanted[row[order]]]
-            yield start + row[kept], point[kept], exact[kept]
-
-
-def _bound_in_shard(asked: pa.Table, held: pa.Table) -> pa.Table:
-    """Set each query's ``bound`` to the squared distance of the last point it wants in its own shard."""
-    bound = np.where(asked["wanted"].to_numpy() <= len(held), 0.0, np.inf)
-    if len(held):
-        for row, _, exact in _Shard(held).nearest(asked, Closeness(), held["id"].to_numpy()):
-            np.maximum.at(bound, row, exact)
-    return asked.drop_columns(["task", "bound"]).append_column("bound", pa.array(bound))
-
-
-def _search_shard(asked: pa.Table, held: pa.Table, closeness: Closeness) -> pa.Table:
-    ids = held["id"].to_numpy()
-    nothing = np.zeros(0, int), np.zeros(0, int), np.zeros(0)
-    chunks = _Shard(held).nearest(asked, closeness, ids) if len(held) else []
-    row, point, exact = map(np.concatenate, zip(nothing, *chunks))
-    columns = [asked["id"].to_numpy()[row], ids[point], closeness.of(exact), exact]
-    return pa.table(columns, ["id", "neighbour_id", "closeness", "squared_distance"])
-
-
 def _calibrated_reach(rows: NumericRows, cells: Cells, probes: np.ndarray, k: int, recall: float) -> float:
     """The smallest fraction of their bounds within which the probes find ``recall`` of their neighbours."""
     home = cells.locate(probes)

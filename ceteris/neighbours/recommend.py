@@ -65,7 +65,7 @@ def _profiles(owns: DataFrame, items: DataFrame) -> DataFrame:
 
 def _closest_unowned(owns: DataFrame, items: DataFrame, profiles: DataFrame, k: int) -> DataFrame:
     # Asking for as many more as the owner has leaves k, and keeps the work proportional to ``owns``.
-    found = neighbour_candidates(profiles.withColumn("wanted", F.col("n_owned") + k), items)
+    found = neighbour_candidates(profiles, items, f"n_owned + {k}")
     found = found.selectExpr("id AS owner", "neighbour_id AS item", "closeness", "sqrt(squared_distance) AS distance")
     unowned = found.join(owns, ["owner", "item"], "left_anti")
     return top_k(unowned, ["closeness", "item"], k, ["owner"]).drop("closeness")

@@ -12,42 +12,46 @@ Listing the pairs of an item's owners is quadratic in its popularity. Two things
 import math
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ceteris.neighbours.cells import places
+from ceteris.neighbours.cells import kth_smallest, places
 from ceteris.operators.joins import lookup
 from ceteris.operators.relational import top_k
 from ceteris.workspace import checkpoint
 
 MASK_BITS = 63
-# An item is popular from this many owners on; a task takes about this many candidate visits.
+# An item is popular from this many owners on. An owner's work is the number of offers through all its items.
 POPULAR_OWNERS = 200
 TASK_WORK = 2_000_000
 
+_OFFER = ["other", "other_size", "other_mask"]
+
 
 def similar_owners(owns: DataFrame, k: int) -> DataFrame:
     """Up to k rows per ``owner``: ``other`` and their Jaccard ``similarity``. Ties go to the smaller id.
 
     ``owns`` holds distinct bigint pairs of ``owner`` and ``item``, and is read several times.
     """
-    members = checkpoint(_with_profiles(owns))
-    leaders = members.where("bit > 0").withColumn("rivals", F.expr("mask & (bit - 1)"))
-    leaders = top_k(leaders, ["size", "owner"], k + 1, ["item", "rivals"]).select(*members.columns)
-    offers = members.where("bit = 0").unionByName(leaders)
-    offers = offers.selectExpr("item", "owner AS other", "size AS other_size", "mask AS other_mask", "int(bit = 0) AS counts")
-
-    demand = checkpoint(offers.groupBy("item").agg(F.count("*").alias("offers")))
-    work = checkpoint(lookup(owns, demand, ["item"]).groupBy("owner").agg(F.sum("offers").alias("work")))
+    asks = checkpoint(_with_profiles(owns))
+    leaders = asks.where("bit > 0").withColumn("rivals", F.expr("mask & (bit - 1)"))
+    leaders = top_k(leaders, ["size", "owner"], k + 1, ["item", "rivals"]).select(*asks.columns)
+    offers = asks.where("bit = 0").unionByName(leaders).select("item", "owner", "size", "mask").toDF("item", *_OFFER)
+
+    demand = checkpoint(offers.groupBy("item").agg(F.count("*").alias("work")))
+    work = checkpoint(lookup(owns, demand, ["item"]).groupBy("owner").agg(F.sum("work").alias("work")))
     is_large = f"work > {TASK_WORK // 2}"
     total, any_large = work.selectExpr(f"sum(if({is_large}, 0, work))", f"bool_or({is_large})").first()
-    asks = members.drop("bit")
     if not any_large:
         return _count_in_tasks(asks, offers, k, total or 0)
-    large = work.where(is_large).select("owner")
-    ordinary = _count_in_tasks(lookup(asks, large, ["owner"], "left_anti"), offers, k, total)
-    return ordinary.unionByName(_count_by_aggregation(lookup(asks, large, ["owner"], "left_semi"), offers, k))
+    large_owners, large_items = work.where(is_large).select("owner"), demand.where(is_large).select("item")
+    ordinary = _count_in_tasks(
+        lookup(asks, large_owners, ["owner"], "left_anti"), lookup(offers, large_items, ["item"], "left_anti"), k, total
+    )
+    return ordinary.unionByName(_count_by_aggregation(lookup(asks, large_owners, ["owner"], "left_semi"), offers, k))
 
 
 def _with_profiles(owns: DataFrame) -> DataFrame:
@@ -63,39 +67,51 @@ def _with_profiles(owns: DataFrame) -> DataFrame:
 def _count_by_aggregation(asks: DataFrame, offers: DataFrame, k: int) -> DataFrame:
     met = asks.join(offers, "item").where("owner != other")
     overlaps = met.groupBy("owner", "other", F.expr("size + other_size AS sizes")).agg(
-        F.expr("sum(counts) + max(bit_count(mask & other_mask)) AS shared")
+        F.expr("count_if(bit = 0) + max(bit_count(mask & other_mask)) AS shared")
     )
     scored = overlaps.selectExpr("owner", "other", "shared / (sizes - shared) AS similarity")
     return top_k(scored, [F.desc("similarity"), "other"], k, ["owner"]).drop("place")
 
 
 def _count_in_tasks(asks: DataFrame, offers: DataFrame, k: int, total_work: int) -> DataFrame:
+    """Give each task a share of the owners and, once, the offers of each item that any of them has.
+
+    No item here has more offers than one owner's work may be, so the lists are bounded.
+    """
     cores = asks.sparkSession.sparkContext.defaultParallelism
     tasks = cores * max(1, math.ceil(total_work / TASK_WORK / cores))
-    asks = asks.withColumn("task", F.expr(f"int(pmod(xxhash64(owner), {tasks}))"))
-    needed = asks.select("task", "item").distinct().toDF("task", "item").join(offers, "item")
-    left, right = (side.repartition(max(cores, tasks // 16), "task").groupBy("task") for side in (asks, needed))
+    task = f"int(pmod(xxhash64(owner), {tasks})) AS task"
+    lists = offers.groupBy(F.col("item").alias("offered")).agg(F.collect_list(F.struct(*_OFFER)).alias("offers"))
+    lists = lists.select("offered", *[f"offers.{name}" for name in _OFFER])
+    needed = asks.selectExpr(task, "item AS offered").distinct().join(lists, "offered")
+    partitions = cores * math.ceil(tasks / cores / 16)
+    left, right = (side.repartitionById(partitions, "task").groupBy("task") for side in (asks.selectExpr("*", task), needed))
     schema = "owner bigint, other bigint, similarity double"
     return left.cogroup(right).applyInArrow(lambda asked, offered: _most_similar(asked, offered, k), schema)
 
 
-def _most_similar(asks: pa.Table, offers: pa.Table, k: int) -> pa.Table:
+def _most_similar(asks: pa.Table, lists: pa.Table, k: int) -> pa.Table:
     """One block of rows of the sparse product of the ownership matrix with itself, cut to k per row."""
-    ask, offer = ({name: side[name].to_numpy() for name in side.column_names} for side in (asks, offers.sort_by("item")))
+    ask = {name: asks[name].to_numpy() for name in asks.column_names}
+    other, other_size, other_mask = (pc.list_flatten(lists[name]).to_numpy() for name in _OFFER)
     owners, owner_row, owner_code = np.unique(ask["owner"], return_index=True, return_inverse=True)
-    others, other_row, other_code = np.unique(offer["other"], return_index=True, return_inverse=True)
-
-    first = np.searchsorted(offer["item"], ask["item"])
-    lengths = np.searchsorted(offer["item"], ask["item"], "right") - first
-    visited = np.repeat(first, lengths) + places(lengths)
-    visits = np.sort(np.repeat(owner_code * 2 * len(others), lengths) + (2 * other_code + offer["counts"])[visited])
+    other_code, others = pd.factorize(other)
+    other_row = np.zeros(len(others), int)
+    other_row[other_code] = np.arange(len(other))
+
+    sizes = pc.list_value_length(lists["other"]).to_numpy()
+    own_list = pc.index_in(asks["item"], lists["offered"].combine_chunks()).to_numpy()
+    lengths = sizes[own_list]
+    visited = np.repeat((np.cumsum(sizes) - sizes)[own_list], lengths) + places(lengths)
+    # A visit is one integer: the owner, the other owner, and whether the item counts outside the mask.
+    visits = np.sort(np.repeat(owner_code << 32 | (ask["bit"] == 0), lengths) | other_code[visited] << 1)
     starts = np.flatnonzero(np.diff(visits >> 1, prepend=-1))
-    owner, other = np.divmod(visits[starts] >> 1, len(others))
-
-    shared = np.add.reduceat(visits & 1, starts)
-    shared += np.bitwise_count(ask["mask"][owner_row][owner] & offer["other_mask"][other_row][other])
-    similarity = shared / (ask["size"][owner_row][owner] + offer["other_size"][other_row][other] - shared)
-    order = np.lexsort((-similarity, owner))
-    order = order[(owners[owner] != others[other])[order]]
-    best = order[places(np.bincount(owner[order])) < k]
-    return pa.table({"owner": owners[owner[best]], "other": others[other[best]], "similarity": similarity[best]})
+    owner, mine, theirs = visits[starts] >> 32, owner_row[visits[starts] >> 32], other_row[visits[starts] % 2**32 >> 1]
+
+    shared = np.add.reduceat(visits & 1, starts) + np.bitwise_count(ask["mask"][mine] & other_mask[theirs])
+    similarity = shared / (ask["size"][mine] + other_size[theirs] - shared)
+    cutoff = kth_smallest(owner, 1 - similarity, np.minimum(np.bincount(owner), k + 1))
+    close = np.flatnonzero((1 - similarity <= cutoff[owner]) & (owners[owner] != other[theirs]))
+    close = close[np.lexsort((other[theirs[close]], -similarity[close], owner[close]))]
+    best = close[places(np.bincount(owner[close])) < k]
+    return pa.table({"owner": owners[owner[best]], "other": other[theirs[best]], "similarity": similarity[best]})

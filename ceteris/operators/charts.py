@@ -11,7 +11,7 @@ from ceteris.features.scaling import QuantileBins
 from ceteris.frames import local_frame
 from ceteris.functions.probability import normal_pdf
 from ceteris.operators.joins import lookup
-from ceteris.operators.ordering import cumulative_counts, quantile, value_counts
+from ceteris.operators.ordering import cumulative_counts, cumulative_counts_near, quantile, value_counts
 from ceteris.workspace import checkpoint
 
 # Values are pooled in slots of this fraction of a bandwidth, and a kernel ends after this many bandwidths.
@@ -21,10 +21,10 @@ KERNEL_REACH = 10
 
 def histogram(df: DataFrame, column: str, bins: int, by: Sequence[str] = ()) -> DataFrame:
     """``n_rows`` in equal-width bins that all groups share, empty bins included."""
-    counts = value_counts(df, quoted(column), by)
-    low, high = (extreme or 0.0 for extreme in counts.agg(F.min("value"), F.max("value")).first())
+    values = df.selectExpr(*map(quoted, by), f"double({quoted(column)}) AS value").dropna(subset="value")
+    low, high = (extreme or 0.0 for extreme in values.agg(F.min("value"), F.max("value")).first())
     position = f"floor({bins} * (value - {literal(low)}) / {literal(high - low)})" if high > low else "0"
-    filled = counts.groupBy(*by, F.expr(f"int(least({position}, {bins - 1})) AS bin_no")).agg(F.sum("n").alias("n"))
+    filled = values.groupBy(*by, F.expr(f"int(least({position}, {bins - 1})) AS bin_no")).agg(F.count("*").alias("n"))
     groups = filled.groupBy(*by).agg(F.expr("map_from_entries(collect_list(struct(bin_no, n))) AS counts"))
     width = literal((high - low) / bins)
     return groups.selectExpr("*", f"explode(sequence(0, {bins - 1})) AS bin_no").selectExpr(
@@ -42,16 +42,16 @@ def kernel_density(df: DataFrame, column: str, points: int = 512, bandwidth: flo
     The bandwidth defaults to Silverman's rule of thumb. Close values are pooled before they meet the
     grid, so that step does not grow with the rows. Fewer than two distinct values give no rows.
     """
-    counts = value_counts(df, quoted(column))
-    n, low, high, mean = counts.selectExpr("sum(n)", "min(value)", "max(value)", "sum(n * value) / sum(n)").first()
+    values = checkpoint(df.selectExpr(f"double({quoted(column)}) AS value").dropna())
+    n, low, high, deviation = values.selectExpr("count(*)", "min(value)", "max(value)", "stddev(value)").first()
     if low == high:
         return local_frame(df.sparkSession, [], "point_no int, x double, bandwidth double, density double")
-    bandwidth = bandwidth or _rule_of_thumb(counts, n, mean)
+    bandwidth = bandwidth or _rule_of_thumb(values, n, deviation)
     step = (high - low) / (points - 1)
     x = f"({literal(low)} + {literal(step)} * point_no)"
 
-    slots = counts.groupBy(F.expr(f"rint(value / {literal(bandwidth * DENSITY_SLOT)})")).agg(
-        F.expr("sum(n) AS weight"), F.expr("sum(n * value) / sum(n) AS centre")
+    slots = values.groupBy(F.expr(f"rint(value / {literal(bandwidth * DENSITY_SLOT)})")).agg(
+        F.expr("count(*) AS weight"), F.expr("avg(value) AS centre")
     )
     nearest, reach = f"(centre - {literal(low)}) / {literal(step)}", literal(KERNEL_REACH * bandwidth / step)
     reached = f"sequence(floor(greatest({nearest} - {reach}, 0)), ceil(least({nearest} + {reach}, {points - 1})))"
@@ -115,8 +115,6 @@ def binscatter(df: DataFrame, x: str, y: str, bins: int = 20) -> DataFrame:
     )
 
 
-def _rule_of_thumb(counts: DataFrame, n: int, mean: float) -> float:
-    squares = F.expr(f"sum(n * pow(value - {literal(mean)}, 2))")
-    q1, q3, squares = cumulative_counts(counts).agg(quantile(0.25), quantile(0.75), squares).first()
-    deviation = math.sqrt(squares / (n - 1))
+def _rule_of_thumb(values: DataFrame, n: int, deviation: float) -> float:
+    q1, q3 = cumulative_counts_near(values, ["value"], [0.25, 0.75]).agg(quantile(0.25), quantile(0.75)).first()
     return 0.9 * n**-0.2 * (min(deviation, (q3 - q1) / 1.34) or deviation)

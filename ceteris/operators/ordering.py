@@ -13,10 +13,14 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ceteris.expressions import Expression, as_column, literal
+from ceteris.expressions import Expression, as_column, literal, quoted
 from ceteris.workspace import checkpoint
 
 MAX_BLOCKS = 8192
+# A quantile sketch misplaces a value by at most this fraction of the rows.
+SKETCH_ERROR = 1e-4
+# This many distinct values are sorted as one block.
+ONE_BLOCK = 200_000
 # ``monotonically_increasing_id`` keeps a row's place within its partition in this many low bits.
 _PLACE_BITS = 33
 
@@ -66,6 +70,49 @@ def cumulative_counts(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return summed.withColumnsRenamed({"total_before": "n_below", "group_total": "n_total"})
 
 
+def cumulative_counts_near(df: DataFrame, columns: Sequence[str], probabilities: Sequence[float]) -> DataFrame:
+    """:func:`cumulative_counts` by ``variable``, exact at the given quantiles and coarse elsewhere.
+
+    A sketch brackets each quantile. Values between brackets are rounded up to the next one, which moves no
+    quantile and leaves almost nothing to shuffle. ``df`` is scanned twice.
+    """
+    names = [f"_v{no}" for no in range(len(columns))]
+    values = df.selectExpr(*[f"nanvl(double({quoted(column)}), NULL)" for column in columns]).toDF(*names)
+    margins = ", ".join(literal(min(max(p + side * 3 * SKETCH_ERROR, 0.0), 1.0)) for p in probabilities for side in (-1, 1))
+    sketch = f"struct(count({{0}}), max({{0}}), percentile_approx({{0}}, array({margins}), {round(1 / SKETCH_ERROR)}))"
+    sketches = values.selectExpr(*map(sketch.format, names)).first()
+
+    splits, coarse = [], []
+    for name, column, (n, largest, bounds) in zip(names, columns, sketches):
+        edges, replacements = _coarsening(bounds, largest) if n * SKETCH_ERROR > 2 and bounds else ([0.0], [None, None])
+        splits.append([-math.inf, *edges, math.inf])
+        replaced = f"get(array({', '.join(map(literal, replacements))}), int({name}_range))"
+        coarse.append(f"{literal(column)}, coalesce({replaced}, {name})")
+    ranges = Bucketizer(splitsArray=splits, inputCols=names, outputCols=[f"{name}_range" for name in names])
+    stacked = ranges.transform(values).selectExpr(f"stack({len(names)}, {', '.join(coarse)}) AS (variable, value)")
+
+    if max(n for n, _, _ in sketches) * 8 * SKETCH_ERROR * len(probabilities) > ONE_BLOCK:
+        return cumulative_counts(value_counts(stacked, "value", ["variable"]), ["variable"])
+    counts = stacked.dropna().groupBy("variable", "value").agg(F.count("*").alias("n"))
+    return counts.selectExpr(
+        "*",
+        "sum(n) OVER (PARTITION BY variable ORDER BY value) - n AS n_below",
+        "sum(n) OVER (PARTITION BY variable) AS n_total",
+    )
+
+
+def _coarsening(bounds: Sequence[float], largest: float) -> tuple[list[float], list[float | None]]:
+    """The edges of ranges, and for each range the value that stands in for it, or None inside a bracket."""
+    brackets = sorted(zip(bounds[::2], bounds[1::2])) + [(largest, largest)]
+    edges = sorted({edge for low, high in brackets for edge in (low, math.nextafter(high, math.inf))} - {-math.inf, math.inf})
+
+    def stand_in(start: float) -> float | None:
+        low = next((low for low, high in brackets if high >= start), start)
+        return low if low > start else None
+
+    return edges, [stand_in(start) for start in [-math.inf, *edges]]
+
+
 def quantile(p: float) -> Column:
     """An aggregate over :func:`cumulative_counts`: the value at position p(n-1), linearly interpolated."""
     position = f"({literal(float(p))} * (n_total - 1))"

@@ -28,18 +28,19 @@ def map_values(function: UserFunction, *columns: str) -> Column:
     return F.udf(function.call, function.returns, useArrow=True)(*columns)
 
 
-def reduce_group(function: UserFunction, column: str) -> Column:
-    """An aggregate that hands ``function`` all of a group's values as one pandas Series.
+def reduce_group(function: UserFunction, column: str, order_by: str) -> Column:
+    """An aggregate that hands ``function`` all of a group's values, in order, as one pandas Series.
 
     An arbitrary function cannot be split, so group by something whose size is bounded.
     """
     call = function.call
 
+    # Many groups travel in one batch; a grouped pandas function would pay for a batch per group.
     @F.pandas_udf(function.returns)
-    def reduced(values: pd.Series) -> Any:
-        return call(values)
+    def reduced(groups: pd.Series) -> pd.Series:
+        return pd.Series([call(pd.Series(values)) for values in groups])
 
-    return reduced(column)
+    return reduced(F.sort_array(F.collect_list(F.struct(order_by, F.col(column).alias("_value"))))["_value"])
 
 
 def expand_rows(df: DataFrame, function: UserFunction, name: str) -> DataFrame:

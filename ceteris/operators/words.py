@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ceteris.expressions import once
 from ceteris.functions.text import Keyword, words
 
 
@@ -13,7 +14,7 @@ def word_counts(df: DataFrame, text: str) -> DataFrame:
 
     Each text emits all its words and then its distinct ones, so one aggregation yields both counts.
     """
-    split = df.select(F.explode(F.array(words(text))).alias("words"))
+    split = df.select(once(words(text)).alias("words"))
     emitted = split.selectExpr("size(words) AS length", "posexplode(concat(words, array_distinct(words)))")
     return emitted.groupBy(F.col("col").alias("word")).agg(
         F.expr("count_if(pos < length) AS n_occurrences"), F.expr("count_if(pos >= length) AS n_documents")

@@ -9,14 +9,13 @@ from pyspark.sql import functions as F
 
 from ceteris.functions.dates import month_of
 from ceteris.operators.charts import histogram, kernel_density
-from ceteris.operators.joins import join_valid_at, lookup
+from ceteris.operators.joins import join_valid_at
 from ceteris.operators.relational import bind_rows, keep_one
 from ceteris.operators.user_functions import UserFunction, expand_rows, map_values, reduce_group
 from ceteris.plans.catalog import job
 from ceteris.plans.market.timeliness import STANDARD_STATEMENT
 from ceteris.sources.outputs import OutputFolder
 from ceteris.sources.tables import read_table
-from ceteris.workspace import checkpoint
 
 
 @job
@@ -31,9 +30,9 @@ def statements_with_securities(spark: SparkSession, data_dir: str, out_dir: str
     values = read_table(spark, data_dir, "stock_months").select(
         "permno", month_of("ret_date").alias("month"), "ret_date", F.expr("abs(prc) * shrout / 1000 AS market_value")
     )
-    month_ends = checkpoint(keep_one(values, ["permno", "month"], ["ret_date"]))
-    valued = lookup(linked.withColumn("month", month_of("datadate")), month_ends, ["permno", "month"], "left")
-    return OutputFolder(spark, out_dir).export("statements_with_securities", valued.drop("month"))
+    valued = linked.withColumn("month", month_of("datadate")).join(values.distinct(), ["permno", "month"], "left")
+    latest = keep_one(valued.select(*linked.columns, "ret_date", "market_value"), ["gvkey", "datadate"], ["ret_date"])
+    return OutputFolder(spark, out_dir).export("statements_with_securities", latest)
 
 
 def months_of_spell(spell: dict) -> Iterator[datetime.date]:
@@ -61,17 +60,14 @@ def custom_function_returns(
 ) -> DataFrame:
     """Find the return earned under each company name, through three functions that a caller can replace.
 
-    ``expand`` turns a name spell into months, ``combine`` reduces its returns, of which there is at most one
-    per calendar day, and ``label`` names the result.
+    ``expand`` turns a name spell into months, ``combine`` reduces its returns in date order, of which there is
+    at most one per calendar day, and ``label`` names the result.
     """
     spells = read_table(spark, data_dir, "security_names").distinct()
     months = expand_rows(spells, expand, "month").select("permno", "namedt", month_of("month").alias("month"))
     returns = _monthly_returns(spark, data_dir).select("permno", month_of("ret_date").alias("month"), "ret")
     earned = months.join(returns, ["permno", "month"]).groupBy("permno", "namedt")
-    earned = earned.agg(
-        reduce_group(UserFunction(len, "bigint"), "ret").alias("n_returns"),
-        reduce_group(combine, "ret").alias("spell_ret"),
-    )
+    earned = earned.agg(F.count("*").alias("n_returns"), reduce_group(combine, "ret", "ret_date").alias("spell_ret"))
     return earned.withColumn("verdict", map_values(label, "spell_ret"))
 
 

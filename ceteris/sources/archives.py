@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ceteris.expressions import once
 from ceteris.sources.documents import Parsed, origin_columns, read_binary_files
 from ceteris.sources.lines import Layout, read_lines, split_csv
 
@@ -47,7 +48,7 @@ def read_csv_folder(spark: SparkSession, folder: str, layout: Layout, header_sta
     """The typed records of all zip, gzip and plain CSV files under ``folder``, with their ``path``."""
     zipped = zipped_csv(read_binary_files(spark, folder, "*.zip"), "content", layout, header_start)
     lines = read_lines(spark, folder, "*.{csv,gz}").drop("position")
-    records = lines.withColumn("fields", F.explode(F.array(split_csv()))).where(F.get("fields", 0) != header_start)
+    records = lines.withColumn("fields", once(split_csv())).where(F.get("fields", 0) != header_start)
     plain = layout.parse(records, F.col("fields"))
     return Parsed(zipped.rows.drop("record_no").unionByName(plain.rows), ["path"])
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ceteris.expressions import Expression, as_column, quoted
+from ceteris.expressions import Expression, as_column, once, quoted
 from ceteris.sources.documents import Parsed, origin_columns
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -47,7 +47,8 @@ def _parse(documents: DataFrame, body: str, schema: str, items: Expression) -> P
     wrapped = F.concat(F.lit('{"document":'), body, F.lit(',"complete":true}'))
     origin = origin_columns(documents, body)
     parsed = documents.select("*", _fields(wrapped, f"document {schema}, complete boolean"))
-    rows = parsed.withColumn("items", F.when(F.col("complete"), as_column(items))).selectExpr(
+    found = parsed.withColumn("items", once(F.when(F.col("complete"), as_column(items))))
+    rows = found.selectExpr(
         *map(quoted, origin),
         "items",
         "CASE WHEN complete IS NULL THEN 'not complete JSON' "

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ceteris.expressions import literal, quoted
+from ceteris.expressions import literal, once, quoted
 from ceteris.functions.parsing import decimal_number, parse_as, whole_number
 from ceteris.operators.ordering import assign_ids
 from ceteris.sources.documents import Parsed, origin_columns
@@ -88,8 +88,7 @@ class Layout:
         def value(at: int) -> str:
             return f"if(get(fields, {at}) IN ({missing}), NULL, get(fields, {at}))"
 
-        # Behind a generator the split is computed once, not again in every filter that uses it.
-        split = lines.withColumn("fields", F.explode(F.array(fields)))
+        split = lines.withColumn("fields", once(fields))
         rows = split.where(f"size(fields) > 0 OR {earlier} IS NOT NULL").select(
             *origin,
             *[parse_as(value(at), column.dataType).alias(column.name) for at, column in enumerate(columns)],

@@ -12,11 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ceteris.frames import cached, collect_bounded, local_frame
+from ceteris.frames import cached, local_frame
 from ceteris.operators.relational import keep_one
 
-MAX_PARTITIONS = 100_000
-
 
 class SnapshotTable:
     """A table that each change replaces as a whole."""
@@ -51,7 +49,8 @@ class UpsertTable:
     """A table with one row per key, where a change rewrites only the partitions it touches.
 
     Among rows of one key the greatest in ``order_by`` wins, so applying a change twice, or changes in
-    another order, gives the same table. ``partition`` is a SQL expression over the keys.
+    another order, gives the same table. Rows that agree in ``locality``, a SQL expression over the keys
+    such as their month, share one of a fixed number of ``partitions``.
     """
 
     def __init__(
@@ -61,21 +60,22 @@ class UpsertTable:
         schema: str | StructType,
         keys: Sequence[str],
         order_by: Sequence[str],
-        partition: str,
+        locality: str,
+        partitions: int = 32,
     ):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.keys = keys
         self.order_by = order_by
-        self.partition = F.xxhash64(F.expr(partition))
+        self.partition = F.expr(f"pmod(xxhash64({locality}), {partitions})")
 
     def read(self) -> DataFrame:
         return self._read([folders[-1] for folders in self._history().values()])
 
     def upsert(self, changes: DataFrame) -> None:
         with cached(changes):
-            touched = collect_bounded(changes.select(self.partition).distinct(), MAX_PARTITIONS, "partitions")
+            touched = changes.select(self.partition).distinct().collect()
             if not touched:
                 return
             history = self._history()
@@ -92,7 +92,7 @@ class UpsertTable:
         finished = set(_finished_versions(self.spark, self.path))
         history: dict[int, list[str]] = {}
         for folder in _glob(self.spark, f"{self.path}/v*/part_id=*"):
-            version, part = map(int, re.search(r"/v(\d+)/part_id=(-?\d+)$", folder).groups())
+            version, part = map(int, re.search(r"/v(\d+)/part_id=(\d+)$", folder).groups())
             if version in finished:
                 history.setdefault(part, []).append(folder)
         return history

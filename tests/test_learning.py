@@ -116,6 +116,12 @@ def test_all_three_clusterings_find_unequal_blobs(spark, blobs):
     assert mixture.assign(medians.assign(df)).where("cluster_no != truth OR component != truth").count() == 0
 
 
+@pytest.mark.parametrize("side", [-1, 1])
+def test_median_on_a_pile_of_ties_with_very_close_neighbours(table, side):
+    values = side * np.concatenate([np.linspace(-5, -1, 300), [0.25] * 300, 0.25 + np.logspace(-14, 0, 300)])
+    assert kmedians(table("x double", values), ["x"], 1).centres == [[side * 0.25]]
+
+
 def test_kmeans_follows_a_given_start_to_its_local_optimum(table):
     corners = table("x double, y double", [(0.0, 0.0), (0.0, 1.0), (9.0, 0.0), (9.0, 1.0)])
     assert kmeans(corners, ["x", "y"], 2, start=[[4, 0], [4, 1]]).spreads.sum() == 81

@@ -5,7 +5,7 @@ import itertools
 import numpy as np
 import pytest
 
-from ceteris.neighbours import points, sets
+from ceteris.neighbours import points, sets, shard
 from ceteris.neighbours.donors import impute_from_donors
 from ceteris.neighbours.recommend import by_similar_items
 from tests.support.tables import assert_rows, rows_of
@@ -16,8 +16,9 @@ POINTS = "id bigint, point array<double>"
 @pytest.fixture
 def small_tasks(monkeypatch):
     monkeypatch.setattr(points, "TASK_ROWS", (20, 40))
-    monkeypatch.setattr(points, "LEAF_ROWS", 12)
-    monkeypatch.setattr(points, "QUERY_CHUNK", 17)
+    monkeypatch.setattr(points, "ROUTING_ROWS", 17)
+    monkeypatch.setattr(shard, "LEAF_ROWS", 12)
+    monkeypatch.setattr(shard, "CHUNK_NEIGHBOURS", 400)
 
 
 def lumpy_points(random: np.random.Generator, n: int) -> np.ndarray:

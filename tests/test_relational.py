@@ -113,6 +113,7 @@ def test_splits_keep_units_whole_under_any_partitioning(spark):
 
 def test_user_functions_expand_reduce_and_map(table):
     expanded = expand_rows(table("n int", [0, 2, 3]), UserFunction(lambda row: range(row["n"]), "bigint"), "i")
-    reduced = expanded.groupBy("n").agg(reduce_group(UserFunction(lambda own: own.mean(), "double"), "i").alias("m"))
+    half_of_last = UserFunction(lambda own: own.iloc[-1] / 2, "double")
+    reduced = expanded.repartition(3).groupBy("n").agg(reduce_group(half_of_last, "i", order_by="i").alias("m"))
     labelled = reduced.withColumn("s", map_values(UserFunction(lambda m: f"{m:.2f}", "string"), "m"))
     assert rows_of(labelled) == [(2, 0.5, "0.50"), (3, 1.0, "1.00")]

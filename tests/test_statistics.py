@@ -6,6 +6,7 @@ import pytest
 from numpy.testing import assert_allclose
 from pyspark.sql import functions as F
 
+from ceteris.features.scaling import QuantileBins
 from ceteris.operators import association, charts, ordering, summaries
 from tests.support.tables import assert_rows, physical_plan, rows_of
 
@@ -34,6 +35,20 @@ def test_grouped_quantiles_are_exact_without_a_task_per_group(df, sample):
     assert "percentile" not in physical_plan(result)
 
 
+@pytest.mark.parametrize("one_block", [10**6, 10])
+def test_coarsening_moves_no_quantile_and_no_bin(spark, monkeypatch, one_block):
+    monkeypatch.setattr(ordering, "ONE_BLOCK", one_block)
+    columns = {"smooth": "tan(id)", "lumpy": "if(id % 3 = 0, 0.5, round(sin(id), 3))", "rare": "if(id < 9, id, NULL)"}
+    rows = spark.range(90_001, numPartitions=7).selectExpr(*[f"double({sql}) AS {name}" for name, sql in columns.items()])
+    values, probabilities = rows.toPandas(), [0, 0.01, 0.5, 0.5001, 0.77777, 1]
+    ranked = ordering.cumulative_counts_near(rows, list(columns), probabilities)
+    assert ranked.count() < 500
+    result = ranked.groupBy("variable").agg(*map(ordering.quantile, probabilities))
+    assert_rows(result, list(values.quantile(probabilities).T.itertuples(name=None)), 1e-12)
+    binned = QuantileBins(list(columns), 40).fit(rows).transform(rows).toPandas()
+    assert_allclose(binned, 1 + 40 * (values.rank(method="min") - 1) // values.count())
+
+
 def test_describe_covers_constant_and_empty_columns(df, sample):
     columns = ["x", "constant", "nothing"]
     result = summaries.describe(df, columns).toPandas().set_index("variable").loc[columns]
