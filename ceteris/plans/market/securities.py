@@ -65,7 +65,7 @@ def custom_function_returns(
     """
     spells = read_table(spark, data_dir, "security_names").distinct()
     months = expand_rows(spells, expand, "month").select("permno", "namedt", month_of("month").alias("month"))
-    returns = _monthly_returns(spark, data_dir).select("permno", month_of("ret_date").alias("month"), "ret")
+    returns = _monthly_returns(spark, data_dir).withColumn("month", month_of("ret_date"))
     earned = months.join(returns, ["permno", "month"]).groupBy("permno", "namedt")
     earned = earned.agg(F.count("*").alias("n_returns"), reduce_group(combine, "ret", "ret_date").alias("spell_ret"))
     return earned.withColumn("verdict", map_values(label, "spell_ret"))
