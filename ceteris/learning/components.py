@@ -23,10 +23,10 @@ class Components:
 
     def records(self) -> list[dict[str, Any]]:
         """One record per component, numbered from 1, and variable."""
-        total = self.eigenvalues.sum()
+        shares = self.eigenvalues / self.eigenvalues.sum()
         return [
-            {"component": no, "variable": name, "loading": loading, "eigenvalue": value, "variance_share": value / total}
-            for no, (value, vector) in enumerate(zip(self.eigenvalues, self.loadings.T), 1)
+            {"component": no, "variable": name, "loading": loading, "eigenvalue": value, "variance_share": share}
+            for no, (value, share, vector) in enumerate(zip(self.eigenvalues, shares, self.loadings.T), 1)
             for name, loading in zip(self.variables, vector)
         ]
 

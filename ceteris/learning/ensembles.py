@@ -1,17 +1,21 @@
 """A tree, bagging, a random forest and boosting on MLlib, and blends of predictions."""
 
+import functools
 from collections.abc import Mapping, Sequence
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, RandomForestRegressor
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from ceteris.expressions import literal
+from ceteris.features.base import Derive
 from ceteris.frames import cached, concurrently, spread
 from ceteris.models.estimates import NoFit
 
+ENSEMBLES = ["bagged_pred", "forest_pred", "boosted_pred"]
+PREDICTIONS = ["tree_pred", *ENSEMBLES, "blend_pred"]
+
 
 def fit_tree_ensembles(
     df: DataFrame,
@@ -23,7 +27,7 @@ def fit_tree_ensembles(
     boosting_rate: float = 0.4,
     seed: int = 100,
 ) -> PipelineModel:
-    """A model that adds ``tree_pred``, ``bagged_pred``, ``forest_pred`` and ``boosted_pred``.
+    """A model that adds the ``PREDICTIONS``, of which the last is the mean of the three ensembles.
 
     For a 0/1 outcome these estimate the probability of a 1.
     """
@@ -43,11 +47,11 @@ def fit_tree_ensembles(
     with cached(assembler.transform(rows).select(outcome, "features")) as training:
         if not training.count():
             raise NoFit("there are no complete rows")
-        models = concurrently(df.sparkSession, [lambda own=learner: own.fit(training) for learner in learners])
-    return PipelineModel([assembler, *models])
+        models = concurrently(df.sparkSession, [functools.partial(learner.fit, training) for learner in learners])
+    return PipelineModel([assembler, *models, Derive({"blend_pred": blend(dict.fromkeys(ENSEMBLES, 1))})])
 
 
-def blend(weights: Mapping[str, float]) -> Column:
-    """The weighted mean of predictions, given as SQL expressions."""
+def blend(weights: Mapping[str, float]) -> str:
+    """SQL for the weighted mean of some predictions, themselves SQL expressions."""
     weighted = " + ".join(f"{literal(float(weight))} * ({prediction})" for prediction, weight in weights.items())
-    return F.expr(f"({weighted}) / {literal(float(sum(weights.values())))}")
+    return f"({weighted}) / {literal(float(sum(weights.values())))}"

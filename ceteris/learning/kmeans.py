@@ -73,7 +73,7 @@ def kmeans(df: DataFrame, terms: Terms, k: int, seed: int = 100, start: np.ndarr
     terms = as_terms(terms)
     with NumericRows.of(df, terms.values()).cached() as rows:
         if start is None:
-            start = _best_start(Sketch.of(rows, seed), k, np.random.default_rng(seed), STARTS)
+            start = _best_start(Sketch.of(rows, seed), k, np.random.default_rng(seed))
         return _converge(rows, terms, [np.asarray(start, float)], TOLERANCE)[0]
 
 
@@ -84,11 +84,11 @@ def kmeans_path(
     terms, ks, random = as_terms(terms), sorted(ks), np.random.default_rng(seed)
     with NumericRows.of(df, terms.values()).cached() as rows:
         sketch = Sketch.of(rows, seed)
-        found = _converge(rows, terms, [_best_start(sketch, k, random, STARTS // 3) for k in ks], tolerance)
+        found = _converge(rows, terms, [_best_start(sketch, k, random) for k in ks], tolerance)
     return {k: min(found[: no + 1], key=lambda fit: fit.spreads.sum()) for no, k in enumerate(ks)}
 
 
-def _best_start(sketch: Sketch, k: int, random: np.random.Generator, starts: int) -> np.ndarray:
+def _best_start(sketch: Sketch, k: int, random: np.random.Generator) -> np.ndarray:
     weighted = np.column_stack([sketch.weights, sketch.means * sketch.weights[:, None]])
 
     def settle(centres: np.ndarray) -> tuple[float, np.ndarray]:
@@ -100,7 +100,7 @@ def _best_start(sketch: Sketch, k: int, random: np.random.Generator, starts: int
                 break
         return sketch.weights @ np.square(sketch.means - centres[labels]).sum(axis=1), centres
 
-    return min((settle(sketch.spread_out(k, random)) for _ in range(starts)), key=lambda result: result[0])[1]
+    return min((settle(sketch.spread_out(k, random)) for _ in range(STARTS)), key=lambda result: result[0])[1]
 
 
 def _converge(rows: NumericRows, terms: dict, starts: list[np.ndarray], tolerance: float) -> list[Clustering]:

@@ -69,8 +69,11 @@ class LatentClasses:
     def assign(self, df: DataFrame) -> DataFrame:
         """Add ``class_probabilities``, an array with one entry per class."""
         encoding, coefficients = self.encoding, self.encoding.coefficients(self.totals)
-        shares = score_rows(self.terms.values(), lambda block: posteriors(encoding.statistics(block), coefficients)[0].T)
-        return df.withColumn("class_probabilities", shares)
+
+        def shares(block: np.ndarray) -> np.ndarray:
+            return posteriors(encoding.statistics(block), coefficients)[0].T
+
+        return df.withColumn("class_probabilities", score_rows(self.terms.values(), shares))
 
 
 def latent_classes(

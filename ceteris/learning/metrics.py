@@ -20,9 +20,11 @@ def regression_metrics(df: DataFrame, outcome: str, prediction: str, by: Sequenc
 
 def classification_metrics(df: DataFrame, label: str, predicted: str, by: Sequence[str] = ()) -> DataFrame:
     """The confusion matrix for positive class 1 and its ratios. Null predictions count as ``n_unscored``."""
-    cells = {"tp": (1, 1), "fp": (0, 1), "fn": (1, 0), "tn": (0, 0)}
     counts = df.groupBy(*by).agg(
-        *[F.expr(f"count_if({label} = {truth} AND {predicted} = {guess}) AS {name}") for name, (truth, guess) in cells.items()],
+        F.expr(f"count_if({label} = 1 AND {predicted} = 1) AS tp"),
+        F.expr(f"count_if({label} = 0 AND {predicted} = 1) AS fp"),
+        F.expr(f"count_if({label} = 1 AND {predicted} = 0) AS fn"),
+        F.expr(f"count_if({label} = 0 AND {predicted} = 0) AS tn"),
         F.expr(f"count_if({predicted} IS NULL) AS n_unscored"),
     )
     return counts.selectExpr(

@@ -1,55 +1,70 @@
-"""Naive Bayes for a 0/1 label over categories and numbers together, which MLlib's cannot mix."""
+"""Naive Bayes for a 0/1 label over categories and numbers together, which MLlib's cannot mix.
+
+The model is a sum of log-odds for label 1. A level that only one class has gives infinite odds, so two
+contradicting levels, like one never seen, leave the probability undefined.
+"""
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ceteris.expressions import literal, quoted
-from ceteris.features.base import Derive
-from ceteris.frames import collect_bounded, concurrently
-
-MAX_LEVELS = 20_000
-
-_IMPOSSIBLE = literal(-math.inf)
-
-
-def naive_bayes(df: DataFrame, label: str, factors: Sequence[str], numbers: Sequence[str]) -> Derive:
-    """Learn from complete rows a transformer that adds the ``probability`` of label 1.
-
-    Level shares are not smoothed, so the probability is null where both classes are impossible. A number
-    has a normal density in each class, and is left out unless it varies in both.
-    """
-    rows = df.select(label, *factors, *numbers).dropna()
-    spreads = [F.expr(f"struct(avg({x}), if(min({x}) < max({x}), stddev({x}), 0))") for x in map(quoted, numbers)]
-    levels = ", ".join(f"string({quoted(name)})" for name in factors)
-    level_counts = rows.selectExpr(label, f"posexplode(array({levels}))").groupBy(label, "pos", "col").count()
-    summaries, counted = concurrently(
-        df.sparkSession,
-        [
-            lambda: collect_bounded(rows.groupBy(label).agg(F.count("*"), *spreads), 2, "classes"),
-            lambda: collect_bounded(level_counts, MAX_LEVELS, "category levels"),
-        ],
-    )
-    sizes = {row[0]: row[1] for row in summaries}
-    normals = {name: {row[0]: row[no] for row in summaries} for no, name in enumerate(numbers, 2)}
-    normals = {name: own for name, own in normals.items() if len(own) == 2 and all(sd for _, sd in own.values())}
-
-    def log_score(cls: int) -> str:
-        if cls not in sizes:
-            return _IMPOSSIBLE
-        parts = [literal(math.log(sizes[cls]))]
-        for no, name in enumerate(factors):
-            shares = ", ".join(
-                f"{literal(level)}, {literal(math.log(n / sizes[cls]))}"
-                for owner, factor_no, level, n in counted
-                if (owner, factor_no) == (cls, no)
-            )
-            parts.append(f"ifnull(try_element_at(map({shares}), string({quoted(name)})), {_IMPOSSIBLE})")
-        for name, own in normals.items():
-            mean, sd = own[cls]
-            parts.append(f"{literal(-math.log(sd))} - pow(({quoted(name)} - {literal(mean)}) / {literal(sd)}, 2) / 2")
-        return f"({' + '.join(parts)})"
-
-    return Derive({"probability": f"nanvl(1 / (1 + exp({log_score(0)} - {log_score(1)})), NULL)"})
+from ceteris.operators.joins import lookup
+from ceteris.workspace import checkpoint
+
+# Up to this many levels in all are written into the scoring expression; more are joined.
+INLINE_LEVELS = 2_000
+
+
+@dataclass(frozen=True)
+class NaiveBayes:
+    """``base`` is SQL for the log-odds from the prior and the numbers; ``levels`` holds those of each level."""
+
+    factors: list[str]
+    base: str
+    levels: DataFrame
+
+    def predict(self, df: DataFrame) -> DataFrame:
+        """Add the ``probability`` of label 1, null where both classes are impossible."""
+        columns, inline = df.columns, self.levels.limit(INLINE_LEVELS + 1).collect()
+        for no, name in enumerate(self.factors):
+            level = f"string({quoted(name)})"
+            if 0 < len(inline) <= INLINE_LEVELS:
+                pairs = ", ".join(f"{literal(row.level)}, {literal(row.odds)}" for row in inline if row.factor == no)
+                df = df.withColumn(f"_odds{no}", F.expr(f"try_element_at(map({pairs}), {level})"))
+            else:
+                known = self.levels.where(f"factor = {no}").selectExpr("level AS _level", f"odds AS _odds{no}")
+                df = lookup(df.withColumn("_level", F.expr(level)), known, ["_level"], "left")
+        log_odds = " + ".join([self.base, *(f"_odds{no}" for no in range(len(self.factors)))])
+        return df.selectExpr(*map(quoted, columns), f"nanvl(1 / (1 + exp(-({log_odds}))), NULL) AS probability")
+
+
+def naive_bayes(df: DataFrame, label: str, factors: Sequence[str], numbers: Sequence[str]) -> NaiveBayes:
+    """Learn from the complete rows, without smoothing. A number is left out unless it varies in both classes."""
+    rows = df.select(label, *factors, *numbers).dropna().where(f"{label} IN (0, 1)")
+    normals = [F.expr(f"struct(avg({x}), if(min({x}) < max({x}), stddev({x}), 0)) AS {x}") for x in map(quoted, numbers)]
+    classes = {row[label]: row for row in rows.groupBy(label).agg(F.expr("count(*) AS _n"), *normals).collect()}
+    sizes = [classes[no]["_n"] if no in classes else 0 for no in (0, 1)]
+
+    parts = [_log_ratio(f"{sizes[1]}D", f"{sizes[0]}D")]
+    for name in numbers:
+        if all(sizes) and all(row[name][1] for row in classes.values()):
+            parts.append(f"{_log_normal(name, *classes[1][name])} - {_log_normal(name, *classes[0][name])}")
+
+    values = ", ".join(f"string({quoted(name)})" for name in factors)
+    shares = [f"count_if({label} = {no}) / {max(sizes[no], 1)}" for no in (0, 1)]
+    levels = rows.selectExpr(label, f"posexplode(array({values})) AS (factor, level)").groupBy("factor", "level")
+    odds = levels.agg(F.expr(f"{_log_ratio(shares[1], shares[0])} AS odds"))
+    return NaiveBayes(list(factors), " + ".join(parts), checkpoint(odds))
+
+
+def _log_ratio(top: str, bottom: str) -> str:
+    return f"(ifnull(ln({top}), {literal(-math.inf)}) - ifnull(ln({bottom}), {literal(-math.inf)}))"
+
+
+def _log_normal(name: str, mean: float, deviation: float) -> str:
+    z = f"({quoted(name)} - {literal(mean)}) / {literal(deviation)}"
+    return f"({literal(-math.log(deviation))} - pow({z}, 2) / 2)"

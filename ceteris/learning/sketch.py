@@ -38,12 +38,14 @@ class Sketch(NamedTuple):
         return cls(weights[weights > 0], sums[weights > 0] / weights[weights > 0, None])
 
     def spread_out(self, k: int, random: np.random.Generator) -> np.ndarray:
-        """Starting centres by k-means++ seeding; fewer than k if there are fewer cells."""
-        chosen, gaps = [], np.ones(len(self.weights))
-        while len(chosen) < k and gaps.any():
-            chosen.append(random.choice(len(gaps), p=self.weights * gaps / (self.weights @ gaps)))
-            distances = np.square(self.means - self.means[chosen[-1]]).sum(axis=1)
-            gaps = np.minimum(gaps, distances) if len(chosen) > 1 else distances
+        """Starting centres by k-means++ seeding, each the best of a few draws; fewer than k if cells run out."""
+        chosen, gaps, odds = [], np.inf, self.weights
+        while len(chosen) < k and odds.any():
+            draws = random.choice(len(odds), 3 if chosen else 1, p=odds / odds.sum())
+            trials = np.minimum(gaps, np.square(self.means - self.means[draws, None]).sum(axis=2))
+            best = (trials @ self.weights).argmin()
+            chosen.append(draws[best])
+            gaps, odds = trials[best], trials[best] * self.weights
         return self.means[chosen]
 
 

@@ -33,9 +33,10 @@ def fit_minibatch(
     """Fit an intercept and a 0/1 term for every level, named like 'county=Kent', and report the ``mse``.
 
     Step t has size ``rate / (1 + decay * t)``, scaled per term by its number of rows, so that rare levels
-    learn as fast as common ones. Epochs over all batches end once the error falls by less than the
-    fraction ``tolerance``. Rows of a batch with equal levels are pooled first, which leaves every
-    gradient unchanged.
+    learn as fast as common ones. How a batch differed from the whole at the start of the epoch is taken off
+    its gradient (Johnson and Zhang, 2013), so a batch full of copies cannot drag the fit its way. Epochs end
+    once the error changes by less than the fraction ``tolerance``. Rows of a batch with equal levels are
+    pooled first, which leaves every gradient unchanged.
     """
     rows = df.select(*factors, as_column(outcome).cast("double").alias("_y")).dropna()
     batch = random_label(rows.columns, batches, seed, "batch").alias("_batch")
@@ -52,34 +53,42 @@ def fit_minibatch(
     columns = ["_batch", "_count", "_mean", "_squares", "0", *(f"_{factor}" for factor in factors)]
     with NumericRows.of(cells, columns).cached() as blocks:
         estimates = np.zeros(len(names))
-        if (everything := _sums(blocks, estimates)) is None:
+        if (start := _sums(blocks, estimates, range(batches))) is None:
             raise NoFit("there are no complete rows")
-        totals, sizes, _ = everything
-        estimates[0] = totals[0] / sizes[0]
-        steps, error, converged = 0, np.inf, False
-        while not converged and steps < max_epochs * batches:
-            for batch_no in range(batches):
-                residuals, batch_sizes, _ = _sums(blocks, estimates, batch_no)
-                step = rate / (1 + decay * steps) / (len(factors) + 1)
-                estimates = estimates + step * residuals / np.maximum(batch_sizes, sizes / batches)
+        outcomes, batch_sizes, _ = start
+        sizes = batch_sizes.sum(axis=0)
+        estimates[0] = outcomes[:, 0].sum() / sizes[0]
+        # Each row moves the intercept and one level per factor, which share its step.
+        scales = 1 / np.maximum(batch_sizes, sizes / batches) / (len(factors) + 1)
+
+        steps, before = 0, np.inf
+        while True:
+            residuals, _, error = _sums(blocks, estimates, range(batches))
+            converged = bool(abs(before - error) <= tolerance * error)
+            if converged or steps >= max_epochs * batches:
+                break
+            quirks, before = residuals - residuals.sum(axis=0) * batch_sizes / sizes, error
+            for no in range(batches):
+                gradient = _sums(blocks, estimates, [no])[0][0] - quirks[no]
+                estimates = estimates + rate / (1 + decay * steps) * scales[no] * gradient
                 steps += 1
-            before, error = error, _sums(blocks, estimates)[2]
-            converged = bool(error >= (1 - tolerance) * before)
     statistics = {"mse": float(error / sizes[0]), "steps": steps, "converged": converged}
     return Estimates(coefficients=dict(zip(names, estimates.tolist())), n_obs=int(sizes[0]), statistics=statistics)
 
 
-def _sums(blocks: NumericRows, estimates: np.ndarray, batch_no: int | None = None) -> tuple | None:
-    """Over one batch or all: each term's summed residuals and rows, and the summed squared error."""
+def _sums(blocks: NumericRows, estimates: np.ndarray, batches: Sequence[int]) -> tuple | None:
+    """The summed residuals and the rows by batch and term, and the summed squared error."""
 
     def summarize(block: np.ndarray) -> tuple:
-        cells = block if batch_no is None else block[block[:, _BATCH] == batch_no]
+        cells = block[np.isin(block[:, _BATCH], batches)]
         terms, counts = cells[:, _FIRST_TERM:].astype(int), cells[:, _COUNT]
         residuals = cells[:, _MEAN] - estimates[terms].sum(axis=1)
+        slots = terms + len(estimates) * np.searchsorted(batches, cells[:, _BATCH])[:, None]
 
-        def per_term(amounts: np.ndarray) -> np.ndarray:
-            return np.bincount(terms.ravel(), np.repeat(amounts, terms.shape[1]), len(estimates))
+        def totals(amounts: np.ndarray) -> np.ndarray:
+            flat = np.bincount(slots.ravel(), np.repeat(amounts, terms.shape[1]), len(batches) * len(estimates))
+            return flat.reshape(len(batches), -1)
 
-        return per_term(counts * residuals), per_term(counts), cells[:, _SQUARES].sum() + counts @ residuals**2
+        return totals(counts * residuals), totals(counts), cells[:, _SQUARES].sum() + counts @ residuals**2
 
     return blocks.reduce(summarize)

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Any
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -17,6 +18,9 @@ class PenalizedModel(IndexModel):
 
     standardized: dict[str, float]
 
+    def standardized_records(self) -> list[dict[str, Any]]:
+        return [record | {"estimate": self.standardized[record["term"]]} for record in self.records()]
+
 
 def elastic_net(df: DataFrame, outcome: Expression, terms: Terms, penalty: float, mixture: float) -> PenalizedModel:
     """Minimise SSE/(2n) + penalty * (mixture * sum|b| + (1 - mixture)/2 * sum b²).
@@ -24,24 +28,34 @@ def elastic_net(df: DataFrame, outcome: Expression, terms: Terms, penalty: float
     A mixture of 1 is the lasso and 0 is ridge. Terms are scaled to population deviation 1 and the outcome
     is left as it is, where MLlib would rescale it and with it the ridge penalty.
     """
+    return elastic_net_path(df, outcome, terms, [penalty], mixture)[0]
+
+
+def elastic_net_path(
+    df: DataFrame, outcome: Expression, terms: Terms, penalties: Sequence[float], mixture: float
+) -> list[PenalizedModel]:
+    """The :func:`elastic_net` for each penalty."""
     problem = LinearProblem.of(df, outcome, terms)
     n, mean, scatter = problem.moments
     if n == 0:
         raise NoFit("there are no complete rows")
-    predictors = problem.moments.select(slice(-1))
+    predictors, names = problem.moments.select(slice(-1)), [INTERCEPT, *problem.terms]
     scale, correlation = predictors.inverse_deviation(ddof=0), predictors.correlation()
     pull = scatter[:-1, -1] * scale / n
-    (slopes,) = penalty_path(correlation, pull, [penalty], mixture)
-    loss = scatter[-1, -1] / (2 * n) - slopes @ pull + slopes @ correlation @ slopes / 2
-    objective = loss + penalty * (mixture * np.abs(slopes).sum() + (1 - mixture) / 2 * slopes @ slopes)
-    names, raw = [INTERCEPT, *problem.terms], slopes * scale
-    return PenalizedModel(
-        coefficients=dict(zip(names, np.append(mean[-1] - mean[:-1] @ raw, raw).tolist())),
-        standardized=dict(zip(names, np.append(mean[-1], slopes).tolist())),
-        n_obs=n,
-        statistics={"objective": float(objective)},
-        terms=problem.terms,
-    )
+
+    def model(penalty: float, slopes: np.ndarray) -> PenalizedModel:
+        loss = scatter[-1, -1] / (2 * n) - slopes @ pull + slopes @ correlation @ slopes / 2
+        size = mixture * np.abs(slopes).sum() + (1 - mixture) / 2 * slopes @ slopes
+        raw = slopes * scale
+        return PenalizedModel(
+            coefficients=dict(zip(names, np.append(mean[-1] - mean[:-1] @ raw, raw).tolist())),
+            standardized=dict(zip(names, np.append(mean[-1], slopes).tolist())),
+            n_obs=n,
+            statistics={"penalty": penalty, "objective": float(loss + penalty * size)},
+            terms=problem.terms,
+        )
+
+    return list(map(model, penalties, penalty_path(correlation, pull, penalties, mixture)))
 
 
 def penalty_path(gram: np.ndarray, pull: np.ndarray, penalties: Sequence[float], mixture: float) -> np.ndarray:

@@ -51,8 +51,12 @@ def side_by_side(
     label: str,
     statistics: Sequence[str] = ("n_obs",),
     stars: Stars = T_STARS,
+    models: Sequence[str] = (),
 ) -> DataFrame:
-    """One text column per model and one numbered line per term, then one per statistic."""
+    """One text column per model and one numbered line per term, then one per statistic.
+
+    The ``models`` named come first, and keep their column even without records.
+    """
     records = list(records)
     lines = {name: {} for name in [*(record["term"] for record in records), *statistics]}
     for record in records:
@@ -61,7 +65,7 @@ def side_by_side(
         for name in statistics:
             if (value := record.get(name)) is not None:
                 lines[name][record[label]] = f"{value:,}" if isinstance(value, int) else f"{value:.3f}"
-    models = dict.fromkeys(record[label] for record in records)
+    models = dict.fromkeys([*models, *(record[label] for record in records)])
     schema = ", ".join(["line_no int", "term string", *(f"{quoted(name)} string" for name in models)])
     rows = [cells | {"line_no": no, "term": name} for no, (name, cells) in enumerate(lines.items(), 1)]
     return local_frame(spark, rows, schema)

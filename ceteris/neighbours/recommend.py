@@ -38,15 +38,17 @@ def by_both(owns: DataFrame, items: DataFrame, k: int, neighbours: int = 10, vot
     placed = lookup(placed, profiles.selectExpr("id AS owner", "point AS profile"), ["owner"], "left")
     squares = " + ".join(f"pow(point[{no}] - profile[{no}], 2)" for no in range(_width(items)))
     measured = placed.selectExpr("owner", "item", "n_votes", f"sqrt({squares}) AS distance")
-    signals = {f"n_votes / {neighbours}": vote_weight, "ifnull(1 / (1 + rint(distance * 1e9) / 1e9), 0)": 1 - vote_weight}
-    return top_k(measured.withColumn("score", blend(signals)), [F.desc("score"), "item"], k, ["owner"])
+    nearness = "ifnull(1 / (1 + rint(distance * 1e9) / 1e9), 0)"
+    score = blend({f"n_votes / {neighbours}": vote_weight, nearness: 1 - vote_weight})
+    return top_k(measured.withColumn("score", F.expr(score)), [F.desc("score"), "item"], k, ["owner"])
 
 
 def _votes(owns: DataFrame, neighbours: int, also: DataFrame | None = None) -> DataFrame:
     """The unowned items that some neighbour has, or that ``also`` names, with their votes."""
     ballots = similar_owners(owns, neighbours).join(owns.selectExpr("owner AS other", "item"), "other")
     # Owning an item outweighs all possible votes for it, which saves a separate anti-join.
-    ballots = ballots.selectExpr("owner", "item", "1 AS vote").unionByName(owns.withColumn("vote", F.lit(-neighbours - 1)))
+    vetoes = owns.withColumn("vote", F.lit(-neighbours - 1))
+    ballots = ballots.selectExpr("owner", "item", "1 AS vote").unionByName(vetoes)
     if also is not None:
         ballots = ballots.unionByName(also.withColumn("vote", F.lit(0)))
     return ballots.groupBy("owner", "item").agg(F.expr("int(sum(vote)) AS n_votes")).where("n_votes >= 0")

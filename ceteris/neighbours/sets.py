@@ -85,7 +85,8 @@ def _count_in_tasks(asks: DataFrame, offers: DataFrame, k: int, total_work: int)
     lists = lists.select("offered", *[f"offers.{name}" for name in _OFFER])
     needed = asks.selectExpr(task, "item AS offered").distinct().join(lists, "offered")
     partitions = cores * math.ceil(tasks / cores / 16)
-    left, right = (side.repartitionById(partitions, "task").groupBy("task") for side in (asks.selectExpr("*", task), needed))
+    sides = asks.selectExpr("*", task), needed
+    left, right = (side.repartitionById(partitions, "task").groupBy("task") for side in sides)
     schema = "owner bigint, other bigint, similarity double"
     return left.cogroup(right).applyInArrow(lambda asked, offered: _most_similar(asked, offered, k), schema)
 

@@ -78,7 +78,8 @@ def cumulative_counts_near(df: DataFrame, columns: Sequence[str], probabilities:
     """
     names = [f"_v{no}" for no in range(len(columns))]
     values = df.selectExpr(*[f"nanvl(double({quoted(column)}), NULL)" for column in columns]).toDF(*names)
-    margins = ", ".join(literal(min(max(p + side * 3 * SKETCH_ERROR, 0.0), 1.0)) for p in probabilities for side in (-1, 1))
+    around = [p + side * 3 * SKETCH_ERROR for p in probabilities for side in (-1, 1)]
+    margins = ", ".join(literal(min(max(p, 0.0), 1.0)) for p in around)
     sketch = f"struct(count({{0}}), max({{0}}), percentile_approx({{0}}, array({margins}), {round(1 / SKETCH_ERROR)}))"
     sketches = values.selectExpr(*map(sketch.format, names)).first()
 
@@ -104,7 +105,8 @@ def cumulative_counts_near(df: DataFrame, columns: Sequence[str], probabilities:
 def _coarsening(bounds: Sequence[float], largest: float) -> tuple[list[float], list[float | None]]:
     """The edges of ranges, and for each range the value that stands in for it, or None inside a bracket."""
     brackets = sorted(zip(bounds[::2], bounds[1::2])) + [(largest, largest)]
-    edges = sorted({edge for low, high in brackets for edge in (low, math.nextafter(high, math.inf))} - {-math.inf, math.inf})
+    limits = {edge for low, high in brackets for edge in (low, math.nextafter(high, math.inf))}
+    edges = sorted(filter(math.isfinite, limits))
 
     def stand_in(start: float) -> float | None:
         low = next((low for low, high in brackets if high >= start), start)

@@ -12,6 +12,7 @@ from ceteris.plans.downloads.fetches import NEWEST_FETCH, all_fetches, successfu
 from ceteris.sources.documents import Parsed, origin_columns
 from ceteris.sources.html import Field, Selector, html_records, html_tables
 from ceteris.sources.outputs import OutputFolder
+from ceteris.sources.tables import read_table
 
 # The cell, counted from 1, that holds each number of a population table.
 POPULATION_CELLS = {
@@ -124,6 +125,15 @@ def record_tables_stacked(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
+def page_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the anchors of every stored web page in order, with their text and target."""
+    pages = spread(read_table(spark, data_dir, "pages").select("page_id", "html"))
+    anchors = html_records("html", Selector("a"), {"text": Field(), "link": Field(attribute="href")})
+    found = pages.select("page_id", F.posexplode(anchors))
+    return found.select("page_id", F.expr("pos + 1 AS link_no"), squish("col.text").alias("link_text"), "col.link")
+
+
 def _pages(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     return spread(successful_fetches(spark, data_dir, kind))
 

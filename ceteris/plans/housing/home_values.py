@@ -8,13 +8,13 @@ from ceteris.features.base import Derive
 from ceteris.features.polynomials import OrthogonalPolynomials
 from ceteris.features.scaling import Standardize
 from ceteris.frames import local_frame
-from ceteris.learning.ensembles import blend, fit_tree_ensembles
+from ceteris.learning.ensembles import PREDICTIONS, fit_tree_ensembles
 from ceteris.learning.metrics import regression_metrics
 from ceteris.learning.penalty_search import PenaltySearch
 from ceteris.learning.tuning import log_spaced
 from ceteris.models.estimates import attempt
 from ceteris.models.linear import LinearProblem, ols
-from ceteris.models.penalized import elastic_net
+from ceteris.models.penalized import elastic_net, elastic_net_path
 from ceteris.plans.catalog import job
 from ceteris.plans.housing.tracts import PREDICTORS, read_tracts
 from ceteris.sources.outputs import OutputFolder
@@ -84,10 +84,18 @@ def housing_elastic_net(
 ) -> DataFrame:
     """Fit a sparse linear model of log home value, with coefficients on standardised predictors."""
     model = attempt(elastic_net, read_tracts(spark, data_dir), "log_medv", PREDICTORS, penalty, mixture)
-    records = [record | {"estimate": model.standardized[record["term"]]} for record in model.records()] if model else []
+    records = model.standardized_records() if model else []
     return local_frame(spark, records, "term string, estimate double, objective double, n_obs bigint")
 
 
+@job
+def housing_lasso_path(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow each standardised predictor's lasso coefficient over the penalty grid, to see when it drops out."""
+    path = attempt(elastic_net_path, read_tracts(spark, data_dir), "log_medv", PREDICTORS, PENALTIES, MIXTURES["lasso"])
+    records = [record for model in path or [] for record in model.standardized_records()]
+    return local_frame(spark, records, "penalty double, term string, estimate double, objective double")
+
+
 @job
 def housing_ols_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a linear model on training tracts and measure its errors in and out of sample."""
@@ -120,13 +128,11 @@ def linear_fit_comparison(
 def housing_tree_ensembles(spark: SparkSession, data_dir: str, *, seed: int = 100) -> DataFrame:
     """Predict held-out home values by a tree, bagging, a forest and boosting, and blend the last three."""
     tracts = read_tracts(spark, data_dir)
-    ensembles = ["bagged_pred", "forest_pred", "boosted_pred"]
-    values = ["log_medv", "tree_pred", *ensembles, "blend_pred"]
+    values = ["log_medv", *PREDICTIONS]
     model = attempt(fit_tree_ensembles, tracts.where("NOT is_test"), "log_medv", PREDICTORS, seed=seed)
     if not model:
         return local_frame(spark, [], ", ".join(["tract_id bigint", *(f"{name} double" for name in values)]))
-    predicted = model.transform(tracts.where("is_test"))
-    return predicted.withColumn("blend_pred", blend(dict.fromkeys(ensembles, 1))).select("tract_id", *values)
+    return model.transform(tracts.where("is_test")).select("tract_id", *values)
 
 
 def _penalty_search(tracts: DataFrame) -> PenaltySearch | None:

@@ -1,4 +1,4 @@
-"""Who earns more than 50,000? Six classifiers on one split."""
+"""Who earns more than 50,000? Several classifiers on one split."""
 
 import functools
 import json
@@ -7,8 +7,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from ceteris.features.base import Derive
+from ceteris.features.dummies import Dummies
 from ceteris.frames import concurrently, local_frame
 from ceteris.functions.probability import zero_below
+from ceteris.learning.ensembles import PREDICTIONS, fit_tree_ensembles
 from ceteris.learning.kernel_svm import tune_kernel_svm
 from ceteris.learning.logit_lasso import tune_logit_lasso
 from ceteris.learning.metrics import classification_metrics
@@ -18,6 +21,7 @@ from ceteris.learning.network import tune_network
 from ceteris.learning.tree import tune_tree
 from ceteris.learning.tuning import Folds, TrainingSet, Tuned, log_spaced
 from ceteris.models.estimates import attempt
+from ceteris.operators.reshape import stack_numbers
 from ceteris.plans.catalog import job
 from ceteris.plans.income.records import FACTORS, NUMBERS, complete_cases, read_census, recoded
 from ceteris.sources.outputs import OutputFolder
@@ -45,6 +49,17 @@ def income_logit_lasso(spark: SparkSession, data_dir: str) -> DataFrame:
     return _test_predictions(spark, data_dir, tuners()["logit"], "probability double, penalty double")
 
 
+@job
+def income_logit_cv_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace the cross-validated accuracy of the L1-penalised logit over its penalty grid."""
+    points = [
+        setting | {"cv_accuracy": accuracy, "is_best": no == tuned.best}
+        for tuned in attempt(_on_folds, _people(spark, data_dir), [tuners()["logit"]]) or []
+        for no, (setting, accuracy) in enumerate(zip(tuned.grid, tuned.accuracies))
+    ]
+    return local_frame(spark, points, "penalty double, cv_accuracy double, is_best boolean")
+
+
 @job
 def income_decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify test records by a tree, with depth, node size and pruning tuned by cross-validation."""
@@ -105,11 +120,27 @@ def income_classifier_leaderboard(
     return out.save("leaderboard", local_frame(spark, entries, schema))
 
 
+@job
+def income_tree_ensembles(spark: SparkSession, data_dir: str, *, seed: int = 100) -> DataFrame:
+    """Compare a tree, bagging, a forest, boosting and their blend as classifiers of the test records."""
+    people = _people(spark, data_dir)
+    dummies = Dummies(FACTORS, drop_first=False).learn(people.where("NOT is_test"))
+    features = {f"level_{no}": term for no, term in enumerate(dummies.values())}
+    people = Derive(features).transform(people)
+    model = attempt(fit_tree_ensembles, people.where("NOT is_test"), "label", [*NUMBERS, *features], seed=seed)
+    if model:
+        scores = stack_numbers(model.transform(people.where("is_test")), PREDICTIONS, ["label"])
+    else:
+        scores = local_frame(spark, [], "label int, variable string, value double")
+    guesses = scores.selectExpr("replace(variable, '_pred') AS model", "label", "int(value > 0.5) AS predicted")
+    return classification_metrics(guesses, "label", "predicted", ["model"]).drop("n_unscored")
+
+
 @job
 def income_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify test records by naive Bayes over categories and numbers."""
     people = recoded(read_census(spark, data_dir))
-    scored = naive_bayes(people.where("NOT is_test"), "label", FACTORS, NUMBERS).transform(people.where("is_test"))
+    scored = naive_bayes(people.where("NOT is_test"), "label", FACTORS, NUMBERS).predict(people.where("is_test"))
     reported = scored.select("person_id", "label", zero_below("probability").alias("probability"))
     return reported.selectExpr("*", "int(probability > 0.5) AS predicted")
 
@@ -120,6 +151,10 @@ def income_confusion_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return classification_metrics(income_naive_bayes(spark, data_dir), "label", "predicted")
 
 
+def _people(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checkpoint(recoded(read_census(spark, data_dir)))
+
+
 def _on_folds(people: DataFrame, uses: list[Callable[[Folds], object]]) -> list:
     with TrainingSet(people.where("NOT is_test"), "person_id", NUMBERS, FACTORS).folds() as folds:
         return concurrently(people.sparkSession, [functools.partial(use, folds) for use in uses])
@@ -127,6 +162,6 @@ def _on_folds(people: DataFrame, uses: list[Callable[[Folds], object]]) -> list:
 
 def _test_predictions(spark: SparkSession, data_dir: str, tuner: Tuner, details: str) -> DataFrame:
     schema = StructType.fromDDL(f"person_id bigint, label int, predicted int, {details}, cv_accuracy double")
-    people = checkpoint(recoded(read_census(spark, data_dir)))
+    people = _people(spark, data_dir)
     tuned = attempt(_on_folds, people, [tuner])
     return tuned[0].predict(people.where("is_test")).select(schema.names) if tuned else local_frame(spark, [], schema)

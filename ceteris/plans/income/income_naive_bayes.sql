@@ -22,5 +22,6 @@ normals AS (
     FROM possible LEFT JOIN densities USING (person_id, class)
 )
 SELECT person_id, label, if(p < 1e-12, 0, p) AS probability, (p > 0.5)::INT AS predicted
-FROM people LEFT JOIN (SELECT person_id, sum(class * weight) / sum(weight) AS p FROM scores GROUP BY 1) USING (person_id)
+FROM people
+LEFT JOIN (SELECT person_id, sum(class * weight) / sum(weight) AS p FROM scores GROUP BY 1) USING (person_id)
 WHERE is_test

@@ -7,10 +7,12 @@ from ceteris.features.base import Derive
 from ceteris.features.scaling import MinMax, QuantileBins, Standardize, WidthBins
 from ceteris.functions.probability import scaled_tanh, sigmoid, zero_below
 from ceteris.models.estimates import attempt
+from ceteris.models.grouped import ols_by_group
 from ceteris.models.minibatch import fit_minibatch
 from ceteris.models.tables import coefficient_table
 from ceteris.operators.association import trend_lines
 from ceteris.operators.charts import binscatter, box_stats
+from ceteris.operators.ordering import quantiles
 from ceteris.plans.catalog import job
 from ceteris.sources.tables import read_table
 
@@ -43,6 +45,13 @@ def county_value_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
     return box_stats(read_table(spark, data_dir, "policies"), "tiv_2012", ["county"])
 
 
+@job
+def county_value_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find each county's median insured value and its winsorizing cut-offs, exactly."""
+    cutoffs = {"p01": 0.01, "p50": 0.5, "p99": 0.99}
+    return quantiles(read_table(spark, data_dir, "policies"), "tiv_2012", cutoffs, ["county"])
+
+
 @job
 def value_binscatter(spark: SparkSession, data_dir: str, *, bins: int = 20) -> DataFrame:
     """Average both years' insured values in equal-count bins of the earlier one."""
@@ -56,6 +65,13 @@ def county_trend_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.withColumn("intercept", zero_below("intercept", 0.001))
 
 
+@job
+def county_value_elasticities(spark: SparkSession, data_dir: str, *, min_rows: int = 50) -> DataFrame:
+    """Regress the log of the later insured value on that of the earlier in every large enough county."""
+    policies = read_table(spark, data_dir, "policies").where("tiv_2011 > 0 AND tiv_2012 > 0")
+    return ols_by_group(policies, "ln(tiv_2012)", {"log_value": "ln(tiv_2011)"}, ["county"], min_rows=min_rows)
+
+
 @job
 def minibatch_gradient_fit(spark: SparkSession, data_dir: str, *, seed: int = 100) -> DataFrame:
     """Explain the log growth of insured value by county and construction, through mini-batch gradient steps."""

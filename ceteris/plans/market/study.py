@@ -2,7 +2,6 @@
 
 import functools
 import logging
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,92 +30,103 @@ class StageFailed(RuntimeError):
     """A stage of the study failed; what earlier stages saved is intact."""
 
 
-@dataclass
 class Study:
-    """Each stage reads what earlier ones saved in ``out`` and replaces its own datasets there."""
+    """Each stage reads what earlier ones saved and replaces its own datasets.
 
-    source: TableSource
-    out: OutputFolder
-    first_year: int = FIRST_YEAR
-    last_year: int = LAST_YEAR
-    saved_extracts: bool = True
+    Under ``out_dir``, extracts go to ``raw``, intermediate panels to ``clean`` and tables to ``results``.
+    Without ``saved_extracts`` the stages read the source directly.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        source: str | TableSource,
+        out_dir: str | None,
+        years: tuple[int, int] = (FIRST_YEAR, LAST_YEAR),
+        saved_extracts: bool = True,
+    ):
+        out = OutputFolder(spark, out_dir)
+        self.spark = spark
+        self.source = open_source(spark, source)
+        self.years = years
+        self.saved_extracts = saved_extracts
+        self.raw, self.clean, self.results = map(out.subfolder, ["raw", "clean", "results"])
 
     def run(self, from_stage: int = 1) -> DataFrame:
         """Run the stages from the given one on, and count the rows of all saved datasets."""
         stages = [
-            (self.pull, list(EXTRACTS)),
-            (self.link, ["firm_years_linked"]),
-            (self.compound, ["fiscal_year_returns"]),
-            (self.build_panel, ["earnings_return_panel"]),
-            (self.describe, ["panel_descriptives", "bad_news_by_year"]),
-            (self.estimate, ["asymmetric_timeliness", "yearly_timeliness"]),
+            (self.pull, self.raw, list(EXTRACTS)),
+            (self.link, self.clean, ["firm_years_linked"]),
+            (self.compound, self.clean, ["fiscal_year_returns"]),
+            (self.build_panel, self.clean, ["earnings_return_panel"]),
+            (self.describe, self.results, ["panel_descriptives", "bad_news_by_year"]),
+            (self.estimate, self.results, ["asymmetric_timeliness", "yearly_timeliness"]),
         ]
         counts = {}
-        for number, (stage, datasets) in enumerate(stages, 1):
+        for number, (stage, folder, datasets) in enumerate(stages, 1):
             try:
                 if number >= from_stage:
                     stage()
                 for name in datasets:
-                    counts[name] = self.out.table(name).selectExpr(f"{number} AS stage", "count(*) AS n_rows")
+                    counts[name] = folder.table(name).selectExpr(f"{number} AS stage", "count(*) AS n_rows")
             except Exception as error:
                 raise StageFailed(f"stage {number} ({stage.__name__}) failed: {error}") from error
         return bind_rows(counts, "dataset").select("stage", "dataset", "n_rows")
 
     def pull(self) -> None:
-        saves = [functools.partial(self.out.save, name, self._from_source(name)) for name in EXTRACTS]
-        concurrently(self.out.spark, saves)
+        saves = [functools.partial(self.raw.save, name, self._from_source(name)) for name in EXTRACTS]
+        concurrently(self.spark, saves)
 
     def link(self) -> DataFrame:
         tables = map(self._extract, ["fundamentals", "firm_links", "security_names"])
-        linked = self.out.save("firm_years_linked", timeliness.link_firm_years(*tables))
+        linked = self.clean.save("firm_years_linked", timeliness.link_firm_years(*tables))
         if log.isEnabledFor(logging.INFO):
             log.info("%d firm-years of %d firms", *linked.selectExpr("count(*)", "count(DISTINCT gvkey)").first())
         return linked
 
     def compound(self) -> DataFrame:
-        returns = timeliness.add_annual_returns(self.out.table("firm_years_linked"), self._extract("stock_months"))
-        return self.out.save("fiscal_year_returns", returns)
+        returns = timeliness.add_annual_returns(self.clean.table("firm_years_linked"), self._extract("stock_months"))
+        return self.clean.save("fiscal_year_returns", returns)
 
     def build_panel(self) -> DataFrame:
-        panel = timeliness.build_panel(self.out.table("fiscal_year_returns"), self.first_year, self.last_year)
-        return self.out.save("earnings_return_panel", panel, {"first_year": "min(fyear)", "last_year": "max(fyear)"})
+        panel = timeliness.build_panel(self.clean.table("fiscal_year_returns"), *self.years)
+        return self.clean.save("earnings_return_panel", panel, {"first_year": "min(fyear)", "last_year": "max(fyear)"})
 
     def describe(self) -> None:
-        concurrently(self.out.spark, [self.save_descriptives, self.save_bad_news_shares])
+        concurrently(self.spark, [self.save_descriptives, self.save_bad_news_shares])
 
     def estimate(self) -> None:
-        concurrently(self.out.spark, [self.save_sample_fits, self.save_yearly_fits])
+        concurrently(self.spark, [self.save_sample_fits, self.save_yearly_fits])
 
     @property
     def panel(self) -> DataFrame:
-        return self.out.table("earnings_return_panel")
+        return self.clean.table("earnings_return_panel")
 
     def save_descriptives(self) -> DataFrame:
-        return self.out.save("panel_descriptives", timeliness.descriptives(self.panel))
+        return self.results.save("panel_descriptives", timeliness.descriptives(self.panel))
 
     def save_bad_news_shares(self) -> DataFrame:
-        return self.out.save("bad_news_by_year", timeliness.bad_news_shares(self.panel))
+        return self.results.save("bad_news_by_year", timeliness.bad_news_shares(self.panel))
 
     def save_sample_fits(self) -> DataFrame:
-        spark = self.out.spark
         fits = [row.asDict() for row in timeliness.fit_samples(self.panel, FIRST_LATE_YEAR).collect()]
-        fits.sort(key=lambda fit: ["full", "early", "late"].index(fit["sample_name"]))
-        self.out.save_csv("timeliness_table", side_by_side(spark, fits, "sample_name", ["n_obs", "adj_r2"]))
+        table = side_by_side(self.spark, fits, "sample_name", ["n_obs", "adj_r2"], models=["full", "early", "late"])
+        self.results.save_csv("timeliness_table", table)
         schema = (
             "sample_name string, term string, estimate double, std_error double, t_value double, "
             "stars string, n_obs bigint, n_firms bigint, adj_r2 double"
         )
         starred = [fit | {"stars": T_STARS.of(fit)} for fit in fits]
-        return self.out.save("asymmetric_timeliness", local_frame(spark, starred, schema))
+        return self.results.save("asymmetric_timeliness", local_frame(self.spark, starred, schema))
 
     def save_yearly_fits(self) -> DataFrame:
-        return self.out.export("yearly_timeliness", timeliness.fit_years(self.panel))
+        return self.results.export("yearly_timeliness", timeliness.fit_years(self.panel))
 
     def _extract(self, name: str) -> DataFrame:
-        return self.out.table(name) if self.saved_extracts else self._from_source(name)
+        return self.raw.table(name) if self.saved_extracts else self._from_source(name)
 
     def _from_source(self, name: str) -> DataFrame:
-        return self.source.table(name).where(timeliness.extract_filters(self.first_year, self.last_year)[name])
+        return self.source.table(name).where(timeliness.extract_filters(*self.years)[name])
 
 
 @job
@@ -134,7 +144,7 @@ def timeliness_study_run(
 
     With ``skip_pull`` or a later ``from_stage`` it restarts from ``out_dir`` and never touches the source.
     """
-    study = Study(open_source(spark, data_dir), OutputFolder(spark, out_dir), first_year, last_year)
+    study = Study(spark, data_dir, out_dir, (first_year, last_year))
     return study.run(max(from_stage, 2 if skip_pull else 1))
 
 
@@ -148,10 +158,10 @@ def market_data_pull(
     last_year: int = LAST_YEAR,
 ) -> DataFrame:
     """Save the study's four extracts from a folder or a database, and summarise each."""
-    study = Study(open_source(spark, data_dir), OutputFolder(spark, out_dir), first_year, last_year)
+    study = Study(spark, data_dir, out_dir, (first_year, last_year))
     study.pull()
     summaries = {
-        name: study.out.table(name).selectExpr(
+        name: study.raw.table(name).selectExpr(
             "count(*) AS n_rows",
             f"count(DISTINCT {key}) AS n_ids",
             f"min({day}) AS first_date",
@@ -165,13 +175,13 @@ def market_data_pull(
 @job
 def firm_years_linked(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Link annual statements to their common stock and keep one row per firm and fiscal year."""
-    return _straight_from_source(spark, data_dir, out_dir).link()
+    return Study(spark, data_dir, out_dir, saved_extracts=False).link()
 
 
 @job
 def fiscal_year_returns(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Compound monthly returns into the return of each linked fiscal year."""
-    study = _straight_from_source(spark, data_dir, out_dir)
+    study = Study(spark, data_dir, out_dir, saved_extracts=False)
     study.link()
     return study.compound().select("gvkey", "fyear", "permno", "datadate", "annual_ret")
 
@@ -207,12 +217,8 @@ def yearly_timeliness(spark: SparkSession, data_dir: str, out_dir: str | None =
     return _with_panel(spark, data_dir, out_dir).save_yearly_fits()
 
 
-def _straight_from_source(spark: SparkSession, data_dir: str, out_dir: str | None) -> Study:
-    return Study(open_source(spark, data_dir), OutputFolder(spark, out_dir), saved_extracts=False)
-
-
 def _with_panel(spark: SparkSession, data_dir: str, out_dir: str | None) -> Study:
-    study = _straight_from_source(spark, data_dir, out_dir)
+    study = Study(spark, data_dir, out_dir, saved_extracts=False)
     study.link()
     study.compound()
     study.build_panel()

@@ -7,12 +7,15 @@ from ceteris.frames import local_frame
 from ceteris.learning.latent_classes import latent_classes
 from ceteris.models.estimates import IndexModel, attempt, counterfactual
 from ceteris.models.glm import glm
+from ceteris.models.linear import ols
 from ceteris.models.tables import P_STARS, coefficient_table, labelled_records, side_by_side
 from ceteris.plans.catalog import job
 from ceteris.plans.wages.overview import with_flags
 from ceteris.sources.outputs import OutputFolder
 from ceteris.sources.tables import read_table
 
+UNION_TERMS = ["hgc", "college_grad", "exper", "is_married", "kids"]
+
 _Z_TESTS = "term string, estimate double, std_error double, z_value double"
 
 
@@ -25,6 +28,16 @@ def union_probit(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return coefficient_table(spark, model, f"{_Z_TESTS}, p_value double, log_lik double, n_obs bigint")
 
 
+@job
+def union_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set the linear probability, logit and probit models of a union job side by side, ready for a report."""
+    workers, probit = _union_model(spark, data_dir)
+    linear = attempt(ols, workers, "union_job", UNION_TERMS)
+    models = {"linear": linear, "logit": attempt(glm, workers, "union_job", UNION_TERMS, "logit"), "probit": probit}
+    records = labelled_records(models, "model")
+    return side_by_side(spark, records, "model", ["n_obs", "r2", "log_lik"], P_STARS, list(models))
+
+
 @job
 def union_counterfactual(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Predict the share of union jobs if marriage and children made no difference."""
@@ -69,4 +82,4 @@ def worker_latent_classes(spark: SparkSession, data_dir: str, out_dir: str | Non
 def _union_model(spark: SparkSession, data_dir: str) -> tuple[DataFrame, IndexModel | None]:
     answered = "union_job IN (0, 1) AND college IS NOT NULL AND married IS NOT NULL"
     workers = with_flags(read_table(spark, data_dir, "workers").where(answered))
-    return workers, attempt(glm, workers, "union_job", ["hgc", "college_grad", "exper", "is_married", "kids"], "probit")
+    return workers, attempt(glm, workers, "union_job", UNION_TERMS, "probit")

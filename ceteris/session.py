@@ -1,5 +1,7 @@
 """A Spark session with the settings that suit the library's jobs."""
 
+import os
+
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -15,6 +17,8 @@ SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Jobs share many operators; one study alone generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "5000",
     # Recording a Python call site for every column operator makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -30,6 +34,8 @@ def local_session(cores: int, memory: str = "8g", settings: dict[str, str] | Non
     local = {
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": memory,
+        "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC",
+        "spark.python.unix.domain.socket.enabled": str(os.name == "posix").lower(),
         "spark.sql.shuffle.partitions": str(cores),
         "spark.ui.showConsoleProgress": "false",
     }

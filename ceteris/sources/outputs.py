@@ -30,6 +30,9 @@ class OutputFolder:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def subfolder(self, name: str) -> "OutputFolder":
+        return OutputFolder(self.spark, self.path(name))
+
     def table(self, name: str) -> DataFrame:
         """A dataset that this run or an earlier one saved."""
         return self._saved[name] if name in self._saved else read_table(self.spark, self.root, name)

@@ -10,12 +10,14 @@ from ceteris.session import local_session
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
     settings = {
+        "spark.sql.shuffle.partitions": "4",
+        "spark.default.parallelism": "4",
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch}",
         # No result may depend on the session's zone, so the tests run in an unusual one.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }
-    session = local_session(4, "6g", settings)
+    session = local_session(8, "8g", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -1,4 +1,5 @@
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -42,3 +43,12 @@ def empty_tables(small_tables, tmp_path_factory) -> str:
     for path in Path(small_tables).glob("*.parquet"):
         pq.write_table(pq.read_schema(path).empty_table(), folder / path.name)
     return str(folder)
+
+
+@pytest.fixture(scope="module")
+def ahead(request) -> Iterator[Callable[[Callable], dict[str, Future]]]:
+    """Starts a function for the ``name`` of every selected test in the module, a few at a time."""
+    cases = [item.callspec for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        yield lambda run: {case.params["name"]: pool.submit(run, case.params["name"]) for case in cases}
+        pool.shutdown(cancel_futures=True)

@@ -54,3 +54,18 @@ def test_leaderboard(tables):
     assert (result.test_accuracy + pd.Series(ALLOWED_SHORTFALL) >= logit_accuracy(people)).all()
     assert json.loads(result.best_params["tree"]).keys() == {"tree_depth", "min_n", "cost_complexity"}
     assert json.loads(result.best_params["knn"])["k"] in range(1, 31)
+
+
+def test_logit_curve_falls_to_the_majority_rule(tables):
+    training = tables.stated("census_recode").query("not is_test")
+    curve = tables.run(classifiers.income_logit_cv_curve).set_index("penalty")
+    assert len(curve) == 50 and list(curve.cv_accuracy[curve.is_best]) == [curve.cv_accuracy.max()]
+    assert curve.cv_accuracy[1.0] == pytest.approx(1 - training.groupby("fold").label.mean().mean())
+
+
+def test_tree_ensembles_as_classifiers(tables):
+    people = tables.stated("census_recode")
+    result = tables.run(classifiers.income_tree_ensembles).set_index("model")
+    assert set(result.index) == {"tree", "bagged", "forest", "boosted", "blend"}
+    assert set(result.tp + result.fp + result.fn + result.tn) == {people.is_test.sum()}
+    assert result.accuracy["blend"] >= logit_accuracy(people) - 0.04

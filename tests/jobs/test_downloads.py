@@ -53,11 +53,11 @@ def policy(policy_id: str, county: str = "A", value: str = "1", granularity: str
 
 
 def test_archives_give_numbered_typed_records_and_reasons_for_the_rest(spark, fetched, out):
-    first = "\r".join(["policyID,statecode", policy("1", '"B, ""C"""', "-1.5e2"), "", "2,short", policy("3", " ", "n/a")])
+    first = ["policyID,statecode", policy("1", '"B, ""C"""', "-1.5e2"), "", "2,short", policy("3", " ", "n/a")]
     good = archive(
         {
             "z.csv": policy("", "", "NaN", "2.0") + "\r\n" + policy("5") + ",extra\n",
-            "a.csv": first,
+            "a.csv": "\r".join(first),
             "__MACOSX/._a.csv": policy("9"),
             "notes.txt": policy("9"),
         }
@@ -95,7 +95,7 @@ def test_deliveries_replace_insert_and_can_be_applied_again(spark, table, fetche
     older = archive({"a.csv": "\n".join([policy("1", "OLD"), policy("3", "NEW")])})
     newer = archive({"a.csv": "\n".join([policy("1", "FIRST"), policy("1", "LAST", ""), policy("", "NO ID")])})
     folder = fetched("policy_zip", older, newer)
-    stored = [(policy_id, "XA", "STORED", *[7.0] * 12, "Residential", "Wood", 1) for policy_id in ["1", "1", "2", "2", None]]
+    stored = [(key, "XA", "STORED", *[7.0] * 12, "Residential", "Wood", 1) for key in ["1", "1", "2", "2", None]]
     table(POLICY_FILE.schema, stored).write.parquet(f"{folder}/policies.parquet")
     merged = policy_delivery_merge(spark, folder, out.root)
     assert rows_of(merged.drop("tiv_2011")) == [
@@ -167,7 +167,8 @@ def test_json_and_xml_files_from_folders(spark, tmp_path):
         (tmp_path / name).mkdir()
         (tmp_path / name / f"a.{name}").write_text(text)
     assert files.people_xml_load(spark, f"{tmp_path}/xml", from_files=True).count() == 4
-    assert rows_of(files.chronicle_json_load(spark, f"{tmp_path}/json", from_files=True), "event_date") == [("1",), ("2",)]
+    events = files.chronicle_json_load(spark, f"{tmp_path}/json", from_files=True)
+    assert rows_of(events, "event_date") == [("1",), ("2",)]
 
 
 def page(content: str) -> str:
@@ -266,6 +267,12 @@ def test_tables_are_aligned_by_header(spark, fetched):
     ]
 
 
+def test_links_of_stored_pages(spark, table, tmp_path):
+    stored = [(1, page('<a href="/a?b&amp;c"> One\n<b>two</b><a name=x>three</a>')), (2, None)]
+    table("page_id bigint, html string", stored).write.parquet(f"{tmp_path}/pages.parquet")
+    assert rows_of(pages.page_links(spark, str(tmp_path))) == [(1, 1, "One two", "/a?b&c"), (1, 2, "three", None)]
+
+
 def indicator_answer(*entries: tuple[str, str]) -> str:
     entry = '{{"indicator":{{"id":"I"}},"country":{{"value":"C"}},"countryiso3code":"","date":"{}","value":{}}}'
     return '[{"page":1},[' + ",".join(entry.format(*own) for own in entries) + "]]"

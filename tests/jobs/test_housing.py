@@ -90,6 +90,16 @@ def test_housing_elastic_net(tables):
     assert_allclose(result.objective, loss + 0.005 * np.abs(slopes).sum() + 0.0025 * slopes @ slopes)
 
 
+def test_housing_lasso_path(tables):
+    tracts = usable_tracts(tables)
+    raw, y = tracts[PREDICTORS].to_numpy(), tracts.y.to_numpy()
+    x = (raw - raw.mean(axis=0)) / raw.std(axis=0)
+    path = list(tables.run(home_values.housing_lasso_path).groupby("penalty"))
+    assert len(path) == 50
+    for penalty, model in path[::7]:
+        assert_allclose(model.estimate[1:], coordinate_descent(x.T @ x / len(x), x.T @ y / len(x), penalty, 0), 1e-7)
+
+
 def test_housing_ols_holdout(tables):
     tracts = usable_tracts(tables)
     x = with_intercept(tracts[PREDICTORS], tracts.crim * tracts.nox, tracts.dis**2, tracts.nox**2)
@@ -157,7 +167,7 @@ def test_tract_kmeans_elbow(tables):
     assert_allclose([result.within_ss[1], *result.total_ss], np.square(x).sum())
     assert_allclose(result.between_share, 1 - result.within_ss / result.total_ss)
     for k in (2, 6, 10):
-        assert 0.9 < result.within_ss[k] / best_clustering(x, k, runs=8) < 1.05
+        assert 0.9 < result.within_ss[k] / best_clustering(x, k, runs=60) < 1.05
 
 
 def test_tract_gaussian_mixture(tables):

@@ -150,6 +150,11 @@ def test_union_probit_and_counterfactual(tables):
     before, after = normal_cdf(x @ fit.beta).mean(), normal_cdf(x[:, :4] @ fit.beta[:4]).mean()
     assert_allclose(tables.run(work_and_family.union_counterfactual), [[before, after, after - before, len(rows)]])
 
+    compared = tables.run(work_and_family.union_model_comparison).set_index("term")
+    others = {"linear": least_squares(x, rows.union_job), "logit": binary_choice(x, rows.union_job, "logit")}
+    for name, own in (others | {"probit": fit}).items():
+        assert compared.loc["hgc", name].replace("*", "") == f"{own.beta[1]:.4f} ({own.errors[1]:.4f})"
+
 
 def test_kids_poisson(tables):
     rows = workers_with_flags(tables).query("kids >= 0").dropna(subset=["age", "hgc", "married"])

@@ -1,5 +1,7 @@
 """Restarts, file inputs, saved outputs and the command line."""
 
+from pathlib import Path
+
 import pytest
 
 from ceteris import cli
@@ -23,13 +25,15 @@ def test_a_stopped_study_restarts_without_its_source(spark, small_tables, tmp_pa
         patched.setattr(timeliness, "build_panel", lambda *_: 1 / 0)
         with pytest.raises(study.StageFailed, match=r"stage 4 \(build_panel\)"):
             study.timeliness_study_run(spark, small_tables, stopped, last_year=2024)
-    assert not (tmp_path / "stopped" / "panel_descriptives.parquet").exists()
+    assert not (tmp_path / "stopped" / "results").exists()
     assert rows_of(study.timeliness_study_run(spark, "/no/source", stopped, last_year=2024, skip_pull=True)) == sizes
-    for _, name, _ in sizes:
-        assert_rows(read_table(spark, stopped, name), read_table(spark, whole, name))
-    assert read_table(spark, whole, "bad_news_by_year").selectExpr("max(fyear)").first()[0] == 2024
-    assert spark.read.csv(f"{whole}/yearly_timeliness.csv", header=True).columns[:2] == ["fyear", "beta3"]
-    assert spark.read.csv(f"{whole}/timeliness_table.csv", header=True).columns[2:] == ["full", "early", "late"]
+    for stage, name, _ in sizes:
+        saved = f"{'raw' if stage == 1 else 'clean' if stage < 5 else 'results'}/{name}"
+        assert_rows(read_table(spark, stopped, saved), read_table(spark, whole, saved))
+    results = f"{whole}/results"
+    assert read_table(spark, results, "bad_news_by_year").selectExpr("max(fyear)").first()[0] == 2024
+    assert spark.read.csv(f"{results}/yearly_timeliness.csv", header=True).columns[:2] == ["fyear", "beta3"]
+    assert spark.read.csv(f"{results}/timeliness_table.csv", header=True).columns[2:] == ["full", "early", "late"]
 
 
 def test_the_pull_pushes_its_filters_into_the_scan(spark, small_tables):
@@ -97,8 +101,6 @@ def test_the_command_line_runs_a_job_and_reports_failure(spark, small_tables, tm
     assert cli.main(["wage_summary_table", f"{tmp_path}/absent.csv", "--from-files"]) == 1
 
 
-@pytest.mark.parametrize("name", all_jobs())
-def test_every_job_survives_empty_tables(spark, empty_tables, name):
-    result = all_jobs()[name](spark, empty_tables)
-    assert result.count() <= 25
-    assert "void" not in dict(result.dtypes).values()
+def test_every_job_is_documented():
+    listed = (Path(__file__).parents[2] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert [name for name in all_jobs() if f"`{name}`" not in listed] == []

@@ -27,6 +27,8 @@ NEVER_NULL = {
     "part": ["p_partkey"],
 }
 UNIQUE_FIRST_COLUMN = {"workers", "census", "tracts", "downloads", "documents", "orders", "part"}
+# One null can cost the study two firm-years, and its yearly fits need 50 firms.
+NULL_SHARES = dict.fromkeys(["fundamentals", "stock_months", "security_names"], 0.002)
 HOT_COLUMNS = {
     "policies": ["county", "policy_id", "tiv_2012"],
     "case_counts": ["area_id"],
@@ -42,13 +44,13 @@ def write_dirty_copy(source: str, target: Path) -> None:
     for name, filled in NEVER_NULL.items():
         table = pq.read_table(f"{source}/{name}.parquet")
         # Repeats are removed first and added back last, so that rows with one key stay exact copies.
-        table = table.group_by(table.column_names, use_threads=False).aggregate([])
+        table = table.filter(~table.to_pandas().duplicated().to_numpy()).combine_chunks()
         n = len(table)
         for no, (column, values) in enumerate(zip(table.column_names, table.columns)):
             if column in HOT_COLUMNS.get(name, []):
                 values = pc.if_else(random.random(n) < 1 / 3, values.drop_null()[n // 2], values)
             if column not in filled:
-                values = pc.if_else(random.random(n) < 0.01, pa.scalar(None, values.type), values)
+                values = pc.if_else(random.random(n) < NULL_SHARES.get(name, 0.01), pa.scalar(None, values.type), values)
             table = table.set_column(no, column, values)
         rows = np.arange(n)
         if name not in UNIQUE_FIRST_COLUMN:

@@ -50,7 +50,8 @@ def test_mode_ties_go_to_the_first_in_code_point_order(table):
 
 
 def test_dummies_omit_the_first_level_and_ignore_unseen_ones(table):
-    learned = Dummies(["s", "n"]).fit(table("s string, n int", [("A", 10), ("A", 9), ("B.1", None), ("b.1", 10), (None, 9)]))
+    training = table("s string, n int", [("A", 10), ("A", 9), ("B.1", None), ("b.1", 10), (None, 9)])
+    learned = Dummies(["s", "n"]).fit(training)
     applied = learned.transform(table("s string, n int", [("b.1", 10), ("new", 9), (None, 9)]))
     assert applied.columns == ["s", "n", "s=B.1", "s=b.1#2", "n=10"]
     assert rows_of(applied) == [("b.1", 10, 0, 1, 1), ("new", 9, 0, 0, 0), (None, 9, None, None, 0)]

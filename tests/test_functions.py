@@ -47,7 +47,10 @@ def apply(table):
         ),
         (lambda x: text.clean_text(x, [], []), {"The boxes": "the boxes"}),
         (lambda x: categorical.collapse_levels(x, {"it's": ["a", "b"]}), {"a": "it's", "A": "A"}),
-        (dates.parse_utc_time, {"2026-03-01T23:30:00-02:00": datetime(2026, 3, 2, 1, 30), "2026-02-30T00:00:00Z": None}),
+        (
+            dates.parse_utc_time,
+            {"2026-03-01T23:30:00-02:00": datetime(2026, 3, 2, 1, 30), "2026-02-30T00:00:00Z": None},
+        ),
     ],
 )
 def test_text_functions(apply, function, cases):

@@ -29,7 +29,8 @@ def ring() -> pd.DataFrame:
     u, v = random.uniform(-2, 2, (2, 2400))
     colour = random.choice(["blue", "green", "red"], 2400, p=[0.45, 0.45, 0.1])
     label = (((u - 0.3) ** 2 + v**2 < 2) | (colour == "red")).astype(int)
-    return pd.DataFrame({"id": range(2400), "u": u, "v": 1000 * v, "colour": colour, "label": label, "fold": np.arange(2400) % 3})
+    ids = np.arange(2400)
+    return pd.DataFrame({"id": ids, "u": u, "v": 1000 * v, "colour": colour, "label": label, "fold": ids % 3})
 
 
 @pytest.fixture(scope="module")
@@ -58,7 +59,7 @@ def test_flexible_settings_win_and_learn_the_ring(rows, folds, tune, winner):
     assert classification_metrics(tuned.predict(rows.where("id >= 2100")), "label", "predicted").first().accuracy > 0.94
 
 
-def test_logit_lasso_meets_the_optimality_conditions(rows, ring, folds):
+def test_logit_lasso_meets_the_optimality_conditions(rows, folds):
     fitted = tune_logit_lasso(folds, [0.03]).predict(rows.where("id < 2100")).toPandas()
     x = np.column_stack([fitted.u, fitted.v, fitted.colour == "green", fitted.colour == "red"])
     gradient = (fitted.label - fitted.probability) @ ((x - x.mean(axis=0)) / x.std(axis=0)) / len(x)
@@ -81,16 +82,18 @@ def test_nearest_neighbour_accuracies_equal_brute_force(ring, folds):
 def test_training_repeats_exactly_and_scores_unseen_levels(rows, folds):
     strangers = rows.limit(20).selectExpr("u", "v", "'violet' AS colour")
     with TrainingSet(folds.data.frame.repartition(5), "id", ["u", "v"], ["colour"]).folds() as reshuffled:
-        first, second = (rows_of(tune_network(own, [3], [0.1], passes=8).predict(strangers)) for own in (folds, reshuffled))
+        networks = [tune_network(own, [3], [0.1], passes=8) for own in (folds, reshuffled)]
+    first, second = (rows_of(network.predict(strangers)) for network in networks)
     assert first == second and all(None not in row for row in first)
 
 
-def test_naive_bayes_handles_impossible_levels_and_tiny_scores(table):
-    schema = "label int, s string, x double, flat double"
-    training = table(schema, [(0, "both", -1.0, 1.0), (0, "zero", 1.0, 1.0), (1, "both", 1.0, 2.0), (1, "one", 3.0, 5.0)])
+@pytest.mark.parametrize("inline_levels", [100, 2])
+def test_naive_bayes_handles_impossible_levels_and_tiny_scores(table, monkeypatch, inline_levels):
+    monkeypatch.setattr("ceteris.learning.naive_bayes.INLINE_LEVELS", inline_levels)
+    training = [(0, "both", -1.0, 1.0), (0, "zero", 1.0, 1.0), (1, "both", 1.0, 2.0), (1, "one", 3.0, 5.0)]
+    model = naive_bayes(table("label int, s string, x double, flat double", training), "label", ["s"], ["x", "flat"])
     cases = [("both", 1.0, 0.5), ("both", 1e3, 1.0), ("zero", 1e3, 0.0), ("one", -1e3, 1.0), ("unseen", 1.0, None)]
-    scored = naive_bayes(training, "label", ["s"], ["x", "flat"]).transform(table("s string, x double", [c[:2] for c in cases]))
-    assert_rows(scored, cases)
+    assert_rows(model.predict(table("s string, x double", [case[:2] for case in cases])), cases)
 
 
 def test_metrics_are_null_where_undefined(table):
@@ -134,7 +137,8 @@ def test_degenerate_tables(table):
         assert list(fit(two, ["x", "flat"], 3).sizes) == [5, 5]
         with pytest.raises(NoFit):
             fit(two.limit(0), ["x"], 3)
-    assert rows_of(gaussian_mixture(two, ["x"], 2).assign(two).select("x", "component").distinct()) == [(0, 1), (1, 2), (None, None)]
+    collapsed = gaussian_mixture(two, ["x"], 2).assign(two.distinct())
+    assert rows_of(collapsed, "x", "component") == [(0, 1), (1, 2), (None, None)]
     assert principal_components(two, ["flat", "x"]).variables == ["x"]
     assert principal_components(two.limit(0), ["x"]).records() == []
     with pytest.raises(NoFit, match="deviation"):

@@ -168,7 +168,8 @@ def test_imputation_recovers_a_slope_that_missingness_hides(df, sample):
 
 
 def test_imputation_repeats_under_any_partitioning_and_finds_rare_donors(df):
-    holes = df.selectExpr("string(id) AS id", "firm", "if(id < 2, id + 5, NULL) AS rare", "double(NULL) AS never", "fixed")
+    gaps = ["if(id < 2, id + 5, NULL) AS rare", "double(NULL) AS never"]
+    holes = df.selectExpr("string(id) AS id", "firm", "fixed", *gaps)
 
     def fills(rows, seed):
         variables = ["firm", "rare", "never", "fixed"]

@@ -52,8 +52,8 @@ def test_approximate_search_trades_recall_as_asked(table, small_tasks):
 
 def test_tiny_and_empty_tables(table):
     three = table(POINTS, [(1, [0.0]), (2, [0.0]), (3, [1.0])])
-    graph = points.neighbour_graph(three, 5, recall=0.9)
-    assert rows_of(graph, "id", "place", "neighbour_id") == [(1, 1, 2), (1, 2, 3), (2, 1, 1), (2, 2, 3), (3, 1, 1), (3, 2, 2)]
+    links = rows_of(points.neighbour_graph(three, 5, recall=0.9), "id", "place", "neighbour_id")
+    assert links == [(1, 1, 2), (1, 2, 3), (2, 1, 1), (2, 2, 3), (3, 1, 1), (3, 2, 2)]
     assert points.nearest_neighbours(three.limit(0), three, 2).count() == 0
     no_donors = table("id bigint, y double, x double", [(1, None, 1.0), (2, 5.0, None)])
     assert rows_of(impute_from_donors(no_donors, "id", "y", ["x"])) == [(1, None, None, None)]

@@ -57,6 +57,6 @@ def test_compounding_needs_every_month_and_survives_a_total_loss(table):
 
 
 def test_resampling_can_keep_the_last_period(table):
-    values = table("e int, day date, x double", [(1, date(2020, 1, 5), 1.0), (1, date(2020, 9, 5), 3.0), (1, date(2022, 1, 1), 7.0)])
-    yearly = periods.resample(values, "e", "day", "x", "year", drop_last=False)
+    values = [(1, date(2020, 1, 5), 1.0), (1, date(2020, 9, 5), 3.0), (1, date(2022, 1, 1), 7.0)]
+    yearly = periods.resample(table("e int, day date, x double", values), "e", "day", "x", "year", drop_last=False)
     assert rows_of(yearly.selectExpr("year(period_start)", "mean_value")) == [(2020, 2.0), (2021, None), (2022, 7.0)]

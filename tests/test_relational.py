@@ -26,7 +26,8 @@ def test_top_k_trims_groups_before_the_shuffle(spark):
 
 def test_stacking_filtering_and_renaming(spark, table):
     a, b = table("`x.y` string, tmp_1 int", [("1", 5), ("one", None)]), table("z int", [9])
-    assert rows_of(relational.bind_rows({"a": a.drop("x.y"), "b": b})) == [("a", 5, None), ("a", None, None), ("b", None, 9)]
+    stacked = relational.bind_rows({"a": a.drop("x.y"), "b": b})
+    assert rows_of(stacked) == [("a", 5, None), ("a", None, None), ("b", None, 9)]
     tidy = relational.coerce(relational.tidy_names(relational.drop_prefixed(a, "tmp")), ["x_y"], "int")
     assert tidy.columns == ["x_y"] and rows_of(tidy) == [(1,), (None,)]
     assert a.where(relational.outside_range("tmp_1", 5, 6)).count() == 1
@@ -79,7 +80,8 @@ def test_edits_follow_sql_rules_for_null(table):
 def test_constraints_are_not_broken_by_null(table):
     df = table("id int, age int", [(1, 5), (1, 200), (None, None), (None, 7)])
     flagged = edits.flag_violations(df, {"plausible": "age < 100"}, {"key": ["id"]})
-    assert rows_of(edits.count_violations(flagged, ["plausible", "key"])) == [("any", 2, 4), ("key", 2, 4), ("plausible", 1, 4)]
+    counts = edits.count_violations(flagged, ["plausible", "key"])
+    assert rows_of(counts) == [("any", 2, 4), ("key", 2, 4), ("plausible", 1, 4)]
 
 
 def test_pivot_refuses_two_values_for_one_cell(table):
@@ -91,7 +93,8 @@ def test_pivot_refuses_two_values_for_one_cell(table):
 
 
 def test_frequencies_round_halves_up(table):
-    assert rows_of(reshape.frequencies(table("k string", ["a"] + [None] * 31), "k")) == [("a", 1, 0.0313), (None, 31, 0.9688)]
+    one_in_32 = table("k string", ["a"] + [None] * 31)
+    assert rows_of(reshape.frequencies(one_in_32, "k")) == [("a", 1, 0.0313), (None, 31, 0.9688)]
 
 
 def test_splits_keep_units_whole_under_any_partitioning(spark):

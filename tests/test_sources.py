@@ -38,7 +38,8 @@ def test_csv_columns_are_picked_by_name_or_inferred(spark, tmp_path):
 def test_database_reads_are_split_and_filtered_at_the_source(spark, table):
     # An embedded database inside this JVM; it opens no port.
     url = "jdbc:derby:memory:sources;create=true"
-    prices = table("id bigint, code string, price double", [(no, "ab"[no % 2], no / 2) for no in range(20)] + [(None, "a", 9.0)])
+    rows = [(no, "ab"[no % 2], no / 2) for no in range(20)] + [(None, "a", 9.0)]
+    prices = table("id bigint, code string, price double", rows)
     prices.write.jdbc(url, "prices", properties={"createTableColumnTypes": "code VARCHAR(5)"})
     source = DatabaseSource(spark, url, names={"quotes": "prices"}, split_by={"quotes": "id"}, connections=3)
     wanted = source.table("quotes").where("code = 'a' AND price >= 8").select("id")

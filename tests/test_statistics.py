@@ -39,7 +39,8 @@ def test_grouped_quantiles_are_exact_without_a_task_per_group(df, sample):
 def test_coarsening_moves_no_quantile_and_no_bin(spark, monkeypatch, one_block):
     monkeypatch.setattr(ordering, "ONE_BLOCK", one_block)
     columns = {"smooth": "tan(id)", "lumpy": "if(id % 3 = 0, 0.5, round(sin(id), 3))", "rare": "if(id < 9, id, NULL)"}
-    rows = spark.range(90_001, numPartitions=7).selectExpr(*[f"double({sql}) AS {name}" for name, sql in columns.items()])
+    numbers = spark.range(90_001, numPartitions=7)
+    rows = numbers.selectExpr(*[f"double({sql}) AS {name}" for name, sql in columns.items()])
     values, probabilities = rows.toPandas(), [0, 0.01, 0.5, 0.5001, 0.77777, 1]
     ranked = ordering.cumulative_counts_near(rows, list(columns), probabilities)
     assert ranked.count() < 500
@@ -52,8 +53,8 @@ def test_coarsening_moves_no_quantile_and_no_bin(spark, monkeypatch, one_block):
 def test_describe_covers_constant_and_empty_columns(df, sample):
     columns = ["x", "constant", "nothing"]
     result = summaries.describe(df, columns).toPandas().set_index("variable").loc[columns]
-    expected = sample[columns].describe().T
-    assert_allclose(result[["n_obs", "mean", "sd", "min_value", "p25", "p50", "p75", "max_value"]], expected, atol=1e-12)
+    figures = ["n_obs", "mean", "sd", "min_value", "p25", "p50", "p75", "max_value"]
+    assert_allclose(result[figures], sample[columns].describe().T, atol=1e-12)
     assert list(result.n_unique) == list(sample[columns].nunique())
     assert list(result.n_missing) == list(sample[columns].isna().sum())
     assert rows_of(summaries.describe(df.limit(0), ["x"]), "n_obs", "n_unique", "p50") == [(0, 0, None)]
@@ -91,7 +92,8 @@ def test_box_of_a_whole_table(table):
 
 
 def test_map_cells_round_down_and_break_ties_low(table):
-    cells = charts.bin_2d(table("x double, y double", [(-0.1, -0.1), (0.5, 0.0), (0.0, -0.9), (None, 1.0)]), "x", "y", 1.0)
+    points = table("x double, y double", [(-0.1, -0.1), (0.5, 0.0), (0.0, -0.9), (None, 1.0)])
+    cells = charts.bin_2d(points, "x", "y", 1.0)
     assert rows_of(cells.drop("n_rows")) == [
         ("hex", -1, -1),
         ("hex", 0, 0),
@@ -104,5 +106,6 @@ def test_map_cells_round_down_and_break_ties_low(table):
 def test_trend_lines_need_three_rows_and_a_varying_x(table):
     rows = [("line", x, 2 * x + 1) for x in (1.0, 2.0, 4.0)] + [("flat", x, 0.1) for x in (1.0, 2.0, 4.0)]
     rows += [("upright", 0.1, y) for y in (1.0, 2.0, 4.0)] + [("two", 1.0, 1.0), ("two", 2.0, 2.0), ("two", 3.0, None)]
-    expected = [("line", 3, 2.0, 1.0, 1.0), ("flat", 3, 0.0, 0.1, None), ("upright", 3, *[None] * 3), ("two", 2, *[None] * 3)]
+    expected = [("line", 3, 2.0, 1.0, 1.0), ("flat", 3, 0.0, 0.1, None)]
+    expected += [("upright", 3, None, None, None), ("two", 2, None, None, None)]
     assert_rows(association.trend_lines(table("g string, x double, y double", rows), "x", "y", ["g"]), expected)
