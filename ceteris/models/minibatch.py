@@ -1,5 +1,6 @@
 """Least squares on factors with too many levels for a cross-product matrix, by mini-batch gradient steps."""
 
+from collections import deque
 from collections.abc import Sequence
 
 import numpy as np
@@ -15,6 +16,7 @@ from ceteris.models.rows import NumericRows
 from ceteris.workspace import checkpoint
 
 MAX_TERMS = 1_000_000
+MOMENTUM_EPOCHS = 4
 
 _BATCH, _COUNT, _MEAN, _SQUARES, _FIRST_TERM = range(5)
 
@@ -61,9 +63,11 @@ def fit_minibatch(
         # Each row moves the intercept and one level per factor, which share its step.
         scales = 1 / np.maximum(batch_sizes, sizes / batches) / (len(factors) + 1)
 
-        steps, before = 0, np.inf
+        steps, before, epochs = 0, np.inf, deque(maxlen=MOMENTUM_EPOCHS)
         while True:
             residuals, _, error = _sums(blocks, estimates, range(batches))
+            estimates, residuals, error = _with_momentum(estimates, residuals, error, epochs)
+            epochs.append((estimates, residuals))
             converged = bool(abs(before - error) <= tolerance * error)
             if converged or steps >= max_epochs * batches:
                 break
@@ -76,6 +80,20 @@ def fit_minibatch(
     return Estimates(coefficients=dict(zip(names, estimates.tolist())), n_obs=int(sizes[0]), statistics=statistics)
 
 
+def _with_momentum(estimates: np.ndarray, residuals: np.ndarray, error: float, earlier: deque) -> tuple:
+    """Go on along the moves since the ``earlier`` epochs, as far as lowers the error most.
+
+    Residual sums are linear in the estimates, so this needs no pass.
+    """
+    if not earlier:
+        return estimates, residuals, error
+    moves = np.array([estimates - then for then, _ in earlier])
+    changes = np.array([residuals - then for _, then in earlier])
+    pull = moves @ residuals.sum(axis=0)
+    lengths = np.linalg.lstsq(-moves @ changes.sum(axis=1).T, pull, rcond=1e-10)[0]
+    return estimates + lengths @ moves, residuals + np.tensordot(lengths, changes, 1), error - lengths @ pull
+
+
 def _sums(blocks: NumericRows, estimates: np.ndarray, batches: Sequence[int]) -> tuple | None:
     """The summed residuals and the rows by batch and term, and the summed squared error."""
 

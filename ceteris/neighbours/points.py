@@ -78,7 +78,7 @@ def neighbour_candidates(
     """Unranked neighbours that include each query's ``wanted`` nearest: a number, or SQL over the query."""
     queries = queries.selectExpr("id", "point", f"bigint({wanted}) AS wanted")
     most = wanted if isinstance(wanted, int) else queries.agg(F.max("wanted")).first()[0] or 1
-    thinned, size = top_k(corpus, ["id"], most, ["point"]).select("id", "point"), Observation()
+    thinned, size = _first_copies(corpus, most), Observation()
     corpus = checkpoint(thinned.observe(size, F.expr("count(*) AS n"), F.expr("max(size(point)) AS width")))
     if not size.get["n"]:
         return local_frame(corpus.sparkSession, [], _FOUND)
@@ -91,6 +91,12 @@ def neighbour_candidates(
     return layout.meet(routed, shards, lambda asked, held: answer_queries(asked, held, closeness), _FOUND)
 
 
+def _first_copies(corpus: DataFrame, copies: int) -> DataFrame:
+    """Of equal points, those with the smallest ids. A 128-bit digest sorts far faster than the array."""
+    digested = corpus.selectExpr("id", "point", "xxhash64(1, point) AS high", "xxhash64(2, point) AS low")
+    return top_k(digested, ["id"], copies, ["high", "low"]).select("id", "point")
+
+
 @dataclass(frozen=True)
 class _Layout:
     """The cells, each cell's number of shards, and the fraction of its bound that a query searches."""

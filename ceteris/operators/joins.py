@@ -91,4 +91,4 @@ def _salted_join(rows: DataFrame, table: DataFrame, how: str) -> DataFrame:
     # The source partition spreads even identical rows, and is the same when a lost task runs again.
     salted = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), salts))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copies, ["_key", "_salt"], how)
+    return salted.join(copies.hint("merge"), ["_key", "_salt"], how)

@@ -29,8 +29,10 @@ def compound_returns(
     monthly = returns.dropna(subset=ret).groupBy(entity, month_of(day).alias("_month"))
     monthly = monthly.agg(F.product(1 + F.col(ret)).alias("_factor"), F.count("*").alias("_returns"))
     wanted = periods.select(entity, end).distinct().withColumn("_month", F.explode(months_ending(end, months)))
+    # The hint keeps Spark from broadcasting the exploded side, whose size it underestimates.
     compounded = (
-        wanted.join(monthly, [entity, "_month"])
+        wanted.hint("merge")
+        .join(monthly, [entity, "_month"])
         .groupBy(entity, end)
         .agg((F.product("_factor") - 1).alias(name), F.sum("_returns").alias("_returns"))
         .where(f"_returns >= {months}")

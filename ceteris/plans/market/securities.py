@@ -7,6 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ceteris.frames import spread
 from ceteris.functions.dates import month_of
 from ceteris.operators.charts import histogram, kernel_density
 from ceteris.operators.joins import join_valid_at
@@ -16,6 +17,7 @@ from ceteris.plans.catalog import job
 from ceteris.plans.market.timeliness import STANDARD_STATEMENT
 from ceteris.sources.outputs import OutputFolder
 from ceteris.sources.tables import read_table
+from ceteris.workspace import checkpoint
 
 
 @job
@@ -63,10 +65,11 @@ def custom_function_returns(
     ``expand`` turns a name spell into months, ``combine`` reduces its returns in date order, of which there is
     at most one per calendar day, and ``label`` names the result.
     """
-    spells = read_table(spark, data_dir, "security_names").distinct()
+    spells = spread(checkpoint(read_table(spark, data_dir, "security_names").distinct()))
     months = expand_rows(spells, expand, "month").select("permno", "namedt", month_of("month").alias("month"))
     returns = _monthly_returns(spark, data_dir).withColumn("month", month_of("ret_date"))
-    earned = months.join(returns, ["permno", "month"]).groupBy("permno", "namedt")
+    # Spark sizes expanded rows by their input, and would broadcast far more than it expects.
+    earned = months.hint("merge").join(returns, ["permno", "month"]).groupBy("permno", "namedt")
     earned = earned.agg(F.count("*").alias("n_returns"), reduce_group(combine, "ret", "ret_date").alias("spell_ret"))
     return earned.withColumn("verdict", map_values(label, "spell_ret"))
 
