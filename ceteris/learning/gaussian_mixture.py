@@ -12,9 +12,8 @@ from ceteris.expressions import Expression, Terms, as_terms
 from ceteris.functions.probability import LOG_ROOT_TWO_PI
 from ceteris.learning.em import MixtureFamily, expectation, posteriors
 from ceteris.learning.sketch import Sketch, nearest_centre
-from ceteris.learning.tuning import with_ones
 from ceteris.models.estimates import NoFit
-from ceteris.models.rows import NumericRows, score_rows
+from ceteris.models.rows import NumericRows, score_rows, with_ones
 
 STARTS = 40
 SKETCH_STEPS = 150

@@ -1,18 +1,22 @@
 """Support vector machines with a radial kernel, at a cost linear in the rows.
 
 The decision function is spanned by kernels around a fixed number of random training rows (Williams and
-Seeger, 2001), and all rows enter the soft-margin loss.
+Seeger, 2001), and all rows enter the soft-margin loss. Arrays of models are indexed by fit, sigma and cost.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 
 from ceteris.learning.descent import descend_together
 from ceteris.learning.sketch import distinct_sample
-from ceteris.learning.tuning import Folds, Tuned, grid_of, with_ones
+from ceteris.learning.tuning import Fit, Folds, Tuned, grid_of
+from ceteris.models.rows import NumericRows, with_ones
 from ceteris.neighbours.cells import squared_distances
 
+TOLERANCE = 1e-3
+
 
 def tune_kernel_svm(
     folds: Folds,
@@ -26,54 +30,91 @@ def tune_kernel_svm(
 
     Scores the decision value as ``score``.
     """
-    grid, fits = grid_of(rbf_sigma=sigmas, margin_cost=costs), folds.fits(for_distances=True)
-    centres = folds.rows.reduce(
-        lambda block: [distinct_sample(fit.training(block)[0], landmarks, seed) for fit in fits],
-        lambda left, right: [distinct_sample(np.vstack(pair), landmarks, seed) for pair in zip(left, right)],
-    )
-    centres = np.array([own[: min(map(len, centres))] for own in centres])
-
-    def over_rows(summarize) -> list[np.ndarray]:
-        """Sum ``summarize(kernel, signs, model)`` over the rows of each model, by fit and sigma."""
-
-        def of_block(block: np.ndarray) -> Iterator[list]:
-            for fit_no, fit in enumerate(fits):
-                x, y = fit.training(block)
-                kernels = _kernels(x, centres[fit_no], sigmas, np.float32)
-                yield [summarize(kernel, 2 * y[:, None] - 1, (fit_no, no)) for no, kernel in enumerate(kernels)]
-
-        return np.array(folds.rows.reduce(lambda block: list(of_block(block))))
-
-    # Losses are divided by cost * n. Steps are taken in coordinates in which the least-squares version of
-    # each problem is perfectly round, so that a few passes suffice.
-    sizes = np.array([fit.n for fit in fits]).reshape(-1, 1, 1, 1)
-    norms = np.array([[np.pad(k[:, 1:], (1, 0)) for k in _kernels(own, own, sigmas)] for own in centres])
-    norms = (norms / sizes)[:, :, None] / np.reshape(costs, (-1, 1, 1))
-    grams = over_rows(lambda kernel, signs, model: (wide := kernel.astype(float)).T @ wide) / sizes
-    rounding = np.linalg.inv(np.linalg.cholesky(norms + 2 * grams[:, :, None] + 1e-9 * np.eye(grams.shape[-1])))
+    basis = _KernelBasis.drawn(folds, sigmas, landmarks, seed)
+    # Each loss is divided by cost * n, and minimised in coordinates in which its least-squares version is
+    # perfectly round, so that a few passes suffice.
+    sizes = np.array([fit.n for fit in basis.fits]).reshape(-1, 1, 1, 1)
+    norms = (basis.norms() / sizes)[:, :, None] / np.reshape(costs, (-1, 1, 1))
+    grams = basis.sum_over(folds.rows, lambda kernel, signs, model: _gram(kernel)) / sizes
+    rounding = _inverse_roots(norms + 2 * grams[:, :, None])
 
     def evaluate(position: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        weights = np.vecmat(position, rounding)
-
-        def hinge(kernel: np.ndarray, signs: np.ndarray, model: tuple) -> np.ndarray:
-            shortfall = np.maximum(1 - signs * (kernel @ weights[model].T.astype(kernel.dtype)), 0)
-            pushes = (-2 * signs * shortfall).astype(kernel.dtype)
-            return np.column_stack([np.square(shortfall).sum(axis=0), pushes.T @ kernel])
-
-        sums, pull = over_rows(hinge) / sizes, np.matvec(norms, weights)
-        return sums[..., 0] + np.vecdot(weights, pull) / 2, np.matvec(rounding, sums[..., 1:] + pull)
+        weights = _times(rounding.mT, position)
+        sums = basis.sum_over(folds.rows, lambda kernel, signs, model: _hinge(kernel, signs, weights[model])) / sizes
+        pull = _times(norms, weights)
+        return sums[..., 0] + np.vecdot(weights, pull) / 2, _times(rounding, sums[..., 1:] + pull)
 
-    trained = np.vecmat(descend_together(evaluate, np.zeros(rounding.shape[:-1]), passes, 1e-3), rounding)
+    trained = _times(rounding.mT, descend_together(evaluate, np.zeros(rounding.shape[:-1]), passes, TOLERANCE))
 
     def score(features: np.ndarray, fit_no: int, settings: slice) -> np.ndarray:
-        kernels = _kernels(fits[fit_no].standardize(features), centres[fit_no], sigmas)
+        kernels = basis.kernels(basis.fits[fit_no].standardize(features), fit_no)
         return np.hstack([kernel @ weights.T for kernel, weights in zip(kernels, trained[fit_no])])[:, settings]
 
-    return folds.tuned(grid, score, "score", 0.0)
+    return folds.tuned(grid_of(rbf_sigma=sigmas, margin_cost=costs), score, "score", 0.0)
+
+
+@dataclass(frozen=True)
+class _KernelBasis:
+    """Each fit's landmarks, drawn from its own training rows."""
+
+    fits: list[Fit]
+    sigmas: Sequence[float]
+    landmarks: np.ndarray
+
+    @classmethod
+    def drawn(cls, folds: Folds, sigmas: Sequence[float], size: int, seed: int) -> "_KernelBasis":
+        fits = folds.fits(for_distances=True)
+        samples = folds.rows.reduce(
+            lambda block: [distinct_sample(fit.training(block)[0], size, seed) for fit in fits],
+            lambda left, right: [distinct_sample(np.vstack(pair), size, seed) for pair in zip(left, right)],
+        )
+        return cls(fits, sigmas, np.array([sample[: min(map(len, samples))] for sample in samples]))
+
+    def kernels(self, x: np.ndarray, fit_no: int, dtype: type = float) -> Iterator[np.ndarray]:
+        """Per sigma: a column of ones and the kernel of each row with each landmark."""
+        distances = with_ones(np.maximum(squared_distances(x, self.landmarks[fit_no]), 0).astype(dtype))
+        distances[:, 0] = 0
+        return (np.exp(np.maximum(distances * -sigma, -40)) for sigma in self.sigmas)
+
+    def norms(self) -> np.ndarray:
+        """By fit and sigma, the matrix of |w|², in which the intercept is free."""
+        own_kernels = (self.kernels(landmarks, no) for no, landmarks in enumerate(self.landmarks))
+        return np.array([[np.pad(kernel[:, 1:], (1, 0)) for kernel in kernels] for kernels in own_kernels])
+
+    def sum_over(self, rows: NumericRows, summarize: Callable) -> np.ndarray:
+        """One pass: ``summarize(kernel, signs, (fit_no, sigma_no))`` summed over each fit's training rows."""
 
+        def of_fit(block: np.ndarray, fit_no: int) -> list[np.ndarray]:
+            x, y = self.fits[fit_no].training(block)
+            signs, kernels = (2 * y[:, None] - 1).astype(np.float32), self.kernels(x, fit_no, np.float32)
+            return [summarize(kernel, signs, (fit_no, no)) for no, kernel in enumerate(kernels)]
 
-def _kernels(x: np.ndarray, centres: np.ndarray, sigmas: Sequence[float], dtype: type = float) -> Iterator[np.ndarray]:
-    """Per sigma: a column of ones and the kernel of each row with each centre."""
-    distances = with_ones(np.maximum(squared_distances(x, centres), 0).astype(dtype))
-    distances[:, 0] = 0
-    return (np.exp(np.maximum(distances * -sigma, -40)) for sigma in sigmas)
+        return np.array(rows.reduce(lambda block: [of_fit(block, no) for no in range(len(self.fits))]))
+
+
+def _gram(kernel: np.ndarray) -> np.ndarray:
+    precise = kernel.astype(float)
+    return precise.T @ precise
+
+
+def _hinge(kernel: np.ndarray, signs: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Per row of ``weights``: the summed squared hinge loss, followed by its gradient."""
+    shortfall = np.maximum(1 - signs * (kernel @ weights.T.astype(kernel.dtype)), 0)
+    return np.column_stack([np.square(shortfall).sum(axis=0, dtype=float), (-2 * signs * shortfall).T @ kernel])
+
+
+def _times(matrices: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    return np.einsum("...ij,...j->...i", matrices, vectors)
+
+
+def _inverse_roots(matrices: np.ndarray) -> np.ndarray:
+    """Triangular R with R M R' = I for a stack of matrices M, which may be nearly singular.
+
+    LAPACK would start its threads for every small matrix, and they stall when other work has the cores.
+    """
+    roots = np.zeros_like(matrices)
+    for j in range(matrices.shape[-1]):
+        overlap = _times(roots[..., :j, :j], matrices[..., j, :j])
+        roots[..., j, :j], roots[..., j, j] = -_times(roots[..., :j, :j].mT, overlap), 1
+        roots[..., j, :] /= np.sqrt(np.maximum(matrices[..., j, j] - np.vecdot(overlap, overlap), 0) + 1e-9)[..., None]
+    return roots

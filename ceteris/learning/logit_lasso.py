@@ -4,10 +4,11 @@ from collections.abc import Sequence
 
 import numpy as np
 
-from ceteris.learning.tuning import Fit, Folds, Tuned, grid_of, with_ones
+from ceteris.learning.tuning import Fit, Folds, Tuned, grid_of
 from ceteris.models.distributions import logistic
 from ceteris.models.likelihood import weighted_gram
 from ceteris.models.penalized import minimize_l1
+from ceteris.models.rows import with_ones
 
 MAX_PASSES = 30
 TOLERANCE = 1e-7

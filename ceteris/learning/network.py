@@ -9,8 +9,9 @@ from collections.abc import Sequence
 import numpy as np
 
 from ceteris.learning.descent import descend_together
-from ceteris.learning.tuning import Folds, Tuned, grid_of, with_ones
+from ceteris.learning.tuning import Folds, Tuned, grid_of
 from ceteris.models.distributions import logistic
+from ceteris.models.rows import with_ones
 
 # Few enough rows for the activations of all networks to stay in the processor's cache.
 CHUNK_ROWS = 192
@@ -72,4 +73,4 @@ def _loss_and_gradient(x: np.ndarray, y: np.ndarray, networks: np.ndarray, in_us
         loss += (np.maximum(index, 0) - np.log((1 + np.abs(sureness)) / 2)).sum(axis=1) - index @ labels
     by_unit[:, 1:] *= units[:, :1]
     gradient[in_use] = by_unit
-    return loss / n, gradient / n
+    return loss / n, gradient.astype(float) / n

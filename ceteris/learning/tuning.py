@@ -150,8 +150,3 @@ class Folds:
 
         sizes = np.array([[part.n] for part in self.moments.values()])
         return Tuned(grid, (self.rows.reduce(correct) / sizes).mean(axis=0), scorer)
-
-
-def with_ones(x: np.ndarray) -> np.ndarray:
-    """``x`` behind a column for the intercept."""
-    return np.column_stack([np.ones(len(x), x.dtype), x])

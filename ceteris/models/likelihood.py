@@ -7,7 +7,7 @@ import numpy as np
 
 from ceteris.models.estimates import NoFit
 from ceteris.models.moments import Moments
-from ceteris.models.rows import NumericRows
+from ceteris.models.rows import NumericRows, with_ones
 
 MAX_PASSES = 80
 STEP_TOLERANCE = 1e-8
@@ -28,7 +28,7 @@ class Whitening(NamedTuple):
 
     def design(self, x: np.ndarray) -> np.ndarray:
         """A column of ones and the whitened terms."""
-        return np.column_stack([np.ones(len(x)), (x - self.mean) @ self.matrix])
+        return with_ones((x - self.mean) @ self.matrix)
 
     def to_raw(self) -> np.ndarray:
         """The matrix that turns coefficients of :meth:`design` into an intercept and raw slopes."""
