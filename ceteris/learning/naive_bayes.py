@@ -45,8 +45,8 @@ class NaiveBayes:
 def naive_bayes(df: DataFrame, label: str, factors: Sequence[str], numbers: Sequence[str]) -> NaiveBayes:
     """Learn from the complete rows, without smoothing. A number is left out unless it varies in both classes."""
     rows = df.select(label, *factors, *numbers).dropna().where(f"{label} IN (0, 1)")
-    normals = [F.expr(f"struct(avg({x}), if(min({x}) < max({x}), stddev({x}), 0)) AS {x}") for x in map(quoted, numbers)]
-    classes = {row[label]: row for row in rows.groupBy(label).agg(F.expr("count(*) AS _n"), *normals).collect()}
+    normals = [f"struct(avg({x}), if(min({x}) < max({x}), stddev({x}), 0)) AS {x}" for x in map(quoted, numbers)]
+    classes = {row[label]: row for row in rows.groupBy(label).agg(*map(F.expr, ["count(*) AS _n", *normals])).collect()}
     sizes = [classes[no]["_n"] if no in classes else 0 for no in (0, 1)]
 
     parts = [_log_ratio(f"{sizes[1]}D", f"{sizes[0]}D")]

@@ -8,34 +8,19 @@ salted, so no task is unbounded.
 Both tables have a unique bigint ``id`` and a ``point``, an array of finite doubles.
 """
 
-import math
-from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
+from collections.abc import Iterable
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ceteris.frames import local_frame
-from ceteris.functions.random import uniform
-from ceteris.models.rows import NumericRows
-from ceteris.neighbours.cells import Cells, merge_extents, places, squared_distances
-from ceteris.neighbours.shard import Closeness, answer_queries, bound_queries, points_of
+from ceteris.neighbours.layout import Layout
+from ceteris.neighbours.shard import Closeness, answer_queries, bound_queries
 from ceteris.operators.relational import top_k
 from ceteris.workspace import checkpoint
 
-# The fewest and the most rows of one side that a task is meant to get.
-TASK_ROWS = (1_000, 50_000)
-# Cells are drawn around a sample, whose size these bound. Probes tune an approximate search.
-MAX_CELLS = 16_384
-SAMPLE_PER_CELL = 48
-PROBES = 300
-ROUTING_ROWS = 2_000
-
+_BOUNDED = "id bigint, point array<double>, wanted bigint, bound double"
 _FOUND = "id bigint, neighbour_id bigint, closeness double, squared_distance double"
-_POINT = "id bigint, point array<double>"
-_BOUNDED = f"{_POINT}, wanted bigint, bound double"
 
 
 def as_points(df: DataFrame, key: str, coordinates: Iterable[str]) -> DataFrame:
@@ -82,12 +67,10 @@ def neighbour_candidates(
     corpus = checkpoint(thinned.observe(size, F.expr("count(*) AS n"), F.expr("max(size(point)) AS width")))
     if not size.get["n"]:
         return local_frame(corpus.sparkSession, [], _FOUND)
-    layout = _Layout.of(corpus, size.get["n"], size.get["width"], most, recall, seed)
-    shards = corpus.mapInArrow(layout.place, f"{_POINT}, shard bigint")
-
-    at_home = queries.mapInArrow(layout.place, f"{_POINT}, wanted bigint, shard bigint")
-    bounded = checkpoint(layout.meet(at_home, shards, bound_queries, _BOUNDED))
-    routed = bounded.mapInArrow(lambda batches: layout.route(batches, closeness), f"{_BOUNDED}, shard bigint")
+    layout = Layout.of(corpus, size.get["n"], size.get["width"], most, recall, seed)
+    shards = layout.place(corpus)
+    bounded = checkpoint(layout.meet(layout.place(queries), shards, bound_queries, _BOUNDED))
+    routed = layout.route(bounded, closeness)
     return layout.meet(routed, shards, lambda asked, held: answer_queries(asked, held, closeness), _FOUND)
 
 
@@ -95,86 +78,3 @@ def _first_copies(corpus: DataFrame, copies: int) -> DataFrame:
     """Of equal points, those with the smallest ids. A 128-bit digest sorts far faster than the array."""
     digested = corpus.selectExpr("id", "point", "xxhash64(1, point) AS high", "xxhash64(2, point) AS low")
     return top_k(digested, ["id"], copies, ["high", "low"]).select("id", "point")
-
-
-@dataclass(frozen=True)
-class _Layout:
-    """The cells, each cell's number of shards, and the fraction of its bound that a query searches."""
-
-    cells: Cells
-    shards: np.ndarray
-    reach: float
-
-    @classmethod
-    def of(cls, corpus: DataFrame, n: int, width: int, k: int, recall: float, seed: int) -> "_Layout":
-        cell_count = min(math.ceil(n / _task_rows(corpus, n)), MAX_CELLS)
-        draws = corpus.select(uniform(["id"], seed, "cells").alias("draw"), "point")
-        drawn = draws.where(F.col("draw") < max(SAMPLE_PER_CELL * cell_count, PROBES) / n)
-        sample = points_of(drawn.toArrow().sort_by("draw"))
-        cells = Cells.split(sample, 1.4 * len(sample) / cell_count)
-        rows = NumericRows.of_runs(corpus, F.array("point"), width)
-        sizes, low, high = rows.reduce(cells.extents, merge_extents)
-        cells = cells.bounded(low, high)
-        reach = 1.0 if recall >= 1 else _calibrated_reach(rows, cells, sample[:PROBES], k, recall)
-        return cls(cells, 1 + sizes // (2 * TASK_ROWS[1]), reach)
-
-    def place(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Add the shard that each point belongs to."""
-        first = np.cumsum(self.shards) - self.shards
-        for batch in batches:
-            cell = self.cells.locate(points_of(batch))
-            scrambled = (batch["id"].to_numpy() * 0x2545F4914F6CDD1D) >> 32
-            yield batch.append_column("shard", pa.array(first[cell] + scrambled % self.shards[cell]))
-
-    def route(self, batches: Iterator[pa.RecordBatch], closeness: Closeness) -> Iterator[pa.RecordBatch]:
-        """Repeat each query for every shard of its own cell and of the cells within its bound."""
-        first = np.cumsum(self.shards) - self.shards
-        for batch in batches:
-            for start in range(0, len(batch), ROUTING_ROWS):
-                chunk = batch.slice(start, ROUTING_ROWS)
-                points, limit = points_of(chunk), closeness.widen(chunk["bound"].to_numpy())
-                own_gap = self.cells.gap(points, self.cells.locate(points))
-                row, cell = self.cells.within(points, np.maximum(limit * self.reach, own_gap))
-                shard = np.repeat(first[cell], self.shards[cell]) + places(self.shards[cell])
-                yield chunk.take(np.repeat(row, self.shards[cell])).append_column("shard", pa.array(shard))
-
-    def meet(self, queries: DataFrame, shards: DataFrame, search: Callable, schema: str) -> DataFrame:
-        """Run ``search`` on each shard with bounded shares of the queries addressed to it."""
-        load = np.zeros(self.shards.sum(), int)
-        for shard, count in queries.groupBy("shard").count().collect():
-            load[shard] = count
-        salts = np.ceil(load / _task_rows(queries, load.sum())).astype(int)
-        first, count = (
-            F.get(F.from_json(F.lit(str(numbers.tolist())), "array<int>"), F.expr("int(shard)"))
-            for numbers in (np.cumsum(salts) - salts, salts)
-        )
-        asked = queries.withColumn("task", first + F.pmod(F.hash("id"), count))
-        held = shards.withColumn("task", F.explode(F.when(count > 0, F.sequence(first, first + count - 1))))
-        partitions = max(queries.sparkSession.sparkContext.defaultParallelism, int(salts.sum()) // 8)
-        asked, held = (side.repartitionById(partitions, "task").groupBy("task") for side in (asked, held))
-        return asked.cogroup(held).applyInArrow(search, schema)
-
-
-def _task_rows(df: DataFrame, n: int) -> float:
-    """Rows per task: few enough for memory and to occupy all cores."""
-    return float(np.clip(n / (2 * df.sparkSession.sparkContext.defaultParallelism), *TASK_ROWS))
-
-
-def _calibrated_reach(rows: NumericRows, cells: Cells, probes: np.ndarray, k: int, recall: float) -> float:
-    """The smallest fraction of their bounds within which the probes find ``recall`` of their neighbours."""
-    home = cells.locate(probes)
-
-    def nearest(distances: np.ndarray, cell: np.ndarray, at_home: np.ndarray) -> tuple:
-        best = np.argpartition(distances, min(k, distances.shape[1]) - 1)[:, :k]
-        return np.take_along_axis(distances, best, 1), np.take_along_axis(cell, best, 1), np.sort(at_home)[:, :k]
-
-    def summarize(block: np.ndarray) -> tuple:
-        distances = squared_distances(probes, block)
-        cell = np.broadcast_to(cells.locate(block), distances.shape)
-        return nearest(distances, cell, np.where(cell == home[:, None], distances, np.inf))
-
-    _, cell, at_home = rows.reduce(summarize, lambda left, right: nearest(*map(np.hstack, zip(left, right))))
-    needed = np.column_stack([cells.gap(probes, column) for column in cell.T]) / np.maximum(at_home[:, -1:], 1e-12)
-    # A probe is a corpus point and finds itself for free, which must not count.
-    needed = np.sort(needed)[:, 1:]
-    return float(np.clip(np.quantile(needed, recall), 1e-6, 1)) if needed.size else 1.0

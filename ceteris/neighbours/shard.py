@@ -29,8 +29,8 @@ class Closeness:
         return bound + 4 * 10.0**-self.decimals * (1 + np.sqrt(bound))
 
 
-def points_of(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
-    return pc.list_flatten(rows["point"]).to_numpy().reshape(len(rows), -1)
+def points_of(rows: pa.Table | pa.RecordBatch, column: str = "point") -> np.ndarray:
+    return pc.list_flatten(rows[column]).to_numpy().reshape(len(rows), -1)
 
 
 def bound_queries(asked: pa.Table, held: pa.Table) -> pa.Table:

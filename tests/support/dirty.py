@@ -50,7 +50,8 @@ def write_dirty_copy(source: str, target: Path) -> None:
             if column in HOT_COLUMNS.get(name, []):
                 values = pc.if_else(random.random(n) < 1 / 3, values.drop_null()[n // 2], values)
             if column not in filled:
-                values = pc.if_else(random.random(n) < NULL_SHARES.get(name, 0.01), pa.scalar(None, values.type), values)
+                erased = random.random(n) < NULL_SHARES.get(name, 0.01)
+                values = pc.if_else(erased, pa.scalar(None, values.type), values)
             table = table.set_column(no, column, values)
         rows = np.arange(n)
         if name not in UNIQUE_FIRST_COLUMN:

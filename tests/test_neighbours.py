@@ -5,7 +5,7 @@ import itertools
 import numpy as np
 import pytest
 
-from ceteris.neighbours import points, sets, shard
+from ceteris.neighbours import layout, points, sets, shard
 from ceteris.neighbours.donors import impute_from_donors
 from ceteris.neighbours.recommend import by_similar_items
 from tests.support.tables import assert_rows, rows_of
@@ -15,8 +15,8 @@ POINTS = "id bigint, point array<double>"
 
 @pytest.fixture
 def small_tasks(monkeypatch):
-    monkeypatch.setattr(points, "TASK_ROWS", (20, 40))
-    monkeypatch.setattr(points, "ROUTING_ROWS", 17)
+    monkeypatch.setattr(layout, "TASK_ROWS", (20, 40))
+    monkeypatch.setattr(layout, "ROUTING_ROWS", 17)
     monkeypatch.setattr(shard, "LEAF_ROWS", 12)
     monkeypatch.setattr(shard, "CHUNK_NEIGHBOURS", 400)
 
@@ -29,9 +29,9 @@ def lumpy_points(random: np.random.Generator, n: int) -> np.ndarray:
     return cloud
 
 
-@pytest.mark.parametrize("max_cells, k", [(1000, 1), (1000, 7), (2, 7), (1000, 60)])
-def test_nearest_neighbours_are_exact(table, small_tasks, monkeypatch, max_cells, k):
-    monkeypatch.setattr(points, "MAX_CELLS", max_cells)
+@pytest.mark.parametrize("top_cells, k", [(1000, 1), (1000, 7), (3, 7), (1000, 100), (2, 100)])
+def test_nearest_neighbours_are_exact(table, small_tasks, monkeypatch, top_cells, k):
+    monkeypatch.setattr(layout, "TOP_CELLS", top_cells)
     random = np.random.default_rng(6)
     corpus, queries, ids = lumpy_points(random, 900), lumpy_points(random, 400), random.permutation(900) - 50
     expected = []

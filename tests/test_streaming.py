@@ -45,7 +45,8 @@ def test_keyword_counts_survive_a_repeated_batch_and_late_copies(spark, table, t
 def test_every_event_is_in_exactly_seven_windows(table):
     times = [datetime(2024, 3, 9, 23, 59, 59, 999999), datetime(2024, 3, 10), None]
     means = rolling_daily_mean(table("ts timestamp_ntz, kind string", [(ts, None) for ts in times]), "ts", ["kind"], 7)
-    assert rows_of(means.selectExpr("day(last_day)", "n_events")) == [(9, 1), *[(day, 2) for day in range(10, 16)], (16, 1)]
+    by_day = rows_of(means.selectExpr("day(last_day)", "n_events"))
+    assert by_day == [(9, 1), *[(day, 2) for day in range(10, 16)], (16, 1)]
 
 
 def test_regression_is_updated_from_its_state_alone(spark, tmp_path):
