@@ -5,6 +5,7 @@ and a model's next pass needs no new generated code.
 """
 
 import functools
+import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
@@ -20,7 +21,7 @@ from ceteris.expressions import Expression
 from ceteris.frames import cached
 
 # Up to this many partial results are collected directly; more are first merged on the executors.
-DIRECT_PARTIALS = 64
+DIRECT_PARTIALS = 32
 
 
 def add(left: Any, right: Any) -> Any:
@@ -50,7 +51,8 @@ def merge_partials(partials: DataFrame, combine: Callable[[Any, Any], Any] = add
     def merge(left, right):
         return right if left is None else left if right is None else combine(left, right)
 
-    return rdd.map(lambda row: pickle.loads(row[0])).treeAggregate(None, merge, merge, depth=3)
+    depth = math.ceil(math.log(rdd.getNumPartitions(), DIRECT_PARTIALS))
+    return rdd.map(lambda row: pickle.loads(row[0])).treeAggregate(None, merge, merge, depth)
 
 
 @dataclass(frozen=True)

@@ -1,6 +1,6 @@
 """Changing the frequency of time series, and compounding and discounting over periods."""
 
-from typing import Literal
+from typing import Any, Literal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,32 +12,26 @@ from ceteris.operators.panel import History
 MONTHS_IN = {"month": 1, "quarter": 3, "year": 12}
 
 
-def months_ending(end: Expression, months: int) -> Column:
-    """The first days of the given number of calendar months up to that of ``end``."""
+def expand_months(df: DataFrame, end: Expression, months: int, name: str = "month") -> DataFrame:
+    """Repeat each row for the first days of that many calendar months, up to the month of ``end``."""
     last = month_of(end)
-    return F.array(*[F.add_months(last, offset) for offset in range(1 - months, 1)])
+    return df.withColumn(name, F.explode(F.array(*[F.add_months(last, back) for back in range(1 - months, 1)])))
 
 
 def compound_returns(
     periods: DataFrame, returns: DataFrame, entity: str, end: str, day: str, ret: str, months: int, name: str
 ) -> DataFrame:
-    """Add the return over the ``months`` calendar months up to ``end``.
+    """Add to distinct ``periods`` the return over the ``months`` calendar months up to ``end``.
 
-    ``returns`` has one row per entity and ``day``. Periods with fewer than ``months`` returns are dropped.
-    Returns are compounded per month before the join, and each distinct period only once.
+    ``returns`` has one row per entity and ``day``. Periods with fewer than ``months`` returns are dropped. The
+    join is by calendar year, so a period is shuffled once or twice and not once per month.
     """
-    monthly = returns.dropna(subset=ret).groupBy(entity, month_of(day).alias("_month"))
-    monthly = monthly.agg(F.product(1 + F.col(ret)).alias("_factor"), F.count("*").alias("_returns"))
-    wanted = periods.select(entity, end).distinct().withColumn("_month", F.explode(months_ending(end, months)))
-    # The hint keeps Spark from broadcasting the exploded side, whose size it underestimates.
-    compounded = (
-        wanted.hint("merge")
-        .join(monthly, [entity, "_month"])
-        .groupBy(entity, end)
-        .agg((F.product("_factor") - 1).alias(name), F.sum("_returns").alias("_returns"))
-        .where(f"_returns >= {months}")
-    )
-    return periods.join(compounded, [entity, end]).select(*periods.columns, name)
+    first, last = F.add_months(month_of(end), 1 - months), F.last_day(end)
+    wanted = periods.withColumn("_year", F.explode(F.sequence(F.year(first), F.year(last))))
+    known = returns.selectExpr(entity, f"year({day}) AS _year", f"{day} AS _day", f"1 + {ret} AS _factor").dropna()
+    matched = wanted.join(known, [entity, "_year"]).where(F.col("_day").between(first, last))
+    compounded = matched.groupBy(*periods.columns).agg((F.product("_factor") - 1).alias(name), F.expr("count(*) AS _n"))
+    return compounded.where(f"_n >= {months}").drop("_n")
 
 
 def present_value(amount: Expression, period: Expression, discount: float) -> Column:
@@ -77,7 +71,7 @@ def growth_rates(resampled: DataFrame, entity: str) -> DataFrame:
     return grown.withColumn("demeaned_growth", F.col("growth") - F.avg("growth").over(series))
 
 
-def last_complete_period(df: DataFrame, time: str, required: list[str], min_rows: int):
+def last_complete_period(df: DataFrame, time: str, required: list[str], min_rows: int) -> Any:
     """The latest period in which at least ``min_rows`` rows have all ``required`` values, or None."""
     complete = df.dropna(subset=required).groupBy(time).count()
     return complete.where(F.col("count") >= min_rows).agg(F.max(time)).first()[0]

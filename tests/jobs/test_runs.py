@@ -42,6 +42,16 @@ def test_the_pull_pushes_its_filters_into_the_scan(spark, small_tables):
     assert "GreaterThanOrEqual(datadate,2014-01-01)" in plan and "EqualTo(datafmt,STD)" in plan
 
 
+def test_the_pull_gives_the_same_from_a_database(spark, small_tables):
+    # An embedded database inside this JVM; it opens no port.
+    url = "jdbc:derby:memory:market;create=true"
+    for name in study.EXTRACTS:
+        rows = read_table(spark, small_tables, name)
+        texts = ", ".join(f"{column} VARCHAR(80)" for column, dtype in rows.dtypes if dtype == "string")
+        rows.fillna("").write.jdbc(url, name, properties={"createTableColumnTypes": texts} if texts else {})
+    assert_rows(study.market_data_pull(spark, url), study.market_data_pull(spark, small_tables))
+
+
 def test_the_audit_loses_no_row(spark, small_tables, tmp_path):
     policy_constraint_audit(spark, small_tables, str(tmp_path))
     out = OutputFolder(spark, str(tmp_path))

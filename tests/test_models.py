@@ -180,6 +180,17 @@ def test_imputation_repeats_under_any_partitioning_and_finds_rare_donors(df):
     assert first == fills(holes.repartition(5), 1) != fills(holes, 2)
 
 
+def test_imputation_is_the_same_when_every_cached_block_is_lost(df, monkeypatch):
+    holes = df.selectExpr("id", "if(id % 5 = 0, NULL, a) AS a", "if(id % 3 = 0, NULL, y) AS y")
+
+    def fills():
+        return rows_of(impute_chained(holes, "id", ["a", "y"], 2, 2, block_rows=1000).filled_cells())
+
+    with_cache = fills()
+    monkeypatch.setattr(type(df), "persist", lambda self: self)
+    assert fills() == with_cache
+
+
 @pytest.mark.parametrize("statistic, df", [(0.0, 5), (0.3, 1), (2.0, 7.5), (-4.0, 300), (1.0, 10**6)])
 def test_t_tails(statistic, df):
     assert_allclose(distributions.two_sided_p_value(statistic, df), textbook.t_tail(statistic, df), rtol=1e-6)

@@ -56,6 +56,14 @@ def test_compounding_needs_every_month_and_survives_a_total_loss(table):
     assert_rows(result.drop("last"), [(1, 1.1 * 1.2 * 0.5 - 1), (2, -1.0)])
 
 
+def test_periods_reach_back_into_the_year_before(table):
+    ends = table("e int, last date", [(1, date(2020, 1, 15))])
+    assert rows_of(periods.expand_months(ends, "last", 2), "month") == [(date(2019, 12, 1),), (date(2020, 1, 1),)]
+    days = [date(2019, 11, 30), date(2019, 12, 1), date(2020, 1, 31), date(2020, 2, 1)]
+    returns = table("e int, day date, r double", [(1, day, 1.0) for day in days])
+    assert rows_of(periods.compound_returns(ends, returns, "e", "last", "day", "r", 2, "total"), "total") == [(3.0,)]
+
+
 def test_resampling_can_keep_the_last_period(table):
     values = [(1, date(2020, 1, 5), 1.0), (1, date(2020, 9, 5), 3.0), (1, date(2022, 1, 1), 7.0)]
     yearly = periods.resample(table("e int, day date, x double", values), "e", "day", "x", "year", drop_last=False)
