@@ -14,9 +14,7 @@ from pyspark.sql.types import StructType
 T = TypeVar("T")
 
 
-def local_frame(
-    spark: SparkSession, records: Iterable[Mapping[str, Any]], schema: str | StructType
-) -> DataFrame:
+def local_frame(spark: SparkSession, records: Iterable[Mapping[str, Any]], schema: str | StructType) -> DataFrame:
     """A table of literal records. Fields outside ``schema`` are ignored and absent ones are null."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     struct = struct.toNullable()

@@ -26,12 +26,14 @@ def finite(number: Expression) -> Column:
 
 def decimal_number(text: Expression) -> Column:
     """A double from digits with optional sign and exponent; 'NaN', '1d' and the like are not numbers."""
-    return finite(F.regexp_extract(as_column(text), DECIMAL_NUMBER, 0).try_cast("double"))
+    text = as_column(text)
+    return F.when(text.rlike(DECIMAL_NUMBER), finite(text.try_cast("double")))
 
 
 def whole_number(text: Expression, dtype: DataType | str = "bigint") -> Column:
     """An integer from signed digits, if it fits ``dtype``."""
-    return F.regexp_extract(as_column(text), WHOLE_NUMBER, 0).try_cast(dtype)
+    text = as_column(text)
+    return F.when(text.rlike(WHOLE_NUMBER), text.try_cast(dtype))
 
 
 def parse_as(text: Expression, dtype: DataType) -> Column:

@@ -17,6 +17,8 @@ from ceteris.workspace import checkpoint
 
 MAX_TERMS = 1_000_000
 MOMENTUM_EPOCHS = 4
+# Changes of the error below this fraction of the summed squared outcomes are rounding noise.
+NOISE = 1e-14
 
 _BATCH, _COUNT, _MEAN, _SQUARES, _FIRST_TERM = range(5)
 
@@ -40,24 +42,12 @@ def fit_minibatch(
     once the error changes by less than the fraction ``tolerance``. Rows of a batch with equal levels are
     pooled first, which leaves every gradient unchanged.
     """
-    rows = df.select(*factors, as_column(outcome).cast("double").alias("_y")).dropna()
-    batch = random_label(rows.columns, batches, seed, "batch").alias("_batch")
-    sums = [F.expr("count(*) AS _count"), F.expr("avg(_y) AS _mean"), F.expr("var_pop(_y) * count(*) AS _squares")]
-    cells = checkpoint(rows.groupBy(batch, *factors).agg(*sums))
-
-    names = [INTERCEPT]
-    for factor, levels in factor_levels(cells, factors, MAX_TERMS).items():
-        codes = [{factor: level, f"_{factor}": no} for no, level in enumerate(levels, len(names))]
-        schema = cells.select(factor, F.lit(0).alias(f"_{factor}")).schema
-        cells = cells.join(local_frame(df.sparkSession, codes, schema), factor)
-        names += [f"{factor}={level}" for level in levels]
-
-    columns = ["_batch", "_count", "_mean", "_squares", "0", *(f"_{factor}" for factor in factors)]
-    with NumericRows.of(cells, columns).cached() as blocks:
+    names, cells = _pooled_cells(df, outcome, factors, batches, seed)
+    with cells.cached() as blocks:
         estimates = np.zeros(len(names))
         if (start := _sums(blocks, estimates, range(batches))) is None:
             raise NoFit("there are no complete rows")
-        outcomes, batch_sizes, _ = start
+        outcomes, batch_sizes, total_ss = start
         sizes = batch_sizes.sum(axis=0)
         estimates[0] = outcomes[:, 0].sum() / sizes[0]
         # Each row moves the intercept and one level per factor, which share its step.
@@ -68,7 +58,7 @@ def fit_minibatch(
             residuals, _, error = _sums(blocks, estimates, range(batches))
             estimates, residuals, error = _with_momentum(estimates, residuals, error, epochs)
             epochs.append((estimates, residuals))
-            converged = bool(abs(before - error) <= tolerance * error)
+            converged = bool(abs(before - error) <= tolerance * error + NOISE * total_ss)
             if converged or steps >= max_epochs * batches:
                 break
             quirks, before = residuals - residuals.sum(axis=0) * batch_sizes / sizes, error
@@ -76,10 +66,29 @@ def fit_minibatch(
                 gradient = _sums(blocks, estimates, [no])[0][0] - quirks[no]
                 estimates = estimates + rate / (1 + decay * steps) * scales[no] * gradient
                 steps += 1
-    statistics = {"mse": float(error / sizes[0]), "steps": steps, "converged": converged}
+    statistics = {"mse": float(max(error, 0) / sizes[0]), "steps": steps, "converged": converged}
     return Estimates(coefficients=dict(zip(names, estimates.tolist())), n_obs=int(sizes[0]), statistics=statistics)
 
 
+def _pooled_cells(
+    df: DataFrame, outcome: Expression, factors: Sequence[str], batches: int, seed: int
+) -> tuple[list[str], NumericRows]:
+    """The names of the terms, and a summary row per batch and combination of levels with its terms' numbers."""
+    rows = df.select(*factors, as_column(outcome).cast("double").alias("_y")).dropna()
+    batch = random_label(rows.columns, batches, seed, "batch").alias("_batch")
+    sums = [F.expr("count(*) AS _count"), F.expr("avg(_y) AS _mean"), F.expr("var_pop(_y) * count(*) AS _squares")]
+    cells = checkpoint(rows.groupBy(batch, *factors).agg(*sums))
+
+    names = [INTERCEPT]
+    for factor, levels in factor_levels(cells, factors, MAX_TERMS).items():
+        codes = [{factor: level, f"_{factor}": no} for no, level in enumerate(levels, len(names))]
+        schema = cells.select(factor, F.lit(0).alias(f"_{factor}")).schema
+        cells = cells.join(local_frame(df.sparkSession, codes, schema), factor)
+        names += [f"{factor}={level}" for level in levels]
+    term_numbers = ["0", *(f"_{factor}" for factor in factors)]
+    return names, NumericRows.of(cells, ["_batch", "_count", "_mean", "_squares", *term_numbers])
+
+
 def _with_momentum(estimates: np.ndarray, residuals: np.ndarray, error: float, earlier: deque) -> tuple:
     """Go on along the moves since the ``earlier`` epochs, as far as lowers the error most.
 

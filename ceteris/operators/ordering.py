@@ -14,20 +14,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ceteris.expressions import Expression, as_column, literal, quoted
+from ceteris.operators.reshape import stack_numbers
 from ceteris.workspace import checkpoint
 
 MAX_BLOCKS = 8192
 # A quantile sketch misplaces a value by at most this fraction of the rows.
 SKETCH_ERROR = 1e-4
+BRACKET_MARGIN = 3 * SKETCH_ERROR
 # This many distinct values are sorted as one block.
 ONE_BLOCK = 200_000
 # ``monotonically_increasing_id`` keeps a row's place within its partition in this many low bits.
 _PLACE_BITS = 33
 
 
-def running_total(
-    df: DataFrame, amount: Expression, by: Sequence[str], order_by: str, block: Expression
-) -> DataFrame:
+def running_total(df: DataFrame, amount: Expression, by: Sequence[str], order_by: str, block: Expression) -> DataFrame:
     """Add ``total_before``, the sum of ``amount`` over the group's earlier rows, and ``group_total``.
 
     ``block`` must never fall as ``order_by`` rises; one block of one group is the most a task sorts.
@@ -36,6 +36,7 @@ def running_total(
     group = Window.partitionBy(*by)
     earlier = group.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     totals = rows.groupBy(*by, "_block").agg(F.expr("ifnull(sum(_amount), 0) AS _amount"))
+    # Each block gets an opening row that sorts first and carries the earlier blocks' total, so no join is needed.
     openings = totals.select(
         *by,
         "_block",
@@ -74,25 +75,18 @@ def cumulative_counts_near(df: DataFrame, columns: Sequence[str], probabilities:
     """:func:`cumulative_counts` by ``variable``, exact at the given quantiles and coarse elsewhere.
 
     A sketch brackets each quantile. Values between brackets are rounded up to the next one, which moves no
-    quantile and leaves almost nothing to shuffle. ``df`` is scanned twice.
+    quantile and leaves almost nothing to shuffle, at the price of scanning ``df`` three times.
     """
     names = [f"_v{no}" for no in range(len(columns))]
     values = df.selectExpr(*[f"nanvl(double({quoted(column)}), NULL)" for column in columns]).toDF(*names)
-    around = [p + side * 3 * SKETCH_ERROR for p in probabilities for side in (-1, 1)]
-    margins = ", ".join(literal(min(max(p, 0.0), 1.0)) for p in around)
-    sketch = f"struct(count({{0}}), max({{0}}), percentile_approx({{0}}, array({margins}), {round(1 / SKETCH_ERROR)}))"
-    sketches = values.selectExpr(*map(sketch.format, names)).first()
-
-    splits, coarse = [], []
-    for name, column, (n, largest, bounds) in zip(names, columns, sketches):
-        edges, replacements = _coarsening(bounds, largest) if n * SKETCH_ERROR > 2 and bounds else ([0.0], [None, None])
-        splits.append([-math.inf, *edges, math.inf])
-        replaced = f"get(array({', '.join(map(literal, replacements))}), int({name}_range))"
-        coarse.append(f"{literal(column)}, coalesce({replaced}, {name})")
-    ranges = Bucketizer(splitsArray=splits, inputCols=names, outputCols=[f"{name}_range" for name in names])
-    stacked = ranges.transform(values).selectExpr(f"stack({len(names)}, {', '.join(coarse)}) AS (variable, value)")
-
-    if max(n for n, _, _ in sketches) * 8 * SKETCH_ERROR * len(probabilities) > ONE_BLOCK:
+    sizes = values.selectExpr(*[f"count({name})" for name in names]).first()
+    # A bracket's margin has to span a few rows.
+    if large := [name for name, n in zip(names, sizes) if n * SKETCH_ERROR > 2]:
+        values = _coarsened(values, large, probabilities)
+    stacked = stack_numbers(values.toDF(*columns), columns)
+
+    bracket_share = 2 * (BRACKET_MARGIN + SKETCH_ERROR)
+    if max(sizes) * bracket_share * len(probabilities) > ONE_BLOCK:
         return cumulative_counts(value_counts(stacked, "value", ["variable"]), ["variable"])
     counts = stacked.dropna().groupBy("variable", "value").agg(F.count("*").alias("n"))
     return counts.selectExpr(
@@ -102,17 +96,24 @@ def cumulative_counts_near(df: DataFrame, columns: Sequence[str], probabilities:
     )
 
 
-def _coarsening(bounds: Sequence[float], largest: float) -> tuple[list[float], list[float | None]]:
-    """The edges of ranges, and for each range the value that stands in for it, or None inside a bracket."""
-    brackets = sorted(zip(bounds[::2], bounds[1::2])) + [(largest, largest)]
-    limits = {edge for low, high in brackets for edge in (low, math.nextafter(high, math.inf))}
-    edges = sorted(filter(math.isfinite, limits))
+def _coarsened(values: DataFrame, names: list[str], probabilities: Sequence[float]) -> DataFrame:
+    around = [min(max(p + side * BRACKET_MARGIN, 0.0), 1.0) for p in probabilities for side in (-1, 1)]
+    splits, coarse = [], {}
+    for name, bounds in zip(names, values.approxQuantile(names, [*around, 1.0, 1.0], SKETCH_ERROR)):
+        brackets = sorted(zip(bounds[::2], bounds[1::2]))
+        edges = {edge for low, high in brackets for edge in (low, math.nextafter(high, math.inf))}
+        starts = [-math.inf, *sorted(filter(math.isfinite, edges | {1.0}))]
+        stand_ins = ", ".join(literal(_stand_in(start, brackets)) for start in starts)
+        splits.append([*starts, math.inf])
+        coarse[name] = F.expr(f"coalesce(get(array({stand_ins}), int({name}_range)), {name})")
+    ranges = Bucketizer(splitsArray=splits, inputCols=names, outputCols=[f"{name}_range" for name in names])
+    return ranges.transform(values).withColumns(coarse).select(values.columns)
 
-    def stand_in(start: float) -> float | None:
-        low = next((low for low, high in brackets if high >= start), start)
-        return low if low > start else None
 
-    return edges, [stand_in(start) for start in [-math.inf, *edges]]
+def _stand_in(start: float, brackets: list[tuple[float, float]]) -> float | None:
+    """The value for the range that begins at ``start``: the next bracket's lowest, or None inside a bracket."""
+    low = next((low for low, high in brackets if high >= start), start)
+    return low if low > start else None
 
 
 def quantile(p: float) -> Column:

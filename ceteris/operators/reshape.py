@@ -17,9 +17,7 @@ def stack_numbers(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = (
     return df.selectExpr(*map(quoted, keep), f"stack({len(columns)}, {pairs}) AS (variable, value)")
 
 
-def pivot_wide(
-    df: DataFrame, index: Sequence[str], column: str, value: str, levels: Mapping[Any, str]
-) -> DataFrame:
+def pivot_wide(df: DataFrame, index: Sequence[str], column: str, value: str, levels: Mapping[Any, str]) -> DataFrame:
     """Spread ``value`` over one column per level, named by ``levels``. Other levels are ignored.
 
     Cells are never aggregated: the job fails if one would get two values.

@@ -70,13 +70,13 @@ def county_exposure_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def county_profile_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketch each county's distinct policies, median and winsorizing cut-offs in one scan.
 
-    Quantiles are off by at most 0.02% of the ranks, and the distinct count typically by under 1%.
+    Quantiles are off by at most 0.05% of the ranks, and the distinct count typically by under 1%.
     """
     policies = read_table(spark, data_dir, "policies")
     sketched = policies.groupBy("county").agg(
         F.expr("count(tiv_2012) AS n_values"),
         F.expr("hll_sketch_estimate(hll_sketch_agg(policy_id, 14)) AS approx_policies"),
-        F.expr("percentile_approx(tiv_2012, array(0.01, 0.5, 0.99), 5000) AS cuts"),
+        F.expr("percentile_approx(tiv_2012, array(0.01, 0.5, 0.99), 2000) AS cuts"),
     )
     return sketched.selectExpr("* EXCEPT (cuts)", "cuts[0] AS p01", "cuts[1] AS p50", "cuts[2] AS p99")
 

@@ -65,9 +65,7 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     df.write.save(path, "csv", mode, **_DELIMITED)
 
 
-def read_csv(
-    spark: SparkSession, path: str, schema: str | None = None, missing: Sequence[str] = ("NA",)
-) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: str | None = None, missing: Sequence[str] = ("NA",)) -> DataFrame:
     """Read CSV files with a header.
 
     ``schema`` picks columns by name, in any order and from a file of any width; a value that does not

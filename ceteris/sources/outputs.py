@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterable, Mapping
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ceteris.frames import cached, concurrently, local_frame
+from ceteris.frames import cached, local_frame
 from ceteris.sources.documents import Parsed
 from ceteris.sources.formats import write_csv
 from ceteris.sources.tables import read_table
@@ -74,14 +74,8 @@ class OutputFolder:
     ) -> DataFrame:
         """Save the accepted input, after ``shape``, and set the rest aside. Both share one parse."""
         with cached(parsed.rows):
-            saved, _ = concurrently(
-                self.spark,
-                [
-                    lambda: self.save(name, shape(parsed.accepted)),
-                    lambda: self.set_aside(name, parsed.rejected),
-                ],
-            )
-        return saved
+            self.set_aside(name, parsed.rejected)
+            return self.save(name, shape(parsed.accepted))
 
 
 def _write_observed(df: DataFrame, path: str, figures: Mapping[str, str]) -> dict:

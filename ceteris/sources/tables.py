@@ -55,9 +55,7 @@ class DatabaseSource:
         low, high = whole.selectExpr(f"string(min({column}))", f"string(max({column}))").first()
         if low is None:
             return whole
-        return reader.load(
-            partitionColumn=column, lowerBound=low, upperBound=high, numPartitions=self.connections
-        )
+        return reader.load(partitionColumn=column, lowerBound=low, upperBound=high, numPartitions=self.connections)
 
 
 def open_source(spark: SparkSession, source: str | TableSource) -> TableSource:

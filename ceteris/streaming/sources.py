@@ -1,5 +1,7 @@
 """Streams from a landing folder, and from a stored table to backfill a streaming job."""
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ceteris.sources.snapshots import SnapshotTable
@@ -13,13 +15,13 @@ def read_landing(spark: SparkSession, folder: str, schema: str, files_per_batch:
 def replay(spark: SparkSession, path: str, schema: str, batches: int, staging: str) -> DataFrame:
     """A stored Parquet table, row for row, as a stream of about ``batches`` batches.
 
-    It is read where it lies, unless it has too few files. Then it is split into ``staging``, once, so that
-    a restarted stream finds the files it has already read.
+    A folder is read where it lies, so a restarted stream picks up the files added since. A single file cannot
+    be streamed; it is split into ``staging``, once, so that a restart finds the parts it has already read.
     """
     table = spark.read.schema(schema).parquet(path)
-    if len(table.inputFiles()) < max(batches, 2):
+    if [posixpath.basename(file) for file in table.inputFiles()] == [posixpath.basename(path)]:
         copy = SnapshotTable(spark, staging)
-        files = batches * max(table.rdd.getNumPartitions(), 1)
-        table = copy.read() if copy.exists() else copy.replace(table.repartition(files))
+        parts = batches * max(table.rdd.getNumPartitions(), 1)
+        table = copy.read() if copy.exists() else copy.replace(table.repartition(parts))
         path = copy.current_folder()
     return read_landing(spark, path, schema, max(len(table.inputFiles()) // batches, 1))

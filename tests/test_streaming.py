@@ -2,6 +2,7 @@
 
 from datetime import date, datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -62,13 +63,23 @@ def test_regression_is_updated_from_its_state_alone(spark, tmp_path):
     assert_rows(stored.read(), ols_by_group(rows, "y", ["x"], ["g"]), 1e-7)
 
 
-@pytest.mark.parametrize("files", [1, 6])
-def test_replay_delivers_every_row_once_in_several_batches(spark, tmp_path, files):
-    spark.range(60, numPartitions=files).write.parquet(f"{tmp_path}/source")
+def replayed_batches(spark, tmp_path, source: str) -> list[list[tuple]]:
     batches = []
-    for _ in range(2):
-        stream = replay(spark, f"{tmp_path}/source", "id bigint", 3, f"{tmp_path}/staging")
-        writer = stream.writeStream.foreachBatch(lambda batch, _: batches.append(rows_of(batch)))
-        drain(writer.option("checkpointLocation", f"{tmp_path}/progress"))
-    assert len(batches) == 3 and sorted(sum(batches, [])) == [(no,) for no in range(60)]
-    assert (tmp_path / "staging").exists() == (files == 1)
+    stream = replay(spark, f"{tmp_path}/{source}", "id bigint", 3, f"{tmp_path}/staging")
+    writer = stream.writeStream.foreachBatch(lambda batch, _: batches.append(rows_of(batch)))
+    drain(writer.option("checkpointLocation", f"{tmp_path}/progress"))
+    return batches
+
+
+def test_a_single_file_is_replayed_once_in_several_batches(spark, tmp_path):
+    pq.write_table(spark.range(60).toArrow(), tmp_path / "ids.parquet")
+    batches = replayed_batches(spark, tmp_path, "ids.parquet")
+    assert len(batches) == 3 and sorted(sum(batches, [])) == rows_of(spark.range(60))
+    assert replayed_batches(spark, tmp_path, "ids.parquet") == []
+
+
+def test_a_growing_folder_is_read_in_place(spark, tmp_path):
+    for rows in (spark.range(5, numPartitions=1), spark.range(5, 60, numPartitions=5)):
+        rows.write.parquet(f"{tmp_path}/ids", "append")
+        assert sorted(sum(replayed_batches(spark, tmp_path, "ids"), [])) == rows_of(rows)
+    assert not (tmp_path / "staging").exists()
