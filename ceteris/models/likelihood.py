@@ -11,6 +11,7 @@ from ceteris.models.rows import NumericRows, with_ones
 
 MAX_PASSES = 80
 STEP_TOLERANCE = 1e-8
+# No step is longer than this plus the largest parameter so far.
 LONGEST_STEP = 5.0
 # Curvature below this fraction of that at the start means that estimates are running off to infinity.
 FLAT = 1e-10
@@ -72,7 +73,7 @@ def maximize(rows: NumericRows, sums: Callable[[np.ndarray, np.ndarray], tuple],
             step = directions @ (score @ directions / np.abs(curvatures))
             if np.abs(step).max() < STEP_TOLERANCE and curvatures.min() > 0:
                 return Maximum(parameters + step, np.linalg.inv(totals[-1]), float(log_lik))
-            step /= max(1.0, np.abs(step).max() / LONGEST_STEP)
+            step /= max(1.0, np.abs(step).max() / (LONGEST_STEP + np.abs(parameters).max()))
         trial = evaluate(parameters + step)
         if trial[0] >= log_lik - 1e-12 * abs(log_lik) and np.isfinite(trial[2]).all():
             parameters, totals, step = parameters + step, trial, None

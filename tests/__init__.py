@@ -1,0 +1,4 @@
+import os
+
+# The checks in NumPy run while Spark has all cores, where BLAS threads only wait for each other.
+os.environ.setdefault("OMP_NUM_THREADS", "1")

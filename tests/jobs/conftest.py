@@ -1,54 +1,61 @@
 from collections.abc import Callable, Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
-from dataclasses import dataclass
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
 from pathlib import Path
 
 import pandas as pd
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
-from ceteris.plans.catalog import sql_statements
+from ceteris.plans.catalog import all_jobs, sql_statements
 from tests.support.dirty import write_dirty_copy
-from tests.support.tables import read_pandas, run_sql
+from tests.support.tables import physical_plan, read_pandas, run_sql
 
 
-@dataclass(frozen=True)
 class Tables:
-    """A folder of input tables, with everything about it as pandas frames."""
+    """A folder of input tables. Jobs on it mostly wait for Spark, so they run ahead, a few at a time."""
 
-    spark: SparkSession
-    folder: str
+    def __init__(self, spark: SparkSession, folder: Path):
+        self.spark, self.folder, self.jobs = spark, str(folder), all_jobs()
+        self.pool = ThreadPoolExecutor(4)
+        self.started = {name: self.pool.submit(self._compute, name) for name in self.jobs}
+
+    def close(self) -> None:
+        self.pool.shutdown(cancel_futures=True)
 
     def read(self, name: str) -> pd.DataFrame:
         return read_pandas(self.folder, name)
 
-    def stated(self, name: str) -> pd.DataFrame:
-        return run_sql(self.folder, sql_statements()[name]).to_pandas()
+    def stated(self, name: str) -> pa.Table:
+        return run_sql(self.folder, sql_statements()[name])
+
+    def outcome(self, name: str) -> tuple[pa.Table, str]:
+        """A job's result and its physical plan."""
+        future = self.started[name]
+        return self._compute(name) if future.cancel() else future.result()
 
     def run(self, job: Callable) -> pd.DataFrame:
-        return job(self.spark, self.folder).toArrow().to_pandas()
+        return self.outcome(job.__name__)[0].to_pandas()
 
+    def _compute(self, name: str) -> tuple[pa.Table, str]:
+        result = self.jobs[name](self.spark, self.folder)
+        return result.toArrow(), physical_plan(result)
 
-@pytest.fixture(scope="session")
-def tables(spark, data_root, tmp_path_factory) -> Tables:
+
+@pytest.fixture(scope="package")
+def tables(spark, data_root, tmp_path_factory) -> Iterator[Tables]:
     folder = tmp_path_factory.mktemp("dirty")
     write_dirty_copy(f"{data_root}/sf0.01", folder)
-    return Tables(spark, str(folder))
+    with closing(Tables(spark, folder)) as dirty:
+        yield dirty
 
 
-@pytest.fixture(scope="session")
-def empty_tables(small_tables, tmp_path_factory) -> str:
+@pytest.fixture(scope="module")
+def empty_tables(spark, small_tables, tmp_path_factory) -> Iterator[Tables]:
     folder = tmp_path_factory.mktemp("empty")
     for path in Path(small_tables).glob("*.parquet"):
-        pq.write_table(pq.read_schema(path).empty_table(), folder / path.name)
-    return str(folder)
-
-
-@pytest.fixture(scope="module")
-def ahead(request) -> Iterator[Callable[[Callable], dict[str, Future]]]:
-    """Starts a function for the ``name`` of every selected test in the module, a few at a time."""
-    cases = [item.callspec for item in request.session.items if item.module is request.module]
-    with ThreadPoolExecutor(4) as pool:
-        yield lambda run: {case.params["name"]: pool.submit(run, case.params["name"]) for case in cases}
-        pool.shutdown(cancel_futures=True)
+        pq.write_table(pq.read_table(path).slice(0, 0), folder / path.name)
+    with closing(Tables(spark, folder)) as empty:
+        yield empty

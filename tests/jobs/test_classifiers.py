@@ -33,7 +33,7 @@ def logit_accuracy(people: pd.DataFrame) -> float:
     ],
 )
 def test_classifier_scores_every_test_row_well(tables, algorithm, job):
-    people = tables.stated("census_recode").sort_values("person_id")
+    people = tables.stated("census_recode").to_pandas().sort_values("person_id")
     result = tables.run(job).sort_values("person_id")
     assert np.array_equal(result[["person_id", "label"]], people[people.is_test][["person_id", "label"]])
     assert result.notna().all(axis=None)
@@ -47,7 +47,7 @@ def test_classifier_scores_every_test_row_well(tables, algorithm, job):
 
 
 def test_leaderboard(tables):
-    people = tables.stated("census_recode")
+    people = tables.stated("census_recode").to_pandas()
     result = tables.run(classifiers.income_classifier_leaderboard).set_index("algorithm")
     assert result.n_settings.to_dict() == {"logit": 50, "tree": 100, "nnet": 100, "knn": 30, "svm": 36}
     assert set(result.n_test) == {people.is_test.sum()} and set(result.n_train) == {(~people.is_test).sum()}
@@ -57,14 +57,14 @@ def test_leaderboard(tables):
 
 
 def test_logit_curve_falls_to_the_majority_rule(tables):
-    training = tables.stated("census_recode").query("not is_test")
+    training = tables.stated("census_recode").to_pandas().query("not is_test")
     curve = tables.run(classifiers.income_logit_cv_curve).set_index("penalty")
     assert len(curve) == 50 and list(curve.cv_accuracy[curve.is_best]) == [curve.cv_accuracy.max()]
     assert curve.cv_accuracy[1.0] == pytest.approx(1 - training.groupby("fold").label.mean().mean())
 
 
 def test_tree_ensembles_as_classifiers(tables):
-    people = tables.stated("census_recode")
+    people = tables.stated("census_recode").to_pandas()
     result = tables.run(classifiers.income_tree_ensembles).set_index("model")
     assert set(result.index) == {"tree", "bagged", "forest", "boosted", "blend"}
     assert set(result.tp + result.fp + result.fn + result.tn) == {people.is_test.sum()}

@@ -1,19 +1,13 @@
 """On empty tables a job returns typed columns and, at most, its fixed rows."""
 
+import pyarrow as pa
 import pytest
 
 from ceteris.plans.catalog import all_jobs
 
-JOBS = all_jobs()
 
-
-@pytest.fixture(scope="module")
-def outcomes(spark, empty_tables, ahead):
-    return ahead(lambda name: JOBS[name](spark, empty_tables).toArrow())
-
-
-@pytest.mark.parametrize("name", JOBS)
-def test_job_survives_empty_tables(outcomes, name):
-    result = outcomes[name].result()
+@pytest.mark.parametrize("name", all_jobs())
+def test_job_survives_empty_tables(empty_tables, name):
+    result, _ = empty_tables.outcome(name)
     assert result.num_rows <= 25
-    assert "null" not in result.schema.types
+    assert pa.null() not in result.schema.types

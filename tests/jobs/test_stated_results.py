@@ -2,25 +2,14 @@
 
 import pytest
 
-from ceteris.plans.catalog import all_jobs, sql_statements
-from tests.support.tables import assert_same_table, physical_plan, run_sql
+from ceteris.plans.catalog import sql_statements
+from tests.support.tables import assert_same_table
 
-JOBS, STATEMENTS = all_jobs(), sql_statements()
 
-
-@pytest.fixture(scope="module")
-def outcomes(spark, tables, ahead):
-    def run(name):
-        result = JOBS[name](spark, tables.folder)
-        return result.toArrow(), physical_plan(result)
-
-    return ahead(run)
-
-
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_job_equals_its_statement(tables, outcomes, name):
-    expected = run_sql(tables.folder, STATEMENTS[name])
-    actual, plan = outcomes[name].result()
+@pytest.mark.parametrize("name", sql_statements())
+def test_job_equals_its_statement(tables, name):
+    expected = tables.stated(name)
+    actual, plan = tables.outcome(name)
     assert expected.num_rows > 0
     assert_same_table(actual, expected)
     assert not any(node in plan for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"))

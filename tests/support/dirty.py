@@ -23,10 +23,11 @@ NEVER_NULL = {
     "tracts": ["tract_id"],
     "downloads": ["fetch_id", "kind", "url", "fetched_at"],
     "documents": ["doc_id"],
+    "pages": ["page_id"],
     "orders": ["o_orderkey"],
     "part": ["p_partkey"],
 }
-UNIQUE_FIRST_COLUMN = {"workers", "census", "tracts", "downloads", "documents", "orders", "part"}
+UNIQUE_FIRST_COLUMN = {"workers", "census", "tracts", "downloads", "documents", "pages", "orders", "part"}
 # One null can cost the study two firm-years, and its yearly fits need 50 firms.
 NULL_SHARES = dict.fromkeys(["fundamentals", "stock_months", "security_names"], 0.002)
 HOT_COLUMNS = {

@@ -112,5 +112,5 @@ def test_the_command_line_runs_a_job_and_reports_failure(spark, small_tables, tm
 
 
 def test_every_job_is_documented():
-    listed = (Path(__file__).parents[2] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    listed = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
     assert [name for name in all_jobs() if f"`{name}`" not in listed] == []
