@@ -20,6 +20,7 @@ from ceteris.models.moments import Moments
 from ceteris.models.rows import NumericRows
 from ceteris.operators.ordering import running_total
 from ceteris.operators.panel import Panel
+from ceteris.workspace import checkpoint
 
 SWITCH = "switch"
 # Periods discounted below this weight cannot change a double.
@@ -78,7 +79,7 @@ def _histories(df: DataFrame, panel: Panel, values: list[Expression], discount:
         .groupBy(panel.entity, "_segment")
         .agg(F.expr(f"sort_array(collect_list(struct(_later, {period} AS period))) AS run"))
     )
-    return NumericRows.of_runs(runs, F.col("run.period"), _FIRST_TERM + len(values) - 2)
+    return NumericRows.of_runs(checkpoint(runs.select("run.period")), F.col("period"), _FIRST_TERM + len(values) - 2)
 
 
 def _sums(block: np.ndarray, parameters: np.ndarray, whitening: Whitening, discount: float) -> tuple:

@@ -10,7 +10,7 @@ Both tables have a unique bigint ``id`` and a ``point``, an array of finite doub
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ceteris.frames import local_frame
@@ -63,11 +63,11 @@ def neighbour_candidates(
     """Unranked neighbours that include each query's ``wanted`` nearest: a number, or SQL over the query."""
     queries = queries.selectExpr("id", "point", f"bigint({wanted}) AS wanted")
     most = wanted if isinstance(wanted, int) else queries.agg(F.max("wanted")).first()[0] or 1
-    thinned, size = _first_copies(corpus, most), Observation()
-    corpus = checkpoint(thinned.observe(size, F.expr("count(*) AS n"), F.expr("max(size(point)) AS width")))
-    if not size.get["n"]:
+    corpus = checkpoint(_first_copies(corpus, most))
+    n, width = corpus.selectExpr("count(*)", "max(size(point))").first()
+    if not n:
         return local_frame(corpus.sparkSession, [], _FOUND)
-    layout = Layout.of(corpus, size.get["n"], size.get["width"], most, recall, seed)
+    layout = Layout.of(corpus, n, width, most, recall, seed)
     shards = layout.place(corpus)
     bounded = checkpoint(layout.meet(layout.place(queries), shards, bound_queries, _BOUNDED))
     routed = layout.route(bounded, closeness)

@@ -1,7 +1,6 @@
 """The earnings-timeliness study as restartable stages, and a job for each of its datasets."""
 
 import functools
-import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,8 +12,6 @@ from ceteris.plans.market import timeliness
 from ceteris.sources.outputs import OutputFolder
 from ceteris.sources.tables import TableSource, open_source
 
-log = logging.getLogger(__name__)
-
 FIRST_YEAR, FIRST_LATE_YEAR, LAST_YEAR = 2015, 2020, 2025
 
 # Each extract's identifier and date column.
@@ -79,10 +76,8 @@ class Study:
 
     def link(self) -> DataFrame:
         tables = map(self._extract, ["fundamentals", "firm_links", "security_names"])
-        linked = self.clean.save("firm_years_linked", timeliness.link_firm_years(*tables))
-        if log.isEnabledFor(logging.INFO):
-            log.info("%d firm-years of %d firms", *linked.selectExpr("count(*)", "count(DISTINCT gvkey)").first())
-        return linked
+        linked = timeliness.link_firm_years(*tables)
+        return self.clean.save("firm_years_linked", linked, ["count(DISTINCT gvkey) AS firms"])
 
     def compound(self) -> DataFrame:
         returns = timeliness.add_annual_returns(self.clean.table("firm_years_linked"), self._extract("stock_months"))
@@ -90,7 +85,7 @@ class Study:
 
     def build_panel(self) -> DataFrame:
         panel = timeliness.build_panel(self.clean.table("fiscal_year_returns"), *self.years)
-        return self.clean.save("earnings_return_panel", panel, {"first_year": "min(fyear)", "last_year": "max(fyear)"})
+        return self.clean.save("earnings_return_panel", panel, ["min(fyear) AS first_year", "max(fyear) AS last_year"])
 
     def describe(self) -> None:
         concurrently(self.spark, [self.save_descriptives, self.save_bad_news_shares])

@@ -3,8 +3,7 @@
 import logging
 from collections.abc import Callable, Iterable, Mapping
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from ceteris.frames import cached, local_frame
 from ceteris.sources.documents import Parsed
@@ -37,15 +36,14 @@ class OutputFolder:
         """A dataset that this run or an earlier one saved."""
         return self._saved[name] if name in self._saved else read_table(self.spark, self.root, name)
 
-    def save(self, name: str, df: DataFrame, report: Mapping[str, str] | None = None) -> DataFrame:
-        """Write ``df`` as Parquet and return it as read back.
-
-        The row count and the SQL aggregates in ``report`` are measured during the write and logged.
-        """
+    def save(self, name: str, df: DataFrame, report: Iterable[str] = ()) -> DataFrame:
+        """Write ``df`` as Parquet and return it as read back. Logs its size and the SQL aggregates in ``report``."""
         path = self.path(f"{name}.parquet")
-        log.info("saved %s: %s", path, _write_observed(df, path, report or {}))
-        self._saved[name] = self.spark.read.schema(df.schema).parquet(path)
-        return self._saved[name]
+        _tidy(df).write.parquet(path, "overwrite")
+        saved = self._saved[name] = self.spark.read.schema(df.schema).parquet(path)
+        if log.isEnabledFor(logging.INFO):
+            log.info("saved %s: %s", path, saved.selectExpr("count(*) AS rows", *report).first().asDict())
+        return saved
 
     def save_csv(self, name: str, df: DataFrame) -> None:
         write_csv(_tidy(df), self.path(f"{name}.csv"), "overwrite")
@@ -65,9 +63,8 @@ class OutputFolder:
 
     def set_aside(self, name: str, rejected: DataFrame) -> None:
         """Keep unusable input under ``<name>_rejected``, with a warning if there is any."""
-        path = self.path(f"{name}_rejected.parquet")
-        if count := _write_observed(rejected, path, {})["rows"]:
-            log.warning("%s: %d inputs set aside in %s", name, count, path)
+        if count := self.save(f"{name}_rejected", rejected).count():
+            log.warning("%d inputs set aside in %s", count, self.path(f"{name}_rejected.parquet"))
 
     def save_parsed(
         self, name: str, parsed: Parsed, shape: Callable[[DataFrame], DataFrame] = lambda rows: rows
@@ -78,13 +75,6 @@ class OutputFolder:
             return self.save(name, shape(parsed.accepted))
 
 
-def _write_observed(df: DataFrame, path: str, figures: Mapping[str, str]) -> dict:
-    observation = Observation()
-    measures = [F.expr(f"{figure} AS {name}") for name, figure in {"rows": "count(*)", **figures}.items()]
-    _tidy(df).observe(observation, *measures).write.parquet(path, "overwrite")
-    return observation.get
-
-
 def _tidy(df: DataFrame) -> DataFrame:
     """A table of literal rows, such as a model's coefficients, goes into one file in its own order."""
     return df.coalesce(1) if df.isLocal() else df
