@@ -1,6 +1,6 @@
 """Moving small results between Python and Spark, and giving jobs enough parallelism."""
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any, TypeVar
@@ -13,6 +13,9 @@ from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
+# A training table gets a partition per thousand rows up to this many, and beyond that one per half million.
+SMALL_TABLE_PARTITIONS = 8
+
 
 def local_frame(spark: SparkSession, records: Iterable[Mapping[str, Any]], schema: str | StructType) -> DataFrame:
     """A table of literal records. Fields outside ``schema`` are ignored and absent ones are null."""
@@ -35,6 +38,13 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan
 
 
+def in_fixed_order(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Partitions and an order that depend on the rows alone, so that training repeats on any cluster."""
+    n = df.count()
+    partitions = max(min(SMALL_TABLE_PARTITIONS, n // 1_000), n // 500_000, 1)
+    return df.repartition(partitions, *keys).sortWithinPartitions(*keys)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` in executor storage for the length of a ``with`` block."""

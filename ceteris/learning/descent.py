@@ -1,43 +1,64 @@
 """Limited-memory BFGS steps for many models that share each pass over the data."""
 
+import logging
 from collections import deque
 from collections.abc import Callable
+from typing import NamedTuple
 
 import numpy as np
 
+log = logging.getLogger(__name__)
+
 MEMORY = 10
+MAX_PASSES = 500
+# A model has converged when this many of its steps in a row together gain less than the tolerance.
+PATIENCE = 3
+
+
+class Descent(NamedTuple):
+    """Where the models ended, and which of them met the tolerance."""
+
+    position: np.ndarray
+    converged: np.ndarray
 
 
 def descend_together(
-    evaluate: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]],
+    evaluate: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]],
     start: np.ndarray,
+    tolerance: float,
     max_passes: int,
-    tolerance: float = 1e-4,
-) -> np.ndarray:
-    """Minimise one loss per row of ``start``; ``evaluate`` gives all losses and gradients in one pass.
+) -> Descent:
+    """Minimise one loss per row of ``start``, each until it falls by less than the fraction ``tolerance``.
 
-    A model whose step fails stays put and tries a shorter one in the next pass, so none waits for the line
-    search of another. It ends when no model expects to gain more than the fraction ``tolerance``.
+    ``evaluate(positions, running)`` gives losses and gradients in one pass, and may skip the models that are
+    not ``running``. A model whose step fails stays put and tries a shorter one in the next pass, so none waits
+    for the line search of another. Models still running after ``max_passes`` are reported in a warning.
     """
-    position, (loss, gradient) = start, evaluate(start)
-    length, curvature = np.ones_like(loss), np.ones_like(loss)
+    running = np.ones(start.shape[:-1], bool)
+    position, (loss, gradient) = start, evaluate(start, running)
+    length, curvature, negligible = np.ones_like(loss), np.ones_like(loss), tolerance * loss
+    gains = np.full((PATIENCE, *loss.shape), np.inf)
     history: deque[tuple] = deque(maxlen=MEMORY)
-    for _ in range(max_passes - 1):
+    for passes in range(1, max_passes + 1):
         direction = _direction(gradient, history, curvature)
         slope = np.vecdot(direction, gradient)
-        if (-slope <= tolerance * loss).all():
+        running &= (gains.sum(axis=0) > tolerance * loss) & (loss > negligible) & (-slope * length > 1e-7 * loss)
+        if passes == max_passes or not running.any():
             break
         move = length[..., None] * direction
-        new_loss, new_gradient = evaluate(position + move)
-        better = new_loss <= loss + 1e-4 * length * slope
+        new_loss, new_gradient = evaluate(position + move, running)
+        better = running & (new_loss <= loss + 1e-4 * length * slope)
         move, change = (np.where(better[..., None], step, 0) for step in (move, new_gradient - gradient))
         bend = np.vecdot(move, change)
         informative = bend > 1e-14
         history.append((move, change, np.divide(1, bend, out=np.zeros_like(bend), where=informative)))
         np.divide(bend, np.vecdot(change, change), out=curvature, where=informative)
+        gains = np.where(better, np.stack([*gains[1:], loss - new_loss]), gains)
         position, gradient, loss = position + move, gradient + change, np.where(better, new_loss, loss)
         length = np.where(better, 1.0, length / 4)
-    return position
+    if running.any():
+        log.warning("%d of %d models were still improving after %d passes", running.sum(), running.size, max_passes)
+    return Descent(position, ~running)
 
 
 def _direction(gradient: np.ndarray, history: deque, curvature: np.ndarray) -> np.ndarray:

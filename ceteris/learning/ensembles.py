@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame
 
 from ceteris.expressions import literal
 from ceteris.features.base import Derive
-from ceteris.frames import cached, concurrently, spread
+from ceteris.frames import cached, concurrently, in_fixed_order
 from ceteris.models.estimates import NoFit
 
+BINS = 128
 ENSEMBLES = ["bagged_pred", "forest_pred", "boosted_pred"]
 PREDICTIONS = ["tree_pred", *ENSEMBLES, "blend_pred"]
 
@@ -25,13 +26,15 @@ def fit_tree_ensembles(
     trees: int = 12,
     boosting_depth: int = 4,
     boosting_rate: float = 0.4,
+    bins: int = BINS,
     seed: int = 100,
 ) -> PipelineModel:
     """A model that adds the ``PREDICTIONS``, of which the last is the mean of the three ensembles.
 
-    For a 0/1 outcome these estimate the probability of a 1.
+    For a 0/1 outcome these estimate the probability of a 1. MLlib tries only the edges of ``bins`` quantile
+    bins per feature as thresholds; :mod:`ceteris.learning.tree` has a single tree that tries all.
     """
-    shared = {"labelCol": outcome, "minInstancesPerNode": 5, "seed": seed}
+    shared = {"labelCol": outcome, "minInstancesPerNode": 5, "maxBins": bins, "seed": seed}
     averaged = shared | {"maxDepth": depth, "numTrees": trees}
     learners = [
         DecisionTreeRegressor(predictionCol="tree_pred", maxDepth=depth, **shared),
@@ -43,7 +46,7 @@ def fit_tree_ensembles(
         ),
     ]
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    rows = spread(df.select(outcome, *features).dropna())
+    rows = in_fixed_order(df.select(outcome, *features).dropna(), [outcome, *features])
     with cached(assembler.transform(rows).select(outcome, "features")) as training:
         if not training.count():
             raise NoFit("there are no complete rows")

@@ -9,26 +9,28 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from ceteris.learning.descent import descend_together
+from ceteris.learning.descent import MAX_PASSES, descend_together
 from ceteris.learning.sketch import distinct_sample
 from ceteris.learning.tuning import Fit, Folds, Tuned, grid_of
 from ceteris.models.rows import NumericRows, with_ones
 from ceteris.neighbours.cells import squared_distances
 
-TOLERANCE = 1e-3
+LANDMARKS = 160
 
 
 def tune_kernel_svm(
     folds: Folds,
     costs: Sequence[float],
     sigmas: Sequence[float],
-    landmarks: int = 160,
-    passes: int = 15,
+    landmarks: int = LANDMARKS,
+    tolerance: float = 1e-3,
+    max_passes: int = MAX_PASSES,
     seed: int = 100,
 ) -> Tuned:
     """Minimise |w|²/2 + ``margin_cost`` * summed squared hinge loss under exp(-``rbf_sigma`` * distance²).
 
-    Scores the decision value as ``score``.
+    Scores the decision value as ``score``. More ``landmarks`` follow the kernel more closely. Each machine trains
+    until its loss falls by less than the fraction ``tolerance``.
     """
     basis = _KernelBasis.drawn(folds, sigmas, landmarks, seed)
     # Each loss is divided by cost * n, and minimised in coordinates in which its least-squares version is
@@ -38,19 +40,20 @@ def tune_kernel_svm(
     grams = basis.sum_over(folds.rows, lambda kernel, signs, model: _gram(kernel)) / sizes
     rounding = _inverse_roots(norms + 2 * grams[:, :, None])
 
-    def evaluate(position: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def evaluate(position: np.ndarray, _running: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         weights = _times(rounding.mT, position)
         sums = basis.sum_over(folds.rows, lambda kernel, signs, model: _hinge(kernel, signs, weights[model])) / sizes
         pull = _times(norms, weights)
         return sums[..., 0] + np.vecdot(weights, pull) / 2, _times(rounding, sums[..., 1:] + pull)
 
-    trained = _times(rounding.mT, descend_together(evaluate, np.zeros(rounding.shape[:-1]), passes, TOLERANCE))
+    descent = descend_together(evaluate, np.zeros(rounding.shape[:-1]), tolerance, max_passes)
+    trained = _times(rounding.mT, descent.position)
 
     def score(features: np.ndarray, fit_no: int, settings: slice) -> np.ndarray:
         kernels = basis.kernels(basis.fits[fit_no].standardize(features), fit_no)
         return np.hstack([kernel @ weights.T for kernel, weights in zip(kernels, trained[fit_no])])[:, settings]
 
-    return folds.tuned(grid_of(rbf_sigma=sigmas, margin_cost=costs), score, "score", 0.0)
+    return folds.tuned(grid_of(rbf_sigma=sigmas, margin_cost=costs), score, "score", 0.0, descent.converged)
 
 
 @dataclass(frozen=True)

@@ -85,7 +85,12 @@ def kmeans_path(
     with NumericRows.of(df, terms.values()).cached() as rows:
         sketch = Sketch.of(rows, seed)
         found = _converge(rows, terms, [_best_start(sketch, k, random) for k in ks], tolerance)
-    return {k: min(found[: no + 1], key=lambda fit: fit.spreads.sum()) for no, k in enumerate(ks)}
+        for no, k in enumerate(ks[1:], 1):
+            if found[no].spreads.sum() > found[no - 1].spreads.sum():
+                # Repeated centres start as empty clusters, which then split the widest of the smaller fit.
+                start = np.resize(found[no - 1].centres, (k, rows.width))
+                (found[no],) = _converge(rows, terms, [start], tolerance)
+    return dict(zip(ks, found))
 
 
 def _best_start(sketch: Sketch, k: int, random: np.random.Generator) -> np.ndarray:
@@ -106,18 +111,20 @@ def _best_start(sketch: Sketch, k: int, random: np.random.Generator) -> np.ndarr
 def _converge(rows: NumericRows, terms: dict, starts: list[np.ndarray], tolerance: float) -> list[Clustering]:
     """Lloyd's iteration on all rows. A pass also counts the rows that the last update moved."""
     found: dict[int, Clustering] = {}
+    may_stop = [False] * len(starts)
     running = {no: (start, start) for no, start in enumerate(starts)}
     for _ in range(MAX_PASSES):
         steps = list(running.values())
         sums = rows.reduce(lambda block, steps=steps: [_lloyd_sums(block, *step) for step in steps])
         for (no, (_, sites)), (moved, sizes, totals) in zip(list(running.items()), sums):
-            if no in found and moved <= tolerance * sizes.sum():
+            if may_stop[no] and moved <= tolerance * sizes.sum():
                 del running[no]
                 continue
             shifts = totals[:, :-1] / np.maximum(sizes, 1)[:, None]
             spreads = np.maximum(totals[:, -1] - sizes * np.vecdot(shifts, shifts), 0)
             found[no] = Clustering.numbered(terms, np.square, sites, sites + shifts, sizes, spreads)
-            running[no] = sites, sites + shifts
+            running[no] = sites, _reseeded(sites + shifts, sizes, spreads * (spreads > 1e-9 * totals[:, -1]))
+            may_stop[no] = np.array_equal(running[no][1], sites + shifts)
         if not running:
             break
     else:
@@ -125,6 +132,16 @@ def _converge(rows: NumericRows, terms: dict, starts: list[np.ndarray], toleranc
     return [found[no] for no in range(len(starts))]
 
 
+def _reseeded(centres: np.ndarray, sizes: np.ndarray, spreads: np.ndarray) -> np.ndarray:
+    """Give an empty cluster, if there is one, half of the widest cluster whose rows are not all equal."""
+    if sizes.all() or not spreads.any():
+        return centres
+    widest, direction = spreads.argmax(), np.random.default_rng(sizes).normal(size=centres.shape[1])
+    nudge = 1e-3 * np.sqrt(spreads[widest] / sizes[widest]) * direction
+    centres[[sizes.argmin(), widest]] = centres[widest] + [nudge, -nudge]
+    return centres
+
+
 def _lloyd_sums(block: np.ndarray, before: np.ndarray, sites: np.ndarray) -> tuple:
     labels = nearest_site(block, sites, np.square)
     offsets = block - sites[labels]

@@ -1,5 +1,6 @@
 """The L1-penalised logit over a whole grid of penalties, by proximal Newton steps."""
 
+import logging
 from collections.abc import Sequence
 
 import numpy as np
@@ -10,7 +11,9 @@ from ceteris.models.likelihood import weighted_gram
 from ceteris.models.penalized import minimize_l1
 from ceteris.models.rows import with_ones
 
-MAX_PASSES = 30
+log = logging.getLogger(__name__)
+
+MAX_PASSES = 100
 TOLERANCE = 1e-7
 
 
@@ -31,14 +34,17 @@ def tune_logit_lasso(folds: Folds, penalties: Sequence[float]) -> Tuned:
             neighbour = proposed[model[0], max(model[1] - 1, 0)]
             proposed[model] = minimize_l1(hessian[model], pull, weights[model[1]], neighbour)
         step = proposed - accepted
-        if np.einsum("fsi,fsij,fsj->fs", step, hessian, step).max() < TOLERANCE:
+        converged = np.einsum("fsi,fsij,fsj->fs", step, hessian, step) < TOLERANCE
+        if converged.all():
             accepted = proposed
             break
+    else:
+        log.warning("%d of %d logits had not converged after %d passes", np.sum(~converged), converged.size, MAX_PASSES)
 
     def probability(features: np.ndarray, fit_no: int, settings: slice) -> np.ndarray:
         return logistic(with_ones(fits[fit_no].standardize(features)) @ accepted[fit_no, settings].T)
 
-    return folds.tuned(grid_of(penalty=penalties), probability, "probability", 0.5)
+    return folds.tuned(grid_of(penalty=penalties), probability, "probability", 0.5, converged)
 
 
 def _derivatives(folds: Folds, fits: list[Fit], coefficients: np.ndarray) -> list[np.ndarray]:

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 import numpy as np
 
-from ceteris.learning.descent import descend_together
+from ceteris.learning.descent import MAX_PASSES, descend_together
 from ceteris.learning.tuning import Folds, Tuned, grid_of
 from ceteris.models.distributions import logistic
 from ceteris.models.rows import with_ones
@@ -18,9 +18,17 @@ CHUNK_ROWS = 192
 
 
 def tune_network(
-    folds: Folds, hidden_units: Sequence[int], penalties: Sequence[float], passes: int = 25, seed: int = 100
+    folds: Folds,
+    hidden_units: Sequence[int],
+    penalties: Sequence[float],
+    tolerance: float = 1e-3,
+    max_passes: int = MAX_PASSES,
+    seed: int = 100,
 ) -> Tuned:
-    """Minimise summed log loss plus ``penalty`` times the squared weights; scores ``probability``."""
+    """Minimise summed log loss plus ``penalty`` times the squared weights; scores ``probability``.
+
+    Each network trains until its loss falls by less than the fraction ``tolerance``, and then costs nothing more.
+    """
     grid, fits = grid_of(hidden_units=hidden_units, penalty=penalties), folds.fits()
     # A network is a matrix with a row per hidden unit: its output weight, bias and input weights.
     # A last row holds the unpenalised output bias. Smaller networks leave rows at zero.
@@ -29,24 +37,27 @@ def tune_network(
     decay = 4 * np.outer([1 / fit.n for fit in fits], [setting["penalty"] for setting in grid])
     decay = decay[..., None] * np.repeat(in_use, shape[-1], axis=1)
 
-    def evaluate(flat: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        models = list(zip(fits, flat.reshape(shape).astype(np.float32)))
+    def evaluate(flat: np.ndarray, running: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        networks = flat.reshape(shape).astype(np.float32)
+        models = [(fit, own[wanted], in_use[wanted]) for fit, own, wanted in zip(fits, networks, running) if wanted.any()]
         sums = folds.rows.reduce(
-            lambda block: [_loss_and_gradient(*fit.training(block), own, in_use, fit.n) for fit, own in models]
+            lambda block: [_loss_and_gradient(*fit.training(block), own, used, fit.n) for fit, own, used in models]
         )
-        loss, gradient = map(np.array, zip(*sums))
+        loss, gradient = np.zeros(running.shape), np.zeros(shape)
+        loss[running], gradient[running] = map(np.concatenate, zip(*sums))
         return loss + np.vecdot(decay * flat, flat), gradient.reshape(flat.shape) + 2 * decay * flat
 
     start = np.random.default_rng(seed).normal(scale=0.5, size=shape[1:]) * in_use[..., None]
     start[..., 1:] /= np.sqrt(shape[-1])
-    trained = descend_together(evaluate, np.broadcast_to(start, shape).reshape(decay.shape), passes).reshape(shape)
+    descent = descend_together(evaluate, np.broadcast_to(start, shape).reshape(decay.shape), tolerance, max_passes)
+    trained = descent.position.reshape(shape)
 
     def probability(features: np.ndarray, fit_no: int, settings: slice) -> np.ndarray:
         networks, used = trained[fit_no, settings], in_use[settings]
         hidden = np.tanh(networks[used][:, 1:] @ with_ones(fits[fit_no].standardize(features)).T)
         return logistic(_log_odds(hidden, networks, used)).T
 
-    return folds.tuned(grid, probability, "probability", 0.5)
+    return folds.tuned(grid, probability, "probability", 0.5, descent.converged)
 
 
 def _log_odds(hidden: np.ndarray, networks: np.ndarray, in_use: np.ndarray) -> np.ndarray:

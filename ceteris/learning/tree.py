@@ -1,119 +1,284 @@
-"""A classification tree, tuned without growing it more than once per fold.
+"""Classification trees with exact splits and cost-complexity pruning (Breiman et al., 1984).
 
-The best split of a node does not depend on the limits that stop growth. So one tree per fold is grown
-under the loosest limits, a level per pass from histograms, and each setting is a pruning of it.
+Every threshold and every subset of levels is considered (see :mod:`ceteris.learning.tree_splits`), and the
+trees of all folds grow in the same passes. The best split of a node does not depend on the limits that
+stop growth, so each setting of a grid is a pruning of the one tree grown under the loosest limits.
+
+Pruning removes any split of a node with no more errors than a leaf costs. Such nodes are not searched,
+which leaves at most 1 / ``cost_complexity`` open nodes per tree, however many rows there are.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import math
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, field
+from fractions import Fraction
+from typing import Any
 
 import numpy as np
+from pyspark.sql import DataFrame
+
+from ceteris.expressions import as_terms
+from ceteris.features.dummies import dummy_terms, factor_levels
+from ceteris.learning.tree_splits import Bins, Probes, gini_gain, merge_bins
+from ceteris.learning.tuning import NO_FOLD, Folds, Setting, Tuned, grid_of
+from ceteris.models.estimates import NoFit
+from ceteris.models.rows import NumericRows
+
+# Gains that agree to this fraction are compared again in whole numbers.
+_NEARLY = 1 - 1e-7
+
+
+@dataclass(frozen=True)
+class _Predictors:
+    """The numbers, then the factors, whose levels are coded from 1 in sorted order; 0 is an unseen level."""
+
+    numbers: Sequence[str]
+    levels: dict[str, list[str]]
+
+    @property
+    def names(self) -> list[str]:
+        return [*self.numbers, *self.levels]
+
+    @property
+    def most_levels(self) -> int:
+        return max(map(len, self.levels.values()), default=0)
+
+    def coded(self, block: np.ndarray) -> np.ndarray:
+        """A block that ends in a dummy per level, with one column of codes per factor instead."""
+        edges = block.shape[1] - np.cumsum([0, *map(len, reversed(self.levels.values()))])[::-1]
+        codes = [block[:, start:stop] @ np.arange(1, stop - start + 1) for start, stop in zip(edges, edges[1:])]
+        return np.column_stack([block[:, : edges[0]], *codes])
+
+
+@dataclass(frozen=True, order=True)
+class _Split:
+    """Better splits sort first. ``sides`` holds the codes of a factor's left and right levels."""
 
-from ceteris.features.scaling import quantile_bin_tops
-from ceteris.learning.tuning import Folds, Setting, Tuned, grid_of
-from ceteris.neighbours.cells import Cells
+    loss: Fraction
+    variable: str
+    rule: float | str
+    left_rows: int = field(compare=False)
+    left_ones: int = field(compare=False)
+    sides: tuple[list[int], list[int]] | None = field(default=None, compare=False)
 
 
 @dataclass
 class _Node:
+    """Once its split is final, a node's children are ``child`` (left) and ``child + 1``."""
+
+    root: int
     depth: int
-    counts: np.ndarray | None = None
-    feature: int = 0
-    threshold: float = 0.0
-    child: int = 0
+    rows: int
+    ones: int
     gain: float = 0.0
+    split: _Split | None = None
+    child: int = 0
 
-    def splits_under(self, tree_depth: int, min_n: int, cost_complexity: float) -> bool:
-        return self.depth < tree_depth and self.counts.sum() >= min_n and self.gain >= max(cost_complexity, 1e-12)
+    @property
+    def errors(self) -> int:
+        return min(self.ones, self.rows - self.ones)
 
 
-def tune_tree(
-    folds: Folds, depths: Sequence[int], min_sizes: Sequence[int], complexities: Sequence[float], bins: int = 256
-) -> Tuned:
+def tree_rules(
+    df: DataFrame,
+    label: str,
+    numbers: Sequence[str],
+    factors: Sequence[str],
+    tree_depth: int = 20,
+    min_n: int = 10,
+    cost_complexity: float = 0.001,
+) -> list[dict[str, Any]]:
+    """Grow and prune one tree on complete rows with a 0/1 ``label``, and describe each of its nodes.
+
+    Node 1 is the root, and node i has the children 2i (left) and 2i + 1. Values below ``threshold``, a midpoint,
+    and the ``left_levels``, which hold the node's first level, go left. Equal gains go to the first ``variable``
+    by name, then to the smallest threshold or list of levels.
+    """
+    limits = {"tree_depth": tree_depth, "min_n": min_n, "cost_complexity": cost_complexity}
+    predictors = _Predictors(numbers, factor_levels(df, factors))
+    terms = as_terms(numbers) | dummy_terms(predictors.levels, drop_first=False)
+    with _coded(NumericRows.of(df, ["0", label, *terms.values()]), predictors).cached() as rows:
+        nodes = _Growth(rows, predictors, [NO_FOLD], limits).finish()
+    return list(_described(nodes, _kept_splits(nodes, [limits])[:, 0], 0, 1))
+
+
+def tune_tree(folds: Folds, depths: Sequence[int], min_sizes: Sequence[int], complexities: Sequence[float]) -> Tuned:
     """Tune ``tree_depth``, ``min_n`` (fewest rows to split) and ``cost_complexity``; scores ``probability``.
 
-    A split must lower the Gini error by at least ``cost_complexity`` times that of the root. Numbers are
-    split at the edges of ``bins`` quantile bins, and factors one level against the rest.
+    The tree is pruned to the smallest subtree that minimises its misclassified rows plus, for each leaf,
+    ``cost_complexity`` times those of the root. A level that a node has not seen follows most of its rows.
     """
     grid = grid_of(tree_depth=depths, min_n=min_sizes, cost_complexity=complexities)
     loosest = {"tree_depth": max(depths), "min_n": min(min_sizes), "cost_complexity": min(complexities)}
-    tops = quantile_bin_tops(folds.data.frame, folds.data.numbers, bins) if folds.data.numbers else {}
-    edges = [np.array([top for _, top in tops[name]] if name in tops else [0.0, 1.0]) for name in folds.features]
-
-    held_out = [fit.held_out for fit in folds.fits()]
-    trees, open_nodes = [[_Node(0)] for _ in held_out], [[0] for _ in held_out]
-    while any(open_nodes):
-        histograms = _histograms(folds, held_out, [_routes(tree) for tree in trees], open_nodes, edges)
-        open_nodes = [_grow(*level, edges, loosest) for level in zip(trees, open_nodes, histograms)]
-    routes, shares = [_routes(tree) for tree in trees], [_pruned_shares(tree, grid) for tree in trees]
+    predictors, held_out = _Predictors(folds.data.numbers, folds.levels), [fit.held_out for fit in folds.fits()]
+    nodes = _Growth(_coded(folds.rows, predictors), predictors, held_out, loosest).finish()
+    routes, shares = _Routes.of(nodes, predictors), _pruned_shares(nodes, _kept_splits(nodes, grid))
 
     def probability(features: np.ndarray, fit_no: int, settings: slice) -> np.ndarray:
-        return shares[fit_no][routes[fit_no].locate(features), settings]
+        return shares[routes.locate(predictors.coded(features), fit_no), settings]
 
     return folds.tuned(grid, probability, "probability", 0.5)
 
 
-def _routes(tree: list[_Node]) -> Cells:
-    return Cells(*map(np.array, zip(*[(node.feature, node.threshold, node.child) for node in tree])))
-
-
-def _histograms(
-    folds: Folds, held_out: list[int], routes: list[Cells], open_nodes: list[list[int]], edges: list[np.ndarray]
-) -> list[np.ndarray]:
-    """Per tree, the rows by open node, bin (of all features, end to end) and label."""
-    starts = np.cumsum([0, *map(len, edges)])
-
-    def of_block(block: np.ndarray) -> list[np.ndarray]:
-        features = block[:, 2:]
-        bins = np.column_stack([np.searchsorted(own, column) for own, column in zip(edges, features.T)])
-        slots = 2 * (bins + starts[:-1]) + block[:, 1:2].astype(int)
-        histograms = []
-        for fold, route, wanted in zip(held_out, routes, open_nodes):
-            node = route.locate(features)
-            rows = (block[:, 0] != fold) & np.isin(node, wanted)
-            cells = np.searchsorted(wanted, node[rows])[:, None] * 2 * starts[-1] + slots[rows]
-            counts = np.bincount(cells.ravel(), minlength=len(wanted) * 2 * starts[-1])
-            histograms.append(counts.reshape(len(wanted), starts[-1], 2))
-        return histograms
-
-    return folds.rows.reduce(of_block)
-
-
-def _grow(
-    tree: list[_Node], open_nodes: list[int], histograms: np.ndarray, edges: list[np.ndarray], limits: Setting
-) -> list[int]:
-    """Split the open nodes that deserve it, and return the children that might be split in turn."""
-    feature_of, threshold_of = np.repeat(range(len(edges)), list(map(len, edges))), np.concatenate(edges)
-    children = []
-    for node, histogram in zip((tree[no] for no in open_nodes), histograms):
-        node.counts = histogram[: len(edges[0])].sum(axis=0)
-        root_error = _gini_error(tree[0].counts) or 1.0
-        left = np.cumsum(histogram, axis=0) - feature_of[:, None] * node.counts
-        gains = (_gini_error(node.counts) - _gini_error(left) - _gini_error(node.counts - left)) / root_error
-        best = gains.argmax()
-        node.feature, node.threshold, node.gain = feature_of[best], threshold_of[best], gains[best]
-        if node.splits_under(**limits):
-            node.child = len(tree)
-            for counts in (left[best], node.counts - left[best]):
-                # A node's own error is the most that splitting it can gain.
-                tree.append(_Node(node.depth + 1, counts, gain=_gini_error(counts) / root_error))
-                children += [len(tree) - 1] if tree[-1].splits_under(**limits) else []
-    return children
-
-
-def _gini_error(counts: np.ndarray) -> np.ndarray:
-    """The expected number of errors when labels are guessed at their own rates."""
-    return 2.0 * counts[..., 0] * counts[..., 1] / np.maximum(counts.sum(axis=-1), 1)
-
-
-def _pruned_shares(tree: list[_Node], grid: list[Setting]) -> np.ndarray:
+def _coded(rows: NumericRows, predictors: _Predictors) -> NumericRows:
+    read = rows.read
+    return NumericRows(rows.frame, 2 + len(predictors.names), lambda batch: map(predictors.coded, read(batch)))
+
+
+@dataclass(frozen=True)
+class _Routes:
+    """The finished splits as arrays by node. A factor's split has no threshold, but a row of ``goes_right``."""
+
+    child: np.ndarray
+    feature: np.ndarray
+    threshold: np.ndarray
+    goes_right: np.ndarray
+
+    @classmethod
+    def of(cls, nodes: list[_Node], predictors: _Predictors) -> "_Routes":
+        child, names = np.array([node.child for node in nodes]), predictors.names
+        sides = np.zeros((len(nodes), predictors.most_levels + 1), bool)
+        routes = cls(child, np.zeros_like(child), np.full(len(nodes), np.nan), sides)
+        for no in np.flatnonzero(child):
+            split = nodes[no].split
+            routes.feature[no] = names.index(split.variable)
+            if split.sides:
+                sides[no] = 2 * split.left_rows < nodes[no].rows
+                sides[no, split.sides[0]], sides[no, split.sides[1]] = False, True
+            else:
+                routes.threshold[no] = split.rule
+        return routes
+
+    def locate(self, x: np.ndarray, roots: int | np.ndarray) -> np.ndarray:
+        node = np.full(len(x), roots)
+        while len(moving := np.flatnonzero(self.child[node])):
+            at = node[moving]
+            values, by_level = x[moving, self.feature[at]], np.isnan(self.threshold[at])
+            right = (values > self.threshold[at]) | self.goes_right[at, np.where(by_level, values, 0).astype(int)]
+            node[moving] = self.child[at] + right
+        return node
+
+
+class _Growth:
+    """One tree for each fold that is ``held_out``, in one list of nodes that begins with their roots."""
+
+    def __init__(self, rows: NumericRows, predictors: _Predictors, held_out: list[int], limits: Setting):
+        def survey(block: np.ndarray) -> tuple:
+            used = block[:, :1] != held_out
+            counts = np.column_stack([used.sum(axis=0), block[:, 1] @ used]).astype(int)
+            return counts, block[:, 2:].min(axis=0), block[:, 2:].max(axis=0)
+
+        found = rows.reduce(survey, lambda a, b: (a[0] + b[0], np.minimum(a[1], b[1]), np.maximum(a[2], b[2])))
+        if found is None:
+            raise NoFit("there are no complete rows")
+        self.rows, self.predictors, self.held_out, self.limits = rows, predictors, held_out, limits
+        self.ranges = list(zip(found[1], found[2]))
+        self.nodes = [_Node(no, 0, *counts) for no, counts in enumerate(found[0].tolist())]
+
+    def finish(self) -> list[_Node]:
+        waiting = [probe for no in range(len(self.nodes)) for probe in self._first_probes(no)]
+        while waiting:
+            probes = Probes.of(waiting)
+            waiting = self._weigh(probes, self._count(probes))
+            for no in sorted(set(probes.node.tolist()) - {probe[0] for probe in waiting}):
+                waiting += self._divide(self.nodes[no])
+        return self.nodes
+
+    def _first_probes(self, no: int) -> list[tuple]:
+        node = self.nodes[no]
+        leaf_cost = self.limits["cost_complexity"] * self.nodes[node.root].errors
+        if node.depth >= self.limits["tree_depth"] or node.rows < self.limits["min_n"] or node.errors <= leaf_cost:
+            return []
+        return [(no, feature, low, high, 0, 0) for feature, (low, high) in enumerate(self.ranges)]
+
+    def _divide(self, node: _Node) -> list[tuple]:
+        if not (split := node.split):
+            return []
+        node.child = len(self.nodes)
+        self.nodes.append(_Node(node.root, node.depth + 1, split.left_rows, split.left_ones))
+        self.nodes.append(_Node(node.root, node.depth + 1, node.rows - split.left_rows, node.ones - split.left_ones))
+        return self._first_probes(node.child) + self._first_probes(node.child + 1)
+
+    def _count(self, probes: Probes) -> Bins:
+        routes, held_out = _Routes.of(self.nodes, self.predictors), self.held_out
+        n_bins = probes.bins_each(self.predictors.most_levels)
+
+        def of_block(block: np.ndarray) -> tuple:
+            row, tree = np.nonzero(block[:, :1] != held_out)
+            nodes = routes.locate(block[row, 2:], tree)
+            wanted = np.isin(nodes, probes.node)
+            return probes.histograms(nodes[wanted], block[row[wanted], 2:], block[row[wanted], 1], n_bins)
+
+        is_factor = probes.feature >= len(self.predictors.numbers)
+        return Bins.in_cutting_order(self.rows.reduce(of_block, merge_bins), n_bins, is_factor)
+
+    def _weigh(self, probes: Probes, bins: Bins) -> list[tuple]:
+        """Keep each node's best cut between bins, and return a probe for each bin that may hide one as good."""
+        node = probes.node[bins.probe]
+        totals = np.array([(own.rows, own.ones) for own in self.nodes])[node].T
+        left_rows, left_ones = bins.left_of_cuts(probes)
+        has_next = np.append(bins.probe[1:] == bins.probe[:-1], False)
+        gains = gini_gain(left_rows, left_ones, *totals) * has_next
+        best = np.array([own.gain for own in self.nodes])
+        np.maximum.at(best, node, gains)
+        for at in np.flatnonzero((gains > 0) & (gains >= _NEARLY * best[node])):
+            own = self.nodes[node[at]]
+            split = self._cut_after(at, bins, probes.feature[bins.probe[at]], own, left_rows[at], left_ones[at])
+            own.gain, own.split = best[node[at]], min(own.split or split, split)
+
+        rows_below, ones_below = left_rows - bins.rows, left_ones - bins.ones
+        ones_first = gini_gain(rows_below + bins.ones, left_ones, *totals)
+        zeros_first = gini_gain(left_rows - bins.ones, ones_below, *totals)
+        mixed = (bins.low < bins.high) & (bins.ones > 0) & (bins.ones < bins.rows)
+        hopeful = mixed & (np.maximum(ones_first, zeros_first) >= _NEARLY * best[node])
+        narrower = Probes(node, probes.feature[bins.probe], bins.low, bins.high, rows_below, ones_below)
+        return list(zip(*(column[hopeful].tolist() for column in narrower)))
+
+    def _cut_after(self, at: int, bins: Bins, feature: int, node: _Node, rows: np.integer, ones: np.integer) -> _Split:
+        name, rows, ones = self.predictors.names[feature], int(rows), int(ones)
+        loss = -Fraction((ones * node.rows - rows * node.ones) ** 2, rows * (node.rows - rows))
+        if name not in self.predictors.levels:
+            below, above = float(bins.high[at]), float(bins.low[at + 1])
+            return _Split(loss, name, min((below + above) / 2, math.nextafter(above, below)), rows, ones)
+        start, stop = np.searchsorted(bins.probe, bins.probe[at] + np.arange(2))
+        left, right = (sorted(codes.astype(int).tolist()) for codes in np.split(bins.low[start:stop], [at + 1 - start]))
+        if right < left:
+            left, right, rows, ones = right, left, node.rows - rows, node.ones - ones
+        listed = ",".join(str(self.predictors.levels[name][code - 1]) for code in left)
+        return _Split(loss, name, listed, rows, ones, (left, right))
+
+
+def _kept_splits(nodes: list[_Node], grid: list[Setting]) -> np.ndarray:
+    """By node and setting: whether the best pruning of the node's subtree keeps its split."""
+    limit = {name: np.array([setting[name] for setting in grid]) for name in grid[0]}
+    kept = np.zeros((len(nodes), len(grid)), bool)
+    errors, leaves = np.tile([[node.errors] for node in nodes], len(grid)), np.ones(kept.shape, int)
+    for no, node in reversed(list(enumerate(nodes))):
+        if node.child:
+            remaining, n_leaves = (table[node.child] + table[node.child + 1] for table in (errors, leaves))
+            pays = (node.errors - remaining) / (nodes[node.root].errors * (n_leaves - 1)) > limit["cost_complexity"]
+            kept[no] = pays & (node.depth < limit["tree_depth"]) & (node.rows >= limit["min_n"])
+            errors[no, kept[no]], leaves[no, kept[no]] = remaining[kept[no]], n_leaves[kept[no]]
+    return kept
+
+
+def _pruned_shares(nodes: list[_Node], kept: np.ndarray) -> np.ndarray:
     """By node and setting: the share of label 1 in the leaf that holds the node's rows after pruning."""
-    shares = np.full((len(tree), len(grid)), tree[0].counts[1] / tree[0].counts.sum())
-    reached = np.ones(shares.shape, bool)
-    for no, node in enumerate(tree):
+    shares, reached = np.tile([[node.ones / node.rows] for node in nodes], kept.shape[1]), np.ones_like(kept)
+    for no, node in enumerate(nodes):
         if node.child:
-            split = reached[no] & [node.splits_under(**setting) for setting in grid]
-            for child in (node.child, node.child + 1):
-                own_share = tree[child].counts[1] / tree[child].counts.sum()
-                shares[child], reached[child] = np.where(split, own_share, shares[no]), split
+            children = slice(node.child, node.child + 2)
+            reached[children] = reached[no] & kept[no]
+            shares[children] = np.where(reached[children], shares[children], shares[no])
     return shares
+
+
+def _described(nodes: list[_Node], kept: np.ndarray, no: int, node_id: int) -> Iterator[dict[str, Any]]:
+    node = nodes[no]
+    record = {"node_id": node_id, "n_rows": node.rows, "n_ones": node.ones, "predicted": int(2 * node.ones > node.rows)}
+    if not kept[no]:
+        yield record
+        return
+    yield record | {"variable": node.split.variable, "left_levels" if node.split.sides else "threshold": node.split.rule}
+    yield from _described(nodes, kept, node.child, 2 * node_id)
+    yield from _described(nodes, kept, node.child + 1, 2 * node_id + 1)

@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 from ceteris.expressions import as_terms
 from ceteris.features.dummies import dummy_terms, factor_levels
+from ceteris.frames import in_fixed_order
 from ceteris.models.estimates import NoFit
 from ceteris.models.moments import Moments
 from ceteris.models.rows import NumericRows, score_rows
 
 NO_FOLD = -1
-PARTITION_ROWS = (1_000, 500_000)
 
 Setting = dict[str, Any]
 
@@ -48,17 +48,12 @@ class TrainingSet:
         levels = factor_levels(self.frame, self.factors)
         features = as_terms(self.numbers) | dummy_terms(levels, drop_first=False)
         baselines = features.keys() - dummy_terms(levels).keys() - set(self.numbers)
-        with NumericRows.of(self._in_fixed_order(), [self.fold, self.label, *features.values()]).cached() as rows:
+        ordered = in_fixed_order(self.frame, [self.key])
+        with NumericRows.of(ordered, [self.fold, self.label, *features.values()]).cached() as rows:
             moments = {fold: part.select(slice(1, None)) for fold, part in Moments.by_label(rows).items()}
             if len(moments) < 2:
                 raise NoFit("cross-validation needs rows in at least two folds")
-            yield Folds(self, features, np.array([name in baselines for name in features]), rows, moments)
-
-    def _in_fixed_order(self) -> DataFrame:
-        """Sums then add up in one order, so that training repeats bit for bit however the input is stored."""
-        n, cores = self.frame.count(), self.frame.sparkSession.sparkContext.defaultParallelism
-        partitions = max(min(cores, n // PARTITION_ROWS[0]), n // PARTITION_ROWS[1], 1)
-        return self.frame.repartition(partitions, self.key).sortWithinPartitions(self.key)
+            yield Folds(self, levels, features, np.array([name in baselines for name in features]), rows, moments)
 
 
 class Fit(NamedTuple):
@@ -81,11 +76,15 @@ class Fit(NamedTuple):
 
 @dataclass(frozen=True)
 class Tuned:
-    """A grid with its cross-validated accuracies, and the best setting refitted on all training rows."""
+    """A grid with its cross-validated accuracies, and the best setting refitted on all training rows.
+
+    ``n_unfinished`` counts the fits that reached their limit of passes before their tolerance.
+    """
 
     grid: list[Setting]
     accuracies: np.ndarray
     scorer: Callable[[DataFrame, int], DataFrame]
+    n_unfinished: int = 0
 
     @property
     def best(self) -> int:
@@ -110,6 +109,7 @@ class Folds:
     """Cached blocks of fold, label and features: the numbers, then a dummy for every level."""
 
     data: TrainingSet
+    levels: dict[str, list[str]]
     features: dict[str, str]
     is_baseline: np.ndarray
     rows: NumericRows
@@ -131,7 +131,12 @@ class Folds:
         return fits
 
     def tuned(
-        self, grid: list[Setting], score: Callable[[np.ndarray, int, slice], np.ndarray], name: str, cutoff: float
+        self,
+        grid: list[Setting],
+        score: Callable[[np.ndarray, int, slice], np.ndarray],
+        name: str,
+        cutoff: float,
+        converged: np.ndarray = np.True_,
     ) -> Tuned:
         """Measure trained models on their held-out folds, in one pass.
 
@@ -149,4 +154,4 @@ class Folds:
             return df.withColumn(name, scores[0]).withColumn("predicted", (F.col(name) > cutoff).cast("int"))
 
         sizes = np.array([[part.n] for part in self.moments.values()])
-        return Tuned(grid, (self.rows.reduce(correct) / sizes).mean(axis=0), scorer)
+        return Tuned(grid, (self.rows.reduce(correct) / sizes).mean(axis=0), scorer, int(np.sum(~converged)))

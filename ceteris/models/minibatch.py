@@ -1,5 +1,6 @@
 """Least squares on factors with too many levels for a cross-product matrix, by mini-batch gradient steps."""
 
+import logging
 from collections import deque
 from collections.abc import Sequence
 
@@ -15,6 +16,8 @@ from ceteris.models.estimates import INTERCEPT, Estimates, NoFit
 from ceteris.models.rows import NumericRows
 from ceteris.workspace import checkpoint
 
+log = logging.getLogger(__name__)
+
 MAX_TERMS = 1_000_000
 MOMENTUM_EPOCHS = 4
 # Changes of the error below this fraction of the summed squared outcomes are rounding noise.
@@ -66,6 +69,8 @@ def fit_minibatch(
                 gradient = _sums(blocks, estimates, [no])[0][0] - quirks[no]
                 estimates = estimates + rate / (1 + decay * steps) * scales[no] * gradient
                 steps += 1
+    if not converged:
+        log.warning("mini-batch descent had not converged after %d epochs", max_epochs)
     statistics = {"mse": float(max(error, 0) / sizes[0]), "steps": steps, "converged": converged}
     return Estimates(coefficients=dict(zip(names, estimates.tolist())), n_obs=int(sizes[0]), statistics=statistics)
 

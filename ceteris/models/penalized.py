@@ -1,5 +1,6 @@
 """Ridge, lasso and elastic net. Every penalty is solved exactly from one scan's moments."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any
@@ -11,6 +12,8 @@ from ceteris.expressions import Expression, Terms
 from ceteris.models.estimates import INTERCEPT, IndexModel, NoFit
 from ceteris.models.linear import LinearProblem
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True, kw_only=True)
 class PenalizedModel(IndexModel):
@@ -86,4 +89,6 @@ def minimize_l1(gram: np.ndarray, pull: np.ndarray, weights: np.ndarray, start:
         if not (excess > 1e-13).any():
             break
         signs[excess.argmax()] = np.sign(gradient[excess.argmax()])
+    else:
+        log.warning("the active set of a penalised fit did not settle; its terms may be nearly collinear")
     return slopes

@@ -11,14 +11,15 @@ from ceteris.features.base import Derive
 from ceteris.features.dummies import Dummies
 from ceteris.frames import concurrently, local_frame
 from ceteris.functions.probability import zero_below
-from ceteris.learning.ensembles import PREDICTIONS, fit_tree_ensembles
-from ceteris.learning.kernel_svm import tune_kernel_svm
+from ceteris.learning.descent import MAX_PASSES
+from ceteris.learning.ensembles import BINS, PREDICTIONS, fit_tree_ensembles
+from ceteris.learning.kernel_svm import LANDMARKS, tune_kernel_svm
 from ceteris.learning.logit_lasso import tune_logit_lasso
 from ceteris.learning.metrics import classification_metrics
 from ceteris.learning.naive_bayes import naive_bayes
 from ceteris.learning.nearest import tune_nearest
 from ceteris.learning.network import tune_network
-from ceteris.learning.tree import tune_tree
+from ceteris.learning.tree import tree_rules, tune_tree
 from ceteris.learning.tuning import Folds, TrainingSet, Tuned, log_spaced
 from ceteris.models.estimates import attempt
 from ceteris.operators.reshape import stack_numbers
@@ -30,16 +31,17 @@ from ceteris.workspace import checkpoint
 Tuner = Callable[[Folds], Tuned]
 
 
-def tuners(seed: int = 100) -> dict[str, Tuner]:
+def tuners(seed: int = 100, max_passes: int = MAX_PASSES, landmarks: int = LANDMARKS) -> dict[str, Tuner]:
     """Each algorithm with its grid."""
     kernel_grid = [0.25, 0.5, 1.0, 2.0, 4.0, 1024.0]
     complexities = [0.001, 0.05075, 0.1005, 0.15025, 0.2]
+    training = {"seed": seed, "max_passes": max_passes}
     return {
         "logit": lambda folds: tune_logit_lasso(folds, log_spaced(1e-10, 1, 50)),
         "tree": lambda folds: tune_tree(folds, [5, 10, 15, 20], [10, 20, 30, 40, 50], complexities),
-        "nnet": lambda folds: tune_network(folds, range(1, 11), log_spaced(1e-10, 1, 10), seed=seed),
+        "nnet": lambda folds: tune_network(folds, range(1, 11), log_spaced(1e-10, 1, 10), **training),
         "knn": lambda folds: tune_nearest(folds, range(1, 31)),
-        "svm": lambda folds: tune_kernel_svm(folds, kernel_grid, kernel_grid, seed=seed),
+        "svm": lambda folds: tune_kernel_svm(folds, kernel_grid, kernel_grid, landmarks, **training),
     }
 
 
@@ -67,10 +69,24 @@ def income_decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def income_neural_net(spark: SparkSession, data_dir: str, *, seed: int = 100) -> DataFrame:
+def income_tree_rules(
+    spark: SparkSession, data_dir: str, *, tree_depth: int = 20, min_n: int = 10, cost_complexity: float = 0.001
+) -> DataFrame:
+    """Explain who earns highly: every node of a pruned tree, with its threshold or the levels that go left."""
+    training = recoded(read_census(spark, data_dir)).where("NOT is_test")
+    nodes = attempt(tree_rules, training, "label", NUMBERS, FACTORS, tree_depth, min_n, cost_complexity) or []
+    schema = (
+        "node_id bigint, variable string, threshold double, left_levels string, "
+        "n_rows bigint, n_ones bigint, predicted int"
+    )
+    return local_frame(spark, nodes, schema).withColumnRenamed("n_ones", "n_high")
+
+
+@job
+def income_neural_net(spark: SparkSession, data_dir: str, *, seed: int = 100, max_passes: int = MAX_PASSES) -> DataFrame:
     """Classify test records by a small network, with size and weight decay tuned by cross-validation."""
     details = "hidden_units int, probability double, penalty double"
-    return _test_predictions(spark, data_dir, tuners(seed)["nnet"], details)
+    return _test_predictions(spark, data_dir, tuners(seed, max_passes)["nnet"], details)
 
 
 @job
@@ -80,9 +96,12 @@ def income_nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def income_kernel_svm(spark: SparkSession, data_dir: str, *, seed: int = 100) -> DataFrame:
+def income_kernel_svm(
+    spark: SparkSession, data_dir: str, *, seed: int = 100, max_passes: int = MAX_PASSES, landmarks: int = LANDMARKS
+) -> DataFrame:
     """Classify test records by a radial-kernel machine, with cost and width tuned by cross-validation."""
-    return _test_predictions(spark, data_dir, tuners(seed)["svm"], "score double, margin_cost double, rbf_sigma double")
+    details = "score double, margin_cost double, rbf_sigma double"
+    return _test_predictions(spark, data_dir, tuners(seed, max_passes, landmarks)["svm"], details)
 
 
 @job
@@ -94,11 +113,14 @@ def income_classifier_leaderboard(
     from_files: bool = False,
     complete_only: bool = False,
     seed: int = 100,
+    max_passes: int = MAX_PASSES,
+    landmarks: int = LANDMARKS,
 ) -> DataFrame:
     """Tune five classifiers on the same folds, refit each winner, and compare their accuracy.
 
     With ``from_files``, ``data_dir`` holds headerless CSV files. ``complete_only`` uses the rows and terms
-    of the complete-case design matrix instead of the recoded records.
+    of the complete-case design matrix instead of the recoded records. The saved summary also counts the
+    fits that ``max_passes`` stopped before they converged.
     """
     prepare = complete_cases if complete_only else recoded
     people = checkpoint(prepare(read_census(spark, data_dir, from_files)))
@@ -108,9 +130,11 @@ def income_classifier_leaderboard(
         tuned = tuner(folds)
         test = classification_metrics(tuned.predict(people.where("is_test")), "label", "predicted").first()
         search = {"algorithm": name, "best_params": json.dumps(tuned.setting), "n_settings": len(tuned.grid)}
-        return search | {"cv_accuracy": tuned.cv_accuracy, "test_accuracy": test.accuracy} | sizes
+        scores = {"cv_accuracy": tuned.cv_accuracy, "test_accuracy": test.accuracy}
+        return search | scores | sizes | {"n_unfinished": tuned.n_unfinished}
 
-    entries = attempt(_on_folds, people, [functools.partial(entry, *item) for item in tuners(seed).items()]) or []
+    contestants = [functools.partial(entry, *item) for item in tuners(seed, max_passes, landmarks).items()]
+    entries = attempt(_on_folds, people, contestants) or []
     schema = (
         "algorithm string, best_params string, n_settings int, cv_accuracy double, test_accuracy double, "
         "n_train bigint, n_test bigint"
@@ -121,13 +145,14 @@ def income_classifier_leaderboard(
 
 
 @job
-def income_tree_ensembles(spark: SparkSession, data_dir: str, *, seed: int = 100) -> DataFrame:
+def income_tree_ensembles(spark: SparkSession, data_dir: str, *, seed: int = 100, bins: int = BINS) -> DataFrame:
     """Compare a tree, bagging, a forest, boosting and their blend as classifiers of the test records."""
     people = _people(spark, data_dir)
     dummies = Dummies(FACTORS, drop_first=False).learn(people.where("NOT is_test"))
     features = {f"level_{no}": term for no, term in enumerate(dummies.values())}
     people = Derive(features).transform(people)
-    model = attempt(fit_tree_ensembles, people.where("NOT is_test"), "label", [*NUMBERS, *features], seed=seed)
+    training = people.where("NOT is_test")
+    model = attempt(fit_tree_ensembles, training, "label", [*NUMBERS, *features], bins=bins, seed=seed)
     if model:
         scores = stack_numbers(model.transform(people.where("is_test")), PREDICTIONS, ["label"])
     else:

@@ -8,6 +8,8 @@ import pytest
 
 from ceteris.plans.income import classifiers
 from ceteris.plans.income.records import FACTORS, NUMBERS
+from tests.support.cart import cart_nodes
+from tests.support.tables import rows_of
 from tests.support.textbook import logistic, with_intercept, z_scores
 
 ALLOWED_SHORTFALL = {"logit": 0.02, "tree": 0.07, "nnet": 0.04, "knn": 0.08, "svm": 0.08}
@@ -46,6 +48,11 @@ def test_classifier_scores_every_test_row_well(tables, algorithm, job):
             assert list(result.predicted) == list(result[score] > cutoff)
 
 
+def test_tree_rules_equal_those_of_an_exhaustive_search(tables):
+    training = tables.stated("census_recode").to_pandas().query("not is_test")
+    assert rows_of(tables.outcome("income_tree_rules")[0]) == cart_nodes(training, NUMBERS + FACTORS, 20, 10, "0.001")
+
+
 def test_leaderboard(tables):
     people = tables.stated("census_recode").to_pandas()
     result = tables.run(classifiers.income_classifier_leaderboard).set_index("algorithm")

@@ -48,7 +48,7 @@ def folds(rows):
     "tune, winner",
     [
         (lambda folds: tune_tree(folds, [1, 12], [2, 2000], [0.001, 0.9]), (12, 2, 0.001)),
-        (lambda folds: tune_network(folds, [1, 6], [1e-4, 100.0], passes=60), (6, 1e-4)),
+        (lambda folds: tune_network(folds, [1, 6], [1e-4, 100.0]), (6, 1e-4)),
         (lambda folds: tune_kernel_svm(folds, [1e-4, 10.0], [0.5, 1e4]), (0.5, 10.0)),
     ],
 )
@@ -59,6 +59,13 @@ def test_flexible_settings_win_and_learn_the_ring(rows, folds, tune, winner):
     assert classification_metrics(tuned.predict(rows.where("id >= 2100")), "label", "predicted").first().accuracy > 0.94
 
 
+@pytest.mark.parametrize("tune, grid", [(tune_network, ([2, 5], [0.01])), (tune_kernel_svm, ([10.0, 1e3], [1.0]))])
+def test_training_ends_on_a_tolerance_and_a_limit_that_cuts_it_short_is_reported(folds, caplog, tune, grid):
+    assert tune(folds, *grid).n_unfinished == 0 and not caplog.text
+    assert tune(folds, *grid, max_passes=3).n_unfinished == 8
+    assert "8 of 8 models were still improving after 3 passes" in caplog.text
+
+
 def test_logit_lasso_meets_the_optimality_conditions(rows, folds):
     fitted = tune_logit_lasso(folds, [0.03]).predict(rows.where("id < 2100")).toPandas()
     x = np.column_stack([fitted.u, fitted.v, fitted.colour == "green", fitted.colour == "red"])
@@ -82,7 +89,7 @@ def test_nearest_neighbour_accuracies_equal_brute_force(ring, folds):
 def test_training_repeats_exactly_and_scores_unseen_levels(rows, folds):
     strangers = rows.limit(20).selectExpr("u", "v", "'violet' AS colour")
     with TrainingSet(folds.data.frame.repartition(5), "id", ["u", "v"], ["colour"]).folds() as reshuffled:
-        networks = [tune_network(own, [3], [0.1], passes=8) for own in (folds, reshuffled)]
+        networks = [tune_network(own, [3], [0.1], max_passes=8) for own in (folds, reshuffled)]
     first, second = (rows_of(network.predict(strangers)) for network in networks)
     assert first == second and all(None not in row for row in first)
 
@@ -131,6 +138,11 @@ def test_kmeans_follows_a_given_start_to_its_local_optimum(table):
     assert kmeans(corners, ["x", "y"], 2).spreads.sum() == 1
 
 
+def test_kmeans_reseeds_clusters_that_start_empty(spark, blobs):
+    clustering = kmeans(spark.createDataFrame(blobs), ["x", "y"], 3, start=[[0, 0], [0, 0], [900, 900]])
+    assert len(clustering.sizes) == 3 and clustering.sizes.sum() == len(blobs)
+
+
 def test_degenerate_tables(table):
     two = table("x double, flat double", [(0.0, 0.1), (1.0, 0.1), (None, 0.1)] * 5)
     for fit in (kmeans, kmedians):
