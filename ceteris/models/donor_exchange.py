@@ -1,0 +1,134 @@
+"""Matching every gap against the donors of the whole table, which is stored as blocks of rows.
+
+Blocks send their predictions to ranges of about equally many rows, each range is matched in one task,
+and the fills return to their blocks. A sample places the ranges; it balances the work and has no say in
+which donors are closest. A table of a single block needs no exchange, so each of its chains is one task.
+"""
+
+import pickle
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass, replace
+from functools import reduce
+from typing import Any
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ceteris.models.mean_matching import Block, Equation, Ranges, Step, match
+from ceteris.models.rows import add, merge_partials, per_label
+from ceteris.workspace import checkpoint
+
+BLOCKS = "block_no long, block binary"
+MAX_RANGES = 4096
+SAMPLE_PER_RANGE = 40
+
+_TIES, _SAMPLE, _MATCH = range(3)
+
+
+def read_blocks(batches: Iterable[pa.RecordBatch | pa.Table]) -> Iterator[Block]:
+    return (Block.from_bytes(stored.as_py()) for batch in batches for stored in batch["block"])
+
+
+def block_row(block: Block) -> pa.Table:
+    return pa.table({"block_no": [block.number], "block": [block.to_bytes()]})
+
+
+@dataclass(frozen=True)
+class Matching:
+    """The fixed settings of one run. ``means`` centre the variables, for precision."""
+
+    n_rows: int
+    n_blocks: int
+    imputations: int
+    donors: int
+    means: np.ndarray
+
+    def run(self, blocks: DataFrame, steps: Sequence[Step]) -> DataFrame:
+        if self.n_blocks == 1:
+            return checkpoint(self._chains(blocks, steps))
+        return reduce(lambda state, step: checkpoint(self._exchanged(state, step)), steps, checkpoint(blocks))
+
+    def _chains(self, blocks: DataFrame, steps: Sequence[Step]) -> DataFrame:
+        def chain(row: pa.Table) -> pa.Table:
+            no, (block,) = row["imputation_no"][0].as_py(), read_blocks([row])
+            for step in steps:
+                equation = step.equation(no, block.cross_products(no, step.variable, self.means))
+                picked = match(*block.predictions(no, step.variable, equation), self.donors, step.random(no, _MATCH))
+                block.fills_of(no, step.variable)[:] = block.given(step.variable)[picked]
+            return block_row(replace(block, fills={no: block.fills[no]}))
+
+        copies = blocks.withColumn("imputation_no", F.explode(F.sequence(F.lit(1), F.lit(self.imputations))))
+        tasks = min(self.imputations, blocks.sparkSession.sparkContext.defaultParallelism)
+        return copies.repartitionById(tasks, "imputation_no").groupBy("imputation_no").applyInArrow(chain, BLOCKS)
+
+    def _exchanged(self, blocks: DataFrame, step: Step) -> DataFrame:
+        """The blocks after one step of all imputations."""
+        sums = _gathered(blocks, lambda block, no: block.cross_products(no, step.variable, self.means), add)
+        equations = {no: step.equation(no, own) for no, own in sums.items()}
+        ranges = self._ranges(blocks, step, equations)
+
+        def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in read_blocks(batches):
+                yield from (_parcels(block, no, step, equations[no], ranges[no]) for no in block.fills)
+
+        def answer(parcels: pa.Table) -> pa.Table:
+            return _replies(parcels, step, self.donors)
+
+        def receive(stored: pa.Table, replies: pa.Table) -> pa.Table:
+            (block,) = read_blocks([stored])
+            fills = {no: block.fills_of(no, step.variable) for no in block.fills}
+            for no, recipients, values in map(pickle.loads, replies["reply"].to_pylist()):
+                fills[no][recipients] = values
+            return block_row(block)
+
+        parcels = blocks.mapInArrow(send, "imputation_no long, range_no long, sender long, parcel binary")
+        replies = parcels.groupBy("imputation_no", "range_no").applyInArrow(answer, "sender long, reply binary")
+        return blocks.groupBy("block_no").cogroup(replies.groupBy("sender")).applyInArrow(receive, BLOCKS)
+
+    def _ranges(self, blocks: DataFrame, step: Step, equations: dict[int, Equation]) -> dict[int, Ranges]:
+        share = SAMPLE_PER_RANGE * min(self.n_blocks, MAX_RANGES) / self.n_rows
+
+        def sample(block: Block, no: int) -> list[np.ndarray]:
+            random = step.random(no, _SAMPLE, block.number)
+            return [own[random.random(len(own)) < share] for own in _untied(block, no, step, equations[no])]
+
+        samples = _gathered(blocks, sample, lambda left, right: list(map(np.append, left, right)))
+        return {no: Ranges.of_sample(*own, SAMPLE_PER_RANGE, self.donors) for no, own in samples.items()}
+
+
+def _gathered(blocks: DataFrame, summarize: Callable[[Block, int], Any], combine: Callable) -> dict[int, Any]:
+    """One pass: a summary of all blocks for each imputation."""
+
+    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        summaries = ({no: summarize(block, no) for no in block.fills} for block in read_blocks(batches))
+        yield pa.record_batch({"partial": [pickle.dumps(reduce(per_label(combine), summaries, {}))]})
+
+    return merge_partials(blocks.mapInArrow(partial, "partial binary"), per_label(combine))
+
+
+def _untied(block: Block, no: int, step: Step, equation: Equation) -> list[np.ndarray]:
+    """Offers and wishes with a random imaginary part, the same whenever this is computed."""
+    random = step.random(no, _TIES, block.number)
+    return [own + 1j * random.random(len(own)) for own in block.predictions(no, step.variable, equation)]
+
+
+def _parcels(block: Block, no: int, step: Step, equation: Equation, ranges: Ranges) -> pa.RecordBatch:
+    (offers, wishes), given = _untied(block, no, step, equation), block.given(step.variable)
+    parcels = [
+        pickle.dumps((offers.real[donors], given[donors], wishes.real[recipients], recipients))
+        for donors, recipients in ranges.members(offers, wishes)
+    ]
+    labels = np.broadcast_arrays(no, np.arange(len(parcels)), block.number)
+    return pa.record_batch([*map(np.copy, labels), parcels], ["imputation_no", "range_no", "sender", "parcel"])
+
+
+def _replies(parcels: pa.Table, step: Step, donors: int) -> pa.Table:
+    parcels = parcels.sort_by("sender")
+    no, range_no = parcels["imputation_no"][0].as_py(), parcels["range_no"][0].as_py()
+    *parts, recipients = zip(*map(pickle.loads, parcels["parcel"].to_pylist()))
+    offers, given, wishes = map(np.concatenate, parts)
+    fills = given[match(offers, wishes, donors, step.random(no, _MATCH, range_no))]
+    shares = np.split(fills, np.cumsum([len(own) for own in recipients])[:-1])
+    return pa.table({"sender": parcels["sender"], "reply": [pickle.dumps((no, *two)) for two in zip(recipients, shares)]})

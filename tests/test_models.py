@@ -20,6 +20,7 @@ from ceteris.models.glm import glm
 from ceteris.models.grouped import ols_by_group
 from ceteris.models.imputation import impute_chained
 from ceteris.models.linear import LinearProblem, ols
+from ceteris.models.mean_matching import Ranges
 from ceteris.models.mean_tests import MeanTest, anova, t_test
 from ceteris.models.penalized import elastic_net, penalty_path
 from ceteris.models.rows import DIRECT_PARTIALS
@@ -158,15 +159,38 @@ def test_lasso_removes_noise_and_constants_exactly(df):
     assert abs(model.coefficients["a"] - 1.9) < 0.05
 
 
-def test_imputation_recovers_a_slope_that_missingness_hides(df, sample):
+@pytest.mark.parametrize("block_rows", [700, 4000])
+def test_imputation_recovers_a_slope_that_missingness_hides(df, sample, block_rows):
     holes = df.selectExpr("id", "if(id % 7 = 0, NULL, a) AS a", "if(a > 0 AND id % 3 > 0 AND id % 7 > 0, NULL, y) AS y")
-    copies = impute_chained(holes, "id", ["a", "y"], imputations=8, burn_in=4, block_rows=700)
+    copies = impute_chained(holes, "id", ["a", "y"], imputations=8, burn_in=4, block_rows=block_rows)
     pooled = copies.pooled_ols("y", ["a"]).toPandas().set_index("term")
     assert abs(pooled.estimate["a"] - 2) < 3 * pooled.std_error["a"] < 0.1
     assert abs(copies.completed().agg(F.avg("y")).first()[0] - sample.y.mean()) < 0.05
     assert holes.agg(F.avg("y")).first()[0] < sample.y.mean() - 0.5
 
 
+@pytest.mark.parametrize("block_rows", [600, 100_000])
+def test_every_fill_comes_from_the_five_closest_donors_of_the_whole_table(spark, block_rows):
+    # A third of the rows tie in x. Observed y follow x so closely that donors rank by x, but each y is unique.
+    x = np.where(np.arange(12_000) % 3, np.random.default_rng(14).normal(size=12_000), 0.25)
+    y = np.where((np.arange(12_000) % 4 == 0) | (x > 1.5), np.nan, x + 1e-14 * np.arange(12_000))
+    holes = spark.createDataFrame(pd.DataFrame({"id": range(12_000), "x": x, "y": y}))
+    fills = impute_chained(holes, "id", ["x", "y"], 2, 0, block_rows=block_rows).filled_cells().toPandas()
+    donors = x[~np.isnan(y)]
+    fifth = np.array([np.partition(np.abs(donors - wish), 4)[4] for wish in x[fills.id]])
+    assert len(fills) == 2 * np.isnan(y).sum() and fills.filled_value.isin(y).all()
+    assert (np.abs(fills.filled_value - x[fills.id]) <= fifth + 1e-7).all()
+    assert fills.filled_value[x[fills.id] == 0.25].nunique() > 1200
+
+
+def test_tied_predictions_are_spread_over_many_ranges():
+    random = np.random.default_rng(15)
+    offers, wishes = 1 + 1j * random.random(60_000), 2 + 1j * random.random(40_000)
+    members = Ranges.of_sample(offers[::25], wishes[::25], 40, 5).members(offers, wishes)
+    assert sum(len(asking) for _, asking in members) == 40_000
+    assert all(5 <= len(offered) and len(offered) + len(asking) < 2000 for offered, asking in members)
+
+
 def test_imputation_repeats_under_any_partitioning_and_finds_rare_donors(df):
     gaps = ["if(id < 2, id + 5, NULL) AS rare", "double(NULL) AS never"]
     holes = df.selectExpr("string(id) AS id", "firm", "fixed", *gaps)
@@ -180,14 +204,14 @@ def test_imputation_repeats_under_any_partitioning_and_finds_rare_donors(df):
     assert first == fills(holes.repartition(5), 1) != fills(holes, 2)
 
 
-def test_imputation_is_the_same_when_every_cached_block_is_lost(df, monkeypatch):
+def test_imputation_is_the_same_when_every_block_is_computed_again(df, monkeypatch):
     holes = df.selectExpr("id", "if(id % 5 = 0, NULL, a) AS a", "if(id % 3 = 0, NULL, y) AS y")
 
     def fills():
-        return rows_of(impute_chained(holes, "id", ["a", "y"], 2, 2, block_rows=1000).filled_cells())
+        return rows_of(impute_chained(holes, "id", ["a", "y"], 2, 0, block_rows=1000).filled_cells())
 
     with_cache = fills()
-    monkeypatch.setattr(type(df), "persist", lambda self: self)
+    monkeypatch.setattr("ceteris.models.donor_exchange.checkpoint", lambda blocks: blocks)
     assert fills() == with_cache
 
 
