@@ -1,6 +1,7 @@
 """Each job reads its input table as a stream and returns the table that it keeps current in ``out_dir``.
 
-Run again with the same ``out_dir``, a job continues where it stopped.
+Run again with the same ``out_dir``, a job continues where it stopped and takes the rows added since.
+A small table comes in about ``batches`` batches, a large one in batches of bounded size.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -72,8 +73,6 @@ def _stream(spark: SparkSession, data_dir: str, name: str, folder: str, batches:
 
 
 def _maintain(stream: DataFrame, folder: str, keys: list[str], rank: list[str]) -> DataFrame:
-    """Upsert a stream into a table that is partitioned by the month of its last key."""
-    month = f"trunc({keys[-1]}, 'month')"
-    table = UpsertTable(stream.sparkSession, f"{folder}/table", stream.schema, keys, rank, month)
+    table = UpsertTable(stream.sparkSession, f"{folder}/table", stream.schema, keys, rank)
     drain(upsert_into(stream, table, f"{folder}/progress"))
     return table.read()

@@ -1,19 +1,49 @@
 """Parquet tables that can be changed while they are read, and survive a change that stops halfway.
 
-A change is an ordinary Spark write into the next numbered folder. It counts once Spark's ``_SUCCESS``
-marker is there, so readers see the state before or after it and nothing between. One writer at a time
-is assumed. Nothing is deleted here; ``superseded()`` lists the folders that housekeeping may remove.
+A change is an ordinary Spark write into a new folder under the next version number. It counts once
+Spark's ``_SUCCESS`` marker is there, so readers see the state before or after it and nothing between.
+Version numbers have no gaps, so the newest is found by bisection and the history is never listed. One
+writer at a time is assumed. Nothing is deleted here; ``superseded()`` lists what housekeeping may remove.
 """
 
-import re
-from collections.abc import Sequence
+import bisect
+import uuid
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ceteris.frames import cached, local_frame
+from ceteris.frames import local_frame
 from ceteris.operators.relational import keep_one
+from ceteris.sources.paths import children, path_exists
+
+
+@dataclass(frozen=True)
+class _Versions:
+    """The numbered folders under ``path``, from 1. Each holds one finished write and any that failed before it."""
+
+    spark: SparkSession
+    path: str
+
+    def place(self, version: int) -> str:
+        return f"{self.path}/v{version:09d}"
+
+    def folder(self, version: int) -> str | None:
+        attempts = children(self.spark, self.place(version))
+        return next((attempt for attempt in attempts if path_exists(self.spark, f"{attempt}/_SUCCESS")), None)
+
+    def newest(self) -> int:
+        """0 if nothing has been written."""
+        beyond = 1
+        while self.folder(beyond):
+            beyond *= 2
+        return bisect.bisect(range(beyond), False, beyond // 2 + 1, key=lambda version: not self.folder(version)) - 1
+
+    def write(self, version: int, df: DataFrame) -> str:
+        folder = f"{self.place(version)}/{uuid.uuid4().hex}"
+        df.write.parquet(folder)
+        return folder
 
 
 class SnapshotTable:
@@ -21,36 +51,31 @@ class SnapshotTable:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = path
+        self.versions = _Versions(spark, path)
 
     def exists(self) -> bool:
-        return bool(_finished_versions(self.spark, self.path))
-
-    def current_folder(self) -> str:
-        versions = _finished_versions(self.spark, self.path)
-        if not versions:
-            raise FileNotFoundError(f"no table has been written to {self.path}")
-        return _version_folder(self.path, versions[-1])
+        return self.versions.folder(1) is not None
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.current_folder())
+        if not self.exists():
+            raise FileNotFoundError(f"no table has been written to {self.versions.path}")
+        return self.spark.read.parquet(self.versions.folder(self.versions.newest()))
 
     def replace(self, df: DataFrame) -> DataFrame:
         """Make ``df``, which may be derived from :meth:`read`, the new content and return it."""
-        folder = _next_version_folder(self.spark, self.path)
-        df.write.parquet(folder)
-        return self.spark.read.schema(df.schema).parquet(folder)
+        return self.spark.read.schema(df.schema).parquet(self.versions.write(self.versions.newest() + 1, df))
 
     def superseded(self) -> list[str]:
-        return [_version_folder(self.path, no) for no in _finished_versions(self.spark, self.path)[:-1]]
+        return [self.versions.place(version) for version in range(1, self.versions.newest())]
 
 
 class UpsertTable:
-    """A table with one row per key, where a change rewrites only the partitions it touches.
+    """A table with one row per key, where a change writes only its own rows and reading picks the winners.
 
-    Among rows of one key the greatest in ``order_by`` wins, so applying a change twice, or changes in
-    another order, gives the same table. Rows that agree in ``locality``, a SQL expression over the keys
-    such as their month, share one of a fixed number of ``partitions``.
+    Among rows of one key the greatest in ``order_by`` wins, so applying a change twice, or changes in another
+    order, gives the same table. Every ``fan_in``-th version also absorbs those since the last such, every
+    ``fan_in``-th of these does likewise, and so on. After n changes, a read opens a few folders per digit of n,
+    and a row has been rewritten at most once per digit.
     """
 
     def __init__(
@@ -60,64 +85,42 @@ class UpsertTable:
         schema: str | StructType,
         keys: Sequence[str],
         order_by: Sequence[str],
-        locality: str,
-        partitions: int = 32,
+        fan_in: int = 10,
     ):
+        if fan_in < 2:
+            raise ValueError("fan_in must be at least 2")
         self.spark = spark
-        self.path = path
+        self.versions = _Versions(spark, path)
         self.schema = schema
         self.keys = keys
         self.order_by = order_by
-        self.partition = F.expr(f"pmod(xxhash64({locality}), {partitions})")
+        self.fan_in = fan_in
 
     def read(self) -> DataFrame:
-        return self._read([folders[-1] for folders in self._history().values()])
+        live = list(self._live(self.versions.newest()))
+        if not live:
+            return local_frame(self.spark, [], self.schema)
+        return keep_one(self._rows(live), self.keys, self.order_by) if len(live) > 1 else self._rows(live)
 
     def upsert(self, changes: DataFrame) -> None:
-        with cached(changes):
-            touched = changes.select(self.partition).distinct().collect()
-            if not touched:
-                return
-            history = self._history()
-            stored = self._read([history[part][-1] for (part,) in touched if part in history])
-            merged = keep_one(stored.unionByName(changes), self.keys, self.order_by)
-            writer = merged.withColumn("part_id", self.partition).write.partitionBy("part_id")
-            writer.parquet(_next_version_folder(self.spark, self.path))
+        version = self.versions.newest() + 1
+        if absorbed := [older for older in self._live(version - 1) if older > version - self._span(version)]:
+            changes = self._rows(absorbed).unionByName(changes)
+        self.versions.write(version, keep_one(changes, self.keys, self.order_by))
 
     def superseded(self) -> list[str]:
-        return [folder for folders in self._history().values() for folder in folders[:-1]]
-
-    def _history(self) -> dict[int, list[str]]:
-        """The finished folders of each partition, oldest first."""
-        finished = set(_finished_versions(self.spark, self.path))
-        history: dict[int, list[str]] = {}
-        for folder in _glob(self.spark, f"{self.path}/v*/part_id=*"):
-            version, part = map(int, re.search(r"/v(\d+)/part_id=(\d+)$", folder).groups())
-            if version in finished:
-                history.setdefault(part, []).append(folder)
-        return history
-
-    def _read(self, folders: list[str]) -> DataFrame:
-        if not folders:
-            return local_frame(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders)
-
-
-def _version_folder(path: str, version: int) -> str:
-    return f"{path}/v{version:09d}"
-
-
-def _finished_versions(spark: SparkSession, path: str) -> list[int]:
-    return [int(marker.split("/")[-2][1:]) for marker in _glob(spark, f"{path}/v[0-9]*/_SUCCESS")]
-
+        newest = self.versions.newest()
+        return [self.versions.place(version) for version in sorted(set(range(1, newest)) - set(self._live(newest)))]
 
-def _next_version_folder(spark: SparkSession, path: str) -> str:
-    begun = [int(folder.split("/")[-1][1:]) for folder in _glob(spark, f"{path}/v[0-9]*")]
-    return _version_folder(path, max(begun, default=0) + 1)
+    def _span(self, version: int) -> int:
+        """How many changes a version holds, its own included."""
+        return 1 if version % self.fan_in else self.fan_in * self._span(version // self.fan_in)
 
+    def _live(self, version: int) -> Iterator[int]:
+        """The versions that together hold all changes up to the given one."""
+        while version:
+            yield version
+            version -= self._span(version)
 
-def _glob(spark: SparkSession, pattern: str) -> list[str]:
-    """Matching paths in name order, on any file system that Spark can reach."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    matches = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
-    return sorted(match.getPath().toString() for match in matches or [])
+    def _rows(self, versions: list[int]) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*map(self.versions.folder, versions))

@@ -1,27 +1,46 @@
 """Streams from a landing folder, and from a stored table to backfill a streaming job."""
 
-import posixpath
-
 from pyspark.sql import DataFrame, SparkSession
 
-from ceteris.sources.snapshots import SnapshotTable
+from ceteris.sources.paths import is_file, path_exists, total_bytes
+
+BATCH_BYTES = 16 << 30
+
 
+class SourceChanged(RuntimeError):
+    """Rows that a stream has already taken are no longer in its source."""
 
-def read_landing(spark: SparkSession, folder: str, schema: str, files_per_batch: int = 1000) -> DataFrame:
-    """The Parquet files that appear in ``folder``, as a stream with a declared schema."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+
+def read_landing(spark: SparkSession, folder: str, schema: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """The Parquet files that appear in ``folder``, as a stream with a declared schema.
+
+    A batch takes as many files as fit ``batch_bytes``, and at least one.
+    """
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(folder)
 
 
-def replay(spark: SparkSession, path: str, schema: str, batches: int, staging: str) -> DataFrame:
-    """A stored Parquet table, row for row, as a stream of about ``batches`` batches.
+def replay(
+    spark: SparkSession, path: str, schema: str, batches: int, staging: str, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """A stored Parquet table, row for row, as a stream of about ``batches`` batches, or more of ``batch_bytes``.
 
-    A folder is read where it lies, so a restarted stream picks up the files added since. A single file cannot
-    be streamed; it is split into ``staging``, once, so that a restart finds the parts it has already read.
+    A restarted stream picks up what was added since. A folder is read where it lies. A single file cannot be
+    streamed, so the rows that ``staging`` does not hold yet are copied there; if the file has lost rows, which
+    a stream cannot take back, :class:`SourceChanged` is raised.
     """
-    table = spark.read.schema(schema).parquet(path)
-    if [posixpath.basename(file) for file in table.inputFiles()] == [posixpath.basename(path)]:
-        copy = SnapshotTable(spark, staging)
-        parts = batches * max(table.rdd.getNumPartitions(), 1)
-        table = copy.read() if copy.exists() else copy.replace(table.repartition(parts))
-        path = copy.current_folder()
-    return read_landing(spark, path, schema, max(len(table.inputFiles()) // batches, 1))
+    if is_file(spark, path):
+        _stage_new_rows(spark.read.schema(schema).parquet(path), staging, batches)
+        path = staging
+    return read_landing(spark, path, schema, min(total_bytes(spark, path) // batches + 1, batch_bytes))
+
+
+def _stage_new_rows(table: DataFrame, staging: str, batches: int) -> None:
+    spark, n_files = table.sparkSession, batches * max(table.rdd.getNumPartitions(), 1)
+    if path_exists(spark, staging):
+        staged = spark.read.schema(table.schema).parquet(staging)
+        if n_lost := staged.exceptAll(table).count():
+            raise SourceChanged(f"{n_lost} rows in {staging} have left the source; start again in a new folder")
+        if staged.count() == table.count():
+            return
+        table = table.exceptAll(staged)
+    table.repartition(n_files).write.parquet(staging, "append")

@@ -1,5 +1,6 @@
 from datetime import date, datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -78,16 +79,24 @@ def test_a_failed_change_leaves_the_snapshot_readable(spark, tmp_path):
     assert len(stored.superseded()) == 1
 
 
-def test_upserts_rewrite_only_touched_partitions_and_ignore_unfinished_ones(spark, table, tmp_path):
+def test_upserts_keep_the_winner_of_each_key_and_ignore_unfinished_writes(spark, table, tmp_path):
     schema = "id int, version int, note string"
-    stored = UpsertTable(spark, str(tmp_path), schema, ["id"], ["version"], "id DIV 10")
+    stored = UpsertTable(spark, str(tmp_path), schema, ["id"], ["version"])
     assert stored.read().count() == 0
     stored.upsert(table(schema, [(1, 1, "a"), (2, 5, "b"), (11, 1, "c"), (None, 1, "d")]))
     changes = table(schema, [(1, 2, None), (2, 4, "stale"), (3, 1, "new")])
     stored.upsert(changes.withColumn("version", F.lit(9)))
-    (tmp_path / "v000000002" / "_SUCCESS").unlink()
+    next(tmp_path.glob("v000000002/*/_SUCCESS")).unlink()
     for batch in (changes, changes.limit(0), changes):
         stored.upsert(batch)
     assert rows_of(stored.read()) == [(1, 2, None), (2, 5, "b"), (3, 1, "new"), (11, 1, "c"), (None, 1, "d")]
-    assert len(list(tmp_path.glob("v000000004/part_id=*"))) == 1
-    assert len(stored.superseded()) == 2
+
+
+def test_an_upsert_writes_its_own_rows_and_compacts_now_and_then(spark, tmp_path):
+    stored = UpsertTable(spark, str(tmp_path), "id bigint, version int", ["id"], ["version"], fan_in=3)
+    for no in range(10):
+        stored.upsert(spark.range(9 * no, 9 * no + 10).withColumn("version", F.lit(no)))
+    written = [pq.read_table(folder).num_rows for folder in sorted(tmp_path.glob("v*/*"))]
+    assert written == [10, 10, 28, 10, 10, 28, 10, 10, 82, 10]
+    assert rows_of(stored.read()) == [(key, min(key // 9, 9)) for key in range(91)]
+    assert len(stored.superseded()) == 8

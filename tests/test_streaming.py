@@ -8,11 +8,12 @@ from pyspark.errors import StreamingQueryException
 
 from ceteris.functions.text import Keyword
 from ceteris.models.grouped import ols_by_group
+from ceteris.plans.catalog import all_jobs, sql_statements
 from ceteris.sources.snapshots import SnapshotTable, UpsertTable
 from ceteris.streaming.aggregates import daily_keyword_counts, rolling_daily_mean
 from ceteris.streaming.sinks import drain, regress_into, upsert_into
-from ceteris.streaming.sources import read_landing, replay
-from tests.support.tables import assert_rows, rows_of
+from ceteris.streaming.sources import SourceChanged, read_landing, replay
+from tests.support.tables import assert_rows, rows_of, run_sql
 
 
 class FailsAfterWriting(UpsertTable):
@@ -30,7 +31,7 @@ def test_keyword_counts_survive_a_repeated_batch_and_late_copies(spark, table, t
     def run(sink=UpsertTable):
         posts = read_landing(spark, landing, schema)
         counts = daily_keyword_counts(posts, ["id", "text"], "text", "day", [Keyword("tax", True), Keyword("Q")])
-        stored = sink(spark, f"{tmp_path}/table", counts.schema, ["day", "term"], ["n_matching"], "year(day)")
+        stored = sink(spark, f"{tmp_path}/table", counts.schema, ["day", "term"], ["n_matching"])
         drain(upsert_into(counts, stored, f"{tmp_path}/progress"))
         return stored.read()
 
@@ -56,16 +57,16 @@ def test_regression_is_updated_from_its_state_alone(spark, tmp_path):
     stored, landing = SnapshotTable(spark, f"{tmp_path}/table"), tmp_path / "landing"
     for arriving in ("x < 1000003", "x >= 1000003"):
         rows.where(arriving).coalesce(2).write.parquet(str(landing), "append")
-        stream = read_landing(spark, str(landing), "g string, x double, y double", files_per_batch=1)
+        stream = read_landing(spark, str(landing), "g string, x double, y double", batch_bytes=1)
         drain(regress_into(stream, "y", ["x"], ["g"], stored, f"{tmp_path}/progress"))
         for consumed in landing.glob("*.parquet"):
             consumed.write_bytes(b"")
     assert_rows(stored.read(), ols_by_group(rows, "y", ["x"], ["g"]), 1e-7)
 
 
-def replayed_batches(spark, tmp_path, source: str) -> list[list[tuple]]:
+def replayed_batches(spark, tmp_path, source: str, **options) -> list[list[tuple]]:
     batches = []
-    stream = replay(spark, f"{tmp_path}/{source}", "id bigint", 3, f"{tmp_path}/staging")
+    stream = replay(spark, f"{tmp_path}/{source}", "id bigint", 3, f"{tmp_path}/staging", **options)
     writer = stream.writeStream.foreachBatch(lambda batch, _: batches.append(rows_of(batch)))
     drain(writer.option("checkpointLocation", f"{tmp_path}/progress"))
     return batches
@@ -83,3 +84,34 @@ def test_a_growing_folder_is_read_in_place(spark, tmp_path):
         rows.write.parquet(f"{tmp_path}/ids", "append")
         assert sorted(sum(replayed_batches(spark, tmp_path, "ids"), [])) == rows_of(rows)
     assert not (tmp_path / "staging").exists()
+
+
+def test_batches_do_not_grow_with_the_table(spark, tmp_path):
+    spark.range(70, numPartitions=7).write.parquet(f"{tmp_path}/ids")
+    assert [len(batch) for batch in replayed_batches(spark, tmp_path, "ids", batch_bytes=100)] == [10] * 7
+
+
+def test_a_file_that_lost_rows_is_refused(spark, tmp_path):
+    pq.write_table(spark.range(6).toArrow(), tmp_path / "ids.parquet")
+    replayed_batches(spark, tmp_path, "ids.parquet")
+    pq.write_table(spark.range(2, 20).toArrow(), tmp_path / "ids.parquet")
+    with pytest.raises(SourceChanged, match="2 rows"):
+        replayed_batches(spark, tmp_path, "ids.parquet")
+
+
+@pytest.mark.parametrize(
+    "job, source",
+    [
+        ("stream_keyword_counts", "downloads"),
+        ("stream_case_upsert", "case_counts"),
+        ("stream_rolling_mean", "events"),
+        ("stream_wage_regression", "workers"),
+    ],
+)
+def test_a_job_restarted_on_a_grown_file_gives_the_full_result(spark, small_tables, tmp_path, job, source):
+    rows = pq.read_table(f"{small_tables}/{source}.parquet")
+    # The file grows by new rows and by second copies of old ones.
+    for arrived in (range(0, len(rows), 2), [*range(len(rows)), *range(0, len(rows), 4)]):
+        pq.write_table(rows.take(list(arrived)), tmp_path / f"{source}.parquet")
+        result = all_jobs()[job](spark, str(tmp_path), f"{tmp_path}/out", batches=2)
+    assert_rows(result, run_sql(str(tmp_path), sql_statements()[job]), 1e-7)
