@@ -3,17 +3,22 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ceteris.expressions import once
 from ceteris.frames import spread
 from ceteris.functions.parsing import ENGLISH_DATES, clean_number, parse_date, whole_number
-from ceteris.functions.text import SPACE, squish, strip_space, unwrap
+from ceteris.functions.text import SPACE, like, squish, strip_space, unwrap
 from ceteris.operators.relational import keep_one, top_k
 from ceteris.plans.catalog import job
 from ceteris.plans.downloads.fetches import NEWEST_FETCH, all_fetches, successful_fetches
 from ceteris.sources.documents import Parsed, origin_columns
-from ceteris.sources.html import Field, Selector, html_records, html_tables
+from ceteris.sources.html import Field, Selector, html_nodes, html_records, html_tables
 from ceteris.sources.outputs import OutputFolder
 from ceteris.sources.tables import read_table
+from ceteris.sources.web_tables import cell_under, choose_table, headed_tables
+from ceteris.workspace import checkpoint
 
+# The class of the tables that hold race records.
+RECORD_TABLES = "wikitable"
 # The cell, counted from 1, that holds each number of a population table.
 POPULATION_CELLS = {
     "population": 3,
@@ -101,28 +106,66 @@ def directory_listing_scrape(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def record_tables_stacked(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stack tables of race records whose columns differ, aligning them by their headers."""
+    tables = _pages(spark, data_dir, "records_html").select("fetch_id", F.inline(headed_tables("body", RECORD_TABLES)))
+    full_rows = "filter(rows, cells -> size(cells) = size(headers))"
+    rows = tables.selectExpr("fetch_id", "table_no", "headers", f"posexplode({full_rows}) AS (at, cells)")
+    return rows.select(
+        "fetch_id",
+        "table_no",
+        F.expr("at + 1 AS row_no"),
+        F.expr(f"{cell_under('Athlete')} AS athlete"),
+        F.expr(f"{cell_under('Venue')} AS venue"),
+        clean_number(cell_under("Time"), dashes="−").alias("time_s"),
+        clean_number(cell_under("Wind"), dashes="−").alias("wind"),
+        parse_date(cell_under("Date")).alias("race_date"),
+    )
 
-    def texts(cells: str) -> Column:
-        return F.transform(F.expr(cells), lambda cell: squish(F.array_join(cell["pieces"], "")))
-
-    def under(header: str) -> str:
-        return f"nullif(get(cells, int(array_position(headers, '{header}')) - 1), '')"
 
-    pages = _pages(spark, data_dir, "records_html")
-    tables = pages.select("fetch_id", F.posexplode(html_tables("body", "wikitable")).alias("table_at", "lines"))
-    full_rows = F.expr("filter(lines, (line, at) -> at > 0 AND size(line.cells) = size(lines[0].cells))")
-    headed = tables.withColumn("headers", texts("get(lines, 0).cells"))
-    rows = headed.select("fetch_id", "table_at", "headers", F.posexplode(full_rows))
-    return rows.withColumn("cells", texts("col.cells")).select(
+@job
+def web_table_by_headers(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    headers: tuple[str, ...] = ("Date", "Venue"),
+    min_cells: int = 2,
+) -> DataFrame:
+    """Extract, cell by cell, the first table of each page that has the required headers.
+
+    Saves the size and headers of every table examined, and sets aside the pages where none matches.
+    """
+    out = OutputFolder(spark, out_dir)
+    pages = _pages(spark, data_dir, "records_html").select("fetch_id", headed_tables("body", RECORD_TABLES).alias("tables"))
+    pages = checkpoint(pages).withColumn("chosen", once(choose_table("tables", headers, min_cells)))
+    examined = pages.selectExpr("fetch_id", "chosen.table_no AS chosen_no", "inline(tables)").selectExpr(
         "fetch_id",
-        F.expr("table_at + 1 AS table_no"),
-        F.expr("pos + 1 AS row_no"),
-        F.expr(f"{under('Athlete')} AS athlete"),
-        F.expr(f"{under('Venue')} AS venue"),
-        clean_number(under("Time"), dashes="−").alias("time_s"),
-        clean_number(under("Wind"), dashes="−").alias("wind"),
-        parse_date(under("Date")).alias("race_date"),
+        "table_no",
+        "size(rows) AS n_rows",
+        "size(headers) AS n_columns",
+        "headers",
+        "table_no <=> chosen_no AS chosen",
     )
+    out.save("examined_tables", examined)
+    unmatched = pages.where("chosen IS NULL").selectExpr("fetch_id", "'no table has the required headers' AS problem")
+    out.set_aside("table_pages", unmatched)
+    rows = pages.selectExpr("fetch_id", "chosen.table_no", "chosen.headers", "posexplode(chosen.rows) AS (row_at, cells)")
+    return rows.selectExpr("*", "posexplode(headers) AS (column_at, header)").selectExpr(
+        "fetch_id",
+        "table_no",
+        "row_at + 1 AS row_no",
+        "column_at + 1 AS column_no",
+        "header",
+        "nullif(get(cells, column_at), '') AS cell_text",
+    )
+
+
+@job
+def page_paragraphs(spark: SparkSession, data_dir: str, *, pattern: str = "%") -> DataFrame:
+    """List the paragraphs of every stored web page in order, or only those like a pattern, in either case."""
+    pages = spread(read_table(spark, data_dir, "pages").select("page_id", "html"))
+    found = pages.select("page_id", F.posexplode(html_nodes("html", Selector("p"))))
+    paragraphs = found.select("page_id", F.expr("pos + 1 AS paragraph_no"), squish("col").alias("paragraph"))
+    return paragraphs.where(like("paragraph", pattern))
 
 
 @job

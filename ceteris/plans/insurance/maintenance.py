@@ -12,11 +12,12 @@ from ceteris.operators.edits import (
     merge_rows,
     update_where,
 )
+from ceteris.operators.joins import join_with_suffixes
 from ceteris.operators.ordering import assign_ids
-from ceteris.operators.relational import bind_rows, keep_one
+from ceteris.operators.relational import bind_rows, drop_prefixed, keep_one
 from ceteris.plans.catalog import job
 from ceteris.plans.downloads.fetches import NEWEST_FETCH, successful_fetches
-from ceteris.sources.archives import read_csv_folder, zipped_csv
+from ceteris.sources.archives import archived_csv, read_csv_folder
 from ceteris.sources.documents import Parsed
 from ceteris.sources.formats import convert
 from ceteris.sources.lines import Layout
@@ -33,6 +34,8 @@ POLICY_FILE = Layout(
     "point_latitude double, point_longitude double, line string, construction string, point_granularity bigint"
 )
 HEADER_START = "policyID"
+# Limits and deductibles by peril, and the geocode: details that a review of deliveries leaves out.
+DETAIL_PREFIXES = ("eq_", "hu_", "fl_", "fr_", "point_")
 
 CHECKS = {
     "id_not_null": "policy_id IS NOT NULL",
@@ -58,6 +61,25 @@ def insurance_archive_load(
     return OutputFolder(spark, out_dir).save_parsed("policy_records", records)
 
 
+@job
+def policy_delivery_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set each delivered record beside the stored ones of its policy and name the fields that differ."""
+    delivered = drop_prefixed(_deliveries(spark, data_dir, "fetch_id").accepted, *DETAIL_PREFIXES)
+    stored = drop_prefixed(read_table(spark, data_dir, "policies"), *DETAIL_PREFIXES)
+    compared = [name for name in delivered.columns if name in stored.columns and name != "policy_id"]
+    suffixes = ("_new", "_old")
+    pairs = join_with_suffixes(delivered, stored.withColumn("matched", F.lit(True)), ["policy_id"], "left", suffixes)
+    differing = ", ".join(f"if({name}_new <=> {name}_old, NULL, '{name}')" for name in compared)
+    return pairs.selectExpr(
+        "fetch_id",
+        "record_no",
+        "policy_id",
+        *[name + suffix for name in compared for suffix in suffixes],
+        "matched IS NOT NULL AS matched",
+        f"if(matched, concat_ws(',', {differing}), NULL) AS changed",
+    )
+
+
 @job
 def policy_delivery_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the newest delivered record of each policy to the stored portfolio.
@@ -131,4 +153,4 @@ def policy_format_conversion(spark: SparkSession, data_dir: str, out_dir: str |
 
 def _deliveries(spark: SparkSession, data_dir: str, *origin: str) -> Parsed:
     archives = successful_fetches(spark, data_dir, "policy_zip", origin, "zip_bytes")
-    return zipped_csv(archives, "zip_bytes", POLICY_FILE, HEADER_START)
+    return archived_csv(archives, "zip_bytes", POLICY_FILE, HEADER_START)

@@ -1,11 +1,17 @@
-"""CSV records inside zip archives, which Spark's own readers cannot open."""
+"""CSV records inside zip and gzip archives.
+
+Spark's own readers cannot open zip files, and a damaged gzip file either stops their job or leaves part
+of its rows. Here tasks check each archive to its end and then hand over its lines, for Spark to type.
+"""
 
 import csv
+import gzip
 import io
 import itertools
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import IO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -13,17 +19,36 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ceteris.expressions import once
+from ceteris.frames import local_frame
+from ceteris.operators.relational import bind_rows
 from ceteris.sources.documents import Parsed, origin_columns, read_binary_files
 from ceteris.sources.lines import Layout, read_lines, split_csv
 
 BATCH_RECORDS = 20_000
+CHECKED_CHARACTERS = 1 << 20
 
-_RECORD = "record_no int, fields array<string>, text string, problem string"
-_RECORD_TYPES = (pa.int32(), pa.list_(pa.string()), pa.string(), pa.string())
+_RECORD = "record_no int, text string, problem string"
+_RECORD_TYPES = (pa.int32(), pa.string(), pa.string())
 _UNREADABLE = (zipfile.BadZipFile, zlib.error, EOFError, OSError, RuntimeError, ValueError)
 
+Members = Callable[[bytes], Iterator[IO[bytes]]]
+
+
+def zip_members(archive: bytes) -> Iterator[IO[bytes]]:
+    """The CSV files of a zip archive in name order, without the resource forks that macOS adds."""
+    with zipfile.ZipFile(io.BytesIO(archive)) as opened:
+        for member in sorted(opened.infolist(), key=lambda member: member.filename):
+            if member.filename.endswith(".csv") and "__MACOSX" not in member.filename.split("/"):
+                yield opened.open(member)
 
-def zipped_csv(archives: DataFrame, content: str, layout: Layout, header_start: str) -> Parsed:
+
+def gzip_member(archive: bytes) -> Iterator[IO[bytes]]:
+    yield gzip.GzipFile(fileobj=io.BytesIO(archive))
+
+
+def archived_csv(
+    archives: DataFrame, content: str, layout: Layout, header_start: str, members: Members = zip_members
+) -> Parsed:
     """The typed records of the CSV members of each archive, numbered from 1 as ``record_no``.
 
     Lines may end in CR, LF or CRLF. Headers, recognised by their first field ``header_start``, are
@@ -36,42 +61,66 @@ def zipped_csv(archives: DataFrame, content: str, layout: Layout, header_start:
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, archive in enumerate(batch[content]):
-                records = _records(archive.as_py() or b"", width, header_start)
+                records = _records(archive.as_py() or b"", members, width, header_start)
                 while chunk := list(itertools.islice(records, BATCH_RECORDS)):
                     source = [pa.repeat(batch[name][row], len(chunk)) for name in origin]
                     yield pa.record_batch([*source, *map(pa.array, zip(*chunk), _RECORD_TYPES)], schema.names)
 
-    return Parsed(layout.parse(archives.mapInArrow(unpack, schema), F.col("fields")).rows, origin)
+    return Parsed(layout.parse(archives.mapInArrow(unpack, schema), split_csv()).rows, origin)
 
 
 def read_csv_folder(spark: SparkSession, folder: str, layout: Layout, header_start: str) -> Parsed:
-    """The typed records of all zip, gzip and plain CSV files under ``folder``, with their ``path``."""
-    zipped = zipped_csv(read_binary_files(spark, folder, "*.zip"), "content", layout, header_start)
-    lines = read_lines(spark, folder, "*.{csv,gz}").drop("position")
+    """The typed records of all zip, gzip and plain CSV files under ``folder``, with their ``path``.
+
+    Extensions count in either case. Empty files and files of any other kind are rejected with that reason.
+    """
+
+    def archived(pattern: str, members: Members) -> DataFrame:
+        return archived_csv(read_binary_files(spark, folder, pattern), "content", layout, header_start, members).rows
+
+    lines = read_lines(spark, folder, "*.[cC][sS][vV]").drop("position")
     records = lines.withColumn("fields", once(split_csv())).where(F.get("fields", 0) != header_start)
-    plain = layout.parse(records, F.col("fields"))
-    return Parsed(zipped.rows.drop("record_no").unionByName(plain.rows), ["path"])
+    plain = layout.parse(records, F.col("fields")).rows
+    parts = [archived("*.[zZ][iI][pP]", zip_members), archived("*.[gG][zZ]", gzip_member), plain, _unread(spark, folder)]
+    return Parsed(bind_rows(parts).drop("record_no"), ["path"])
+
+
+def _unread(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``path`` and ``problem`` of the files that no reader takes. Scans pass over empty files in silence."""
+    files = read_binary_files(spark, folder)
+    listed = local_frame(spark, [{"path": path} for path in files.inputFiles()], "path string")
+    location = F.regexp_replace("path", ":/+", ":/")
+    filled = files.select(F.col("_metadata.file_path").alias("path")).select(location.alias("filled"))
+    problem = (
+        "CASE WHEN filled IS NULL THEN 'empty file' "
+        "WHEN lower(substring_index(path, '.', -1)) NOT IN ('zip', 'gz', 'csv') THEN 'not a zip, gzip or CSV file' END"
+    )
+    judged = listed.join(filled, location == F.col("filled"), "left").selectExpr("path", f"{problem} AS problem")
+    return judged.dropna()
+
 
+def _records(archive: bytes, members: Members, width: int, header_start: str) -> Iterator[tuple]:
+    def texts() -> Iterator[io.TextIOWrapper]:
+        return (io.TextIOWrapper(member, encoding="utf-8-sig") for member in members(archive))
 
-def _records(archive: bytes, width: int, header_start: str) -> Iterator[tuple]:
     try:
         # Damage may show only at the very end, and a damaged archive must give no records at all.
-        for _ in _lines(archive):
-            pass
+        for text in texts():
+            while text.read(CHECKED_CHARACTERS):
+                pass
     except _UNREADABLE as error:
-        yield None, None, None, f"unreadable archive: {error}"
+        yield None, None, f"unreadable archive: {error}"
         return
     numbers = itertools.count(1)
-    for line in _lines(archive):
-        csv.field_size_limit(max(len(line), csv.field_size_limit()))
-        fields = next(csv.reader([line])) if '"' in line else line.split(",")
-        if line and fields[0] != header_start:
-            yield (next(numbers), fields, None, None) if len(fields) == width else (None, fields, line, None)
-
-
-def _lines(archive: bytes) -> Iterator[str]:
-    with zipfile.ZipFile(io.BytesIO(archive)) as opened:
-        for member in sorted(opened.infolist(), key=lambda member: member.filename):
-            if member.filename.endswith(".csv") and "__MACOSX" not in member.filename.split("/"):
-                with io.TextIOWrapper(opened.open(member), encoding="utf-8-sig") as text:
-                    yield from (line.removesuffix("\n") for line in text)
+    for line in (line.removesuffix("\n") for text in texts() for line in text):
+        first, n_fields = _first_field_and_width(line)
+        if line and first != header_start:
+            yield next(numbers) if n_fields == width else None, line, None
+
+
+def _first_field_and_width(line: str) -> tuple[str, int]:
+    if '"' not in line:
+        return line.partition(",")[0], line.count(",") + 1
+    csv.field_size_limit(max(len(line), csv.field_size_limit()))
+    fields = next(csv.reader([line]))
+    return fields[0], len(fields)

@@ -42,22 +42,31 @@ def json_records(found: DataFrame, schema: str) -> DataFrame:
 
 
 def _parse(documents: DataFrame, body: str, schema: str, items: Expression) -> Parsed:
-    # Spark's reader stops after the first value and forgives what follows. A marker behind the
-    # document is only reached if the body is exactly one complete value.
-    wrapped = F.concat(F.lit('{"document":'), body, F.lit(',"complete":true}'))
     origin = origin_columns(documents, body)
-    parsed = documents.select("*", _fields(wrapped, f"document {schema}, complete boolean"))
-    found = parsed.withColumn("items", once(F.when(F.col("complete"), as_column(items))))
+    checked = documents.withColumn("complete", once(_is_one_value(body)))
+    wrapped = F.when(F.col("complete"), F.concat(F.lit('{"document":'), body, F.lit("}")))
+    found = checked.select("*", _fields(wrapped, f"document {schema}")).withColumn("items", once(as_column(items)))
     rows = found.selectExpr(
         *map(quoted, origin),
         "items",
-        "CASE WHEN complete IS NULL THEN 'not complete JSON' "
+        "CASE WHEN NOT complete THEN 'not complete JSON' "
         "WHEN items IS NULL THEN 'unexpected structure' END AS problem",
         f"if(items IS NULL, {quoted(body)}, NULL) AS raw",
     )
     return Parsed(rows, origin)
 
 
+def _is_one_value(body: str) -> Column:
+    """Spark's reader stops after the first value and forgives what follows, so the body is read inside an array.
+
+    It is one complete value exactly if the array goes on with a seal and nothing else. The seal is the body's
+    digest, which the body cannot hold.
+    """
+    seal = F.md5(body)
+    values = F.from_json(F.concat(F.lit("["), body, F.lit(',"'), seal, F.lit('"]')), "array<string>", _STRICT)
+    return F.slice(values, 2, 2).eqNullSafe(F.array(seal))
+
+
 def _fields(text: Expression, schema: str) -> Column:
     """The fields of a JSON object as columns. As a generator it is not parsed again by later filters."""
     return F.inline(F.array(F.from_json(as_column(text), schema, _STRICT)))

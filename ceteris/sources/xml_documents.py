@@ -1,36 +1,68 @@
-"""Records inside XML documents, parsed in the JVM."""
+"""Records inside XML documents.
 
+Spark's own reader forgives much that is not well-formed and finds records at one depth only, so tasks
+check each document with Expat and hand back the raw text of the wanted elements.
+"""
+
+from xml.etree.ElementTree import Element, TreeBuilder
+from xml.parsers import expat
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from ceteris.expressions import quoted
 from ceteris.sources.documents import Parsed, origin_columns
 
-# White space, comments, processing instructions and a document type: what may surround the root.
-_OUTSIDE_ROOT = r"(?:[\s\x{FEFF}]++|<!--.*?-->|<\?.*?\?>|<!DOCTYPE[^>\[]*+>)*+"
-
 
 def xml_elements(documents: DataFrame, root: str, tag: str, schema: str, body: str = "body") -> Parsed:
-    """Read the ``tag`` children of each document's ``root`` into ``items``, an array of structs.
+    """Read each document's ``tag`` elements, at any depth and in document order, into ``items``.
 
-    ``schema`` lists the fields of one element; repeated children are declared as arrays. A document that
-    is not well-formed is rejected whole.
+    ``schema`` lists the children of one element as strings, structs and, where they repeat, arrays. A document
+    that is not well-formed is rejected whole, as is one that has neither such elements nor the usual ``root``.
     """
-    # Spark's reader stops at the end of the root. Inside a wrapper, whatever follows shows up as
-    # text, as a second root or as an error.
-    content = F.regexp_replace(body, rf"(?s)\A{_OUTSIDE_ROOT}", "")
-    wrapped = F.concat(F.lit("<wrapper>"), content, F.lit("</wrapper>"))
-    roots = f"{quoted(root)} array<struct<{quoted(tag)}: array<struct<{schema}>>>>"
-    parsed = F.from_xml(wrapped, f"{roots}, _VALUE array<string>, _corrupt_record string")
+    outcome = StructType.fromDDL(f"items array<struct<{schema}>>, problem string")
+    item_type, arrow_type = outcome["items"].dataType.elementType, to_arrow_type(outcome)
+
+    def read(text: str | None) -> dict:
+        try:
+            top = _element_tree(text or "")
+        except expat.ExpatError as error:
+            return {"problem": f"not well-formed XML: {error}"}
+        items = [_value(element, item_type) for element in top.iter(tag)]
+        return {"items": items} if items or top.tag == root else {"problem": "unexpected structure"}
+
+    @F.arrow_udf(outcome)
+    def read_all(texts: pa.Array) -> pa.Array:
+        return pa.array([read(text.as_py()) for text in texts], arrow_type)
+
     origin = origin_columns(documents, body)
-    problem = (
-        "CASE WHEN broken IS NOT NULL OR stray IS NOT NULL OR size(roots) > 1 THEN 'not well-formed XML' "
-        "WHEN roots IS NULL THEN 'unexpected structure' END"
-    )
-    rows = documents.select("*", F.inline(F.array(parsed)).alias("roots", "stray", "broken")).selectExpr(
-        *map(quoted, origin),
-        f"get(roots, 0).{quoted(tag)} AS items",
-        f"{problem} AS problem",
-        f"if({problem} IS NULL, NULL, {quoted(body)}) AS raw",
+    rows = documents.select("*", F.inline(F.array(read_all(F.try_validate_utf8(body))))).selectExpr(
+        *map(quoted, origin), "items", "problem", f"if(problem IS NULL, NULL, {quoted(body)}) AS raw"
     )
     return Parsed(rows, origin)
+
+
+def _element_tree(text: str) -> Element:
+    """Names are taken as written, and nothing outside the document is fetched."""
+    builder, parser = TreeBuilder(), expat.ParserCreate()
+    parser.StartElementHandler, parser.EndElementHandler = builder.start, builder.end
+    parser.CharacterDataHandler = builder.data
+    parser.Parse(text, True)
+    return builder.close()
+
+
+def _value(element: Element | None, dtype: DataType) -> dict | str | None:
+    if element is None:
+        return None
+    if not isinstance(dtype, StructType):
+        return "".join(element.itertext())
+    return {field.name: _children(element, field.name, field.dataType) for field in dtype}
+
+
+def _children(element: Element, tag: str, dtype: DataType) -> list | dict | str | None:
+    if isinstance(dtype, ArrayType):
+        return [_value(child, dtype.elementType) for child in element.findall(tag)]
+    return _value(element.find(tag), dtype)

@@ -10,7 +10,14 @@ from datetime import date
 import pytest
 
 from ceteris.plans.downloads import answers, files, pages
-from ceteris.plans.insurance.maintenance import POLICY_FILE, insurance_archive_load, policy_delivery_merge
+from ceteris.plans.insurance.maintenance import (
+    POLICY_FILE,
+    insurance_archive_load,
+    policy_delivery_merge,
+    policy_delivery_review,
+)
+from ceteris.plans.streams.current_tables import stream_keyword_counts
+from ceteris.sources.json_documents import json_array, json_array_at
 from ceteris.sources.outputs import OutputFolder
 from tests.support.tables import assert_rows, rows_of
 
@@ -91,6 +98,39 @@ def test_a_folder_of_zip_gzip_and_plain_files_is_read_alike(spark, tmp_path, out
     assert rows_of(out.table("policy_records_rejected"), "raw") == [("short",)] * 3
 
 
+def test_every_file_of_a_folder_is_loaded_or_set_aside(spark, tmp_path, out):
+    folder, text = tmp_path / "new files", "\n".join(map(policy, map(str, range(3000)))).encode()
+    folder.mkdir()
+    contents = {"A.CSV": text, "B.Csv.GZ": gzip.compress(text), "C.ZIP": archive({"a.csv": text})}
+    contents |= {"cut.gz": gzip.compress(text)[:-9], "empty.zip": b"", "notes.txt": text}
+    for name, content in contents.items():
+        (folder / name).write_bytes(content)
+    assert insurance_archive_load(spark, str(folder), out.root, from_files=True).count() == 9000
+    rejected = out.table("policy_records_rejected")
+    assert rows_of(rejected.selectExpr("substring_index(path, '/', -1)", "substring_index(problem, ':', 1)")) == [
+        ("cut.gz", "unreadable archive"),
+        ("empty.zip", "empty file"),
+        ("notes.txt", "not a zip, gzip or CSV file"),
+    ]
+
+
+def test_a_review_names_the_fields_that_a_delivery_would_change(spark, table, fetched):
+    folder = fetched("policy_zip", archive({"a.csv": "\n".join([policy("1"), policy("2", "", ""), policy(""), policy("3")])}))
+
+    def stored(key: str | None, county: str | None, value: float | None) -> tuple:
+        return key, "XA", county, *[9.0] * 4, 5.0, value, *[9.0] * 6, "Residential", "Wood", 1
+
+    rows = [stored("1", "A", 1.0), stored("1", "a", None), *[stored("2", None, None)] * 2, stored(None, "A", 1.0)]
+    table(POLICY_FILE.schema, rows + [stored("4", "A", 1.0)]).write.parquet(f"{folder}/policies.parquet")
+    assert rows_of(policy_delivery_review(spark, folder), "record_no", "county_new", "county_old", "matched", "changed") == [
+        (1, "A", "A", True, ""),
+        (1, "A", "a", True, "county,tiv_2012"),
+        *[(2, None, None, True, "")] * 2,
+        (3, "A", None, False, None),
+        (4, "A", None, False, None),
+    ]
+
+
 def test_deliveries_replace_insert_and_can_be_applied_again(spark, table, fetched, out):
     older = archive({"a.csv": "\n".join([policy("1", "OLD"), policy("3", "NEW")])})
     newer = archive({"a.csv": "\n".join([policy("1", "FIRST"), policy("1", "LAST", ""), policy("", "NO ID")])})
@@ -138,6 +178,20 @@ def test_repeated_json_members_all_count_and_only_complete_documents(spark, fetc
     assert rows_of(out.table("chronicle_events_rejected"), "fetch_id") == [(2,), (3,), (4,), (6,), (7,)]
 
 
+def test_json_followed_by_anything_but_white_space_is_set_aside(table):
+    tails = [',"x":1', ',"complete":true} junk', ",1", ",", ",null", "]", '],"x":[1', "}", " {}", ',"', "\0"]
+    for whole, find in [('{"a":[1]}', lambda df: json_array(df, "a")), ("[0,[1]]", lambda df: json_array_at(df, 1))]:
+        parsed = find(table("no int, body string", enumerate([f" {whole}\r\n", *(whole + tail for tail in tails), ""])))
+        assert rows_of(parsed.accepted) == [(0, ["1"])]
+        assert rows_of(parsed.rejected, "problem") == [("not complete JSON",)] * (len(tails) + 1)
+
+
+def test_posts_may_be_dated_to_a_fraction_of_a_second(spark, fetched):
+    times = ["2026-03-01T08:30:00.250Z", "2026-03-01T23:59:59.999999999Z", "2026-03-02T01:00:00+02:00", "2026-02-30T08:30:00Z"]
+    folder = fetched("posts_json", json.dumps({"statuses": [{"id": 1, "created_at": at, "text": "tax"} for at in times]}))
+    assert rows_of(stream_keyword_counts(spark, folder, batches=1)) == [(date(2026, 3, 1), "Tax", 3)]
+
+
 PEOPLE = """<?xml version="1.0" encoding="UTF-8"?>
 <!-- made up --><people><!-- <person></person> -->
 <person id="1"><firstName> Ann &amp; <![CDATA[<Bo>]]></firstName><age> 41 </age>
@@ -162,6 +216,22 @@ def test_xml_people_are_flattened_and_broken_documents_give_nothing(spark, fetch
     assert rows_of(out.table("people_phones_rejected"), "fetch_id") == [(no,) for no in range(3, 9)]
 
 
+def test_xml_people_are_found_at_any_depth_and_after_a_document_type(spark, fetched, out):
+    person = "<person><firstName>{}</firstName></person>".format
+    folder = fetched(
+        "people_xml",
+        "\ufeff" + person("Root"),
+        f"<people><group>{person('Deep')}</group>{person('Flat')}</people>",
+        f'<!DOCTYPE people [<!ENTITY who "Declared">]><people>{person("&who;")}</people>',
+        f"<people>{person('Trailed')}</people><junk/>",
+        "<html><p>Not found</p></html>",
+    )
+    result = rows_of(files.people_xml_load(spark, folder, out.root), "fetch_id", "person_no", "first_name")
+    assert result == [(1, 1, "Root"), (2, 1, "Deep"), (2, 2, "Flat"), (3, 1, "Declared")]
+    rejected = out.table("people_phones_rejected").selectExpr("fetch_id", "substring_index(problem, ':', 1)")
+    assert rows_of(rejected) == [(4, "not well-formed XML"), (5, "unexpected structure")]
+
+
 def test_json_and_xml_files_from_folders(spark, tmp_path):
     for name, text in {"xml": PEOPLE, "json": '{"result":\n{"event":{"date":"1"},\n"event":{"date":"2"}}}\n'}.items():
         (tmp_path / name).mkdir()
@@ -267,6 +337,28 @@ def test_tables_are_aligned_by_header(spark, fetched):
     ]
 
 
+def test_the_first_table_with_the_required_headers_is_chosen(spark, fetched, out):
+    other = '<table class="wikitable"><tr><th>Date<th>venue<tr><td>1<td>2</table>'
+    bare = '<table class="wikitable"><tr><th>Venue<th>Date</table>'
+    wanted = '<table class="wikitable"><tr><th>Date<th> Venue<th>Date<tr><td>note<tr><td>a<td><tr><td>b<td>c<td>d<td>e</table>'
+    folder = fetched("records_html", page(other + wanted + bare), bare + wanted, other, None)
+    cells = [(1, 1, "Date", "a"), (1, 2, "Venue", None), (1, 3, "Date", None)]
+    cells += [(2, 1, "Date", "b"), (2, 2, "Venue", "c"), (2, 3, "Date", "d")]
+    assert rows_of(pages.web_table_by_headers(spark, folder, out.root)) == [(1, 2, *cell) for cell in cells]
+    assert rows_of(out.table("table_pages_rejected"), "fetch_id") == [(3,), (4,)]
+    assert rows_of(out.table("examined_tables").where("fetch_id = 2")) == [
+        (2, 1, 0, 2, ["Venue", "Date"], True),
+        (2, 2, 3, 3, ["Date", "Venue", "Date"], False),
+    ]
+    assert pages.web_table_by_headers(spark, folder, headers=("venue",), min_cells=1).count() == 4
+
+
+def test_paragraphs_of_stored_pages(spark, table, tmp_path):
+    table("page_id bigint, html string", [(1, page("<p> Two\n<b>WORDS</b>")), (2, None)]).write.parquet(f"{tmp_path}/pages.parquet")
+    assert rows_of(pages.page_paragraphs(spark, str(tmp_path))) == [(1, 1, "Hi"), (1, 2, "Two WORDS")]
+    assert rows_of(pages.page_paragraphs(spark, str(tmp_path), pattern="%word_")) == [(1, 2, "Two WORDS")]
+
+
 def test_links_of_stored_pages(spark, table, tmp_path):
     stored = [(1, page('<a href="/a?b&amp;c"> One\n<b>two</b><a name=x>three</a>')), (2, None)]
     table("page_id bigint, html string", stored).write.parquet(f"{tmp_path}/pages.parquet")
