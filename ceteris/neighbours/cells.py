@@ -10,12 +10,13 @@ import numpy as np
 class Cells:
     """A k-d tree as arrays by node. Node ``child`` takes the values up to ``threshold``, ``child + 1`` the rest.
 
-    Nodes with child 0 are the cells. ``low`` and ``high`` bound the points that each node really holds.
+    Nodes with child 0 are the cells. Each node really holds ``sizes`` points, between ``low`` and ``high``.
     """
 
     axis: np.ndarray
     threshold: np.ndarray
     child: np.ndarray
+    sizes: np.ndarray | None = None
     low: np.ndarray | None = None
     high: np.ndarray | None = None
 
@@ -51,13 +52,26 @@ class Cells:
             low[node], high[node] = points[rows].min(axis=0), points[rows].max(axis=0)
         return np.bincount(cell, minlength=len(self.child)), low, high
 
-    def bounded(self, low: np.ndarray, high: np.ndarray) -> "Cells":
-        """The tree with the boxes of :meth:`extents` carried up to every node."""
-        low, high = low.copy(), high.copy()
+    def bounded(self, sizes: np.ndarray, low: np.ndarray, high: np.ndarray) -> "Cells":
+        """The tree with the counts and boxes of :meth:`extents` carried up to every node."""
+        sizes, low, high = sizes.copy(), low.copy(), high.copy()
         for node in np.flatnonzero(self.child)[::-1]:
             children = slice(self.child[node], self.child[node] + 2)
+            sizes[node] = sizes[children].sum()
             low[node], high[node] = low[children].min(axis=0), high[children].max(axis=0)
-        return replace(self, low=low, high=high)
+        return replace(self, sizes=sizes, low=low, high=high)
+
+    def covering(self, points: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+        """For each point, a squared distance that takes in whole cells with ``wanted`` points; inf if all have fewer."""
+        cells = np.flatnonzero((self.child == 0) & (self.sizes > 0))
+        sizes, low, high = self.sizes[cells], self.low[cells], self.high[cells]
+
+        def reach(point: np.ndarray, n: int) -> float:
+            farthest = np.square(np.maximum(point - low, high - point)).sum(axis=1)
+            order = np.argsort(farthest)
+            return np.append(farthest[order], np.inf)[np.searchsorted(np.cumsum(sizes[order]), n)]
+
+        return np.array(list(map(reach, points, wanted))) * (1 + 1e-12)
 
     def gap(self, points: np.ndarray, node: np.ndarray) -> np.ndarray:
         """The squared distance from each point to the box of its ``node``."""

@@ -23,6 +23,7 @@ from ceteris.workspace import checkpoint
 
 # The fewest and the most rows of one side that a task is meant to get.
 TASK_ROWS = (1_000, 50_000)
+SMALL_CORPUS_CELLS = 16
 TOP_CELLS = 4_096
 SAMPLE_PER_CELL = 48
 PROBES = 300
@@ -48,7 +49,10 @@ class _Tree:
     def route(self, batch: pa.RecordBatch, closeness: Closeness) -> Iterator[pa.RecordBatch]:
         for start in range(0, len(batch), ROUTING_ROWS):
             chunk = batch.slice(start, ROUTING_ROWS)
-            points, limit = points_of(chunk), closeness.widen(chunk["bound"].to_numpy()) * self.reach
+            points, bound, loose = points_of(chunk), chunk["bound"].to_numpy().copy(), np.flatnonzero(chunk["loose"])
+            bound[loose] = np.minimum(bound[loose], self.cells.covering(points[loose], chunk["wanted"].to_numpy()[loose]))
+            chunk = chunk.set_column(chunk.schema.get_field_index("bound"), "bound", pa.array(bound))
+            limit = closeness.widen(bound) * np.where(chunk["loose"], 1, self.reach)
             own_gap = self.cells.gap(points, self.cells.locate(points))
             row, cell = self.cells.within(points, np.maximum(limit, own_gap))
             copies = self.shards[cell]
@@ -68,8 +72,11 @@ class Layout:
 
     @classmethod
     def of(cls, corpus: DataFrame, n: int, width: int, k: int, recall: float, seed: int) -> "Layout":
-        """Lay out ``n`` points of ``width`` coordinates, to find ``recall`` of the ``k`` nearest."""
-        cell_count = math.ceil(n / _task_rows(corpus, n))
+        """Lay out ``n`` points of ``width`` coordinates, to find ``recall`` of the ``k`` nearest.
+
+        The cells follow from the points and the seed alone, so an approximate search repeats on any cluster.
+        """
+        cell_count = math.ceil(n / _task_rows(n, SMALL_CORPUS_CELLS))
         top_count = min(cell_count, TOP_CELLS)
         draws = corpus.withColumn("draw", uniform(["id"], seed, "cells"))
 
@@ -80,7 +87,7 @@ class Layout:
         cells = Cells.split(sample, 1.4 * len(sample) / top_count)
         rows = NumericRows.of_runs(corpus, F.array("point"), width)
         sizes, low, high = rows.reduce(cells.extents, merge_extents)
-        cells = cells.bounded(low, high)
+        cells = cells.bounded(sizes, low, high)
         reach = 1.0 if recall >= 1 else _calibrated_reach(rows, cells, sample[:PROBES], k, recall)
         if cell_count == top_count:
             return cls(_Tree(cells, _shard_counts(sizes), reach=reach))
@@ -123,9 +130,9 @@ class Layout:
         return coarse if self.subtrees is None else Layout(top).meet(coarse, self.subtrees, by_subtree, schema)
 
 
-def _task_rows(df: DataFrame, n: int) -> float:
-    """Rows per task: few enough for memory and to occupy all cores."""
-    return float(np.clip(n / (2 * df.sparkSession.sparkContext.defaultParallelism), *TASK_ROWS))
+def _task_rows(n: int, tasks: int) -> float:
+    """Rows per task: few enough for memory, and for ``n`` rows to make that many tasks."""
+    return float(np.clip(n / tasks, *TASK_ROWS))
 
 
 def _shard_counts(sizes: np.ndarray) -> np.ndarray:
@@ -136,7 +143,8 @@ def _listed_salts(loads: DataFrame) -> tuple[Callable[[DataFrame], DataFrame], i
     """For the few shards of one tree: a way to add their ``salts`` and ``first_task``, and the tasks in all."""
     counts = dict(loads.collect())
     load = np.array([counts.get(shard, 0) for shard in range(max(counts, default=0) + 1)])
-    salts = np.ceil(load / _task_rows(loads, load.sum())).astype(int)
+    cores = loads.sparkSession.sparkContext.defaultParallelism
+    salts = np.ceil(load / _task_rows(load.sum(), 2 * cores)).astype(int)
     columns = {
         name: F.expr(f"get(from_json('{numbers.tolist()}', 'array<int>'), int(shard))")
         for name, numbers in {"salts": salts, "first_task": np.cumsum(salts) - salts}.items()
@@ -163,7 +171,7 @@ def _subtrees(top: _Tree, sample: DataFrame, corpus: DataFrame, width: int) -> D
         cells, nodes = _load_tree(stored).cells, boxes["node"].to_numpy()
         sizes, low, high = cells.extents(np.zeros((0, width)))
         sizes[nodes], low[nodes], high[nodes] = boxes["n"], points_of(boxes, "min"), points_of(boxes, "max")
-        return _store_tree(stored["shard"], cells.bounded(low, high), _shard_counts(sizes))
+        return _store_tree(stored["shard"], cells.bounded(sizes, low, high), _shard_counts(sizes))
 
     drafts = checkpoint(Layout(top).place(sample).groupBy("shard").applyInArrow(grown, schema))
     placed = Layout(top, drafts).place(corpus).selectExpr("shard >> 32 AS cell", f"shard % {1 << 32} AS node", "point")
@@ -198,4 +206,5 @@ def _calibrated_reach(rows: NumericRows, cells: Cells, probes: np.ndarray, k: in
     needed = np.column_stack([cells.gap(probes, column) for column in cell.T]) / np.maximum(at_home[:, -1:], 1e-12)
     # A probe is a corpus point and finds itself for free, which must not count.
     needed = np.sort(needed)[:, 1:]
-    return float(np.clip(np.quantile(needed, recall), 1e-6, 1)) if needed.size else 1.0
+    # Rounding up keeps the last bits of the distances, which depend on the partitioning, out of the result.
+    return float(np.clip(np.ceil(1e4 * np.quantile(needed, recall)) / 1e4, 1e-4, 1)) if needed.size else 1.0

@@ -19,7 +19,7 @@ from ceteris.neighbours.shard import Closeness, answer_queries, bound_queries
 from ceteris.operators.relational import top_k
 from ceteris.workspace import checkpoint
 
-_BOUNDED = "id bigint, point array<double>, wanted bigint, bound double"
+_BOUNDED = "id bigint, point array<double>, wanted bigint, bound double, loose boolean"
 _FOUND = "id bigint, neighbour_id bigint, closeness double, squared_distance double"
 
 

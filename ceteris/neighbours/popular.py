@@ -1,0 +1,61 @@
+"""Where owners of popular items look for their neighbours, without meeting all the other owners.
+
+A group is the owners of some combination of popular items, rarest first; an owner's ``rest`` is their
+items more popular than those. Two owners' common items spell one path of ever smaller groups.
+
+* A crowded group is divided by one more item, where that lessens the work. Pairs whose path ends at the
+  group are then served by its k + 1 smallest sets, which are at least as similar as any other.
+* In an undivided group, owners with the same rest differ only in size, so the k + 1 smallest stand for all.
+
+Both steps are exact, and no item or owner is left out.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ceteris.operators.joins import lookup
+from ceteris.operators.relational import bind_rows, top_k
+from ceteris.workspace import checkpoint
+
+# Entering an owner in one more group costs about as much as this many visits to other owners.
+MEMBERSHIP_COST = 10
+
+
+def popular_groups(profiles: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
+    """Who asks in each group, and who is offered there: two tables of ``item``, a group's digest, and ``owner``.
+
+    ``profiles`` has each ``owner``'s ``size`` and their ``popular`` items as ranks, rarest first.
+    """
+    holders = profiles.where("size(popular) > 0").selectExpr("owner", "size", "popular AS rest")
+    useful = top_k(holders, ["size", "owner"], k + 1, ["rest"]).selectExpr("owner", "true AS useful")
+    everyone = holders.join(useful, "owner", "left").fillna({"useful": False})
+    level, asks, offers = _subgroups(everyone.selectExpr("*", "0L AS item")), [], []
+    while True:
+        level = checkpoint(level)
+        crowded = checkpoint(_worth_dividing(level))
+        members = lookup(level, crowded, ["item"], "left")
+        rivals = members.where("useful").withColumn("rest", F.expr("if(divided, NULL, rest)"))
+        asks.append(level.select("item", "owner"))
+        offers.append(top_k(rivals, ["size", "owner"], k + 1, ["item", "rest"]).select("item", "owner"))
+        if crowded.isEmpty():
+            return bind_rows(asks), bind_rows(offers)
+        level = _subgroups(members.where("divided"))
+
+
+def _subgroups(members: DataFrame) -> DataFrame:
+    extended = members.selectExpr("*", "posexplode(rest) AS (at, added)")
+    later = "slice(rest, at + 2, size(rest)) AS rest"
+    return extended.selectExpr("xxhash64(item, added) AS item", "item AS parent", "owner", "size", "useful", later)
+
+
+def _worth_dividing(members: DataFrame) -> DataFrame:
+    """The groups whose subgroups together would cost under half of their own visits."""
+    groups = members.groupBy("item").agg(
+        F.expr("double(count(*)) * count_if(useful) / 2 AS allowed"),
+        F.expr(f"{MEMBERSHIP_COST} * sum(size(rest)) AS least"),
+    )
+    hopeful = checkpoint(groups.where("least < allowed").select("item", "allowed"))
+    subgroups = _subgroups(lookup(members, hopeful, ["item"], "left_semi")).groupBy("parent", "item")
+    costs = subgroups.agg(F.expr(f"double(count(*)) * (count_if(useful) + {MEMBERSHIP_COST}) AS cost"))
+    totals = costs.groupBy(F.col("parent").alias("item")).agg(F.sum("cost").alias("cost"))
+    return totals.join(hopeful, "item").where("cost < allowed").selectExpr("item", "true AS divided")

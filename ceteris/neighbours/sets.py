@@ -2,9 +2,8 @@
 
 Listing the pairs of an item's owners is quadratic in its popularity. Two things avoid it:
 
-* The most popular items are carried as bits of a mask, so their share of an overlap needs no join.
-  Among owners of such an item who hold the same more popular ones, only the k + 1 smallest sets can be
-  anyone's neighbour through it, and only they are offered as candidates.
+* Popular items are carried as bits of a mask, so their share of an overlap needs no join, and their owners
+  meet only the few candidates that :mod:`ceteris.neighbours.popular` shows to be enough.
 * Overlaps in the other items are counted inside tasks of bounded work, which hand on k rows per owner.
   An owner who alone exceeds that bound is counted by an ordinary aggregation instead.
 """
@@ -18,15 +17,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ceteris.frames import local_frame
 from ceteris.neighbours.cells import kth_smallest, places
+from ceteris.neighbours.popular import popular_groups
 from ceteris.operators.joins import lookup
 from ceteris.operators.relational import top_k
 from ceteris.workspace import checkpoint
 
-MASK_BITS = 63
+MASK_BITS = 2048
 # An item is popular from this many owners on. An owner's work is the number of offers through all its items.
 POPULAR_OWNERS = 200
 TASK_WORK = 2_000_000
+SHARE_OFFERS = 1_000
 
 _OFFER = ["other", "other_size", "other_mask"]
 
@@ -36,13 +38,9 @@ def similar_owners(owns: DataFrame, k: int) -> DataFrame:
 
     ``owns`` holds distinct bigint pairs of ``owner`` and ``item``, and is read several times.
     """
-    asks = checkpoint(_with_profiles(owns))
-    leaders = asks.where("bit > 0").withColumn("rivals", F.expr("mask & (bit - 1)"))
-    leaders = top_k(leaders, ["size", "owner"], k + 1, ["item", "rivals"]).select(*asks.columns)
-    offers = asks.where("bit = 0").unionByName(leaders).select("item", "owner", "size", "mask").toDF("item", *_OFFER)
-
+    asks, offers = asks_and_offers(owns, k)
     demand = checkpoint(offers.groupBy("item").agg(F.count("*").alias("work")))
-    work = checkpoint(lookup(owns, demand, ["item"]).groupBy("owner").agg(F.sum("work").alias("work")))
+    work = checkpoint(lookup(asks.select("owner", "item"), demand, ["item"]).groupBy("owner").agg(F.sum("work").alias("work")))
     is_large = f"work > {TASK_WORK // 2}"
     total, any_large = work.selectExpr(f"sum(if({is_large}, 0, work))", f"bool_or({is_large})").first()
     if not any_large:
@@ -54,20 +52,41 @@ def similar_owners(owns: DataFrame, k: int) -> DataFrame:
     return ordinary.unionByName(_count_by_aggregation(lookup(asks, large_owners, ["owner"], "left_semi"), offers, k))
 
 
-def _with_profiles(owns: DataFrame) -> DataFrame:
-    """Add the item's ``bit``, lower for more popular ones and 0 for most, and the owner's ``size`` and ``mask``."""
+def asks_and_offers(owns: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
+    """Two tables whose join on ``item`` holds every owner's k nearest. Its size is the work of the search.
+
+    An ``item`` is a rare one, whose meetings are ``counted`` as overlap, or a group of owners of popular ones.
+    """
     popularity = owns.groupBy("item").count().where(F.col("count") >= POPULAR_OWNERS)
     popular = popularity.orderBy(F.desc("count"), "item").limit(MASK_BITS).collect()
-    cases = " ".join(f"WHEN item = {row.item}L THEN {1 << no}L" for no, row in enumerate(popular))
-    marked = owns.withColumn("bit", F.expr(f"CASE {cases} ELSE 0L END" if popular else "0L"))
-    profiles = marked.groupBy("owner").agg(F.count("*").alias("size"), F.bit_or("bit").alias("mask"))
-    return lookup(marked, checkpoint(profiles), ["owner"])
+    ranks = [{"item": row.item, "rank": rank} for rank, row in enumerate(popular)]
+    ranked = owns.join(F.broadcast(local_frame(owns.sparkSession, ranks, "item bigint, rank short")), "item", "left")
+    words = [f"bit_or(if(rank div 64 = {no}, shiftleft(1L, rank % 64), 0L))" for no in range(math.ceil(len(ranks) / 64))]
+    profiles = ranked.groupBy("owner").agg(
+        F.expr("count(*) AS size"),
+        F.expr(f"cast(array({', '.join(words)}) AS array<bigint>) AS mask"),
+        F.expr("sort_array(collect_list(rank), false) AS popular" if ranks else "NULL AS popular"),
+    )
+    profiles = checkpoint(profiles)
+
+    def described(pairs: DataFrame, counted: bool) -> DataFrame:
+        return checkpoint(lookup(pairs, profiles.drop("popular"), ["owner"])).withColumn("counted", F.lit(counted))
+
+    asks = offers = described(ranked.where("rank IS NULL").drop("rank"), True)
+    if ranks:
+        asks, offers = [asks.unionByName(described(side, False)) for side in popular_groups(profiles, k)]
+    return asks, offers.select("item", "owner", "size", "mask").toDF("item", *_OFFER)
 
 
 def _count_by_aggregation(asks: DataFrame, offers: DataFrame, k: int) -> DataFrame:
-    met = asks.join(offers, "item").where("owner != other")
+    """Each ask meets the offers of its item in bounded shares, so that a crowded item is not one task's work."""
+    shares = checkpoint(offers.groupBy("item").agg(F.expr(f"int(ceil(count(*) / {SHARE_OFFERS})) AS n_shares")))
+    asks = lookup(asks, shares, ["item"]).withColumn("share", F.expr("explode(sequence(0, n_shares - 1))"))
+    offers = lookup(offers, shares, ["item"]).withColumn("share", F.expr("int(pmod(xxhash64(other), n_shares))"))
+    met = asks.join(offers.hint("merge"), ["item", "share"]).where("owner != other")
+    in_masks = "aggregate(zip_with(mask, other_mask, (a, b) -> bit_count(a & b)), 0, (total, bits) -> total + bits)"
     overlaps = met.groupBy("owner", "other", F.expr("size + other_size AS sizes")).agg(
-        F.expr("count_if(bit = 0) + max(bit_count(mask & other_mask)) AS shared")
+        F.expr(f"count_if(counted) + max({in_masks}) AS shared")
     )
     scored = overlaps.selectExpr("owner", "other", "shared / (sizes - shared) AS similarity")
     return top_k(scored, [F.desc("similarity"), "other"], k, ["owner"]).drop("place")
@@ -93,8 +112,8 @@ def _count_in_tasks(asks: DataFrame, offers: DataFrame, k: int, total_work: int)
 
 def _most_similar(asks: pa.Table, lists: pa.Table, k: int) -> pa.Table:
     """One block of rows of the sparse product of the ownership matrix with itself, cut to k per row."""
-    ask = {name: asks[name].to_numpy() for name in asks.column_names}
-    other, other_size, other_mask = (pc.list_flatten(lists[name]).to_numpy() for name in _OFFER)
+    ask = {name: asks[name].to_numpy() for name in ("owner", "size", "counted")}
+    other, other_size = (pc.list_flatten(lists[name]).to_numpy() for name in ("other", "other_size"))
     owners, owner_row, owner_code = np.unique(ask["owner"], return_index=True, return_inverse=True)
     other_code, others = pd.factorize(other)
     other_row = np.zeros(len(others), int)
@@ -105,14 +124,22 @@ def _most_similar(asks: pa.Table, lists: pa.Table, k: int) -> pa.Table:
     lengths = sizes[own_list]
     visited = np.repeat((np.cumsum(sizes) - sizes)[own_list], lengths) + places(lengths)
     # A visit is one integer: the owner, the other owner, and whether the item counts outside the mask.
-    visits = np.sort(np.repeat(owner_code << 32 | (ask["bit"] == 0), lengths) | other_code[visited] << 1)
+    visits = np.sort(np.repeat(owner_code << 32 | ask["counted"], lengths) | other_code[visited] << 1)
     starts = np.flatnonzero(np.diff(visits >> 1, prepend=-1))
     owner, mine, theirs = visits[starts] >> 32, owner_row[visits[starts] >> 32], other_row[visits[starts] % 2**32 >> 1]
 
-    shared = np.add.reduceat(visits & 1, starts) + np.bitwise_count(ask["mask"][mine] & other_mask[theirs])
+    shared = np.add.reduceat(visits & 1, starts)
+    for word, other_word in zip(_mask_words(asks["mask"]), _mask_words(pc.list_flatten(lists["other_mask"]))):
+        shared += np.bitwise_count(word[mine] & other_word[theirs])
     similarity = shared / (ask["size"][mine] + other_size[theirs] - shared)
     cutoff = kth_smallest(owner, 1 - similarity, np.minimum(np.bincount(owner), k + 1))
     close = np.flatnonzero((1 - similarity <= cutoff[owner]) & (owners[owner] != other[theirs]))
     close = close[np.lexsort((other[theirs[close]], -similarity[close], owner[close]))]
     best = close[places(np.bincount(owner[close])) < k]
     return pa.table({"owner": owners[owner[best]], "other": other[theirs[best]], "similarity": similarity[best]})
+
+
+def _mask_words(masks: pa.ChunkedArray) -> np.ndarray:
+    """Unsigned, by word and row."""
+    words = pc.list_flatten(masks).to_numpy().view(np.uint64)
+    return words.reshape(len(masks), len(words) // len(masks)).T

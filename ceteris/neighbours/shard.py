@@ -34,23 +34,27 @@ def points_of(rows: pa.Table | pa.RecordBatch, column: str = "point") -> np.ndar
 
 
 def bound_queries(asked: pa.Table, held: pa.Table) -> pa.Table:
-    """Add ``bound``, a squared distance within which the shard has as many points as a query wants."""
+    """Add ``bound``, a squared distance within which the shard has as many points as a query wants.
+
+    Where it has too few, the bound is infinite and marked ``loose``; routing then takes one from the cells' counts.
+    """
     bound = np.full(len(asked), np.inf)
     if len(asked) and len(held):
         shard = _Shard(points_of(held))
         for rows, queries, wanted in _chunks(asked):
             bound[rows] = shard.bound(queries, wanted)
-    return asked.select(["id", "point", "wanted"]).append_column("bound", pa.array(bound))
+    bounded = asked.select(["id", "point", "wanted"]).append_column("bound", pa.array(bound))
+    return bounded.append_column("loose", pa.array(np.isinf(bound)))
 
 
 def answer_queries(asked: pa.Table, held: pa.Table, closeness: Closeness) -> pa.Table:
     """Each query's nearest points within its ``bound``, no more than it wants, with exact distances."""
     ids, found = held["id"].to_numpy(), [(np.zeros(0, int), np.zeros(0, int), np.zeros(0))]
     if len(asked) and len(held):
-        shard, bounds = _Shard(points_of(held)), asked["bound"].to_numpy()
+        shard, bounds, is_loose = _Shard(points_of(held)), asked["bound"].to_numpy(), asked["loose"].to_numpy()
         for rows, queries, wanted in _chunks(asked):
-            bound, unbounded = bounds[rows], np.isinf(bounds[rows])
-            bound[unbounded] = shard.bound(queries[unbounded], wanted[unbounded])
+            bound, loose = bounds[rows], is_loose[rows]
+            bound[loose] = np.minimum(bound[loose], shard.bound(queries[loose], wanted[loose]))
             query, point, _ = shard.within(queries, closeness.widen(bound))
             exact = np.square(queries[query] - shard.points[point]).sum(axis=1)
             order = np.lexsort((ids[point], closeness.of(exact), query))
@@ -72,12 +76,11 @@ class _Shard:
 
     def __init__(self, points: np.ndarray):
         leaves = Cells.split(points, LEAF_ROWS)
-        self.points, self.leaves = points, leaves.bounded(*leaves.extents(points)[1:])
+        self.points, self.leaves = points, leaves.bounded(*leaves.extents(points))
         self.members, self.parent = dict(groups(leaves.locate(points))), np.zeros_like(leaves.child)
         for node in np.flatnonzero(leaves.child)[::-1]:
             children = leaves.child[node] + np.arange(2)
             self.members[node], self.parent[children] = np.concatenate([self.members[no] for no in children]), node
-        self.sizes = np.array([len(self.members[node]) for node in range(len(self.parent))])
 
     def bound(self, queries: np.ndarray, wanted: np.ndarray) -> np.ndarray:
         """A little more than the squared distance of each query's last wanted point, if there are enough."""
@@ -101,7 +104,7 @@ class _Shard:
     def _rough_bound(self, queries: np.ndarray, wanted: np.ndarray) -> np.ndarray:
         """The bound among some points of the smallest box around each query that has enough."""
         node, bound = self.leaves.locate(queries), np.zeros(len(queries))
-        while (short := self.sizes[node] < wanted).any():
+        while (short := self.leaves.sizes[node] < wanted).any():
             node[short] = self.parent[node[short]]
         for box, rows in groups(node):
             distances, error = self._distances(queries[rows], self.members[box][: LEAF_ROWS + 2 * wanted[rows].max()])

@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
 from ceteris.expressions import quoted
-from ceteris.frames import collect_bounded
 
 BROADCAST_BYTES = 32 << 20
 KEY_BUCKETS = 4096
-MAX_GRID_LEVELS = 100_000
+GRID_TILE_ROWS = 1_000
 
 
 def join_valid_at(
@@ -65,11 +64,20 @@ def lookup(
     return _salted_join(rows, table, how).drop("_key", "_salt")
 
 
-def crossing(df: DataFrame, levels: DataFrame, max_levels: int = MAX_GRID_LEVELS) -> DataFrame:
-    """Every row of ``df`` with every row of a short list of ``levels``, such as a parameter grid."""
-    listed = collect_bounded(levels.select(F.to_json(F.struct("*"))), max_levels, "levels in a grid")
-    as_json = "[" + ",".join(level for (level,) in listed) + "]"
-    return df.select("*", F.inline(F.from_json(F.lit(as_json), ArrayType(levels.schema))))
+def crossing(left: DataFrame, right: DataFrame, tile_rows: int = GRID_TILE_ROWS) -> DataFrame:
+    """The full grid of two tables of distinct levels, both of any length. Each is read twice.
+
+    The grid is cut into square tiles of about ``tile_rows`` on a side, and the two sides are joined on the tile.
+    """
+    height, width = (1 + side.count() // tile_rows for side in (left, right))
+
+    def tiled(side: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
+        return side.selectExpr(
+            "*", f"pmod(xxhash64(*), {n_own}) AS {own}", f"explode(sequence(0L, {n_other - 1})) AS {other}"
+        )
+
+    down, across = tiled(left, "_row", height, "_column", width), tiled(right, "_column", width, "_row", height)
+    return down.join(across.hint("merge"), ["_row", "_column"]).drop("_row", "_column")
 
 
 def _field_bytes(field: StructField) -> str:

@@ -1,7 +1,6 @@
 """Choosing, stacking and querying rows."""
 
 import functools
-import re
 from collections.abc import Mapping, Sequence
 from typing import Any, Literal
 
@@ -61,11 +60,6 @@ def drop_prefixed(df: DataFrame, *prefixes: str) -> DataFrame:
     return df.drop(*[name for name in df.columns if name.startswith(prefixes)])
 
 
-def tidy_names(df: DataFrame) -> DataFrame:
-    """Replace dots, blanks and other punctuation in column names by underscores."""
-    return df.toDF(*[re.sub(r"\W+", "_", name) for name in df.columns])
-
-
 def coerce(df: DataFrame, columns: Sequence[str], dtype: str) -> DataFrame:
     """Cast several columns; values that do not fit become null."""
     return df.withColumns({name: F.col(quoted(name)).try_cast(dtype) for name in columns})

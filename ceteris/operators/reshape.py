@@ -42,10 +42,7 @@ def frequencies(df: DataFrame, column: str, decimals: int = 4) -> DataFrame:
 
 
 def crosstab(df: DataFrame, rows: str, columns: str) -> DataFrame:
-    """Counts ``n_rows`` and shares ``row_share`` over the full grid of non-null levels, zeros included.
-
-    ``rows`` may have any number of levels; ``columns`` should be the factor with fewer.
-    """
+    """Counts ``n_rows`` and shares ``row_share`` over the full grid of non-null levels, zeros included."""
     pair = [rows, columns]
     counts = checkpoint(df.dropna(subset=pair).groupBy(*pair).agg(F.count("*").alias("n_rows")))
     totals = counts.groupBy(rows).agg(F.sum("n_rows").alias("row_total"))

@@ -1,13 +1,11 @@
 """Neighbour joins against brute force, with limits shrunk so that every way of splitting the work is used."""
 
-import itertools
-
 import numpy as np
 import pytest
 
-from ceteris.neighbours import layout, points, sets, shard
+from ceteris.neighbours import layout, points, popular, sets, shard
 from ceteris.neighbours.donors import impute_from_donors
-from ceteris.neighbours.recommend import by_similar_items
+from ceteris.neighbours.recommend import by_both, by_similar_items
 from tests.support.tables import assert_rows, rows_of
 
 POINTS = "id bigint, point array<double>"
@@ -50,6 +48,28 @@ def test_approximate_search_trades_recall_as_asked(table, small_tasks):
     assert 0.74 < np.mean(found.squared_distance <= fifth[found.id] + 1e-12) < 0.9
 
 
+def test_approximate_search_does_not_depend_on_the_cores(spark, table, monkeypatch):
+    cloud, graphs = table(POINTS, enumerate(np.random.default_rng(16).normal(size=(9000, 6)))), []
+    for cores in (2, 8):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        graphs.append(rows_of(points.neighbour_graph(cloud.repartition(cores), 3, recall=0.8), "id", "neighbour_id"))
+    assert graphs[0] == graphs[1]
+
+
+def test_the_candidates_of_a_greedy_query_follow_its_wish_and_not_the_corpus(table, small_tasks):
+    cloud = np.random.default_rng(17).uniform(-1, 1, (6000, 2))
+    found = points.neighbour_candidates(table(POINTS, [(0, [0.0, 0.0])]), table(POINTS, enumerate(cloud)), 500)
+    candidates = {neighbour for (neighbour,) in rows_of(found, "neighbour_id")}
+    assert set(np.argsort(np.linalg.norm(cloud, axis=1))[:500]) <= candidates and len(candidates) < 1200
+
+
+def test_the_hybrid_score_blends_votes_with_nearness(table):
+    items = table(POINTS, [(1, [0.0]), (2, [2.0]), (3, [4.0]), (4, [1.0]), (5, [100.0])])
+    owns = table("owner bigint, item bigint", [(7, 1), (7, 2), (8, 1), (8, 3), (8, 6), (9, 2), (9, 3)])
+    best = by_both(owns, items, 3, neighbours=2, vote_weight=0.5).where("owner = 7")
+    assert_rows(best.select("place", "item", "score"), [(1, 3, (1 + 1 / 4) / 2), (2, 4, (0 + 1) / 2), (3, 6, 0.5 / 2)])
+
+
 def test_tiny_and_empty_tables(table):
     three = table(POINTS, [(1, [0.0]), (2, [0.0]), (3, [1.0])])
     links = rows_of(points.neighbour_graph(three, 5, recall=0.9), "id", "place", "neighbour_id")
@@ -66,17 +86,39 @@ def test_an_owner_of_nearly_everything_gets_what_is_left(table, small_tasks):
     assert rows_of(by_similar_items(owns, items, 4), "owner", "place", "item") == expected
 
 
-@pytest.mark.parametrize("mask_bits, task_work", [(63, 10**6), (3, 600), (0, 10)])
+def owned(table, baskets: list[set]):
+    return table("owner bigint, item bigint", [(owner, item) for owner, own in enumerate(baskets) for item in own])
+
+
+def most_similar(baskets: list[set], k: int) -> list[tuple]:
+    expected = []
+    for owner, own in enumerate(baskets):
+        sharing = ((other, theirs) for other, theirs in enumerate(baskets) if other != owner and own & theirs)
+        scored = sorted((-len(own & theirs) / len(own | theirs), other) for other, theirs in sharing)
+        expected += [(owner, other, -score) for score, other in scored[:k]]
+    return expected
+
+
+@pytest.mark.parametrize("mask_bits, task_work", [(2048, 10**6), (63, 10**6), (3, 600), (0, 10)])
 def test_similar_owners_are_exact_with_popular_items_and_large_owners(table, monkeypatch, mask_bits, task_work):
     monkeypatch.setattr(sets, "POPULAR_OWNERS", 2)
     monkeypatch.setattr(sets, "MASK_BITS", mask_bits)
     monkeypatch.setattr(sets, "TASK_WORK", task_work)
+    monkeypatch.setattr(sets, "SHARE_OFFERS", 7)
     random = np.random.default_rng(8)
     baskets = [set(random.zipf(1.4, random.integers(1, 9)) % 150) for _ in range(250)] + [set(range(120)), {999}]
-    expected = []
-    for owner, own in enumerate(baskets):
-        scored = sorted((-len(own & theirs) / len(own | theirs), other) for other, theirs in enumerate(baskets))
-        alike = ((owner, other, -score) for score, other in scored if score and other != owner)
-        expected += itertools.islice(alike, 4)
-    owns = table("owner bigint, item bigint", [(owner, item) for owner, own in enumerate(baskets) for item in own])
-    assert_rows(sets.similar_owners(owns, 4), expected)
+    assert_rows(sets.similar_owners(owned(table, baskets), 4), most_similar(baskets, 4))
+
+
+def test_hundreds_of_popular_items_cost_far_less_than_their_pairs(table, monkeypatch):
+    monkeypatch.setattr(sets, "POPULAR_OWNERS", 20)
+    monkeypatch.setattr(popular, "MEMBERSHIP_COST", 1)
+    random = np.random.default_rng(18)
+    baskets = [set(random.integers(200, size=4)) if no % 3 else {1, 2, 3, 1000 + no % 500} for no in range(12_000)]
+    assert_rows(sets.similar_owners(owned(table, baskets[:2000]), 2), most_similar(baskets[:2000], 2))
+
+    def visits(n_owners: int) -> int:
+        asks, offers = sets.asks_and_offers(owned(table, baskets[:n_owners]), 2)
+        return asks.join(offers, "item").count()
+
+    assert visits(12_000) < 2.6 * visits(6_000)

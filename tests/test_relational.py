@@ -28,8 +28,8 @@ def test_stacking_filtering_and_renaming(spark, table):
     a, b = table("`x.y` string, tmp_1 int", [("1", 5), ("one", None)]), table("z int", [9])
     stacked = relational.bind_rows({"a": a.drop("x.y"), "b": b})
     assert rows_of(stacked) == [("a", 5, None), ("a", None, None), ("b", None, 9)]
-    tidy = relational.coerce(relational.tidy_names(relational.drop_prefixed(a, "tmp")), ["x_y"], "int")
-    assert tidy.columns == ["x_y"] and rows_of(tidy) == [(1,), (None,)]
+    tidy = relational.coerce(relational.drop_prefixed(a, "tmp"), ["x.y"], "int")
+    assert tidy.columns == ["x.y"] and rows_of(tidy) == [(1,), (None,)]
     assert a.where(relational.outside_range("tmp_1", 5, 6)).count() == 1
     assert a.where(relational.outside_range("tmp_1", 5, 6, keep_null=False)).count() == 0
     question = "SELECT z FROM nines UNION SELECT z FROM nines WHERE z > :least -- once"
@@ -60,10 +60,16 @@ def test_salted_lookup_equals_broadcast_lookup(spark, how):
     assert small.count() == rows.join(names, rows.k.eqNullSafe(names.k), how).count()
 
 
+@pytest.mark.parametrize("tile_rows", [1000, 4])
+def test_a_grid_is_complete_and_its_levels_stay_on_the_executors(spark, tile_rows):
+    grid = joins.crossing(spark.range(9), spark.range(30).toDF("b"), tile_rows)
+    assert rows_of(grid) == [(a, b) for a in range(9) for b in range(30)]
+    assert not any(node in physical_plan(grid) for node in ("Broadcast", "Cartesian", "LocalTableScan"))
+
+
 def test_bounds_are_errors_and_never_cuts(spark):
-    assert rows_of(joins.crossing(spark.range(2), spark.range(2).toDF("b"))) == [(0, 0), (0, 1), (1, 0), (1, 1)]
-    with pytest.raises(ValueError, match="more than 2 levels"):
-        joins.crossing(spark.range(2), spark.range(3).toDF("b"), max_levels=2)
+    with pytest.raises(ValueError, match="more than 2 rows"):
+        collect_bounded(spark.range(3), 2, "rows")
     assert len(collect_bounded(spark.range(3), 3, "rows")) == 3
 
 
