@@ -3,19 +3,22 @@
 from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame, SparkSession
 
-from ceteris.expressions import as_terms
+from ceteris.expressions import as_terms, literal
 from ceteris.features.base import Derive
 from ceteris.features.polynomials import OrthogonalPolynomials
 from ceteris.features.scaling import Standardize
+from ceteris.features.storage import read_recipes, recipe_table
 from ceteris.frames import local_frame
-from ceteris.learning.ensembles import PREDICTIONS, fit_tree_ensembles
+from ceteris.learning.ensembles import BINS, PREDICTIONS, fit_tree_ensembles
 from ceteris.learning.metrics import regression_metrics
-from ceteris.learning.penalty_search import PenaltySearch
+from ceteris.learning.penalty_search import PenaltySearch, PolynomialModel
 from ceteris.learning.tuning import log_spaced
 from ceteris.models.estimates import attempt
 from ceteris.models.linear import LinearProblem, ols
 from ceteris.models.penalized import elastic_net, elastic_net_path
+from ceteris.operators.relational import bind_rows
 from ceteris.plans.catalog import job
+from ceteris.plans.downloads.files import housing_file_load
 from ceteris.plans.housing.tracts import PREDICTORS, read_tracts
 from ceteris.sources.outputs import OutputFolder
 
@@ -78,6 +81,26 @@ def housing_penalized_study(
     return local_frame(spark, results, schema)
 
 
+@job
+def housing_delivery_scoring(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, skip_training: bool = False
+) -> DataFrame:
+    """Save the tuned lasso and ridge with their recipe, and predict the value of every line of the fetched files.
+
+    With ``skip_training`` the models saved in ``out_dir`` are used, and the training table is not read.
+    """
+    out = OutputFolder(spark, out_dir)
+    if not skip_training:
+        search = _penalty_search(Derive(_DERIVED).transform(read_tracts(spark, data_dir)))
+        tuned = {name: search.best(PENALTIES, mixture) for name, mixture in MIXTURES.items()} if search else {}
+        out.save("housing_models", recipe_table(spark, {name: _scoring_steps(model) for name, model in tuned.items()}))
+    lines = housing_file_load(spark, data_dir, out.root)
+    scored = {name: model.transform(lines) for name, model in read_recipes(out.table("housing_models")).items()}
+    schema = "fetch_id bigint, line_no int, model string, penalty double, predicted double, log_medv double"
+    nothing = local_frame(spark, [], schema)
+    return bind_rows(scored, "model").select(nothing.columns) if scored else nothing
+
+
 @job
 def housing_elastic_net(
     spark: SparkSession, data_dir: str, *, penalty: float = 0.01, mixture: float = 0.5
@@ -125,11 +148,11 @@ def linear_fit_comparison(
 
 
 @job
-def housing_tree_ensembles(spark: SparkSession, data_dir: str, *, seed: int = 100) -> DataFrame:
+def housing_tree_ensembles(spark: SparkSession, data_dir: str, *, seed: int = 100, bins: int = BINS) -> DataFrame:
     """Predict held-out home values by a tree, bagging, a forest and boosting, and blend the last three."""
     tracts = read_tracts(spark, data_dir)
     values = ["log_medv", *PREDICTIONS]
-    model = attempt(fit_tree_ensembles, tracts.where("NOT is_test"), "log_medv", PREDICTORS, seed=seed)
+    model = attempt(fit_tree_ensembles, tracts.where("NOT is_test"), "log_medv", PREDICTORS, bins=bins, seed=seed)
     if not model:
         return local_frame(spark, [], ", ".join(["tract_id bigint", *(f"{name} double" for name in values)]))
     return model.transform(tracts.where("is_test")).select("tract_id", *values)
@@ -139,6 +162,13 @@ def _penalty_search(tracts: DataFrame) -> PenaltySearch | None:
     return attempt(PenaltySearch.of, tracts.where("NOT is_test"), "log_medv", _DEGREES, "pmod(tract_id, 6)")
 
 
+def _scoring_steps(model: PolynomialModel) -> list[Derive]:
+    """From raw predictors to the prediction, which needs all of them, even one that the model gives no weight."""
+    complete = " AND ".join(f"{name} IS NOT NULL" for name in PREDICTORS)
+    outputs = {"penalty": literal(model.penalty), "predicted": f"if({complete}, {model.expression()}, NULL)"}
+    return [Derive(_DERIVED), Derive(outputs)]
+
+
 def _compare_methods(problem: LinearProblem, rate: float) -> tuple[list[dict], dict]:
     """A record per term with all three estimates, and a summary of how well they agree."""
     fits = {"ols": problem.least_squares(), "gd": problem.gradient_descent(rate), "mle": problem.maximum_likelihood()}

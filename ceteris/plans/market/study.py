@@ -10,7 +10,7 @@ from ceteris.operators.relational import bind_rows
 from ceteris.plans.catalog import job
 from ceteris.plans.market import timeliness
 from ceteris.sources.outputs import OutputFolder
-from ceteris.sources.tables import TableSource, open_source
+from ceteris.sources.tables import CONNECTIONS, TableSource, open_source
 
 FIRST_YEAR, FIRST_LATE_YEAR, LAST_YEAR = 2015, 2020, 2025
 
@@ -31,7 +31,8 @@ class Study:
     """Each stage reads what earlier ones saved and replaces its own datasets.
 
     Under ``out_dir``, extracts go to ``raw``, intermediate panels to ``clean`` and tables to ``results``.
-    Without ``saved_extracts`` the stages read the source directly.
+    Without ``saved_extracts`` the stages read the source directly. A database is read over
+    ``connections`` ranges of each table's dates.
     """
 
     def __init__(
@@ -41,10 +42,12 @@ class Study:
         out_dir: str | None,
         years: tuple[int, int] = (FIRST_YEAR, LAST_YEAR),
         saved_extracts: bool = True,
+        connections: int = CONNECTIONS,
     ):
         out = OutputFolder(spark, out_dir)
         self.spark = spark
-        self.source = open_source(spark, source)
+        dates = {name: day for name, (_, day) in EXTRACTS.items()}
+        self.source = open_source(spark, source, split_by=dates, connections=connections)
         self.years = years
         self.saved_extracts = saved_extracts
         self.raw, self.clean, self.results = map(out.subfolder, ["raw", "clean", "results"])
@@ -83,6 +86,9 @@ class Study:
         returns = timeliness.add_annual_returns(self.clean.table("firm_years_linked"), self._extract("stock_months"))
         return self.clean.save("fiscal_year_returns", returns)
 
+    def months(self) -> DataFrame:
+        return timeliness.months_of_years(self.clean.table("firm_years_linked"), self._extract("stock_months"))
+
     def build_panel(self) -> DataFrame:
         panel = timeliness.build_panel(self.clean.table("fiscal_year_returns"), *self.years)
         return self.clean.save("earnings_return_panel", panel, ["min(fyear) AS first_year", "max(fyear) AS last_year"])
@@ -134,12 +140,13 @@ def timeliness_study_run(
     last_year: int = LAST_YEAR,
     skip_pull: bool = False,
     from_stage: int = 1,
+    connections: int = CONNECTIONS,
 ) -> DataFrame:
     """Run the whole earnings-timeliness study and list the saved datasets with their sizes.
 
     With ``skip_pull`` or a later ``from_stage`` it restarts from ``out_dir`` and never touches the source.
     """
-    study = Study(spark, data_dir, out_dir, (first_year, last_year))
+    study = Study(spark, data_dir, out_dir, (first_year, last_year), connections=connections)
     return study.run(max(from_stage, 2 if skip_pull else 1))
 
 
@@ -151,9 +158,10 @@ def market_data_pull(
     *,
     first_year: int = FIRST_YEAR,
     last_year: int = LAST_YEAR,
+    connections: int = CONNECTIONS,
 ) -> DataFrame:
     """Save the study's four extracts from a folder or a database, and summarise each."""
-    study = Study(spark, data_dir, out_dir, (first_year, last_year))
+    study = Study(spark, data_dir, out_dir, (first_year, last_year), connections=connections)
     study.pull()
     summaries = {
         name: study.raw.table(name).selectExpr(
@@ -181,6 +189,14 @@ def fiscal_year_returns(spark: SparkSession, data_dir: str, out_dir: str | None
     return study.compound().select("gvkey", "fyear", "permno", "datadate", "annual_ret")
 
 
+@job
+def fiscal_year_months(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Show month by month how each linked fiscal year's return builds up, and which gaps keep it out of the study."""
+    study = Study(spark, data_dir, out_dir, saved_extracts=False)
+    study.link()
+    return study.months()
+
+
 @job
 def earnings_return_panel(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the firm-year panel of scaled earnings, returns and bad-news terms."""

@@ -3,14 +3,15 @@
 The question is whether earnings reflect bad news, a negative stock return, faster than good news.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ceteris.features.scaling import Winsorize
+from ceteris.functions.dates import month_of
 from ceteris.models.grouped import ols_by_group
 from ceteris.operators.joins import join_valid_at
 from ceteris.operators.panel import Panel
-from ceteris.operators.periods import compound_returns
+from ceteris.operators.periods import compound_returns, expand_months
 from ceteris.operators.relational import keep_one, outside_range, tag_samples
 from ceteris.operators.summaries import describe
 from ceteris.workspace import checkpoint
@@ -57,6 +58,28 @@ def add_annual_returns(firm_years: DataFrame, stock_months: DataFrame) -> DataFr
     return compound_returns(firm_years, returns, "permno", "datadate", "ret_date", "ret", 12, "annual_ret")
 
 
+def months_of_years(firm_years: DataFrame, stock_months: DataFrame) -> DataFrame:
+    """Twelve rows per firm-year with the month's growth factor and the growth so far, which a gap ends."""
+    returns = stock_months.select("permno", "ret_date", "ret").dropna().distinct()
+    monthly = returns.groupBy("permno", month_of("ret_date").alias("month_start")).agg(
+        F.expr("int(count(*)) AS n_returns"), F.product(F.col("ret") + 1).alias("month_growth")
+    )
+    months = expand_months(firm_years.select("gvkey", "fyear", "permno", "datadate"), "datadate", 12, "month_start")
+    year = Window.partitionBy("gvkey", "fyear")
+    so_far = year.orderBy("month_start")
+    return months.join(monthly, ["permno", "month_start"], "left").fillna({"n_returns": 0}).select(
+        "gvkey",
+        "fyear",
+        F.row_number().over(so_far).alias("month_no"),
+        "permno",
+        "month_start",
+        "n_returns",
+        "month_growth",
+        F.when(F.min("n_returns").over(so_far) > 0, F.product("month_growth").over(so_far)).alias("growth_to_date"),
+        (F.sum("n_returns").over(year) >= 12).alias("full_year"),
+    )
+
+
 def build_panel(firm_years: DataFrame, first_year: int, last_year: int, tail: float = 0.01) -> DataFrame:
     """Scale earnings by the split-adjusted opening price, winsorize, and add the bad-news terms.
 

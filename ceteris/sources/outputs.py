@@ -1,7 +1,7 @@
 """The folder in which a job leaves its named results."""
 
 import logging
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,13 +36,17 @@ class OutputFolder:
         """A dataset that this run or an earlier one saved."""
         return self._saved[name] if name in self._saved else read_table(self.spark, self.root, name)
 
-    def save(self, name: str, df: DataFrame, report: Iterable[str] = ()) -> DataFrame:
-        """Write ``df`` as Parquet and return it as read back. Logs its size and the SQL aggregates in ``report``."""
+    def save(self, name: str, df: DataFrame, report: Sequence[str] = ()) -> DataFrame:
+        """Write ``df`` as Parquet and return it as read back.
+
+        If ``report`` names SQL aggregates, they are saved with the number of rows as ``<name>_summary``.
+        """
         path = self.path(f"{name}.parquet")
         _tidy(df).write.parquet(path, "overwrite")
         saved = self._saved[name] = self.spark.read.schema(df.schema).parquet(path)
-        if log.isEnabledFor(logging.INFO):
-            log.info("saved %s: %s", path, saved.selectExpr("count(*) AS rows", *report).first().asDict())
+        log.info("saved %s", path)
+        if report:
+            self.save_summary(f"{name}_summary", [saved.selectExpr("count(*) AS rows", *report).first().asDict()])
         return saved
 
     def save_csv(self, name: str, df: DataFrame) -> None:

@@ -6,6 +6,8 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
+CONNECTIONS = 16
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The dataset ``<folder>/<name>.parquet``, be it one file or many."""
@@ -42,24 +44,32 @@ class DatabaseSource:
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     names: Mapping[str, str] = field(default_factory=dict)
     split_by: Mapping[str, str] = field(default_factory=dict)
-    connections: int = 16
+    connections: int = CONNECTIONS
 
     def table(self, name: str) -> DataFrame:
-        reader = self.spark.read.format("jdbc")
-        reader = reader.options(url=self.url, dbtable=self.names.get(name, name), fetchsize="10000")
-        reader = reader.options(**self.properties)
-        whole = reader.load()
-        column = self.split_by.get(name)
+        table, column = self.names.get(name, name), self.split_by.get(name)
         if column is None:
-            return whole
-        low, high = whole.selectExpr(f"string(min({column}))", f"string(max({column}))").first()
+            return self._load(table)
+        # Spark would fetch the whole column to find its range, so the database is asked.
+        quoted = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(column)
+        extremes = self._load(f"(SELECT MIN({quoted}) AS lowest, MAX({quoted}) AS highest FROM {table}) extremes")
+        low, high = extremes.selectExpr("string(lowest)", "string(highest)").first()
         if low is None:
-            return whole
-        return reader.load(partitionColumn=column, lowerBound=low, upperBound=high, numPartitions=self.connections)
+            return self._load(table)
+        return self._load(table, partitionColumn=column, lowerBound=low, upperBound=high, numPartitions=self.connections)
+
+    def _load(self, table: str, **options) -> DataFrame:
+        reader = self.spark.read.format("jdbc").options(url=self.url, dbtable=table, fetchsize="10000")
+        return reader.options(**self.properties).load(**options)
 
 
-def open_source(spark: SparkSession, source: str | TableSource) -> TableSource:
-    """The source behind a folder path or a ``jdbc:`` URL; any other source is returned as it is."""
+def open_source(spark: SparkSession, source: str | TableSource, **database_options) -> TableSource:
+    """The source behind a folder path or a ``jdbc:`` URL; any other source is returned as it is.
+
+    ``database_options`` are those of :class:`DatabaseSource`, and matter only for a URL.
+    """
     if not isinstance(source, str):
         return source
-    return DatabaseSource(spark, source) if source.startswith("jdbc:") else ParquetSource(spark, source)
+    if source.startswith("jdbc:"):
+        return DatabaseSource(spark, source, **database_options)
+    return ParquetSource(spark, source)

@@ -1,3 +1,5 @@
+import inspect
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
@@ -7,9 +9,10 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from ceteris.plans.catalog import all_jobs, sql_statements
+from ceteris.sources.outputs import OutputFolder
 from tests.support.dirty import write_dirty_copy
 from tests.support.tables import physical_plan, read_pandas, run_sql
 
@@ -19,11 +22,14 @@ class Tables:
 
     def __init__(self, spark: SparkSession, folder: Path):
         self.spark, self.folder, self.jobs = spark, str(folder), all_jobs()
+        self.out, self.saved_plans, self.patches = f"{folder}/out", defaultdict(list), pytest.MonkeyPatch()
+        self._record_saved_plans()
         self.pool = ThreadPoolExecutor(4)
         self.started = {name: self.pool.submit(self._compute, name) for name in self.jobs}
 
     def close(self) -> None:
         self.pool.shutdown(cancel_futures=True)
+        self.patches.undo()
 
     def read(self, name: str) -> pd.DataFrame:
         return read_pandas(self.folder, name)
@@ -32,16 +38,34 @@ class Tables:
         return run_sql(self.folder, sql_statements()[name])
 
     def outcome(self, name: str) -> tuple[pa.Table, str]:
-        """A job's result and its physical plan."""
-        future = self.started[name]
-        return self._compute(name) if future.cancel() else future.result()
+        """A job's result, and the physical plans of that and of everything it saved."""
+        if self.started[name].cancel():
+            with ThreadPoolExecutor(1) as out_of_turn:
+                self.started[name] = out_of_turn.submit(self._compute, name)
+        return self.started[name].result()
 
     def run(self, job: Callable) -> pd.DataFrame:
         return self.outcome(job.__name__)[0].to_pandas()
 
+    def saved(self, name: str) -> OutputFolder:
+        """The folder in which a job has left its outputs."""
+        self.outcome(name)
+        return OutputFolder(self.spark, f"{self.out}/{name}")
+
     def _compute(self, name: str) -> tuple[pa.Table, str]:
-        result = self.jobs[name](self.spark, self.folder)
-        return result.toArrow(), physical_plan(result)
+        saves = "out_dir" in inspect.signature(self.jobs[name]).parameters
+        result = self.jobs[name](self.spark, self.folder, **({"out_dir": f"{self.out}/{name}"} if saves else {}))
+        return result.toArrow(), "".join([*self.saved_plans[name], physical_plan(result)])
+
+    def _record_saved_plans(self) -> None:
+        save = OutputFolder.save
+
+        def recording_save(folder: OutputFolder, name: str, df: DataFrame, *more) -> DataFrame:
+            if folder.root.startswith(self.out):
+                self.saved_plans[Path(folder.root).relative_to(self.out).parts[0]].append(physical_plan(df))
+            return save(folder, name, df, *more)
+
+        self.patches.setattr(OutputFolder, "save", recording_save)
 
 
 @pytest.fixture(scope="package")

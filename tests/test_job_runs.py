@@ -2,13 +2,15 @@
 
 from pathlib import Path
 
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from ceteris import cli
 from ceteris.plans.catalog import all_jobs
 from ceteris.plans.climate.emissions import emissions_clean_panel
 from ceteris.plans.households.waves import household_split_folds
-from ceteris.plans.housing.home_values import housing_penalized_study
+from ceteris.plans.housing.home_values import housing_delivery_scoring, housing_penalized_study
 from ceteris.plans.income.classifiers import income_classifier_leaderboard
 from ceteris.plans.income.records import census_design_matrix, complete_cases, read_census
 from ceteris.plans.insurance.maintenance import policy_constraint_audit
@@ -50,6 +52,8 @@ def test_the_pull_gives_the_same_from_a_database(spark, small_tables):
         texts = ", ".join(f"{column} VARCHAR(80)" for column, dtype in rows.dtypes if dtype == "string")
         rows.fillna("").write.jdbc(url, name, properties={"createTableColumnTypes": texts} if texts else {})
     assert_rows(study.market_data_pull(spark, url), study.market_data_pull(spark, small_tables))
+    source = study.Study(spark, url, None, connections=5).source
+    assert [source.table(name).rdd.getNumPartitions() for name in study.EXTRACTS] == [5] * 4
 
 
 def test_the_audit_loses_no_row(spark, small_tables, tmp_path):
@@ -90,6 +94,25 @@ def test_the_housing_study_from_text_files(spark, small_tables, tmp_path):
     assert_rows(from_files, housing_penalized_study(spark, str(tmp_path)), 1e-6)
 
 
+def test_saved_housing_models_score_deliveries_without_the_training_table(spark, small_tables, tmp_path):
+    # The delivery is made of the test tracts, so its errors must be those that the study reports.
+    tracts = read_pandas(small_tables, "tracts")
+    delivered = tracts[tracts.tract_id % 5 == 0].iloc[:, 1:]
+    delivered.loc[-1] = delivered.iloc[0].drop("chas")
+    fetch = {"fetch_id": [1], "kind": "housing_txt", "http_status": 200}
+    log = pd.DataFrame(fetch | {"body": delivered.to_csv(sep=" ", header=False, index=False, na_rep="NA")})
+    for folder in (tmp_path / "with", tmp_path / "without"):
+        folder.mkdir()
+        log.to_parquet(folder / "downloads.parquet")
+    tracts.to_parquet(tmp_path / "with" / "tracts.parquet")
+    scored = housing_delivery_scoring(spark, f"{tmp_path}/with", f"{tmp_path}/out")
+    errors = scored.groupBy("model", "penalty").agg(F.expr("sqrt(avg(pow(predicted - log_medv, 2)))"))
+    assert_rows(errors, housing_penalized_study(spark, small_tables).select("model", "penalty", "test_rmse"), 1e-6)
+    assert scored.where("predicted IS NULL").count() == 2 * delivered.drop(columns="medv").isna().any(axis=1).sum()
+    first = rows_of(scored)
+    assert rows_of(housing_delivery_scoring(spark, f"{tmp_path}/without", f"{tmp_path}/out", skip_training=True)) == first
+
+
 def test_the_leaderboard_from_csv_files_on_complete_cases(spark, small_tables, tmp_path, caplog):
     census = read_census(spark, small_tables)
     census.drop("person_id").write.csv(f"{tmp_path}/files")
