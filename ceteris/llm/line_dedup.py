@@ -22,7 +22,7 @@ from ceteris.llm.winnowing import RunRule
 from ceteris.workspace import checkpoint
 
 _NUMBERS = pa.list_(pa.int32())
-_LINES = pa.struct({"numbers": _NUMBERS, "hashes": pa.list_(pa.binary()), "words": _NUMBERS, "selected": _NUMBERS})
+_LINES = pa.struct({"starts": _NUMBERS, "hashes": pa.list_(pa.binary()), "words": _NUMBERS, "selected": _NUMBERS})
 _RUNS = pa.list_(pa.struct({"digest": pa.binary(), "first": pa.int32(), "last": pa.int32()}))
 
 
@@ -33,7 +33,7 @@ def drop_repeated_runs(
 
     Earlier means in a document with a smaller id, or further up in the same one, so a line's first occurrence
     always stays. Lines end at line feeds and are compared without outer ASCII white space. Blank lines are
-    skipped in comparing, and go only from inside a deleted run.
+    skipped in comparing, and share the fate of the line above them (at the top, of the one below).
 
     Every row is returned: a null text stays null, and a complete copy becomes empty. Rows equal in id and text
     are one document and get the same result; a null id sorts first. A column named ``n_lines_removed`` is
@@ -58,13 +58,17 @@ def drop_repeated_runs(
 
 
 def _winnowed(text: Column, rule: RunRule) -> Column:
-    """Number, hash and word count of each line that is not blank, and the positions selected among them."""
+    """Hash and word count of each line that is not blank, and the positions selected among them.
+
+    With its blank lines, the line at position i has the line numbers from ``starts[i]`` to before ``starts[i + 1]``.
+    """
 
     def describe(text: bytes) -> dict[str, list]:
         lines = {no: trimmed for no, line in enumerate(text.split(b"\n")) if (trimmed := line.strip())}
         hashes = [xxhash.xxh3_128_digest(line) for line in lines.values()]
         words = [len(line.split(maxsplit=rule.min_words)) for line in lines.values()]
-        return {"numbers": list(lines), "hashes": hashes, "words": words, "selected": rule.fingerprints(hashes, words)}
+        starts = [0, *list(lines)[1:], text.count(b"\n") + 1]
+        return {"starts": starts, "hashes": hashes, "words": words, "selected": rule.fingerprints(hashes, words)}
 
     @F.arrow_udf(from_arrow_type(_LINES))
     def winnow(texts: pa.Array) -> pa.Array:
@@ -86,10 +90,10 @@ def _extended(hashed: DataFrame, matches: DataFrame, rule: RunRule) -> DataFrame
     """The ``digest`` and the ``first`` and ``last`` line number of each extension of each match."""
 
     def runs_around(lines: dict[str, list], positions: list[int]) -> Iterator[tuple[bytes, int, int]]:
-        numbers, hashes = lines["numbers"], lines["hashes"]
+        starts, hashes = lines["starts"], lines["hashes"]
         for position in positions:
             for first, last in rule.extensions(hashes, lines["words"], position):
-                yield xxhash.xxh3_128_digest(b"".join(hashes[first : last + 1])), numbers[first], numbers[last]
+                yield xxhash.xxh3_128_digest(b"".join(hashes[first : last + 1])), starts[first], starts[last + 1] - 1
 
     @F.arrow_udf(from_arrow_type(_RUNS))
     def extend(lines: pa.Array, positions: pa.Array) -> pa.Array:
