@@ -11,16 +11,28 @@ import numpy as np
 
 Pattern = tuple[int, ...]
 
+# Pieces shorter than one of these shares of the capacity may be spared for the residual.
+_SPARED_SHARES = (0, 1 / 16, 1 / 8, 1 / 4, 1 / 3)
 _STEPS_PER_ROUND = 100
 # The fit ends with the round that removes less than this share of the squared error, or less than half a piece.
 _TOLERANCE = 1e-4
 
 
 def plan_sequences(histogram: np.ndarray) -> Counter[Pattern]:
-    """Repeats of patterns that hold exactly ``histogram[n]`` pieces of each length n, from 1 to the capacity."""
-    patterns = full_patterns(len(histogram) - 1)
-    plan, residual = round_repeats(patterns, fit_repeats(patterns, histogram), histogram)
-    return plan + pack_best_fit(residual)
+    """Repeats of patterns that hold exactly ``histogram[n]`` pieces of each length n, from 1 to the capacity.
+
+    Where one length dominates, exact patterns can use up the short pieces that the residual needs as fillers.
+    So the fit is also rounded with its patterns of short pieces set to zero, and the tightest rounding wins.
+    """
+    capacity = len(histogram) - 1
+    patterns = full_patterns(capacity)
+    repeats, shortest = fit_repeats(patterns, histogram), np.where(patterns > 0, patterns, capacity).min(axis=1)
+
+    def rounded(spared_share: float) -> Counter[Pattern]:
+        plan, residual = round_repeats(patterns, repeats * (shortest >= spared_share * capacity), histogram)
+        return plan + pack_best_fit(residual)
+
+    return min(map(rounded, _SPARED_SHARES), key=Counter.total)
 
 
 def full_patterns(capacity: int) -> np.ndarray:
