@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ceteris.llm.columns import SMALL_TABLE_BYTES, attach, column, text_or_empty
 from ceteris.llm.tokenization import TokenizerFile, slices_by_size
+from ceteris.sources.paths import path_exists
 from ceteris.workspace import checkpoint
 
 DIGEST_BYTES = 16
@@ -25,8 +26,7 @@ class CountCache:
 
     def entries(self) -> DataFrame:
         """What is stored now. Runs that overlapped may have stored a digest twice."""
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        if path.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(path):
+        if path_exists(self.spark, self.path):
             return self.spark.read.schema(_ENTRY).parquet(self.path)
         return self.spark.range(0).selectExpr("binary(NULL) AS digest", "id AS n_tokens")
 
