@@ -5,6 +5,9 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 
+# A cut through a range of values leaves many points close to its other side, and a cut between two values none.
+TWO_VALUED_WEIGHT = 30
+
 
 @dataclass(frozen=True)
 class Cells:
@@ -22,10 +25,14 @@ class Cells:
 
     @classmethod
     def split(cls, points: np.ndarray, cell_rows: float) -> "Cells":
-        """Halve along the widest axis until no cell has more than ``cell_rows`` points that differ."""
+        """Halve along the widest axis until no cell has more than ``cell_rows`` points that differ.
+
+        Axes with only two values, such as dummies, come first. Cells then group the points by factor levels, and
+        each factor in which a query differs adds its full distance to the gap that :meth:`within` prunes by.
+        """
         parts, nodes = [points], []
         for part in parts:
-            spread = np.var(part - part[0], axis=0) if len(part) > cell_rows else np.zeros(1)
+            spread = _spread(part) if len(part) > cell_rows else np.zeros(1)
             if not spread.any():
                 nodes.append((0, 0.0, 0))
                 continue
@@ -91,6 +98,11 @@ class Cells:
             row, node = np.tile(row, 2), np.concatenate([first, first + 1])
 
 
+def _spread(points: np.ndarray) -> np.ndarray:
+    two_valued = ((points == points.min(axis=0)) | (points == points.max(axis=0))).all(axis=0)
+    return np.var(points - points[0], axis=0) * np.where(two_valued, TWO_VALUED_WEIGHT, 1)
+
+
 def merge_extents(left: tuple, right: tuple) -> tuple:
     return left[0] + right[0], np.minimum(left[1], right[1]), np.maximum(left[2], right[2])
 

@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 
 from ceteris.neighbours.cells import Cells, groups, kth_smallest, places, squared_distances
 
-LEAF_ROWS = 400
+LEAF_ROWS = 100
 # Queries are searched in chunks that want about this many neighbours in all.
 CHUNK_NEIGHBOURS = 60_000
 

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from ceteris.neighbours import layout, points, popular, sets, shard
+from ceteris.neighbours.cells import Cells, squared_distances
 from ceteris.neighbours.donors import impute_from_donors
 from ceteris.neighbours.recommend import by_both, by_similar_items
 from tests.support.tables import assert_rows, rows_of
@@ -63,6 +64,20 @@ def test_the_candidates_of_a_greedy_query_follow_its_wish_and_not_the_corpus(tab
     assert set(np.argsort(np.linalg.norm(cloud, axis=1))[:500]) <= candidates and len(candidates) < 1200
 
 
+def test_comparisons_among_factor_levels_stay_flat_as_the_corpus_grows():
+    random = np.random.default_rng(20)
+    dummies = [np.eye(levels)[random.geometric(0.6, 32_100) % levels] for levels in (5, 4, 4, 4, 3, 6, 2)]
+    queries, corpus = np.split(np.hstack([random.normal(size=(32_100, 2)), *dummies]), [100])
+
+    def comparisons(held: np.ndarray) -> float:
+        leaves = Cells.split(held, shard.LEAF_ROWS)
+        leaves = leaves.bounded(*leaves.extents(held))
+        _, visited = leaves.within(queries, np.partition(squared_distances(queries, held), 29)[:, 29])
+        return leaves.sizes[visited].sum() / len(queries)
+
+    assert comparisons(corpus) < 1.4 * comparisons(corpus[:8000])
+
+
 def test_the_hybrid_score_blends_votes_with_nearness(table):
     items = table(POINTS, [(1, [0.0]), (2, [2.0]), (3, [4.0]), (4, [1.0]), (5, [100.0])])
     owns = table("owner bigint, item bigint", [(7, 1), (7, 2), (8, 1), (8, 3), (8, 6), (9, 2), (9, 3)])
