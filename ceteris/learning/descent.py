@@ -30,19 +30,20 @@ def descend_together(
 ) -> Descent:
     """Minimise one loss per row of ``start``, each until it falls by less than the fraction ``tolerance``.
 
+    The fraction is taken of at least a quarter of the first loss, or a perfect fit would never be finished.
     ``evaluate(positions, running)`` gives losses and gradients in one pass, and may skip the models that are
     not ``running``. A model whose step fails stays put and tries a shorter one in the next pass, so none waits
     for the line search of another. Models still running after ``max_passes`` are reported in a warning.
     """
     running = np.ones(start.shape[:-1], bool)
     position, (loss, gradient) = start, evaluate(start, running)
-    length, curvature, negligible = np.ones_like(loss), np.ones_like(loss), tolerance * loss
+    length, curvature, small_loss = np.ones_like(loss), np.ones_like(loss), loss / 4
     gains = np.full((PATIENCE, *loss.shape), np.inf)
     history: deque[tuple] = deque(maxlen=MEMORY)
     for passes in range(1, max_passes + 1):
         direction = _direction(gradient, history, curvature)
         slope = np.vecdot(direction, gradient)
-        running &= (gains.sum(axis=0) > tolerance * loss) & (loss > negligible) & (-slope * length > 1e-7 * loss)
+        running &= (gains.sum(axis=0) > tolerance * np.maximum(loss, small_loss)) & (-slope * length > 1e-7 * loss)
         if passes == max_passes or not running.any():
             break
         move = length[..., None] * direction
