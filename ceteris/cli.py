@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 import ceteris
 from ceteris.plans.catalog import all_jobs
@@ -13,9 +13,9 @@ from ceteris.sources.outputs import OutputFolder
 log = logging.getLogger(__name__)
 
 
-def main(argv: Sequence[str] | None = None) -> int:
-    """Run one job and return the exit status."""
-    options = vars(_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] | None = None) -> int:
+    """Run one of ``jobs``, by default those of the catalogue, and return the exit status."""
+    options = vars(_parser(jobs or all_jobs()).parse_args(argv))
     name, run, shown, out_dir = (options.pop(key) for key in ("job", "run", "show", "out"))
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger(ceteris.__name__).setLevel(logging.INFO)
@@ -33,10 +33,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ceteris", description=ceteris.__doc__)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, run in all_jobs().items():
+    for name, run in jobs.items():
         description = inspect.getdoc(run).replace("``", "")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(run=run)
