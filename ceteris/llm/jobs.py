@@ -135,7 +135,7 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _listed(spans: Column) -> Column:
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    return F.concat_ws(",", F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])))
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:

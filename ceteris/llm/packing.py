@@ -74,8 +74,9 @@ def pack_pieces(pieces: DataFrame, capacity: int, key: Sequence[str] = ("doc_id"
     # The plan has a few patterns per length class, however many pieces there are.
     reservations = local_frame(pieces.sparkSession, _reservations(plan_sequences(histogram)), _RESERVATION)
     ranked = total_in_hash_order(rows, "1", "size", F.xxhash64(*[F.col("row")[name] for name in key]))
-    seated = ranked.join(F.broadcast(reservations), "size").where("total_before - first_rank BETWEEN 0 AND n_pieces - 1")
-    seated = seated.withColumn("sequence_id", F.expr("first_sequence + (total_before - first_rank) div per_sequence"))
+    seated = ranked.join(F.broadcast(reservations), "size").withColumn("seat", F.expr("total_before - first_rank"))
+    seated = seated.where("seat >= 0 AND seat < n_pieces")
+    seated = seated.withColumn("sequence_id", F.expr("first_sequence + seat div per_sequence"))
     in_sequence = Window.partitionBy("sequence_id").orderBy(F.desc("size"), "total_before")
     offset = F.sum("row.length").over(in_sequence) - F.col("row.length")
     kept = [F.col("row")[name].alias(name) for name in other_columns(pieces, ["sequence_id", "offset"])]
@@ -87,9 +88,8 @@ def join_sequences(packed: DataFrame) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     sequences = packed.groupBy("sequence_id").agg(in_order.alias("pieces"))
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda joined, piece: F.concat(joined, piece))
-    return sequences.select(
-        "sequence_id", ids.alias("ids"), F.col("pieces.doc_id").alias("doc_ids"), F.col("pieces.length").alias("lengths")
-    )
+    contents = {"ids": ids, "doc_ids": F.col("pieces.doc_id"), "lengths": F.col("pieces.length")}
+    return sequences.withColumns(contents).drop("pieces")
 
 
 def _pieces(doc_ids: pa.Array, encoded: pa.ListArray, capacity: int, end_id: int) -> pa.RecordBatch:

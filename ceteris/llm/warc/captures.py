@@ -68,7 +68,8 @@ def _assigned(waiting: DataFrame, answers: DataFrame) -> DataFrame:
         claim = F.struct((F.col("link") != F.col("id")).alias("second_hand"), "capture_id")
         claims = checkpoint(_by_link(frontier).groupBy("link").agg(F.min(claim).alias("claim")))
         heard = attach(_by_link(waiting), claims, "link", "left").groupBy("id")
-        settled = checkpoint(heard.agg(F.max("record").alias("record"), F.min("claim")["capture_id"].alias("capture_id")))
+        best_claim = F.min("claim")["capture_id"]
+        settled = checkpoint(heard.agg(F.max("record").alias("record"), best_claim.alias("capture_id")))
         frontier, waiting = settled.where("capture_id IS NOT NULL"), settled.where("capture_id IS NULL")
         done.append(frontier)
         if not all(settled.selectExpr("count(capture_id)", "count_if(capture_id IS NULL)").first()):

@@ -27,7 +27,8 @@ def prose(corpus) -> list[str]:
 def test_every_stage_acts_on_what_the_last_one_kept(spark, table, prose, tmp_path):
     texts = dict(enumerate(prose)) | {100: None, 101: "1 2 3", 102: prose[0], 103: f"{prose[1]}\nthe end of the text"}
     texts[104] = prose[2].upper().replace("E", "e") + " the"
-    rows = [(no, text, "en", f"s{no % 8}" if no < 32 or no > 99 else "hot", len(text or "")) for no, text in texts.items()]
+    sources = {no: "hot" if 32 <= no < 100 else f"s{no % 8}" for no in texts}
+    rows = [(no, text, "en", sources[no], len(text or "")) for no, text in texts.items()]
     stages = run_on(spark, table, rows, tmp_path)
     identified, deduplicated, distinct, mixed, packed = ({no for (no,) in rows_of(stage, "doc_id")} for stage in stages)
     assert texts.keys() - identified == {100, 101}

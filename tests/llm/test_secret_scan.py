@@ -60,7 +60,8 @@ def test_the_models_find_unannounced_keys_and_spare_names(documents, models):
 
 
 def test_the_ratio_follows_the_labelled_samples(table):
-    samples = table("token string, is_random boolean", [("ab", True), ("ab", True), ("aa", False), (None, True), ("b", None)])
+    labelled = [("ab", True), ("ab", True), ("aa", False), (None, True), ("b", None)]
+    samples = table("token string, is_random boolean", labelled)
     token = samples.limit(1).select(F.lit("aéb").alias("token"))
 
     def ratio(rows) -> float:

@@ -48,7 +48,9 @@ def test_the_job_equals_brute_force(spark, corpus_tables, corpus):
     assert len(set(first.values())) < len(set(prints)) < len(corpus)
 
 
-@pytest.mark.parametrize("max_distance, n_parts, tile_stored", [(4, None, 4096), (4, 5, 64), (3, 2, 256), (0, None, 64)])
+@pytest.mark.parametrize(
+    "max_distance, n_parts, tile_stored", [(4, None, 4096), (4, 5, 64), (3, 2, 256), (0, None, 64)]
+)
 def test_no_link_is_missed_in_crowded_buckets_or_between_lone_pairs(table, max_distance, n_parts, tile_stored):
     random = np.random.default_rng(6)
     centres = np.concatenate([random_longs(random, 300), random_longs(random, 200) >> 24 << 24, np.full(250, -77)])
@@ -83,7 +85,8 @@ def test_components_of_a_long_chain_a_hub_and_random_edges(table):
     nodes = set(itertools.chain(*edges))
     labels = dict(rows_of(connected_components(table("a long, b long", edges * 2))))
     expected = smallest_reachable(nodes, edges)
-    assert smallest_reachable(nodes, labels.items()) == expected and len(set(labels.values())) == len(set(expected.values()))
+    assert smallest_reachable(nodes, labels.items()) == expected
+    assert len(set(labels.values())) == len(set(expected.values()))
     assert {leaf: root for root, leaf in zip(*spanning_stars(*np.array(edges).T))}.items() <= expected.items()
 
 

@@ -34,7 +34,8 @@ def test_inner_products_are_exact_with_ties_and_a_hot_vector(table, k):
         for rank, row in enumerate(ranked(ids, -vectors @ vectors[query], ids[query], k), 1)
     ]
     rows = list(zip(ids, vectors))
-    assert_rows(top_inner_products(table(WHOLE, rows), table(WHOLE, rows[:130]), k, shard_rows=50, leaf_rows=4), expected)
+    found = top_inner_products(table(WHOLE, rows), table(WHOLE, rows[:130]), k, shard_rows=50, leaf_rows=4)
+    assert_rows(found, expected)
 
 
 def test_bounds_and_a_shared_score_prune_the_tree():

@@ -39,7 +39,8 @@ def test_pages_come_back_as_nested_captures(spark, table, tmp_path):
 
 
 def test_each_record_is_a_gzip_member_of_its_own(table, tmp_path):
-    write_warc(table(PAGES, [(1, "a", "same"), (2, "b", "same"), (3, "c", "x"), (4, "d", "x")]), str(tmp_path / "w"), min_revisit_bytes=2)
+    pages = table(PAGES, [(1, "a", "same"), (2, "b", "same"), (3, "c", "x"), (4, "d", "x")])
+    write_warc(pages, str(tmp_path / "w"), min_revisit_bytes=2)
     kinds = []
     for rest in (path.read_bytes() for path in (tmp_path / "w").glob("*.warc.gz")):
         while rest:
@@ -51,9 +52,10 @@ def test_each_record_is_a_gzip_member_of_its_own(table, tmp_path):
 
 
 def test_records_join_across_files_in_either_direction_and_through_chains(spark, tmp_path, either_join):
-    first = [record("warcinfo", "i"), record("response", "A", "qa"), record("metadata", "m2", "m1"), record("request", None)]
+    ignored = [record("warcinfo", "i"), record("request", None)]
+    first = [*ignored, record("response", "A", "qa"), record("metadata", "m2", "m1")]
     second = [record("request", "qa"), record("metadata", "m1", "qa"), record("request", "lost", "nowhere")]
-    third = [record("revisit", "B"), record("response", "A2", "B"), record("request", "qb", "B"), record("request", "qa")]
+    third = [record("revisit", "B"), record("response", "A2", "B"), record("request", "qb", "B"), second[0]]
     (tmp_path / "1.warc").write_bytes(b"".join(first))
     (tmp_path / "2.warc.gz").write_bytes(gzip.compress(b"".join(second)))
     (tmp_path / "3.warc.gz").write_bytes(b"".join(map(gzip.compress, third)))
@@ -67,7 +69,8 @@ def test_records_join_across_files_in_either_direction_and_through_chains(spark,
 
 
 def test_a_crowded_capture_is_split_without_loss(spark, tmp_path):
-    (tmp_path / "a.warc").write_bytes(record("response", "A") + b"".join(record("metadata", f"m{n}", "A") for n in range(500)))
+    notes = [record("metadata", f"m{no}", "A") for no in range(500)]
+    (tmp_path / "a.warc").write_bytes(b"".join([record("response", "A"), *notes]))
     captures = assemble_captures(read_warc(spark, str(tmp_path)), max_companions=100)
     totals = captures.selectExpr("count(*)", "count(response)", "sum(size(metadata))", "max(size(metadata)) < 150")
     assert rows_of(totals) == [(5, 1, 500, True)]
@@ -87,7 +90,8 @@ def test_damage_is_reported_and_earlier_records_are_kept(spark, tmp_path):
 @pytest.mark.parametrize("n_pages", [0, 300])
 def test_the_job_reports_revisits_with_their_full_payload(spark, table, tmp_path, either_join, n_pages):
     html = {no: [None, "", "hot é", "hot é", f"<p>{no % 70}</p>"][no % 5] for no in range(n_pages, 0, -1)}
-    table(PAGES, [(no, f"http://a.example/{no % 9}", page) for no, page in html.items()]).write.parquet(f"{tmp_path}/pages.parquet")
+    pages = table(PAGES, [(no, f"http://a.example/{no % 9}", page) for no, page in html.items()])
+    pages.write.parquet(f"{tmp_path}/pages.parquet")
     payloads = {no: (page or "").encode() for no, page in html.items()}
     first, expected = {payload: no for no, payload in payloads.items()}, []
     for no, payload in sorted(payloads.items()):
