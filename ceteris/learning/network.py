@@ -39,7 +39,7 @@ def tune_network(
 
     def evaluate(flat: np.ndarray, running: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         networks = flat.reshape(shape).astype(np.float32)
-        models = [(fit, own[wanted], in_use[wanted]) for fit, own, wanted in zip(fits, networks, running) if wanted.any()]
+        models = [(fit, own[live], in_use[live]) for fit, own, live in zip(fits, networks, running) if live.any()]
         sums = folds.rows.reduce(
             lambda block: [_loss_and_gradient(*fit.training(block), own, used, fit.n) for fit, own, used in models]
         )

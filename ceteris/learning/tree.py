@@ -279,6 +279,7 @@ def _described(nodes: list[_Node], kept: np.ndarray, no: int, node_id: int) -> I
     if not kept[no]:
         yield record
         return
-    yield record | {"variable": node.split.variable, "left_levels" if node.split.sides else "threshold": node.split.rule}
+    rule_kind = "left_levels" if node.split.sides else "threshold"
+    yield record | {"variable": node.split.variable, rule_kind: node.split.rule}
     yield from _described(nodes, kept, node.child, 2 * node_id)
     yield from _described(nodes, kept, node.child + 1, 2 * node_id + 1)

@@ -131,4 +131,5 @@ def _replies(parcels: pa.Table, step: Step, donors: int) -> pa.Table:
     offers, given, wishes = map(np.concatenate, parts)
     fills = given[match(offers, wishes, donors, step.random(no, _MATCH, range_no))]
     shares = np.split(fills, np.cumsum([len(own) for own in recipients])[:-1])
-    return pa.table({"sender": parcels["sender"], "reply": [pickle.dumps((no, *two)) for two in zip(recipients, shares)]})
+    replies = [pickle.dumps((no, own, share)) for own, share in zip(recipients, shares)]
+    return pa.table({"sender": parcels["sender"], "reply": replies})

@@ -69,7 +69,7 @@ class Cells:
         return replace(self, sizes=sizes, low=low, high=high)
 
     def covering(self, points: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-        """For each point, a squared distance that takes in whole cells with ``wanted`` points; inf if all have fewer."""
+        """For each point, a squared distance that takes in whole cells of ``wanted`` points, if there are enough."""
         cells = np.flatnonzero((self.child == 0) & (self.sizes > 0))
         sizes, low, high = self.sizes[cells], self.low[cells], self.high[cells]
 

@@ -50,7 +50,8 @@ class _Tree:
         for start in range(0, len(batch), ROUTING_ROWS):
             chunk = batch.slice(start, ROUTING_ROWS)
             points, bound, loose = points_of(chunk), chunk["bound"].to_numpy().copy(), np.flatnonzero(chunk["loose"])
-            bound[loose] = np.minimum(bound[loose], self.cells.covering(points[loose], chunk["wanted"].to_numpy()[loose]))
+            enough = self.cells.covering(points[loose], chunk["wanted"].to_numpy()[loose])
+            bound[loose] = np.minimum(bound[loose], enough)
             chunk = chunk.set_column(chunk.schema.get_field_index("bound"), "bound", pa.array(bound))
             limit = closeness.widen(bound) * np.where(chunk["loose"], 1, self.reach)
             own_gap = self.cells.gap(points, self.cells.locate(points))

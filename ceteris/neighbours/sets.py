@@ -40,7 +40,8 @@ def similar_owners(owns: DataFrame, k: int) -> DataFrame:
     """
     asks, offers = asks_and_offers(owns, k)
     demand = checkpoint(offers.groupBy("item").agg(F.count("*").alias("work")))
-    work = checkpoint(lookup(asks.select("owner", "item"), demand, ["item"]).groupBy("owner").agg(F.sum("work").alias("work")))
+    visits = lookup(asks.select("owner", "item"), demand, ["item"])
+    work = checkpoint(visits.groupBy("owner").agg(F.sum("work").alias("work")))
     is_large = f"work > {TASK_WORK // 2}"
     total, any_large = work.selectExpr(f"sum(if({is_large}, 0, work))", f"bool_or({is_large})").first()
     if not any_large:
@@ -61,7 +62,8 @@ def asks_and_offers(owns: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
     popular = popularity.orderBy(F.desc("count"), "item").limit(MASK_BITS).collect()
     ranks = [{"item": row.item, "rank": rank} for rank, row in enumerate(popular)]
     ranked = owns.join(F.broadcast(local_frame(owns.sparkSession, ranks, "item bigint, rank short")), "item", "left")
-    words = [f"bit_or(if(rank div 64 = {no}, shiftleft(1L, rank % 64), 0L))" for no in range(math.ceil(len(ranks) / 64))]
+    n_words = math.ceil(len(ranks) / 64)
+    words = [f"bit_or(if(rank div 64 = {no}, shiftleft(1L, rank % 64), 0L))" for no in range(n_words)]
     profiles = ranked.groupBy("owner").agg(
         F.expr("count(*) AS size"),
         F.expr(f"cast(array({', '.join(words)}) AS array<bigint>) AS mask"),

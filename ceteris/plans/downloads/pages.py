@@ -135,7 +135,8 @@ def web_table_by_headers(
     Saves the size and headers of every table examined, and sets aside the pages where none matches.
     """
     out = OutputFolder(spark, out_dir)
-    pages = _pages(spark, data_dir, "records_html").select("fetch_id", headed_tables("body", RECORD_TABLES).alias("tables"))
+    tables = headed_tables("body", RECORD_TABLES).alias("tables")
+    pages = _pages(spark, data_dir, "records_html").select("fetch_id", tables)
     pages = checkpoint(pages).withColumn("chosen", once(choose_table("tables", headers, min_cells)))
     examined = pages.selectExpr("fetch_id", "chosen.table_no AS chosen_no", "inline(tables)").selectExpr(
         "fetch_id",
@@ -148,7 +149,7 @@ def web_table_by_headers(
     out.save("examined_tables", examined)
     unmatched = pages.where("chosen IS NULL").selectExpr("fetch_id", "'no table has the required headers' AS problem")
     out.set_aside("table_pages", unmatched)
-    rows = pages.selectExpr("fetch_id", "chosen.table_no", "chosen.headers", "posexplode(chosen.rows) AS (row_at, cells)")
+    rows = pages.select("fetch_id", "chosen.*").selectExpr("*", "posexplode(rows) AS (row_at, cells)")
     return rows.selectExpr("*", "posexplode(headers) AS (column_at, header)").selectExpr(
         "fetch_id",
         "table_no",

@@ -83,7 +83,9 @@ def income_tree_rules(
 
 
 @job
-def income_neural_net(spark: SparkSession, data_dir: str, *, seed: int = 100, max_passes: int = MAX_PASSES) -> DataFrame:
+def income_neural_net(
+    spark: SparkSession, data_dir: str, *, seed: int = 100, max_passes: int = MAX_PASSES
+) -> DataFrame:
     """Classify test records by a small network, with size and weight decay tuned by cross-validation."""
     details = "hidden_units int, probability double, penalty double"
     return _test_predictions(spark, data_dir, tuners(seed, max_passes)["nnet"], details)

@@ -81,8 +81,8 @@ def read_csv_folder(spark: SparkSession, folder: str, layout: Layout, header_sta
     lines = read_lines(spark, folder, "*.[cC][sS][vV]").drop("position")
     records = lines.withColumn("fields", once(split_csv())).where(F.get("fields", 0) != header_start)
     plain = layout.parse(records, F.col("fields")).rows
-    parts = [archived("*.[zZ][iI][pP]", zip_members), archived("*.[gG][zZ]", gzip_member), plain, _unread(spark, folder)]
-    return Parsed(bind_rows(parts).drop("record_no"), ["path"])
+    unpacked = [archived("*.[zZ][iI][pP]", zip_members), archived("*.[gG][zZ]", gzip_member)]
+    return Parsed(bind_rows([*unpacked, plain, _unread(spark, folder)]).drop("record_no"), ["path"])
 
 
 def _unread(spark: SparkSession, folder: str) -> DataFrame:

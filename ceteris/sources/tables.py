@@ -56,7 +56,8 @@ class DatabaseSource:
         low, high = extremes.selectExpr("string(lowest)", "string(highest)").first()
         if low is None:
             return self._load(table)
-        return self._load(table, partitionColumn=column, lowerBound=low, upperBound=high, numPartitions=self.connections)
+        ranges = {"partitionColumn": column, "lowerBound": low, "upperBound": high, "numPartitions": self.connections}
+        return self._load(table, **ranges)
 
     def _load(self, table: str, **options) -> DataFrame:
         reader = self.spark.read.format("jdbc").options(url=self.url, dbtable=table, fetchsize="10000")

@@ -31,7 +31,8 @@ def test_the_study_reports_its_sample_sizes(tables):
 
 def test_the_emissions_cross_section_is_one_year_of_the_panel(tables):
     out = tables.saved("emissions_clean_panel")
-    section, panel = (rows_of(out.table(name), "obs_year", "country") for name in ("emissions_cross_section", "emissions_panel"))
+    names = ["emissions_cross_section", "emissions_panel"]
+    section, panel = (rows_of(out.table(name), "obs_year", "country") for name in names)
     assert section and set(section) <= {row for row in panel if row[0] == panel[-1][0]}
 
 
@@ -60,7 +61,8 @@ def test_every_worker_has_class_probabilities(tables):
 
 
 def test_wage_comparisons_are_saved_side_by_side(tables):
-    assert {"complete", "mean", "predicted"} < set(exported(tables, "wage_imputation_comparison", "imputation_models").columns)
+    models = exported(tables, "wage_imputation_comparison", "imputation_models")
+    assert {"complete", "mean", "predicted"} < set(models.columns)
     missing, returns = figures(tables, "wage_selection_comparison", "selection_summary")
     schooling = result(tables, "wage_selection_comparison").query("term == 'hgc'")
     assert 0 < float(missing["missing_wage_rate"]) < 1

@@ -115,14 +115,16 @@ def test_every_file_of_a_folder_is_loaded_or_set_aside(spark, tmp_path, out):
 
 
 def test_a_review_names_the_fields_that_a_delivery_would_change(spark, table, fetched):
-    folder = fetched("policy_zip", archive({"a.csv": "\n".join([policy("1"), policy("2", "", ""), policy(""), policy("3")])}))
+    records = [policy("1"), policy("2", "", ""), policy(""), policy("3")]
+    folder = fetched("policy_zip", archive({"a.csv": "\n".join(records)}))
 
     def stored(key: str | None, county: str | None, value: float | None) -> tuple:
         return key, "XA", county, *[9.0] * 4, 5.0, value, *[9.0] * 6, "Residential", "Wood", 1
 
     rows = [stored("1", "A", 1.0), stored("1", "a", None), *[stored("2", None, None)] * 2, stored(None, "A", 1.0)]
     table(POLICY_FILE.schema, rows + [stored("4", "A", 1.0)]).write.parquet(f"{folder}/policies.parquet")
-    assert rows_of(policy_delivery_review(spark, folder), "record_no", "county_new", "county_old", "matched", "changed") == [
+    review = policy_delivery_review(spark, folder)
+    assert rows_of(review, "record_no", "county_new", "county_old", "matched", "changed") == [
         (1, "A", "A", True, ""),
         (1, "A", "a", True, "county,tiv_2012"),
         *[(2, None, None, True, "")] * 2,
@@ -187,8 +189,9 @@ def test_json_followed_by_anything_but_white_space_is_set_aside(table):
 
 
 def test_posts_may_be_dated_to_a_fraction_of_a_second(spark, fetched):
-    times = ["2026-03-01T08:30:00.250Z", "2026-03-01T23:59:59.999999999Z", "2026-03-02T01:00:00+02:00", "2026-02-30T08:30:00Z"]
-    folder = fetched("posts_json", json.dumps({"statuses": [{"id": 1, "created_at": at, "text": "tax"} for at in times]}))
+    times = ["2026-03-01T08:30:00.250Z", "2026-03-01T23:59:59.999999999Z", "2026-03-02T01:00:00+02:00"]
+    posts = [{"id": 1, "created_at": at, "text": "tax"} for at in [*times, "2026-02-30T08:30:00Z"]]
+    folder = fetched("posts_json", json.dumps({"statuses": posts}))
     assert rows_of(stream_keyword_counts(spark, folder, batches=1)) == [(date(2026, 3, 1), "Tax", 3)]
 
 
@@ -340,7 +343,8 @@ def test_tables_are_aligned_by_header(spark, fetched):
 def test_the_first_table_with_the_required_headers_is_chosen(spark, fetched, out):
     other = '<table class="wikitable"><tr><th>Date<th>venue<tr><td>1<td>2</table>'
     bare = '<table class="wikitable"><tr><th>Venue<th>Date</table>'
-    wanted = '<table class="wikitable"><tr><th>Date<th> Venue<th>Date<tr><td>note<tr><td>a<td><tr><td>b<td>c<td>d<td>e</table>'
+    wanted = '<table class="wikitable"><tr><th>Date<th> Venue<th>Date'
+    wanted += "<tr><td>note<tr><td>a<td><tr><td>b<td>c<td>d<td>e</table>"
     folder = fetched("records_html", page(other + wanted + bare), bare + wanted, other, None)
     cells = [(1, 1, "Date", "a"), (1, 2, "Venue", None), (1, 3, "Date", None)]
     cells += [(2, 1, "Date", "b"), (2, 2, "Venue", "c"), (2, 3, "Date", "d")]
@@ -354,7 +358,8 @@ def test_the_first_table_with_the_required_headers_is_chosen(spark, fetched, out
 
 
 def test_paragraphs_of_stored_pages(spark, table, tmp_path):
-    table("page_id bigint, html string", [(1, page("<p> Two\n<b>WORDS</b>")), (2, None)]).write.parquet(f"{tmp_path}/pages.parquet")
+    stored = [(1, page("<p> Two\n<b>WORDS</b>")), (2, None)]
+    table("page_id bigint, html string", stored).write.parquet(f"{tmp_path}/pages.parquet")
     assert rows_of(pages.page_paragraphs(spark, str(tmp_path))) == [(1, 1, "Hi"), (1, 2, "Two WORDS")]
     assert rows_of(pages.page_paragraphs(spark, str(tmp_path), pattern="%word_")) == [(1, 2, "Two WORDS")]
 

@@ -110,7 +110,8 @@ def test_saved_housing_models_score_deliveries_without_the_training_table(spark,
     assert_rows(errors, housing_penalized_study(spark, small_tables).select("model", "penalty", "test_rmse"), 1e-6)
     assert scored.where("predicted IS NULL").count() == 2 * delivered.drop(columns="medv").isna().any(axis=1).sum()
     first = rows_of(scored)
-    assert rows_of(housing_delivery_scoring(spark, f"{tmp_path}/without", f"{tmp_path}/out", skip_training=True)) == first
+    again = housing_delivery_scoring(spark, f"{tmp_path}/without", f"{tmp_path}/out", skip_training=True)
+    assert rows_of(again) == first
 
 
 def test_the_leaderboard_from_csv_files_on_complete_cases(spark, small_tables, tmp_path, caplog):

@@ -20,9 +20,9 @@ def test_links_hold_on_their_last_day_and_ties_go_to_the_larger_security(table):
 
     dropped = [statement("bank", 6999), statement("penny", price=1.0), statement("june", month=6)]
     statements = [*map(statement, ["two", "two", "last day", "expired", "fund"]), *dropped]
-    links = [("two", 1, LONG_AGO, None), ("two", 2, YEAR_END, None), ("two", 3, LONG_AGO, None), ("fund", 3, LONG_AGO, None)]
+    links = [("two", 1, LONG_AGO, None), ("two", 2, YEAR_END, None), ("two", 3, LONG_AGO, None)]
     links += [("last day", 1, LONG_AGO, YEAR_END), ("expired", 1, LONG_AGO, date(2020, 12, 30))]
-    links += [(firm, 1, LONG_AGO, None) for firm, *_ in dropped]
+    links += [("fund", 3, LONG_AGO, None), *((firm, 1, LONG_AGO, None) for firm, *_ in dropped)]
     names = [(1, LONG_AGO, YEAR_END, 10, 1), (2, LONG_AGO, YEAR_END, 11, 3), (3, LONG_AGO, YEAR_END, 73, 1)]
     linked = timeliness.link_firm_years(table(STATEMENTS, statements), table(LINKS, links), table(NAMES, names * 2))
     assert rows_of(linked, "gvkey", "permno") == [("last day", 1), ("two", 2)]

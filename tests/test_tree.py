@@ -30,7 +30,8 @@ def test_rules_are_exact_however_coarse_the_histograms(spark, people, monkeypatc
     nodes = tree_rules(spark.createDataFrame(people), "label", NUMBERS, FACTORS, 6, 20, 0.002)
     expected = cart_nodes(people, NUMBERS + FACTORS, 6, 20, "0.002")
     assert sorted(tuple(map(node.get, FIELDS)) for node in nodes) == expected
-    assert "a,c,e,f" in [node[3] for node in expected] and {node[1] for node in expected} == {"gain", "region", "wild", None}
+    assert "a,c,e,f" in [node[3] for node in expected]
+    assert {node[1] for node in expected} == {"gain", "region", "wild", None}
 
 
 def test_each_setting_scores_like_a_tree_grown_for_it(spark, people):
