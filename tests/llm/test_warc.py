@@ -12,7 +12,7 @@ from ceteris.llm import jobs
 from ceteris.llm.warc.captures import assemble_captures, metadata_field
 from ceteris.llm.warc.reader import read_warc
 from ceteris.llm.warc.writer import write_warc
-from tests.support.tables import rows_of
+from tests.support.tables import assert_same_table, rows_of, run_sql
 
 PAGES = "page_id long, url string, html string"
 LOOK_ALIKE = "é\0\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\nContent-Length: 5\r\n\r\n"
@@ -97,4 +97,6 @@ def test_the_job_reports_revisits_with_their_full_payload(spark, table, tmp_path
     for no, payload in sorted(payloads.items()):
         stored = ("response", None) if first[payload] == no else ("revisit", first[payload])
         expected.append((no, len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode(), *stored))
-    assert rows_of(jobs.archived_pages(spark, str(tmp_path))) == expected
+    result = jobs.archived_pages(spark, str(tmp_path)).toArrow()
+    assert rows_of(result) == expected
+    assert_same_table(result, run_sql(str(tmp_path), jobs.sql_statement(jobs.archived_pages)))
