@@ -37,7 +37,7 @@ def write_as(df: DataFrame, path: str, file_format: str, mode: str = "errorifexi
     """Write a copy that :func:`read_as` restores exactly.
 
     In CSV and TSV a null is ``\\N``, so it differs from empty text, and line breaks are escaped, so
-    large files can be split among tasks.
+    large files can be split among tasks. For other programs, :func:`write_csv` uses standard quoting instead.
     """
     source, options = _FORMATS[file_format]
     if source == "csv":
@@ -65,13 +65,16 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     df.write.save(path, "csv", mode, **_DELIMITED)
 
 
-def read_csv(spark: SparkSession, path: str, schema: str | None = None, missing: Sequence[str] = ("NA",)) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: str | None = None, missing: Sequence[str] = ("NA",), multiline: bool = False
+) -> DataFrame:
     """Read CSV files with a header.
 
     ``schema`` picks columns by name, in any order and from a file of any width; a value that does not
-    fit its type becomes null. Without it, all columns are read and their types inferred.
+    fit its type becomes null. Without it, all columns are read and their types inferred. ``multiline``
+    allows line breaks inside quotes, at the price of one task per file.
     """
-    reader = spark.read.options(**_DELIMITED, inferSchema=schema is None, enforceSchema=False)
+    reader = spark.read.options(**_DELIMITED, inferSchema=schema is None, enforceSchema=False, multiLine=multiline)
     try:
         df = reader.csv(path, nullValue=missing[0] if missing else None)
     except AnalysisException as error:

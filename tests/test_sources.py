@@ -1,10 +1,11 @@
+import csv
 from datetime import date, datetime
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from ceteris.sources.formats import convert, read_csv
+from ceteris.sources.formats import convert, read_csv, write_csv
 from ceteris.sources.html import Selector, html_nodes
 from ceteris.sources.outputs import OutputFolder
 from ceteris.sources.snapshots import SnapshotTable, UpsertTable
@@ -24,6 +25,14 @@ def test_conversion_loses_nothing(table, tmp_path, file_format):
     assert rows_of(copy) == rows_of(original)
 
 
+def test_exported_csv_has_standard_quoting(spark, table, tmp_path):
+    texts = ["back\\slash", 'say "hi", twice', "two\nlines"]
+    write_csv(table("s string", texts).coalesce(1), f"{tmp_path}/plain")
+    with next(tmp_path.glob("plain/*.csv")).open(newline="") as exported:
+        assert [record["s"] for record in csv.DictReader(exported)] == texts
+    assert rows_of(read_csv(spark, f"{tmp_path}/plain", "s string", multiline=True)) == [(text,) for text in texts]
+
+
 def test_csv_columns_are_picked_by_name_or_inferred(spark, tmp_path):
     path = tmp_path / "wide.csv"
     path.write_text('"",name,pay,age\n1,"Doe, J ""X""",1e+06,NA\n2,?,oops,30\n')
