@@ -71,4 +71,6 @@ def test_wage_comparisons_are_saved_side_by_side(tables):
 
 def test_the_three_linear_fits_are_reported_to_agree(tables):
     (summary,) = figures(tables, "linear_fit_comparison", "linear_fit_summary")
-    assert float(summary.pop("largest_gap")) < 1e-3 and set(summary.values()) == {"True"}
+    within_its_steps = result(tables, "linear_fit_comparison").gd_steps.max() < 5000
+    assert float(summary.pop("largest_gap")) < 1e-6
+    assert summary == {"ols_converged": "True", "gd_converged": str(within_its_steps), "mle_converged": "True"}
