@@ -32,6 +32,11 @@ def collect_bounded(df: DataFrame, limit: int, what: str) -> list[Row]:
     return rows
 
 
+def shuffle_partitions(df: DataFrame) -> int:
+    """How many tasks the session wants a large shuffle to have."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Share a small scan among all cores ahead of heavy per-row work. A large one is not shuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

@@ -163,12 +163,12 @@ class _Growth:
     """One tree for each fold that is ``held_out``, in one list of nodes that begins with their roots."""
 
     def __init__(self, rows: NumericRows, predictors: _Predictors, held_out: list[int], limits: Setting):
-        def survey(block: np.ndarray) -> tuple:
+        def measure(block: np.ndarray) -> tuple:
             used = block[:, :1] != held_out
             counts = np.column_stack([used.sum(axis=0), block[:, 1] @ used]).astype(int)
             return counts, block[:, 2:].min(axis=0), block[:, 2:].max(axis=0)
 
-        found = rows.reduce(survey, lambda a, b: (a[0] + b[0], np.minimum(a[1], b[1]), np.maximum(a[2], b[2])))
+        found = rows.reduce(measure, lambda a, b: (a[0] + b[0], np.minimum(a[1], b[1]), np.maximum(a[2], b[2])))
         if found is None:
             raise NoFit("there are no complete rows")
         self.rows, self.predictors, self.held_out, self.limits = rows, predictors, held_out, limits

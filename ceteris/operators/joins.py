@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
 from ceteris.expressions import quoted
+from ceteris.frames import shuffle_partitions
 
 BROADCAST_BYTES = 32 << 20
 KEY_BUCKETS = 4096
@@ -90,7 +91,7 @@ def _field_bytes(field: StructField) -> str:
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, how: str) -> DataFrame:
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(rows)
     bucket = F.expr(f"int(pmod(xxhash64(_key), {KEY_BUCKETS}))")
     sizes = dict(rows.groupBy(bucket).count().collect())
     fair_share = max(1, sum(sizes.values()) // min(partitions, KEY_BUCKETS // 2))

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ceteris.expressions import Expression, as_column, literal, quoted
+from ceteris.frames import shuffle_partitions
 from ceteris.operators.reshape import stack_numbers
 from ceteris.workspace import checkpoint
 
@@ -62,7 +63,7 @@ def value_counts(df: DataFrame, value: Expression, by: Sequence[str] = ()) -> Da
 
 def cumulative_counts(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add to :func:`value_counts` the group's rows with a smaller value, ``n_below``, and ``n_total``."""
-    blocks = min(2 * int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_BLOCKS)
+    blocks = min(2 * shuffle_partitions(counts), MAX_BLOCKS)
     # The cuts only balance the work. The result is exact wherever they fall.
     cuts = counts.approxQuantile("value", [no / blocks for no in range(1, blocks)], 0.25 / blocks)
     splits = sorted({-math.inf, 0.0, *cuts, math.inf})
