@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ceteris.frames import shuffle_partitions
 from ceteris.llm.columns import attach
 from ceteris.llm.components import spanning_stars
 from ceteris.llm.pigeonhole import BITS, Part, SearchPlan, flips, group_bits, halves, project, unpacked
@@ -20,6 +21,7 @@ from ceteris.workspace import checkpoint
 
 TILE_STORED = 4096
 PROBES_PER_STORED = 16
+_CELLS_PER_TASK = 16
 _ROWS_AT_ONCE = 1 << 19
 
 
@@ -37,7 +39,10 @@ def spanning_links(
         raise ValueError(f"n_parts must be between 2 and {BITS // 2}")
     plan = _search_plan(fingerprints, group_bits(correlation, n_parts), max_distance)
     n_cells = max(1, math.ceil(2 * n_parts * n_rows / tile_stored))
-    entries = _entries(fingerprints, plan).withColumn("cell", F.pmod(F.xxhash64("key"), F.lit(n_cells)))
+    # A fingerprint turns into dozens of entries, so it takes more tasks than its size suggests.
+    n_tasks = min(math.ceil(n_cells / _CELLS_PER_TASK), shuffle_partitions(fingerprints))
+    entries = _entries(fingerprints.repartition(n_tasks, "fingerprint"), plan)
+    entries = entries.withColumn("cell", F.pmod(F.xxhash64("key"), F.lit(n_cells)))
 
     def verify(tile: pa.Table) -> pa.Table:
         return pa.table(_verified(tile, max_distance), ["a", "b"])

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ceteris.frames import shuffle_partitions
 from ceteris.llm.columns import column
 from ceteris.operators.relational import top_k
 from ceteris.workspace import checkpoint
@@ -79,7 +80,9 @@ def search_shards(
     best, asking = None, queries.withColumn("kth", F.lit(None).cast("double"))
     for first, last in _waves(n_shards):
         shards = corpus.where(F.col("shard").between(first, last)).withColumn("block", _each(0, n_blocks - 1))
-        blocks = asking.withColumn("shard", _each(first, last))
+        # The queries are few but their copies many, so the copying is shared out first.
+        n_tasks = min(n_blocks * (last - first + 1), shuffle_partitions(corpus))
+        blocks = asking.repartition(n_tasks, "id").withColumn("shard", _each(first, last))
         tiles = shards.groupBy("shard", "block").cogroup(blocks.groupBy("shard", "block"))
         found = tiles.applyInArrow(visit, f"query_id long, vec_id long, score {score_type}")
         found = found if best is None else found.unionByName(best.drop("rank"))

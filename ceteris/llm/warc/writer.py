@@ -29,7 +29,7 @@ def write_warc(
     html_col: str = "html",
     fetched_at: datetime | None = None,
     min_revisit_bytes: int = 0,
-    pages_per_file: int = 5000,
+    pages_per_file: int = 20_000,
     gzip_level: int = 1,
 ) -> None:
     """Write a request, a response and a metadata record for each page into the new ``folder``.
