@@ -71,20 +71,18 @@ def drop_near_duplicates(
     shingle_words: int = SHINGLE_WORDS,
     max_distance: int = MAX_DISTANCE,
 ) -> DataFrame:
-    """The rows of ``docs``, unchanged, that have the smallest id of a group of :func:`near_duplicate_groups`.
+    """Exactly one row of ``docs``, unchanged, for each group of :func:`near_duplicate_groups`.
 
-    Rows equal in id and text stay once. Ids decide, so other rows that share a winning id stay with it.
+    The smallest id wins and null ids come last; among equal ids, a hash of the text decides. Of rows equal in id
+    and text, any one stays.
     """
-    groups = near_duplicate_groups(
-        docs, id_col=id_col, text_col=text_col, shingle_words=shingle_words, max_distance=max_distance
-    )
-    winners = groups.select(F.struct(F.col("component_id").alias("id")).alias("key")).distinct()
-    rows = docs.select(
-        F.struct(column(id_col).alias("id")).alias("key"),
-        F.xxhash64(column(text_col)).alias("content"),
-        F.struct("*").alias("row"),
-    )
-    return rows.join(winners.hint("merge"), "key", "left_semi").dropDuplicates(["key", "content"]).select("row.*")
+    doc_id, text = column(id_col), column(text_col)
+    key = F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("id"), F.xxhash64(text).alias("content"))
+    keyed = docs.select(key.alias("doc_id"), text.alias("text"))
+    groups = near_duplicate_groups(keyed, shingle_words=shingle_words, max_distance=max_distance)
+    winners = groups.select(F.col("component_id").alias("key")).distinct()
+    rows = docs.select(key.alias("key"), F.struct("*").alias("row")).dropDuplicates(["key"])
+    return rows.join(winners.hint("merge"), "key").select("row.*")
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:

@@ -40,5 +40,25 @@ def test_every_stage_acts_on_what_the_last_one_kept(spark, table, prose, tmp_pat
     assert len({row.source for row in stages[3].head(16)}) == 9
 
 
+@pytest.mark.parametrize(
+    "stage, expected",
+    [
+        (corpus_pipeline.keep_known_languages, [3, 3, 4, None]),
+        (corpus_pipeline.remove_repeated_lines, [1, 2, 3, 3, 4, None]),
+        (corpus_pipeline.remove_near_duplicates, [1, 3, 4, None]),
+        (corpus_pipeline.mix_to_target_weights, [1, 2, 3, 3, 4, None]),
+        (corpus_pipeline.pack_sequences, [1, 2, 3, 3, 4, None]),
+    ],
+)
+def test_each_stage_on_odd_rows_of_its_own(spark, table, prose, stage, expected):
+    rows = [(1, None, None, None, None), (2, "", "en", "a", 0), *[(3, prose[0], None, "a", 1)] * 2]
+    rows += [(4, prose[1] * 300, "en", None, None), (None, prose[2], "en", "b", 1)]
+    clashing = ["row", "rest", "document", "key", "doc", "selected", "length", "_key"]
+    docs = table(SCHEMA, rows).selectExpr("*", *[f"map('a', 1) AS {name}" for name in clashing])
+    result = stage(spark, docs, "unused")
+    firsts = result.where("piece = 0") if stage is corpus_pipeline.pack_sequences else result.where("row.a = 1")
+    assert [doc_id for (doc_id,) in rows_of(firsts, "doc_id")] == expected
+
+
 def test_an_empty_table_passes_through(spark, table, tmp_path):
     assert [stage.count() for stage in run_on(spark, table, [], tmp_path)] == [0] * 5

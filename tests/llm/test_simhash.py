@@ -79,7 +79,15 @@ def test_correlated_bits_share_a_part_which_crowded_fingerprints_avoid():
     assert (thresholds[:, 0] == -1).all() and (thresholds.sum(axis=1) == 2).all()
 
 
-def test_components_of_a_long_chain_a_hub_and_random_edges(table):
+@pytest.fixture
+def small_batches(spark):
+    """So that no task sees much of a graph at once."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 40)
+    yield
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+def test_components_of_a_long_chain_a_hub_and_random_edges(table, small_batches):
     edges = [(no, no + 1) for no in range(200)] + [(no, 999) for no in range(500, 800)]
     edges += [tuple(pair) for pair in np.random.default_rng(9).integers(-400, 0, (250, 2)) if pair[0] != pair[1]]
     nodes = set(itertools.chain(*edges))
@@ -101,5 +109,11 @@ def test_odd_documents(documents, either_join):
     assert rows_of(drop_near_duplicates(docs)) == rows_of(docs.where("doc_id IN (3, 6, 8, 9, 10)").distinct())
 
 
+def test_one_row_of_each_group_stays_even_without_usable_ids(documents):
+    docs = documents([(None, "alone"), (None, "Twin"), (None, "twin"), (1, "first"), (2, "FIRST"), (2, "other")], [])
+    kept = rows_of(drop_near_duplicates(docs).selectExpr("doc_id", "lower(text)"))
+    assert kept == [(1, "first"), (2, "other"), (None, "alone"), (None, "twin")]
+
+
 def test_an_empty_table(documents):
     assert drop_near_duplicates(documents([])).count() == 0
