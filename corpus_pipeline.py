@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes a session, the documents that its predecessor kept and the folder of input tables. All but
-the last return the columns they were given.
+the last return the columns they were given: further ones pass through unchanged whatever their names, and the
+last stage ignores them. Texts of any length are processed whole, and an empty table gives an empty result.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,12 +19,20 @@ from ceteris.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the labelled languages and drop the documents that are in none of them, or have no letter."""
+    """Learn the labelled languages and drop the documents that are in none of them, or have no letter.
+
+    A null or empty text goes. A row with a null ``lang`` teaches nothing but is judged like any other, and keeps
+    its null. Repeated rows all stay, as does a text that ties between two languages.
+    """
     return fit_languages(docs).keep_identified(docs)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete runs of lines seen before, update ``n_chars``, and drop the documents that this leaves blank."""
+    """Delete runs of lines seen before, update ``n_chars``, and drop the documents that this leaves blank.
+
+    A text that was null or blank already stays as it is. The smaller id keeps a run, a null id before all others;
+    rows equal in id and text share one result.
+    """
     rest = F.struct(*map(column, other_columns(docs, ["text"])))
     cleaned = drop_repeated_runs(docs.select("doc_id", "text", rest.alias("rest")))
     changed = F.col("n_lines_removed") > 0
@@ -33,18 +42,28 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of SimHash near copies."""
+    """Keep the document with the smallest id of each group of SimHash near copies: 4-word shingles, 4 bits.
+
+    Null and empty texts are copies of each other. A null id wins last, and a repeated row stays once.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Interleave the sources, in stream order. A source that outweighs two average ones is cut to that weight."""
+    """Interleave the sources, in stream order. A source that outweighs two average ones is cut to that weight.
+
+    Null and very small sources are mixed as one, and equal deadlines go to the first source by name. Every row
+    counts, whatever its text and even if it is repeated or has a null id.
+    """
     mixed = mix_sources(docs.select("doc_id", "source", F.struct("*").alias("document")), capped_mixture(docs))
     return mixed.where("selected").select("slot", "document").orderBy("slot").select("document.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every document's pieces in sequences of 1,024 tokens."""
+    """Place every document's pieces in sequences of 1,024 tokens.
+
+    A null or empty text is the end token alone. Repeated rows and rows with a null id are packed like any other.
+    """
     return packing_report(docs)
 
 
