@@ -47,6 +47,7 @@ def drop_repeated_runs(
     hashed = checkpoint(rows.select("doc", _winnowed(text, rule).alias("lines")))
     runs = checkpoint(_extended(hashed, _shared_positions(hashed), rule))
     gone = F.array_distinct(F.flatten(F.collect_set(F.sequence("first", "last"))))
+    # Checkpointed, the list is an ordinary side of the last join, which adaptive execution splits if rows repeat.
     deletions = checkpoint(_later_copies(runs).groupBy("doc").agg(gone.alias("gone")))
 
     def cleaned(name: str) -> Column:
@@ -54,7 +55,7 @@ def drop_repeated_runs(
 
     kept = [cleaned(name).alias(name) for name in other_columns(docs, ["n_lines_removed"])]
     n_removed = F.coalesce(F.array_size("gone"), F.lit(0)).cast("long")
-    return attach(rows, deletions, "doc", "left").select(*kept, n_removed.alias("n_lines_removed"))
+    return rows.join(deletions.hint("merge"), "doc", "left").select(*kept, n_removed.alias("n_lines_removed"))
 
 
 def _winnowed(text: Column, rule: RunRule) -> Column:
