@@ -28,8 +28,8 @@ def standardized(tables, columns) -> np.ndarray:
     return z_scores(tables.read("tracts").sort_values("tract_id")[columns].dropna())
 
 
-def penalized_errors(train: pd.DataFrame, scored: pd.DataFrame, penalties, lasso: bool = False) -> list[float]:
-    """Learn the features and each model on ``train`` alone and measure them on ``scored``."""
+def penalized_predictions(train: pd.DataFrame, scored: pd.DataFrame, penalties, lasso: bool) -> list[np.ndarray]:
+    """Learn the features and each model on ``train`` alone and apply them to ``scored``."""
 
     def features(rows: pd.DataFrame) -> np.ndarray:
         blocks = [orthonormal_polynomials(train[name].to_numpy(), rows[name].to_numpy(), 6) for name in CONTINUOUS]
@@ -42,7 +42,11 @@ def penalized_errors(train: pd.DataFrame, scored: pd.DataFrame, penalties, lasso
         coordinate_descent(gram, pull, penalty, 0) if lasso else np.linalg.solve(gram + penalty * np.eye(74), pull)
         for penalty in penalties
     ]
-    return [np.sqrt(np.mean((scored.y - train.y.mean() - held_out @ own) ** 2)) for own in slopes]
+    return [train.y.mean() + held_out @ own for own in slopes]
+
+
+def penalized_errors(train: pd.DataFrame, scored: pd.DataFrame, penalties, lasso: bool = False) -> list[float]:
+    return [np.sqrt(np.mean((scored.y - own) ** 2)) for own in penalized_predictions(train, scored, penalties, lasso)]
 
 
 def cross_validated(train: pd.DataFrame, penalties, lasso: bool = False) -> np.ndarray:
@@ -79,6 +83,16 @@ def test_housing_penalized_study(tables):
         assert (row.n_train, row.n_test, row.n_features) == (len(train), len(test), 74)
 
 
+def test_housing_delivery_scoring(tables):
+    train, lines = usable_tracts(tables).query("not is_test"), tables.run(home_values.housing_file_load)
+    scored = tables.run(home_values.housing_delivery_scoring).merge(lines)
+    assert len(scored) == 2 * len(lines)
+    assert list(scored.predicted.isna()) == list(scored[PREDICTORS].isna().any(axis=1))
+    assert_allclose(scored.log_medv, np.log(scored.medv.where(scored.medv > 0)))
+    for (model, penalty), own in scored.dropna(subset="predicted").groupby(["model", "penalty"]):
+        assert_allclose(own.predicted, penalized_predictions(train, own, [penalty], model == "lasso")[0], 1e-4, 1e-4)
+
+
 def test_housing_elastic_net(tables):
     tracts = usable_tracts(tables)
     raw, y = tracts[PREDICTORS].to_numpy(), tracts.y.to_numpy()

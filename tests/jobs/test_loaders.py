@@ -5,6 +5,7 @@ import html
 import io
 import re
 import zipfile
+from collections import defaultdict
 from collections.abc import Iterator
 from contextlib import suppress
 from datetime import date, datetime
@@ -72,6 +73,19 @@ def test_archives_and_their_merge(tables):
     assert_rows(tables.outcome("policy_delivery_merge")[0], merged)
 
 
+def test_delivery_review(tables):
+    compared, stored = ["statecode", "county", "tiv_2011", "tiv_2012", "line", "construction"], defaultdict(list)
+    for row in pq.read_table(f"{tables.folder}/policies.parquet").to_pylist():
+        stored[row["policy_id"]].append(row)
+    expected = []
+    for new in tables.outcome("insurance_archive_load")[0].to_pylist():
+        for old in new["policy_id"] and stored[new["policy_id"]] or [{}]:
+            values = [side.get(name) for name in compared for side in (new, old)]
+            changed = ",".join(name for name in compared if new[name] != old[name]) if old else None
+            expected.append((new["fetch_id"], new["record_no"], new["policy_id"], *values, bool(old), changed))
+    assert_rows(tables.outcome("policy_delivery_review")[0], expected)
+
+
 def test_people(tables):
     def texts(element, *paths: str) -> list:
         return [element.findtext(path, "").strip() or None for path in paths]
@@ -130,16 +144,32 @@ def test_listings(tables):
     assert_rows(tables.outcome("directory_listing_scrape")[0], expected)
 
 
-def test_record_tables(tables):
+def record_tables(page: str) -> Iterator[tuple[int, list[list[str]]]]:
     def cells(row: str) -> list[str]:
         return [" ".join("".join(pieces(cell)).split()) for cell in re.split("<t[dh]>", row)[1:]]
 
+    markups = re.findall(start_tag("table", "wikitable") + "(.*?)</table>", page)
+    return enumerate((list(map(cells, markup.split("<tr>")[1:])) for markup in markups), 1)
+
+
+def test_record_tables(tables):
     expected = []
     for fetch_id, page in pages(tables, "records_html"):
-        for table_no, markup in enumerate(re.findall(start_tag("table", "wikitable") + "(.*?)</table>", page), 1):
-            headers, *rows = map(cells, markup.split("<tr>")[1:])
+        for table_no, (headers, *rows) in record_tables(page):
             for no, row in enumerate((dict(zip(headers, row)) for row in rows if len(row) == len(headers)), 1):
                 texts = [row.get(name) or None for name in ("Athlete", "Venue")]
                 numbers = [display_number(row.get(name, ""), "−") for name in ("Time", "Wind")]
                 expected.append((fetch_id, table_no, no, *texts, *numbers, day(row.get("Date", ""))))
     assert_rows(tables.outcome("record_tables_stacked")[0], expected)
+
+
+def test_tables_chosen_by_headers(tables):
+    expected = []
+    for fetch_id, page in pages(tables, "records_html"):
+        matching = [(no, rows) for no, rows in record_tables(page) if {"Date", "Venue"} <= set(rows[0])]
+        for table_no, (headers, *rows) in matching[:1]:
+            for row_no, row in enumerate((row + [""] * len(headers) for row in rows if len(row) >= 2), 1):
+                cells = enumerate(zip(headers, row), 1)
+                expected += [(fetch_id, table_no, row_no, no, header, text or None) for no, (header, text) in cells]
+    assert expected
+    assert_rows(tables.outcome("web_table_by_headers")[0], expected)
