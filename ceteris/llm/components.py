@@ -1,8 +1,10 @@
 """Connected components of a graph whose nodes are 64-bit numbers."""
 
 import itertools
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,15 +17,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Every round merges each node into its first neighbour, itself included. Alternate rounds draw a fresh
     order of the nodes, which shrinks any graph by a constant factor (Bögeholz et al., 2020), so chains
-    take a logarithmic number of rounds. No task holds a component, or even a node's neighbours.
+    take a logarithmic number of rounds. No task has to hold a component, or even a node's neighbours.
     """
-    edges, merges = checkpoint(_simple(edges)), []
+    edges, merges = checkpoint(_thinned(edges)), []
     for round_no in itertools.count():
         ends = edges.selectExpr("inline(array((a AS node, b AS other), (b AS node, a AS other)))")
         choices = ends.select("node", F.explode(F.array("node", "other")).alias("label"))
         first = F.min_by("label", F.xxhash64(F.lit(round_no), "label")) if round_no % 2 else F.min("label")
         merges.append(checkpoint(choices.groupBy("node").agg(first.alias("label"))))
-        edges = checkpoint(_simple(_relabelled(_relabelled(edges, "a", merges[-1]), "b", merges[-1])))
+        edges = checkpoint(_thinned(_relabelled(_relabelled(edges, "a", merges[-1]), "b", merges[-1])))
         if edges.isEmpty():
             break
     labels = merges.pop()
@@ -46,8 +48,15 @@ def spanning_stars(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return nodes[root[leaves]], nodes[leaves]
 
 
-def _simple(edges: DataFrame) -> DataFrame:
-    return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+def _thinned(edges: DataFrame) -> DataFrame:
+    """Distinct edges without loops, each batch of them turned into stars, which contract in a single round."""
+
+    def stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch(list(spanning_stars(batch["a"].to_numpy(), batch["b"].to_numpy())), ["a", "b"])
+
+    distinct = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+    return distinct.mapInArrow(stars, "a long, b long")
 
 
 def _relabelled(rows: DataFrame, name: str, labels: DataFrame) -> DataFrame:
