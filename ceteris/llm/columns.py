@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ceteris.expressions import Expression, quoted
+from ceteris.frames import shuffle_partitions
 from ceteris.operators.joins import lookup
 from ceteris.operators.ordering import running_total
 
@@ -45,7 +46,7 @@ def total_in_hash_order(rows: DataFrame, amount: Expression, group: str, hashed:
 
     The leading bits of the hash cut a group into even ranges, so the largest is shared by all tasks.
     """
-    range_bits = (8 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))).bit_length()
+    range_bits = (2 * shuffle_partitions(rows)).bit_length()
     drawn = rows.withColumn("_draw", F.shiftrightunsigned(hashed, 1))
     ranges = F.shiftright("_draw", _HASH_BITS - range_bits)
     return running_total(drawn, amount, [group], "_draw", ranges).drop("_draw")
