@@ -91,20 +91,22 @@ def fit_languages(
 
     Each language is fitted on the whole texts of about ``sample_docs`` rows at most, drawn by a hash of the
     id; copies of a text count once. The models hold at most ``max_grams`` grams, which bounds what is sent
-    to executors: a language beyond its equal share forgets its rarest ones. An empty table teaches nothing.
+    to executors: a language beyond its equal share forgets its rarest ones. An empty table teaches nothing,
+    and more than ``MAX_LANGUAGES`` labels are an error.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"order must be between 0 and {MAX_ORDER}")
-    labelled = docs.where(column(lang_col).isNotNull() & _has_letter(text_col)).select(
+    labelled = docs.where(column(lang_col).isNotNull()).select(
         column(lang_col).cast("string").alias("lang"),
-        column(text_col).cast("binary").alias("text"),
+        column(text_col).alias("text"),
         F.xxhash64(column(id_col)).alias("draw"),
     )
     sizes = collect_bounded(labelled.groupBy("lang").count(), MAX_LANGUAGES, "languages")
     if not sizes:
         return LanguageModels({}, order)
     n_docs = F.create_map(*[F.lit(value) for size in sizes for value in size])[F.col("lang")]
-    sample = labelled.where(F.pmod("draw", n_docs) < sample_docs).select("lang", "text").distinct()
+    drawn = labelled.where((F.pmod("draw", n_docs) < sample_docs) & _has_letter("text"))
+    sample = drawn.selectExpr("lang", "binary(text) AS text").distinct()
     counts = _commonest(_gram_counts(sample, order), max_grams // len(sizes)).toArrow()
     trees = {
         lang: ContextTree(own["gram"].to_numpy(), own["n"].to_numpy(), order) for lang, own in _by_language(counts)
