@@ -27,7 +27,7 @@ def from_epoch(seconds: Expression) -> Column:
 def parse_utc_time(text: Expression) -> Column:
     """The UTC time of text like '2026-03-01T08:30:00Z', also with a fraction or an offset; else null."""
     instant = F.try_to_timestamp(as_column(text), F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]XXX"))
-    return F.expr(EPOCH) + F.unix_micros(instant) * F.expr("INTERVAL 1 MICROSECOND")
+    return from_epoch(F.unix_micros(instant).cast("decimal(19, 0)") / 1_000_000)
 
 
 def weekday(day: Expression) -> Column:
