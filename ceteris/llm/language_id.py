@@ -44,9 +44,10 @@ class LanguageModels:
         prediction = classify(F.when(_has_letter(text_col), column(text_col)).otherwise("").cast("binary"))
         return docs.select(*map(column, other_columns(docs, list(_PREDICTION))), F.inline(F.array(prediction)))
 
-    def keep_identified(self, docs: DataFrame, text_col: str = "text", min_score: float = 0.5) -> DataFrame:
+    def keep_identified(self, docs: DataFrame, text_col: str = "text", min_score: float = 0.3) -> DataFrame:
         """The rows of ``docs``, unchanged, whose text is in a learned language with at least ``min_score``.
 
+        The default keeps a text that ties between two or three languages; noise scores far lower.
         If no language was learned there is nothing to judge by, and only texts without a letter go.
         """
         if not self.trees:

@@ -85,10 +85,10 @@ def test_odd_texts_ties_and_clashing_columns(documents, models):
 
 
 def test_the_filter_keeps_rows_unchanged_and_scores_them_once(documents, models):
-    docs = documents([None, "1", "der Bär der Bär", "qjxzvkwy" * 5], ["score", "row"])
+    docs = documents([None, "1", "der Bär der Bär", "qjxzvkwy" * 5, "the cat"], ["score", "row"])
     kept = models.keep_identified(docs)
     assert physical_plan(kept).count(") ArrowEvalPython") == 1
-    assert rows_of(kept) == [(2, "der Bär der Bär", "kept", "kept")]
+    assert rows_of(kept) == [(2, "der Bär der Bär", "kept", "kept"), (4, "the cat", "kept", "kept")]
 
 
 def test_nothing_is_learned_from_an_empty_table(table, documents, models):
