@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from ceteris.llm.columns import attach
 from ceteris.workspace import checkpoint
 
+EDGES_PER_TASK = 200_000
+_BATCHES_AT_ONCE = 20
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` of the edges ``a``, ``b`` with a ``label`` that exactly its component shares: one of its nodes.
@@ -19,14 +22,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     order of the nodes, which shrinks any graph by a constant factor (Bögeholz et al., 2020), so chains
     take a logarithmic number of rounds. No task has to hold a component, or even a node's neighbours.
     """
-    edges, merges = checkpoint(_thinned(edges)), []
+    (edges, _), merges = _thinned(edges), []
     for round_no in itertools.count():
         ends = edges.selectExpr("inline(array((a AS node, b AS other), (b AS node, a AS other)))")
         choices = ends.select("node", F.explode(F.array("node", "other")).alias("label"))
         first = F.min_by("label", F.xxhash64(F.lit(round_no), "label")) if round_no % 2 else F.min("label")
         merges.append(checkpoint(choices.groupBy("node").agg(first.alias("label"))))
-        edges = checkpoint(_thinned(_relabelled(_relabelled(edges, "a", merges[-1]), "b", merges[-1])))
-        if edges.isEmpty():
+        edges, n_left = _thinned(_relabelled(_relabelled(edges, "a", merges[-1]), "b", merges[-1]))
+        if not n_left:
             break
     labels = merges.pop()
     while merges:
@@ -48,15 +51,17 @@ def spanning_stars(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return nodes[root[leaves]], nodes[leaves]
 
 
-def _thinned(edges: DataFrame) -> DataFrame:
-    """Distinct edges without loops, each batch of them turned into stars, which contract in a single round."""
+def _thinned(edges: DataFrame) -> tuple[DataFrame, int]:
+    """The distinct edges without loops, and their number. Each task turns its share into stars, which contract fast."""
 
     def stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.record_batch(list(spanning_stars(batch["a"].to_numpy(), batch["b"].to_numpy())), ["a", "b"])
+        for share in map(pa.Table.from_batches, itertools.batched(batches, _BATCHES_AT_ONCE)):
+            yield pa.record_batch(list(spanning_stars(share["a"].to_numpy(), share["b"].to_numpy())), ["a", "b"])
 
-    distinct = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-    return distinct.mapInArrow(stars, "a long, b long")
+    distinct = checkpoint(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+    n_edges = distinct.count()
+    shares = distinct.coalesce(1 + n_edges // EDGES_PER_TASK)
+    return checkpoint(shares.mapInArrow(stars, "a long, b long")) if n_edges else distinct, n_edges
 
 
 def _relabelled(rows: DataFrame, name: str, labels: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from ceteris.workspace import checkpoint
 
 TILE_STORED = 4096
 PROBES_PER_STORED = 16
-_CELLS_PER_TASK = 16
+_FINGERPRINTS_PER_TASK = 10_000
 _ROWS_AT_ONCE = 1 << 19
 
 
@@ -33,16 +33,16 @@ def spanning_links(
     ``fingerprints`` is a checkpointed table of distinct longs, ``fingerprint``. ``n_parts`` changes only the cost;
     by default thresholds average under 1, or under 2 beyond four billion fingerprints, where keys must be wider.
     """
-    n_rows, correlation = _bit_correlation(fingerprints)
+    n_rows = fingerprints.count()
+    # A fingerprint turns into dozens of entries, so tasks are sized by those and not by its eight bytes.
+    n_tasks = min(1 + n_rows // _FINGERPRINTS_PER_TASK, shuffle_partitions(fingerprints))
+    fingerprints = checkpoint(fingerprints.repartition(n_tasks))
     n_parts = n_parts or max(2, math.ceil((max_distance + 1) / (2 if n_rows <= 1 << 32 else 3)))
     if not 2 <= n_parts <= BITS // 2:
         raise ValueError(f"n_parts must be between 2 and {BITS // 2}")
-    plan = _search_plan(fingerprints, group_bits(correlation, n_parts), max_distance)
+    plan = _search_plan(fingerprints, group_bits(_bit_correlation(fingerprints), n_parts), max_distance)
     n_cells = max(1, math.ceil(2 * n_parts * n_rows / tile_stored))
-    # A fingerprint turns into dozens of entries, so it takes more tasks than its size suggests.
-    n_tasks = min(math.ceil(n_cells / _CELLS_PER_TASK), shuffle_partitions(fingerprints))
-    entries = _entries(fingerprints.repartition(n_tasks, "fingerprint"), plan)
-    entries = entries.withColumn("cell", F.pmod(F.xxhash64("key"), F.lit(n_cells)))
+    entries = _entries(fingerprints, plan).withColumn("cell", F.pmod(F.xxhash64("key"), F.lit(n_cells)))
 
     def verify(tile: pa.Table) -> pa.Table:
         return pa.table(_verified(tile, max_distance), ["a", "b"])
@@ -50,9 +50,7 @@ def spanning_links(
     return _tiled(entries, tile_stored).groupBy("cell", "tile").applyInArrow(verify, "a long, b long")
 
 
-def _bit_correlation(fingerprints: DataFrame) -> tuple[int, np.ndarray]:
-    """The number of fingerprints and the correlations of their bits."""
-
+def _bit_correlation(fingerprints: DataFrame) -> np.ndarray:
     def cross_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((BITS + 1, BITS + 1))
         for batch in batches:
@@ -64,7 +62,7 @@ def _bit_correlation(fingerprints: DataFrame) -> tuple[int, np.ndarray]:
     moments = sums.reshape(BITS + 1, -1) / max(sums[-1], 1)
     covariance = moments[:-1, :-1] - np.outer(moments[-1, :-1], moments[-1, :-1])
     deviations = np.sqrt(np.maximum(covariance.diagonal(), 1e-12))
-    return int(sums[-1]), covariance / np.outer(deviations, deviations)
+    return covariance / np.outer(deviations, deviations)
 
 
 def _search_plan(fingerprints: DataFrame, parts: list[Part], max_distance: int) -> SearchPlan:

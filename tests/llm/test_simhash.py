@@ -79,15 +79,11 @@ def test_correlated_bits_share_a_part_which_crowded_fingerprints_avoid():
     assert (thresholds[:, 0] == -1).all() and (thresholds.sum(axis=1) == 2).all()
 
 
-@pytest.fixture
-def small_batches(spark):
-    """So that no task sees much of a graph at once."""
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 40)
-    yield
-    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
-
-
-def test_components_of_a_long_chain_a_hub_and_random_edges(table, small_batches):
+@pytest.mark.parametrize("edges_per_task", [40, 10_000])
+def test_components_of_a_long_chain_a_hub_and_random_edges(spark, table, monkeypatch, request, edges_per_task):
+    monkeypatch.setattr("ceteris.llm.components.EDGES_PER_TASK", edges_per_task)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    request.addfinalizer(lambda: spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled"))
     edges = [(no, no + 1) for no in range(200)] + [(no, 999) for no in range(500, 800)]
     edges += [tuple(pair) for pair in np.random.default_rng(9).integers(-400, 0, (250, 2)) if pair[0] != pair[1]]
     nodes = set(itertools.chain(*edges))
