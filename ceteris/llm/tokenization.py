@@ -74,8 +74,8 @@ def slices_by_size(batches: Iterator[pa.RecordBatch], text_col: str) -> Iterator
 class WordMemory:
     """A byte-level BPE encoder that hands each distinct word to the library only once.
 
-    Such a tokenizer never joins a visible character with a blank after it, so a text can be cut there and
-    its ids put together from those of the words. The result is the library's own, several times faster.
+    Such a tokenizer never joins a word with the white space or punctuation after it, so a text can be cut there
+    and its ids put together from those of the words. The result is the library's own, several times faster.
     """
 
     def __init__(self, encode: Encoder, token_bytes: np.ndarray):
@@ -128,7 +128,7 @@ def _byte_level_lengths(spec: dict) -> np.ndarray | None:
         and not splitter.get("add_prefix_space", True)
         and not any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
         and not any(token.get(option) for token in added for option in ("lstrip", "rstrip", "single_word"))
-        and not any(" " in token["content"] for token in added)
+        and not any(_safe_cuts(np.frombuffer(token["content"].encode(), np.uint8)).any() for token in added)
         and sum(len(token) == 1 for token in model["vocab"]) == 256
     )
     if not plain:
@@ -139,11 +139,16 @@ def _byte_level_lengths(spec: dict) -> np.ndarray | None:
 
 
 def _safe_cuts(data: np.ndarray) -> np.ndarray:
-    """For each position, the end included: is it a blank after visible ASCII or a character U+00C0 to U+07FF?"""
+    """For each position, the end included: does a blank or line feed follow a visible character, or , or . a letter?
+
+    Only ASCII and U+00C0 to U+07FF are taken for visible, and only a to z for letters; fewer cuts do no harm.
+    """
     visible = (data > 0x20) & (data < 0x7F)
     visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
+    letter = (data >= ord("a")) & (data <= ord("z"))
+    space, stop = (data == ord(" ")) | (data == ord("\n")), (data == ord(",")) | (data == ord("."))
     cuts = np.zeros(len(data) + 1, bool)
-    cuts[1:-1] = visible[:-1] & (data[1:] == 0x20)
+    cuts[1:-1] = visible[:-1] & space[1:] | letter[:-1] & stop[1:]
     return cuts
 
 

@@ -15,7 +15,7 @@ from ceteris.llm.tokenization import TokenizerFile, WordMemory
 from tests.support.tables import rows_of
 
 SPACES = [" ", "  ", "\n", "\t", "\x1c", "\xa0", "\x85", "\u2028"]
-FRAGMENTS = [*SPACES, "'s", "'", "it", "é", "漢", "12", "!", "<|endoftext|>"]
+FRAGMENTS = [*SPACES, "'s", "'", "it", "é", "漢", "12", "!", ".", ",", "<|endoftext|>"]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=25).map("".join), max_size=6)
 
 
