@@ -41,12 +41,15 @@ def attach(rows: DataFrame, table: DataFrame, on: str, how: str = "inner") -> Da
     return lookup(rows, table, [on], how, SMALL_TABLE_BYTES)
 
 
-def total_in_hash_order(rows: DataFrame, amount: Expression, group: str, hashed: Column) -> DataFrame:
+def total_in_hash_order(
+    rows: DataFrame, amount: Expression, group: str, hashed: Column, ranges_per_task: int = 2
+) -> DataFrame:
     """Order each group by the 64-bit ``hashed``; add ``total_before`` and ``group_total`` of ``amount``.
 
     The leading bits of the hash cut a group into even ranges, so the largest is shared by all tasks.
+    More ``ranges_per_task`` balance it better, at the price of a summary row for each range of each group.
     """
-    range_bits = (2 * shuffle_partitions(rows)).bit_length()
+    range_bits = (ranges_per_task * shuffle_partitions(rows)).bit_length()
     drawn = rows.withColumn("_draw", F.shiftrightunsigned(hashed, 1))
     ranges = F.shiftright("_draw", _HASH_BITS - range_bits)
     return running_total(drawn, amount, [group], "_draw", ranges).drop("_draw")

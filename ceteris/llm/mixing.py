@@ -100,7 +100,8 @@ def mix_sources(
         (F.coalesce(named_no, F.lit(len(quotas))) - 1).cast("int").alias("stream"),
         F.greatest(as_column(size).cast("long"), F.lit(0)).alias("size"),
     )
-    ranked = total_in_hash_order(rows, "size", "stream", F.xxhash64(F.lit(seed), F.col("row")[id_col]))
+    draw = F.xxhash64(F.lit(seed), F.col("row")[id_col])
+    ranked = total_in_hash_order(rows, "size", "stream", draw, ranges_per_task=8)
     blocks = ranked.withColumns(
         {
             "quota": F.nullif(F.lit(list(quotas.values()))[F.col("stream")], F.lit(0)),
