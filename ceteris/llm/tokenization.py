@@ -69,6 +69,8 @@ def slices_by_size(batches: Iterator[pa.RecordBatch], text_col: str) -> Iterator
         _, starts = np.unique((np.cumsum(sizes) - sizes) // SLICE_BYTES, return_index=True)
         for start, stop in itertools.pairwise([*starts, len(sizes)]):
             yield batch.slice(start, stop - start)
+    # The worker goes on to other tasks, and Arrow would keep the memory of this one for itself.
+    pa.default_memory_pool().release_unused()
 
 
 class WordMemory:
