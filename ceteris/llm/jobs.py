@@ -26,9 +26,13 @@ from ceteris.llm.warc.captures import assemble_captures, metadata_field, resolve
 from ceteris.llm.warc.reader import read_warc
 from ceteris.llm.warc.writer import PAGE_ID_FIELD, write_warc
 from ceteris.sources.outputs import OutputFolder
+from ceteris.sources.paths import total_bytes
 from ceteris.sources.tables import read_table
 from ceteris.workspace import checkpoint
 
+# Spark cuts no scan finer than this, so a smaller table has to be shared among the cores by a shuffle.
+_SMALLEST_SPLIT_BYTES = 4 << 20
+
 
 def inner_product_search(spark: SparkSession, data_dir: str, *, k: int = 5, query_every: int = 50) -> DataFrame:
     """The exact highest inner products of every 50th embedding, on components quantised to 1/256."""
@@ -126,7 +130,9 @@ def document_token_counts(
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and positions of the credentials in every document, with a digest of those that patterns found."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    scanned = find_secrets(docs, fit_token_models(labelled_samples(docs)))
+    models, cores = fit_token_models(labelled_samples(docs)), spark.sparkContext.defaultParallelism
+    is_small = total_bytes(spark, f"{data_dir}/documents.parquet") < cores * _SMALLEST_SPLIT_BYTES
+    scanned = find_secrets(docs.repartition(cores) if is_small else docs, models)
     counts = [f"bigint(size(filter(secrets, span -> span.kind = '{rule.kind}'))) AS n_{rule.kind}" for rule in RULES]
     by_rules = F.filter("secrets", lambda span: span["kind"] != RANDOM)
     return scanned.select(

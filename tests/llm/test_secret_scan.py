@@ -78,13 +78,19 @@ def test_a_very_long_text_repeated_rows_and_an_empty_table(documents, models):
     assert find_secrets(docs.limit(0), fit_token_models(labelled_samples(docs.limit(0)))).count() == 0
 
 
+def test_the_scan_needs_no_shuffle(spark, corpus_tables, models):
+    plan = physical_plan(find_secrets(spark.read.parquet(f"{corpus_tables}/documents.parquet"), models))
+    assert "Exchange" not in plan
+
+
 def test_the_job_is_native_and_leaves_clean_documents_alone(spark, corpus_tables, corpus):
     result = jobs.document_secrets(spark, corpus_tables)
-    assert not any(word in physical_plan(result) for word in ("Python", "Arrow", "Pandas", "Exchange"))
+    assert not any(word in physical_plan(result) for word in ("Python", "Arrow", "Pandas"))
     found = {row[0]: row[1:] for row in rows_of(result)}
     for doc in corpus:
         spans = by_patterns(doc["text"])
         listed = ",".join(":".join(map(str, span)) for span in spans)
         counts = [sum(span[0] == kind for span in spans) for kind, *_ in PATTERNS]
         assert found[doc["doc_id"]][:4] == (*counts, hashlib.sha256(listed.encode()).hexdigest())
-        assert set(listed.split(",")) <= set(found[doc["doc_id"]][4].split(","))
+        everything = found[doc["doc_id"]][4]
+        assert set(listed.split(",")) <= set(everything.split(",")) and bool(everything) == bool(spans)
