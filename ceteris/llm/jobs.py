@@ -128,7 +128,10 @@ def document_token_counts(
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts and positions of the credentials in every document, with a digest of those that patterns found."""
+    """Counts and positions of the credentials in every document, with a digest of those that patterns found.
+
+    ``value_spans`` are the ``spans`` without the names of assignments: the parts to redact.
+    """
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     models, cores = fit_token_models(labelled_samples(docs)), spark.sparkContext.defaultParallelism
     is_small = total_bytes(spark, f"{data_dir}/documents.parquet") < cores * _SMALLEST_SPLIT_BYTES
@@ -140,11 +143,12 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         *map(F.expr, counts),
         F.sha2(_listed(by_rules), 256).alias("base_sha256"),
         _listed(F.col("secrets")).alias("spans"),
+        _listed(F.col("secrets"), "value_start").alias("value_spans"),
     )
 
 
-def _listed(spans: Column) -> Column:
-    return F.concat_ws(",", F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])))
+def _listed(spans: Column, start: str = "start") -> Column:
+    return F.concat_ws(",", F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span[start], span["end"])))
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:

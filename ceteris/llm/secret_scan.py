@@ -16,7 +16,7 @@ RANDOM = "random"
 
 
 class Rule(NamedTuple):
-    """The secret is ``group`` of ``pattern``, which ends the match, if it has at least ``min_length`` characters."""
+    """A match of ``pattern`` counts if its value, the ``group`` that ends it, has ``min_length`` characters or more."""
 
     kind: str
     pattern: str
@@ -35,11 +35,14 @@ RULES = (
 def find_secrets(
     docs: DataFrame, models: TokenModels, *, text_col: str = "text", min_length: int = 16, min_bits: float = 20.0
 ) -> DataFrame:
-    """Add ``secrets``: a list of ``kind``, ``start`` and ``end`` (code points, end exclusive), from the whole text.
+    """Add ``secrets``: a list of ``kind``, ``start``, ``end`` and ``value_start``, from the whole text.
+
+    Positions count code points, and the end is exclusive. A span is a whole match, so that of an assignment begins
+    with the name; ``value_start`` is where the part to be redacted begins.
 
     Each of :data:`RULES` gives its leftmost matches that do not overlap one another; those too short are then
     dropped. The models add the kind ``random``: tokens of at least ``min_length`` characters, with a letter,
-    whose log-likelihood ratio reaches ``min_bits``, unless a rule found the very same span. Spans are ordered by
+    whose log-likelihood ratio reaches ``min_bits``, unless a rule found the very same value. Spans are ordered by
     start, then by kind as listed.
 
     A null or empty text has no secrets. Every row is kept, repeats too, and a column ``secrets`` is replaced.
@@ -51,9 +54,9 @@ def find_secrets(
         return match["value"].rlike("[A-Za-z]") & (models.log_likelihood_ratio(match["value"]) >= min_bits)
 
     def all_spans(text: Column) -> Column:
-        by_rule = F.array(*[_extents(_matches(text, rule)) for rule in RULES])
-        random = _extents(F.filter(_matches(text, tokens), looks_random))
-        by_kind = let(by_rule, lambda found: F.array_append(found, F.array_except(random, F.flatten(found))))
+        by_rule = F.array(*[_matches(text, rule) for rule in RULES])
+        random = F.filter(_matches(text, tokens), looks_random)
+        by_kind = let(by_rule, lambda found: F.array_append(found, F.array_except(random, _values(F.flatten(found)))))
         return _in_order(by_kind, kinds)
 
     secrets = once(let(text_or_empty(text_col), all_spans)).alias("secrets")
@@ -61,14 +64,15 @@ def find_secrets(
 
 
 def _matches(text: Column, rule: Rule) -> Column:
-    """The ``value`` and ``end`` of each secret. Spark reports no positions, so gaps and matches are added up."""
+    """Each match's ``value``, ``start`` and ``end``. Spark reports no positions, so gaps and matches are added up."""
     pattern = F.lit(rule.pattern)
 
     def located(whole: Column) -> Column:
         gaps = F.slice(F.split(text, rule.pattern), 1, F.size(whole))
         ends = _running_sums(F.zip_with(gaps, whole, lambda gap, match: F.length(gap) + F.length(match)))
         values = F.regexp_extract_all(text, pattern, rule.group) if rule.group else whole
-        found = F.zip_with(values, ends, lambda value, end: F.struct(value.alias("value"), end.alias("end")))
+        parts = F.arrays_zip(values, whole, ends).cast("array<struct<value: string, whole: string, end: int>>")
+        found = F.transform(parts, lambda part: _match(part["value"], F.length(part["whole"]), part["end"]))
         long_enough = F.filter(found, lambda match: F.length(match["value"]) >= rule.min_length)
         return F.when(F.size(whole) > 0, long_enough).otherwise(F.array())
 
@@ -85,18 +89,22 @@ def _running_sums(numbers: Column) -> Column:
     return let(numbers, lambda own: F.aggregate(F.sequence(F.lit(0), F.log2(F.size(own)).cast("int")), own, add_from))
 
 
-def _extents(matches: Column) -> Column:
-    def extent(match: Column) -> Column:
-        return F.struct((match["end"] - F.length(match["value"])).alias("start"), match["end"].alias("end"))
+def _match(value: Column, length: Column, end: Column) -> Column:
+    return F.struct(value.alias("value"), (end - length).alias("start"), end.alias("end"))
+
 
-    return F.transform(matches, extent)
+def _values(matches: Column) -> Column:
+    """The matches narrowed to their values."""
+    return F.transform(matches, lambda match: _match(match["value"], F.length(match["value"]), match["end"]))
 
 
 def _in_order(by_kind: Column, kinds: list[str]) -> Column:
-    def numbered(extents: Column, no: Column) -> Column:
-        return F.transform(extents, lambda extent: F.array(extent["start"], no, extent["end"]))
+    def numbered(matches: Column, no: Column) -> Column:
+        return F.transform(matches, lambda match: F.array(match["start"], no, match["end"], F.length(match["value"])))
 
     def named(span: Column) -> Column:
-        return F.struct(F.lit(kinds)[span[1]].alias("kind"), span[0].alias("start"), span[2].alias("end"))
+        start, no, end, value_length = (span[field] for field in range(4))
+        fields = {"kind": F.lit(kinds)[no], "start": start, "end": end, "value_start": end - value_length}
+        return F.struct(*[value.alias(name) for name, value in fields.items()])
 
     return F.transform(F.sort_array(F.flatten(F.transform(by_kind, numbered))), named)

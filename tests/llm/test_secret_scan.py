@@ -24,7 +24,7 @@ NAMES = """
 
 def by_patterns(text: str | None) -> list[tuple]:
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(), match.start(group))
         for kind, pattern, group, min_length in PATTERNS
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= min_length
@@ -55,10 +55,16 @@ def test_the_models_find_unannounced_keys_and_spare_names(documents, models):
     alphabets = [alphanumeric, alphanumeric + "+/", string.ascii_uppercase + "234567", "0123456789abcdef"]
     keys = ["".join(draw.choices(alphabet, k=draw.randint(20, 31))) for alphabet in alphabets * 100]
     found = scanned(documents([f"sée {token}." for token in keys + NAMES]), models)
-    assert sum(spans == [("random", 4, 4 + len(key))] for spans, key in zip(found, keys)) > 0.97 * len(keys)
+    assert sum(spans == [("random", 4, 4 + len(key), 4)] for spans, key in zip(found, keys)) > 0.97 * len(keys)
     assert [name for spans, name in zip(found[len(keys) :], NAMES) if spans] == []
 
 
+def test_an_assignment_spans_its_name_and_is_not_reported_again_as_random(documents, models):
+    key = "q7ZxK2vB9mWp4TfJ8sLd"
+    found = scanned(documents([f"é API_KEY = '{key}' or {key}"]), models)
+    assert found == [[("assign", 2, 33, 13), ("random", 38, 58, 38)]]
+
+
 def test_the_ratio_follows_the_labelled_samples(table):
     labelled = [("ab", True), ("ab", True), ("aa", False), (None, True), ("b", None)]
     samples = table("token string, is_random boolean", labelled)
@@ -89,7 +95,7 @@ def test_the_job_is_native_and_leaves_clean_documents_alone(spark, corpus_tables
     found = {row[0]: row[1:] for row in rows_of(result)}
     for doc in corpus:
         spans = by_patterns(doc["text"])
-        listed = ",".join(":".join(map(str, span)) for span in spans)
+        listed = ",".join(":".join(map(str, span[:3])) for span in spans)
         counts = [sum(span[0] == kind for span in spans) for kind, *_ in PATTERNS]
         assert found[doc["doc_id"]][:4] == (*counts, hashlib.sha256(listed.encode()).hexdigest())
         everything = found[doc["doc_id"]][4]
