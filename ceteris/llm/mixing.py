@@ -5,23 +5,25 @@ is released at slot floor(j / w) and is due before slot ceil((j + 1) / w). Each
 block with the earliest deadline, which keeps every source less than one block from its target in every
 prefix of the stream. Sorting by deadline alone would not: heavy sources would run ahead.
 
-With whole-number quotas the schedule repeats after their sum. One such cycle is worked out, and every
-block finds its slot from it by arithmetic. Everything here is built from Spark's own functions.
+With whole-number quotas the schedule repeats after their sum. At most one such cycle is worked out
+(:mod:`ceteris.llm.pfair`) and joined with the blocks. Everything here is built from Spark's own functions.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ceteris.expressions import Expression, as_column
-from ceteris.llm.columns import column, let, other_columns, total_in_hash_order
+from ceteris.llm.columns import column, other_columns, total_in_hash_order
+from ceteris.llm.pfair import MAX_CYCLE, edf_schedule
 from ceteris.workspace import checkpoint
 
-CYCLE_SLOTS = 4096
+# A schedule of up to this many slots, under a megabyte, is broadcast.
+BROADCAST_SLOTS = 1 << 15
 # Sources with a smaller share of the rows are mixed as one, which bounds the number of weights.
 POOLED_BELOW = 1e-3
 _ADDED = ["weight", "epoch", "block", "place", "release", "deadline", "slot", "selected"]
@@ -38,14 +40,14 @@ class Mixture:
     n_blocks: int | None = None
 
     def quotas(self) -> dict[str | None, int]:
-        """Slots per cycle: exact if the weights' ratios fit ``CYCLE_SLOTS``, else rounded up to that resolution."""
+        """Slots per cycle, in exactly the ratios of the weights up to their fifteenth decimal."""
         if any(not 0 <= weight < math.inf for weight in self.weights.values()):
             raise ValueError("weights must be finite and not negative")
         names = sorted(self.weights, key=lambda name: (name is None, name))
         exact = [Fraction(str(self.weights[name])) for name in names]
         total = sum(exact) or 1
-        cycle = min(math.lcm(*((weight / total).denominator for weight in exact)), CYCLE_SLOTS + len(names))
-        return {name: math.ceil(cycle * weight / total) for name, weight in zip(names, exact)}
+        cycle = min(math.lcm(*((weight / total).denominator for weight in exact)), MAX_CYCLE)
+        return {name: math.floor(cycle * weight / total) for name, weight in zip(names, exact)}
 
 
 def capped_mixture(docs: DataFrame, max_ratio: float = 2.0, source_col: str = "source") -> Mixture:
@@ -60,9 +62,7 @@ def capped_mixture(docs: DataFrame, max_ratio: float = 2.0, source_col: str = "s
     named = F.when(F.col("count") >= POOLED_BELOW * n_rows, F.col("source"))
     pooled = sizes.groupBy(named).agg(F.sum("count")).collect()
     wanted = {name: min(size, math.ceil(max_ratio * n_rows / len(pooled))) for name, size in pooled}
-    n_cycles = math.ceil(sum(wanted.values()) / CYCLE_SLOTS)
-    quotas = {name: math.ceil(size / n_cycles) for name, size in wanted.items()}
-    return Mixture(quotas, n_cycles * sum(quotas.values()))
+    return Mixture(wanted, sum(wanted.values()))
 
 
 def mix_sources(
@@ -81,11 +81,11 @@ def mix_sources(
     Each source is shuffled by a hash of the id and cut into blocks of ``block_size``, in the unit of ``size``
     (rows, or tokens for instance); a row belongs to the block in which it starts. Added are the source's
     ``weight``, the row's ``epoch``, its ``block`` and ``place`` there, the block's ``release``, ``deadline`` and
-    ``slot``, and whether the slot lies within the stream (``selected``). Equal deadlines go to the first
+    ``slot``, and whether it has a slot within the stream (``selected``). Equal deadlines go to the first
     source by name. A source that runs out leaves its slots empty, unless ``repeat`` starts it again.
 
-    No row is dropped: those of a source without weight have no slot and are not selected. Repeated rows each
-    count; rows with equal or null ids are neighbours. A null or negative size is 0, and the text is never
+    No row is dropped: those beyond the stream's end or of a source without weight have a null slot. Repeated rows
+    each count; rows with equal or null ids are neighbours. A null or negative size is 0, and the text is never
     looked at. Columns that bear the new names are replaced, and an empty table gives no rows.
     """
     if repeat and mixture.n_blocks is None:
@@ -104,63 +104,66 @@ def mix_sources(
     ranked = total_in_hash_order(rows, "size", "stream", draw, ranges_per_task=8)
     blocks = ranked.withColumns(
         {
-            "quota": F.nullif(F.lit(list(quotas.values()))[F.col("stream")], F.lit(0)),
+            "quota": F.nullif(F.lit(list(quotas.values())).cast("array<long>")[F.col("stream")], F.lit(0)),
             "epoch": F.lit(0),
             "block": F.expr(f"total_before div {block_size}"),
             "place": F.expr(f"total_before % {block_size}"),
         }
     )
+    # Slots times quotas can exceed a long, so such products are taken as decimals.
     if repeat:
-        blocks = _repeated(blocks, f"{mixture.n_blocks}L * quota div {cycle}", block_size)
-    turns = _cycle_schedule(docs.sparkSession, list(quotas.values()))
-    placed = blocks.withColumn("turn", F.expr("block % quota")).join(F.broadcast(turns), ["stream", "turn"], "left")
-    slot = F.expr(f"block div quota * {cycle} + cycle_slot")
-    within = slot.isNotNull() if mixture.n_blocks is None else F.coalesce(slot < mixture.n_blocks, F.lit(False))
-    scheduled = placed.withColumns(
+        blocks = _repeated(blocks, f"{mixture.n_blocks}BD * quota div {cycle}", block_size)
+    blocks = blocks.withColumns(
         {
             "weight": F.expr(f"ifnull(quota, 0) / {cycle}"),
-            "release": F.expr(f"block * {cycle} div quota"),
-            "deadline": F.expr(f"((block + 1) * {cycle} + quota - 1) div quota"),
-            "slot": slot,
-            "selected": within,
+            "release": _quotient(f"block * {cycle}BD", "quota"),
+            "deadline": _quotient(f"(block + 1) * {cycle}BD + quota - 1", "quota"),
         }
     )
+    scheduled = _with_slots(blocks, list(quotas.values()), mixture.n_blocks).withColumn("selected", F.isnotnull("slot"))
     kept = [F.col("row")[name].alias(name) for name in other_columns(docs, _ADDED)]
     return scheduled.where("selected OR epoch = 0").select(*kept, *_ADDED)
 
 
+def mixed_stream(
+    docs: DataFrame, mixture: Mixture, *, id_col: str = "doc_id", source_col: str = "source", text_col: str = "text"
+) -> DataFrame:
+    """The rows that :func:`mix_sources` selects in blocks of one row, unchanged and in the order of the stream.
+
+    Only ids and hashes are scheduled. Rows equal in id, source and text, null or not, each count against the
+    source's weight, but stay or go together. Other columns pass through, and an empty table gives no rows.
+    """
+    identity = F.struct(column(id_col).alias("id"), F.xxhash64(column(text_col)).alias("content"))
+    key = F.struct(identity.alias("doc_id"), column(source_col).alias("source"))
+    rows = docs.select(key.alias("key"), F.struct("*").alias("row"))
+    copies = checkpoint(rows.groupBy("key").count()).select("key", "key.*", "count")
+    slots = checkpoint(mix_sources(copies, mixture, size="count").where("selected").select("key", "slot"))
+    # Adaptive execution splits the join where a row is much repeated, and the partition then splits its slot.
+    placed = rows.withColumn("origin", F.spark_partition_id()).join(slots.hint("merge"), "key")
+    return placed.orderBy("slot", "origin").select("row.*")
+
+
+def _quotient(dividend: str, divisor: str) -> Column:
+    """A decimal divided and rounded down, or null if that exceeds a long."""
+    return F.expr(f"if({dividend} < {2**63}BD * {divisor}, ({dividend}) div {divisor}, NULL)")
+
+
+def _with_slots(blocks: DataFrame, quotas: list[int], n_blocks: int | None) -> DataFrame:
+    """Add each block's ``slot`` if it lies within ``n_blocks``, or without that, however far the blocks reach."""
+    cycle = max(1, sum(quotas))
+    if n_blocks is None:
+        n_blocks = blocks.agg(F.max("deadline")).first()[0] or 0
+    n_slots = min(cycle, n_blocks)
+    turns = edf_schedule(blocks.sparkSession, quotas, n_slots)
+    # Blocks beyond the end get keys of their own that match nothing, so they do not crowd one task.
+    asking = blocks.withColumn("turn", F.expr(f"if(release < {n_blocks}, block % quota, -1 - block)"))
+    placed = asking.join(turns.hint("broadcast" if n_slots <= BROADCAST_SLOTS else "merge"), ["stream", "turn"], "left")
+    slot = F.when(F.isnotnull("slot"), F.expr(f"block div quota * {cycle} + slot"))
+    return placed.withColumn("slot", F.when(slot < n_blocks, slot))
+
+
 def _repeated(blocks: DataFrame, last_block: str, block_size: int) -> DataFrame:
     """Further epochs of each source, with block numbers that run on up to ``last_block``."""
     per_epoch = f"greatest(1, (group_total + {block_size} - 1) div {block_size})"
     epochs = F.expr(f"sequence(0, int(greatest(0, ({last_block} - block) div {per_epoch})))")
     return blocks.withColumn("epoch", F.explode(epochs)).withColumn("block", F.expr(f"block + epoch * {per_epoch}"))
-
-
-def _cycle_schedule(spark: SparkSession, quotas: Sequence[int]) -> DataFrame:
-    """Earliest deadline first over one cycle: the ``cycle_slot`` of each ``turn`` of each ``stream``.
-
-    It has one row per slot of the cycle, however large the corpus is.
-    """
-    cycle, quota_of = sum(quotas), F.lit(list(quotas))
-
-    def next_block(turn: Column, stream: Column, slot: Column) -> Column:
-        quota = quota_of[stream]
-        deadline = F.ceil((turn + 1) * cycle / quota)
-        released = turn * cycle < (slot + 1) * quota
-        return F.when(released, F.struct(deadline.alias("deadline"), stream.alias("stream"), turn.alias("turn")))
-
-    def serve(state: Column, block: Column) -> Column:
-        turns = F.transform(state["turns"], lambda turn, stream: turn + (stream == block["stream"]).cast("long"))
-        return F.struct(turns.alias("turns"), F.concat(state["served"], F.array(block)).alias("served"))
-
-    def fill(state: Column, slot: Column) -> Column:
-        most_urgent = F.array_min(F.transform(state["turns"], lambda turn, stream: next_block(turn, stream, slot)))
-        return let(most_urgent, lambda block: serve(state, block))
-
-    start = F.struct(
-        F.lit([0] * len(quotas)).cast("array<long>").alias("turns"),
-        F.array().cast("array<struct<deadline: long, stream: int, turn: long>>").alias("served"),
-    )
-    slots = F.slice(F.sequence(F.lit(0), F.lit(cycle)), 1, cycle)
-    served = F.posexplode(F.aggregate(slots, start, fill)["served"]).alias("cycle_slot", "block")
-    return spark.range(1, numPartitions=1).select(served).select("block.stream", "block.turn", "cycle_slot")

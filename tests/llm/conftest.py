@@ -29,3 +29,4 @@ def either_join(request, monkeypatch):
     if request.param == "salted":
         monkeypatch.setattr("ceteris.llm.columns.SMALL_TABLE_BYTES", 0)
         monkeypatch.setattr("ceteris.llm.token_counts.SMALL_TABLE_BYTES", 0)
+        monkeypatch.setattr("ceteris.llm.mixing.BROADCAST_SLOTS", 0)

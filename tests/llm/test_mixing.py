@@ -7,7 +7,7 @@ from fractions import Fraction
 import pytest
 
 from ceteris.llm import jobs
-from ceteris.llm.mixing import Mixture, capped_mixture, mix_sources
+from ceteris.llm.mixing import Mixture, capped_mixture, mix_sources, mixed_stream
 from tests.support.tables import physical_plan, rows_of
 
 DOCS = "doc_id long, source string"
@@ -50,11 +50,11 @@ def test_a_hot_source_is_capped_and_no_other_loses_a_row(table):
     mixture = capped_mixture(docs)
     taken = dict(mix_sources(docs, mixture).where("selected").groupBy("source").count().collect())
     assert set(mixture.weights) == {"hot", None, *(f"s{no}" for no in range(9))}
-    assert taken.pop("hot") == pytest.approx(2 * docs.count() / 11, abs=3)
+    assert taken.pop("hot") == math.ceil(2 * docs.count() / 11)
     assert taken == dict(docs.where("NOT source <=> 'hot'").groupBy("source").count().collect())
-    repeated = mix_sources(docs, mixture, repeat=True).where("selected")
-    assert largest_deviation(rows_of(repeated.where("weight > 0.01"), "slot", "source", "weight")) < 1
-    assert rows_of(repeated, "slot") == [(slot,) for slot in range(mixture.n_blocks)]
+    selected = mix_sources(docs, mixture).where("selected").fillna("rare")
+    stream = rows_of(selected, "slot", "source", "weight")
+    assert largest_deviation(stream) < 1 and [slot for slot, *_ in stream] == list(range(mixture.n_blocks))
 
 
 def test_blocks_by_size_do_not_depend_on_partitioning(spark):
@@ -81,13 +81,29 @@ def test_nulls_repeats_unweighted_sources_and_clashing_columns(table):
     assert mix_sources(docs.limit(0), capped_mixture(docs.limit(0))).count() == 0
 
 
-def test_fine_weights_are_rounded_up_and_bad_ones_refused():
-    quotas = Mixture({"a": math.pi, "b": 1, "c": 1e-9}).quotas()
-    assert quotas["c"] == 1 and quotas["a"] / quotas["b"] == pytest.approx(math.pi, 2e-3)
+def test_fine_weights_are_met_within_one_block_of_what_was_asked(table, either_join):
+    weights = {"a": math.pi, "b": 1, "c": 1e-4 / 3, "d": 1e-14}
+    mixed = mix_sources(sourced(table, dict.fromkeys(weights, 20_000)), Mixture(weights, 50_000), repeat=True)
+    stream, total = rows_of(mixed.where("selected"), "slot", "source"), sum(weights.values())
+    assert [slot for slot, _ in stream] == list(range(50_000))
+    assert largest_deviation([(slot, source, weights[source] / total) for slot, source in stream]) < 1
+    assert mixed.where("epoch = 0").count() == 80_000
+
+
+def test_a_negative_weight_is_refused():
     with pytest.raises(ValueError):
         Mixture({"a": -1}).quotas()
 
 
+def test_the_stream_keeps_rows_unchanged_and_their_repeats_with_them(table):
+    rows = [(None, "a", f"text {no}") for no in range(10)] + [(7, None, None)] * 3
+    docs = table(f"{DOCS}, text string", rows).selectExpr("*", "'kept' AS slot", "'kept' AS key", "'kept' AS origin")
+    stream = mixed_stream(docs, Mixture({"a": 1, None: 1}, 6))
+    assert stream.columns == docs.columns
+    assert [(row.source, row.slot) for row in stream.collect()] == [(s, "kept") for s in ["a", *[None] * 3, "a", "a"]]
+    assert mixed_stream(docs.limit(0), Mixture({"a": 1})).isEmpty()
+
+
 def test_the_job_runs_no_python_on_the_executors(spark, corpus_tables, corpus):
     mixed = jobs.source_mixture(spark, corpus_tables)
     assert not any(word in physical_plan(mixed) for word in ("Python", "Arrow", "Pandas", "ExistingRDD"))
