@@ -12,7 +12,7 @@ from ceteris.llm.columns import column, other_columns
 from ceteris.llm.jobs import packing_report
 from ceteris.llm.language_id import fit_languages
 from ceteris.llm.line_dedup import drop_repeated_runs
-from ceteris.llm.mixing import capped_mixture, mix_sources
+from ceteris.llm.mixing import capped_mixture, mixed_stream
 from ceteris.llm.simhash import drop_near_duplicates
 from ceteris.sources.outputs import OutputFolder
 from ceteris.sources.tables import read_table
@@ -53,10 +53,9 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Interleave the sources, in stream order. A source that outweighs two average ones is cut to that weight.
 
     Null and very small sources are mixed as one, and equal deadlines go to the first source by name. Every row
-    counts, whatever its text and even if it is repeated or has a null id.
+    counts, whatever its text and even with a null id. The repeats of a row stay or go with it.
     """
-    mixed = mix_sources(docs.select("doc_id", "source", F.struct("*").alias("document")), capped_mixture(docs))
-    return mixed.where("selected").select("slot", "document").orderBy("slot").select("document.*")
+    return mixed_stream(docs, capped_mixture(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
