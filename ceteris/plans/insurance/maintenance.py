@@ -139,7 +139,7 @@ def policy_format_conversion(spark: SparkSession, data_dir: str, out_dir: str |
     out, copy, copies = OutputFolder(spark, out_dir), read_table(spark, data_dir, "policies"), {}
     null_cells = " + ".join(f"int({name} IS NULL)" for name in copy.columns)
     for file_format in ("csv", "tsv", "json", "orc", "parquet"):
-        copy = copies[file_format] = convert(copy, out.path(f"policies_copy.{file_format}"), file_format, "overwrite")
+        copy = copies[file_format] = convert(copy, out.vacated(f"policies_copy.{file_format}"), file_format)
     return (
         bind_rows(copies, "file_format")
         .groupBy("file_format", "county")

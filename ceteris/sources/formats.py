@@ -33,7 +33,7 @@ _MICROSECONDS = {
 _ESCAPES = {"\\": r"\b", "\n": r"\n", "\r": r"\r"}
 
 
-def write_as(df: DataFrame, path: str, file_format: str, mode: str = "errorifexists") -> None:
+def write_as(df: DataFrame, path: str, file_format: str) -> None:
     """Write a copy that :func:`read_as` restores exactly.
 
     In CSV and TSV a null is ``\\N``, so it differs from empty text, and line breaks are escaped, so
@@ -42,7 +42,7 @@ def write_as(df: DataFrame, path: str, file_format: str, mode: str = "errorifexi
     source, options = _FORMATS[file_format]
     if source == "csv":
         df = _replace_in_text(df, list(_ESCAPES.items()))
-    df.write.save(path, source, mode, nullValue=NULL_TOKEN, **options, **_MICROSECONDS)
+    df.write.save(path, source, nullValue=NULL_TOKEN, **options, **_MICROSECONDS)
 
 
 def read_as(spark: SparkSession, path: str, file_format: str, schema: StructType | str) -> DataFrame:
@@ -54,15 +54,15 @@ def read_as(spark: SparkSession, path: str, file_format: str, schema: StructType
     return df
 
 
-def convert(df: DataFrame, path: str, file_format: str, mode: str = "errorifexists") -> DataFrame:
+def convert(df: DataFrame, path: str, file_format: str) -> DataFrame:
     """Write ``df`` in another format and return the copy."""
-    write_as(df, path, file_format, mode)
+    write_as(df, path, file_format)
     return read_as(df.sparkSession, path, file_format, df.schema)
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+def write_csv(df: DataFrame, path: str) -> None:
     """Export ordinary CSV with a header, as spreadsheets and statistics packages read it."""
-    df.write.save(path, "csv", mode, **_DELIMITED)
+    df.write.save(path, "csv", **_DELIMITED)
 
 
 def read_csv(

@@ -1,22 +1,30 @@
 """The folder in which a job leaves its named results."""
 
 import logging
+import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ceteris.frames import cached, local_frame
 from ceteris.sources.documents import Parsed
 from ceteris.sources.formats import write_csv
+from ceteris.sources.paths import move, path_exists
 from ceteris.sources.tables import read_table
 from ceteris.workspace import new_run_folder
 
 log = logging.getLogger(__name__)
 
+REPLACED_FOLDER = "_replaced"
+
 
 class OutputFolder:
     """Named datasets under one folder. Saving a name again replaces that dataset and nothing else.
 
+    The earlier dataset stays in place until the new one is complete. It is then moved under ``_replaced``, which
+    is the owner's to expire: nothing is deleted.
+
     Without a path, results go to a new folder in the cluster's shared working storage. The layout is
     that of :class:`~ceteris.sources.tables.ParquetSource`, so one job's output can feed another.
     """
@@ -29,6 +37,15 @@ class OutputFolder:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def vacated(self, name: str) -> str:
+        """The path of ``name``, after whatever was there has been moved under ``_replaced``."""
+        path = self.path(name)
+        if path_exists(self.spark, path):
+            kept = self.path(f"{REPLACED_FOLDER}/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}/{name}")
+            move(self.spark, path, kept)
+            log.info("kept the earlier %s as %s", name, kept)
+        return path
+
     def subfolder(self, name: str) -> "OutputFolder":
         return OutputFolder(self.spark, self.path(name))
 
@@ -41,8 +58,7 @@ class OutputFolder:
 
         If ``report`` names SQL aggregates, they are saved with the number of rows as ``<name>_summary``.
         """
-        path = self.path(f"{name}.parquet")
-        _tidy(df).write.parquet(path, "overwrite")
+        path = self._write(f"{name}.parquet", _tidy(df).write.parquet)
         saved = self._saved[name] = self.spark.read.schema(df.schema).parquet(path)
         log.info("saved %s", path)
         if report:
@@ -50,7 +66,7 @@ class OutputFolder:
         return saved
 
     def save_csv(self, name: str, df: DataFrame) -> None:
-        write_csv(_tidy(df), self.path(f"{name}.csv"), "overwrite")
+        self._write(f"{name}.csv", lambda path: write_csv(_tidy(df), path))
 
     def export(self, name: str, df: DataFrame) -> DataFrame:
         """Save ``df`` both as Parquet and as CSV with a header, computing it once."""
@@ -63,7 +79,7 @@ class OutputFolder:
         lines = "\n".join(", ".join(f"{key} = {value}" for key, value in record.items()) for record in records)
         log.info("%s:\n%s", name, lines)
         text = local_frame(self.spark, [{"value": lines}], "value string")
-        text.write.mode("overwrite").text(self.path(f"{name}.txt"))
+        self._write(f"{name}.txt", text.write.text)
 
     def set_aside(self, name: str, rejected: DataFrame) -> None:
         """Keep unusable input under ``<name>_rejected``, with a warning if there is any."""
@@ -78,6 +94,16 @@ class OutputFolder:
             self.set_aside(name, parsed.rejected)
             return self.save(name, shape(parsed.accepted))
 
+    def _write(self, name: str, write: Callable[[str], None]) -> str:
+        path = self.path(name)
+        if path_exists(self.spark, path):
+            incoming = self.path(f"_incoming-{uuid.uuid4().hex}")
+            write(incoming)
+            move(self.spark, incoming, self.vacated(name))
+        else:
+            write(path)
+        return path
+
 
 def _tidy(df: DataFrame) -> DataFrame:
     """A table of literal rows, such as a model's coefficients, goes into one file in its own order."""

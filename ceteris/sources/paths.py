@@ -1,4 +1,4 @@
-"""Looking at paths on any file system that Spark can reach."""
+"""Looking at and moving paths on any file system that Spark can reach."""
 
 from pyspark.sql import SparkSession
 
@@ -25,6 +25,15 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().toString() for entry in files.listStatus(resolved)) if files.exists(resolved) else []
 
 
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Give a file or folder a new path on the same file system. It never takes the place of an existing one."""
+    (files, source), (_, destination) = _resolve(spark, path), _resolve(spark, target)
+    if files.exists(destination):
+        raise FileExistsError(target)
+    if not (files.mkdirs(destination.getParent()) and files.rename(source, destination)):
+        raise OSError(f"could not move {path} to {target}")
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple:
     resolved = spark._jvm.org.apache.hadoop.fs.Path(path)
     return resolved.getFileSystem(spark._jsc.hadoopConfiguration()), resolved

@@ -109,3 +109,16 @@ def test_an_upsert_writes_its_own_rows_and_compacts_now_and_then(spark, tmp_path
     assert written == [10, 10, 28, 10, 10, 28, 10, 10, 82, 10]
     assert rows_of(stored.read()) == [(key, min(key // 9, 9)) for key in range(91)]
     assert len(stored.superseded()) == 8
+
+
+def test_saving_again_keeps_the_earlier_dataset_and_survives_a_failed_write(spark, tmp_path):
+    out = OutputFolder(spark, str(tmp_path))
+    first = out.export("numbers", spark.range(2))
+    with pytest.raises(Exception, match="stopped"):
+        out.save("numbers", spark.range(2).selectExpr("if(id = 0, id, raise_error('stopped')) AS id"))
+    assert rows_of(first) == [(0,), (1,)]
+    assert rows_of(out.export("numbers", first.selectExpr("id + 10 AS id"))) == [(10,), (11,)]
+    assert rows_of(read_csv(spark, out.path("numbers.csv"))) == [(10,), (11,)]
+    earlier = {path.name: str(path) for path in tmp_path.glob("_replaced/*/*")}
+    assert rows_of(spark.read.parquet(earlier["numbers.parquet"])) == [(0,), (1,)]
+    assert rows_of(read_csv(spark, earlier["numbers.csv"])) == [(0,), (1,)]
