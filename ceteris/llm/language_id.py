@@ -18,22 +18,28 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 2000
 _PREDICTION = {"lang_pred": "string", "score": "double", "bits_per_byte": "double"}
 _NOISE_BITS = 8
+# One training text in this many also serves to measure how well the others code unseen text.
+_SPARE_EVERY = 8
+# Text counts as foreign from this multiple of that rate on, once it has cost this many bits too much.
+_FOREIGN_RATIO = 1.5
+_FOREIGN_MARGIN_BITS = 128
 
 
 @dataclass(frozen=True)
 class LanguageModels:
-    """One frozen context tree per language."""
+    """Per language, a frozen context tree and the bits per byte from which a text is foreign to it."""
 
     trees: dict[str, ContextTree]
+    foreign_rates: dict[str, float]
     order: int
 
     def predict(self, docs: DataFrame, text_col: str = "text") -> DataFrame:
         """Add ``lang_pred``, ``score`` and ``bits_per_byte`` from each whole text, without a shuffle.
 
-        ``score`` is the winner's probability among all languages and plain random bytes, so it is near 0 for
-        noise and unknown scripts. Ties go to the first language by name. A text that is null or has no
-        letter is ``und`` with score 0, as is every text if no language was learned. Every row is kept, repeats
-        too; columns that bear the new names are replaced.
+        ``score`` is the winner's probability among all languages, random bytes, and an unknown language that codes
+        at the winner's foreign rate. So it is near 0 for noise and for languages that were not learned. Ties go to
+        the first language by name. A text that is null or has no letter is ``und`` with score 0, as is every text
+        if no language was learned. Every row is kept, repeats too; columns that bear the new names are replaced.
         """
         schema = ", ".join(f"{name} {dtype}" for name, dtype in _PREDICTION.items())
 
@@ -47,7 +53,7 @@ class LanguageModels:
     def keep_identified(self, docs: DataFrame, text_col: str = "text", min_score: float = 0.3) -> DataFrame:
         """The rows of ``docs``, unchanged, whose text is in a learned language with at least ``min_score``.
 
-        The default keeps a text that ties between two or three languages; noise scores far lower.
+        The default keeps a text that ties between two or three languages; foreign text scores far lower.
         If no language was learned there is nothing to judge by, and only texts without a letter go.
         """
         if not self.trees:
@@ -70,9 +76,11 @@ class LanguageModels:
         sizes = pc.binary_length(texts).to_numpy().astype(float)
         bits = self.code_lengths(texts) if self.trees else np.zeros((len(texts), 1))
         undecided = (sizes == 0) | (not self.trees)
-        fewest = bits.min(axis=1)
-        odds = np.column_stack([fewest[:, None] - bits, fewest - _NOISE_BITS * sizes])
-        names = pa.array([UNDETERMINED, *self.trees]).take(np.where(undecided, 0, 1 + bits.argmin(axis=1)))
+        fewest, winners = bits.min(axis=1), bits.argmin(axis=1)
+        foreign_rates = np.take([self.foreign_rates[lang] for lang in self.trees] or [_NOISE_BITS], winners)
+        rivals = [foreign_rates * sizes + _FOREIGN_MARGIN_BITS, _NOISE_BITS * sizes]
+        odds = fewest[:, None] - np.column_stack([bits, *rivals])
+        names = pa.array([UNDETERMINED, *self.trees]).take(np.where(undecided, 0, 1 + winners))
         scores = pa.array(np.where(undecided, 0.0, np.exp2(-np.logaddexp2.reduce(odds, axis=1))))
         rates = pa.array(fewest / np.maximum(sizes, 1), mask=undecided)
         return pa.StructArray.from_arrays([names, scores, rates], list(_PREDICTION))
@@ -104,36 +112,56 @@ def fit_languages(
     )
     sizes = collect_bounded(labelled.groupBy("lang").count(), MAX_LANGUAGES, "languages")
     if not sizes:
-        return LanguageModels({}, order)
+        return LanguageModels({}, {}, order)
     n_docs = F.create_map(*[F.lit(value) for size in sizes for value in size])[F.col("lang")]
     drawn = labelled.where((F.pmod("draw", n_docs) < sample_docs) & _has_letter("text"))
     sample = drawn.selectExpr("lang", "binary(text) AS text").distinct()
     counts = _commonest(_gram_counts(sample, order), max_grams // len(sizes)).toArrow()
-    trees = {
-        lang: ContextTree(own["gram"].to_numpy(), own["n"].to_numpy(), order) for lang, own in _by_language(counts)
-    }
-    return LanguageModels(trees, order)
+    trees, foreign_rates = {}, {}
+    for lang, own in _grouped(counts, "lang"):
+        grams, n, n_spare = (own[name].to_numpy() for name in ("gram", "n", "n_spare"))
+        trees[lang], foreign_rates[lang] = ContextTree(grams, n, order), _foreign_rate(grams, n, n_spare, order)
+    return LanguageModels(trees, foreign_rates, order)
+
+
+def _foreign_rate(grams: np.ndarray, n: np.ndarray, n_spare: np.ndarray, order: int) -> float:
+    """Bits per byte well above what the spare texts cost under a model of the others.
+
+    Near copies make unseen text look cheap, so the rate is never below the entropy of the bare bytes.
+    """
+    n_rest = n - n_spare
+    if not (n_spare.any() and n_rest.any()):
+        return _NOISE_BITS
+    others = ContextTree(grams[n_rest > 0], n_rest[n_rest > 0], order)
+    unseen = np.average(others.code_lengths(grams), weights=n_spare)
+    without_context = np.average(ContextTree(grams, n, 0).code_lengths(grams), weights=n)
+    return max(_FOREIGN_RATIO * unseen, without_context)
 
 
 def _has_letter(text_col: str) -> Column:
     return column(text_col).rlike(r"\p{L}")
 
 
-def _by_language(rows: pa.Table | pa.RecordBatch) -> Iterator[tuple[str, pa.Table | pa.RecordBatch]]:
-    for lang in sorted(rows["lang"].unique().to_pylist()):
-        yield lang, rows.filter(pc.equal(rows["lang"], lang))
+def _grouped(rows: pa.Table | pa.RecordBatch, name: str) -> Iterator[tuple[object, pa.Table | pa.RecordBatch]]:
+    for value in sorted(rows[name].unique().to_pylist()):
+        yield value, rows.filter(pc.equal(rows[name], value))
 
 
 def _gram_counts(sample: DataFrame, order: int) -> DataFrame:
+    """Each language's grams with their count ``n`` in all texts and ``n_spare`` in the spare ones."""
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for lang, own in _by_language(batch):
+        parts = ((spare, part) for batch in batches for spare, part in _grouped(batch, "spare"))
+        for spare, part in parts:
+            for lang, own in _grouped(part, "lang"):
                 for chunk in gram_chunks((text.as_py() for text in own["text"]), order):
                     grams, n = pc.value_counts(chunk.grams).flatten()
-                    yield pa.record_batch({"lang": pa.repeat(lang, len(n)), "gram": grams, "n": n})
+                    counts = {"gram": grams, "n": n, "n_spare": pc.multiply(n, int(spare))}
+                    yield pa.record_batch({"lang": pa.repeat(lang, len(n)), **counts})
 
-    partial = sample.mapInArrow(count, "lang string, gram long, n long")
-    return checkpoint(partial.groupBy("lang", "gram").agg(F.sum("n").alias("n")))
+    marked = sample.withColumn("spare", F.pmod(F.xxhash64("text"), F.lit(_SPARE_EVERY)) == 0)
+    partial = marked.mapInArrow(count, "lang string, gram long, n long, n_spare long")
+    return checkpoint(partial.groupBy("lang", "gram").agg(F.sum("n").alias("n"), F.sum("n_spare").alias("n_spare")))
 
 
 def _commonest(counts: DataFrame, per_language: int) -> DataFrame:

@@ -66,6 +66,21 @@ def test_held_out_documents_are_identified(spark, corpus_tables, corpus):
     assert np.mean([found[doc["doc_id"]].lang_pred == doc["lang"] for doc in held_out]) > 0.97
 
 
+def test_a_language_that_was_not_learned_is_rejected(spark, corpus_tables):
+    docs = spark.read.parquet(f"{corpus_tables}/documents.parquet")
+    unseen = docs.where("doc_id % 2 = 1")
+    kept = fit_languages(docs.where("doc_id % 2 = 0 AND lang != 'fr'")).keep_identified(unseen)
+    assert kept.where("lang = 'fr'").count() < 0.1 * unseen.where("lang = 'fr'").count()
+    assert kept.where("lang != 'fr'").count() > 0.98 * unseen.where("lang != 'fr'").count()
+
+
+def test_near_copies_in_training_do_not_make_ordinary_texts_foreign(table, corpus):
+    texts = [doc["text"] for doc in corpus if doc["lang"] == "en"]
+    copies = [f"{' '.join(texts)[:1000]} {no}" for no in range(2 * len(texts))]
+    docs = table("doc_id long, text string, lang string", [(no, text, "en") for no, text in enumerate(texts + copies)])
+    assert fit_languages(docs).keep_identified(docs).where(f"doc_id < {len(texts)}").count() > 0.99 * len(texts)
+
+
 @pytest.fixture(scope="module")
 def models(table):
     labelled = [(1, "the cat " * 50, "en"), (None, "the cat " * 50, "xx"), (3, "der Bär " * 50, "de")]
