@@ -64,9 +64,9 @@ def source_mixture(spark: SparkSession, data_dir: str, *, max_ratio: float = 2.0
 def archived_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Archive all pages as WARC files, read them back, and report how each page was stored.
 
-    The files go to the folder ``archives`` of the output, which must not exist yet.
+    The files go to the folder ``archives`` of the output, and replace those of an earlier run.
     """
-    folder = OutputFolder(spark, out_dir).path("archives")
+    folder = OutputFolder(spark, out_dir).vacated("archives")
     write_warc(read_table(spark, data_dir, "pages"), folder)
     records = read_warc(spark, folder).selectExpr(
         "if(error IS NULL, record_id, raise_error(concat(file, ': ', error))) AS record_id",

@@ -3,14 +3,17 @@
 import uuid
 import zlib
 from datetime import UTC, datetime
+from functools import partial
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ceteris.frames import concurrently
 from ceteris.llm.columns import attach, column
 from ceteris.llm.warc.records import GZIP_WINDOW, format_record, sha1_base32
+from ceteris.sources.paths import children, move
 from ceteris.workspace import checkpoint
 
 PAGE_ID_FIELD = "page-id"
@@ -111,10 +114,6 @@ def _line_of_members(records: list[bytes], level: int) -> bytes:
 
 
 def _name_as_archives(spark: SparkSession, folder: str) -> None:
-    path = spark._jvm.org.apache.hadoop.fs.Path
-    files = path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
-    for status in files.listStatus(path(folder)):
-        written = status.getPath()
-        if (name := written.getName()).endswith(".txt"):
-            if not files.rename(written, path(folder, name.removesuffix(".txt") + ".warc.gz")):
-                raise OSError(f"could not give {written} its final name")
+    """Rename the written parts, many at a time, as a rename is slow on an object store."""
+    parts = [path for path in children(spark, folder) if path.endswith(".txt")]
+    concurrently(spark, [partial(move, spark, part, part.removesuffix(".txt") + ".warc.gz") for part in parts])
