@@ -52,10 +52,7 @@ def near_duplicate_groups(
     """
     fingerprint = simhash(column(text_col), shingle_words)
     rows = checkpoint(docs.select(column(id_col).alias("doc_id"), fingerprint.alias("fingerprint")))
-    distinct = checkpoint(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-    labels = connected_components(spanning_links(distinct.select("fingerprint"), max_distance))
-    labelled = distinct.join(labels.withColumnRenamed("node", "fingerprint").hint("merge"), "fingerprint", "left")
-    labelled = checkpoint(labelled)
+    labelled = checkpoint(_labelled(rows, max_distance))
     linked = labelled.where("label IS NOT NULL")
     firsts = checkpoint(linked.groupBy("label").agg(F.min("first_id").alias("component_id")))
     alone = labelled.where("label IS NULL").select("fingerprint", F.col("first_id").alias("component_id"))
@@ -78,13 +75,20 @@ def drop_near_duplicates(
     """
     doc_id, text = column(id_col), column(text_col)
     key = F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("id"), F.xxhash64(text).alias("content"))
-    keyed = docs.select(key.alias("doc_id"), text.alias("text"))
-    groups = near_duplicate_groups(keyed, shingle_words=shingle_words, max_distance=max_distance)
-    winners = groups.select(F.col("component_id").alias("key")).distinct()
+    keyed = docs.select(key.alias("doc_id"), simhash(text, shingle_words).alias("fingerprint"))
+    groups = _labelled(keyed, max_distance).groupBy(F.coalesce("label", "fingerprint"))
+    winners = groups.agg(F.min("first_id").alias("key")).select("key")
     rows = docs.select(key.alias("key"), F.struct("*").alias("row")).dropDuplicates(["key"])
     return rows.join(winners.hint("merge"), "key").select("row.*")
 
 
+def _labelled(rows: DataFrame, max_distance: int) -> DataFrame:
+    """Each distinct ``fingerprint`` with its ``first_id`` and, if it has links, one of its group as ``label``."""
+    distinct = checkpoint(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
+    labels = connected_components(spanning_links(distinct.select("fingerprint"), max_distance))
+    return distinct.join(labels.withColumnRenamed("node", "fingerprint").hint("merge"), "fingerprint", "left")
+
+
 def _fingerprint(text: bytes, shingle_words: int) -> int:
     words = text.lower().split()
     runs = zip(*(itertools.islice(words, skip, None) for skip in range(min(shingle_words, len(words)))))
