@@ -43,7 +43,8 @@ class TokenModels:
 
     def log_likelihood_ratio(self, token: Column) -> Column:
         """Bits of evidence that ``token`` is random. Characters outside the alphabet count for nothing."""
-        table = F.expr(f"array({', '.join(map(literal, self.log_ratios))})")
+        # One text that Spark folds into a constant is planned far faster than thousands of literals.
+        table = F.split(F.lit(" ".join(map(repr, self.log_ratios))), " ").cast("array<double>")
         return F.aggregate(_steps(token), F.lit(0.0), lambda bits, step: bits + table[step])
 
 
@@ -82,8 +83,11 @@ def labelled_samples(
     word = r"(?<![\w+/-])[A-Za-z][a-z]{2,23}(?![\w+/-])"
     words = drawn.select(F.explode(F.regexp_extract_all(column(text_col), F.lit(word), 0)).alias("word")).distinct()
     prose = words.selectExpr("explode(array(lower(word), initcap(word), upper(word))) AS token", "false AS is_random")
+    common = F.split(F.lit(" ".join(IDENTIFIER_WORDS)), " ")
+    name = let(F.array(*[_one_of(common, no) for no in range(3)]), _made_name)
+    key = let(F.sha2(F.col("id").cast("string"), 256), _made_key)
     made = docs.sparkSession.range(n_made).select(
-        F.stack(F.lit(2), _made_name(), F.lit(False), _made_key(), F.lit(True)).alias("token", "is_random")
+        F.stack(F.lit(2), name, F.lit(False), key, F.lit(True)).alias("token", "is_random")
     )
     return prose.unionByName(made)
 
@@ -97,13 +101,13 @@ def _steps(token: Column) -> Column:
     )
 
 
-def _one_of(options: list[Column], draw_no: int) -> Column:
-    return F.array(*options)[F.pmod(F.xxhash64("id", F.lit(draw_no)), F.lit(len(options))).cast("int")]
+def _one_of(options: Column, draw_no: int) -> Column:
+    return options[F.pmod(F.xxhash64("id", F.lit(draw_no)), F.size(options)).cast("int")]
 
 
-def _made_name() -> Column:
+def _made_name(drawn: Column) -> Column:
     """Three common words in one of the usual styles, now and then with a number."""
-    words = [_one_of([F.lit(word) for word in IDENTIFIER_WORDS], no) for no in range(3)]
+    words = [drawn[no] for no in range(3)]
     styles = [
         F.concat(*words),
         F.concat(words[0], *map(F.initcap, words[1:])),
@@ -111,16 +115,15 @@ def _made_name() -> Column:
         F.upper(F.concat_ws("_", *words)),
         *[F.concat_ws(separator, *words) for separator in "_-/"],
     ]
-    number = F.pmod(F.xxhash64("id"), _one_of([F.lit(10**digits) for digits in (1, 2, 4, 8)], 3)).cast("string")
-    separator = _one_of([F.lit(separator) for separator in "_-/"], 4)
+    number = F.pmod(F.xxhash64("id"), _one_of(F.lit([10**digits for digits in (1, 2, 4, 8)]), 3)).cast("string")
+    separator = _one_of(F.lit(list("_-/")), 4)
     numbered = F.concat(words[0], separator, number, separator, F.reverse(number), separator, words[1])
-    return _one_of([*styles, numbered, F.concat(styles[1], number)], 5)
+    return _one_of(F.array(*styles, numbered, F.concat(styles[1], number)), 5)
 
 
-def _made_key() -> Column:
+def _made_key(hexadecimal: Column) -> Column:
     """A digest as hexadecimal, base64, or letters and digits of one case or both."""
-    hexadecimal = F.sha2(F.col("id").cast("string"), 256)
     base64 = F.base64(F.unhex(hexadecimal))
     alphanumeric = F.regexp_replace(base64, "[+/=]", "")
     alphabets = [hexadecimal, base64, F.translate(base64, "+/", "-_"), alphanumeric]
-    return _one_of([*alphabets, F.upper(hexadecimal), F.upper(alphanumeric), F.lower(alphanumeric)], 6)
+    return _one_of(F.array(*alphabets, F.upper(hexadecimal), F.upper(alphanumeric), F.lower(alphanumeric)), 6)
