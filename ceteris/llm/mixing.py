@@ -7,10 +7,13 @@ prefix of the stream. Sorting by deadline alone would not: heavy sources would r
 
 With whole-number quotas the schedule repeats after their sum. At most one such cycle is worked out
 (:mod:`ceteris.llm.pfair`) and joined with the blocks. Everything here is built from Spark's own functions.
+
+Any number of small sources can be given as a table. Those of equal weight are the members of one stream of the
+schedule, each with its own blocks, so only distinct weights are collected: under sqrt(2n) sizes for n rows.
 """
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -18,13 +21,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ceteris.expressions import Expression, as_column
-from ceteris.llm.columns import column, other_columns, total_in_hash_order
+from ceteris.frames import local_frame
+from ceteris.llm.columns import attach, column, other_columns, total_in_hash_order
 from ceteris.llm.pfair import MAX_CYCLE, edf_schedule
+from ceteris.operators.ordering import assign_ids
 from ceteris.workspace import checkpoint
 
 # A schedule of up to this many slots, under a megabyte, is broadcast.
 BROADCAST_SLOTS = 1 << 15
-# Sources with a smaller share of the rows are mixed as one, which bounds the number of weights.
+# Sources that get a smaller share of the rows have their weights in a table, which bounds the names collected.
 POOLED_BELOW = 1e-3
 _ADDED = ["weight", "epoch", "block", "place", "release", "deadline", "slot", "selected"]
 
@@ -33,36 +38,36 @@ _ADDED = ["weight", "epoch", "block", "place", "release", "deadline", "slot", "s
 class Mixture:
     """Relative target ``weights`` by source, and the length of the mixed stream in blocks, if it has one.
 
-    The key ``None`` stands for one pool of the null source and all sources that are not named.
+    The key ``None`` stands for one pool of the null source and all sources that are not named. It is mixed as one
+    source, unless the table ``pool`` shares out its weight: one row per ``source``, with a relative ``weight``.
+    Each of these is then mixed as a source of its own, and a source that is listed nowhere has no weight.
     """
 
     weights: Mapping[str | None, float]
     n_blocks: int | None = None
+    pool: DataFrame | None = None
 
     def quotas(self) -> dict[str | None, int]:
         """Slots per cycle, in exactly the ratios of the weights up to their fifteenth decimal."""
-        if any(not 0 <= weight < math.inf for weight in self.weights.values()):
-            raise ValueError("weights must be finite and not negative")
         names = sorted(self.weights, key=lambda name: (name is None, name))
-        exact = [Fraction(str(self.weights[name])) for name in names]
-        total = sum(exact) or 1
-        cycle = min(math.lcm(*((weight / total).denominator for weight in exact)), MAX_CYCLE)
-        return {name: math.floor(cycle * weight / total) for name, weight in zip(names, exact)}
+        return dict(zip(names, _quotas([_exact(self.weights[name]) for name in names], [1] * len(names))))
 
 
 def capped_mixture(docs: DataFrame, max_ratio: float = 2.0, source_col: str = "source") -> Mixture:
     """Targets for blocks of one row, under which no source outweighs ``max_ratio`` average sources.
 
     Other sources keep their natural weights, and the stream is just long enough to take all their rows.
+    Every source counts in the average and has its own target, however small; the null source is one of them.
     """
     sizes = checkpoint(docs.groupBy(column(source_col).cast("string").alias("source")).count())
-    n_rows = sizes.agg(F.sum("count")).first()[0]
+    n_rows, n_sources = sizes.agg(F.sum("count"), F.count("*")).first()
     if not n_rows:
         return Mixture({}, 0)
-    named = F.when(F.col("count") >= POOLED_BELOW * n_rows, F.col("source"))
-    pooled = sizes.groupBy(named).agg(F.sum("count")).collect()
-    wanted = {name: min(size, math.ceil(max_ratio * n_rows / len(pooled))) for name, size in pooled}
-    return Mixture(wanted, sum(wanted.values()))
+    cap = math.ceil(max_ratio * n_rows / n_sources)
+    targets = sizes.select("source", F.least("count", F.lit(cap)).alias("weight"))
+    named = F.when(F.col("weight") >= POOLED_BELOW * n_rows, F.col("source"))
+    wanted = dict(targets.groupBy(named).agg(F.sum("weight")).collect())
+    return Mixture(wanted, sum(wanted.values()), targets.where(named.isNull()) if None in wanted else None)
 
 
 def mix_sources(
@@ -82,7 +87,8 @@ def mix_sources(
     (rows, or tokens for instance); a row belongs to the block in which it starts. Added are the source's
     ``weight``, the row's ``epoch``, its ``block`` and ``place`` there, the block's ``release``, ``deadline`` and
     ``slot``, and whether it has a slot within the stream (``selected``). Equal deadlines go to the first
-    source by name. A source that runs out leaves its slots empty, unless ``repeat`` starts it again.
+    source by name; the pool's come last, by rising weight and then by name. A source that runs out leaves its
+    slots empty, unless ``repeat`` starts it again.
 
     No row is dropped: those beyond the stream's end or of a source without weight have a null slot. Repeated rows
     each count; rows with equal or null ids are neighbours. A null or negative size is 0, and the text is never
@@ -90,21 +96,20 @@ def mix_sources(
     """
     if repeat and mixture.n_blocks is None:
         raise ValueError("repeating sources needs a stream of a given length")
-    quotas = mixture.quotas()
-    quotas.setdefault(None, 0)
-    cycle = max(1, sum(quotas.values()))
-    names = F.array(*[F.lit(name) for name in quotas if name is not None]).cast("array<string>")
-    named_no = F.nullif(F.array_position(names, column(source_col).cast("string")), F.lit(0))
     rows = docs.select(
         F.struct("*").alias("row"),
-        (F.coalesce(named_no, F.lit(len(quotas))) - 1).cast("int").alias("stream"),
+        column(source_col).cast("string").alias("source"),
         F.greatest(as_column(size).cast("long"), F.lit(0)).alias("size"),
     )
+    rows, quotas, members = _with_streams(rows, mixture)
+    cycle = max(1, math.sumprod(quotas, members))
     draw = F.xxhash64(F.lit(seed), F.col("row")[id_col])
-    ranked = total_in_hash_order(rows, "size", "stream", draw, ranges_per_task=8)
+    numbered = rows.withColumn("source", F.expr(f"member * {len(quotas)} + stream"))
+    ranked = total_in_hash_order(numbered, "size", "source", draw, ranges_per_task=8)
     blocks = ranked.withColumns(
         {
-            "quota": F.nullif(F.lit(list(quotas.values())).cast("array<long>")[F.col("stream")], F.lit(0)),
+            "quota": F.nullif(_of_stream(quotas), F.lit(0)),
+            "members": _of_stream(members),
             "epoch": F.lit(0),
             "block": F.expr(f"total_before div {block_size}"),
             "place": F.expr(f"total_before % {block_size}"),
@@ -120,7 +125,7 @@ def mix_sources(
             "deadline": _quotient(f"(block + 1) * {cycle}BD + quota - 1", "quota"),
         }
     )
-    scheduled = _with_slots(blocks, list(quotas.values()), mixture.n_blocks).withColumn("selected", F.isnotnull("slot"))
+    scheduled = _with_slots(blocks, quotas, members, mixture.n_blocks).withColumn("selected", F.isnotnull("slot"))
     kept = [F.col("row")[name].alias(name) for name in other_columns(docs, _ADDED)]
     return scheduled.where("selected OR epoch = 0").select(*kept, *_ADDED)
 
@@ -143,20 +148,74 @@ def mixed_stream(
     return placed.orderBy("slot", "origin").select("row.*")
 
 
+def _exact(weight: float) -> Fraction:
+    if weight is None or not 0 <= weight < math.inf:
+        raise ValueError("weights must be finite and not negative")
+    return Fraction(str(weight))
+
+
+def _quotas(weights: Sequence[Fraction], members: Sequence[int]) -> list[int]:
+    """Slots per cycle for a source of each weight, where ``members`` says how many sources have that weight."""
+    total = math.sumprod(weights, members) or 1
+    cycle = min(math.lcm(*((weight / total).denominator for weight in weights)), MAX_CYCLE)
+    return [math.floor(cycle * weight / total) for weight in weights]
+
+
+def _with_streams(rows: DataFrame, mixture: Mixture) -> tuple[DataFrame, list[int], list[int]]:
+    """The rows with their source's ``stream`` and ``member`` number, and each stream's quota and count of members.
+
+    The streams are the named sources, then the distinct weights of the pool's table, and last all the rest.
+    """
+    names = sorted(name for name in mixture.weights if name is not None)
+    weights, members = [_exact(mixture.weights[name]) for name in names], [1] * len(names)
+    rest = _exact(mixture.weights.get(None, 0))
+    if mixture.pool is None:
+        rows = rows.withColumns({"stream": F.lit(None), "member": F.lit(None)})
+    else:
+        table, shares, counts = _pool_streams(mixture.pool, names)
+        rows = attach(rows, table, "source", "left")
+        weights, members, rest = weights + [rest * share for share in shares], members + counts, Fraction(0)
+    named_no = F.nullif(F.array_position(F.array(*map(F.lit, names)).cast("array<string>"), F.col("source")), F.lit(0))
+    numbers = {
+        "stream": F.coalesce(named_no - 1, "stream", F.lit(len(weights))).cast("int"),
+        "member": F.coalesce("member", F.lit(0)).cast("long"),
+    }
+    return rows.withColumns(numbers), _quotas([*weights, rest], [*members, 1]), [*members, 1]
+
+
+def _pool_streams(pool: DataFrame, names: list[str]) -> tuple[DataFrame, list[Fraction], list[int]]:
+    """The ``stream`` and ``member`` of each ``source`` not in ``names``; per stream, a member's share and the count."""
+    unnamed = pool.selectExpr("string(source) AS source", "weight").where(~F.col("source").isin(names).eqNullSafe(True))
+    numbered = assign_ids(unnamed, ["weight", "source"], "number")
+    streams = sorted(numbered.groupBy("weight").agg(F.min("number"), F.count("*")).collect(), key=lambda row: row[1])
+    weights, counts = [_exact(weight) for weight, *_ in streams], [count for *_, count in streams]
+    firsts = [{"weight": row[0], "first": row[1], "stream": no} for no, row in enumerate(streams, len(names))]
+    schema = f"weight {numbered.schema['weight'].dataType.simpleString()}, first long, stream int"
+    table = numbered.join(F.broadcast(local_frame(pool.sparkSession, firsts, schema)), "weight")
+    total = math.sumprod(weights, counts) or 1
+    shares = [weight / total for weight in weights]
+    return checkpoint(table.selectExpr("source", "stream", "number - first AS member")), shares, counts
+
+
+def _of_stream(numbers: Sequence[int]) -> Column:
+    return F.expr(f"array({', '.join(f'{number}L' for number in numbers)})[stream]")
+
+
 def _quotient(dividend: str, divisor: str) -> Column:
     """A decimal divided and rounded down, or null if that exceeds a long."""
     return F.expr(f"if({dividend} < {2**63}BD * {divisor}, ({dividend}) div {divisor}, NULL)")
 
 
-def _with_slots(blocks: DataFrame, quotas: list[int], n_blocks: int | None) -> DataFrame:
+def _with_slots(blocks: DataFrame, quotas: list[int], members: list[int], n_blocks: int | None) -> DataFrame:
     """Add each block's ``slot`` if it lies within ``n_blocks``, or without that, however far the blocks reach."""
-    cycle = max(1, sum(quotas))
+    cycle = max(1, math.sumprod(quotas, members))
     if n_blocks is None:
         n_blocks = blocks.agg(F.max("deadline")).first()[0] or 0
     n_slots = min(cycle, n_blocks)
-    turns = edf_schedule(blocks.sparkSession, quotas, n_slots)
+    turns = edf_schedule(blocks.sparkSession, quotas, n_slots, members=members)
     # Blocks beyond the end get keys of their own that match nothing, so they do not crowd one task.
-    asking = blocks.withColumn("turn", F.expr(f"if(release < {n_blocks}, block % quota, -1 - block)"))
+    turn = F.expr(f"if(release < {n_blocks}, block % quota * members + member, -1 - block)")
+    asking = blocks.withColumn("turn", turn)
     placed = asking.join(turns.hint("broadcast" if n_slots <= BROADCAST_SLOTS else "merge"), ["stream", "turn"], "left")
     slot = F.when(F.isnotnull("slot"), F.expr(f"block div quota * {cycle} + slot"))
     return placed.withColumn("slot", F.when(slot < n_blocks, slot))

@@ -11,8 +11,12 @@ That rule is sequential, but the state at any slot can be found without replayin
 * The blocks that wait are the least urgent open ones that can all be seated.
 
 So the slots are cut into segments that are replayed independently, and the result is that of one long replay.
+
+A stream may have several *members*, each with the stream's quota. They share all release times and deadlines and take
+turns in order, so a count describes them all: the schedule is that of as many separate streams, at the cost of one.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -29,16 +33,22 @@ _SEGMENTS_PER_TASK = 4
 
 
 def edf_schedule(
-    spark: SparkSession, quotas: Sequence[int], n_slots: int, segment_slots: int = SEGMENT_SLOTS
+    spark: SparkSession,
+    quotas: Sequence[int],
+    n_slots: int,
+    segment_slots: int = SEGMENT_SLOTS,
+    members: Sequence[int] | None = None,
 ) -> DataFrame:
     """For each ``slot`` below ``n_slots``: the ``stream`` served, as a position in ``quotas``, and its ``turn``.
 
     All three count from 0. Equal deadlines go to the first stream, and a stream without quota is never served.
+    In a stream of m ``members``, one by default, turn t is block t div m of member t % m.
     """
     if not (n_slots and any(quotas)):
         return spark.range(0).selectExpr("id AS slot", "int(id) AS stream", "id AS turn")
-    segments = _Segments(quotas, sum(quotas), min(segment_slots, n_slots))
-    first = spark.range(1, numPartitions=1).selectExpr("id AS segment", "array_repeat(0, 0) AS waiting")
+    members = members or [1] * len(quotas)
+    segments = _Segments(quotas, members, math.sumprod(quotas, members), min(segment_slots, n_slots))
+    first = spark.range(1, numPartitions=1).selectExpr("id AS segment", "cast(map() AS map<int, long>) AS waiting")
     n_later = (n_slots - 1) // segments.length
     n_tasks = min(1 + n_later // _SEGMENTS_PER_TASK, shuffle_partitions(first))
     later = segments.following(spark.range(n_later, numPartitions=n_tasks).toDF("segment"))
@@ -50,25 +60,27 @@ class _Segments:
     """Stretches of ``length`` slots. In each slot a stream earns its quota, and a block costs ``cycle``."""
 
     quotas: Sequence[int]
+    members: Sequence[int]
     cycle: int
     length: int
 
     def following(self, segments: DataFrame) -> DataFrame:
-        """The ``segment`` after each given one, and the streams whose open block is ``waiting`` when it starts."""
+        """The ``segment`` after each given one, and by stream how many open blocks are ``waiting`` when it starts."""
         since_release = Window.partitionBy("stream", "turn").orderBy("segment")
-        blocks = self._open_at_end(segments).withColumn("room", F.min("room").over(since_release))
-        least_urgent_first = F.sort_array(F.collect_list(F.struct("deadline", "stream", "room")), asc=False)
-        seats = F.aggregate(least_urgent_first, F.array_repeat(F.lit(-1), len(self.quotas)), _take_seat)
-        return blocks.groupBy((F.col("segment") + 1).alias("segment")).agg(seats.alias("waiting"))
+        blocks = self._open_at_end(segments).withColumn("room", F.ifnull(F.min("room").over(since_release), F.lit(0)))
+        least_urgent_first = F.sort_array(F.collect_list(F.struct("deadline", "stream", "members", "room")), asc=False)
+        waiting = let(least_urgent_first, _seated)
+        return blocks.groupBy((F.col("segment") + 1).alias("segment")).agg(waiting.alias("waiting"))
 
     def replayed(self, starts: DataFrame) -> DataFrame:
         """Fill the slots of each segment one by one. Slots, turns and deadlines count from the segment's start."""
 
         def next_block(turn: Column, stream: Column, slot: Column) -> Column:
             share = F.col("shares")[stream]
-            unearned = turn * self.cycle - share["credit"]
+            unearned = F.call_function("div", turn, share["members"]) * self.cycle - share["credit"]
             deadline = F.call_function("div", unearned + self.cycle + share["quota"] - 1, share["quota"])
-            block = F.struct(deadline.alias("deadline"), stream.alias("stream"), (share["due"] + turn).alias("turn"))
+            earlier = share["due"] * share["members"]
+            block = F.struct(deadline.alias("deadline"), stream.alias("stream"), (earlier + turn).alias("turn"))
             return F.when(unearned < (slot + 1) * share["quota"], block)
 
         def serve(state: Column, block: Column) -> Column:
@@ -79,7 +91,7 @@ class _Segments:
             most_urgent = F.array_min(F.transform(state["turns"], lambda turn, stream: next_block(turn, stream, slot)))
             return let(most_urgent, lambda block: serve(state, block))
 
-        served_early = "(share, stream) -> bigint(share.credit > 0 AND NOT array_contains(waiting, stream))"
+        served_early = "(share, stream) -> if(share.credit > 0, share.members - waiting[stream], 0L)"
         start = F.struct(
             F.expr(f"transform(shares, {served_early})").alias("turns"),
             F.array().cast("array<struct<deadline: long, stream: int, turn: long>>").alias("served"),
@@ -89,16 +101,18 @@ class _Segments:
         return slots.selectExpr(f"segment * {self.length} + at AS slot", "block.stream", "block.turn")
 
     def _with_shares(self, segments: DataFrame) -> DataFrame:
-        """Add ``shares``: each stream's ``quota``, its blocks ``due`` before the segment, and the ``credit`` left."""
+        """Add ``shares``: each stream's ``quota`` and ``members``, and a member's blocks ``due`` and ``credit``."""
         earned = f"cast(segment * {self.length} AS decimal(19)) * quota"
-        share = f"(quota AS quota, {earned} div {self.cycle}L AS due, bigint({earned} % {self.cycle}L) AS credit)"
-        quotas = ", ".join(f"{quota}L" for quota in self.quotas)
-        return segments.withColumn("shares", F.expr(f"transform(array({quotas}), quota -> {share})"))
+        before = f"{earned} div {self.cycle}L AS due, bigint({earned} % {self.cycle}L) AS credit"
+        share = f"(quota, members) -> (quota AS quota, members AS members, {before})"
+        quotas, members = (", ".join(f"{n}L" for n in numbers) for numbers in (self.quotas, self.members))
+        return segments.withColumn("shares", F.expr(f"zip_with(array({quotas}), array({members}), {share})"))
 
     def _open_at_end(self, segments: DataFrame) -> DataFrame:
         """Each stream's first block not due by the segment's end, with its ``room`` there if it is released."""
         released = f"share.due + (share.credit + share.quota * filled + {self.cycle - 1}L) div {self.cycle}L"
-        backlog = f"aggregate(shares, -(segment * {self.length} + filled), (n, share) -> n + {released})"
+        add_released = f"(n, share) -> n + share.members * ({released})"
+        backlog = f"aggregate(shares, -(segment * {self.length} + filled), {add_released})"
         backlogs = F.expr(f"transform(sequence(1, {self.length}), filled -> {backlog})")
         streams = self._with_shares(segments).withColumn("backlogs", backlogs)
         streams = streams.selectExpr("segment", "backlogs", "posexplode(shares) AS (stream, share)")
@@ -108,17 +122,26 @@ class _Segments:
         return streams.where("share.quota > 0").selectExpr(
             "segment",
             "stream",
+            "share.members",
             f"share.due + {gained} AS turn",
             f"({unearned} + {self.cycle}L + share.quota - 1) div share.quota AS deadline",
             f"array_min(slice(backlogs, {release} + 1, {self.length})) AS room",
         )
 
 
-def _take_seat(seats: Column, block: Column) -> Column:
-    """Put the block's stream in the last free seat within its room, if there is one. A free seat holds -1."""
-    last_free = F.array_max(F.transform(seats, lambda holder, no: F.when((holder < 0) & (no < block["room"]), no)))
+def _seated(blocks: Column) -> Column:
+    """By stream, how many of its open blocks get a seat within their room, if the streams choose in the given order."""
+
+    def take_seats(state: Column, block: Column) -> Column:
+        # Rooms are nested, so a seat in one is also taken from every room at least as large.
+        within = F.transform(blocks, lambda other: other["room"] >= block["room"])
+        available = F.array_min(F.zip_with(state["free"], within, lambda free, counts: F.when(counts, free)))
+
+        def taken(n: Column) -> Column:
+            left = F.zip_with(state["free"], within, lambda free, counts: free - n * counts.cast("long"))
+            return F.struct(left.alias("free"), F.concat(state["seated"], F.array(n)).alias("seated"))
 
-    def taken(seat: Column) -> Column:
-        return F.transform(seats, lambda holder, no: F.when(no == seat, block["stream"]).otherwise(holder))
+        return let(F.least(block["members"], available), taken)
 
-    return let(last_free, taken)
+    start = F.struct(blocks["room"].alias("free"), F.array().cast("array<long>").alias("seated"))
+    return F.map_from_arrays(blocks["stream"], F.aggregate(blocks, start, take_seats)["seated"])

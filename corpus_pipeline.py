@@ -52,8 +52,9 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Interleave the sources, in stream order. A source that outweighs two average ones is cut to that weight.
 
-    Null and very small sources are mixed as one, and equal deadlines go to the first source by name. Every row
-    counts, whatever its text and even with a null id. The repeats of a row stay or go with it.
+    Every source has its own weight, however small, and so has the null source. Equal deadlines go to the first source
+    by name, with null and very small ones last. Every row counts, whatever its text and even with a null id. The
+    repeats of a row stay or go with it.
     """
     return mixed_stream(docs, capped_mixture(docs))
 

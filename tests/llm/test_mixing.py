@@ -50,13 +50,41 @@ def test_a_hot_source_is_capped_and_no_other_loses_a_row(table):
     mixture = capped_mixture(docs)
     taken = dict(mix_sources(docs, mixture).where("selected").groupBy("source").count().collect())
     assert set(mixture.weights) == {"hot", None, *(f"s{no}" for no in range(9))}
-    assert taken.pop("hot") == math.ceil(2 * docs.count() / 11)
+    assert taken.pop("hot") == math.ceil(2 * docs.count() / 12)
     assert taken == dict(docs.where("NOT source <=> 'hot'").groupBy("source").count().collect())
-    selected = mix_sources(docs, mixture).where("selected").fillna("rare")
+    selected = mix_sources(docs, mixture).where("selected").fillna("null")
     stream = rows_of(selected, "slot", "source", "weight")
     assert largest_deviation(stream) < 1 and [slot for slot, *_ in stream] == list(range(mixture.n_blocks))
 
 
+def test_a_long_tail_of_small_sources_keeps_every_row_and_its_own_deadlines(table, either_join):
+    sizes = {"hot": 2500, "warm": 1500, None: 40, **{f"s{no}": 1 + no % 9 for no in range(1200)}}
+    cap = math.ceil(2 * sum(sizes.values()) / len(sizes))
+    wanted = {source: min(size, cap) for source, size in sizes.items()}
+    docs, n_slots = sourced(table, sizes).selectExpr("*", "'text' AS text"), sum(wanted.values())
+    mixture = capped_mixture(docs)
+    rows = mix_sources(docs, mixture, repeat=True).collect()
+    stream = sorted((row for row in rows if row.selected), key=lambda row: row.slot)
+    assert len(rows) == sum(sizes.values()) and [row.slot for row in stream] == list(range(n_slots))
+    served = Counter()
+    for row in stream:
+        share, block = Fraction(wanted[row.source], n_slots), served[row.source]
+        assert (row.block, row.weight) == (block, pytest.approx(float(share)))
+        assert math.floor(block / share) == row.release <= row.slot < row.deadline == math.ceil((block + 1) / share)
+        served[row.source] += 1
+    assert served == wanted
+    assert [row.source for row in mixed_stream(docs, mixture).collect()] == [row.source for row in stream]
+
+
+def test_a_pool_with_a_table_is_mixed_as_if_its_sources_were_named(table):
+    docs = sourced(table, dict.fromkeys(["a", "b", "c", "d", "muted", "unlisted"], 20))
+    pool = table("source string, weight double", [("b", 0.1), ("c", 0.1), ("d", 0.4), ("muted", 0.0), ("a", 9.0)])
+    listed = mix_sources(docs, Mixture({"a": 5, None: 6}, 100, pool), repeat=True)
+    named = mix_sources(docs, Mixture({"a": 5, "b": 1, "c": 1, "d": 4, "muted": 0}, 100), repeat=True)
+    assert rows_of(listed) == rows_of(named)
+    assert not any(word in physical_plan(listed) for word in ("Python", "Arrow", "Pandas"))
+
+
 def test_blocks_by_size_do_not_depend_on_partitioning(spark):
     docs = spark.range(500).selectExpr("id AS doc_id", "string(id % 2) AS source", "nullif(id % 7, 0) AS tokens")
 

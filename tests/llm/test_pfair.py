@@ -41,6 +41,21 @@ def test_segments_give_the_order_of_one_long_replay(spark, quotas, n_slots, segm
     assert not any(word in physical_plan(schedule) for word in ("Python", "Arrow", "Pandas"))
 
 
+@pytest.mark.parametrize(
+    "quotas, members, segment_slots",
+    [
+        ([3, 0, 2, 1], [2, 4, 1, 5], 1),
+        ([900, 7, 2, 1], [1, 30, 400, 1100], 64),
+        (uneven_quotas(12, 3), [1, 9, 2, 30] * 3, 7),
+    ],
+)
+def test_members_are_served_like_separate_streams(spark, quotas, members, segment_slots):
+    separate = [(stream, member) for stream, n in enumerate(members) for member in range(n)]
+    served = [(slot, *separate[no], block) for slot, no, block in replayed([quotas[s] for s, _ in separate], 4000)]
+    expected = [(slot, stream, block * members[stream] + member) for slot, stream, member, block in served]
+    assert rows_of(edf_schedule(spark, quotas, 4000, segment_slots, members)) == expected
+
+
 @pytest.mark.parametrize("quotas, n_slots", [([], 5), ([0, 0], 5), ([1, 2], 0)])
 def test_nothing_to_schedule(spark, quotas, n_slots):
     assert edf_schedule(spark, quotas, n_slots).isEmpty()
