@@ -2,29 +2,29 @@
 
 Blocks send their predictions to ranges of about equally many rows, each range is matched in one task,
 and the fills return to their blocks. A sample places the ranges; it balances the work and has no say in
-which donors are closest. A table of a single block needs no exchange, so each of its chains is one task.
+which donors are closest. Equal predictions can span ranges, so a second hop draws among all donors that tie.
 """
 
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import reduce
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ceteris.models.mean_matching import Block, Equation, Ranges, Step, match
 from ceteris.models.rows import add, merge_partials, per_label
 from ceteris.workspace import checkpoint
 
 BLOCKS = "block_no long, block binary"
+PARCELS = "imputation_no long, range_no long, sender long, parcel binary"
 MAX_RANGES = 4096
 SAMPLE_PER_RANGE = 40
 
-_TIES, _SAMPLE, _MATCH = range(3)
+_TIES, _SAMPLE, _MATCH, _DRAW = range(4)
 
 
 def read_blocks(batches: Iterable[pa.RecordBatch | pa.Table]) -> Iterator[Block]:
@@ -46,23 +46,8 @@ class Matching:
     means: np.ndarray
 
     def run(self, blocks: DataFrame, steps: Sequence[Step]) -> DataFrame:
-        if self.n_blocks == 1:
-            return checkpoint(self._chains(blocks, steps))
         return reduce(lambda state, step: checkpoint(self._exchanged(state, step)), steps, checkpoint(blocks))
 
-    def _chains(self, blocks: DataFrame, steps: Sequence[Step]) -> DataFrame:
-        def chain(row: pa.Table) -> pa.Table:
-            no, (block,) = row["imputation_no"][0].as_py(), read_blocks([row])
-            for step in steps:
-                equation = step.equation(no, block.cross_products(no, step.variable, self.means))
-                picked = match(*block.predictions(no, step.variable, equation), self.donors, step.random(no, _MATCH))
-                block.fills_of(no, step.variable)[:] = block.given(step.variable)[picked]
-            return block_row(replace(block, fills={no: block.fills[no]}))
-
-        copies = blocks.withColumn("imputation_no", F.explode(F.sequence(F.lit(1), F.lit(self.imputations))))
-        tasks = min(self.imputations, blocks.sparkSession.sparkContext.defaultParallelism)
-        return copies.repartitionById(tasks, "imputation_no").groupBy("imputation_no").applyInArrow(chain, BLOCKS)
-
     def _exchanged(self, blocks: DataFrame, step: Step) -> DataFrame:
         """The blocks after one step of all imputations."""
         sums = _gathered(blocks, lambda block, no: block.cross_products(no, step.variable, self.means), add)
@@ -73,8 +58,11 @@ class Matching:
             for block in read_blocks(batches):
                 yield from (_parcels(block, no, step, equations[no], ranges[no]) for no in block.fills)
 
+        def pick(parcels: pa.Table) -> pa.Table:
+            return _picks(parcels, step, self.donors, ranges)
+
         def answer(parcels: pa.Table) -> pa.Table:
-            return _replies(parcels, step, self.donors)
+            return _replies(parcels, step)
 
         def receive(stored: pa.Table, replies: pa.Table) -> pa.Table:
             (block,) = read_blocks([stored])
@@ -83,8 +71,9 @@ class Matching:
                 fills[no][recipients] = values
             return block_row(block)
 
-        parcels = blocks.mapInArrow(send, "imputation_no long, range_no long, sender long, parcel binary")
-        replies = parcels.groupBy("imputation_no", "range_no").applyInArrow(answer, "sender long, reply binary")
+        parcels = blocks.mapInArrow(send, PARCELS)
+        picks = parcels.groupBy("imputation_no", "range_no").applyInArrow(pick, f"{PARCELS}, origin long")
+        replies = picks.groupBy("imputation_no", "range_no").applyInArrow(answer, "sender long, reply binary")
         return blocks.groupBy("block_no").cogroup(replies.groupBy("sender")).applyInArrow(receive, BLOCKS)
 
     def _ranges(self, blocks: DataFrame, step: Step, equations: dict[int, Equation]) -> dict[int, Ranges]:
@@ -124,12 +113,35 @@ def _parcels(block: Block, no: int, step: Step, equation: Equation, ranges: Rang
     return pa.record_batch([*map(np.copy, labels), parcels], ["imputation_no", "range_no", "sender", "parcel"])
 
 
-def _replies(parcels: pa.Table, step: Step, donors: int) -> pa.Table:
+def _picks(parcels: pa.Table, step: Step, donors: int, ranges: dict[int, Ranges]) -> pa.Table:
+    """Turn each wish into one of its closest offers, addressed to a random place among its equals. Offers stay."""
     parcels = parcels.sort_by("sender")
     no, range_no = parcels["imputation_no"][0].as_py(), parcels["range_no"][0].as_py()
+    columns = list(zip(*map(pickle.loads, parcels["parcel"].to_pylist())))
+    offers, given, wishes, recipients = map(np.concatenate, columns)
+    senders = np.repeat(parcels["sender"].to_numpy(), [len(own) for own in columns[-1]])
+    random = step.random(no, _MATCH, range_no)
+    picked = offers[match(offers, wishes, donors, random)]
+    targets = np.searchsorted(ranges[no].cuts, picked + 1j * random.random(len(picked)), "right")
+    order = np.lexsort((senders, targets))
+    groups = np.split(order, 1 + np.flatnonzero(np.diff(targets[order]) | np.diff(senders[order])))
+    sent = [(range_no, parcels["sender"][0].as_py(), (offers, given, picked[:0], recipients[:0]))]
+    for own in filter(len, groups):
+        sent.append((int(targets[own[0]]), int(senders[own[0]]), (offers[:0], given[:0], picked[own], recipients[own])))
+    return pa.Table.from_pylist(
+        [
+            {"imputation_no": no, "range_no": to, "sender": sender, "parcel": pickle.dumps(parcel), "origin": range_no}
+            for to, sender, parcel in sent
+        ]
+    )
+
+
+def _replies(parcels: pa.Table, step: Step) -> pa.Table:
+    parcels = parcels.sort_by([("sender", "ascending"), ("origin", "ascending")])
+    no, range_no = parcels["imputation_no"][0].as_py(), parcels["range_no"][0].as_py()
     *parts, recipients = zip(*map(pickle.loads, parcels["parcel"].to_pylist()))
     offers, given, wishes = map(np.concatenate, parts)
-    fills = given[match(offers, wishes, donors, step.random(no, _MATCH, range_no))]
+    fills = given[match(offers, wishes, 1, step.random(no, _DRAW, range_no))]
     shares = np.split(fills, np.cumsum([len(own) for own in recipients])[:-1])
     replies = [pickle.dumps((no, own, share)) for own, share in zip(recipients, shares)]
     return pa.table({"sender": parcels["sender"], "reply": replies})

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ceteris.models import distributions
 from ceteris.models.choice import multinomial_logit, ordered_choice
+from ceteris.models.donor_exchange import read_blocks
 from ceteris.models.dynamic import dynamic_logit
 from ceteris.models.estimates import NoFit, attempt
 from ceteris.models.glm import glm
@@ -183,6 +184,14 @@ def test_every_fill_comes_from_the_five_closest_donors_of_the_whole_table(spark,
     assert fills.filled_value[x[fills.id] == 0.25].nunique() > 1200
 
 
+def test_a_small_table_is_imputed_in_several_blocks_that_hold_each_row_once(df):
+    holes = df.selectExpr("id", "a", "if(id % 3 = 0, NULL, y) AS y")
+    blocks = list(read_blocks([impute_chained(holes, "id", ["a", "y"], 2, 0).blocks.toArrow()]))
+    sizes = [len(block.keys) for block in blocks]
+    assert sum(sizes) == 4000 and max(sizes) < 2000
+    assert all(list(block.fills) == [1, 2] for block in blocks)
+
+
 def test_tied_predictions_are_spread_over_many_ranges():
     random = np.random.default_rng(15)
     offers, wishes = 1 + 1j * random.random(60_000), 2 + 1j * random.random(40_000)
