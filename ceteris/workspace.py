@@ -26,8 +26,21 @@ def new_run_folder(spark: SparkSession) -> str:
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared folder and cut its lineage."""
-    context = df.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(df.sparkSession))
-    return df.checkpoint()
+    """Compute ``df`` once into the shared folder and cut its lineage, the estimate of its size included.
+
+    Spark's own checkpoint hands that estimate on. Every join multiplies it, so a loop would square it again and
+    again until planning takes all the time. Without one, joins are chosen by the sizes measured as they run.
+    """
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(shared_folder(spark))
+    frozen = df.checkpoint()._jdf
+    rows = frozen.queryExecution().logical().rdd()
+    return DataFrame(spark._jsparkSession.internalCreateDataFrame(rows, frozen.schema(), False), spark)
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Like :func:`checkpoint` for a bulky table: it is compressed, and a reader fetches only its own columns."""
+    path = new_run_folder(df.sparkSession)
+    df.write.parquet(path, compression="zstd")
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -2,7 +2,8 @@ from types import SimpleNamespace
 
 import pytest
 
-from ceteris.workspace import new_run_folder, shared_folder
+from ceteris.workspace import checkpoint, new_run_folder, shared_folder, stored
+from tests.support.tables import rows_of
 
 
 class Context:
@@ -38,3 +39,18 @@ def test_a_single_machine_makes_one_folder_of_its_own(tmp_path, monkeypatch):
     monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
     laptop = session("local[2]", {})
     assert shared_folder(laptop) == shared_folder(laptop) == str(next(tmp_path.iterdir()))
+
+
+def test_a_hundred_self_joins_leave_the_size_estimate_bounded(spark):
+    state = spark.range(3, numPartitions=1).selectExpr("id", "0 AS steps")
+    for _ in range(100):
+        joined = state.join(state.select("id").hint("broadcast"), "id")
+        state = checkpoint(joined.selectExpr("id", "steps + 1 AS steps"))
+        assert state._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 2**64
+    assert rows_of(state) == [(0, 100), (1, 100), (2, 100)]
+
+
+def test_a_stored_table_is_read_from_the_shared_folder(spark):
+    table = stored(spark.range(5))
+    assert table.count() == 5
+    assert all(shared_folder(spark).removeprefix("file:") in path for path in table.inputFiles())
