@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from ceteris.models import distributions
 from ceteris.models.choice import multinomial_logit, ordered_choice
-from ceteris.models.donor_exchange import read_blocks
 from ceteris.models.dynamic import dynamic_logit
 from ceteris.models.estimates import NoFit, attempt
 from ceteris.models.glm import glm
@@ -28,8 +27,9 @@ from ceteris.models.rows import DIRECT_PARTIALS
 from ceteris.models.selection import heckman
 from ceteris.models.tables import P_STARS, labelled_records, side_by_side
 from ceteris.operators.panel import Panel
+from ceteris.workspace import checkpoint
 from tests.support import textbook
-from tests.support.tables import rows_of
+from tests.support.tables import physical_plan, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -184,20 +184,41 @@ def test_every_fill_comes_from_the_five_closest_donors_of_the_whole_table(spark,
     assert fills.filled_value[x[fills.id] == 0.25].nunique() > 1200
 
 
-def test_a_small_table_is_imputed_in_several_blocks_that_hold_each_row_once(df):
+def test_complete_rows_are_stored_once_and_the_others_once_per_copy_in_several_blocks(df):
     holes = df.selectExpr("id", "a", "if(id % 3 = 0, NULL, y) AS y")
-    blocks = list(read_blocks([impute_chained(holes, "id", ["a", "y"], 2, 0).blocks.toArrow()]))
-    sizes = [len(block.keys) for block in blocks]
-    assert sum(sizes) == 4000 and max(sizes) < 2000
-    assert all(list(block.fills) == [1, 2] for block in blocks)
+    copies = impute_chained(holes, "id", ["a", "y"], 2, 0)
+    blocks = copies.blocks.selectExpr("copy", "size(rows) AS n")
+    sizes = blocks.groupBy("copy").agg(F.sum("n"), F.expr("max(n) < sum(n) / 2"))
+    assert rows_of(sizes) == [(0, 2666, True), (1, 1334, True), (2, 1334, True)]
+    observed = rows_of(holes.dropna())
+    for no in (1, 2):
+        completed = copies.completed().where(f"imputation_no = {no}").drop("imputation_no").dropna()
+        assert completed.count() == 4000 and rows_of(completed.where("id % 3 > 0")) == observed
 
 
 def test_tied_predictions_are_spread_over_many_ranges():
     random = np.random.default_rng(15)
     offers, wishes = 1 + 1j * random.random(60_000), 2 + 1j * random.random(40_000)
-    members = Ranges.of_sample(offers[::25], wishes[::25], 40, 5).members(offers, wishes)
-    assert sum(len(asking) for _, asking in members) == 40_000
-    assert all(5 <= len(offered) and len(offered) + len(asking) < 2000 for offered, asking in members)
+    sample = np.append(offers, wishes)[::25]
+    ranges = Ranges.of_sample(sample, sample.real == 1, 100, 5)
+    offered, asking = np.diff(ranges.reach(offers)[1]), np.diff(ranges.homes(wishes)[1])
+    assert asking.sum() == 40_000
+    assert (offered >= 5).all() and (offered + asking < 2000).all()
+
+
+def test_an_imputation_step_has_one_shuffle_of_typed_columns(df, monkeypatch):
+    steps = []
+    monkeypatch.setattr("ceteris.models.imputation.checkpoint", lambda state: steps.append(state) or checkpoint(state))
+    impute_chained(df.selectExpr("id", "a", "if(id % 3 = 0, NULL, y) AS y"), "id", ["a", "y"], 2, 1)
+    assert len(steps) == 3 and "binary" not in steps[-1].schema.simpleString()
+    assert physical_plan(steps[-1].select("*")).count(") Exchange") == 1
+
+
+def test_imputation_without_gaps_or_without_complete_rows(df):
+    assert impute_chained(df, "id", ["a", "y"], 3).filled_cells().count() == 0
+    halves = df.selectExpr("id", "if(id % 2 = 0, NULL, a) AS a", "if(id % 2 = 1, double('nan'), y) AS y")
+    fills = impute_chained(halves, "id", ["a", "y"], 2, 0, block_rows=500).filled_cells().dropna()
+    assert rows_of(fills.groupBy("variable").count()) == [("a", 4000), ("y", 4000)]
 
 
 def test_imputation_repeats_under_any_partitioning_and_finds_rare_donors(df):
@@ -220,7 +241,7 @@ def test_imputation_is_the_same_when_every_block_is_computed_again(df, monkeypat
         return rows_of(impute_chained(holes, "id", ["a", "y"], 2, 0, block_rows=1000).filled_cells())
 
     with_cache = fills()
-    monkeypatch.setattr("ceteris.models.donor_exchange.checkpoint", lambda blocks: blocks)
+    monkeypatch.setattr("ceteris.models.imputation.checkpoint", lambda blocks: blocks)
     assert fills() == with_cache
 
 
