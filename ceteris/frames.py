@@ -5,7 +5,9 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any, TypeVar
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -50,6 +52,28 @@ def in_fixed_order(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.repartition(partitions, *keys).sortWithinPartitions(*keys)
 
 
+def run_starts(keys: pa.Array) -> np.ndarray:
+    """The positions at which a new run of equal, non-null keys begins."""
+    changes = pc.not_equal(keys[1:], keys[:-1]).to_numpy(zero_copy_only=False)
+    return np.flatnonzero(np.append(len(keys) > 0, changes))
+
+
+def whole_runs(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """The rows of a partition that is sorted by ``key``, in batches that part no run of one key.
+
+    This serves many small groups at once, where a grouped function would pay for a batch per group.
+    """
+    held = []
+    for batch in filter(len, batches):
+        last = run_starts(batch[key])[-1]
+        if last or (held and held[-1][key][0] != batch[key][0]):
+            yield pa.concat_batches([*held, batch[:last]])
+            held = []
+        held.append(batch[last:])
+    if held:
+        yield pa.concat_batches(held)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` in executor storage for the length of a ``with`` block."""

@@ -1,36 +1,35 @@
 """For every owner, the k other owners with the most similar set of items, exactly.
 
-Listing the pairs of an item's owners is quadratic in its popularity. Two things avoid it:
+Listing the pairs of an item's owners is quadratic in its popularity. So the search starts with the rare items, and
+each owner's k-th best similarity so far is a floor for what follows (Xiao et al., 2009):
 
-* Popular items are carried as bits of a mask, so their share of an overlap needs no join, and their owners
-  meet only the few candidates that :mod:`ceteris.neighbours.popular` shows to be enough.
-* Overlaps in the other items are counted inside tasks of bounded work, which hand on k rows per owner.
-  An owner who alone exceeds that bound is counted by an ordinary aggregation instead.
+* **Prefix filter.** A partner must share one of an owner's first few items; the higher the floor, the fewer.
+* **Size filter.** A partner can be neither much smaller nor much larger.
+* **Division.** The owners who remain at a popular item meet in groups of two common items, then three and so on,
+  for as long as that lessens the work (:mod:`ceteris.neighbours.item_groups`).
+
+No item or owner is left out, and any number of items may be popular.
 """
 
-import math
+import logging
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ceteris.frames import local_frame
-from ceteris.neighbours.cells import kth_smallest, places
-from ceteris.neighbours.popular import popular_groups
+from ceteris.frames import local_frame, shuffle_partitions
+from ceteris.neighbours import item_groups as groups
 from ceteris.operators.joins import lookup
-from ceteris.operators.relational import top_k
+from ceteris.operators.relational import bind_rows, top_k
 from ceteris.workspace import checkpoint
 
-MASK_BITS = 2048
-# An item is popular from this many owners on. An owner's work is the number of offers through all its items.
-POPULAR_OWNERS = 200
-TASK_WORK = 2_000_000
-SHARE_OFFERS = 1_000
+log = logging.getLogger(__name__)
 
-_OFFER = ["other", "other_size", "other_mask"]
+# A group with more members is filtered, and perhaps divided, before its members are compared.
+CROWD = 128
+# The items of an owner who has more are never put in a list; joins count that owner's overlaps.
+LARGE_OWNER = 500
+# Groups that cannot be divided first compare those who might be this similar, as near copies raise floors the most.
+NEAR_COPIES = 0.8
 
 
 def similar_owners(owns: DataFrame, k: int) -> DataFrame:
@@ -38,110 +37,96 @@ def similar_owners(owns: DataFrame, k: int) -> DataFrame:
 
     ``owns`` holds distinct bigint pairs of ``owner`` and ``item``, and is read several times.
     """
-    asks, offers = asks_and_offers(owns, k)
-    demand = checkpoint(offers.groupBy("item").agg(F.count("*").alias("work")))
-    visits = lookup(asks.select("owner", "item"), demand, ["item"])
-    work = checkpoint(visits.groupBy("owner").agg(F.sum("work").alias("work")))
-    is_large = f"work > {TASK_WORK // 2}"
-    total, any_large = work.selectExpr(f"sum(if({is_large}, 0, work))", f"bool_or({is_large})").first()
-    if not any_large:
-        return _count_in_tasks(asks, offers, k, total or 0)
-    large_owners, large_items = work.where(is_large).select("owner"), demand.where(is_large).select("item")
-    ordinary = _count_in_tasks(
-        lookup(asks, large_owners, ["owner"], "left_anti"), lookup(offers, large_items, ["item"], "left_anti"), k, total
-    )
-    return ordinary.unionByName(_count_by_aggregation(lookup(asks, large_owners, ["owner"], "left_semi"), offers, k))
-
-
-def asks_and_offers(owns: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
-    """Two tables whose join on ``item`` holds every owner's k nearest. Its size is the work of the search.
-
-    An ``item`` is a rare one, whose meetings are ``counted`` as overlap, or a group of owners of popular ones.
-    """
-    popularity = owns.groupBy("item").count().where(F.col("count") >= POPULAR_OWNERS)
-    popular = popularity.orderBy(F.desc("count"), "item").limit(MASK_BITS).collect()
-    ranks = [{"item": row.item, "rank": rank} for rank, row in enumerate(popular)]
-    ranked = owns.join(F.broadcast(local_frame(owns.sparkSession, ranks, "item bigint, rank short")), "item", "left")
-    n_words = math.ceil(len(ranks) / 64)
-    words = [f"bit_or(if(rank div 64 = {no}, shiftleft(1L, rank % 64), 0L))" for no in range(n_words)]
-    profiles = ranked.groupBy("owner").agg(
-        F.expr("count(*) AS size"),
-        F.expr(f"cast(array({', '.join(words)}) AS array<bigint>) AS mask"),
-        F.expr("sort_array(collect_list(rank), false) AS popular" if ranks else "NULL AS popular"),
-    )
-    profiles = checkpoint(profiles)
-
-    def described(pairs: DataFrame, counted: bool) -> DataFrame:
-        return checkpoint(lookup(pairs, profiles.drop("popular"), ["owner"])).withColumn("counted", F.lit(counted))
-
-    asks = offers = described(ranked.where("rank IS NULL").drop("rank"), True)
-    if ranks:
-        asks, offers = [asks.unionByName(described(side, False)) for side in popular_groups(profiles, k)]
-    return asks, offers.select("item", "owner", "size", "mask").toDF("item", *_OFFER)
-
-
-def _count_by_aggregation(asks: DataFrame, offers: DataFrame, k: int) -> DataFrame:
-    """Each ask meets the offers of its item in bounded shares, so that a crowded item is not one task's work."""
-    shares = checkpoint(offers.groupBy("item").agg(F.expr(f"int(ceil(count(*) / {SHARE_OFFERS})) AS n_shares")))
-    asks = lookup(asks, shares, ["item"]).withColumn("share", F.expr("explode(sequence(0, n_shares - 1))"))
-    offers = lookup(offers, shares, ["item"]).withColumn("share", F.expr("int(pmod(xxhash64(other), n_shares))"))
-    met = asks.join(offers.hint("merge"), ["item", "share"]).where("owner != other")
-    in_masks = "aggregate(zip_with(mask, other_mask, (a, b) -> bit_count(a & b)), 0, (total, bits) -> total + bits)"
-    overlaps = met.groupBy("owner", "other", F.expr("size + other_size AS sizes")).agg(
-        F.expr(f"count_if(counted) + max({in_masks}) AS shared")
-    )
-    scored = overlaps.selectExpr("owner", "other", "shared / (sizes - shared) AS similarity")
-    return top_k(scored, [F.desc("similarity"), "other"], k, ["owner"]).drop("place")
-
-
-def _count_in_tasks(asks: DataFrame, offers: DataFrame, k: int, total_work: int) -> DataFrame:
-    """Give each task a share of the owners and, once, the offers of each item that any of them has.
-
-    No item here has more offers than one owner's work may be, so the lists are bounded.
-    """
-    cores = asks.sparkSession.sparkContext.defaultParallelism
-    tasks = cores * max(1, math.ceil(total_work / TASK_WORK / cores))
-    task = f"int(pmod(xxhash64(owner), {tasks})) AS task"
-    lists = offers.groupBy(F.col("item").alias("offered")).agg(F.collect_list(F.struct(*_OFFER)).alias("offers"))
-    lists = lists.select("offered", *[f"offers.{name}" for name in _OFFER])
-    needed = asks.selectExpr(task, "item AS offered").distinct().join(lists, "offered")
-    partitions = cores * math.ceil(tasks / cores / 16)
-    sides = asks.selectExpr("*", task), needed
-    left, right = (side.repartitionById(partitions, "task").groupBy("task") for side in sides)
-    schema = "owner bigint, other bigint, similarity double"
-    return left.cogroup(right).applyInArrow(lambda asked, offered: _most_similar(asked, offered, k), schema)
-
-
-def _most_similar(asks: pa.Table, lists: pa.Table, k: int) -> pa.Table:
-    """One block of rows of the sparse product of the ownership matrix with itself, cut to k per row."""
-    ask = {name: asks[name].to_numpy() for name in ("owner", "size", "counted")}
-    other, other_size = (pc.list_flatten(lists[name]).to_numpy() for name in ("other", "other_size"))
-    owners, owner_row, owner_code = np.unique(ask["owner"], return_index=True, return_inverse=True)
-    other_code, others = pd.factorize(other)
-    other_row = np.zeros(len(others), int)
-    other_row[other_code] = np.arange(len(other))
-
-    sizes = pc.list_value_length(lists["other"]).to_numpy()
-    own_list = pc.index_in(asks["item"], lists["offered"].combine_chunks()).to_numpy()
-    lengths = sizes[own_list]
-    visited = np.repeat((np.cumsum(sizes) - sizes)[own_list], lengths) + places(lengths)
-    # A visit is one integer: the owner, the other owner, and whether the item counts outside the mask.
-    visits = np.sort(np.repeat(owner_code << 32 | ask["counted"], lengths) | other_code[visited] << 1)
-    starts = np.flatnonzero(np.diff(visits >> 1, prepend=-1))
-    owner, mine, theirs = visits[starts] >> 32, owner_row[visits[starts] >> 32], other_row[visits[starts] % 2**32 >> 1]
-
-    shared = np.add.reduceat(visits & 1, starts)
-    for word, other_word in zip(_mask_words(asks["mask"]), _mask_words(pc.list_flatten(lists["other_mask"]))):
-        shared += np.bitwise_count(word[mine] & other_word[theirs])
-    similarity = shared / (ask["size"][mine] + other_size[theirs] - shared)
-    cutoff = kth_smallest(owner, 1 - similarity, np.minimum(np.bincount(owner), k + 1))
-    close = np.flatnonzero((1 - similarity <= cutoff[owner]) & (owners[owner] != other[theirs]))
-    close = close[np.lexsort((other[theirs[close]], -similarity[close], owner[close]))]
-    best = close[places(np.bincount(owner[close])) < k]
-    return pa.table({"owner": owners[owner[best]], "other": other[theirs[best]], "similarity": similarity[best]})
-
-
-def _mask_words(masks: pa.ChunkedArray) -> np.ndarray:
-    """Unsigned, by word and row."""
-    words = pc.list_flatten(masks).to_numpy().view(np.uint64)
-    return words.reshape(len(masks), len(words) // len(masks)).T
+    return OwnerSearch(owns, k).best.drop("place")
+
+
+class OwnerSearch:
+    """One search. ``best`` has each owner's neighbours by ``place``; ``visits`` counts memberships and comparisons."""
+
+    def __init__(self, owns: DataFrame, k: int):
+        self.k, self.visits = k, 0.0
+        self.best = local_frame(owns.sparkSession, [], f"{groups.PAIRS}, place int")
+        large = checkpoint(owns.groupBy("owner").agg(F.count("*").alias("size")).where(F.col("size") > LARGE_OWNER))
+        has_large = not large.isEmpty()
+        baskets = _baskets(owns, lookup(owns, large, ["owner"], "left_anti") if has_large else owns)
+        self._among_baskets(baskets)
+        if has_large:
+            holdings = checkpoint(lookup(owns, large, ["owner"]))
+            self._with_large_owners(holdings, holdings)
+            self._with_large_owners(holdings, baskets.selectExpr("owner", "explode(rest) AS item", "size"))
+        log.info("found %d similar owners each in %.0f visits", k, self.visits)
+
+    def _among_baskets(self, baskets: DataFrame) -> None:
+        parents = baskets.selectExpr("*", "'' AS path", "0 AS depth", "0D AS floor", "true AS asks", "true AS offered")
+        levels, undivided = [], []
+        while True:
+            levels.append(members := groups.subgroups(parents))
+            sizes = groups.group_sizes(members).withColumn("crowded", F.col("n_members") > CROWD)
+            work, any_crowd = sizes.selectExpr("sum(n_members + if(crowded, 0, visits))", "bool_or(crowded)").first()
+            self.visits += work or 0
+            crowds = sizes.where("crowded").select("path")
+            small = lookup(members, crowds, ["path"], "left_anti") if any_crowd else members
+            self._consider(groups.sharing_more(small, self.k))
+            if not any_crowd:
+                break
+            crowded = self._filtered(lookup(members, crowds, ["path"], "left_semi"))
+            divided = groups.worth_dividing(crowded)
+            undivided.append(lookup(crowded, divided, ["path"], "left_anti"))
+            if divided.isEmpty():
+                break
+            parents = checkpoint(lookup(crowded, divided, ["path"], "left_semi"))
+        if undivided:
+            self._in_tiles(bind_rows(undivided).where(f"{groups.MOST_SHARED} / size >= {NEAR_COPIES}"))
+            self._in_tiles(bind_rows(undivided))
+        askers, offers = (bind_rows(levels).where(role) for role in ("asks", "offered"))
+        self._consider(groups.sharing_the_path(self._with_floors(askers), offers, self.k))
+
+    def _in_tiles(self, members: DataFrame) -> None:
+        members = self._filtered(members.where("size(rest) > 0"))
+        if tiles := self._tiles(members):
+            self._consider(groups.sharing_more(tiles, self.k))
+
+    def _with_large_owners(self, large: DataFrame, others: DataFrame) -> None:
+        """Count the overlaps of two tables of ``owner``, ``item`` and ``size``, where the sizes allow a floor."""
+        askers = self._with_floors(large).selectExpr("owner", "size", "floor", "string(item) AS path")
+        needs = askers.groupBy("path").agg(F.expr("floor(min(floor * size)) AS least"), F.min("size").alias("smallest"))
+        offers = self._with_floors(others).selectExpr("owner", "size", "floor", "string(item) AS path")
+        offers = lookup(offers, checkpoint(needs), ["path"]).where("size >= least OR size / smallest >= floor")
+        sides = bind_rows([askers.withColumn("asks", F.lit(True)), offers.withColumn("asks", F.lit(False))])
+        if not (tiles := self._tiles(checkpoint(sides.selectExpr(*askers.columns, "asks", "NOT asks AS offered")))):
+            return
+        theirs = ["path", "owner AS other", "size AS other_size", "floor AS other_floor"]
+        possible = "least(size, other_size) / greatest(size, other_size) >= least(floor, other_floor)"
+        met = tiles.where("asks").join(tiles.where("offered").selectExpr(*theirs).hint("merge"), "path")
+        met = met.where(f"owner != other AND {possible}")
+        overlaps = met.groupBy("owner", "other", F.expr("size + other_size AS sizes")).count()
+        both_ways = "inline(array((owner AS owner, other AS other), (other AS owner, owner AS other)))"
+        self._consider(overlaps.selectExpr(both_ways, "count / (sizes - count) AS similarity"))
+
+    def _tiles(self, members: DataFrame) -> DataFrame | None:
+        """None if there is nothing to compare."""
+        sizes = groups.group_sizes(members)
+        work = sizes.agg(F.sum("visits")).first()[0] or 0
+        self.visits += work
+        return groups.tiled(members, sizes) if work else None
+
+    def _filtered(self, members: DataFrame) -> DataFrame:
+        return groups.filtered(checkpoint(self._with_floors(members)), self.k)
+
+    def _with_floors(self, rows: DataFrame) -> DataFrame:
+        floors = self.best.where(F.col("place") == self.k).selectExpr("owner", "similarity AS floor")
+        return lookup(rows.drop("floor"), floors, ["owner"], "left").fillna({"floor": 0.0})
+
+    def _consider(self, pairs: DataFrame) -> None:
+        """A pair may be found several times, and never too similar, so its highest value counts."""
+        known = self.best.drop("place").unionByName(pairs).groupBy("owner", "other")
+        highest = known.agg(F.max("similarity").alias("similarity"))
+        self.best = checkpoint(top_k(highest, [F.desc("similarity"), "other"], self.k, ["owner"]))
+
+
+def _baskets(owns: DataFrame, listed: DataFrame) -> DataFrame:
+    """Each ``listed`` owner's ``size``, and as ``rest`` those of their items that others have too, rarest first."""
+    popularity = checkpoint(owns.groupBy("item").count().where("count > 1"))
+    rest = "sort_array(collect_list(if(count IS NULL, NULL, struct(count, item)))).item AS rest"
+    ranked = lookup(listed, popularity, ["item"], "left").repartition(shuffle_partitions(owns), "owner")
+    return checkpoint(ranked.groupBy("owner").agg(F.count("*").alias("size"), F.expr(rest)))

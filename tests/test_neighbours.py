@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from ceteris.neighbours import layout, points, popular, sets, shard
+from ceteris.neighbours import item_groups, layout, points, sets, shard
 from ceteris.neighbours.cells import Cells, squared_distances
 from ceteris.neighbours.donors import impute_from_donors
 from ceteris.neighbours.recommend import by_both, by_similar_items
@@ -105,35 +105,63 @@ def owned(table, baskets: list[set]):
     return table("owner bigint, item bigint", [(owner, item) for owner, own in enumerate(baskets) for item in own])
 
 
-def most_similar(baskets: list[set], k: int) -> list[tuple]:
+def most_similar(baskets: list[set], k: int, n_owners: int | None = None) -> list[tuple]:
     expected = []
-    for owner, own in enumerate(baskets):
+    for owner, own in enumerate(baskets[:n_owners]):
         sharing = ((other, theirs) for other, theirs in enumerate(baskets) if other != owner and own & theirs)
         scored = sorted((-len(own & theirs) / len(own | theirs), other) for other, theirs in sharing)
         expected += [(owner, other, -score) for score, other in scored[:k]]
     return expected
 
 
-@pytest.mark.parametrize("mask_bits, task_work", [(2048, 10**6), (63, 10**6), (3, 600), (0, 10)])
-def test_similar_owners_are_exact_with_popular_items_and_large_owners(table, monkeypatch, mask_bits, task_work):
-    monkeypatch.setattr(sets, "POPULAR_OWNERS", 2)
-    monkeypatch.setattr(sets, "MASK_BITS", mask_bits)
-    monkeypatch.setattr(sets, "TASK_WORK", task_work)
-    monkeypatch.setattr(sets, "SHARE_OFFERS", 7)
+@pytest.mark.parametrize(
+    "crowd, membership_cost, large_owner",
+    [(500, 100, 500), (4, 0, 500), (6, 10**6, 6), (2, 1, 0)],
+    ids=["small groups", "divided", "tiles and large owners", "only large owners"],
+)
+def test_similar_owners_are_exact_with_popular_items_and_large_owners(
+    table, monkeypatch, crowd, membership_cost, large_owner
+):
+    monkeypatch.setattr(sets, "CROWD", crowd)
+    monkeypatch.setattr(sets, "LARGE_OWNER", large_owner)
+    monkeypatch.setattr(item_groups, "MEMBERSHIP_COST", membership_cost)
+    monkeypatch.setattr(item_groups, "TILE_OWNERS", 7)
     random = np.random.default_rng(8)
     baskets = [set(random.zipf(1.4, random.integers(1, 9)) % 150) for _ in range(250)] + [set(range(120)), {999}]
     assert_rows(sets.similar_owners(owned(table, baskets), 4), most_similar(baskets, 4))
 
 
-def test_hundreds_of_popular_items_cost_far_less_than_their_pairs(table, monkeypatch):
-    monkeypatch.setattr(sets, "POPULAR_OWNERS", 20)
-    monkeypatch.setattr(popular, "MEMBERSHIP_COST", 1)
+@pytest.fixture
+def small_crowds(monkeypatch):
+    monkeypatch.setattr(sets, "CROWD", 20)
+    monkeypatch.setattr(item_groups, "MEMBERSHIP_COST", 1)
+
+
+def test_hundreds_of_popular_items_cost_far_less_than_their_pairs(table, small_crowds):
     random = np.random.default_rng(18)
     baskets = [set(random.integers(200, size=4)) if no % 3 else {1, 2, 3, 1000 + no % 500} for no in range(12_000)]
     assert_rows(sets.similar_owners(owned(table, baskets[:2000]), 2), most_similar(baskets[:2000], 2))
+    half, whole = (sets.OwnerSearch(owned(table, baskets[:n]), 2).visits for n in (6_000, 12_000))
+    assert whole < 2.6 * half
+
+
+def test_thousands_of_popular_items_keep_the_work_near_linear(table, small_crowds):
+    items = np.random.default_rng(19).integers(2_500, size=(80_000, 4))
+    assert (np.bincount(items[:40_000].ravel()) > sets.CROWD).sum() > 2_048
+    baskets = list(map(set, items.tolist()))
+    half, whole = (sets.OwnerSearch(owned(table, baskets[:n]), 3) for n in (40_000, 80_000))
+    assert whole.visits < 2.4 * half.visits and whole.visits < np.square(np.bincount(items.ravel())).sum() / 20
+    assert_rows(whole.best.where("owner < 30").drop("place"), most_similar(baskets, 3, n_owners=30))
+
+
+def test_floors_spare_near_copies_most_of_their_common_items(table, small_crowds):
+    random = np.random.default_rng(20)
+    baskets = [set(range(60)) - set(random.integers(60, size=3)) | {1000 + no} for no in range(300)]
+    search = sets.OwnerSearch(owned(table, baskets), 3)
+    assert_rows(search.best.drop("place"), most_similar(baskets, 3))
+    assert search.visits < 60 * 285**2 / 3
 
-    def visits(n_owners: int) -> int:
-        asks, offers = sets.asks_and_offers(owned(table, baskets[:n_owners]), 2)
-        return asks.join(offers, "item").count()
 
-    assert visits(12_000) < 2.6 * visits(6_000)
+def test_owners_without_common_items_have_no_neighbours(table):
+    assert sets.similar_owners(owned(table, [{1}, {2, 3}]), 2).count() == 0
+    assert sets.similar_owners(owned(table, []), 2).count() == 0
