@@ -24,6 +24,11 @@ def from_epoch(seconds: Expression) -> Column:
     return F.expr(EPOCH) + as_column(seconds) * F.expr("INTERVAL 1 SECOND")
 
 
+def to_instant(utc_time: Expression) -> Column:
+    """The same moment as a timestamp with a zone, which is what watermarks need."""
+    return F.timestamp_seconds((as_column(utc_time) - F.expr(EPOCH)).cast("decimal(20, 6)"))
+
+
 def parse_utc_time(text: Expression) -> Column:
     """The UTC time of text like '2026-03-01T08:30:00Z', also with a fraction or an offset; else null."""
     instant = F.try_to_timestamp(as_column(text), F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]XXX"))

@@ -98,10 +98,10 @@ def post_keyword_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return keyword_counts(posts, "text", TOPICS).withColumnRenamed("n_rows", "n_posts")
 
 
-def posts_in(fetches: DataFrame) -> DataFrame:
-    """The posts in a table or stream of search answers, repeats included."""
-    answers = json_array(fetches.select("body"), "statuses").accepted
-    return json_records(answers, "id string, created_at string, text string").select(*POST_FIELDS)
+def posts_in(fetches: DataFrame, *origin: str) -> DataFrame:
+    """The posts in a table or stream of search answers, repeats included, each with its fetch's ``origin`` columns."""
+    answers = json_array(fetches.select(*origin, "body"), "statuses").accepted
+    return json_records(answers, "id string, created_at string, text string").select(*origin, *POST_FIELDS)
 
 
 def _indicator_answers(spark: SparkSession, data_dir: str) -> Parsed:

@@ -1,5 +1,6 @@
-"""Structured Streaming jobs that keep a stored table current.
+"""Structured Streaming jobs that keep a stored table current, or append each day once it is final.
 
-None has a watermark: a row counts however late it arrives, so a finished stream equals the batch
-result. Sinks are idempotent, so a batch that is repeated after a failure changes nothing.
+The current tables count a row however late it arrives, so a finished stream equals the batch result and the state
+grows with the keys. :mod:`ceteris.streaming.closed_days` allows a stated lateness instead, and its state stays
+bounded. Sinks are idempotent, so a batch that is repeated after a failure changes nothing.
 """

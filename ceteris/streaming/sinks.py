@@ -16,6 +16,11 @@ def upsert_into(stream: DataFrame, table: UpsertTable, progress: str) -> DataStr
     return writer.foreachBatch(lambda batch, _: table.upsert(batch))
 
 
+def append_into(stream: DataFrame, folder: str, progress: str) -> DataStreamWriter:
+    """Append each final row once to a Parquet table. Spark's readers see only the files of finished batches."""
+    return stream.writeStream.outputMode("append").format("parquet").options(path=folder, checkpointLocation=progress)
+
+
 def regress_into(
     stream: DataFrame, outcome: Expression, terms: Terms, by: Sequence[str], table: SnapshotTable, progress: str
 ) -> DataStreamWriter:

@@ -1,8 +1,15 @@
 """Streams from a landing folder, and from a stored table to backfill a streaming job."""
 
+import math
+import uuid
+from collections.abc import Iterator
+
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ceteris.sources.paths import is_file, path_exists, total_bytes
+from ceteris.functions.dates import to_epoch
+from ceteris.sources.paths import children, is_file, move, path_exists, total_bytes
 
 BATCH_BYTES = 16 << 30
 
@@ -34,6 +41,41 @@ def replay(
     return read_landing(spark, path, schema, min(total_bytes(spark, path) // batches + 1, batch_bytes))
 
 
+class OrderedReplay:
+    """A table with a unique ``key`` as a ``stream`` whose batches follow its UTC column ``time``.
+
+    A watermark is only right for such batches, and a table's files are in no order. So its rows are cut into slices
+    of time, which are moved into the stream's landing folder one by one.
+    """
+
+    def __init__(self, table: DataFrame, key: str, time: str, folder: str):
+        self.table, self.key, self.time, self.folder = table, key, time, folder
+        self.spark, self.landing = table.sparkSession, f"{folder}/landing"
+        self.stream = self.spark.readStream.schema(table.schema).parquet(f"{self.landing}/*")
+
+    def deliveries(self, slices: int) -> Iterator[None]:
+        """Land the rows that have not landed before in about so many slices, and pause after each; drain it then.
+
+        It pauses at least once, so that a stream that was stopped can finish what landed earlier.
+        """
+        rows = self.table
+        if children(self.spark, self.landing):
+            landed = self.spark.read.schema(rows.schema).parquet(f"{self.landing}/*")
+            rows = rows.join(landed.select(self.key), self.key, "left_anti")
+        rows = rows.withColumn("_second", F.ifnull(to_epoch(F.col(self.time)), F.lit(0)).cast("double"))
+        cuts = rows.approxQuantile("_second", [no / slices for no in range(slices)], 0.1 / slices)
+        splits = sorted({-math.inf, 0.0, *cuts, math.inf})
+        sliced = Bucketizer(splits=splits, inputCol="_second", outputCol="slice").transform(rows).drop("_second")
+        pending = f"{self.folder}/pending/{uuid.uuid4().hex}"
+        sliced.withColumn("slice", F.col("slice").cast("int")).write.partitionBy("slice").parquet(pending)
+        filled = [path for no in range(len(splits)) if path_exists(self.spark, path := f"{pending}/slice={no}")]
+        for path in filled:
+            move(self.spark, path, f"{self.landing}/{uuid.uuid4().hex}")
+            yield
+        if not filled:
+            yield
+
+
 def _stage_new_rows(table: DataFrame, staging: str, batches: int) -> None:
     spark, n_files = table.sparkSession, batches * max(table.rdd.getNumPartitions(), 1)
     if path_exists(spark, staging):
