@@ -11,10 +11,11 @@ from ceteris.functions.parsing import whole_number
 from ceteris.functions.text import strip_space
 from ceteris.plans.catalog import job
 from ceteris.plans.downloads.fetches import successful_fetches
-from ceteris.sources.documents import origin_columns, read_documents
+from ceteris.sources.documents import read_documents
 from ceteris.sources.json_documents import json_records, json_repeated_member
 from ceteris.sources.lines import Layout, document_lines, read_lines, split_on_blanks, split_on_commas
 from ceteris.sources.outputs import OutputFolder
+from ceteris.sources.streams import list_files
 from ceteris.sources.xml_documents import xml_elements
 
 # The columns of the two headerless formats, in file order.
@@ -77,19 +78,21 @@ def people_xml_load(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, from_files: bool = False
 ) -> DataFrame:
     """Flatten XML person records to one row per phone number; a person without any gets phone number 0."""
-    found = xml_elements(_documents(spark, data_dir, "people_xml", from_files), "people", "person", PERSON)
+    if from_files:
+        documents = list_files(spark, data_dir).withColumnRenamed("content", "body")
+    else:
+        documents = successful_fetches(spark, data_dir, "people_xml")
+    found = xml_elements(documents, "people", "person", PERSON)
     return OutputFolder(spark, out_dir).save_parsed("people_phones", found, _phone_rows)
 
 
-def _phone_rows(documents: DataFrame) -> DataFrame:
+def _phone_rows(items: DataFrame) -> DataFrame:
     def text(element: str) -> Column:
         return F.nullif(strip_space(element), F.lit(""))
 
-    origin = origin_columns(documents, "items")
-    people = documents.selectExpr(*origin, "posexplode(items) AS (person_at, person)")
+    people = items.withColumnsRenamed({"item_no": "person_no", "item": "person"})
     return people.selectExpr("*", "posexplode_outer(person.phoneNumber) AS (phone_at, phone)").select(
-        *origin,
-        F.expr("person_at + 1 AS person_no"),
+        *people.drop("person").columns,
         F.expr("ifnull(phone_at + 1, 0) AS phone_no"),
         text("person.firstName").alias("first_name"),
         text("person.lastName").alias("last_name"),

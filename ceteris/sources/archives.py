@@ -1,7 +1,8 @@
 """CSV records inside zip and gzip archives.
 
 Spark's own readers cannot open zip files, and a damaged gzip file either stops their job or leaves part
-of its rows. Here tasks check each archive to its end and then hand over its lines, for Spark to type.
+of its rows. Here a task streams each archive twice: to check it to its end, and then to hand over its lines
+for Spark to type. Neither the archive nor its content has to fit in memory.
 """
 
 import csv
@@ -21,29 +22,28 @@ from pyspark.sql.types import StructType
 from ceteris.expressions import once
 from ceteris.frames import local_frame
 from ceteris.operators.relational import bind_rows
-from ceteris.sources.documents import Parsed, origin_columns, read_binary_files
+from ceteris.sources.documents import Parsed, origin_columns
 from ceteris.sources.lines import Layout, read_lines, split_csv
+from ceteris.sources.streams import list_files, open_content, parse_contents
 
-BATCH_RECORDS = 20_000
 CHECKED_CHARACTERS = 1 << 20
 
 _RECORD = "record_no int, text string, problem string"
-_RECORD_TYPES = (pa.int32(), pa.string(), pa.string())
 _UNREADABLE = (zipfile.BadZipFile, zlib.error, EOFError, OSError, RuntimeError, ValueError)
 
-Members = Callable[[bytes], Iterator[IO[bytes]]]
+Members = Callable[[IO[bytes]], Iterator[IO[bytes]]]
 
 
-def zip_members(archive: bytes) -> Iterator[IO[bytes]]:
+def zip_members(archive: IO[bytes]) -> Iterator[IO[bytes]]:
     """The CSV files of a zip archive in name order, without the resource forks that macOS adds."""
-    with zipfile.ZipFile(io.BytesIO(archive)) as opened:
+    with zipfile.ZipFile(archive) as opened:
         for member in sorted(opened.infolist(), key=lambda member: member.filename):
             if member.filename.endswith(".csv") and "__MACOSX" not in member.filename.split("/"):
                 yield opened.open(member)
 
 
-def gzip_member(archive: bytes) -> Iterator[IO[bytes]]:
-    yield gzip.GzipFile(fileobj=io.BytesIO(archive))
+def gzip_member(archive: IO[bytes]) -> Iterator[IO[bytes]]:
+    yield gzip.GzipFile(fileobj=archive, mode="rb")
 
 
 def archived_csv(
@@ -52,21 +52,11 @@ def archived_csv(
     """The typed records of the CSV members of each archive, numbered from 1 as ``record_no``.
 
     Lines may end in CR, LF or CRLF. Headers, recognised by their first field ``header_start``, are
-    skipped wherever they stand. An archive is streamed, so its unpacked size need not fit in memory.
+    skipped wherever they stand. ``content`` is bytes or that of :func:`~ceteris.sources.streams.list_files`.
     """
-    origin = origin_columns(archives, content)
     width = len(StructType.fromDDL(layout.schema))
-    schema = StructType([*archives.select(*origin).schema, *StructType.fromDDL(_RECORD)])
-
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row, archive in enumerate(batch[content]):
-                records = _records(archive.as_py() or b"", members, width, header_start)
-                while chunk := list(itertools.islice(records, BATCH_RECORDS)):
-                    source = [pa.repeat(batch[name][row], len(chunk)) for name in origin]
-                    yield pa.record_batch([*source, *map(pa.array, zip(*chunk), _RECORD_TYPES)], schema.names)
-
-    return Parsed(layout.parse(archives.mapInArrow(unpack, schema), split_csv()).rows, origin)
+    lines = parse_contents(archives, content, lambda cell: archive_lines(cell, members, width, header_start), _RECORD)
+    return Parsed(layout.parse(lines, split_csv()).rows, origin_columns(archives, content))
 
 
 def read_csv_folder(spark: SparkSession, folder: str, layout: Layout, header_start: str) -> Parsed:
@@ -76,7 +66,7 @@ def read_csv_folder(spark: SparkSession, folder: str, layout: Layout, header_sta
     """
 
     def archived(pattern: str, members: Members) -> DataFrame:
-        return archived_csv(read_binary_files(spark, folder, pattern), "content", layout, header_start, members).rows
+        return archived_csv(list_files(spark, folder, pattern), "content", layout, header_start, members).rows
 
     lines = read_lines(spark, folder, "*.[cC][sS][vV]").drop("position")
     records = lines.withColumn("fields", once(split_csv())).where(F.get("fields", 0) != header_start)
@@ -87,7 +77,7 @@ def read_csv_folder(spark: SparkSession, folder: str, layout: Layout, header_sta
 
 def _unread(spark: SparkSession, folder: str) -> DataFrame:
     """The ``path`` and ``problem`` of the files that no reader takes. Scans pass over empty files in silence."""
-    files = read_binary_files(spark, folder)
+    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
     listed = local_frame(spark, [{"path": path} for path in files.inputFiles()], "path string")
     location = F.regexp_replace("path", ":/+", ":/")
     filled = files.select(F.col("_metadata.file_path").alias("path")).select(location.alias("filled"))
@@ -99,9 +89,12 @@ def _unread(spark: SparkSession, folder: str) -> DataFrame:
     return judged.dropna()
 
 
-def _records(archive: bytes, members: Members, width: int, header_start: str) -> Iterator[tuple]:
+def archive_lines(archive: pa.Scalar, members: Members, width: int, header_start: str) -> Iterator[tuple]:
+    """The number, text and problem of each record of one archive. Only records of ``width`` fields are numbered."""
+
     def texts() -> Iterator[io.TextIOWrapper]:
-        return (io.TextIOWrapper(member, encoding="utf-8-sig") for member in members(archive))
+        with open_content(archive) as stream:
+            yield from (io.TextIOWrapper(member, encoding="utf-8-sig") for member in members(stream))
 
     try:
         # Damage may show only at the very end, and a damaged archive must give no records at all.

@@ -35,9 +35,3 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """One row per text file: its ``path`` and ``body``."""
     files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
     return files.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("body"))
-
-
-def read_binary_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """One row per file whose name matches ``pattern``: its ``path`` and ``content``."""
-    files = spark.read.load(folder, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
-    return files.select("path", "content")

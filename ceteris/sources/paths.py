@@ -19,6 +19,11 @@ def total_bytes(spark: SparkSession, path: str) -> int:
     return files.getContentSummary(resolved).getLength()
 
 
+def scheme_of(spark: SparkSession, path: str) -> str:
+    """The kind of storage that a path lies on, such as 'file' or 's3a', also where the path does not name it."""
+    return _resolve(spark, path)[0].getUri().getScheme()
+
+
 def children(spark: SparkSession, folder: str) -> list[str]:
     """What a folder holds, in name order; nothing if there is no such folder."""
     files, resolved = _resolve(spark, folder)

@@ -1,57 +1,108 @@
-"""Records inside XML documents.
+"""Records inside XML documents of any size.
 
-Spark's own reader forgives much that is not well-formed and finds records at one depth only, so tasks
-check each document with Expat and hand back the raw text of the wanted elements.
+Spark's own reader forgives much that is not well-formed and finds records at one depth only. Here a task streams a
+document through Expat twice: once to check it to its end, and once to hand on each record as soon as it closes.
+Only the record at hand is ever built as a tree.
 """
 
+from collections.abc import Iterator
 from xml.etree.ElementTree import Element, TreeBuilder
 from xml.parsers import expat
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, DataType, StructType
 
-from ceteris.expressions import quoted
 from ceteris.sources.documents import Parsed, origin_columns
+from ceteris.sources.streams import open_content, parse_contents
 
+_FEED_BYTES = 1 << 16
+# Python reports an encoding that Expat lacks by the last two.
+_MALFORMED = (expat.ExpatError, ValueError, LookupError)
 
-def xml_elements(documents: DataFrame, root: str, tag: str, schema: str, body: str = "body") -> Parsed:
-    """Read each document's ``tag`` elements, at any depth and in document order, into ``items``.
 
-    ``schema`` lists the children of one element as strings, structs and, where they repeat, arrays. A document
-    that is not well-formed is rejected whole, as is one that has neither such elements nor the usual ``root``.
+def xml_elements(documents: DataFrame, root: str, tag: str, schema: str, content: str = "body") -> Parsed:
+    """One row per ``tag`` element at any depth: its ``item_no`` in the document, from 1, and the ``item``.
+
+    ``content`` is text, bytes or that of :func:`~ceteris.sources.streams.list_files`; the last two may declare their
+    encoding. ``schema`` lists the children of one element as strings, structs and, where they repeat, arrays. A
+    document that is not well-formed is rejected whole, as is one that has neither such elements nor the usual ``root``.
     """
-    outcome = StructType.fromDDL(f"items array<struct<{schema}>>, problem string")
-    item_type, arrow_type = outcome["items"].dataType.elementType, to_arrow_type(outcome)
-
-    def read(text: str | None) -> dict:
-        try:
-            top = _element_tree(text or "")
-        except expat.ExpatError as error:
-            return {"problem": f"not well-formed XML: {error}"}
-        items = [_value(element, item_type) for element in top.iter(tag)]
-        return {"items": items} if items or top.tag == root else {"problem": "unexpected structure"}
-
-    @F.arrow_udf(outcome)
-    def read_all(texts: pa.Array) -> pa.Array:
-        return pa.array([read(text.as_py()) for text in texts], arrow_type)
-
-    origin = origin_columns(documents, body)
-    rows = documents.select("*", F.inline(F.array(read_all(F.try_validate_utf8(body))))).selectExpr(
-        *map(quoted, origin), "items", "problem", f"if(problem IS NULL, NULL, {quoted(body)}) AS raw"
-    )
-    return Parsed(rows, origin)
-
-
-def _element_tree(text: str) -> Element:
-    """Names are taken as written, and nothing outside the document is fetched."""
-    builder, parser = TreeBuilder(), expat.ParserCreate()
-    parser.StartElementHandler, parser.EndElementHandler = builder.start, builder.end
-    parser.CharacterDataHandler = builder.data
-    parser.Parse(text, True)
-    return builder.close()
+    item_type = DataType.fromDDL(f"struct<{schema}>")
+    fields = f"item_no int, item struct<{schema}>, problem string, raw string"
+    rows = parse_contents(documents, content, lambda document: xml_records(document, root, tag, item_type), fields)
+    return Parsed(rows, origin_columns(documents, content))
+
+
+def xml_records(document: pa.Scalar, root: str, tag: str, item_type: StructType) -> Iterator[tuple]:
+    """The rows of :func:`xml_elements` for one document. A rejected text is kept; a file stays where it is."""
+
+    def rejection(problem: str) -> tuple:
+        return None, None, problem, bytes(document.as_buffer()).decode(errors="replace") if _is_text(document) else None
+
+    try:
+        for _ in _fed(_parser(document), document):
+            pass
+    except _MALFORMED as error:
+        yield rejection(f"not well-formed XML: {error}")
+        return
+    collector, item_no = _Collector(tag), 0
+    for item_no, element in enumerate(collector.elements(document), 1):
+        yield item_no, _value(element, item_type), None, None
+    if not item_no and collector.root != root:
+        yield rejection("unexpected structure")
+
+
+class _Collector:
+    """Builds the outermost elements of one name from a parser's events, and lets all other events pass."""
+
+    def __init__(self, tag: str):
+        self.tag, self.root, self.builder, self.depth, self.closed = tag, None, TreeBuilder(), 0, []
+
+    def elements(self, document: pa.Scalar) -> Iterator[Element]:
+        parser = _parser(document)
+        parser.StartElementHandler, parser.EndElementHandler = self._start, self._end
+        parser.CharacterDataHandler, parser.buffer_text = self._text, True
+        for _ in _fed(parser, document):
+            yield from (element for outermost in self.closed for element in outermost.iter(self.tag))
+            self.closed.clear()
+
+    def _start(self, name: str, attributes: dict) -> None:
+        self.root = self.root or name
+        if self.depth or name == self.tag:
+            self.depth += 1
+            self.builder.start(name, attributes)
+
+    def _text(self, text: str) -> None:
+        if self.depth:
+            self.builder.data(text)
+
+    def _end(self, name: str) -> None:
+        if self.depth:
+            self.depth -= 1
+            element = self.builder.end(name)
+            if not self.depth:
+                self.closed.append(element)
+                self.builder = TreeBuilder()
+
+
+def _is_text(document: pa.Scalar) -> bool:
+    return document.is_valid and document.type in (pa.string(), pa.large_string())
+
+
+def _parser(document: pa.Scalar):
+    """Names are taken as written, and nothing outside the document is fetched. Text is already decoded."""
+    return expat.ParserCreate("utf-8" if _is_text(document) else None)
+
+
+def _fed(parser, document: pa.Scalar) -> Iterator[None]:
+    """Hand the document to the parser piece by piece, with a pause after each."""
+    with open_content(document) as stream:
+        while piece := stream.read(_FEED_BYTES):
+            parser.Parse(piece)
+            yield
+    parser.Parse(b"", True)
+    yield
 
 
 def _value(element: Element | None, dtype: DataType) -> dict | str | None:
