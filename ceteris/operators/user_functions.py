@@ -1,6 +1,6 @@
 """An analyst's own Python functions per value, per group and per row, fed through Arrow batches."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import islice
 from typing import Any
@@ -9,10 +9,14 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructField, StructType
 
+from ceteris.operators.joins import lookup
+from ceteris.workspace import checkpoint
+
 BATCH_ROWS = 50_000
+GROUP_ROWS = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -23,6 +27,23 @@ class UserFunction:
     returns: str
 
 
+@dataclass(frozen=True)
+class TableFunction:
+    """A function from one group's pandas table to a table of any length, or None, with the schema that it ``returns``.
+
+    ``condense`` lets a group outgrow a task. It turns any part of a group into fewer rows of the same columns, such
+    that ``call`` gives the same result on the condensed parts as on the whole.
+    """
+
+    call: Callable[[pd.DataFrame], pd.DataFrame | None]
+    returns: str
+    condense: Callable[[pd.DataFrame], pd.DataFrame | None] | None = None
+
+
+class GroupTooLarge(ValueError):
+    """A group does not fit one task and cannot be condensed."""
+
+
 def map_values(function: UserFunction, *columns: str) -> Column:
     """Apply ``function`` to the values of each row."""
     return F.udf(function.call, function.returns, useArrow=True)(*columns)
@@ -43,6 +64,29 @@ def reduce_group(function: UserFunction, column: str, order_by: str) -> Column:
     return reduced(F.sort_array(F.collect_list(F.struct(order_by, F.col(column).alias("_value"))))["_value"])
 
 
+def apply_groups(df: DataFrame, by: Sequence[str], function: TableFunction, max_rows: int = GROUP_ROWS) -> DataFrame:
+    """Hand ``function`` each group's table, keys included, and put the keys before every row that it returns.
+
+    Null is a key like any other, and rows come in no particular order. No task gets much more than ``max_rows``: a
+    larger group is cut into parts that are condensed side by side, as often as needed. If that is not possible,
+    :class:`GroupTooLarge` is raised; no row is ever left out. ``df`` is read twice.
+    """
+    returned, largest = StructType.fromDDL(function.returns), None
+    while True:
+        large = checkpoint(df.groupBy(*by).agg(F.count("*").alias("_rows")).where(F.col("_rows") > max_rows))
+        previous, largest = largest, large.agg(F.max("_rows")).first()[0]
+        if not largest:
+            return _per_group(df, by, by, function.call, returned)
+        if not function.condense or (previous and largest > 0.9 * previous):
+            raise GroupTooLarge(f"a group has {largest:,} rows and cannot be condensed to {max_rows:,}")
+        # The source partition spreads even identical rows, and is the same when a lost task runs again.
+        draw = F.xxhash64(F.spark_partition_id(), F.to_json(F.struct(*df.columns)))
+        parts = lookup(df.withColumn("_draw", draw), large, by)
+        parts = parts.withColumn("_part", F.expr(f"pmod(_draw, ceil(_rows / {max_rows}))")).drop("_draw", "_rows")
+        condensed = checkpoint(_per_group(parts, [*by, "_part"], by, function.condense, df.schema))
+        df = lookup(df, large, by, "left_anti").unionByName(condensed)
+
+
 def expand_rows(df: DataFrame, function: UserFunction, name: str) -> DataFrame:
     """Repeat each row once per value that ``function`` yields for it, given the row as a dict."""
     call, dtype = function.call, DataType.fromDDL(function.returns)
@@ -56,3 +100,23 @@ def expand_rows(df: DataFrame, function: UserFunction, name: str) -> DataFrame:
                 yield batch.take(pa.array(sources)).append_column(name, pa.array(values, arrow_type))
 
     return df.mapInArrow(expand, StructType([*df.schema, StructField(name, dtype)]))
+
+
+def _per_group(
+    df: DataFrame, grouping: Sequence[str], keys: Sequence[str], call: Callable, returned: StructType
+) -> DataFrame:
+    """The ``keys`` never pass through pandas on their way out, which would turn integers beside nulls into floats."""
+    values = StructType([field for field in returned.toNullable() if field.name not in keys])
+    arrow_schema, hidden = to_arrow_schema(values), [name for name in grouping if name not in keys]
+
+    def apply(group: pa.Table) -> pa.Table:
+        result = call(group.drop_columns(hidden).to_pandas())
+        if result is None or result.empty:
+            rows = arrow_schema.empty_table()
+        else:
+            rows = pa.Table.from_pandas(result, arrow_schema, preserve_index=False, nthreads=1)
+        labels = [pa.repeat(group[name][0], len(rows)) for name in keys]
+        return pa.table([*labels, *rows.columns], [*keys, *rows.column_names])
+
+    schema = StructType([*(df.schema[name] for name in keys), *values])
+    return df.groupBy(*grouping).applyInArrow(apply, schema)
