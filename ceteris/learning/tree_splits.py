@@ -5,6 +5,7 @@ convex in the rows that go left, so the most that a cut inside a bin could gain
 counts. Only a bin that might beat the best cut so far becomes a probe of its own in the next pass.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -34,7 +35,11 @@ class Probes(NamedTuple):
 
     def histograms(self, nodes: np.ndarray, x: np.ndarray, labels: np.ndarray, n_bins: int) -> tuple:
         """The bins that some rows fill, as the arrays of :class:`Bins`."""
-        parts = []
+        binned = self.binned(nodes, x, n_bins)
+        return merge_bins(*[(keys, np.ones_like(keys), labels[own].astype(int), at, at) for own, keys, at in binned])
+
+    def binned(self, nodes: np.ndarray, x: np.ndarray, n_bins: int) -> Iterator[tuple]:
+        """Per feature: which rows fall in a probe, and for those the number of their bin and their value."""
         for feature in np.unique(self.feature):
             own, values = np.flatnonzero(self.feature == feature), x[:, feature]
             # Complex numbers sort by their real part first: by node, then by value.
@@ -43,20 +48,20 @@ class Probes(NamedTuple):
             probe, values = probe[inside], values[inside]
             widths = np.where(self.high > self.low, self.high - self.low, 1)[probe]
             places = np.minimum((values - self.low[probe]) / widths * n_bins, n_bins - 1).astype(int)
-            parts.append((probe * n_bins + places, np.ones_like(probe), labels[inside].astype(int), values, values))
-        return merge_bins(*parts)
+            yield inside, probe * n_bins + places, values
 
 
 def merge_bins(*parts: tuple) -> tuple:
+    """Merge by the first array, the bins' numbers. Two arrays of sums follow, then one or two pairs of extremes."""
     keys, *columns = map(np.concatenate, zip(*parts))
     order = np.argsort(keys, kind="stable")
     starts = np.flatnonzero(np.diff(keys[order], prepend=-1))
-    merges = (np.add, np.add, np.minimum, np.maximum)
+    merges = (np.add, np.add, np.minimum, np.maximum, np.minimum, np.maximum)
     return keys[order[starts]], *(merge.reduceat(column[order], starts) for merge, column in zip(merges, columns))
 
 
 class Bins(NamedTuple):
-    """Filled bins by ``probe``: their rows, those of label 1, and their smallest and largest value."""
+    """Filled bins by ``probe``: their rows, the sum of their outcomes, and their smallest and largest value."""
 
     probe: np.ndarray
     rows: np.ndarray

@@ -9,9 +9,11 @@ from ceteris.features.polynomials import OrthogonalPolynomials
 from ceteris.features.scaling import Standardize
 from ceteris.features.storage import read_recipes, recipe_table
 from ceteris.frames import local_frame
+from ceteris.functions.probability import zero_below
 from ceteris.learning.ensembles import BINS, PREDICTIONS, fit_tree_ensembles
 from ceteris.learning.metrics import regression_metrics
 from ceteris.learning.penalty_search import PenaltySearch, PolynomialModel
+from ceteris.learning.regression_tree import regression_tree
 from ceteris.learning.tuning import log_spaced
 from ceteris.models.estimates import attempt
 from ceteris.models.linear import LinearProblem, ols
@@ -158,6 +160,17 @@ def housing_tree_ensembles(spark: SparkSession, data_dir: str, *, seed: int = 10
     return model.transform(tracts.where("is_test")).select("tract_id", *values)
 
 
+@job
+def housing_tree_rules(
+    spark: SparkSession, data_dir: str, *, tree_depth: int = 20, min_n: int = 10, cost_complexity: float = 0.001
+) -> DataFrame:
+    """Explain home values by a pruned regression tree: every node with its split, size, prediction and error."""
+    training = read_tracts(spark, data_dir).where("NOT is_test")
+    tree = attempt(regression_tree, training, "log_medv", PREDICTORS, tree_depth, min_n, cost_complexity)
+    schema = "node_id bigint, variable string, threshold double, n_rows bigint, predicted double, mse double"
+    return local_frame(spark, tree.records() if tree else [], schema).withColumn("mse", zero_below("mse", 1e-9))
+
+
 def _penalty_search(tracts: DataFrame) -> PenaltySearch | None:
     return attempt(PenaltySearch.of, tracts.where("NOT is_test"), "log_medv", _DEGREES, "pmod(tract_id, 6)")
 

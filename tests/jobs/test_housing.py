@@ -7,6 +7,8 @@ from numpy.testing import assert_allclose
 from ceteris.plans.housing import home_values, similarity
 from ceteris.plans.housing.home_values import CONTINUOUS
 from ceteris.plans.housing.tracts import PREDICTORS
+from tests.support.cart import regression_nodes
+from tests.support.tables import assert_rows
 from tests.support.textbook import (
     best_clustering,
     best_mixture,
@@ -222,3 +224,10 @@ def test_tract_neighbours_approx(tables):
     assert_allclose(result.distance, np.linalg.norm(z[own] - z[other], axis=1), atol=1e-10)
     fifth = np.array([np.partition(np.linalg.norm(z - point, axis=1), 5)[5] for point in z])
     assert np.mean(result.distance <= fifth[own] + 1e-10) >= 0.93
+
+
+def test_housing_tree_rules(tables):
+    training = tables.read("tracts").dropna().query("medv > 0 and tract_id % 5 != 0")
+    expected = regression_nodes(training[PREDICTORS], np.log(training.medv.to_numpy()), 20, 10, 0.001)
+    assert len(expected) > 20
+    assert_rows(tables.outcome("housing_tree_rules")[0], expected)

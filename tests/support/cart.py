@@ -1,4 +1,4 @@
-"""A classification tree by trying every threshold and every subset of levels, in exact fractions."""
+"""Trees that try every threshold and every subset of levels; for classification in exact fractions."""
 
 import itertools
 from collections.abc import Iterator
@@ -47,3 +47,30 @@ def _splits(name: str, values: np.ndarray, labels: np.ndarray) -> Iterator[tuple
         cuts = zip((distinct[:-1] + distinct[1:]) / 2, counts.cumsum(axis=0))
     total = counts.sum(axis=0)
     return ((_impurity(*left) + _impurity(*(total - left)), name, rule) for rule, left in cuts)
+
+
+def regression_nodes(x: pd.DataFrame, y: np.ndarray, depth: int, min_n: int, complexity: float) -> list[tuple]:
+    """Node id, variable, threshold, rows, mean and mean squared error of each node of the pruned regression tree."""
+    columns, leaf_cost = {name: x[name].to_numpy(float) for name in sorted(x)}, complexity * y.var() * len(y)
+
+    def subtree(own: np.ndarray, node_id: int) -> tuple[float, list[tuple]]:
+        figures = len(own), y[own].mean(), y[own].var()
+        leaf = y[own].var() * len(own) + leaf_cost, [(node_id, None, None, *figures)]
+        if len(own) < min_n or node_id >= 2**depth:
+            return leaf
+        splits = [(gain, name, cut) for name in columns for gain, cut in _reductions(columns[name][own], y[own])]
+        best = max(splits, default=[0])[0]
+        if best < 1e-18:
+            return leaf
+        name, cut = min((name, cut) for gain, name, cut in splits if gain >= (1 - 1e-9) * best)
+        left = columns[name][own] < cut
+        costs, nodes = zip(subtree(own[left], 2 * node_id), subtree(own[~left], 2 * node_id + 1))
+        return (sum(costs), sum(nodes, [(node_id, name, cut, *figures)])) if sum(costs) < leaf[0] else leaf
+
+    return sorted(subtree(np.arange(len(y)), 1)[1])
+
+
+def _reductions(values: np.ndarray, y: np.ndarray) -> Iterator[tuple[float, float]]:
+    distinct, codes = np.unique(values, return_inverse=True)
+    n_left, left = (np.bincount(codes, weights).cumsum()[:-1] for weights in (None, y - y.mean()))
+    return zip((left**2 / n_left + left**2 / (len(y) - n_left)).tolist(), ((distinct[:-1] + distinct[1:]) / 2).tolist())

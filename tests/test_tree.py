@@ -2,12 +2,16 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from ceteris.learning import tree_splits
+from ceteris.learning.regression_tree import regression_tree
 from ceteris.learning.tree import tree_rules, tune_tree
 from ceteris.learning.tuning import TrainingSet
-from tests.support.cart import cart_nodes
+from ceteris.models.estimates import NoFit
+from tests.support.cart import cart_nodes, regression_nodes
+from tests.support.tables import assert_rows, rows_of
 
 NUMBERS, FACTORS = ["gain", "twin", "wild"], ["region", "kind"]
 FIELDS = ["node_id", "variable", "threshold", "left_levels", "n_rows", "n_ones", "predicted"]
@@ -55,3 +59,33 @@ def test_each_setting_scores_like_a_tree_grown_for_it(spark, people):
 def test_a_pure_table_is_one_leaf(table):
     nodes = tree_rules(table("label int, x double", [(1, 0.0), (1, 2.0), (0, None)]), "label", ["x"], [])
     assert nodes == [{"node_id": 1, "n_rows": 2, "n_ones": 2, "predicted": 1}]
+
+
+def node_table(tree) -> pa.Table:
+    names = ["node_id", "variable", "threshold", "n_rows", "predicted", "mse"]
+    return pa.table({name: [record.get(name) for record in tree.records()] for name in names})
+
+
+@pytest.mark.parametrize("max_bins, limits", [(1 << 21, (20, 10, 0.001)), (16, (3, 200, 0.0))])
+def test_a_regression_tree_equals_the_exhaustive_one_with_any_bins(spark, people, monkeypatch, max_bins, limits):
+    monkeypatch.setattr(tree_splits, "MAX_BINS", max_bins)
+    random = np.random.default_rng(22)
+    homes = people[NUMBERS].assign(smooth=random.random(len(people)))
+    homes["y"] = 1e4 + np.sin(7 * homes.smooth) + (homes.gain > 333_333) + random.standard_t(3, len(homes)) / 5
+    tree = regression_tree(spark.createDataFrame(homes), "y", [*NUMBERS, "smooth"], *limits)
+    assert_rows(node_table(tree), regression_nodes(homes.drop(columns="y"), homes.y.to_numpy(), *limits))
+
+    leaves = [(own["predicted"], own["n_rows"]) for own in tree.records() if "variable" not in own]
+    assert len(leaves) > 6
+    assert_rows(spark.createDataFrame(homes).groupBy(tree.prediction().alias("leaf")).count(), leaves)
+
+
+def test_regression_ties_go_to_the_smallest_threshold_and_flat_outcomes_stay_whole(table):
+    rows = table("x double, y double", [(1.0, 5.0), (2.0, 0.0), (3.0, 0.0), (4.0, 5.0), (None, 9.0), (9.0, None)])
+    tree = regression_tree(rows, "y", ["x"], tree_depth=1, min_n=2)
+    assert tree.nodes[0].split.threshold == 1.5
+    assert rows_of(rows.where("x IS NULL").select(tree.prediction())) == [(None,)]
+    assert_rows(node_table(regression_tree(rows, "0.1", ["x"], min_n=2)), [(1, None, None, 5, 0.1, 0.0)])
+    assert_rows(node_table(regression_tree(rows, "y", ["x"])), [(1, None, None, 4, 2.5, 6.25)])
+    with pytest.raises(NoFit):
+        regression_tree(rows.limit(0), "y", ["x"])
