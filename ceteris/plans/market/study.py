@@ -228,6 +228,13 @@ def yearly_timeliness(spark: SparkSession, data_dir: str, out_dir: str | None =
     return _with_panel(spark, data_dir, out_dir).save_yearly_fits()
 
 
+@job
+def timeliness_fixed_effects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Test whether the finding survives an intercept for every year, firm or both, and errors clustered by both."""
+    study = _with_panel(spark, data_dir, out_dir)
+    return study.results.save("timeliness_fixed_effects", timeliness.fit_with_effects(study.panel))
+
+
 def _with_panel(spark: SparkSession, data_dir: str, out_dir: str | None) -> Study:
     study = Study(spark, data_dir, out_dir, saved_extracts=False)
     study.link()

@@ -3,11 +3,17 @@
 The question is whether earnings reflect bad news, a negative stock return, faster than good news.
 """
 
+import functools
+import itertools
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ceteris.features.scaling import Winsorize
+from ceteris.frames import concurrently, local_frame
 from ceteris.functions.dates import month_of
+from ceteris.models.estimates import attempt
+from ceteris.models.fixed_effects import within_ols
 from ceteris.models.grouped import ols_by_group
 from ceteris.operators.joins import join_valid_at
 from ceteris.operators.panel import Panel
@@ -26,6 +32,7 @@ FINANCIAL_INDUSTRIES = (6000, 6999)
 
 FIRM_YEARS = Panel("gvkey", "fyear", era="floor(fyear / 100)")
 TERMS = ["bad_news", "ret", "bad_ret"]
+EFFECTS = {"year": ["fyear"], "firm": ["gvkey"], "both": ["gvkey", "fyear"]}
 _VALUES = ["sich", "epspx", "prcc_f", "ajex", "assets", "ceq"]
 
 
@@ -123,3 +130,25 @@ def fit_years(panel: DataFrame, min_rows: int = 50) -> DataFrame:
         "n_obs",
         "r2",
     )
+
+
+def fit_with_effects(panel: DataFrame) -> DataFrame:
+    """The slopes under each set of ``effects``, with errors clustered by firm, and by both firm and year."""
+
+    def records(name: str) -> list[dict]:
+        if not (fit := attempt(within_ols, panel, "ep", TERMS, EFFECTS[name], ["gvkey", "fyear"])):
+            return []
+        by_firm, two_way = fit.std_errors("gvkey"), fit.std_errors("gvkey", "fyear")
+        shared = {"within_r2": fit.within_r2, "n_obs": fit.n_obs, "n_firms": fit.n_clusters[frozenset(["gvkey"])]}
+        return [
+            {"effects": name, "term": term, "estimate": slope, "se_firm": by_firm[term], "se_two_way": two_way[term]}
+            | shared
+            for term, slope in fit.coefficients.items()
+        ]
+
+    fits = concurrently(panel.sparkSession, [functools.partial(records, name) for name in EFFECTS])
+    schema = (
+        "effects string, term string, estimate double, se_firm double, se_two_way double, "
+        "within_r2 double, n_obs bigint, n_firms bigint"
+    )
+    return local_frame(panel.sparkSession, itertools.chain(*fits), schema)

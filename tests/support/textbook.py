@@ -171,3 +171,24 @@ def dynamic_log_lik(waves, discount: float) -> Callable:
         return total
 
     return log_lik
+
+
+def clustered_covariance(x: np.ndarray, residuals: np.ndarray, clusters, n_terms: int) -> np.ndarray:
+    """The sandwich with the usual small-sample factor. Columns of ``x`` that are collinear do no harm to the others."""
+    _, codes = np.unique(clusters, return_inverse=True)
+    influences = np.column_stack([np.bincount(codes, own * residuals) for own in np.linalg.pinv(x, 1e-10)])
+    (n_clusters, _), n = influences.shape, len(x)
+    return influences.T @ influences * n_clusters / (n_clusters - 1) * (n - 1) / (n - n_terms)
+
+
+def dummy_regression(rows, outcome: str, terms: list[str], effects: list[str], clusters: list[str]) -> SimpleNamespace:
+    """Least squares with a dummy for every level of the ``effects``; errors clustered by the first and by both."""
+    dummies = np.hstack([rows[[name]].to_numpy() == rows[name].unique() for name in effects]).astype(float)
+    x, y, k = np.hstack([rows[terms].to_numpy(float), dummies]), rows[outcome].to_numpy(float), len(terms)
+    beta = np.linalg.lstsq(x, y, 1e-10)[0]
+    residuals, plain = y - x @ beta, y - dummies @ np.linalg.lstsq(dummies, y, 1e-10)[0]
+    ways = [rows.groupby(way).ngroup() for way in (clusters[:1], clusters[1:], clusters)]
+    first, second, both = (np.diag(clustered_covariance(x, residuals, way, k + 1))[:k] for way in ways)
+    two_way = np.sqrt(np.where(first + second < both, np.nan, first + second - both))
+    within_r2 = 1 - residuals @ residuals / (plain @ plain)
+    return SimpleNamespace(beta=beta[:k], one_way=np.sqrt(first), two_way=two_way, within_r2=within_r2)
