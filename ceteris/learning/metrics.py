@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ceteris.operators.ordering import running_totals, with_value_blocks
+from ceteris.workspace import checkpoint
+
 
 def regression_metrics(df: DataFrame, outcome: str, prediction: str, by: Sequence[str] = ()) -> DataFrame:
     """``n_obs``, ``mse``, ``rmse``, ``mae`` and ``r2``, which compares with the group's own mean."""
@@ -35,3 +38,28 @@ def classification_metrics(df: DataFrame, label: str, predicted: str, by: Sequen
         "try_divide(tp, tp + fp) AS precision_rate",
         "try_divide(2 * tp, 2 * tp + fp + fn) AS f1",
     )
+
+
+def roc_curve(df: DataFrame, label: str, score: str) -> DataFrame:
+    """One row per distinct score as ``cutoff``, highest first by ``point_no``: how it does as the lowest positive one.
+
+    ``auc``, the same on every row, is the chance that a positive outscores a negative, with ties counting half. Rows
+    without a score or a 0/1 label are left out, and a ratio without a denominator is null. Equal scores are counted
+    together first, and the distinct ones are summed in blocks, so there may be any number of either.
+    """
+    scored = df.selectExpr(f"-double({score}) AS value", f"int({label}) AS label").dropna().where("label IN (0, 1)")
+    tallies = scored.groupBy("value").agg(F.expr("count_if(label = 1) AS ones"), F.expr("count_if(label = 0) AS zeros"))
+    blocks = with_value_blocks(checkpoint(tallies)).withColumn("points", F.lit(1))
+    summed = running_totals(blocks, ["points", "ones", "zeros"], [], "value", "int(block)")
+    points = checkpoint(summed.selectExpr("*", "ones_before + ones AS tp", "zeros_before + zeros AS fp"))
+    area = points.selectExpr("sum(try_divide(zeros, zeros_total) * try_divide(tp - ones / 2, ones_total))").first()[0]
+    return points.selectExpr(
+        "points_before + 1 AS point_no",
+        "0 - value AS cutoff",
+        "tp",
+        "fp",
+        "try_divide(tp, ones_total) AS recall",
+        "try_divide(fp, zeros_total) AS false_positive_rate",
+        "tp / (tp + fp) AS precision_rate",
+        "2 * tp / (tp + fp + ones_total) AS f1",
+    ).withColumn("auc", F.lit(area).cast("double"))

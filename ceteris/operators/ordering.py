@@ -33,26 +33,40 @@ def running_total(df: DataFrame, amount: Expression, by: Sequence[str], order_by
 
     ``block`` must never fall as ``order_by`` rises; one block of one group is the most a task sorts.
     """
-    rows = df.withColumns({"_block": as_column(block), "_amount": as_column(amount)})
+    summed = running_totals(df.withColumn("_amount", as_column(amount)), ["_amount"], by, order_by, block)
+    return summed.withColumnsRenamed({"_amount_before": "total_before", "_amount_total": "group_total"}).drop("_amount")
+
+
+def running_totals(
+    df: DataFrame, amounts: Sequence[str], by: Sequence[str], order_by: str, block: Expression
+) -> DataFrame:
+    """:func:`running_total` of several columns in one go, as ``<amount>_before`` and ``<amount>_total``."""
+    rows = df.withColumn("_block", as_column(block))
     group = Window.partitionBy(*by)
     earlier = group.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    totals = rows.groupBy(*by, "_block").agg(F.expr("ifnull(sum(_amount), 0) AS _amount"))
+    totals = rows.groupBy(*by, "_block").agg(*[F.expr(f"ifnull(sum({name}), 0) AS {name}") for name in amounts])
     # Each block gets an opening row that sorts first and carries the earlier blocks' total, so no join is needed.
     openings = totals.select(
         *by,
         "_block",
-        F.sum("_amount").over(earlier).alias("_amount"),
-        F.sum("_amount").over(group).alias("_total"),
+        *[F.sum(name).over(earlier).alias(name) for name in amounts],
+        *[F.sum(name).over(group).alias(f"{name}_total") for name in amounts],
     )
-    so_far = Window.partitionBy(*by, "_block").orderBy(F.isnull("_total"), order_by)
-    so_far = so_far.rowsBetween(Window.unboundedPreceding, -1)
-    summed = rows.unionByName(openings, allowMissingColumns=True).withColumns(
-        {
-            "total_before": F.coalesce(F.sum("_amount").over(so_far), F.lit(0)),
-            "group_total": F.max("_total").over(so_far),
-        }
-    )
-    return summed.where("_total IS NULL").drop("_block", "_amount", "_total")
+    is_row = F.isnull(f"{amounts[0]}_total")
+    so_far = Window.partitionBy(*by, "_block").orderBy(is_row, order_by).rowsBetween(Window.unboundedPreceding, -1)
+    sums = [F.coalesce(F.sum(name).over(so_far), F.lit(0)).alias(f"{name}_before") for name in amounts]
+    sums += [F.max(f"{name}_total").over(so_far).alias(f"{name}_total") for name in amounts]
+    both = rows.unionByName(openings, allowMissingColumns=True)
+    return both.select(*map(quoted, df.columns), *sums, is_row.alias("_is_row")).where("_is_row").drop("_is_row")
+
+
+def with_value_blocks(df: DataFrame) -> DataFrame:
+    """Add a ``block`` that rises with ``value`` and holds about equally many rows. ``df`` is read twice."""
+    blocks = min(2 * shuffle_partitions(df), MAX_BLOCKS)
+    # The cuts only balance the work. Results are exact wherever they fall.
+    cuts = df.approxQuantile("value", [no / blocks for no in range(1, blocks)], 0.25 / blocks)
+    splits = sorted({-math.inf, 0.0, *cuts, math.inf})
+    return Bucketizer(splits=splits, inputCol="value", outputCol="block").transform(df)
 
 
 def value_counts(df: DataFrame, value: Expression, by: Sequence[str] = ()) -> DataFrame:
@@ -63,12 +77,7 @@ def value_counts(df: DataFrame, value: Expression, by: Sequence[str] = ()) -> Da
 
 def cumulative_counts(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add to :func:`value_counts` the group's rows with a smaller value, ``n_below``, and ``n_total``."""
-    blocks = min(2 * shuffle_partitions(counts), MAX_BLOCKS)
-    # The cuts only balance the work. The result is exact wherever they fall.
-    cuts = counts.approxQuantile("value", [no / blocks for no in range(1, blocks)], 0.25 / blocks)
-    splits = sorted({-math.inf, 0.0, *cuts, math.inf})
-    blocked = Bucketizer(splits=splits, inputCol="value", outputCol="block").transform(counts)
-    summed = running_total(blocked, "n", by, "value", "int(block)").drop("block")
+    summed = running_total(with_value_blocks(counts), "n", by, "value", "int(block)").drop("block")
     return summed.withColumnsRenamed({"total_before": "n_below", "group_total": "n_total"})
 
 

@@ -15,7 +15,7 @@ from ceteris.learning.descent import MAX_PASSES
 from ceteris.learning.ensembles import BINS, PREDICTIONS, fit_tree_ensembles
 from ceteris.learning.kernel_svm import LANDMARKS, tune_kernel_svm
 from ceteris.learning.logit_lasso import tune_logit_lasso
-from ceteris.learning.metrics import classification_metrics
+from ceteris.learning.metrics import classification_metrics, roc_curve
 from ceteris.learning.naive_bayes import naive_bayes
 from ceteris.learning.nearest import tune_nearest
 from ceteris.learning.network import tune_network
@@ -178,6 +178,12 @@ def income_confusion_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return classification_metrics(income_naive_bayes(spark, data_dir), "label", "predicted")
 
 
+@job
+def income_roc_curve(spark: SparkSession, data_dir: str, *, decimals: int = 6) -> DataFrame:
+    """Judge the naive Bayes classifier at every cut-off of its rounded probability: ROC curve, precision, F1, area."""
+    return roc_curve(income_naive_bayes(spark, data_dir), "label", f"round(probability, {decimals})")
+
+
 def _people(spark: SparkSession, data_dir: str) -> DataFrame:
     return checkpoint(recoded(read_census(spark, data_dir)))
 

@@ -12,7 +12,7 @@ from ceteris.learning.kmeans import kmeans
 from ceteris.learning.kmedians import kmedians
 from ceteris.learning.latent_classes import latent_classes
 from ceteris.learning.logit_lasso import tune_logit_lasso
-from ceteris.learning.metrics import classification_metrics, regression_metrics
+from ceteris.learning.metrics import classification_metrics, regression_metrics, roc_curve
 from ceteris.learning.naive_bayes import naive_bayes
 from ceteris.learning.nearest import tune_nearest
 from ceteris.learning.network import tune_network
@@ -155,3 +155,13 @@ def test_degenerate_tables(table):
     assert principal_components(two.limit(0), ["x"]).records() == []
     with pytest.raises(NoFit, match="deviation"):
         latent_classes(two, [], ["x"], ["0.1 + 0.8 * x", "0.9 - 0.8 * x"])
+
+
+def test_the_roc_curve_keeps_ties_together_and_counts_them_half(table):
+    rows = [(1, 0.9), (1, 0.5), (0, 0.5), (0, 0.0), (0, -0.0), (None, 0.7), (1, None), (0, float("nan"))]
+    scored = table("label int, score double", rows)
+    curve = roc_curve(scored, "label", "score").orderBy("point_no").collect()
+    assert [tuple(row[:4]) for row in curve] == [(1, 0.9, 1, 0), (2, 0.5, 2, 1), (3, 0.0, 2, 3)]
+    assert tuple(curve[1][4:]) == pytest.approx((1, 1 / 3, 2 / 3, 4 / 5, 5.5 / 6))
+    one_class = roc_curve(scored.where("label = 1"), "label", "score").collect()
+    assert {(row.false_positive_rate, row.auc) for row in one_class} == {(None, None)}
