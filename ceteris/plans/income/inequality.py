@@ -28,7 +28,7 @@ def lorenz_curve(people: pd.DataFrame) -> pd.DataFrame | None:
     weight_share, gain_share = (np.cumsum(amounts) / amounts.sum() for amounts in (weights, weights * gains))
     gini = 1 - np.diff(weight_share, prepend=0) @ (gain_share + np.append(0, gain_share[:-1]))
     shares = {"weight_share": weight_share, "gain_share": gain_share, "gini": gini if gini >= 1e-12 else 0.0}
-    return pd.DataFrame({"capital_gain": gains, "n_persons": pooled["n_persons"].to_numpy()} | shares)
+    return pooled[["capital_gain", "n_persons"]].assign(**shares)
 
 
 LORENZ_CURVE = TableFunction(
