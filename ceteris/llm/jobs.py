@@ -12,13 +12,16 @@ from pyspark.sql import functions as F
 from ceteris.frames import spread
 from ceteris.llm.ball_tree import top_inner_products
 from ceteris.llm.collision_counting import approximate_neighbours
+from ceteris.llm.embedding_dedup import near_duplicate_vectors
 from ceteris.llm.language_id import fit_languages
 from ceteris.llm.line_dedup import drop_repeated_runs
 from ceteris.llm.mixing import capped_mixture, mix_sources
 from ceteris.llm.packing import cut_pieces, pack_pieces
+from ceteris.llm.prefix_trie import PrefixTrie, ending_digests, prefix_trie
 from ceteris.llm.secret_scan import RANDOM, RULES, find_secrets
 from ceteris.llm.sharded_search import usable_vectors
 from ceteris.llm.simhash import near_duplicate_groups
+from ceteris.llm.token_alignment import align_tokens
 from ceteris.llm.token_counts import count_tokens
 from ceteris.llm.token_models import fit_token_models, labelled_samples
 from ceteris.llm.tokenization import TokenizerFile
@@ -151,14 +154,51 @@ def _listed(spans: Column, start: str = "start") -> Column:
     return F.concat_ws(",", F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span[start], span["end"])))
 
 
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str, *, threshold: float = 0.98) -> DataFrame:
+    """Every embedding's links to near copies of the same label, and the smallest id in its group of them."""
+    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), threshold, group_col="label")
+
+
+def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct sequence of first turns, with the conversations that share it and the bytes that sharing saves."""
+    return trie_report(prefix_trie(read_table(spark, data_dir, "conversations")))
+
+
+def trie_report(trie: PrefixTrie) -> DataFrame:
+    """The nodes by their smallest member and depth, with a digest of the conversations that end at each."""
+    figures = ["conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens"]
+    nodes = trie.nodes.join(ending_digests(trie.endings), "node", "left")
+    return nodes.selectExpr(*figures, "ifnull(ends_sha256, sha2('', 256)) AS ends_sha256")
+
+
+def aligned_tokens(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    tokenizer_a: str = "byte_bpe_50k.json",
+    tokenizer_b: str = "piece_bpe_32k.model",
+) -> DataFrame:
+    """How two tokenizers line up on every document. An output folder also gets the counts, as ``token_pairs``."""
+    docs = spread(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    alignment = align_tokens(docs, TokenizerFile.read(tokenizer_a), TokenizerFile.read(tokenizer_b))
+    if out_dir:
+        OutputFolder(spark, out_dir).save("token_pairs", alignment.pairs)
+    digest = F.expr("if(groups = '', '', sha2(groups, 256))")
+    return alignment.documents.withColumn("groups_sha256", digest).drop("groups")
+
+
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     jobs = [
+        aligned_tokens,
         archived_pages,
+        conversation_prefixes,
         deduplicated_lines,
         document_languages,
         document_secrets,
         document_token_counts,
         inner_product_search,
+        near_duplicate_embeddings,
         near_duplicates,
         nearest_embeddings,
         packed_documents,

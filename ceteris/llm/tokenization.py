@@ -16,6 +16,8 @@ import pyarrow.compute as pc
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 SLICE_BYTES = 4 << 20
 REMEMBERED_BYTES = 32 << 20
+# How SentencePiece writes a blank. It writes a single byte as <0xHH>.
+PIECE_BLANK = "\u2581"
 _LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece"}
 _WORDS_PER_CALL = 100
 
@@ -44,8 +46,30 @@ class TokenizerFile:
         release = f"{self.library} {importlib.metadata.version(self.library)}\n"
         return hashlib.sha256(release.encode() + self.content).hexdigest()
 
-    def encoder(self) -> Encoder:
-        """Load the tokenizer, to run on one thread and add no special tokens, truncation or padding."""
+    def token_bytes(self) -> list[bytes]:
+        """By id, the bytes of text that a token stands for. A ``.json`` file must be a plain byte-level BPE."""
+        if self.library == "sentencepiece":
+            from sentencepiece import SentencePieceProcessor
+
+            model = SentencePieceProcessor(model_proto=self.content)
+            pieces = enumerate(model.id_to_piece(list(range(len(model)))))
+            return [
+                bytes.fromhex(piece[3:5]) if model.is_byte(no) else piece.replace(PIECE_BLANK, " ").encode()
+                for no, piece in pieces
+            ]
+        spec = json.loads(self.content)
+        if _byte_level_lengths(spec) is None:
+            raise ValueError("only the tokens of a plain byte-level BPE have bytes of their own")
+        alphabet = _byte_level_alphabet()
+        tokens = {no: token.translate(alphabet).encode("latin-1") for token, no in spec["model"]["vocab"].items()}
+        tokens |= {token["id"]: token["content"].encode() for token in spec.get("added_tokens") or []}
+        return [tokens.get(no, b"") for no in range(max(tokens) + 1)]
+
+    def encoder(self, specials_as_text: bool = False) -> Encoder:
+        """Load the tokenizer, to run on one thread and add no special tokens, truncation or padding.
+
+        With ``specials_as_text`` the string of a special token is encoded like any other, as SentencePiece always does.
+        """
         if self.library == "sentencepiece":
             from sentencepiece import SentencePieceProcessor
 
@@ -57,16 +81,17 @@ class TokenizerFile:
         tokenizer = Tokenizer.from_buffer(self.content)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        tokenizer.encode_special_tokens = specials_as_text
         plain = _text_by_text(lambda text: tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids)
         token_bytes = _byte_level_lengths(json.loads(self.content))
         return plain if token_bytes is None else WordMemory(plain, token_bytes)
 
 
-def slices_by_size(batches: Iterator[pa.RecordBatch], text_col: str) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about ``SLICE_BYTES`` of text, as ids take far more room than their text."""
+def slices_by_size(batches: Iterator[pa.RecordBatch], text_col: str, n_bytes: int = 0) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``n_bytes`` or ``SLICE_BYTES`` of text, whose ids take far more room."""
     for batch in batches:
         sizes = pc.binary_length(batch[text_col]).to_numpy()
-        _, starts = np.unique((np.cumsum(sizes) - sizes) // SLICE_BYTES, return_index=True)
+        _, starts = np.unique((np.cumsum(sizes) - sizes) // (n_bytes or SLICE_BYTES), return_index=True)
         for start, stop in itertools.pairwise([*starts, len(sizes)]):
             yield batch.slice(start, stop - start)
     # The worker goes on to other tasks, and Arrow would keep the memory of this one for itself.
@@ -140,6 +165,12 @@ def _byte_level_lengths(spec: dict) -> np.ndarray | None:
     return np.array([lengths.get(no, 0) for no in range(max(lengths) + 1)])
 
 
+def _byte_level_alphabet() -> dict[int, int]:
+    """A byte-level BPE writes visible Latin-1 bytes as themselves, and the others in order from U+0100 on."""
+    invisible = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
+    return dict(enumerate(invisible, 0x100))
+
+
 def _safe_cuts(data: np.ndarray) -> np.ndarray:
     """For each position, the end included: does a blank or line feed follow a visible character, or , or . a letter?
 
