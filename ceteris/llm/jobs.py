@@ -15,7 +15,7 @@ from ceteris.llm.collision_counting import approximate_neighbours
 from ceteris.llm.embedding_dedup import near_duplicate_vectors
 from ceteris.llm.language_id import fit_languages
 from ceteris.llm.line_dedup import drop_repeated_runs
-from ceteris.llm.mixing import capped_mixture, mix_sources
+from ceteris.llm.mixing import capped_mixture, kept_by_source, mix_sources, stated_mixture
 from ceteris.llm.packing import cut_pieces, pack_pieces
 from ceteris.llm.prefix_trie import PrefixTrie, ending_digests, prefix_trie
 from ceteris.llm.secret_scan import RANDOM, RULES, find_secrets
@@ -58,10 +58,43 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "bits_per_byte")
 
 
-def source_mixture(spark: SparkSession, data_dir: str, *, max_ratio: float = 2.0) -> DataFrame:
-    """Every document's slot in a training stream where no source outweighs two average ones."""
+def source_mixture(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    shares: tuple[str, ...] = ("src0=0.2", "src1=0.1"),
+    length: int = 0,
+    when_exhausted: str = "repeat",
+) -> DataFrame:
+    """Every document's slots in a training stream that gives sources the stated ``shares``, each as name=share.
+
+    The other sources divide the rest by their sizes. The stream has ``length`` slots, by default one per document. When
+    a source runs out, 'repeat' starts it again, 'skip' leaves its slots empty, and 'stop' ends the whole stream.
+    """
+    if when_exhausted not in ("repeat", "skip", "stop"):
+        raise ValueError("when_exhausted must be 'repeat', 'skip' or 'stop'")
     docs = read_table(spark, data_dir, "documents").select("doc_id", "source")
-    return mix_sources(docs, capped_mixture(docs, max_ratio), repeat=True)
+    stated = {name: float(share) for name, _, share in (own.rpartition("=") for own in shares)}
+    mixture = stated_mixture(docs, stated, length or None, until_exhausted=when_exhausted == "stop")
+    return _reported(docs, mix_sources(docs, mixture, repeat=when_exhausted == "repeat"), out_dir)
+
+
+def capped_source_mixture(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, max_ratio: float = 2.0
+) -> DataFrame:
+    """Every document's slot in a training stream where no source outweighs two average major ones."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "source")
+    return _reported(docs, mix_sources(docs, capped_mixture(docs, max_ratio), repeat=True), out_dir)
+
+
+def _reported(docs: DataFrame, mixed: DataFrame, out_dir: str | None) -> DataFrame:
+    """An output folder also gets the documents kept and dropped per source."""
+    if out_dir:
+        mixed = checkpoint(mixed)
+        report = kept_by_source(docs, mixed.where("selected AND epoch = 0"))
+        OutputFolder(docs.sparkSession, out_dir).save("kept_by_source", report)
+    return mixed
 
 
 def archived_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -92,9 +125,10 @@ def archived_pages(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     )
 
 
-def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the runs of three lines or fifty words that occurred before it."""
-    return drop_repeated_runs(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+def deduplicated_lines(spark: SparkSession, data_dir: str, *, min_lines: int = 3, min_words: int = 50) -> DataFrame:
+    """Every document without the runs that occurred before it, from ``min_lines`` lines or ``min_words`` words up."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return drop_repeated_runs(docs, min_lines=min_lines, min_words=min_words)
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,6 +226,7 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     jobs = [
         aligned_tokens,
         archived_pages,
+        capped_source_mixture,
         conversation_prefixes,
         deduplicated_lines,
         document_languages,

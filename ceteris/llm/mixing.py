@@ -12,6 +12,7 @@ Any number of small sources can be given as a table. Those of equal weight are t
 schedule, each with its own blocks, so only distinct weights are collected: under sqrt(2n) sizes for n rows.
 """
 
+import logging
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -27,10 +28,14 @@ from ceteris.llm.pfair import MAX_CYCLE, edf_schedule
 from ceteris.operators.ordering import assign_ids
 from ceteris.workspace import checkpoint
 
+log = logging.getLogger(__name__)
+
 # A schedule of up to this many slots, under a megabyte, is broadcast.
 BROADCAST_SLOTS = 1 << 15
 # Sources that get a smaller share of the rows have their weights in a table, which bounds the names collected.
 POOLED_BELOW = 1e-3
+# Sources with at least this share of the rows are major ones.
+MAJOR_SHARE = 0.01
 _ADDED = ["weight", "epoch", "block", "place", "release", "deadline", "slot", "selected"]
 
 
@@ -53,23 +58,59 @@ class Mixture:
         return dict(zip(names, _quotas([_exact(self.weights[name]) for name in names], [1] * len(names))))
 
 
+def stated_mixture(
+    docs: DataFrame,
+    shares: Mapping[str, float],
+    n_blocks: int | None = None,
+    *,
+    until_exhausted: bool = False,
+    source_col: str = "source",
+) -> Mixture:
+    """Targets for blocks of one row, in which the named sources have the given ``shares`` of the stream.
+
+    What the shares leave of 1 goes to all other sources, the null one included, in proportion to their rows. If they
+    leave nothing, or there is no other source, they are relative weights. A named source without rows is left out with
+    a warning. The stream has ``n_blocks`` slots, by default one per row; ``until_exhausted`` ends it sooner, before
+    any source with a weight runs out.
+    """
+    sizes, stated = _source_sizes(docs, source_col), {name: _exact(share) for name, share in shares.items()}
+    named = F.when(F.col("source").isin(list(stated)), F.col("source"))
+    n_rows = dict(sizes.groupBy(named).agg(F.sum("count")).collect())
+    if absent := sorted(stated.keys() - n_rows.keys()):
+        log.warning("no rows of %s to mix", ", ".join(absent))
+    weights = {name: stated.get(name, max(1 - sum(stated.values()), 0)) for name in n_rows}
+    ends = [math.floor(n_rows[name] * sum(weights.values()) / weight) for name, weight in weights.items() if weight]
+    length = min([sum(n_rows.values()) if n_blocks is None else n_blocks, *(ends if until_exhausted else [])])
+    pool = sizes.where(named.isNull()).withColumnRenamed("count", "weight") if weights.get(None) else None
+    return Mixture(weights, length, pool)
+
+
 def capped_mixture(docs: DataFrame, max_ratio: float = 2.0, source_col: str = "source") -> Mixture:
-    """Targets for blocks of one row, under which no source outweighs ``max_ratio`` average sources.
+    """Targets for blocks of one row, under which no source outweighs ``max_ratio`` average major sources.
 
-    Other sources keep their natural weights, and the stream is just long enough to take all their rows.
-    Every source counts in the average and has its own target, however small; the null source is one of them.
+    Other sources keep their natural weights, and the stream is just long enough to take all their rows. Minor sources
+    stay out of the average, so a long tail of them cannot lower the cap, and without a major one nothing is capped.
+    Every source has its own target, however small; the null source is one of them.
     """
-    sizes = checkpoint(docs.groupBy(column(source_col).cast("string").alias("source")).count())
-    n_rows, n_sources = sizes.agg(F.sum("count"), F.count("*")).first()
-    if not n_rows:
+    sizes = _source_sizes(docs, source_col)
+    if not (n_rows := sizes.agg(F.sum("count")).first()[0]):
         return Mixture({}, 0)
-    cap = math.ceil(max_ratio * n_rows / n_sources)
+    average = sizes.where(F.col("count") >= MAJOR_SHARE * n_rows).agg(F.avg("count")).first()[0]
+    cap = math.ceil(max_ratio * average) if average else n_rows
     targets = sizes.select("source", F.least("count", F.lit(cap)).alias("weight"))
     named = F.when(F.col("weight") >= POOLED_BELOW * n_rows, F.col("source"))
     wanted = dict(targets.groupBy(named).agg(F.sum("weight")).collect())
     return Mixture(wanted, sum(wanted.values()), targets.where(named.isNull()) if None in wanted else None)
 
 
+def kept_by_source(docs: DataFrame, kept: DataFrame, source_col: str = "source") -> DataFrame:
+    """Per ``source``: its ``n_rows`` in ``docs``, how many of them were ``kept``, and how many dropped."""
+    before, after = (df.select(column(source_col).alias("source")) for df in (docs, kept))
+    both = before.withColumn("kept", F.lit(False)).union(after.withColumn("kept", F.lit(True)))
+    counts = [F.expr("count_if(NOT kept) AS n_rows"), F.expr("count_if(kept) AS n_kept")]
+    return both.groupBy("source").agg(*counts).selectExpr("*", "n_rows - n_kept AS n_dropped")
+
+
 def mix_sources(
     docs: DataFrame,
     mixture: Mixture,
@@ -148,6 +189,10 @@ def mixed_stream(
     return placed.orderBy("slot", "origin").select("row.*")
 
 
+def _source_sizes(docs: DataFrame, source_col: str) -> DataFrame:
+    return checkpoint(docs.groupBy(column(source_col).cast("string").alias("source")).count())
+
+
 def _exact(weight: float) -> Fraction:
     if weight is None or not 0 <= weight < math.inf:
         raise ValueError("weights must be finite and not negative")

@@ -7,7 +7,7 @@ from fractions import Fraction
 import pytest
 
 from ceteris.llm import jobs
-from ceteris.llm.mixing import Mixture, capped_mixture, mix_sources, mixed_stream
+from ceteris.llm.mixing import Mixture, capped_mixture, mix_sources, mixed_stream, stated_mixture
 from tests.support.tables import physical_plan, rows_of
 
 DOCS = "doc_id long, source string"
@@ -50,7 +50,7 @@ def test_a_hot_source_is_capped_and_no_other_loses_a_row(table):
     mixture = capped_mixture(docs)
     taken = dict(mix_sources(docs, mixture).where("selected").groupBy("source").count().collect())
     assert set(mixture.weights) == {"hot", None, *(f"s{no}" for no in range(9))}
-    assert taken.pop("hot") == math.ceil(2 * docs.count() / 12)
+    assert taken.pop("hot") == math.ceil(2 * (docs.count() - 3) / 10)
     assert taken == dict(docs.where("NOT source <=> 'hot'").groupBy("source").count().collect())
     selected = mix_sources(docs, mixture).where("selected").fillna("null")
     stream = rows_of(selected, "slot", "source", "weight")
@@ -58,8 +58,8 @@ def test_a_hot_source_is_capped_and_no_other_loses_a_row(table):
 
 
 def test_a_long_tail_of_small_sources_keeps_every_row_and_its_own_deadlines(table, either_join):
-    sizes = {"hot": 2500, "warm": 1500, None: 40, **{f"s{no}": 1 + no % 9 for no in range(1200)}}
-    cap = math.ceil(2 * sum(sizes.values()) / len(sizes))
+    sizes = {"hot": 2500, "warm": 150, "mild": 110, None: 40, **{f"s{no}": 1 + no % 9 for no in range(1200)}}
+    cap = math.ceil(2 * (2500 + 150 + 110) / 3)
     wanted = {source: min(size, cap) for source, size in sizes.items()}
     docs, n_slots = sourced(table, sizes).selectExpr("*", "'text' AS text"), sum(wanted.values())
     mixture = capped_mixture(docs)
@@ -76,6 +76,36 @@ def test_a_long_tail_of_small_sources_keeps_every_row_and_its_own_deadlines(tabl
     assert [row.source for row in mixed_stream(docs, mixture).collect()] == [row.source for row in stream]
 
 
+@pytest.mark.parametrize("real", [dict.fromkeys("abcd", 5000), {"only": 5000}, {"hot": 9000, "b": 900, "c": 600}])
+def test_thousands_of_stray_sources_do_not_change_what_the_real_ones_keep(table, real):
+    alone = capped_mixture(sourced(table, real))
+    with_strays = capped_mixture(sourced(table, real | {f"stray{no}": 1 for no in range(2000)}))
+    assert with_strays.weights == alone.weights | {None: 2000} and min(alone.weights.values()) == min(real.values())
+
+
+@pytest.mark.parametrize(
+    "rule, taken, n_slots",
+    [("repeat", [100, 75, 25], 200), ("skip", [40, 75, 25], 200), ("stop", [40, 30, 10], 80)],
+)
+def test_stated_shares_with_each_rule_for_a_source_that_runs_out(spark, table, tmp_path, rule, taken, n_slots):
+    sourced(table, {"a=b": 40, "muted": 7, "other": 300, None: 100}).write.parquet(f"{tmp_path}/documents.parquet")
+    options = {"shares": ("a=b=0.5", "muted=0"), "length": 200, "when_exhausted": rule}
+    mixed = jobs.source_mixture(spark, str(tmp_path), f"{tmp_path}/out", **options)
+    stream = rows_of(mixed.where("selected"), "slot", "source", "weight")
+    assert Counter(source for _, source, _ in stream) == dict(zip(["a=b", "other", None], taken))
+    assert stream[-1][0] == n_slots - 1 and largest_deviation(stream[:80] if rule == "skip" else stream) < 1
+    kept = [("a=b", 40, 40), ("muted", 7, 0), ("other", 300, taken[1]), (None, 100, taken[2])]
+    report = spark.read.parquet(f"{tmp_path}/out/kept_by_source.parquet")
+    assert rows_of(report) == [(source, n_rows, n_kept, n_rows - n_kept) for source, n_rows, n_kept in kept]
+
+
+def test_shares_beyond_one_are_relative_and_absent_sources_are_left_out(table):
+    docs = sourced(table, {"a": 30, "b": 30, "unnamed": 9})
+    mixture = stated_mixture(docs, {"a": 3, "b": 1, "absent": 4}, until_exhausted=True)
+    assert (mixture.quotas(), mixture.n_blocks) == ({"a": 3, "b": 1, None: 0}, 40)
+    assert mix_sources(docs.limit(0), stated_mixture(docs.limit(0), {"a": 0.5}), repeat=True).count() == 0
+
+
 def test_a_pool_with_a_table_is_mixed_as_if_its_sources_were_named(table):
     docs = sourced(table, dict.fromkeys(["a", "b", "c", "d", "muted", "unlisted"], 20))
     pool = table("source string, weight double", [("b", 0.1), ("c", 0.1), ("d", 0.4), ("muted", 0.0), ("a", 9.0)])
@@ -133,7 +163,7 @@ def test_the_stream_keeps_rows_unchanged_and_their_repeats_with_them(table):
 
 
 def test_the_job_runs_no_python_on_the_executors(spark, corpus_tables, corpus):
-    mixed = jobs.source_mixture(spark, corpus_tables)
+    mixed = jobs.capped_source_mixture(spark, corpus_tables)
     assert not any(word in physical_plan(mixed) for word in ("Python", "Arrow", "Pandas", "ExistingRDD"))
     assert mixed.where("epoch = 0").count() == len(corpus)
     assert largest_deviation(rows_of(mixed.where("selected"), "slot", "source", "weight")) < 1
