@@ -6,7 +6,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ceteris.frames import collect_bounded
@@ -94,14 +94,14 @@ def fit_languages(
     lang_col: str = "lang",
     order: int = 3,
     sample_docs: int = 4000,
-    max_grams: int = 2_000_000,
+    max_grams: int = 5_000_000,
 ) -> LanguageModels:
     """Learn contexts of up to ``order`` bytes from the rows that have a language and a text with a letter.
 
     Each language is fitted on the whole texts of about ``sample_docs`` rows at most, drawn by a hash of the
-    id; copies of a text count once. The models hold at most ``max_grams`` grams, which bounds what is sent
-    to executors: a language beyond its equal share forgets its rarest ones. An empty table teaches nothing,
-    and more than ``MAX_LANGUAGES`` labels are an error.
+    id; copies of a text count once. Every gram of those texts is kept. The models are sent to all executors,
+    so more than ``max_grams`` grams are an error, as are more than ``MAX_LANGUAGES`` labels. An empty table
+    teaches nothing.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"order must be between 0 and {MAX_ORDER}")
@@ -116,9 +116,11 @@ def fit_languages(
     n_docs = F.create_map(*[F.lit(value) for size in sizes for value in size])[F.col("lang")]
     drawn = labelled.where((F.pmod("draw", n_docs) < sample_docs) & _has_letter("text"))
     sample = drawn.selectExpr("lang", "binary(text) AS text").distinct()
-    counts = _commonest(_gram_counts(sample, order), max_grams // len(sizes)).toArrow()
+    counts = _gram_counts(sample, order)
+    if (n_grams := counts.count()) > max_grams:
+        raise ValueError(f"the models would hold {n_grams:,} grams; lower sample_docs or order, or raise max_grams")
     trees, foreign_rates = {}, {}
-    for lang, own in _grouped(counts, "lang"):
+    for lang, own in _grouped(counts.toArrow(), "lang"):
         grams, n, n_spare = (own[name].to_numpy() for name in ("gram", "n", "n_spare"))
         trees[lang], foreign_rates[lang] = ContextTree(grams, n, order), _foreign_rate(grams, n, n_spare, order)
     return LanguageModels(trees, foreign_rates, order)
@@ -162,14 +164,3 @@ def _gram_counts(sample: DataFrame, order: int) -> DataFrame:
     marked = sample.withColumn("spare", F.pmod(F.xxhash64("text"), F.lit(_SPARE_EVERY)) == 0)
     partial = marked.mapInArrow(count, "lang string, gram long, n long, n_spare long")
     return checkpoint(partial.groupBy("lang", "gram").agg(F.sum("n").alias("n"), F.sum("n_spare").alias("n_spare")))
-
-
-def _commonest(counts: DataFrame, per_language: int) -> DataFrame:
-    """Whole tiers of grams, most frequent first, while a language stays within its share.
-
-    A language has at most 1,024 tiers: sixteen for each power of two of the count.
-    """
-    tiered = counts.withColumn("tier", F.expr("16 * floor(log2(n)) + pmod(xxhash64(gram), 16)"))
-    so_far = F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("tier")))
-    kept = tiered.groupBy("lang", "tier").count().withColumn("so_far", so_far).where(F.col("so_far") <= per_language)
-    return tiered.join(F.broadcast(kept), ["lang", "tier"], "left_semi").drop("tier")

@@ -113,6 +113,24 @@ def test_nothing_is_learned_from_an_empty_table(table, documents, models):
     assert models.predict(docs.limit(0)).count() == 0
 
 
-def test_the_model_size_is_bounded(spark, corpus_tables):
-    small = fit_languages(spark.read.parquet(f"{corpus_tables}/documents.parquet"), sample_docs=30, max_grams=2000)
-    assert [400 < len(tree.levels[-1].grams) <= 500 for tree in small.trees.values()] == [True] * 4
+def test_stray_labels_cost_no_language_a_gram_and_too_large_a_model_is_refused(spark, table, corpus_tables):
+    docs = spark.read.parquet(f"{corpus_tables}/documents.parquet").select("doc_id", "text", "lang")
+    strays = table("doc_id long, text string, lang string", [(-1 - no, "x", f"stray{no}") for no in range(196)])
+    grams = {lang: tree.levels[-1].grams for lang, tree in fit_languages(docs, sample_docs=30).trees.items()}
+    needed = sum(map(len, grams.values())) + 196
+    crowded = fit_languages(docs.union(strays), sample_docs=30, max_grams=needed)
+    assert all(np.array_equal(crowded.trees[lang].levels[-1].grams, own) for lang, own in grams.items())
+    with pytest.raises(ValueError, match=f"{needed:,} grams"):
+        fit_languages(docs.union(strays), sample_docs=30, max_grams=needed - 1)
+
+
+def test_fitted_predictions_and_scores_equal_those_of_the_byte_coder(table, documents):
+    training = {"de": ["der die das und", "die katze und der hund"], "en": ["the cat and the dog", "and then the end"]}
+    rows = [(len(text), text, lang) for lang, texts in training.items() for text in texts]
+    fitted, texts = fit_languages(table("doc_id long, text string, lang string", rows)), ["the hund", "und die", "d"]
+    for row, text in zip(fitted.predict(documents(texts)).orderBy("doc_id").collect(), texts, strict=True):
+        bits = {lang: coded_bits(list(map(str.encode, own)), text.encode(), 3) for lang, own in training.items()}
+        winner = min(bits, key=bits.get)
+        rivals = [*bits.values(), fitted.foreign_rates[winner] * len(text) + 128, 8 * len(text)]
+        assert (row.lang_pred, row.bits_per_byte) == (winner, pytest.approx(bits[winner] / len(text)))
+        assert row.score == pytest.approx(1 / sum(2 ** (bits[winner] - own) for own in rivals))
