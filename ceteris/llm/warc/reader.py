@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from ceteris.llm.warc.records import BLANK_LINE, DamagedArchive, Headers, parse_records, sha1_base32
+from ceteris.sources.streams import list_files, open_content
 
 _BATCH_BYTES = 8 << 20
 _ROW_BYTES = 1000
@@ -32,15 +33,14 @@ _RECORD = pa.schema(
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """The records of all plain or gzipped archives under ``path``; one task unpacks a file, record by record.
+    """The records of all plain or gzipped archives under ``path``; one task streams a file, record by record.
 
     Ids and URIs come without angle brackets. An HTTP block is split into ``http_head`` and ``payload``, which is
     left as it was transferred; any other block is all payload. ``payload_bytes`` and ``payload_digest`` (base32
     SHA-1) are measured, ``declared_digest`` is the header's. A damaged file gives the records before the damage
     and then one row with only ``file`` and ``error``. An empty file gives no rows.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    records = files.select("path", "content").mapInArrow(_unpack, from_arrow_schema(_RECORD))
+    records = list_files(spark, path).mapInArrow(_unpack, from_arrow_schema(_RECORD))
     return records.withColumn("date", F.col("date").try_cast("timestamp"))
 
 
@@ -48,7 +48,7 @@ def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows, size = [], 0
     for batch in batches:
         for file, content in zip(batch["path"].to_pylist(), batch["content"]):
-            for row in _rows_of(file, memoryview(content.as_buffer()).cast("B")):
+            for row in _rows_of(file, content):
                 rows.append(row)
                 size += _ROW_BYTES + row.get("payload_bytes", 0)
                 if size > _BATCH_BYTES:
@@ -57,10 +57,11 @@ def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_pylist(rows, _RECORD)
 
 
-def _rows_of(file: str, archive: memoryview) -> Iterator[dict]:
+def _rows_of(file: str, content: pa.Scalar) -> Iterator[dict]:
     try:
-        for headers, block in parse_records(archive):
-            yield _row(headers, block) | {"file": file}
+        with open_content(content) as archive:
+            for headers, block in parse_records(archive):
+                yield _row(headers, block) | {"file": file}
     except DamagedArchive as error:
         yield {"file": file, "error": str(error)}
 

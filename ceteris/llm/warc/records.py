@@ -1,9 +1,12 @@
 """The bytes of single WARC records."""
 
 import base64
+import functools
 import hashlib
+import itertools
 import zlib
 from collections.abc import Iterable, Iterator, Mapping
+from typing import BinaryIO
 
 GZIP_MAGIC = b"\x1f\x8b"
 GZIP_WINDOW = 16 + zlib.MAX_WBITS
@@ -27,12 +30,14 @@ def format_record(headers: Mapping[str, str], block: bytes) -> bytes:
     return b"".join([f"WARC/1.1\r\n{fields}Content-Length: {len(block)}".encode(), BLANK_LINE, block, BLANK_LINE])
 
 
-def parse_records(archive: bytes) -> Iterator[tuple[Headers, bytes]]:
+def parse_records(archive: BinaryIO) -> Iterator[tuple[Headers, bytes]]:
     """Headers, by lower-case name, and block of each record of a plain or gzipped archive, one at a time.
 
     Blocks are cut by their declared length, so a payload may itself look like a record.
     """
-    chunks, pending = iter(_inflated(archive) if archive[:2] == GZIP_MAGIC else _fed(archive)), bytearray()
+    magic = archive.read(len(GZIP_MAGIC))
+    stored = itertools.chain([magic], iter(functools.partial(archive.read, _FEED_BYTES), b""))
+    chunks, pending = _inflated(stored) if magic == GZIP_MAGIC else stored, bytearray()
 
     def read_more() -> bool:
         chunk = next(chunks, None)
@@ -74,15 +79,10 @@ def _block_length(headers: Headers) -> int:
     return int(length)
 
 
-def _fed(archive: bytes) -> Iterable[memoryview]:
-    view = memoryview(archive)
-    return (view[start : start + _FEED_BYTES] for start in range(0, len(view), _FEED_BYTES))
-
-
-def _inflated(archive: bytes) -> Iterator[bytes]:
+def _inflated(stored: Iterable[bytes]) -> Iterator[bytes]:
     """The content of consecutive gzip members, in pieces of bounded size."""
     member = None
-    for data in _fed(archive):
+    for data in stored:
         while data:
             member = member or zlib.decompressobj(GZIP_WINDOW)
             try:

@@ -68,6 +68,15 @@ def test_records_join_across_files_in_either_direction_and_through_chains(spark,
     ]
 
 
+def test_a_chain_of_forty_links_assembles_from_a_file_too_large_for_a_cell(spark, tmp_path, request):
+    spark.conf.set("spark.sql.sources.binaryFile.maxLength", 10)
+    request.addfinalizer(lambda: spark.conf.unset("spark.sql.sources.binaryFile.maxLength"))
+    chain = [record("response", "m0"), *(record("metadata", f"m{no + 1}", f"m{no}") for no in range(40))]
+    (tmp_path / "a.warc.gz").write_bytes(b"".join(map(gzip.compress, chain)))
+    captures = assemble_captures(read_warc(spark, str(tmp_path)))
+    assert rows_of(captures.selectExpr("capture_id", "size(metadata)")) == [("m0", 40)]
+
+
 def test_a_crowded_capture_is_split_without_loss(spark, tmp_path):
     notes = [record("metadata", f"m{no}", "A") for no in range(500)]
     (tmp_path / "a.warc").write_bytes(b"".join([record("response", "A"), *notes]))
