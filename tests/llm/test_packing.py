@@ -106,3 +106,14 @@ def test_the_job_packs_every_token_tightly(spark, corpus_tables, corpus, ids_of)
     assert rows_of(packed, "doc_id", "piece", "start", "length", "ids_crc32") == sorted(expected)
     fewest = sum(piece[3] for piece in expected) / 1024
     assert count_sequences(rows_of(packed, "sequence_id", "offset", "length"), 1024) < 1.005 * fewest
+
+
+def test_the_fit_meets_the_conditions_of_a_non_negative_least_squares_optimum():
+    histogram = np.append(0, np.random.default_rng(7).integers(1000, size=64) * np.linspace(0.2, 3, 64)).astype(int)
+    patterns = full_patterns(64)
+    holds = np.array([np.bincount(pattern, minlength=65)[1:] for pattern in patterns])
+    repeats = fit_repeats(patterns, histogram)
+    shortfall = histogram[1:] - repeats @ holds
+    gradient = holds @ shortfall / np.linalg.norm(shortfall)
+    assert (repeats >= 0).all() and np.linalg.norm(shortfall) > 1000
+    assert gradient.max() < 0.005 and np.abs(gradient[repeats > 0]).max() < 0.005

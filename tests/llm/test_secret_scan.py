@@ -1,16 +1,19 @@
 """Secret scans against Python's regular expressions and held-out tokens. Every credential here is made up."""
 
 import hashlib
+import itertools
+import math
 import random
 import re
 import string
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from ceteris.llm import jobs
 from ceteris.llm.secret_scan import find_secrets
-from ceteris.llm.token_models import fit_token_models, labelled_samples
+from ceteris.llm.token_models import ALPHABET, fit_token_models, labelled_samples
 from tests.support.tables import physical_plan, rows_of
 
 ASSIGNED = re.compile(r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
@@ -77,6 +80,24 @@ def test_the_ratio_follows_the_labelled_samples(table):
     assert ratio(samples.limit(0)) == 1
 
 
+def test_ratios_equal_those_of_two_plain_markov_chains(table):
+    draw = random.Random(10)
+    samples = [("".join(draw.choices(ALPHABET if no % 2 else "aeinrst_", k=20)), no % 2 == 1) for no in range(400)]
+    steps = Counter((label, *step) for token, label in samples[:300] for step in itertools.pairwise("^" + token))
+
+    def bits(token: str, label: bool) -> float:
+        shares = (
+            (steps[label, before, after] + 0.5) / sum(steps[label, before, other] + 0.5 for other in ALPHABET)
+            for before, after in itertools.pairwise("^" + token)
+        )
+        return sum(map(math.log2, shares))
+
+    schema = "token string, is_random boolean"
+    ratio = fit_token_models(table(schema, samples[:300])).log_likelihood_ratio(F.col("token"))
+    found = dict(table(schema, samples[300:]).select("token", ratio).collect())
+    assert found == pytest.approx({token: bits(token, True) - bits(token, False) for token, _ in samples[300:]})
+
+
 def test_a_very_long_text_repeated_rows_and_an_empty_table(documents, models):
     text = "é password=hunter2hunter2 " * 30_000 + "x" * 300_000
     docs = documents([(None, text), (None, text)])
