@@ -5,6 +5,8 @@ the last return the columns they were given: further ones pass through unchanged
 last stage ignores them. Texts of any length are processed whole, and an empty table gives an empty result.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from ceteris.llm.columns import column, other_columns
 from ceteris.llm.jobs import packing_report
 from ceteris.llm.language_id import fit_languages
 from ceteris.llm.line_dedup import drop_repeated_runs
-from ceteris.llm.mixing import capped_mixture, mixed_stream
+from ceteris.llm.mixing import capped_mixture, kept_by_source, mixed_stream, stated_mixture
 from ceteris.llm.simhash import drop_near_duplicates
 from ceteris.sources.outputs import OutputFolder
 from ceteris.sources.tables import read_table
@@ -49,14 +51,26 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return drop_near_duplicates(docs)
 
 
-def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Interleave the sources, in stream order. A source that outweighs two average ones is cut to that weight.
+def mix_to_target_weights(
+    spark: SparkSession,
+    docs: DataFrame,
+    sf_dir: str,
+    *,
+    shares: Mapping[str, float] | None = None,
+    length: int | None = None,
+) -> DataFrame:
+    """Interleave the sources, in stream order, to the stated ``shares``; other sources divide the rest by size.
+
+    The stream ends after ``length`` documents or before a source runs out. If neither is stated, all sources keep
+    their natural weights, except that one which outweighs two average major sources is cut to that weight.
 
     Every source has its own weight, however small, and so has the null source. Equal deadlines go to the first source
     by name, with null and very small ones last. Every row counts, whatever its text and even with a null id. The
     repeats of a row stay or go with it.
     """
-    return mixed_stream(docs, capped_mixture(docs))
+    if shares is None and length is None:
+        return mixed_stream(docs, capped_mixture(docs))
+    return mixed_stream(docs, stated_mixture(docs, shares or {}, length, until_exhausted=True))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -76,9 +90,15 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply all stages to the table ``documents``. Each result is saved under its stage's name and read back."""
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None, **targets) -> DataFrame:
+    """Apply all stages to the table ``documents``. Each result is saved under its stage's name and read back.
+
+    ``targets`` are the ``shares`` and ``length`` for mixing. What that keeps and drops is saved as ``kept_by_source``.
+    """
     out, docs = OutputFolder(spark, out_dir), read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = out.save(name, stage(spark, docs, sf_dir))
+        is_mixing = stage is mix_to_target_weights
+        given, docs = docs, out.save(name, stage(spark, docs, sf_dir, **(targets if is_mixing else {})))
+        if is_mixing:
+            out.save("kept_by_source", kept_by_source(given, docs))
     return docs
