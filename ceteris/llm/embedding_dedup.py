@@ -8,6 +8,8 @@ No pair leaves a tile: it reports a count and a local component per vector. The
 vectors of a group, so group by something fine, such as a cluster number.
 """
 
+import math
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -21,6 +23,7 @@ from ceteris.llm.int8_tiles import Coded, links, suspects
 from ceteris.workspace import checkpoint
 
 BLOCK_ROWS = 8192
+MIN_BLOCK_ROWS = 128
 
 
 def near_duplicate_vectors(
@@ -69,6 +72,9 @@ def _distinct_in_blocks(rows: DataFrame, block_rows: int) -> DataFrame:
     merged = ["first(vector) AS vector", "count(*) AS copies", "min(id) AS first_id"]
     distinct = rows.groupBy("digest", "group").agg(*map(F.expr, merged))
     distinct = checkpoint(distinct.withColumn("node", F.monotonically_increasing_id()))
+    # In a smaller table the blocks shrink, so that a group with a third of the rows still has a tile for every task.
+    shared_out = math.ceil(distinct.count() / 3 / math.sqrt(2 * shuffle_partitions(rows)))
+    block_rows = min(block_rows, max(shared_out, MIN_BLOCK_ROWS))
     groups = distinct.groupBy("group").count().where("count > 1")
     grids = ["group", "monotonically_increasing_id() AS group_no", f"int(ceil(count / {block_rows})) AS n_blocks"]
     placed = attach(distinct, checkpoint(groups.selectExpr(*grids)), "group", "left")
