@@ -7,6 +7,7 @@ Texts are encoded once, into a table in the shared folder, and are never shuffle
 and the most frequent pairs up to a fixed number. Links of rarer pairs, few and without a hot key, are joined instead.
 """
 
+import math
 import pickle
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from ceteris.frames import shuffle_partitions
 from ceteris.llm.columns import column, text_or_empty
 from ceteris.llm.token_groups import Groups, Links, Vocabularies, joined
 from ceteris.llm.tokenization import TokenizerFile, slices_by_size
@@ -31,7 +33,7 @@ SHARED_PAIRS = 1_000_000
 # A task hands on its sums by pair once it holds this many.
 HELD_PAIRS = 1_000_000
 _SLICE_BYTES = 1 << 18
-_TALLIES = pa.schema({"pair": pa.int64(), "n_docs": pa.int64(), "twins": pa.binary()})
+_TALLIES = pa.schema({"pair": pa.int64(), "n_docs": pa.int64(), "twins": pa.list_(pa.int64())})
 _FIGURES = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
 
 
@@ -136,10 +138,15 @@ def _pair_counts(encoded: DataFrame, vocabularies: Vocabularies) -> tuple[np.nda
         if held:
             yield _tally_rows(*_summed(held))
         if twins.any():
-            yield _tally_rows([None], [None], pickle.dumps(twins))
+            yield _tally_rows([None], [None], twins)
+
+    def add_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum((vector.values.to_numpy() for batch in batches for vector in batch["twins"]), np.zeros(n_ids, int))
+        yield pa.record_batch({"partial": [pickle.dumps(total)]})
 
     tallies = stored(encoded.drop("doc_id").mapInArrow(count, from_arrow_schema(_TALLIES)))
-    twins = merge_partials(tallies.select("twins").dropna())
+    vectors = tallies.where("pair IS NULL").select("twins").repartition(math.isqrt(shuffle_partitions(encoded)))
+    twins = merge_partials(vectors.mapInArrow(add_vectors, "partial binary"))
     others = tallies.where("pair IS NOT NULL").groupBy("pair").agg(F.sum("n_docs").alias("n_docs"))
     others = others.selectExpr("pair", f"int(pair div {n_ids}) AS a_id", f"int(pair % {n_ids}) AS b_id", "n_docs")
     return np.zeros(n_ids, np.int64) if twins is None else twins, checkpoint(others)
@@ -156,8 +163,8 @@ def _summed(held: list[tuple]) -> tuple[np.ndarray, np.ndarray]:
     return distinct, np.bincount(codes, counts).astype(np.int64)
 
 
-def _tally_rows(pairs: np.ndarray, counts: np.ndarray, twins: bytes | None = None) -> pa.RecordBatch:
-    vectors = pa.repeat(pa.scalar(twins, pa.binary()), len(pairs))
+def _tally_rows(pairs: np.ndarray, counts: np.ndarray, twins: np.ndarray | None = None) -> pa.RecordBatch:
+    vectors = pa.repeat(pa.scalar(twins, _TALLIES.field("twins").type), len(pairs))
     return pa.record_batch([pairs, counts, vectors], schema=_TALLIES)
 
 
