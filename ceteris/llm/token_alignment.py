@@ -55,7 +55,7 @@ def align_tokens(
     """Align a blank followed by each whole text, with the strings of special tokens taken as plain text.
 
     A byte at which a token of each side ends closes a group, and every token of A in a group is linked with every one
-    of B. A text has no tokens, and all zeros, if it is null or empty or if either side's tokens do not spell it exactly.
+    of B. A text has no tokens, and all zeros, if it is null or empty or if either side does not spell it exactly.
     Every row is a document, also with a null or repeated id. Further columns are ignored; an empty table gives no rows.
     """
     sides = [(tokenizer, tokenizer.token_bytes()) for tokenizer in (a, b)]

@@ -12,7 +12,7 @@ README = Path(jobs.__file__).with_name("README.md").read_text(encoding="utf-8")
 def test_every_job_is_documented_and_the_command_line_runs_one(spark, small_tables, monkeypatch, capsys):
     assert [name for name in jobs.all_jobs() if f"`{name}`" not in README] == []
     monkeypatch.setattr(cli, "build_session", lambda _: spark)
-    assert cli.main(["source_mixture", small_tables, "--max-ratio", "1.5"], jobs.all_jobs()) == 0
+    assert cli.main(["capped_source_mixture", small_tables, "--max-ratio", "1.5"], jobs.all_jobs()) == 0
     assert "deadline" in capsys.readouterr().out
 
 
