@@ -10,7 +10,9 @@ That rule is sequential, but the state at any slot can be found without replayin
   backlog since its release, so it needs one of the first *room* seats, where room is the smallest of those backlogs.
 * The blocks that wait are the least urgent open ones that can all be seated.
 
-So the slots are cut into segments that are replayed independently, and the result is that of one long replay.
+So the slots are cut into segments, and the states at a segment's two ends say which blocks it serves. These choose in
+the order of their deadlines, each taking the first vacant slot from its release on. The result is that of one long
+replay, and no slot has to look at all streams.
 
 A stream may have several *members*, each with the stream's quota. They share all release times and deadlines and take
 turns in order, so a count describes them all: the schedule is that of as many separate streams, at the cost of one.
@@ -48,11 +50,15 @@ def edf_schedule(
         return spark.range(0).selectExpr("id AS slot", "int(id) AS stream", "id AS turn")
     members = members or [1] * len(quotas)
     segments = _Segments(quotas, members, math.sumprod(quotas, members), min(segment_slots, n_slots))
-    first = spark.range(1, numPartitions=1).selectExpr("id AS segment", "cast(map() AS map<int, long>) AS waiting")
-    n_later = (n_slots - 1) // segments.length
-    n_tasks = min(1 + n_later // _SEGMENTS_PER_TASK, shuffle_partitions(first))
-    later = segments.following(spark.range(n_later, numPartitions=n_tasks).toDF("segment"))
-    return segments.replayed(first.unionByName(later).repartition(n_tasks, "segment")).where(F.col("slot") < n_slots)
+    first = spark.range(1, numPartitions=1).selectExpr("id AS segment", "cast(array() AS array<long>) AS waiting")
+    n_segments = 1 + (n_slots - 1) // segments.length
+    n_tasks = min(1 + n_segments // _SEGMENTS_PER_TASK, shuffle_partitions(first))
+    later = segments.following(spark.range(n_segments, numPartitions=n_tasks).toDF("segment"), n_tasks)
+    on_both_sides = "stack(2, segment, waiting, NULL, segment - 1, NULL, waiting) AS (segment, before, after)"
+    sides = first.unionByName(later).selectExpr(on_both_sides)
+    sides = sides.where(F.col("segment").between(0, n_segments - 1)).repartition(n_tasks, "segment")
+    ends = sides.groupBy("segment").agg(F.max("before").alias("before"), F.max("after").alias("after"))
+    return segments.replayed(ends).where(F.col("slot") < n_slots)
 
 
 @dataclass(frozen=True)
@@ -64,41 +70,46 @@ class _Segments:
     cycle: int
     length: int
 
-    def following(self, segments: DataFrame) -> DataFrame:
+    def following(self, segments: DataFrame, n_tasks: int) -> DataFrame:
         """The ``segment`` after each given one, and by stream how many open blocks are ``waiting`` when it starts."""
-        since_release = Window.partitionBy("stream", "turn").orderBy("segment")
+        since_release = Window.partitionBy("stream", "block").orderBy("segment")
         blocks = self._open_at_end(segments).withColumn("room", F.ifnull(F.min("room").over(since_release), F.lit(0)))
-        least_urgent_first = F.sort_array(F.collect_list(F.struct("deadline", "stream", "members", "room")), asc=False)
-        waiting = let(least_urgent_first, _seated)
-        return blocks.groupBy((F.col("segment") + 1).alias("segment")).agg(waiting.alias("waiting"))
-
-    def replayed(self, starts: DataFrame) -> DataFrame:
-        """Fill the slots of each segment one by one. Slots, turns and deadlines count from the segment's start."""
-
-        def next_block(turn: Column, stream: Column, slot: Column) -> Column:
-            share = F.col("shares")[stream]
-            unearned = F.call_function("div", turn, share["members"]) * self.cycle - share["credit"]
-            deadline = F.call_function("div", unearned + self.cycle + share["quota"] - 1, share["quota"])
-            earlier = share["due"] * share["members"]
-            block = F.struct(deadline.alias("deadline"), stream.alias("stream"), (earlier + turn).alias("turn"))
-            return F.when(unearned < (slot + 1) * share["quota"], block)
-
-        def serve(state: Column, block: Column) -> Column:
-            turns = F.transform(state["turns"], lambda turn, stream: turn + (stream == block["stream"]).cast("long"))
-            return F.struct(turns.alias("turns"), F.concat(state["served"], F.array(block)).alias("served"))
-
-        def fill(state: Column, slot: Column) -> Column:
-            most_urgent = F.array_min(F.transform(state["turns"], lambda turn, stream: next_block(turn, stream, slot)))
-            return let(most_urgent, lambda block: serve(state, block))
-
-        served_early = "(share, stream) -> if(share.credit > 0, share.members - waiting[stream], 0L)"
-        start = F.struct(
-            F.expr(f"transform(shares, {served_early})").alias("turns"),
-            F.array().cast("array<struct<deadline: long, stream: int, turn: long>>").alias("served"),
+        # Rooms are nested. A tier holds the seats that one room has beyond the next smaller one.
+        roomiest_first = Window.partitionBy("segment").orderBy(F.desc("room"), "stream")
+        seats = F.col("room") - F.lead("room", 1, 0).over(roomiest_first)
+        tiers = {"tier": F.row_number().over(roomiest_first), "seats": seats}
+        blocks = blocks.repartition(n_tasks, "segment").withColumns(tiers)
+        gathered = blocks.groupBy("segment").agg(
+            F.sort_array(F.collect_list(F.struct("deadline", "stream", "members", "tier")), asc=False).alias("blocks"),
+            F.sort_array(F.collect_list(F.struct("tier", "seats")))["seats"].alias("seats"),
         )
-        served = F.aggregate(F.sequence(F.lit(0), F.lit(self.length - 1)), start, fill)["served"]
-        slots = self._with_shares(starts).select("segment", F.posexplode(served).alias("at", "block"))
-        return slots.selectExpr(f"segment * {self.length} + at AS slot", "block.stream", "block.turn")
+        seated = gathered.select("segment", "blocks.stream", _seated(F.col("blocks"), F.col("seats")).alias("seated"))
+        return seated.selectExpr("segment + 1 AS segment", "sort_array(arrays_zip(stream, seated)).seated AS waiting")
+
+    def replayed(self, ends: DataFrame) -> DataFrame:
+        """Fill the slots of each segment, given how many blocks of each stream wait ``before`` and ``after`` it."""
+
+        def served(filled: int, waiting: str) -> str:
+            released = self._released(filled)
+            is_open = f"(share.credit + share.quota * {filled}) % {self.cycle}L > 0"
+            return f"share.members * {released} - if({is_open}, {waiting}[stream], 0L)"
+
+        def take_slot(state: Column, release: Column) -> Column:
+            def taken(at: Column) -> Column:
+                return F.struct(_occupied(state["vacant"], at).alias("vacant"), _noted(state["log"], at).alias("log"))
+
+            return let(_first_vacant(state["vacant"], release + 1), taken)
+
+        first, last, no = served(0, "before"), f"{served(self.length, 'after')} - 1", "(turn div share.members)"
+        block = f"""({self._deadline(no)} AS deadline, stream AS stream, share.due * share.members + turn AS turn,
+            {self._release(no)} AS release)"""
+        of_stream = f"if({first} > {last}, array(), transform(sequence({first}, {last}), turn -> {block}))"
+        most_urgent_first = f"sort_array(flatten(transform(shares, (share, stream) -> {of_stream}))) AS blocks"
+        blocks = self._with_shares(ends).selectExpr("segment", most_urgent_first)
+        start = F.struct(F.lit("1" * self.length).cast("binary").alias("vacant"), F.lit("").alias("log"))
+        slots = _numbers(F.aggregate("blocks.release", start, take_slot)["log"])
+        placed = blocks.select("segment", F.inline(F.arrays_zip(slots.alias("at"), "blocks")))
+        return placed.selectExpr(f"segment * {self.length} + at - 1 AS slot", "blocks.stream", "blocks.turn")
 
     def _with_shares(self, segments: DataFrame) -> DataFrame:
         """Add ``shares``: each stream's ``quota`` and ``members``, and a member's blocks ``due`` and ``credit``."""
@@ -109,39 +120,92 @@ class _Segments:
         return segments.withColumn("shares", F.expr(f"zip_with(array({quotas}), array({members}), {share})"))
 
     def _open_at_end(self, segments: DataFrame) -> DataFrame:
-        """Each stream's first block not due by the segment's end, with its ``room`` there if it is released."""
-        released = f"share.due + (share.credit + share.quota * filled + {self.cycle - 1}L) div {self.cycle}L"
-        add_released = f"(n, share) -> n + share.members * ({released})"
-        backlog = f"aggregate(shares, -(segment * {self.length} + filled), {add_released})"
-        backlogs = F.expr(f"transform(sequence(1, {self.length}), filled -> {backlog})")
-        streams = self._with_shares(segments).withColumn("backlogs", backlogs)
-        streams = streams.selectExpr("segment", "backlogs", "posexplode(shares) AS (stream, share)")
+        """Each stream's first ``block`` not due by the segment's end, with its ``room`` there if it is released."""
+        due_less_filled = f"aggregate(shares, -segment * {self.length}, (n, share) -> n + share.members * share.due)"
+        streams = self._with_shares(segments).withColumn("base", F.expr(due_less_filled))
+        streams = streams.selectExpr("segment", "base", "posexplode(shares) AS (stream, share)")
         gained = f"((share.credit + share.quota * {self.length}) div {self.cycle}L)"
-        unearned = f"({gained} * {self.cycle}L - share.credit)"
-        release = f"int(greatest({unearned}, 0) div share.quota)"
-        return streams.where("share.quota > 0").selectExpr(
+        blocks = streams.withColumn("no", F.expr(f"explode(sequence(0L, {gained}))")).selectExpr(
             "segment",
+            "base",
             "stream",
             "share.members",
-            f"share.due + {gained} AS turn",
-            f"({unearned} + {self.cycle}L + share.quota - 1) div share.quota AS deadline",
-            f"array_min(slice(backlogs, {release} + 1, {self.length})) AS room",
+            "share.due + no AS block",
+            f"no = {gained} AS is_open",
+            f"if(share.quota > 0, {self._release('no')}, {self.length}) AS release",
+            f"if(share.quota > 0, {self._deadline('no')}, NULL) AS deadline",
         )
+        # The backlog falls between releases, so it is lowest just before each of them and at the end.
+        by_release = Window.partitionBy("segment").orderBy("release")
+        until = F.lead("release", 1, self.length).over(by_release)
+        low = F.when(until > F.col("release"), F.col("base") + F.sum("members").over(by_release) - until)
+        room = F.min("low").over(Window.partitionBy("segment").orderBy(F.desc("release")))
+        return blocks.withColumn("low", low).withColumn("room", room).where("is_open")
 
+    def _released(self, filled: int) -> str:
+        """How many blocks of a ``share`` are released by then. Blocks and slots count from the segment's start."""
+        return f"((share.credit + share.quota * {filled} + {self.cycle - 1}L) div {self.cycle}L)"
 
-def _seated(blocks: Column) -> Column:
-    """By stream, how many of its open blocks get a seat within their room, if the streams choose in the given order."""
+    def _release(self, block: str) -> str:
+        return f"int(greatest({block} * {self.cycle}L - share.credit, 0) div share.quota)"
 
-    def take_seats(state: Column, block: Column) -> Column:
-        # Rooms are nested, so a seat in one is also taken from every room at least as large.
-        within = F.transform(blocks, lambda other: other["room"] >= block["room"])
-        available = F.array_min(F.zip_with(state["free"], within, lambda free, counts: F.when(counts, free)))
+    def _deadline(self, block: str) -> str:
+        return f"((({block} + 1) * {self.cycle}L - share.credit + share.quota - 1) div share.quota)"
 
-        def taken(n: Column) -> Column:
-            left = F.zip_with(state["free"], within, lambda free, counts: free - n * counts.cast("long"))
-            return F.struct(left.alias("free"), F.concat(state["seated"], F.array(n)).alias("seated"))
 
-        return let(F.least(block["members"], available), taken)
+def _seated(blocks: Column, seats: Column) -> Column:
+    """How many members of each block get one of the ``seats`` in its tier or a later one, if they choose in order.
 
-    start = F.struct(blocks["room"].alias("free"), F.array().cast("array<long>").alias("seated"))
-    return F.map_from_arrays(blocks["stream"], F.aggregate(blocks, start, take_seats)["seated"])
+    Each step either finishes a block or fills a tier, so two steps per block are enough.
+    """
+
+    def take_seats(state: Column, tier: Column) -> Column:
+        members, free = blocks[state["no"]]["members"], state["free"]
+
+        def after(spare: Column) -> Column:
+            taken = F.when(tier.isNull(), state["taken"]).otherwise(members + F.least(spare, F.lit(0)))
+            fewer = F.concat(F.slice(free, 1, tier - 1), F.array(spare), F.slice(free, tier + 1, F.size(free)))
+            return F.struct(
+                F.when(spare <= 0, _occupied(state["vacant"], tier)).otherwise(state["vacant"]).alias("vacant"),
+                F.when(spare > 0, fewer).otherwise(free).alias("free"),
+                F.when(spare < 0, state["no"]).otherwise(state["no"] + 1).alias("no"),
+                F.when(spare < 0, taken).otherwise(0).alias("taken"),
+                F.when(spare < 0, state["log"]).otherwise(_noted(state["log"], taken)).alias("log"),
+            )
+
+        return let(free[tier - 1] - (members - state["taken"]), after)
+
+    def step(state: Column, _: Column) -> Column:
+        tier = _first_vacant(state["vacant"], blocks[state["no"]]["tier"])
+        return F.when(state["no"] < F.size(blocks), let(tier, lambda found: take_seats(state, found))).otherwise(state)
+
+    vacant = F.array_join(F.transform(seats, lambda n: F.when(n > 0, "1").otherwise("0")), "")
+    start = F.struct(
+        vacant.cast("binary").alias("vacant"),
+        seats.alias("free"),
+        F.lit(0).alias("no"),
+        F.lit(0).cast("long").alias("taken"),
+        F.lit("").alias("log"),
+    )
+    return _numbers(F.aggregate(F.sequence(F.lit(1), 2 * F.size(blocks)), start, step)["log"])
+
+
+# A fold copies its state in every step: an array element by element, but bytes in one go. So the folds keep their
+# places as bytes, "1" where vacant, and their results as a log of numbers in a string.
+
+
+def _first_vacant(places: Column, start: Column) -> Column:
+    """The first vacant place from ``start`` on, counting from 1, or null."""
+    return start - 1 + F.nullifzero(F.instr(F.substr(places, start).cast("string"), "1"))
+
+
+def _occupied(places: Column, at: Column) -> Column:
+    return F.overlay(places, F.lit("0").cast("binary"), at)
+
+
+def _noted(log: Column, number: Column) -> Column:
+    return F.concat(log, number.cast("string"), F.lit(" "))
+
+
+def _numbers(log: Column) -> Column:
+    return F.split(F.rtrim(log), " ").cast("array<long>")

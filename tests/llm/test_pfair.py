@@ -31,6 +31,7 @@ def uneven_quotas(n: int, seed: int) -> list[int]:
         (uneven_quotas(5, 1), 5000, 7),
         (uneven_quotas(40, 2), 5000, 16),
         ([5000] + [1] * 30, 6000, 50),
+        (uneven_quotas(700, 4), 6000, 256),
         # Slots times quotas exceed a long here, and the last block stays open throughout.
         ([MAX_CYCLE // 3, MAX_CYCLE // 7, MAX_CYCLE // 2, MAX_CYCLE // 5003, 1], 40_000, 1024),
     ],
