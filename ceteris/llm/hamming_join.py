@@ -1,8 +1,9 @@
 """Linking all fingerprints within a Hamming distance, exactly, without comparing all pairs.
 
 Each fingerprint is stored once per part and probes the keys within its thresholds (see
-:mod:`ceteris.llm.pigeonhole`). Keys are hashed into cells of bounded size, and a crowded cell is cut
-into tiles. A task verifies one tile and hands on a spanning forest, never the pairs of a dense group.
+:mod:`ceteris.llm.pigeonhole`). A key's first bits, its *prefix*, name its cell. A probe crosses the shuffle once for
+each cell in reach, and the other bits are flipped inside the task. A crowded cell is cut into tiles. A task verifies
+one tile and hands on a spanning forest, never the pairs of a dense group.
 """
 
 import math
@@ -19,10 +20,14 @@ from ceteris.llm.components import spanning_stars
 from ceteris.llm.pigeonhole import BITS, Part, SearchPlan, flips, group_bits, halves, project, unpacked
 from ceteris.workspace import checkpoint
 
-TILE_STORED = 4096
-PROBES_PER_STORED = 16
+TILE_STORED = 1 << 18
+PROBES_PER_STORED = 8
+# Rows on one key are all compared with each other, so a tile takes this many times fewer of them.
+CROWD_WEIGHT = 128
 _FINGERPRINTS_PER_TASK = 10_000
 _ROWS_AT_ONCE = 1 << 19
+# A cell's number holds its part above this many bits of prefix.
+_PART_SHIFT = BITS // 2
 
 
 def spanning_links(
@@ -31,23 +36,28 @@ def spanning_links(
     """Edges ``a``, ``b`` that connect exactly what the links of at most ``max_distance`` bits connect.
 
     ``fingerprints`` is a checkpointed table of distinct longs, ``fingerprint``. ``n_parts`` changes only the cost;
-    by default thresholds average under 1, or under 2 beyond four billion fingerprints, where keys must be wider.
+    by default thresholds average under 1, or under 2 beyond half a billion fingerprints, where keys must be wider.
     """
     n_rows = fingerprints.count()
-    # A fingerprint turns into dozens of entries, so tasks are sized by those and not by its eight bytes.
+    # A fingerprint turns into dozens of probes, so tasks are sized by those and not by its eight bytes.
     n_tasks = min(1 + n_rows // _FINGERPRINTS_PER_TASK, shuffle_partitions(fingerprints))
     fingerprints = checkpoint(fingerprints.repartition(n_tasks))
-    n_parts = n_parts or max(2, math.ceil((max_distance + 1) / (2 if n_rows <= 1 << 32 else 3)))
+    prefix_bits = (max(2 * n_rows // tile_stored, n_tasks // 2)).bit_length()
+    n_parts = n_parts or max(2, math.ceil((max_distance + 1) / (2 if n_rows <= 1 << 29 else 3)))
     if not 2 <= n_parts <= BITS // 2:
         raise ValueError(f"n_parts must be between 2 and {BITS // 2}")
+    prefix_bits = min(prefix_bits, BITS // n_parts)
     plan = _search_plan(fingerprints, group_bits(_bit_correlation(fingerprints), n_parts), max_distance)
-    n_cells = max(1, math.ceil(2 * n_parts * n_rows / tile_stored))
-    entries = _entries(fingerprints, plan).withColumn("cell", F.pmod(F.xxhash64("key"), F.lit(n_cells)))
+    suffix_widths = [len(part) - prefix_bits for part in plan.parts]
 
     def verify(tile: pa.Table) -> pa.Table:
-        return pa.table(_verified(tile, max_distance), ["a", "b"])
+        width = suffix_widths[tile["cell"][0].as_py() >> _PART_SHIFT]
+        return pa.table(_verified(tile, width, max_distance), ["a", "b"])
 
-    return _tiled(entries, tile_stored).groupBy("cell", "tile").applyInArrow(verify, "a long, b long")
+    tiles = _tiled(checkpoint(_keyed(fingerprints, plan, prefix_bits)), prefix_bits, tile_stored)
+    # The entries are small and the work on them is large, so their partitions must not be merged by size.
+    tiles = tiles.repartition(shuffle_partitions(tiles), "cell", "tile")
+    return tiles.groupBy("cell", "tile").applyInArrow(verify, "a long, b long")
 
 
 def _bit_correlation(fingerprints: DataFrame) -> np.ndarray:
@@ -81,53 +91,91 @@ def _summed(amounts: DataFrame, n_cells: int) -> np.ndarray:
     return np.bincount(sums["cell"].to_numpy(), sums["n"].to_numpy(), n_cells)
 
 
-def _entries(fingerprints: DataFrame, plan: SearchPlan) -> DataFrame:
-    """Each fingerprint under its own ``key`` in every part, and as a ``probe`` under the keys it has to visit."""
+def _keyed(fingerprints: DataFrame, plan: SearchPlan, prefix_bits: int) -> DataFrame:
+    """Each fingerprint once per part: its key as ``cell`` and ``suffix``, and its ``threshold`` there."""
 
     def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = batch["fingerprint"].to_numpy()
-            for no, (part, thresholds) in enumerate(zip(plan.parts, plan.thresholds(values).T)):
-                keys = no << BITS // 2 | project(values, part)
-                yield _entry_batch(keys, values, probe=False)
-                for n_flipped in range(thresholds.max(initial=-1) + 1):
-                    masks, asking = flips(len(part), n_flipped), np.flatnonzero(thresholds >= n_flipped)
-                    for rows in np.array_split(asking, 1 + len(asking) * len(masks) // _ROWS_AT_ONCE):
-                        yield _entry_batch((keys[rows, None] ^ masks).ravel(), values[rows].repeat(len(masks)), True)
+            for no, (part, thresholds) in enumerate(zip(plan.parts, plan.thresholds(values, prefix_bits).T)):
+                suffixes, prefixes = np.divmod(project(values, part), 1 << prefix_bits)
+                columns = [no << _PART_SHIFT | prefixes, thresholds.astype(np.int8), suffixes, values]
+                yield pa.record_batch(columns, ["cell", "threshold", "suffix", "fingerprint"])
 
-    return fingerprints.mapInArrow(enter, "key long, fingerprint long, probe boolean")
+    return fingerprints.mapInArrow(enter, "cell long, threshold byte, suffix long, fingerprint long")
 
 
-def _entry_batch(keys: np.ndarray, fingerprints: np.ndarray, probe: bool) -> pa.RecordBatch:
-    return pa.record_batch({"key": keys, "fingerprint": fingerprints, "probe": np.full(len(keys), probe)})
+def _routed(rows: DataFrame, prefix_bits: int) -> DataFrame:
+    """Each row in every ``cell`` within its ``threshold``, less the flips spent on getting there."""
 
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            thresholds = batch["threshold"].to_numpy()
+            for n_flipped, origins, cells in _within(batch["cell"].to_numpy(), thresholds, prefix_bits):
+                carried = batch.drop_columns(["cell", "threshold"]).take(origins).columns
+                yield pa.record_batch([cells, thresholds[origins] - n_flipped, *carried], batch.schema.names)
 
-def _tiled(entries: DataFrame, tile_stored: int) -> DataFrame:
-    """Cut each crowded cell into a grid of tiles, so that every probe meets every stored row in one of them."""
-    grids = entries.groupBy("cell").agg(
-        F.expr(f"int(1 + count_if(NOT probe) div {tile_stored})").alias("height"),
-        F.expr(f"int(1 + count_if(probe) div {tile_stored * PROBES_PER_STORED})").alias("width"),
-    )
-    placed = attach(entries, checkpoint(grids.where("height > 1 OR width > 1")), "cell", "left")
+    return rows.mapInArrow(route, rows.schema.toNullable())
+
+
+def _within(keys: np.ndarray, thresholds: np.ndarray, width: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """All keys within each key's threshold, in bounded pieces: the bits flipped, the keys' rows and the new keys."""
+    for n_flipped in range(min(int(thresholds.max(initial=-1)), width) + 1):
+        masks, asking = flips(width, n_flipped), np.flatnonzero(thresholds >= n_flipped)
+        for rows in np.array_split(asking, 1 + len(asking) * len(masks) // _ROWS_AT_ONCE):
+            yield n_flipped, np.tile(rows, len(masks)), (masks[:, None] ^ keys[rows]).ravel()
+
+
+def _tiled(keyed: DataFrame, prefix_bits: int, tile_stored: int) -> DataFrame:
+    """Stored rows, with a threshold of -1, and probes, such that each probe meets each row of its cell in one tile."""
+    entries = keyed.withColumn("threshold", F.lit(-1).cast("byte")).union(_routed(keyed, prefix_bits))
+    placed = attach(entries, checkpoint(_grids(keyed, prefix_bits, tile_stored)), "cell", "left")
     placed = placed.fillna(1, ["height", "width"]).withColumn("draw", F.xxhash64("fingerprint"))
-    copies = placed.withColumn("copy", F.expr("explode(sequence(0, if(probe, height, width) - 1))"))
-    tile = "if(probe, copy + height * pmod(draw, width), pmod(draw, height) + height * copy) AS tile"
-    return copies.selectExpr("cell", tile, "key", "fingerprint", "probe")
-
-
-def _verified(tile: pa.Table, max_distance: int) -> list[np.ndarray]:
-    """Compare each probe with the stored fingerprints of its key, a bounded number of candidates at a time."""
-    keys, values, is_probe = (tile[name].to_numpy() for name in ("key", "fingerprint", "probe"))
-    order = np.argsort(keys[~is_probe])
-    stored_keys, stored, probes = keys[~is_probe][order], values[~is_probe][order], values[is_probe]
-    firsts = np.searchsorted(stored_keys, keys[is_probe], "left")
-    sizes = np.searchsorted(stored_keys, keys[is_probe], "right") - firsts
+    copies = placed.withColumn("copy", F.expr("explode(sequence(0, if(threshold < 0, width, height) - 1))"))
+    tile = "if(threshold < 0, pmod(draw, height) + height * copy, copy + height * pmod(draw, width)) AS tile"
+    return copies.selectExpr("cell", tile, "threshold", "suffix", "fingerprint")
+
+
+def _grids(keyed: DataFrame, prefix_bits: int, tile_stored: int) -> DataFrame:
+    """The ``height`` and ``width`` in tiles of each cell that has too many rows, or too many on the same keys.
+
+    The root of the summed squares of the rows per key bounds the candidates, by the Cauchy-Schwarz inequality.
+    Counts are routed in place of the probes, so these are made only once.
+    """
+    by_key = keyed.groupBy("cell", "threshold", "suffix").count()
+    load = f"greatest(sum(count), {CROWD_WEIGHT} * sqrt(sum(double(count) * (count - 1)))) AS load"
+    loads = checkpoint(by_key.groupBy("cell", "threshold").agg(F.expr(load)))
+    arriving = _routed(loads, prefix_bits).selectExpr("cell", "0D", "load")
+    both = loads.selectExpr("cell", "load AS stored", "0D AS probes").union(arriving)
+    grids = both.groupBy("cell").agg(
+        F.expr(f"int(1 + sum(stored) / {tile_stored}) AS height"),
+        F.expr(f"int(1 + sum(probes) / {tile_stored * PROBES_PER_STORED}) AS width"),
+    )
+    return grids.where("height > 1 OR width > 1")
+
+
+def _verified(tile: pa.Table, suffix_width: int, max_distance: int) -> list[np.ndarray]:
+    """The roots and leaves of stars that span the links of one tile."""
     roots = leaves = np.empty(0, np.int64)
-    _, cuts = np.unique(np.cumsum(sizes) // _ROWS_AT_ONCE, return_index=True)
-    for rows in np.split(np.arange(len(sizes)), cuts[1:]):
-        n = sizes[rows]
-        a = probes[rows].repeat(n)
-        b = stored[np.arange(n.sum()) + (firsts[rows] - np.cumsum(n) + n).repeat(n)]
+    for a, b in _candidates(tile.sort_by("suffix"), suffix_width):
         linked = (a < b) & (np.bitwise_count((a ^ b).view(np.uint64)) <= max_distance)
-        roots, leaves = spanning_stars(np.append(roots, a[linked]), np.append(leaves, b[linked]))
+        if linked.any():
+            roots, leaves = spanning_stars(np.append(roots, a[linked]), np.append(leaves, b[linked]))
     return [roots, leaves]
+
+
+def _candidates(tile: pa.Table, suffix_width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each probe beside the stored fingerprints whose suffix is within its threshold, a bounded number at a time."""
+    suffixes, values, thresholds = (tile[name].to_numpy() for name in ("suffix", "fingerprint", "threshold"))
+    stored = values[thresholds < 0]
+    if not len(stored):
+        return
+    keys, firsts, sizes = np.unique(suffixes[thresholds < 0], return_index=True, return_counts=True)
+    for _, origins, wanted in _within(suffixes, thresholds, suffix_width):
+        at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+        found = np.flatnonzero(keys[at] == wanted)
+        _, cuts = np.unique(np.cumsum(sizes[at[found]]) // _ROWS_AT_ONCE, return_index=True)
+        for probes in np.split(found, cuts[1:]):
+            n = sizes[at[probes]]
+            partners = np.arange(n.sum()) + (firsts[at[probes]] - np.cumsum(n) + n).repeat(n)
+            yield values[origins[probes]].repeat(n), stored[partners]

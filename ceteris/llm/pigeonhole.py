@@ -12,8 +12,9 @@ from dataclasses import dataclass
 import numpy as np
 
 BITS = 64
-# Sending one probe through a shuffle costs about as much as verifying this many candidates.
+# Sending one probe through a shuffle, and looking up one key in a task, cost about as much as this many candidates.
 PROBE_COST = 100
+LOOKUP_COST = 8
 
 Part = tuple[int, ...]
 
@@ -37,6 +38,11 @@ def flips(width: int, n_flipped: int) -> np.ndarray:
     return np.array([sum(1 << bit for bit in bits) for bits in chosen], np.int64)
 
 
+def probing_cost(width: int, prefix_bits: int, distance: int) -> int:
+    """The cost of visiting all keys exactly ``distance`` bits away. Only flips in the prefix cross the shuffle."""
+    return PROBE_COST * math.comb(min(prefix_bits, width), distance) + LOOKUP_COST * math.comb(width, distance)
+
+
 def group_bits(correlation: np.ndarray, n_parts: int) -> list[Part]:
     """Parts of equal width, each grown from the most correlated pair left by adding the bit closest to it.
 
@@ -91,14 +97,14 @@ class SearchPlan:
         shares = [_by_distance(histogram / max(total, 1), max_distance) for histogram in histograms]
         return cls(parts, shares, total, max_distance)
 
-    def thresholds(self, fingerprints: np.ndarray) -> np.ndarray:
+    def thresholds(self, fingerprints: np.ndarray, prefix_bits: int = BITS) -> np.ndarray:
         """Each fingerprint's cheapest thresholds. Candidates are estimated as if a part's halves were independent."""
         near = [shares[project(fingerprints, half)] for half, shares in zip(halves(self.parts), self.shares)]
         costs = np.zeros((len(fingerprints), len(self.parts), self.max_distance + 2))
         for no, (part, low, high) in enumerate(zip(self.parts, near[::2], near[1::2])):
             for distance in range(self.max_distance + 1):
                 candidates = self.n_fingerprints * (low[:, : distance + 1] * high[:, distance::-1]).sum(axis=1)
-                costs[:, no, distance + 1] = candidates + PROBE_COST * math.comb(len(part), distance)
+                costs[:, no, distance + 1] = candidates + probing_cost(len(part), prefix_bits, distance)
         return cheapest_allocation(costs.cumsum(axis=2))
 
 

@@ -49,7 +49,8 @@ def test_the_job_equals_brute_force(spark, corpus_tables, corpus):
 
 
 @pytest.mark.parametrize(
-    "max_distance, n_parts, tile_stored", [(4, None, 4096), (4, 5, 64), (3, 2, 256), (0, None, 64)]
+    "max_distance, n_parts, tile_stored",
+    [(4, None, 4096), (4, 5, 64), (3, 2, 256), (0, None, 64), (4, 3, 1024), (4, 2, 1 << 18)],
 )
 def test_no_link_is_missed_in_crowded_buckets_or_between_lone_pairs(table, max_distance, n_parts, tile_stored):
     random = np.random.default_rng(6)
