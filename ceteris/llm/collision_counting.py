@@ -3,7 +3,8 @@
 Each random projection of a shard is one sorted array. A row collides with a query in an array when
 it lies in a window centred on the query. Near rows collide in most arrays, so only rows whose count
 reaches a threshold have their distance computed. Widening the windows stands in for hashing again at
-a larger radius ("virtual rehashing") and reads only the entries that are new.
+a larger radius ("virtual rehashing"). A window's rows are a bit set, so collisions are counted for 64 rows
+per operation and for many queries at once.
 """
 
 import functools
@@ -11,15 +12,18 @@ import math
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from ceteris.llm.sharded_search import SHARD_ROWS, Hits, Vectors, search_shards, usable_vectors
+from ceteris.llm.regional_search import nearest_first, search_regions
+from ceteris.llm.sharded_search import SHARD_ROWS, Hits, Vectors, usable_vectors
 
 # A window reaches this many search radii to either side; near rows and far ones differ most about here.
 WINDOW_REACH = 1.15
 RADIUS_GROWTH = 1.25
 # The first radius is at least this share of the spread of the shard's projections.
 _FIRST_RADIUS = 1 / 16
+# Each array is cut into this many stretches, and a window is widened to whole ones. That can only add collisions.
+_STRETCHES = 256
+_WORDS_AT_ONCE = 1 << 18
 
 
 def approximate_neighbours(
@@ -38,7 +42,8 @@ def approximate_neighbours(
 
     ``score`` is the exact Euclidean distance, in doubles. Every row is indexed, and each true neighbour is
     found with a probability of at least ``recall``, whatever the data; more ``projections`` leave fewer rows
-    to verify. The row with the query's own id is no candidate, and ties go to the smaller id.
+    to verify. The row with the query's own id is no candidate, and ties go to the smaller id. Rows are sharded by
+    where they lie, and a query skips the regions beyond the k-th distance that it found in its own.
 
     Rows with a null id, a null vector or a null or non-finite component take no part. A repeated id counts
     once, with its smallest vector. Short and empty vectors are padded with zeros. Other columns are
@@ -47,9 +52,7 @@ def approximate_neighbours(
     corpus, queries = (usable_vectors(df, id_col, vector_col) for df in (corpus, queries))
     threshold = collision_threshold(projections, recall)
     search = functools.partial(_search_shard, k=k, projections=projections, threshold=threshold, seed=seed)
-    return search_shards(
-        corpus, queries, search, k, best_first=F.asc("score"), score_type="double", shard_rows=shard_rows
-    )
+    return search_regions(corpus, queries, search, k, seed=seed, shard_rows=shard_rows)
 
 
 def collision_threshold(projections: int, recall: float) -> int:
@@ -66,60 +69,88 @@ def collision_threshold(projections: int, recall: float) -> int:
 def _search_shard(
     shard: Vectors, queries: Vectors, kth: np.ndarray, *, k: int, projections: int, threshold: int, seed: int
 ) -> Hits:
-    index = SortedProjections(shard, projections, threshold, seed)
-    limits = np.where(np.isnan(kth), np.inf, kth)
-    ids, distances = zip(*(index.nearest(*query, k) for query in zip(queries.ids, queries.matrix, limits)))
-    return Hits(np.repeat(queries.ids, list(map(len, ids))), np.concatenate(ids), np.concatenate(distances))
+    return SortedProjections(shard, projections, threshold, seed).nearest(queries, np.fmin(kth, np.inf), k)
 
 
 class SortedProjections:
-    """The index of one shard."""
+    """The index of one shard: the values at which each array's stretches begin and end, and the rows before each."""
 
     def __init__(self, shard: Vectors, projections: int, threshold: int, seed: int):
         self.shard, self.threshold, self.n_verified = shard, threshold, 0
         self.directions = np.random.default_rng(seed).standard_normal((projections, shard.matrix.shape[1]))
-        values = self.directions @ shard.matrix.T
+        values, n = self.directions @ shard.matrix.T, len(shard.ids)
         order = np.argsort(values, axis=1)
         values = np.take_along_axis(values, order, axis=1)
-        self.spread = np.median(values[:, 3 * len(shard.ids) // 4] - values[:, len(shard.ids) // 4])
-        self.rows = order.ravel().astype(np.min_scalar_type(len(shard.ids)))
+        self.spread = np.median(values[:, 3 * n // 4] - values[:, n // 4])
+
+        stride, self.n_words = math.ceil(n / _STRETCHES), math.ceil(n / 64)
+        starts, self.array_no = np.arange(0, n, stride), np.arange(projections)[:, None]
         # Complex numbers sort by their real part first, so one binary search serves all arrays at once.
-        self.array_no = np.arange(projections)
-        self.entries = (self.array_no[:, None] + 1j * values).ravel()
-
-    def nearest(self, query_id: int, query: np.ndarray, limit: float, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and distances of up to ``k`` near rows. No radius beyond ``limit`` is searched."""
-        centres = self.directions @ query
-        starts = stops = self._positions(centres, "left")
-        collisions = np.zeros(len(self.shard.ids), np.int64)
-        unverified = self.shard.ids != query_id
-        rows, distances = np.empty(0, np.int64), np.empty(0)
-        radius = limit if math.isfinite(limit) else _FIRST_RADIUS * (self.spread or np.linalg.norm(query) or 1.0)
-        while True:
-            lower = self._positions(centres - WINDOW_REACH * radius, "left")
-            upper = self._positions(centres + WINDOW_REACH * radius, "right")
-            collisions += self._occurrences(np.append(lower, stops), np.append(starts, upper))
-            starts, stops = lower, upper
-
-            frequent = np.flatnonzero(unverified & (collisions >= self.threshold))
-            unverified[frequent] = False
-            self.n_verified += len(frequent)
-            rows = np.append(rows, frequent)
-            distances = np.append(distances, np.sqrt(np.square(self.shard.matrix[frequent] - query).sum(axis=1)))
-            kept = np.lexsort((rows, distances))[:k]
-            rows, distances = rows[kept], distances[kept]
-
-            limit = min(limit, distances[-1]) if len(rows) == k else limit
-            if radius >= limit or not unverified.any():
-                return self.shard.ids[rows], distances
-            radius = min(radius * RADIUS_GROWTH, limit)
-
-    def _positions(self, values: np.ndarray, side: str) -> np.ndarray:
-        """Where each array holds its one of ``values``, erring outwards: copies may project a rounding apart."""
-        rounding = 1e-12 * np.abs(values).max() * (1 if side == "right" else -1)
-        return np.searchsorted(self.entries, self.array_no + 1j * (values + rounding), side)
-
-    def _occurrences(self, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
-        """How often each row lies in the given stretches of the arrays."""
-        entered = np.concatenate([self.rows[start:stop] for start, stop in zip(starts.tolist(), stops.tolist())])
-        return np.bincount(entered, minlength=len(self.shard.ids))
+        self.firsts = (self.array_no + 1j * values[:, starts]).ravel()
+        self.lasts = (self.array_no + 1j * values[:, np.minimum(starts + stride, n) - 1]).ravel()
+        entering = np.zeros((projections, len(starts) + 1, self.n_words), np.uint64)
+        words = np.ravel_multi_index((self.array_no, 1 + np.arange(n) // stride, order >> 6), entering.shape)
+        np.add.at(entering.ravel(), words.ravel(), np.uint64(1) << (order & 63).ravel().astype(np.uint64))
+        self.rows_before = np.bitwise_or.accumulate(entering, axis=1, out=entering).reshape(-1, self.n_words)
+
+    def nearest(self, queries: Vectors, limits: np.ndarray, k: int) -> Hits:
+        """Up to ``k`` near rows of each query. No radius beyond its one of ``limits`` is searched."""
+        step = max(1, _WORDS_AT_ONCE // (len(self.directions) * self.n_words))
+        chunks = [slice(start, start + step) for start in range(0, len(limits), step)]
+        found = [self._rehashed(queries.ids[chunk], queries.matrix[chunk], limits[chunk], k) for chunk in chunks]
+        return Hits(*map(np.concatenate, zip(*found)))
+
+    def _rehashed(self, ids: np.ndarray, points: np.ndarray, limits: np.ndarray, k: int) -> Hits:
+        """Widen each query's windows until their radius reaches its k-th distance or its limit."""
+        centres, unverified = self.directions @ points.T, ids[:, None] != self.shard.ids
+        scales = np.full(len(ids), self.spread) if self.spread else np.linalg.norm(points, axis=1)
+        radii = np.where(np.isfinite(limits), limits, _FIRST_RADIUS * np.where(scales > 0, scales, 1))
+        best, active = Hits(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)), np.arange(len(ids))
+        while len(active):
+            at, rows = np.nonzero(self._frequent(centres[:, active], radii[active]) & unverified[active])
+            unverified[active[at], rows] = False
+            distances = self._distances(points, active[at], rows)
+            near = distances <= limits[active[at]]
+            verified = Hits(active[at[near]], self.shard.ids[rows[near]], distances[near])
+            best, kth = nearest_first([best, verified], np.arange(len(ids)), k)
+            limits = np.fmin(limits, kth)
+            active = active[(radii < limits)[active] & unverified[active].any(axis=1)]
+            radii = np.minimum(radii * RADIUS_GROWTH, limits)
+        return best._replace(query_id=ids[best.query_id])
+
+    def _frequent(self, centres: np.ndarray, radii: np.ndarray) -> np.ndarray:
+        """By query and row, whether the row lies in at least the threshold of the query's windows."""
+        # Windows err outwards, since copies may project a rounding apart.
+        reach = WINDOW_REACH * radii + 1e-12 * np.abs(centres).max(axis=0)
+        lower = np.searchsorted(self.lasts, self.array_no + 1j * (centres - reach), "left") + self.array_no
+        upper = np.searchsorted(self.firsts, self.array_no + 1j * (centres + reach), "right") + self.array_no
+        frequent = set_in_at_least(self.rows_before[upper] ^ self.rows_before[lower], self.threshold)
+        return np.unpackbits(frequent.astype("<u8").view(np.uint8), 1, len(self.shard.ids), "little").view(bool)
+
+    def _distances(self, points: np.ndarray, queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        self.n_verified += len(rows)
+        distances, step = np.empty(len(rows)), max(1, _WORDS_AT_ONCE // 8 // points.shape[1])
+        for start in range(0, len(rows), step):
+            offsets = self.shard.matrix[rows[start : start + step]] - points[queries[start : start + step]]
+            distances[start : start + step] = np.square(offsets, out=offsets).sum(axis=1)
+        return np.sqrt(distances)
+
+
+def set_in_at_least(sets: np.ndarray, threshold: int) -> np.ndarray:
+    """The bits that at least ``threshold`` of the ``sets`` have, along the first axis.
+
+    Each binary digit of the counts is a bit set of its own, and halves of the counts are added like binary numbers.
+    """
+    padding = np.zeros(((1 << (len(sets) - 1).bit_length()) - len(sets), *sets.shape[1:]), sets.dtype)
+    digits = [np.concatenate([sets, padding]) if len(padding) else sets]
+    while half := len(digits[0]) // 2:
+        carry, sums = digits[0][:half] & digits[0][half:], [digits[0][:half] ^ digits[0][half:]]
+        for digit in digits[1:]:
+            differ = digit[:half] ^ digit[half:]
+            sums.append(differ ^ carry)
+            carry = (digit[:half] & digit[half:]) | (differ & carry)
+        digits = [*sums, carry]
+    reached = ~np.zeros_like(sets[0])
+    for place, digit in enumerate(digits):
+        reached = reached & digit[0] if threshold >> place & 1 else reached | digit[0]
+    return reached

@@ -7,8 +7,14 @@ import pytest
 
 from ceteris.llm import jobs
 from ceteris.llm.ball_tree import Ball, BranchAndBound, top_inner_products
-from ceteris.llm.collision_counting import SortedProjections, approximate_neighbours, collision_threshold
-from ceteris.llm.sharded_search import Vectors
+from ceteris.llm.collision_counting import (
+    SortedProjections,
+    approximate_neighbours,
+    collision_threshold,
+    set_in_at_least,
+)
+from ceteris.llm.regional_search import search_regions
+from ceteris.llm.sharded_search import Hits, Vectors
 from tests.support.tables import assert_rows, assert_same_table, read_pandas, rows_of, run_sql
 
 WHOLE, REAL = "vec_id long, embedding array<long>", "vec_id long, embedding array<double>"
@@ -89,10 +95,37 @@ def test_collision_counting_reaches_its_recall_with_exact_distances(table, shape
 def test_only_frequent_colliders_are_verified():
     points = clusters(np.random.default_rng(4), 4000, 32)
     index = SortedProjections(Vectors(np.arange(4000), points), 128, collision_threshold(128, 0.97), 0)
-    assert all(len(index.nearest(no, points[no], math.inf, 10)[0]) == 10 for no in range(20))
+    found = index.nearest(Vectors(np.arange(20), points[:20]), np.full(20, math.inf), 10)
+    assert np.bincount(found.query_id).tolist() == [10] * 20
     assert index.n_verified < 0.05 * 20 * 4000
 
 
+@pytest.mark.parametrize("n_sets", [1, 2, 13, 128])
+def test_counting_in_bit_sets_equals_plain_counting(n_sets):
+    bits = np.random.default_rng(5).random((n_sets, 3, 128)) < np.linspace(0, 1, 128)
+    sets = np.packbits(bits, axis=2).view(np.uint64)
+    for threshold in range(n_sets + 1):
+        reached = np.unpackbits(set_in_at_least(sets, threshold).view(np.uint8), axis=1)
+        assert (reached == (bits.sum(axis=0) >= threshold)).all()
+
+
+def test_distant_regions_are_skipped_without_losing_a_neighbour(spark, table):
+    points, ids = clusters(np.random.default_rng(6), 16_000, 16), np.arange(16_000)
+    pairs_met = spark.sparkContext.accumulator(0)
+
+    def every_row(shard: Vectors, queries: Vectors, _: np.ndarray) -> Hits:
+        pairs_met.add(len(shard.ids) * len(queries.ids))
+        distances = np.linalg.norm(queries.matrix[:, None] - shard.matrix, axis=2)
+        distances[queries.ids[:, None] == shard.ids] = math.inf
+        return Hits(queries.ids.repeat(len(shard.ids)), np.tile(shard.ids, len(queries.ids)), distances.ravel())
+
+    rows = table("id long, vector array<double>", zip(ids, points))
+    found = rows_of(search_regions(rows, rows.where("id < 200"), every_row, 10), "query_id", "rank", "vec_id")
+    nearest = [ranked(ids, np.linalg.norm(points - points[no], axis=1), no, 10) for no in range(200)]
+    assert found == [(no, rank, row) for no, own in enumerate(nearest) for rank, row in enumerate(own, 1)]
+    assert pairs_met.value < 0.2 * 200 * 16_000
+
+
 def test_the_inner_product_job_equals_its_statement(spark, corpus_tables):
     expected = run_sql(corpus_tables, jobs.sql_statement(jobs.inner_product_search))
     assert_same_table(jobs.inner_product_search(spark, corpus_tables).toArrow(), expected)
