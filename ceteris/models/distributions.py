@@ -43,6 +43,17 @@ def two_sided_p_value(statistic: float, df: float | None = None) -> float:
     return f_p_value(statistic**2, 1, df)
 
 
+def critical_value(level: float, df: float | None = None) -> float:
+    """The size that Student's t, or without ``df`` the normal, stays below with probability ``level``."""
+    if not 0 < level < 1 - SMALLEST_P_VALUE:
+        raise ValueError("the level must lie between 0 and 1")
+    low, high = 1e-100, 1e100
+    while high > low * (1 + 1e-13):
+        middle = math.sqrt(low * high)
+        low, high = (middle, high) if two_sided_p_value(middle, df) > 1 - level else (low, middle)
+    return high
+
+
 def f_p_value(statistic: float, df1: float, df2: float) -> float:
     """The upper tail of the F distribution."""
     df2 = min(df2, max(LARGEST_DF, LARGEST_DF * df1 / 100))

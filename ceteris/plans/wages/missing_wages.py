@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ceteris.features.fills import FillMean
 from ceteris.frames import local_frame
+from ceteris.models.convergence import chain_trace, scale_reduction
 from ceteris.models.estimates import attempt
-from ceteris.models.imputation import impute_chained
+from ceteris.models.imputation import imputation_cycles, impute_chained
 from ceteris.models.linear import ols
+from ceteris.models.pooling import PooledFit
 from ceteris.models.selection import MILLS, SelectionModel, heckman
 from ceteris.models.tables import P_STARS, labelled_records, side_by_side
 from ceteris.neighbours.donors import impute_from_donors
@@ -68,6 +70,44 @@ def wage_multiple_imputation(
     return copies.pooled_ols("logwage", TENURE_TERMS)
 
 
+@job
+def wage_imputation_inference(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    imputations: int = 20,
+    burn_in: int = 20,
+    seed: int = 100,
+    level: float = 0.95,
+) -> DataFrame:
+    """Test each term of the multiply imputed wage equation, with intervals and the information lost to the gaps.
+
+    The joint test of both tenure terms is saved as ``tenure_test``.
+    """
+    workers = wage_sample(read_table(spark, data_dir, "workers"))
+    copies = impute_chained(workers, "worker_id", WAGE_VARIABLES, imputations, burn_in, seed=seed)
+    pooled = attempt(PooledFit.of, list(copies.ols_fits("logwage", TENURE_TERMS).values()))
+    if pooled:
+        OutputFolder(spark, out_dir).save_summary("tenure_test", [pooled.joint_test(["tenure", "tenure_sq"])])
+    schema = (
+        "term string, estimate double, std_error double, t_value double, df double, p_value double, conf_low double, "
+        "conf_high double, variance_increase double, missing_info double, simulation_error double, n_obs bigint, "
+        "n_imputations int"
+    )
+    return local_frame(spark, pooled.records(level) if pooled else [], schema)
+
+
+@job
+def wage_imputation_convergence(
+    spark: SparkSession, data_dir: str, *, imputations: int = 20, burn_in: int = 20, seed: int = 100
+) -> DataFrame:
+    """Follow the imputed values' mean and spread through the cycles, to see whether the burn-in is long enough."""
+    workers = wage_sample(read_table(spark, data_dir, "workers"))
+    cycles = imputation_cycles(workers, "worker_id", WAGE_VARIABLES, imputations, seed=seed)
+    return scale_reduction(chain_trace(cycles, burn_in + 1))
+
+
 @job
 def wage_donor_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill each missing wage with that of the reporting worker closest in schooling, tenure and age."""
