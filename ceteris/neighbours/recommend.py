@@ -11,10 +11,23 @@ from ceteris.learning.ensembles import blend
 from ceteris.neighbours.points import neighbour_candidates
 from ceteris.neighbours.sets import similar_owners
 from ceteris.operators.joins import lookup
+from ceteris.operators.ordering import assign_ids
 from ceteris.operators.relational import top_k
 from ceteris.workspace import checkpoint
 
 
+def by_popularity(owns: DataFrame, k: int) -> DataFrame:
+    """Per owner and ``place``, the ``item`` with the most owners, ``n_owners``: what any recommender has to beat.
+
+    An owner of n items finds k new ones among the n + k most popular, so the work is proportional to ``owns``.
+    """
+    counted = checkpoint(owns.groupBy("item").agg(F.expr("-count(*) AS rarity")))
+    ranked = assign_ids(counted, ["rarity", "item"], "rank").selectExpr("rank", "item", "-rarity AS n_owners")
+    asked = owns.groupBy("owner").count().selectExpr("owner", f"explode(sequence(1L, count + {k})) AS rank")
+    unowned = lookup(checkpoint(asked), checkpoint(ranked), ["rank"]).join(owns, ["owner", "item"], "left_anti")
+    return top_k(unowned, ["rank"], k, ["owner"]).drop("rank")
+
+
 def by_similar_owners(owns: DataFrame, k: int, neighbours: int = 10) -> DataFrame:
     """Per owner and ``place``, the ``item`` that most of the owner's neighbours have, with its ``n_votes``."""
     return top_k(_votes(owns, neighbours), [F.desc("n_votes"), "item"], k, ["owner"])

@@ -1,13 +1,5 @@
-WITH owns AS (SELECT *, count(*) OVER (PARTITION BY customer_id) AS size FROM {{purchases}}),
-neighbours AS (
-    SELECT a.customer_id, b.customer_id AS other
-    FROM owns a JOIN owns b ON a.product_id = b.product_id AND a.customer_id <> b.customer_id
-    GROUP BY a.customer_id, b.customer_id, a.size, b.size
-    QUALIFY row_number() OVER (
-        PARTITION BY a.customer_id ORDER BY count(*) / (a.size + b.size - count(*)) DESC, b.customer_id
-    ) <= 10
-)
+WITH owns AS {{purchases}}
 SELECT customer_id, product_id, count(*)::INT AS n_votes
-FROM (SELECT n.customer_id, o.product_id FROM neighbours n JOIN owns o ON o.customer_id = n.other)
+FROM (SELECT n.customer_id, o.product_id FROM {{similar_customers}} n JOIN owns o ON o.customer_id = n.neighbour_id)
 ANTI JOIN owns USING (customer_id, product_id)
 GROUP BY ALL

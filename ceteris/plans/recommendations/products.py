@@ -1,12 +1,19 @@
 """Products that a customer has not bought yet."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ceteris.features.scaling import z_scores
+from ceteris.frames import concurrently
 from ceteris.functions.parsing import finite
 from ceteris.functions.probability import zero_below
+from ceteris.neighbours.evaluation import hold_out_latest, ranking_metrics
 from ceteris.neighbours.points import as_points
-from ceteris.neighbours.recommend import by_both, by_similar_items, by_similar_owners
+from ceteris.neighbours.recommend import by_both, by_popularity, by_similar_items, by_similar_owners
+from ceteris.neighbours.sets import OwnerSearch
+from ceteris.operators.relational import bind_rows
 from ceteris.plans.catalog import job
 from ceteris.sources.tables import read_table
 from ceteris.workspace import checkpoint
@@ -38,11 +45,42 @@ def recommend_hybrid(
     return best.selectExpr(*_NAMES, "score", "n_votes", "distance")
 
 
+@job
+def recommend_popular(spark: SparkSession, data_dir: str, *, k: int = 5) -> DataFrame:
+    """Recommend the products that the most customers bought."""
+    return by_popularity(_purchases(spark, data_dir), k).selectExpr(*_NAMES, "n_owners")
+
+
+@job
+def similar_customers(spark: SparkSession, data_dir: str, *, neighbours: int = 10) -> DataFrame:
+    """List the customers whose purchases are most like each customer's, which explains the collaborative votes."""
+    best = OwnerSearch(_purchases(spark, data_dir), neighbours).best
+    return best.selectExpr("owner AS customer_id", "place", "other AS neighbour_id", "similarity")
+
+
+@job
+def recommend_holdout_metrics(spark: SparkSession, data_dir: str, *, k: int = 5, neighbours: int = 10) -> DataFrame:
+    """Compare the four recommenders by how well they foresee each customer's latest new products."""
+    (owns, latest), products = hold_out_latest(_order_lines(spark, data_dir)), _products(spark, data_dir)
+    methods = {
+        "popular": partial(by_popularity, owns, k),
+        "collaborative": partial(by_similar_owners, owns, k, neighbours),
+        "content": partial(by_similar_items, owns, products, k),
+        "hybrid": partial(by_both, owns, products, k, neighbours),
+    }
+    lists = zip(methods, concurrently(spark, methods.values()))
+    return bind_rows([ranking_metrics(own, latest, k).select(F.lit(name).alias("method"), "*") for name, own in lists])
+
+
 def _purchases(spark: SparkSession, data_dir: str) -> DataFrame:
-    orders = read_table(spark, data_dir, "orders").selectExpr("o_orderkey AS order_id", "o_custkey AS owner")
+    return checkpoint(_order_lines(spark, data_dir).select("owner", "item").distinct())
+
+
+def _order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    orders = read_table(spark, data_dir, "orders")
+    orders = orders.selectExpr("o_orderkey AS order_id", "o_custkey AS owner", "o_orderdate AS bought_at")
     lines = read_table(spark, data_dir, "lineitem").selectExpr("l_orderkey AS order_id", "l_partkey AS item")
-    bought = lines.join(orders, "order_id").where("owner IS NOT NULL AND item IS NOT NULL")
-    return checkpoint(bought.select("owner", "item").distinct())
+    return lines.join(orders, "order_id").where("owner IS NOT NULL AND item IS NOT NULL")
 
 
 def _products(spark: SparkSession, data_dir: str) -> DataFrame:
