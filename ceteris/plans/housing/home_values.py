@@ -13,6 +13,7 @@ from ceteris.functions.probability import zero_below
 from ceteris.learning.ensembles import BINS, PREDICTIONS, fit_tree_ensembles
 from ceteris.learning.metrics import regression_metrics
 from ceteris.learning.penalty_search import PenaltySearch, PolynomialModel
+from ceteris.learning.pruning import cross_validate_sizes
 from ceteris.learning.regression_tree import regression_tree
 from ceteris.learning.tuning import log_spaced
 from ceteris.models.estimates import attempt
@@ -171,6 +172,30 @@ def housing_tree_rules(
     return local_frame(spark, tree.records() if tree else [], schema).withColumn("mse", zero_below("mse", 1e-9))
 
 
+@job
+def housing_tree_pruning(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    folds: int = 6,
+    tree_depth: int = 20,
+    min_n: int = 10,
+    cost_complexity: float = 0.001,
+) -> DataFrame:
+    """List every size of the home-value tree with its training, cross-validated and test error, and choose one."""
+    tracts = read_tracts(spark, data_dir)
+    settings = f"pmod(tract_id, {folds})", folds, tree_depth, min_n, cost_complexity
+    sizes = attempt(cross_validate_sizes, tracts.where("NOT is_test"), "log_medv", PREDICTORS, *settings)
+    records = list(sizes.records()) if sizes else []
+    if sizes and (errors := sizes.path.mean_squared_errors(tracts.where("is_test"), "log_medv")) is not None:
+        records = [record | {"test_mse": error} for record, error in zip(records, errors)]
+    schema = (
+        "n_leaves int, cost_complexity double, train_mse double, cv_mse double, cv_se double, test_mse double, "
+        "chosen boolean"
+    )
+    return local_frame(spark, records, schema)
+
+
 def _penalty_search(tracts: DataFrame) -> PenaltySearch | None:
     return attempt(PenaltySearch.of, tracts.where("NOT is_test"), "log_medv", _DEGREES, "pmod(tract_id, 6)")
 
