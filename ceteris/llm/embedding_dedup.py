@@ -67,6 +67,17 @@ def near_duplicate_vectors(
     )
 
 
+def drop_near_duplicate_vectors(df: DataFrame, groups: DataFrame, id_col: str = "vec_id") -> DataFrame:
+    """The rows of ``df``, unchanged, whose id ``groups``, its result of :func:`near_duplicate_vectors`, keeps.
+
+    Rows that share an id, null or not, all stay if one of them is kept, so no component is lost. Vectors that link with
+    nothing stay, further columns pass through whatever their names, and an empty table gives no rows.
+    """
+    verdicts = groups.groupBy(column(id_col).alias("id")).agg(F.bool_or("kept").alias("stays"))
+    rows = df.select(column(id_col).alias("id"), F.struct("*").alias("row"))
+    return attach(rows, checkpoint(verdicts.where("NOT stays").select("id")), "id", "left_anti").select("row.*")
+
+
 def _distinct_in_blocks(rows: DataFrame, block_rows: int) -> DataFrame:
     """One ``node`` per distinct vector, with its ``copies``, their ``first_id``, and its ``block`` of ``n_blocks``."""
     merged = ["first(vector) AS vector", "count(*) AS copies", "min(id) AS first_id"]

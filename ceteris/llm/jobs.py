@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ceteris.frames import spread
 from ceteris.llm.ball_tree import top_inner_products
 from ceteris.llm.collision_counting import approximate_neighbours
-from ceteris.llm.embedding_dedup import near_duplicate_vectors
+from ceteris.llm.embedding_dedup import drop_near_duplicate_vectors, near_duplicate_vectors
 from ceteris.llm.language_id import fit_languages
 from ceteris.llm.line_dedup import drop_repeated_runs
 from ceteris.llm.mixing import capped_mixture, kept_by_source, mix_sources, stated_mixture
@@ -21,7 +21,7 @@ from ceteris.llm.prefix_trie import PrefixTrie, ending_digests, prefix_trie
 from ceteris.llm.secret_scan import RANDOM, RULES, find_secrets
 from ceteris.llm.sharded_search import usable_vectors
 from ceteris.llm.simhash import near_duplicate_groups
-from ceteris.llm.token_alignment import align_tokens
+from ceteris.llm.token_alignment import align_tokens, vocabulary_map
 from ceteris.llm.token_counts import count_tokens
 from ceteris.llm.token_models import fit_token_models, labelled_samples
 from ceteris.llm.tokenization import TokenizerFile
@@ -188,14 +188,31 @@ def _listed(spans: Column, start: str = "start") -> Column:
     return F.concat_ws(",", F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span[start], span["end"])))
 
 
-def near_duplicate_embeddings(spark: SparkSession, data_dir: str, *, threshold: float = 0.98) -> DataFrame:
-    """Every embedding's links to near copies of the same label, and the smallest id in its group of them."""
-    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), threshold, group_col="label")
+def near_duplicate_embeddings(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, threshold: float = 0.98
+) -> DataFrame:
+    """Every embedding's links to near copies of the same label, and the smallest id in its group of them.
 
+    An output folder also gets the table without the near copies, as ``distinct_embeddings``.
+    """
+    vectors = read_table(spark, data_dir, "embeddings")
+    groups = near_duplicate_vectors(vectors, threshold, group_col="label")
+    if out_dir:
+        OutputFolder(spark, out_dir).save("distinct_embeddings", drop_near_duplicate_vectors(vectors, groups))
+    return groups
 
-def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every distinct sequence of first turns, with the conversations that share it and the bytes that sharing saves."""
-    return trie_report(prefix_trie(read_table(spark, data_dir, "conversations")))
+
+def conversation_prefixes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every distinct sequence of first turns, with the conversations that share it and the bytes that sharing saves.
+
+    An output folder also gets the conversations with each shared turn once, as ``trie_turns`` and ``trie_endings``.
+    """
+    trie = prefix_trie(read_table(spark, data_dir, "conversations"))
+    if out_dir:
+        out = OutputFolder(spark, out_dir)
+        out.save("trie_turns", trie.turns)
+        out.save("trie_endings", trie.endings)
+    return trie_report(trie)
 
 
 def trie_report(trie: PrefixTrie) -> DataFrame:
@@ -213,11 +230,16 @@ def aligned_tokens(
     tokenizer_a: str = "byte_bpe_50k.json",
     tokenizer_b: str = "piece_bpe_32k.model",
 ) -> DataFrame:
-    """How two tokenizers line up on every document. An output folder also gets the counts, as ``token_pairs``."""
+    """How two tokenizers line up on every document.
+
+    An output folder also gets the counts, as ``token_pairs``, and each token's best partner, as ``vocabulary_map``.
+    """
     docs = spread(read_table(spark, data_dir, "documents").select("doc_id", "text"))
-    alignment = align_tokens(docs, TokenizerFile.read(tokenizer_a), TokenizerFile.read(tokenizer_b))
+    a, b = TokenizerFile.read(tokenizer_a), TokenizerFile.read(tokenizer_b)
+    alignment = align_tokens(docs, a, b)
     if out_dir:
-        OutputFolder(spark, out_dir).save("token_pairs", alignment.pairs)
+        out = OutputFolder(spark, out_dir)
+        out.save("vocabulary_map", vocabulary_map(out.save("token_pairs", alignment.pairs), a, b))
     digest = F.expr("if(groups = '', '', sha2(groups, 256))")
     return alignment.documents.withColumn("groups_sha256", digest).drop("groups")
 

@@ -1,6 +1,6 @@
 """The trie of conversations by their turns, with what sharing each prefix saves, by truncation peeling.
 
-Texts are reduced to digests as they are read and never shuffled. Peeling in Spark one depth at a time would take a
+The trie is built from digests of the texts, which stay in place. Peeling in Spark one depth at a time would take a
 shuffle per turn of the longest conversation. Instead the paths are sorted into ranges once, and each range is peeled
 through all depths (:mod:`ceteris.llm.peeling`). The ranges are even whatever prefixes are common, as even equal
 conversations are spread over several. Each leaves just two paths with unfinished nodes, which a second peeling merges.
@@ -12,7 +12,7 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -34,10 +34,14 @@ class PrefixTrie(NamedTuple):
     number, ``conv_id`` the smallest, and ``parent_conv_id`` that of the parent. ``n_tokens`` is the size of the last of
     its ``depth`` turns. ``n_leaves`` counts the childless nodes of its subtree, itself included, and ``saved_tokens``
     sums (n_convs - 1) * n_tokens there.
+
+    ``turns`` has the ``role`` and ``text`` of the last turn of each ``node`` but the root, and its ``parent``. With
+    ``endings`` it holds every conversation, and each shared turn once. Only reading it shuffles the texts.
     """
 
     nodes: DataFrame
     endings: DataFrame
+    turns: DataFrame
 
 
 def prefix_trie(
@@ -79,7 +83,9 @@ def prefix_trie(
     is_early = F.expr("parent_conv_id IS NULL AND depth > 0")
     completed = attach(found.where(is_early).drop("parent_conv_id"), checkpoint(late), "parent")
     nodes = found.where(~is_early).unionByName(completed).drop("waited")
-    return PrefixTrie(nodes, paths.select("conv_id", F.substring("path", -STEP.itemsize, NODE_BYTES).alias("node")))
+    endings = paths.select("conv_id", F.substring("path", -STEP.itemsize, NODE_BYTES).alias("node"))
+    texts = turns.select(conv_id, turn.alias("turn"), text.alias("text")).where("conv_id IS NOT NULL")
+    return PrefixTrie(nodes, endings, _last_turns(nodes, texts))
 
 
 def ending_digests(endings: DataFrame) -> DataFrame:
@@ -110,6 +116,15 @@ def ending_digests(endings: DataFrame) -> DataFrame:
     return in_order.mapInArrow(hashed, "node binary, ends_sha256 string")
 
 
+def _last_turns(nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each node takes its turn from its smallest member, so a turn that many share is no hot key."""
+    depth = F.row_number().over(Window.partitionBy("conv_id").orderBy("turn"))
+    numbered = texts.select("conv_id", depth.alias("depth"), "turn.digest")
+    wanted = nodes.select("node", "parent", "conv_id", "depth").join(numbered.hint("merge"), ["conv_id", "depth"])
+    distinct = texts.select("conv_id", "turn.digest", "turn.role", "text").dropDuplicates(["conv_id", "digest"])
+    return wanted.join(distinct.hint("merge"), ["conv_id", "digest"]).select("node", "parent", "role", "text")
+
+
 def _path(digests: Column, sizes: Column) -> Column:
     """The steps from the root down. A node's digest is that of its parent's and its last turn's."""
 

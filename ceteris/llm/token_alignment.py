@@ -26,6 +26,7 @@ from ceteris.llm.columns import column, text_or_empty
 from ceteris.llm.token_groups import Groups, Links, Vocabularies, joined
 from ceteris.llm.tokenization import TokenizerFile, slices_by_size
 from ceteris.models.rows import merge_partials
+from ceteris.operators.relational import top_k
 from ceteris.workspace import checkpoint, stored
 
 # At most this many pairs, of 16 bytes each, are sent to all tasks.
@@ -70,6 +71,23 @@ def align_tokens(
     return Alignment(_scored(encoded, vocabularies, twins, others), pairs)
 
 
+def vocabulary_map(pairs: DataFrame, a: TokenizerFile, b: TokenizerFile, k: int = 1) -> DataFrame:
+    """For each ``a_id`` of an alignment's ``pairs``, the k ids of B linked with it in most documents, by ``place``.
+
+    Ties go to the token with the same bytes, then to the smaller id. Added are the pair's ``share`` of all counts of
+    its ``a_id``, the weight for carrying an embedding or a logit across, and the two tokens' ``a_bytes`` and
+    ``b_bytes``. Ids that the corpus never uses have no row. Only the vocabularies are broadcast, and an id of A has at
+    most one pair per id of B.
+    """
+    for side, tokenizer in (("a", a), ("b", b)):
+        tokens = tokenizer.token_bytes()
+        vocabulary = pa.table({f"{side}_id": np.arange(len(tokens), dtype=np.int32), f"{side}_bytes": tokens})
+        pairs = pairs.join(F.broadcast(pairs.sparkSession.createDataFrame(vocabulary)), f"{side}_id")
+    shared = pairs.withColumn("share", F.expr("n_docs / sum(n_docs) OVER (PARTITION BY a_id)"))
+    best = top_k(shared, [F.desc("n_docs"), F.expr("a_bytes != b_bytes"), "b_id"], k, ["a_id"])
+    return best.select("a_id", "place", "b_id", "n_docs", "share", "a_bytes", "b_bytes")
+
+
 def _id_type(vocabularies: Vocabularies) -> np.dtype:
     return np.dtype("<u2" if vocabularies.n_ids <= 2**16 else "<u4")
 

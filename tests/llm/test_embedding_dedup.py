@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
 from ceteris.llm import int8_tiles, jobs
-from ceteris.llm.embedding_dedup import near_duplicate_vectors
+from ceteris.llm.embedding_dedup import drop_near_duplicate_vectors, near_duplicate_vectors
 from ceteris.llm.int8_tiles import Coded, links, strips
 from tests.support.tables import assert_same_table, rows_of, run_sql
 
@@ -85,3 +85,14 @@ def test_odd_rows(table):
 def test_the_job_equals_its_statement(spark, corpus_tables):
     stated = run_sql(corpus_tables, jobs.sql_statement(jobs.near_duplicate_embeddings))
     assert_same_table(jobs.near_duplicate_embeddings(spark, corpus_tables).toArrow(), stated)
+
+
+def test_dropping_leaves_whole_rows_and_loses_no_component(table, either_join):
+    staying = [(1, [1.0, 0.0], "a"), (3, [1.0, 0.0], "b"), (4, None, "a"), (5, [1.0, 0.0], "a"), (5, [0.0, 1.0], "a")]
+    going = [(2, [1.0, 0.01], "a"), (2, [1.0, 0.01], "a"), (None, [0.0, 2.0], "a")]
+    vectors = table(VECTORS, staying + going).selectExpr("*", "7 AS id", "8 AS row", "9 AS kept", "0 AS `a.b`")
+    groups = near_duplicate_vectors(vectors, group_col="label")
+    kept = drop_near_duplicate_vectors(vectors, groups)
+    assert kept.columns == vectors.columns
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(*row, 7, 8, 9, 0) for row in staying], key=str)
+    assert drop_near_duplicate_vectors(vectors.limit(0), groups.limit(0)).count() == 0

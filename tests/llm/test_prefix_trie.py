@@ -2,13 +2,15 @@
 
 import random
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from ceteris.llm import jobs, tokenization
 from ceteris.llm.jobs import trie_report
-from ceteris.llm.prefix_trie import prefix_trie
+from ceteris.llm.prefix_trie import ROOT, prefix_trie
 from tests.llm.plain_trie import trie_rows
-from tests.support.tables import read_pandas, rows_of
+from tests.support.tables import assert_same_table, read_pandas, rows_of, run_sql
 
 TURNS = "conv_id long, turn long, role string, text string"
 
@@ -61,3 +63,26 @@ def test_the_job_on_the_sample_table(spark, corpus_tables):
     turns = read_pandas(corpus_tables, "conversations").sort_values("turn")
     conversations = {conv_id: list(zip(own.role, own.text)) for conv_id, own in turns.groupby("conv_id")}
     assert rows_of(jobs.conversation_prefixes(spark, corpus_tables)) == trie_rows(conversations)
+
+
+def test_the_job_equals_its_statement_and_its_saved_turns_spell_every_conversation(spark, tmp_path):
+    draw = random.Random(4)
+    turns = [("user", "hi"), ("assistant", "hi"), (None, None), ("user", "é" * 50_000)]
+    conversations = {conv_id: draw.choices(turns, [9, 9, 3, 1], k=draw.randint(1, 6)) for conv_id in range(-20, 150)}
+    rows = [*turn_rows(conversations), (500, 0, "b", "x"), *[(500, 0, "a", "y")] * 2, (500, None, "c", "z")]
+    conversations[500] = [("c", "z"), ("a", "y"), ("a", "y"), ("b", "x")]
+    columns = map(list, zip(*rows, (None, 0, "user", "in no conversation")))
+    pq.write_table(pa.table(list(columns), ["conv_id", "turn", "role", "text"]), tmp_path / "conversations.parquet")
+    report = jobs.conversation_prefixes(spark, str(tmp_path), f"{tmp_path}/out").toArrow()
+    assert_same_table(report, run_sql(str(tmp_path), jobs.sql_statement(jobs.conversation_prefixes)))
+
+    saved, endings = (pq.read_table(f"{tmp_path}/out/trie_{name}.parquet").to_pylist() for name in ("turns", "endings"))
+    by_node = {row["node"]: row for row in saved}
+
+    def spelled(node: bytes) -> list[tuple]:
+        turn = by_node.get(node)
+        return [] if node == ROOT else [*spelled(turn["parent"]), (turn["role"], turn["text"])]
+
+    expected = {conv_id: [(role or "", text or "") for role, text in own] for conv_id, own in conversations.items()}
+    assert {row["conv_id"]: spelled(row["node"]) for row in endings} == expected
+    assert len(saved) == len(by_node) == report.num_rows - 1 < len(rows)
