@@ -1,4 +1,4 @@
-"""CSV records inside zip and gzip archives.
+"""CSV records inside zip and gzip archives, gzipped tar bundles included.
 
 Spark's own readers cannot open zip files, and a damaged gzip file either stops their job or leaves part
 of its rows. Here a task streams each archive twice: to check it to its end, and then to hand over its lines
@@ -9,6 +9,8 @@ import csv
 import gzip
 import io
 import itertools
+import lzma
+import tarfile
 import zipfile
 import zlib
 from collections.abc import Callable, Iterator
@@ -29,7 +31,10 @@ from ceteris.sources.streams import list_files, open_content, parse_contents
 CHECKED_CHARACTERS = 1 << 20
 
 _RECORD = "record_no int, text string, problem string"
-_UNREADABLE = (zipfile.BadZipFile, zlib.error, EOFError, OSError, RuntimeError, ValueError)
+_BAD_FORMAT = (zipfile.BadZipFile, tarfile.TarError, zlib.error, lzma.LZMAError)
+_UNREADABLE = (*_BAD_FORMAT, EOFError, OSError, RuntimeError, ValueError)
+# The marks of a POSIX and of a GNU tar header, and where in the header they stand.
+_TAR_MARKS, _TAR_MARK_AT = (b"ustar\0", b"ustar  \0"), 257
 
 Members = Callable[[IO[bytes]], Iterator[IO[bytes]]]
 
@@ -42,8 +47,22 @@ def zip_members(archive: IO[bytes]) -> Iterator[IO[bytes]]:
                 yield opened.open(member)
 
 
-def gzip_member(archive: IO[bytes]) -> Iterator[IO[bytes]]:
-    yield gzip.GzipFile(fileobj=archive, mode="rb")
+def gzip_members(archive: IO[bytes]) -> Iterator[IO[bytes]]:
+    """The content of a gzip file or, if that is a tar bundle, its CSV files as stored, without resource forks."""
+    unpacked = gzip.GzipFile(fileobj=archive, mode="rb")
+    is_bundle = unpacked.read(tarfile.BLOCKSIZE).startswith(_TAR_MARKS, _TAR_MARK_AT)
+    unpacked.seek(0)
+    if not is_bundle:
+        yield unpacked
+        return
+    with tarfile.open(fileobj=unpacked, mode="r:") as bundle:
+        for member in bundle:
+            if member.isfile() and member.name.endswith(".csv") and "/._" not in f"/{member.name}":
+                yield bundle.extractfile(member)
+    # A bad header ends a bundle in silence, and the checksum of the gzip file comes only after the padding.
+    while padding := unpacked.read(CHECKED_CHARACTERS):
+        if padding.strip(b"\0"):
+            raise tarfile.ReadError("data after the last readable member")
 
 
 def archived_csv(
@@ -71,7 +90,7 @@ def read_csv_folder(spark: SparkSession, folder: str, layout: Layout, header_sta
     lines = read_lines(spark, folder, "*.[cC][sS][vV]").drop("position")
     records = lines.withColumn("fields", once(split_csv())).where(F.get("fields", 0) != header_start)
     plain = layout.parse(records, F.col("fields")).rows
-    unpacked = [archived("*.[zZ][iI][pP]", zip_members), archived("*.[gG][zZ]", gzip_member)]
+    unpacked = [archived("*.[zZ][iI][pP]", zip_members), archived("*.{[gG][zZ],[tT][gG][zZ]}", gzip_members)]
     return Parsed(bind_rows([*unpacked, plain, _unread(spark, folder)]).drop("record_no"), ["path"])
 
 
@@ -83,7 +102,8 @@ def _unread(spark: SparkSession, folder: str) -> DataFrame:
     filled = files.select(F.col("_metadata.file_path").alias("path")).select(location.alias("filled"))
     problem = (
         "CASE WHEN filled IS NULL THEN 'empty file' "
-        "WHEN lower(substring_index(path, '.', -1)) NOT IN ('zip', 'gz', 'csv') THEN 'not a zip, gzip or CSV file' END"
+        "WHEN lower(substring_index(path, '.', -1)) NOT IN ('zip', 'gz', 'tgz', 'csv') "
+        "THEN 'not a zip, gzip or CSV file' END"
     )
     judged = listed.join(filled, location == F.col("filled"), "left").selectExpr("path", f"{problem} AS problem")
     return judged.dropna()

@@ -1,7 +1,9 @@
 """Archives and XML files are read as streams. All files here, including the damaged ones, are made up for the tests."""
 
 import gzip
+import io
 import random
+import tarfile
 import tracemalloc
 import zipfile
 from collections.abc import Iterator
@@ -11,7 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql.types import StringType, StructType
 
-from ceteris.sources.archives import archive_lines, gzip_member, read_csv_folder, zip_members
+from ceteris.sources.archives import archive_lines, gzip_members, read_csv_folder, zip_members
 from ceteris.sources.lines import Layout
 from ceteris.sources.streams import STREAM_FILES_SETTING, StorageFailure, list_files
 from ceteris.sources.xml_documents import xml_elements, xml_records
@@ -34,10 +36,21 @@ def write_archives(folder: Path, n_records: int) -> None:
     noise = random.Random(5)
     text = "".join(f"{no},{noise.randbytes(500).hex()}\r" for no in range(n_records))
     (folder / "a b%20.csv.gz").write_bytes(gzip.compress(text.encode(), 1))
+    (folder / "a.tgz").write_bytes(tar_gz({"a.csv": text.encode()}))
     with zipfile.ZipFile(folder / "a.zip", "w", zipfile.ZIP_DEFLATED, compresslevel=1) as archive:
         archive.writestr("a.csv", text)
 
 
+def tar_gz(members: dict[str, bytes], tar_format: int = tarfile.PAX_FORMAT) -> bytes:
+    packed = io.BytesIO()
+    with tarfile.open(fileobj=packed, mode="w", format=tar_format) as bundle:
+        for name, content in members.items():
+            member = tarfile.TarInfo(name)
+            member.size = len(content)
+            bundle.addfile(member, io.BytesIO(content))
+    return gzip.compress(packed.getvalue(), 1)
+
+
 def listed(path: Path) -> pa.Scalar:
     return pa.scalar({"url": path.as_uri()})
 
@@ -56,18 +69,40 @@ def test_archives_load_and_one_that_is_damaged_at_its_end_gives_no_rows(spark, t
         path.with_stem("cut").write_bytes(path.read_bytes()[:-5])
     (tmp_path / "tiny.zip").write_bytes(b"PK")
     parsed = read_csv_folder(spark, str(tmp_path), LAYOUT, "id")
-    assert rows_of(parsed.accepted, "id") == [(no // 2,) for no in range(600)]
+    assert rows_of(parsed.accepted, "id") == [(no // 3,) for no in range(900)]
     rejected = parsed.rejected.selectExpr("substring_index(path, '/', -1)", "startswith(problem, 'unreadable')")
-    assert rows_of(rejected) == [("cut.gz", True), ("cut.zip", True), ("tiny.zip", True)]
+    assert rows_of(rejected) == [("cut.gz", True), ("cut.tgz", True), ("cut.zip", True), ("tiny.zip", True)]
 
 
 def test_memory_does_not_follow_the_size_of_an_archive(tmp_path):
     write_archives(tmp_path, 40_000)
-    for name, members in (("a b%20.csv.gz", gzip_member), ("a.zip", zip_members)):
+    for name, members in (("a b%20.csv.gz", gzip_members), ("a.tgz", gzip_members), ("a.zip", zip_members)):
         n_records, peak = count_and_peak_bytes(archive_lines(listed(tmp_path / name), members, 2, "id"))
         assert n_records == 40_000 and peak < 8e6 < (tmp_path / name).stat().st_size / 2
 
 
+@pytest.mark.parametrize("tar_format", [tarfile.PAX_FORMAT, tarfile.GNU_FORMAT])
+def test_a_tar_bundle_gives_the_records_of_its_csv_files_alone(tar_format):
+    members = {"new/b.csv": b"id,noise\r1,x", "new/._b.csv": b"\xff", "notes.txt": b"8,y", "a.csv": b"id,noise\n2,z\n"}
+    lines = archive_lines(pa.scalar(tar_gz(members, tar_format)), gzip_members, 2, "id")
+    assert list(lines) == [(1, "1,x", None), (2, "2,z", None)]
+
+
+@pytest.mark.parametrize("method", [zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2, zipfile.ZIP_LZMA, "gzip", "tar"])
+def test_damage_to_any_one_byte_gives_all_records_or_none(method):
+    records = [f"{no},{no**3}" for no in range(40)]
+    text, packed = "\n".join(records).encode(), io.BytesIO()
+    if method in ("gzip", "tar"):
+        intact, members = gzip.compress(text) if method == "gzip" else tar_gz({"a.csv": text}), gzip_members
+    else:
+        with zipfile.ZipFile(packed, "w", method) as archive:
+            archive.writestr("a.csv", text)
+        intact, members = packed.getvalue(), zip_members
+    for at, byte in enumerate(intact):
+        damaged = pa.scalar(intact[:at] + bytes([byte ^ 0x55]) + intact[at + 1 :])
+        assert [line for _, line, problem in archive_lines(damaged, members, 2, "id") if not problem] in (records, [])
+
+
 def test_failing_storage_is_not_taken_for_a_damaged_file(tmp_path):
     with pytest.raises(StorageFailure):
         list(archive_lines(listed(tmp_path / "gone.zip"), zip_members, 2, "id"))
