@@ -3,7 +3,7 @@
 Each pass gives histograms of all open nodes, as for classification (:mod:`ceteris.learning.tree_splits`). The gain of
 a cut is convex in the number and the sum of the outcomes that go left. Inside a bin these two stay within a polygon
 that its smallest and largest outcome fix, so the corners bound the gain, and only a bin that might hold the best cut
-is looked into.
+is looked into. A node's histograms are merged and weighed on an executor; the driver gets only the outcome.
 
 Pruning removes any split of a node whose error is no more than a leaf costs. Such nodes are not divided, which leaves
 at most 1 / ``cost_complexity`` open nodes, however many rows there are.
@@ -11,7 +11,7 @@ at most 1 / ``cost_complexity`` open nodes, however many rows there are.
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -20,13 +20,15 @@ from pyspark.sql import functions as F
 
 from ceteris.expressions import Expression, literal, quoted
 from ceteris.frames import spread
-from ceteris.learning.tree_splits import Bins, Probes, merge_bins
+from ceteris.learning.tree_splits import MIN_BINS_PER_PROBE, Bins, Probes, merge_bins
 from ceteris.models.estimates import NoFit
 from ceteris.models.rows import NumericRows
 
 # Gains that agree to this fraction are ties, and one below this fraction of the node's error is rounding noise.
 TIED = 1e-9
 NO_GAIN = 1e-20
+# However few probes share a pass, each gets no more bins than this, so the histograms of one node stay small.
+MAX_BINS_PER_PROBE = 2048
 
 
 class Split(NamedTuple):
@@ -121,66 +123,104 @@ def _grow(rows: NumericRows, tree_depth: int, min_n: int, cost_complexity: float
     while new or waiting:
         searched = [no for no in new if nodes[no].depth < tree_depth and nodes[no].rows >= min_n]
         waiting += [(no, feature, *ends, 0, 0.0) for no in searched for feature, ends in enumerate(zip(lows, highs))]
-        probes = Probes.of(waiting) if waiting else None
-        (excess, squares), histograms = _survey(rows, nodes, probes)
-        for no in new:
-            nodes[no].error = max(float(squares[no] - excess[no] ** 2 / nodes[no].rows), 0.0)
-        if not probes:
-            break
-        waiting = _weigh(nodes, probes, histograms, excess, cost_complexity * nodes[0].error)
-        settled = sorted(set(probes.node.tolist()) - {probe[0] for probe in waiting})
-        new = [child for no in settled for child in _divide(nodes, nodes[no], float(excess[no]))]
+        probed = {probe[0] for probe in waiting}
+        surveys = _survey(rows, nodes, probed.union(new), Probes.of(waiting) if waiting else None, cost_complexity)
+        for no, survey in surveys.items():
+            nodes[no].error = survey.error
+            nodes[no].contenders += map(Split._make, survey.cuts)
+        waiting = [probe for survey in surveys.values() for probe in survey.narrower]
+        settled = sorted(no for no in probed if not surveys[no].narrower)
+        new = [child for no in settled for child in _divide(nodes, nodes[no], surveys[no].excess)]
     return nodes
 
 
-def _survey(rows: NumericRows, nodes: list[Node], probes: Probes | None) -> tuple[np.ndarray, tuple | None]:
-    """One pass over the deviations from the leaves' means: their sums and squares by node, and their histograms."""
-    child, means = np.array([node.child for node in nodes]), np.array([node.mean for node in nodes])
-    feature, threshold = map(np.array, zip(*[node.split[:2] if node.split else (0, 0.0) for node in nodes]))
-
-    def of_block(block: np.ndarray) -> tuple:
-        x, leaf = block[:, 1:], np.zeros(len(block), int)
-        while len(moving := np.flatnonzero(child[leaf])):
-            at = leaf[moving]
-            leaf[moving] = child[at] + (x[moving, feature[at]] > threshold[at])
-        gaps = block[:, 0] - means[leaf]
-        totals = np.array([np.bincount(leaf, weights, len(means)) for weights in (gaps, gaps * gaps)])
-        if not probes:
-            return totals, None
-        binned = probes.binned(leaf, x, probes.bins_each(0))
-        parts = [(keys, np.ones_like(keys), gaps[own], at, at, gaps[own], gaps[own]) for own, keys, at in binned]
-        return totals, merge_bins(*parts)
+class _Survey(NamedTuple):
+    """A node's summed deviations and error, its best cuts of one pass, and probes for the bins that may hide more."""
 
-    return rows.reduce(of_block, lambda a, b: (a[0] + b[0], a[1] and merge_bins(a[1], b[1])))
+    excess: float
+    error: float
+    cuts: list[tuple]
+    narrower: list[tuple]
 
 
-def _weigh(nodes: list[Node], probes: Probes, histograms: tuple, excess: np.ndarray, leaf_cost: float) -> list[tuple]:
-    """Note each node's best cuts between bins, and return a probe for each bin that may hide one as good."""
+def _survey(
+    rows: NumericRows, nodes: list[Node], wanted: set[int], probes: Probes | None, cost_complexity: float
+) -> dict[int, _Survey]:
+    """One pass over the deviations from the means of the ``wanted`` leaves."""
+    child, means = np.array([node.child for node in nodes]), np.array([node.mean for node in nodes])
+    feature, threshold = map(np.array, zip(*[node.split[:2] if node.split else (0, 0.0) for node in nodes]))
+    probed = probes.node if probes else np.zeros(0, int)
+    n_values = sum(nodes[no].rows for no in wanted) * (rows.width - 1)
+    n_bins = min(probes.bins_each(0), MAX_BINS_PER_PROBE, MIN_BINS_PER_PROBE + n_values // len(probed)) if probes else 0
+
+    def summarize(blocks: Iterator[np.ndarray]) -> Iterator[tuple[int, tuple]]:
+        totals, histograms = np.zeros((2, len(means))), _Histograms(len(probed) * n_bins)
+        for block in blocks:
+            x, leaf = block[:, 1:], np.zeros(len(block), int)
+            while len(moving := np.flatnonzero(child[leaf])):
+                at = leaf[moving]
+                leaf[moving] = child[at] + (x[moving, feature[at]] > threshold[at])
+            gaps = block[:, 0] - means[leaf]
+            totals += [np.bincount(leaf, weights, len(means)) for weights in (gaps, gaps * gaps)]
+            if len(searched := np.flatnonzero(np.isin(leaf, probed))):
+                for own, keys, values in probes.binned(leaf[searched], x[searched], n_bins):
+                    histograms.add(keys, values, gaps[searched[own]])
+        for no in wanted:
+            yield no, (totals[:, no], histograms.filled(*np.searchsorted(probed, [no, no + 1]) * n_bins))
+
+    def finish(no: int, merged: tuple) -> tuple:
+        (excess, squares), histograms = merged
+        node = replace(nodes[no], error=max(float(squares - excess**2 / nodes[no].rows), 0.0))
+        if no not in probed or node.error <= cost_complexity * (nodes[0] if no else node).error:
+            return float(excess), node.error, [], []
+        return float(excess), node.error, *_weigh(node, probes, histograms, n_bins, excess)
+
+    found = rows.reduce_by_label(summarize, lambda a, b: (a[0] + b[0], merge_bins(a[1], b[1])), finish)
+    return {no: _Survey(*survey) for no, survey in found.items()}
+
+
+class _Histograms:
+    """Per bin: its rows, the sum of their deviations, and the extremes of their values and of their deviations."""
+
+    def __init__(self, n_bins: int):
+        self.rows, self.sums, self.extremes = np.zeros(n_bins, int), np.zeros(n_bins), np.empty((4, n_bins))
+
+    def add(self, keys: np.ndarray, values: np.ndarray, gaps: np.ndarray) -> None:
+        self.extremes[:, keys[self.rows[keys] == 0]] = [[np.inf], [-np.inf]] * 2
+        np.add.at(self.rows, keys, 1)
+        np.add.at(self.sums, keys, gaps)
+        for extremes, merge, added in zip(self.extremes, [np.minimum, np.maximum] * 2, (values, values, gaps, gaps)):
+            merge.at(extremes, keys, added)
+
+    def filled(self, start: int, stop: int) -> tuple:
+        """The bins of a range that have rows, as :func:`merge_bins` takes them."""
+        keys = start + np.flatnonzero(self.rows[start:stop])
+        return keys, self.rows[keys], self.sums[keys], *(extremes[keys] for extremes in self.extremes)
+
+
+def _weigh(node: Node, probes: Probes, histograms: tuple, n_bins: int, excess: float) -> tuple[list, list]:
+    """The fields of one node's best splits between bins, and a probe for each bin that may hide one as good."""
     keys, *columns, least, most = histograms
-    bins = Bins(keys // probes.bins_each(0), *columns)
-    node, feature = probes.node[bins.probe], probes.feature[bins.probe]
-    rows = np.array([own.rows for own in nodes], float)[node]
+    bins = Bins(keys // n_bins, *columns)
+    feature = probes.feature[bins.probe]
     left_rows, left_sums = bins.left_of_cuts(probes)
 
     def gain(n_left: np.ndarray, total: np.ndarray) -> np.ndarray:
-        return variance_gain(n_left, total - n_left * excess[node] / rows, rows)
+        return variance_gain(n_left, total - n_left * excess / node.rows, node.rows)
 
     gains = gain(left_rows, left_sums) * np.append(bins.probe[1:] == bins.probe[:-1], False)
-    best = np.array([max((split.gain for split in own.contenders), default=0.0) for own in nodes])
-    np.maximum.at(best, node, gains)
-    noise = [NO_GAIN * own.error if own.error > leaf_cost else math.inf for own in nodes]
-    needed = np.maximum((1 - 2 * TIED) * best, noise)[node]
+    best = max([gains.max(), *(split.gain for split in node.contenders)])
+    needed, cuts = max((1 - 2 * TIED) * best, NO_GAIN * node.error), []
     for at in np.flatnonzero(gains > needed):
         below, above = float(bins.high[at]), float(bins.low[at + 1])
         threshold = min((below + above) / 2, math.nextafter(above, below))
-        split = Split(int(feature[at]), threshold, float(gains[at]), int(left_rows[at]), float(left_sums[at]))
-        nodes[node[at]].contenders.append(split)
+        cuts.append((int(feature[at]), threshold, float(gains[at]), int(left_rows[at]), float(left_sums[at])))
 
     rows_below, sums_below = left_rows - bins.rows, left_sums - bins.ones
     bounds = [gain(rows_below + n, sums_below + total) for n, total in _corners(bins.rows, bins.ones, least, most)]
     hopeful = (bins.low < bins.high) & (np.max(bounds, axis=0) > needed)
-    narrower = Probes(node, feature, bins.low, bins.high, rows_below, sums_below)
-    return list(zip(*(column[hopeful].tolist() for column in narrower)))
+    narrower = Probes(probes.node[bins.probe], feature, bins.low, bins.high, rows_below, sums_below)
+    return cuts, list(zip(*(column[hopeful].tolist() for column in narrower)))
 
 
 def _corners(rows: np.ndarray, sums: np.ndarray, least: np.ndarray, most: np.ndarray) -> list[tuple]:

@@ -5,6 +5,7 @@ and a model's next pass needs no new generated code.
 """
 
 import functools
+import itertools
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -109,6 +110,34 @@ class NumericRows:
 
         return merge_partials(self.frame.mapInArrow(partial, "partial binary"), combine)
 
+    def reduce_by_label(
+        self,
+        summarize: Callable[[Iterator[np.ndarray]], Iterable[tuple[int, Any]]],
+        combine: Callable[[Any, Any], Any],
+        finish: Callable[[int, Any], Any],
+    ) -> dict[int, Any]:
+        """One pass for summaries too large to collect: ``summarize`` gives one per label from a partition's blocks.
+
+        Each label's summaries are combined on an executor, and only what ``finish`` makes of them is collected.
+        """
+        read = self.read
+
+        def partials(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for label, summary in summarize(block for batch in batches for block in read(batch) if len(block)):
+                yield pa.record_batch({"label": [label], "partial": [pickle.dumps(summary)]})
+
+        def results(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            rows = (row for batch in batches for row in zip(batch["label"].to_pylist(), batch["partial"]))
+            for label, own in itertools.groupby(rows, lambda row: row[0]):
+                merged = functools.reduce(combine, (pickle.loads(partial.as_buffer()) for _, partial in own))
+                yield pa.record_batch({"label": [label], "result": [pickle.dumps(finish(label, merged))]})
+
+        parts = self.frame.mapInArrow(partials, "label bigint, partial binary")
+        parts = parts.withColumn("origin", F.spark_partition_id())
+        dealt = parts.repartition("label").sortWithinPartitions("label", "origin")
+        finished = dealt.mapInArrow(results, "label bigint, result binary").collect()
+        return {label: pickle.loads(result) for label, result in finished}
+
 
 def as_matrix(columns: Sequence[pa.Array]) -> np.ndarray:
     """Arrow columns of doubles side by side, with NaN for null."""
