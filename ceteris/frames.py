@@ -1,5 +1,6 @@
 """Moving small results between Python and Spark, and giving jobs enough parallelism."""
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -17,6 +18,8 @@ T = TypeVar("T")
 
 # A training table gets a partition per thousand rows up to this many, and beyond that one per half million.
 SMALL_TABLE_PARTITIONS = 8
+# A task sorts or groups this many rows of a few numbers without spilling.
+TASK_ROWS = 1_500_000
 
 
 def local_frame(spark: SparkSession, records: Iterable[Mapping[str, Any]], schema: str | StructType) -> DataFrame:
@@ -39,6 +42,11 @@ def shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def partitions_for(df: DataFrame, n_rows: float) -> int:
+    """Enough tasks for all cores, and for none to sort or group more than its share of ``n_rows`` narrow rows."""
+    return max(df.sparkSession.sparkContext.defaultParallelism, math.ceil(n_rows / TASK_ROWS))
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Share a small scan among all cores ahead of heavy per-row work. A large one is not shuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

@@ -1,7 +1,8 @@
 """For every owner, the k other owners with the most similar set of items, exactly.
 
-Listing the pairs of an item's owners is quadratic in its popularity. So the search starts with the rare items, and
-each owner's k-th best similarity so far is a floor for what follows (Xiao et al., 2009):
+Listing the pairs of an item's owners is quadratic in its popularity. So the search starts by counting the rare
+items that owners share (:mod:`ceteris.neighbours.overlaps`). That settles every pair unless both own popular items.
+For those, each owner's k-th best similarity so far is a floor for what follows (Xiao et al., 2009):
 
 * **Prefix filter.** A partner must share one of an owner's first few items; the higher the floor, the fewer.
 * **Size filter.** A partner can be neither much smaller nor much larger.
@@ -16,11 +17,12 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ceteris.frames import local_frame, shuffle_partitions
+from ceteris.frames import partitions_for, shuffle_partitions
 from ceteris.neighbours import item_groups as groups
+from ceteris.neighbours.overlaps import most_overlapping
 from ceteris.operators.joins import lookup
 from ceteris.operators.relational import bind_rows, top_k
-from ceteris.workspace import checkpoint
+from ceteris.workspace import checkpoint, stored
 
 log = logging.getLogger(__name__)
 
@@ -44,29 +46,43 @@ class OwnerSearch:
     """One search. ``best`` has each owner's neighbours by ``place``; ``visits`` counts memberships and comparisons."""
 
     def __init__(self, owns: DataFrame, k: int):
-        self.k, self.visits = k, 0.0
-        self.best = local_frame(owns.sparkSession, [], f"{groups.PAIRS}, place int")
+        self.k, n = k, owns.count()
+        tasks = partitions_for(owns, n)
         large = checkpoint(owns.groupBy("owner").agg(F.count("*").alias("size")).where(F.col("size") > LARGE_OWNER))
-        has_large = not large.isEmpty()
-        baskets = _baskets(owns, lookup(owns, large, ["owner"], "left_anti") if has_large else owns)
-        self._among_baskets(baskets)
+        popularity = stored(owns.select("item").repartition(tasks, "item").groupBy("item").count().where("count > 1"))
+        rare_visits = f"ifnull(sum(if(count > {CROWD}, 0, double(count) * count)), 0)"
+        self.visits, has_popular = popularity.selectExpr(rare_visits, f"bool_or(count > {CROWD})").first()
+        popular, has_large = popularity.where(F.col("count") > CROWD).select("item"), not large.isEmpty()
+
+        listed = lookup(owns, large, ["owner"], "left_anti") if has_large else owns
+        sized = listed.repartition(tasks, "owner").selectExpr("*", "count(*) OVER (PARTITION BY owner) AS size")
+        sized = stored(sized) if has_popular or has_large else sized
+        rare = lookup(sized, popular, ["item"], "left_anti") if has_popular else sized
+        self.best = stored(most_overlapping(rare, n, self.visits, k))
+        if has_popular:
+            unsettled = checkpoint(lookup(sized, popular, ["item"], "left_semi").select("owner").distinct())
+            self._among_baskets(_baskets(lookup(sized, unsettled, ["owner"], "left_semi"), popularity))
         if has_large:
             holdings = checkpoint(lookup(owns, large, ["owner"]))
             self._with_large_owners(holdings, holdings)
-            self._with_large_owners(holdings, baskets.selectExpr("owner", "explode(rest) AS item", "size"))
+            self._with_large_owners(holdings, sized)
         log.info("found %d similar owners each in %.0f visits", k, self.visits)
 
     def _among_baskets(self, baskets: DataFrame) -> None:
-        parents = baskets.selectExpr("*", "'' AS path", "0 AS depth", "0D AS floor", "true AS asks", "true AS offered")
+        parents = baskets.selectExpr("*", "'' AS path", "0 AS depth", "true AS asks", "true AS offered")
+        # An owner is offered to askers with any floor, so at first nobody's own floor may keep them out of a group.
+        parents = checkpoint(self._with_floors(parents).withColumns({"own_floor": F.col("floor"), "floor": F.lit(0.0)}))
         levels, undivided = [], []
         while True:
-            levels.append(members := groups.subgroups(parents))
+            members = groups.subgroups(parents)
             sizes = groups.group_sizes(members).withColumn("crowded", F.col("n_members") > CROWD)
             work, any_crowd = sizes.selectExpr("sum(n_members + if(crowded, 0, visits))", "bool_or(crowded)").first()
             self.visits += work or 0
             crowds = sizes.where("crowded").select("path")
             small = lookup(members, crowds, ["path"], "left_anti") if any_crowd else members
-            self._consider(groups.sharing_more(small, self.k))
+            self._consider(groups.sharing_more(small.withColumn("floor", F.greatest("floor", "own_floor")), self.k))
+            # Owners who share one rare item and nothing else have been counted already.
+            levels.append(members if levels else members.where("size(rest) < n_popular"))
             if not any_crowd:
                 break
             crowded = self._filtered(lookup(members, crowds, ["path"], "left_semi"))
@@ -124,9 +140,12 @@ class OwnerSearch:
         self.best = checkpoint(top_k(highest, [F.desc("similarity"), "other"], self.k, ["owner"]))
 
 
-def _baskets(owns: DataFrame, listed: DataFrame) -> DataFrame:
-    """Each ``listed`` owner's ``size``, and as ``rest`` those of their items that others have too, rarest first."""
-    popularity = checkpoint(owns.groupBy("item").count().where("count > 1"))
+def _baskets(listed: DataFrame, popularity: DataFrame) -> DataFrame:
+    """Each ``listed`` owner's ``size``, and as ``rest`` those of their items that others have too, rarest first.
+
+    The last ``n_popular`` of them have a crowd of owners.
+    """
     rest = "sort_array(collect_list(if(count IS NULL, NULL, struct(count, item)))).item AS rest"
-    ranked = lookup(listed, popularity, ["item"], "left").repartition(shuffle_partitions(owns), "owner")
-    return checkpoint(ranked.groupBy("owner").agg(F.count("*").alias("size"), F.expr(rest)))
+    ranked = lookup(listed, popularity, ["item"], "left").repartition(shuffle_partitions(listed), "owner")
+    columns = ["count(*) AS size", f"count_if(count > {CROWD}) AS n_popular", rest]
+    return checkpoint(ranked.groupBy("owner").agg(*map(F.expr, columns)))
