@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ceteris.operators.joins import lookup
-from ceteris.workspace import checkpoint
+from ceteris.workspace import stored
 
 
 def hold_out_latest(purchases: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -14,10 +13,8 @@ def hold_out_latest(purchases: DataFrame) -> tuple[DataFrame, DataFrame]:
     held out only if there are earlier ones. An item without any date counts as earlier; null ids take no part.
     """
     dated = purchases.dropna(subset=["owner", "item"]).groupBy("owner", "item").agg(F.min("bought_at").alias("since"))
-    dated = checkpoint(dated)
-    spans = dated.groupBy("owner").agg(F.min("since").alias("earliest"), F.max("since").alias("latest"))
-    marked = lookup(dated, checkpoint(spans.where("earliest < latest").drop("earliest")), ["owner"], "left")
-    marked = checkpoint(marked.selectExpr("owner", "item", "ifnull(since = latest, false) AS held_out"))
+    is_latest = "since = max(since) OVER (PARTITION BY owner) AND since > min(since) OVER (PARTITION BY owner)"
+    marked = stored(dated.selectExpr("owner", "item", f"ifnull({is_latest}, false) AS held_out"))
     return marked.where("NOT held_out").drop("held_out"), marked.where("held_out").drop("held_out")
 
 

@@ -4,16 +4,23 @@
 an ``id`` and a ``point`` of features per item.
 """
 
-from pyspark.sql import DataFrame
+from functools import cached_property
+
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from ceteris.expressions import once
+from ceteris.frames import partitions_for
 from ceteris.learning.ensembles import blend
 from ceteris.neighbours.points import neighbour_candidates
 from ceteris.neighbours.sets import similar_owners
 from ceteris.operators.joins import lookup
 from ceteris.operators.ordering import assign_ids
-from ceteris.operators.relational import top_k
-from ceteris.workspace import checkpoint
+from ceteris.operators.relational import bind_rows, top_k
+from ceteris.workspace import checkpoint, stored
+
+# An owner of more items has several lists of them, so that no row grows with the table.
+LIST_ITEMS = 1_000
 
 
 def by_popularity(owns: DataFrame, k: int) -> DataFrame:
@@ -30,57 +37,135 @@ def by_popularity(owns: DataFrame, k: int) -> DataFrame:
 
 def by_similar_owners(owns: DataFrame, k: int, neighbours: int = 10) -> DataFrame:
     """Per owner and ``place``, the ``item`` that most of the owner's neighbours have, with its ``n_votes``."""
-    return top_k(_votes(owns, neighbours), [F.desc("n_votes"), "item"], k, ["owner"])
+    return Recommender(owns, k, neighbours=neighbours).by_similar_owners()
 
 
 def by_similar_items(owns: DataFrame, items: DataFrame, k: int) -> DataFrame:
     """Per owner and ``place``, the ``item`` at the least ``distance`` from the mean of the owner's items."""
-    return _closest_unowned(owns, items, _profiles(owns, items), k)
+    return Recommender(owns, k, items).by_similar_items()
 
 
 def by_both(owns: DataFrame, items: DataFrame, k: int, neighbours: int = 10, vote_weight: float = 0.5) -> DataFrame:
     """Per owner and ``place``, the ``item`` with the best ``score``, a blend of two signals from 0 to 1.
 
     They are the share of neighbours who own the item and 1 / (1 + distance), which is 0 without features.
-    An item without votes can only win if it is among the k closest, so the result is that of scoring all.
     """
-    profiles = _profiles(owns, items)
-    closest = _closest_unowned(owns, items, profiles, k).select("owner", "item")
-    candidates = _votes(owns, neighbours, also=closest)
-    placed = lookup(candidates, items.selectExpr("id AS item", "point"), ["item"], "left")
-    placed = lookup(placed, profiles.selectExpr("id AS owner", "point AS profile"), ["owner"], "left")
-    squares = " + ".join(f"pow(point[{no}] - profile[{no}], 2)" for no in range(_width(items)))
-    measured = placed.selectExpr("owner", "item", "n_votes", f"sqrt({squares}) AS distance")
-    nearness = "ifnull(1 / (1 + rint(distance * 1e9) / 1e9), 0)"
-    score = blend({f"n_votes / {neighbours}": vote_weight, nearness: 1 - vote_weight})
-    return top_k(measured.withColumn("score", F.expr(score)), [F.desc("score"), "item"], k, ["owner"])
-
-
-def _votes(owns: DataFrame, neighbours: int, also: DataFrame | None = None) -> DataFrame:
-    """The unowned items that some neighbour has, or that ``also`` names, with their votes."""
-    ballots = similar_owners(owns, neighbours).join(owns.selectExpr("owner AS other", "item"), "other")
-    # Owning an item outweighs all possible votes for it, which saves a separate anti-join.
-    vetoes = owns.withColumn("vote", F.lit(-neighbours - 1))
-    ballots = ballots.selectExpr("owner", "item", "1 AS vote").unionByName(vetoes)
-    if also is not None:
-        ballots = ballots.unionByName(also.withColumn("vote", F.lit(0)))
-    return ballots.groupBy("owner", "item").agg(F.expr("int(sum(vote)) AS n_votes")).where("n_votes >= 0")
-
-
-def _width(items: DataFrame) -> int:
-    first = items.select(F.size("point")).first()
-    return first[0] if first else 1
-
-
-def _profiles(owns: DataFrame, items: DataFrame) -> DataFrame:
-    means = ", ".join(f"avg(point[{no}])" for no in range(_width(items)))
-    owned = lookup(owns, items.selectExpr("id AS item", "point"), ["item"]).groupBy(F.col("owner").alias("id"))
-    return checkpoint(owned.agg(F.expr(f"array({means}) AS point"), F.count("*").alias("n_owned")))
-
-
-def _closest_unowned(owns: DataFrame, items: DataFrame, profiles: DataFrame, k: int) -> DataFrame:
-    # Asking for as many more as the owner has leaves k, and keeps the work proportional to ``owns``.
-    found = neighbour_candidates(profiles, items, f"n_owned + {k}")
-    found = found.selectExpr("id AS owner", "neighbour_id AS item", "closeness", "sqrt(squared_distance) AS distance")
-    unowned = found.join(owns, ["owner", "item"], "left_anti")
-    return top_k(unowned, ["closeness", "item"], k, ["owner"]).drop("closeness")
+    return Recommender(owns, k, items, neighbours).by_both(vote_weight)
+
+
+class Recommender:
+    """The three personal recommenders on one table. They share one search of the owners and one of the items."""
+
+    def __init__(self, owns: DataFrame, k: int, items: DataFrame | None = None, neighbours: int = 10):
+        self.owns, self.k, self.items, self.neighbours = owns, k, items, neighbours
+        self._n_owned = owns.count()
+        self._tasks = partitions_for(owns, self._n_owned)
+
+    def by_similar_owners(self) -> DataFrame:
+        """See :func:`by_similar_owners`."""
+        ballots = self._similar.join(self._baskets.withColumnRenamed("owner", "other"), "other")
+        votes = self._votes(ballots.selectExpr("owner", "items", "1 AS vote")).drop("lone_score")
+        return top_k(votes, [F.desc("n_votes"), "item"], self.k, ["owner"])
+
+    def by_similar_items(self) -> DataFrame:
+        """See :func:`by_similar_items`."""
+        return self._closest
+
+    def by_both(self, vote_weight: float = 0.5) -> DataFrame:
+        """See :func:`by_both`. The result is that of scoring all items.
+
+        An item without votes can only win if it is among the k closest, and one with a single vote only if it is
+        among the k best that the voter has and the owner lacks.
+        """
+
+        def distance(point: str) -> str:
+            return f"sqrt({' + '.join(f'pow({point}[{no}] - profile[{no}], 2)' for no in range(self._width))})"
+
+        def score(n_votes: str, distance: str) -> str:
+            nearness = f"ifnull(1 / (1 + rint({distance} * 1e9) / 1e9), 0)"
+            return blend({f"{n_votes} / {self.neighbours}": vote_weight, nearness: 1 - vote_weight})
+
+        # The profile goes to the voter's items, so that their features need not travel with every vote.
+        askers = self._described.where("list_no = 0").selectExpr("owner", "size AS own_size", "profile")
+        voters = self._described.selectExpr("owner AS other", "size", "held")
+        met = self._similar.join(askers, "owner").repartition(self._tasks, "other")
+        met = met.join(voters.repartition(self._tasks, "other").hint("merge"), "other")
+        entry = f"named_struct('loss', -({score('1', distance('own.point'))}), 'item', own.item)"
+        ranked = met.withColumn("ranked", once(F.expr(f"sort_array(transform(held, own -> {entry}))")))
+        n_shared = "int(rint(similarity * (size + own_size) / (1 + similarity)))"
+        scores = f"transform(slice(ranked.loss, 1, {self.k} + {n_shared}), loss -> -loss) AS lone_scores"
+        votes = self._votes(
+            ranked.selectExpr("owner", "ranked.item AS items", "1 AS vote", scores),
+            self._closest.selectExpr("owner", "array(item) AS items", "0 AS vote"),
+        )
+        rank = "row_number() OVER (PARTITION BY owner, n_votes ORDER BY lone_score DESC, item) AS rank"
+        hopeful = votes.where("n_votes != 1 OR lone_score IS NOT NULL").selectExpr("*", rank)
+        candidates = stored(hopeful.where(f"n_votes != 1 OR rank <= {self.k}").select("owner", "item", "n_votes"))
+
+        placed = self._with_points(candidates).repartition(self._tasks, "owner").join(askers, "owner")
+        measured = placed.selectExpr("owner", "item", "n_votes", f"{distance('point')} AS distance")
+        scored = measured.withColumn("score", F.expr(score("n_votes", "distance")))
+        return top_k(scored, [F.desc("score"), "item"], self.k, ["owner"])
+
+    def _votes(self, *ballots: DataFrame) -> DataFrame:
+        """The unowned items on ``ballots``, with their votes.
+
+        A ballot is shuffled as one row: it gives its ``vote`` to a list of ``items``, the first of which may have
+        ``lone_scores``.
+        """
+        # Owning an item outweighs all possible votes for it, which saves a separate anti-join.
+        no_scores = "cast(array() AS array<double>) AS lone_scores"
+        vetoes = self._baskets.selectExpr("*", f"{-self.neighbours - 1} AS vote", no_scores)
+        tasks = partitions_for(self.owns, self._n_owned * (self.neighbours + 1))
+        dealt = bind_rows([*ballots, vetoes]).repartition(tasks, "owner")
+        marks = dealt.selectExpr("*", "posexplode(items) AS (at, item)").groupBy("owner", "item")
+        totals = marks.agg(F.expr("int(sum(vote)) AS n_votes"), F.expr("max(get(lone_scores, at)) AS lone_score"))
+        return totals.where("n_votes >= 0")
+
+    def _with_points(self, rows: DataFrame) -> DataFrame:
+        return lookup(rows, self.items.selectExpr("id AS item", "point"), ["item"], "left")
+
+    @cached_property
+    def _width(self) -> int:
+        first = self.items.select(F.size("point")).first()
+        return first[0] if first else 1
+
+    @cached_property
+    def _similar(self) -> DataFrame:
+        return similar_owners(self.owns, self.neighbours)
+
+    @cached_property
+    def _baskets(self) -> DataFrame:
+        """Each owner's ``items``, in one or more lists."""
+        return stored(self._in_lists(self.owns).agg(F.collect_list("item").alias("items")).drop("list_no"))
+
+    @cached_property
+    def _described(self) -> DataFrame:
+        """Each owner's items with their points as ``held``, in one or more lists.
+
+        Every list has the owner's ``size``, the number ``n_owned`` of items with a point, and their mean ``profile``.
+        """
+        sums = [f"sum(point[{no}]) AS sum{no}" for no in range(self._width)]
+        columns = ["collect_set(struct(item, point)) AS held", "count(point) AS n", *sums]
+        lists = self._in_lists(self._with_points(self.owns)).agg(*map(F.expr, columns))
+        total = "sum({}) OVER (PARTITION BY owner)".format
+        means = ", ".join(f"try_divide({total(f'sum{no}')}, {total('n')})" for no in range(self._width))
+        whole = [f"{total('size(held)')} AS size", f"{total('n')} AS n_owned", f"array({means}) AS profile"]
+        return stored(lists.selectExpr("owner", "list_no", "held", *whole))
+
+    @cached_property
+    def _closest(self) -> DataFrame:
+        owners = self._described.where("list_no = 0 AND n_owned > 0")
+        profiles = owners.selectExpr("owner AS id", "profile AS point", "n_owned")
+        # Asking for as many more as the owner has leaves k, and keeps the work proportional to ``owns``.
+        found = neighbour_candidates(profiles, self.items, f"n_owned + {self.k}")
+        found = found.selectExpr("id AS owner", "neighbour_id AS item", "sqrt(squared_distance) AS distance")
+        # An owned item has a second row, without a distance. This way one shuffle serves the veto and the ranking.
+        marks = bind_rows([found, self.owns]).repartition(2 * self._tasks, "owner")
+        marks = marks.selectExpr("*", "bool_or(distance IS NULL) OVER (PARTITION BY owner, item) AS owned")
+        order = [F.expr("rint(distance * 1e9)"), "item"]
+        return stored(top_k(marks.where("NOT owned").drop("owned"), order, self.k, ["owner"]))
+
+    def _in_lists(self, rows: DataFrame) -> GroupedData:
+        list_no = f"(dense_rank() OVER (PARTITION BY owner ORDER BY item) - 1) div {LIST_ITEMS} AS list_no"
+        return rows.repartition(self._tasks, "owner").selectExpr("*", list_no).groupBy("owner", "list_no")

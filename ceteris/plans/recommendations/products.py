@@ -6,17 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ceteris.features.scaling import z_scores
-from ceteris.frames import concurrently
+from ceteris.frames import concurrently, partitions_for
 from ceteris.functions.parsing import finite
 from ceteris.functions.probability import zero_below
 from ceteris.neighbours.evaluation import hold_out_latest, ranking_metrics
 from ceteris.neighbours.points import as_points
-from ceteris.neighbours.recommend import by_both, by_popularity, by_similar_items, by_similar_owners
+from ceteris.neighbours.recommend import Recommender, by_both, by_popularity, by_similar_items, by_similar_owners
 from ceteris.neighbours.sets import OwnerSearch
 from ceteris.operators.relational import bind_rows
 from ceteris.plans.catalog import job
 from ceteris.sources.tables import read_table
-from ceteris.workspace import checkpoint
+from ceteris.workspace import stored
 
 PRODUCT_FEATURES = ["p_size", "p_retailprice"]
 
@@ -62,25 +62,27 @@ def similar_customers(spark: SparkSession, data_dir: str, *, neighbours: int = 1
 def recommend_holdout_metrics(spark: SparkSession, data_dir: str, *, k: int = 5, neighbours: int = 10) -> DataFrame:
     """Compare the four recommenders by how well they foresee each customer's latest new products."""
     (owns, latest), products = hold_out_latest(_order_lines(spark, data_dir)), _products(spark, data_dir)
+    recommender = Recommender(owns, k, products, neighbours)
     methods = {
         "popular": partial(by_popularity, owns, k),
-        "collaborative": partial(by_similar_owners, owns, k, neighbours),
-        "content": partial(by_similar_items, owns, products, k),
-        "hybrid": partial(by_both, owns, products, k, neighbours),
+        "collaborative": recommender.by_similar_owners,
+        "content": recommender.by_similar_items,
     }
-    lists = zip(methods, concurrently(spark, methods.values()))
+    lists = [*zip(methods, concurrently(spark, methods.values())), ("hybrid", recommender.by_both())]
     return bind_rows([ranking_metrics(own, latest, k).select(F.lit(name).alias("method"), "*") for name, own in lists])
 
 
 def _purchases(spark: SparkSession, data_dir: str) -> DataFrame:
-    return checkpoint(_order_lines(spark, data_dir).select("owner", "item").distinct())
+    pairs = _order_lines(spark, data_dir).select("owner", "item").distinct()
+    return stored(pairs.sortWithinPartitions("owner", "item"))
 
 
 def _order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = read_table(spark, data_dir, "orders")
     orders = orders.selectExpr("o_orderkey AS order_id", "o_custkey AS owner", "o_orderdate AS bought_at")
     lines = read_table(spark, data_dir, "lineitem").selectExpr("l_orderkey AS order_id", "l_partkey AS item")
-    return lines.join(orders, "order_id").where("owner IS NOT NULL AND item IS NOT NULL")
+    bought = lines.join(orders, "order_id").where("owner IS NOT NULL AND item IS NOT NULL")
+    return bought.repartition(partitions_for(lines, lines.count()), "owner")
 
 
 def _products(spark: SparkSession, data_dir: str) -> DataFrame:
