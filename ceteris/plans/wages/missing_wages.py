@@ -104,7 +104,7 @@ def wage_imputation_convergence(
 ) -> DataFrame:
     """Follow the imputed values' mean and spread through the cycles, to see whether the burn-in is long enough."""
     workers = wage_sample(read_table(spark, data_dir, "workers"))
-    cycles = imputation_cycles(workers, "worker_id", WAGE_VARIABLES, imputations, seed=seed)
+    cycles = imputation_cycles(workers, "worker_id", WAGE_VARIABLES, imputations, seed=seed, keep_earlier=False)
     return scale_reduction(chain_trace(cycles, burn_in + 1))
 
 

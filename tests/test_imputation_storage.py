@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from ceteris.models.imputation import impute_chained
+from ceteris.models.imputation import imputation_cycles, impute_chained
 from ceteris.workspace import checkpoint, drop_checkpoint
 from tests.support.tables import rows_of
 
@@ -37,3 +37,14 @@ def test_only_a_checkpoint_itself_can_be_dropped(spark, holes, tmp_path):
     for other in (holes.where("id >= 0"), spark.read.parquet(f"{tmp_path}/input")):
         drop_checkpoint(other)
         assert other.count() == 600
+
+
+def test_cycles_that_are_not_kept_give_the_same_fills(spark, holes):
+    def two_cycles(**options):
+        return (copies for _, copies in zip(range(2), imputation_cycles(holes, "id", ["x", "y"], 2, **options)))
+
+    kept = list(two_cycles())
+    earlier = checkpoints(spark)
+    passing = [rows_of(copies.filled_cells()) for copies in two_cycles(keep_earlier=False)]
+    assert len(checkpoints(spark) - earlier) <= 2
+    assert passing == [rows_of(copies.filled_cells()) for copies in kept]
