@@ -47,3 +47,19 @@ def test_comparing_the_recommenders_searches_owners_and_items_once(spark, table,
     hits = rows_of(recommend_holdout_metrics(spark, str(tmp_path)).where("cutoff = 5"), "method", "n_hits")
     assert hits == [("collaborative", 2), ("content", 3), ("hybrid", 3), ("popular", 3)]
     assert [search.call_count for search in searches.values()] == [1, 1]
+
+
+@pytest.mark.parametrize("weight", [0.5, 1.0])
+def test_the_blend_equals_scoring_every_item_but_looks_up_few(table, baskets, owns, monkeypatch, weight):
+    points = {item: [item % 7 / 2, math.sin(item)] for item in range(400) if item % 10}
+    expected = []
+    for owner, own in enumerate(baskets):
+        profile = np.mean([points[item] for item in own & points.keys()], axis=0)
+        nearness = {item: 1 / (1 + round(math.dist(point, profile), 9)) for item, point in points.items()}
+        votes = votes_for(baskets, owner, 6).items()
+        ranked = sorted((-(weight * (n / 6) + (1 - weight) * nearness.get(item, 0)), item, n) for item, n in votes)
+        expected += [(owner, place, item, n, -loss) for place, (loss, item, n) in enumerate(ranked[:3], 1)]
+    monkeypatch.setattr(recommend, "lookup", lookup := Mock(wraps=recommend.lookup))
+    best = recommend.by_both(owns, table("id bigint, point array<double>", points.items()), 3, 6, weight)
+    assert_rows(best.select("owner", "place", "item", "n_votes", "score"), expected)
+    assert max(call.args[0].count() for call in lookup.call_args_list) < 1.5 * sum(map(len, baskets))
