@@ -63,3 +63,14 @@ def test_the_blend_equals_scoring_every_item_but_looks_up_few(table, baskets, ow
     best = recommend.by_both(owns, table("id bigint, point array<double>", points.items()), 3, 6, weight)
     assert_rows(best.select("owner", "place", "item", "n_votes", "score"), expected)
     assert max(call.args[0].count() for call in lookup.call_args_list) < 1.5 * sum(map(len, baskets))
+
+
+def test_votes_are_shuffled_as_lists_and_counted_exactly(baskets, owns):
+    expected = []
+    for owner in range(len(baskets)):
+        ranked = sorted((-n, item) for item, n in votes_for(baskets, owner, 6).items() if n)
+        expected += [(owner, place, item, -n) for place, (n, item) in enumerate(ranked[:3], 1)]
+    best = recommend.by_similar_owners(owns, 3, 6)
+    plan = physical_plan(best)
+    assert plan.index("Generate") < plan.index("Exchange")
+    assert_rows(best.select("owner", "place", "item", "n_votes"), expected)
