@@ -5,6 +5,7 @@ import pickle
 import pytest
 
 from ceteris.learning.pruning import cross_validate_sizes
+from ceteris.learning.regression_tree import regression_tree
 
 
 @pytest.fixture
@@ -24,3 +25,11 @@ def test_cross_validation_collects_no_histograms(spark, collected):
     sizes = cross_validate_sizes(homes(spark, 20_000), "y", ["a", "b"], "id % 2", 2, tree_depth=1)
     assert [record["n_leaves"] for record in sizes.records() if record["chosen"]] == [2]
     assert 0 < sum(collected) < 50_000
+
+
+def test_what_a_tree_collects_does_not_grow_with_its_rows(spark, collected):
+    for n in (5_000, 100_000):
+        collected.clear()
+        tree = regression_tree(homes(spark, n), "y", ["a", "b"], tree_depth=1)
+        assert tree.nodes[0].split[:2] == (0, pytest.approx(0.5, abs=0.01))
+        assert 0 < sum(collected) < 20_000
