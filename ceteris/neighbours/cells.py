@@ -1,12 +1,15 @@
 """Cutting space into boxes of about equally many points, and finding the boxes near a point."""
 
-from collections.abc import Iterator
+from collections import deque
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
 
 # A cut through a range of values leaves many points close to its other side, and a cut between two values none.
 TWO_VALUED_WEIGHT = 30
+# Pairs are measured in slices of about this many coordinates, which stay in the processor's cache.
+SLICE_VALUES = 16_000
 
 
 @dataclass(frozen=True)
@@ -30,15 +33,16 @@ class Cells:
         Axes with only two values, such as dummies, come first. Cells then group the points by factor levels, and
         each factor in which a query differs adds its full distance to the gap that :meth:`within` prunes by.
         """
-        parts, nodes = [points], []
-        for part in parts:
+        parts, nodes = deque([points]), []
+        while parts:
+            part = parts.popleft()
             spread = _spread(part) if len(part) > cell_rows else np.zeros(1)
             if not spread.any():
                 nodes.append((0, 0.0, 0))
                 continue
             values = part[:, spread.argmax()]
             threshold = min(np.median(values), values[values < values.max()].max())
-            nodes.append((spread.argmax(), threshold, len(parts)))
+            nodes.append((spread.argmax(), threshold, len(nodes) + 1 + len(parts)))
             parts += [part[values <= threshold], part[values > threshold]]
         return cls(*map(np.array, zip(*nodes)))
 
@@ -82,14 +86,17 @@ class Cells:
 
     def gap(self, points: np.ndarray, node: np.ndarray) -> np.ndarray:
         """The squared distance from each point to the box of its ``node``."""
-        outside = np.maximum(np.maximum(self.low[node] - points, points - self.high[node]), 0)
+        outside = self.low.take(node, axis=0)
+        np.maximum(outside, points, out=outside)
+        np.minimum(outside, self.high.take(node, axis=0), out=outside)
+        outside -= points
         return np.einsum("ij,ij->i", outside, outside)
 
     def within(self, points: np.ndarray, limit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The pairs of a point's row and a non-empty cell no further than its squared ``limit``."""
         row, node, found = np.arange(len(points)), np.zeros(len(points), int), []
         while True:
-            gap = self.gap(points[row], node)
+            gap = measure_pairs(self.gap, points, row, node)
             near, is_cell = (gap <= limit[row]) & np.isfinite(gap), self.child[node] == 0
             found.append((row[near & is_cell], node[near & is_cell]))
             row, first = row[near & ~is_cell], self.child[node[near & ~is_cell]]
@@ -103,6 +110,15 @@ def _spread(points: np.ndarray) -> np.ndarray:
     return np.var(points - points[0], axis=0) * np.where(two_valued, TWO_VALUED_WEIGHT, 1)
 
 
+def measure_pairs(measure: Callable, points: np.ndarray, row: np.ndarray, partner: np.ndarray) -> np.ndarray:
+    """``measure(points[row], partner)``, without ever holding the coordinates of all pairs."""
+    measured, step = np.empty(len(row)), max(SLICE_VALUES // points.shape[1], 1)
+    for start in range(0, len(row), step):
+        own = slice(start, start + step)
+        measured[own] = measure(points.take(row[own], axis=0), partner[own])
+    return measured
+
+
 def merge_extents(left: tuple, right: tuple) -> tuple:
     return left[0] + right[0], np.minimum(left[1], right[1]), np.maximum(left[2], right[2])
 

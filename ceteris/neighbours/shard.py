@@ -7,11 +7,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from ceteris.neighbours.cells import Cells, groups, kth_smallest, places, squared_distances
+from ceteris.neighbours.cells import Cells, groups, kth_smallest, measure_pairs, places, squared_distances
 
 LEAF_ROWS = 100
 # Queries are searched in chunks that want about this many neighbours in all.
 CHUNK_NEIGHBOURS = 60_000
+# A chunk that has found this many more pairs forgets those that others have beaten.
+HELD_PAIRS = 500_000
 
 
 @dataclass(frozen=True)
@@ -55,8 +57,8 @@ def answer_queries(asked: pa.Table, held: pa.Table, closeness: Closeness) -> pa.
         for rows, queries, wanted in _chunks(asked):
             bound, loose = bounds[rows], is_loose[rows]
             bound[loose] = np.minimum(bound[loose], shard.bound(queries[loose], wanted[loose]))
-            query, point, _ = shard.within(queries, closeness.widen(bound))
-            exact = np.square(queries[query] - shard.points[point]).sum(axis=1)
+            query, point, _ = shard.within(queries, closeness.widen(bound), wanted, closeness)
+            exact = measure_pairs(shard.exact_distances, queries, query, point)
             order = np.lexsort((ids[point], closeness.of(exact), query))
             kept = order[places(np.bincount(query)) < wanted[query[order]]]
             found.append((rows[query[kept]], point[kept], exact[kept]))
@@ -71,6 +73,14 @@ def _chunks(asked: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarra
         yield rows, queries[rows], wanted[rows]
 
 
+def _last_wanted(query: np.ndarray, distance: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Just above the distance of each query's last wanted pair, or infinite if it has too few."""
+    bound, enough = np.full(len(wanted), np.inf), np.bincount(query, minlength=len(wanted)) >= wanted
+    counted = enough[query]
+    bound[enough] = kth_smallest((np.cumsum(enough) - 1)[query[counted]], distance[counted], wanted[enough])
+    return bound
+
+
 class _Shard:
     """Points cut into small leaves, so that a query is compared with the nearby ones only."""
 
@@ -86,20 +96,33 @@ class _Shard:
         """A little more than the squared distance of each query's last wanted point, if there are enough."""
         bound, enough = np.full(len(queries), np.inf), wanted <= len(self.points)
         queries, wanted = queries[enough], wanted[enough]
-        query, _, distance = self.within(queries, self._rough_bound(queries, wanted))
+        query, _, distance = self.within(queries, self._rough_bound(queries, wanted), wanted, Closeness())
         bound[enough] = kth_smallest(query, distance, wanted)
         return bound
 
-    def within(self, queries: np.ndarray, limit: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The pairs of a query and a point that may lie within its limit, and the most their distance can be."""
+    def within(self, queries: np.ndarray, limit: np.ndarray, wanted: np.ndarray, closeness: Closeness) -> tuple:
+        """Pairs of a query and a point that may lie within its limit, and the most their distance can be.
+
+        A point may be left out if it surely ranks behind as many as the query wants.
+        """
         visitors, visited = self.leaves.within(queries, limit)
-        pairs = [(np.zeros(0, int), np.zeros(0, int), np.zeros(0))]
+        pairs, added = [(np.zeros(0, int), np.zeros(0, int), np.zeros(0), np.zeros(0))], 0
         for leaf, visits in groups(visited):
             rows, members = visitors[visits], self.members[leaf]
-            distances, error = self._distances(queries[rows], members)
-            row, member = np.divmod(np.flatnonzero(distances <= (limit[rows] + error)[:, None]), len(members))
-            pairs.append((rows[row], members[member], np.abs(distances[row, member] + error[row])))
-        return tuple(map(np.concatenate, zip(*pairs)))
+            distances, error = self._distances(queries.take(rows, axis=0), members)
+            near = np.flatnonzero(distances <= (limit[rows] + error)[:, None])
+            (row, member), distance = np.divmod(near, len(members)), distances.take(near)
+            pairs.append((rows[row], members[member], np.abs(distance + error[row]), distance - error[row]))
+            if (added := added + len(near)) > HELD_PAIRS:
+                query, point, most, least = map(np.concatenate, zip(*pairs))
+                limit = np.minimum(limit, closeness.widen(_last_wanted(query, most, wanted)))
+                kept = least <= limit[query]
+                pairs, added = [(query[kept], point[kept], most[kept], least[kept])], 0
+        return tuple(map(np.concatenate, zip(*pairs)))[:3]
+
+    def exact_distances(self, queries: np.ndarray, point: np.ndarray) -> np.ndarray:
+        """The squared distance of each query from its own ``point``."""
+        return np.square(queries - self.points.take(point, axis=0)).sum(axis=1)
 
     def _rough_bound(self, queries: np.ndarray, wanted: np.ndarray) -> np.ndarray:
         """The bound among some points of the smallest box around each query that has enough."""
