@@ -31,3 +31,9 @@ def test_a_batch_needs_less_python_memory_than_its_text(parse):
     tables, peak = parse([PAGE] * 200)
     assert len(tables.flatten().flatten()) == 200 * 10
     assert peak < 200 * len(PAGE)
+
+
+def test_failed_and_empty_pages_keep_their_places_in_a_large_batch(parse):
+    tables, peak = parse([None, PAGE, "", PAGE * 2] * 70)
+    assert tables.value_lengths().to_pylist() == [0, 1, 0, 2] * 70
+    assert peak < 1_000_000
