@@ -38,7 +38,8 @@ def merge_rows(target: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     """
     changes = checkpoint(changes)
     kept = lookup(target, changes.select(key), [key], "left_anti").withColumn("outcome", F.lit("kept"))
-    known = target.select(key).distinct().withColumn("outcome", F.lit("updated"))
+    replaced = lookup(target.select(key), changes.select(key), [key], "left_semi")
+    known = replaced.distinct().withColumn("outcome", F.lit("updated"))
     return kept.unionByName(changes.join(known, key, "left").fillna({"outcome": "inserted"}))
 
 

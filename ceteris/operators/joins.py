@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
 from ceteris.expressions import quoted
-from ceteris.frames import shuffle_partitions
+from ceteris.frames import partitions_for, shuffle_partitions
 
 BROADCAST_BYTES = 32 << 20
 KEY_BUCKETS = 4096
 GRID_TILE_ROWS = 1_000
+# A row counts as one narrow row per this many columns.
+NARROW_COLUMNS = 4
 
 
 def join_valid_at(
@@ -91,13 +93,17 @@ def _field_bytes(field: StructField) -> str:
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, how: str) -> DataFrame:
-    partitions = shuffle_partitions(rows)
     bucket = F.expr(f"int(pmod(xxhash64(_key), {KEY_BUCKETS}))")
     sizes = dict(rows.groupBy(bucket).count().collect())
+    needed = partitions_for(rows, sum(sizes.values()) * len(rows.columns) / NARROW_COLUMNS)
+    partitions = max(shuffle_partitions(rows), needed)
     fair_share = max(1, sum(sizes.values()) // min(partitions, KEY_BUCKETS // 2))
     splits = [str(1 + sizes.get(no, 0) // fair_share) for no in range(KEY_BUCKETS)]
     salts = F.get(F.expr(f"array({', '.join(splits)})"), bucket)
     # The source partition spreads even identical rows, and is the same when a lost task runs again.
     salted = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), salts))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    if needed > rows.sparkSession.sparkContext.defaultParallelism:
+        # The join sorts each partition, so their number follows the rows and not the session's setting.
+        salted, copies = (side.repartition(partitions, "_key", "_salt") for side in (salted, copies))
     return salted.join(copies.hint("merge"), ["_key", "_salt"], how)
