@@ -134,12 +134,18 @@ def policy_serial_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def policy_format_conversion(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Convert the portfolio through five file formats in turn, with control totals for each copy."""
+def policy_format_conversion(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, plain_text: bool = False
+) -> DataFrame:
+    """Convert the portfolio through five file formats in turn, with control totals for each copy.
+
+    The CSV, TSV and JSON files are gzipped unless ``plain_text`` is set.
+    """
     out, copy, copies = OutputFolder(spark, out_dir), read_table(spark, data_dir, "policies"), {}
     null_cells = " + ".join(f"int({name} IS NULL)" for name in copy.columns)
     for file_format in ("csv", "tsv", "json", "orc", "parquet"):
-        copy = copies[file_format] = convert(copy, out.vacated(f"policies_copy.{file_format}"), file_format)
+        path = out.vacated(f"policies_copy.{file_format}")
+        copy = copies[file_format] = convert(copy, path, file_format, gzip=not plain_text)
     return (
         bind_rows(copies, "file_format")
         .groupBy("file_format", "county")

@@ -25,6 +25,8 @@ _FORMATS = {
     "orc": ("orc", {}),
     "parquet": ("parquet", {}),
 }
+# One task reads a whole gzip file, so the files are kept short.
+_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED", "maxRecordsPerFile": "50000"}
 _MICROSECONDS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -33,15 +35,18 @@ _MICROSECONDS = {
 _ESCAPES = {"\\": r"\b", "\n": r"\n", "\r": r"\r"}
 
 
-def write_as(df: DataFrame, path: str, file_format: str) -> None:
+def write_as(df: DataFrame, path: str, file_format: str, gzip: bool = False) -> None:
     """Write a copy that :func:`read_as` restores exactly.
 
     In CSV and TSV a null is ``\\N``, so it differs from empty text, and line breaks are escaped, so
     large files can be split among tasks. For other programs, :func:`write_csv` uses standard quoting instead.
+    ``gzip`` compresses the text formats; ORC and Parquet have compression of their own.
     """
     source, options = _FORMATS[file_format]
     if source == "csv":
         df = _replace_in_text(df, list(_ESCAPES.items()))
+    if gzip and source in ("csv", "json"):
+        options = options | _GZIP
     df.write.save(path, source, nullValue=NULL_TOKEN, **options, **_MICROSECONDS)
 
 
@@ -54,9 +59,9 @@ def read_as(spark: SparkSession, path: str, file_format: str, schema: StructType
     return df
 
 
-def convert(df: DataFrame, path: str, file_format: str) -> DataFrame:
+def convert(df: DataFrame, path: str, file_format: str, gzip: bool = False) -> DataFrame:
     """Write ``df`` in another format and return the copy."""
-    write_as(df, path, file_format)
+    write_as(df, path, file_format, gzip)
     return read_as(df.sparkSession, path, file_format, df.schema)
 
 

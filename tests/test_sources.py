@@ -5,6 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from ceteris.plans.insurance.maintenance import policy_format_conversion
 from ceteris.sources.formats import convert, read_csv, write_csv
 from ceteris.sources.html import Selector, html_nodes
 from ceteris.sources.outputs import OutputFolder
@@ -25,6 +26,15 @@ def test_conversion_loses_nothing(table, tmp_path, file_format):
     assert rows_of(copy) == rows_of(original)
 
 
+def test_the_portfolio_is_converted_through_gzipped_text(spark, table, tmp_path):
+    policies = table("county string, tiv_2012 double", [(text, 1.5) for text in AWKWARD_TEXTS])
+    policies.write.parquet(f"{tmp_path}/policies.parquet")
+    totals = policy_format_conversion(spark, str(tmp_path), f"{tmp_path}/out").drop("file_format")
+    assert_rows(totals, [(text, 1, int(text is None), 1.5) for text in AWKWARD_TEXTS] * 5)
+    for file_format in ("csv", "tsv", "json"):
+        assert {file.suffix for file in tmp_path.glob(f"out/policies_copy.{file_format}/part-*")} == {".gz"}
+
+
 def test_exported_csv_has_standard_quoting(spark, table, tmp_path):
     texts = ["back\\slash", 'say "hi", twice', "two\nlines"]
     write_csv(table("s string", texts).coalesce(1), f"{tmp_path}/plain")
