@@ -43,7 +43,7 @@ def bound_queries(asked: pa.Table, held: pa.Table) -> pa.Table:
     bound = np.full(len(asked), np.inf)
     if len(asked) and len(held):
         shard = _Shard(points_of(held))
-        for rows, queries, wanted in _chunks(asked):
+        for rows, queries, wanted in _chunks(asked, shard.leaves):
             bound[rows] = shard.bound(queries, wanted)
     bounded = asked.select(["id", "point", "wanted"]).append_column("bound", pa.array(bound))
     return bounded.append_column("loose", pa.array(np.isinf(bound)))
@@ -54,7 +54,7 @@ def answer_queries(asked: pa.Table, held: pa.Table, closeness: Closeness) -> pa.
     ids, found = held["id"].to_numpy(), [(np.zeros(0, int), np.zeros(0, int), np.zeros(0))]
     if len(asked) and len(held):
         shard, bounds, is_loose = _Shard(points_of(held)), asked["bound"].to_numpy(), asked["loose"].to_numpy()
-        for rows, queries, wanted in _chunks(asked):
+        for rows, queries, wanted in _chunks(asked, shard.leaves):
             bound, loose = bounds[rows], is_loose[rows]
             bound[loose] = np.minimum(bound[loose], shard.bound(queries[loose], wanted[loose]))
             query, point, _ = shard.within(queries, closeness.widen(bound), wanted, closeness)
@@ -67,9 +67,16 @@ def answer_queries(asked: pa.Table, held: pa.Table, closeness: Closeness) -> pa.
     return pa.table(columns, ["id", "neighbour_id", "closeness", "squared_distance"])
 
 
-def _chunks(asked: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def _chunks(asked: pa.Table, leaves: Cells) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Queries that lie close together share a chunk, which then opens few leaves, each for many of them."""
     queries, wanted = points_of(asked), asked["wanted"].to_numpy()
-    for _, rows in groups(np.cumsum(np.maximum(wanted, 30)) // CHUNK_NEIGHBOURS):
+    points_before = np.zeros_like(leaves.sizes)
+    for node in np.flatnonzero(leaves.child):
+        left = leaves.child[node]
+        points_before[left], points_before[left + 1] = points_before[node], points_before[node] + leaves.sizes[left]
+    order = np.argsort(points_before[leaves.locate(queries)], kind="stable")
+    for _, chunk in groups(np.cumsum(np.maximum(wanted[order], 30)) // CHUNK_NEIGHBOURS):
+        rows = order[chunk]
         yield rows, queries[rows], wanted[rows]
 
 

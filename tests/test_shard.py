@@ -25,3 +25,14 @@ def test_wide_points_and_generous_bounds_take_little_memory(monkeypatch):
     nearest = [np.argsort(np.square(corpus - query).sum(axis=1), kind="stable")[:5] for query in queries]
     assert found.sort_by("id")["neighbour_id"].to_pylist() == np.concatenate(nearest).tolist()
     assert peak < 15_000_000
+
+
+def test_a_chunk_of_queries_opens_only_the_leaves_of_its_region(monkeypatch):
+    monkeypatch.setattr(shard, "CHUNK_NEIGHBOURS", 6_000)
+    opened, measure = [], shard.squared_distances
+    monkeypatch.setattr(shard, "squared_distances", lambda *sides: opened.append(1) or measure(*sides))
+    cloud = np.random.default_rng(34).random((4_000, 2))
+    asked = as_table(cloud, wanted=1, bound=1e-4, loose=False)
+    found = shard.answer_queries(asked, as_table(cloud), shard.Closeness()).sort_by("id")
+    assert found["neighbour_id"].to_pylist() == list(range(4_000))
+    assert len(opened) < 500
