@@ -50,17 +50,21 @@ class OwnerSearch:
         tasks = partitions_for(owns, n)
         large = checkpoint(owns.groupBy("owner").agg(F.count("*").alias("size")).where(F.col("size") > LARGE_OWNER))
         popularity = stored(owns.select("item").repartition(tasks, "item").groupBy("item").count().where("count > 1"))
-        rare_visits = f"ifnull(sum(if(count > {CROWD}, 0, double(count) * count)), 0)"
-        self.visits, has_popular = popularity.selectExpr(rare_visits, f"bool_or(count > {CROWD})").first()
-        popular, has_large = popularity.where(F.col("count") > CROWD).select("item"), not large.isEmpty()
+        popular = popularity.where(F.col("count") > CROWD).select("item")
+        has_popular, has_large = not popular.isEmpty(), not large.isEmpty()
 
         listed = lookup(owns, large, ["owner"], "left_anti") if has_large else owns
         sized = listed.repartition(tasks, "owner").selectExpr("*", "count(*) OVER (PARTITION BY owner) AS size")
         sized = stored(sized) if has_popular or has_large else sized
-        rare = lookup(sized, popular, ["item"], "left_anti") if has_popular else sized
-        self.best = stored(most_overlapping(rare, n, self.visits, k))
+        counted, counts = sized, popularity
         if has_popular:
+            # Owners of popular items are compared by their baskets, so items that only they have need no counting.
             unsettled = checkpoint(lookup(sized, popular, ["item"], "left_semi").select("owner").distinct())
+            items = checkpoint(lookup(sized, unsettled, ["owner"], "left_anti").select("item").distinct())
+            counted, counts = (lookup(rows, items, ["item"], "left_semi") for rows in (sized, popularity))
+        self.visits = counts.selectExpr("ifnull(sum(double(count) * count), 0)").first()[0]
+        self.best = stored(most_overlapping(counted, n, self.visits, k))
+        if has_popular:
             self._among_baskets(_baskets(lookup(sized, unsettled, ["owner"], "left_semi"), popularity))
         if has_large:
             holdings = checkpoint(lookup(owns, large, ["owner"]))
@@ -74,15 +78,13 @@ class OwnerSearch:
         parents = checkpoint(self._with_floors(parents).withColumns({"own_floor": F.col("floor"), "floor": F.lit(0.0)}))
         levels, undivided = [], []
         while True:
-            members = groups.subgroups(parents)
+            levels.append(members := groups.subgroups(parents))
             sizes = groups.group_sizes(members).withColumn("crowded", F.col("n_members") > CROWD)
             work, any_crowd = sizes.selectExpr("sum(n_members + if(crowded, 0, visits))", "bool_or(crowded)").first()
             self.visits += work or 0
             crowds = sizes.where("crowded").select("path")
             small = lookup(members, crowds, ["path"], "left_anti") if any_crowd else members
             self._consider(groups.sharing_more(small.withColumn("floor", F.greatest("floor", "own_floor")), self.k))
-            # Owners who share one rare item and nothing else have been counted already.
-            levels.append(members if levels else members.where("size(rest) < n_popular"))
             if not any_crowd:
                 break
             crowded = self._filtered(lookup(members, crowds, ["path"], "left_semi"))
@@ -141,11 +143,7 @@ class OwnerSearch:
 
 
 def _baskets(listed: DataFrame, popularity: DataFrame) -> DataFrame:
-    """Each ``listed`` owner's ``size``, and as ``rest`` those of their items that others have too, rarest first.
-
-    The last ``n_popular`` of them have a crowd of owners.
-    """
+    """Each ``listed`` owner's ``size``, and as ``rest`` those of their items that others have too, rarest first."""
     rest = "sort_array(collect_list(if(count IS NULL, NULL, struct(count, item)))).item AS rest"
     ranked = lookup(listed, popularity, ["item"], "left").repartition(shuffle_partitions(listed), "owner")
-    columns = ["count(*) AS size", f"count_if(count > {CROWD}) AS n_popular", rest]
-    return checkpoint(ranked.groupBy("owner").agg(*map(F.expr, columns)))
+    return checkpoint(ranked.groupBy("owner").agg(F.count("*").alias("size"), F.expr(rest)))

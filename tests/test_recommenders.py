@@ -45,7 +45,8 @@ def test_comparing_the_recommenders_searches_owners_and_items_once(spark, table,
     for name, search in searches.items():
         monkeypatch.setattr(recommend, name, search)
     hits = rows_of(recommend_holdout_metrics(spark, str(tmp_path)).where("cutoff = 5"), "method", "n_hits")
-    assert hits == [("collaborative", 2), ("content", 3), ("hybrid", 3), ("popular", 3)]
+    # Nobody bought product 5 earlier, so only its features can recommend it.
+    assert hits == [("collaborative", 2), ("content", 3), ("hybrid", 3), ("popular", 2)]
     assert [search.call_count for search in searches.values()] == [1, 1]
 
 
