@@ -135,6 +135,12 @@ def places(counts: np.ndarray) -> np.ndarray:
     return np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
 
 
+def first_of_groups(group: np.ndarray, keys: list[np.ndarray], k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of the first k rows by ``keys`` in each group from 0 on, and their places from 1."""
+    place = places(np.bincount(group)).astype(np.int32) + 1
+    return np.lexsort((*keys[::-1], group))[place <= k], place[place <= k]
+
+
 def kth_smallest(group: np.ndarray, values: np.ndarray, k: np.ndarray) -> np.ndarray:
     """For each group from 0 on, a number just above the k-th smallest of its non-negative values."""
     # The bits of non-negative floats sort like their values, so one integer sort orders by both keys.

@@ -4,23 +4,29 @@
 an ``id`` and a ``point`` of features per item.
 """
 
-from functools import cached_property
+import math
+from collections.abc import Callable
+from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ceteris.expressions import once
 from ceteris.frames import partitions_for
 from ceteris.learning.ensembles import blend
+from ceteris.neighbours.ballots import as_baskets, closest_unowned, contenders, most_voted
 from ceteris.neighbours.points import neighbour_candidates
 from ceteris.neighbours.sets import similar_owners
 from ceteris.operators.joins import lookup
 from ceteris.operators.ordering import assign_ids
-from ceteris.operators.relational import bind_rows, top_k
+from ceteris.operators.relational import top_k
+from ceteris.parcels import apply_in_blocks
 from ceteris.workspace import checkpoint, stored
 
 # An owner of more items has several lists of them, so that no row grows with the table.
 LIST_ITEMS = 1_000
+# The owners of one block have about this many items, or votes, in all.
+BLOCK_ITEMS = 1_500_000
 
 
 def by_popularity(owns: DataFrame, k: int) -> DataFrame:
@@ -54,18 +60,26 @@ def by_both(owns: DataFrame, items: DataFrame, k: int, neighbours: int = 10, vot
 
 
 class Recommender:
-    """The three personal recommenders on one table. They share one search of the owners and one of the items."""
+    """The three personal recommenders on one table. They share one search of the owners and one of the items.
+
+    Votes and nearby items far outnumber what is recommended. They go to blocks of owners in compressed parcels, and
+    are counted and ranked there (:mod:`ceteris.neighbours.ballots`).
+    """
 
     def __init__(self, owns: DataFrame, k: int, items: DataFrame | None = None, neighbours: int = 10):
         self.owns, self.k, self.items, self.neighbours = owns, k, items, neighbours
         self._n_owned = owns.count()
         self._tasks = partitions_for(owns, self._n_owned)
+        (width,) = [0] if items is None else items.select(F.size("point")).first() or [1]
+        self._axes = [f"x{no}" for no in range(width)]
+        self._baskets = stored(self._in_lists())
 
     def by_similar_owners(self) -> DataFrame:
         """See :func:`by_similar_owners`."""
-        ballots = self._similar.join(self._baskets.withColumnRenamed("owner", "other"), "other")
-        votes = self._votes(ballots.selectExpr("owner", "items", "1 AS vote")).drop("lone_score")
-        return top_k(votes, [F.desc("n_votes"), "item"], self.k, ["owner"])
+        ballots = self._with_baskets(self._similar).select("owner", "items")
+        schema = "owner bigint, best array<struct<item: bigint, n_votes: int>>"
+        winners = self._chosen(most_voted, [ballots], self.neighbours, schema)
+        return winners.selectExpr("owner", "posexplode(best)").selectExpr("owner", "col.*", "pos + 1 AS place")
 
     def by_similar_items(self) -> DataFrame:
         """See :func:`by_similar_items`."""
@@ -74,98 +88,84 @@ class Recommender:
     def by_both(self, vote_weight: float = 0.5) -> DataFrame:
         """See :func:`by_both`. The result is that of scoring all items.
 
-        An item without votes can only win if it is among the k closest, and one with a single vote only if it is
-        among the k best that the voter has and the owner lacks.
+        An item without votes can only win if it is among the k closest. One with a single vote has to be among the k
+        best that the voter has and the owner lacks, and near enough for that vote to lift it to the k-th closest.
         """
 
-        def distance(point: str) -> str:
-            return f"sqrt({' + '.join(f'pow({point}[{no}] - profile[{no}], 2)' for no in range(self._width))})"
+        def distance(coordinate: str) -> str:
+            squares = (f"pow({coordinate.format(no)} - profile[{no}], 2)" for no in range(len(self._axes)))
+            return f"sqrt({' + '.join(squares)})"
 
         def score(n_votes: str, distance: str) -> str:
             nearness = f"ifnull(1 / (1 + rint({distance} * 1e9) / 1e9), 0)"
             return blend({f"{n_votes} / {self.neighbours}": vote_weight, nearness: 1 - vote_weight})
 
         # The profile goes to the voter's items, so that their features need not travel with every vote.
-        askers = self._described.where("list_no = 0").selectExpr("owner", "size AS own_size", "profile")
-        voters = self._described.selectExpr("owner AS other", "size", "held")
-        met = self._similar.join(askers, "owner").repartition(self._tasks, "other")
-        met = met.join(voters.repartition(self._tasks, "other").hint("merge"), "other")
-        entry = f"named_struct('loss', -({score('1', distance('own.point'))}), 'item', own.item)"
-        ranked = met.withColumn("ranked", once(F.expr(f"sort_array(transform(held, own -> {entry}))")))
+        askers = self._baskets.where("list_no = 0").selectExpr("owner", "size AS own_size", "profile")
+        asked = self._similar.repartition(self._tasks, "owner").join(askers, "owner")
+        met = self._with_baskets(asked.join(self._reach(vote_weight), "owner", "left"))
+        away = distance("x{}[at]")
+        in_reach = f"reach IS NULL OR (abs(x0[at] - profile[0]) <= reach AND {away} <= reach)"
+        entry = f"named_struct('loss', -({score('1', away)}), 'item', items[at])"
+        entries = f"transform(filter(sequence(0, size(items) - 1), at -> {in_reach}), at -> {entry})"
         n_shared = "int(rint(similarity * (size + own_size) / (1 + similarity)))"
-        scores = f"transform(slice(ranked.loss, 1, {self.k} + {n_shared}), loss -> -loss) AS lone_scores"
-        votes = self._votes(
-            ranked.selectExpr("owner", "ranked.item AS items", "1 AS vote", scores),
-            self._closest.selectExpr("owner", "array(item) AS items", "0 AS vote"),
-        )
-        rank = "row_number() OVER (PARTITION BY owner, n_votes ORDER BY lone_score DESC, item) AS rank"
-        hopeful = votes.where("n_votes != 1 OR lone_score IS NOT NULL").selectExpr("*", rank)
-        candidates = stored(hopeful.where(f"n_votes != 1 OR rank <= {self.k}").select("owner", "item", "n_votes"))
+        ranked = met.withColumn("lone", once(F.expr(f"slice(sort_array({entries}), 1, {self.k} + {n_shared})")))
+        ballots = ranked.selectExpr("owner", "items", "lone.item AS lone_items", "lone.loss AS lone_losses")
+        offers, schema = [ballots, self._closest.select("owner", "item")], "owner bigint, item bigint, n_votes int"
+        candidates = stored(self._chosen(contenders, offers, self.neighbours, schema))
 
         placed = self._with_points(candidates).repartition(self._tasks, "owner").join(askers, "owner")
-        measured = placed.selectExpr("owner", "item", "n_votes", f"{distance('point')} AS distance")
+        measured = placed.selectExpr("owner", "item", "n_votes", f"{distance('point[{}]')} AS distance")
         scored = measured.withColumn("score", F.expr(score("n_votes", "distance")))
         return top_k(scored, [F.desc("score"), "item"], self.k, ["owner"])
 
-    def _votes(self, *ballots: DataFrame) -> DataFrame:
-        """The unowned items on ``ballots``, with their votes.
+    def _reach(self, vote_weight: float) -> DataFrame:
+        """Per owner, the ``reach`` beyond which an item with one vote loses to the k closest. Some have none."""
+        lift = f"{vote_weight / (1 - vote_weight)}D / {self.neighbours}" if 0 <= vote_weight < 1 else "1"
+        # The margin covers the rounding of distances.
+        nearness = f"1 / (1 + distance) - {lift} - 1e-8 AS nearness"
+        needed = self._closest.where(F.col("place") == self.k).selectExpr("owner", nearness)
+        return needed.where("nearness > 0").selectExpr("owner", "1 / nearness - 1 AS reach")
 
-        A ballot is shuffled as one row: it gives its ``vote`` to a list of ``items``, the first of which may have
-        ``lone_scores``.
-        """
-        # Owning an item outweighs all possible votes for it, which saves a separate anti-join.
-        no_scores = "cast(array() AS array<double>) AS lone_scores"
-        vetoes = self._baskets.selectExpr("*", f"{-self.neighbours - 1} AS vote", no_scores)
-        tasks = partitions_for(self.owns, self._n_owned * (self.neighbours + 1))
-        dealt = bind_rows([*ballots, vetoes]).repartition(tasks, "owner")
-        marks = dealt.selectExpr("*", "posexplode(items) AS (at, item)").groupBy("owner", "item")
-        totals = marks.agg(F.expr("int(sum(vote)) AS n_votes"), F.expr("max(get(lone_scores, at)) AS lone_score"))
-        return totals.where("n_votes >= 0")
+    def _with_baskets(self, pairs: DataFrame) -> DataFrame:
+        """Each pair with every list of its ``other`` owner."""
+        voters = self._baskets.selectExpr("owner AS other", "size", "items", *self._axes)
+        pairs, voters = (side.repartition(self._tasks, "other") for side in (pairs, voters))
+        return pairs.join(voters.hint("merge"), "other")
 
     def _with_points(self, rows: DataFrame) -> DataFrame:
         return lookup(rows, self.items.selectExpr("id AS item", "point"), ["item"], "left")
 
-    @cached_property
-    def _width(self) -> int:
-        first = self.items.select(F.size("point")).first()
-        return first[0] if first else 1
-
     @cached_property
     def _similar(self) -> DataFrame:
         return similar_owners(self.owns, self.neighbours)
 
-    @cached_property
-    def _baskets(self) -> DataFrame:
-        """Each owner's ``items``, in one or more lists."""
-        return stored(self._in_lists(self.owns).agg(F.collect_list("item").alias("items")).drop("list_no"))
-
-    @cached_property
-    def _described(self) -> DataFrame:
-        """Each owner's items with their points as ``held``, in one or more lists.
-
-        Every list has the owner's ``size``, the number ``n_owned`` of items with a point, and their mean ``profile``.
-        """
-        sums = [f"sum(point[{no}]) AS sum{no}" for no in range(self._width)]
-        columns = ["collect_set(struct(item, point)) AS held", "count(point) AS n", *sums]
-        lists = self._in_lists(self._with_points(self.owns)).agg(*map(F.expr, columns))
-        total = "sum({}) OVER (PARTITION BY owner)".format
-        means = ", ".join(f"try_divide({total(f'sum{no}')}, {total('n')})" for no in range(self._width))
-        whole = [f"{total('size(held)')} AS size", f"{total('n')} AS n_owned", f"array({means}) AS profile"]
-        return stored(lists.selectExpr("owner", "list_no", "held", *whole))
-
     @cached_property
     def _closest(self) -> DataFrame:
-        owners = self._described.where("list_no = 0 AND n_owned > 0")
+        owners = self._baskets.where("list_no = 0 AND n_owned > 0")
         profiles = owners.selectExpr("owner AS id", "profile AS point", "n_owned")
         # Asking for as many more as the owner has leaves k, and keeps the work proportional to ``owns``.
         found = neighbour_candidates(profiles, self.items, f"n_owned + {self.k}")
         found = found.selectExpr("id AS owner", "neighbour_id AS item", "sqrt(squared_distance) AS distance")
-        # An owned item has a second row, without a distance. This way one shuffle serves the veto and the ranking.
-        marks = bind_rows([found, self.owns]).repartition(2 * self._tasks, "owner")
-        marks = marks.selectExpr("*", "bool_or(distance IS NULL) OVER (PARTITION BY owner, item) AS owned")
-        order = [F.expr("rint(distance * 1e9)"), "item"]
-        return stored(top_k(marks.where("NOT owned").drop("owned"), order, self.k, ["owner"]))
-
-    def _in_lists(self, rows: DataFrame) -> GroupedData:
-        list_no = f"(dense_rank() OVER (PARTITION BY owner ORDER BY item) - 1) div {LIST_ITEMS} AS list_no"
-        return rows.repartition(self._tasks, "owner").selectExpr("*", list_no).groupBy("owner", "list_no")
+        schema = "owner bigint, item bigint, distance double, place int"
+        return stored(self._chosen(closest_unowned, [found], 1 + self.k, schema))
+
+    def _in_lists(self) -> DataFrame:
+        """Each owner's ``items`` and their coordinates, in one or more lists."""
+        holdings, schema = self.owns, "owner bigint, list_no bigint, size bigint, items array<bigint>"
+        if self._axes:
+            holdings = self._with_points(holdings)
+            schema += "".join(f", {axis} array<double>" for axis in self._axes)
+            schema += ", n_owned bigint, profile array<double>"
+        coordinates = [f"ifnull(point[{no}], double('nan')) AS {axis}" for no, axis in enumerate(self._axes)]
+        holdings = holdings.selectExpr("bigint(owner) AS owner", "bigint(item) AS item", *coordinates)
+        return self._by_owner(partial(as_baskets, list_items=LIST_ITEMS), [holdings], len(holdings.columns), schema)
+
+    def _chosen(self, choose: Callable, offers: list[DataFrame], per_owned: int, schema: str) -> DataFrame:
+        """What ``choose`` keeps of ``offers``, which name about ``per_owned`` items for each one that is owned."""
+        tables = [self._baskets.select("owner", "items"), *offers]
+        return self._by_owner(partial(choose, k=self.k), tables, 1 + per_owned, schema)
+
+    def _by_owner(self, function: Callable, tables: list[DataFrame], per_owned: int, schema: str) -> DataFrame:
+        blocks_each = max(math.ceil(self._n_owned * per_owned / BLOCK_ITEMS / self._tasks), 1)
+        return apply_in_blocks(function, tables, "owner", blocks_each * self._tasks, self._tasks, schema)

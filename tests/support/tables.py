@@ -1,12 +1,14 @@
 """Reading and comparing small tables."""
 
 import math
+from collections.abc import Callable
+from contextlib import suppress
 from pathlib import Path
 
 import duckdb
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def read_pandas(folder: str, name: str) -> pd.DataFrame:
@@ -47,6 +49,21 @@ def physical_plan(df: DataFrame) -> str:
     return df._sc._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
 
 
+def shuffled_bytes(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The size of the shuffle files that ``action`` leaves."""
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()
+
+    def files() -> set[Path]:
+        return {file for folder in folders for file in Path(folder.getPath()).glob("*/shuffle_*.data")}
+
+    earlier, size = files(), 0
+    action()
+    for file in files() - earlier:
+        with suppress(FileNotFoundError):
+            size += file.stat().st_size
+    return size
+
+
 def _close(a, b, tolerance: float) -> bool:
     if isinstance(a, float) and isinstance(b, (int, float)):
         return math.isclose(a, b, rel_tol=tolerance, abs_tol=tolerance)

@@ -9,7 +9,8 @@ import pytest
 
 from ceteris.neighbours import recommend
 from ceteris.plans.recommendations.products import recommend_holdout_metrics
-from tests.support.tables import assert_rows, physical_plan, rows_of
+from ceteris.workspace import checkpoint
+from tests.support.tables import assert_rows, physical_plan, rows_of, shuffled_bytes
 
 
 @pytest.fixture
@@ -75,3 +76,10 @@ def test_votes_are_shuffled_as_lists_and_counted_exactly(baskets, owns):
     plan = physical_plan(best)
     assert plan.index("Generate") < plan.index("Exchange")
     assert_rows(best.select("owner", "place", "item", "n_votes"), expected)
+
+
+def test_the_blend_shuffles_few_bytes_per_purchase(spark):
+    purchases = spark.range(60_000).selectExpr("id div 40 AS owner", "pmod(xxhash64(id), 9000) AS item")
+    owns = checkpoint(purchases.distinct())
+    items = spark.range(9000).selectExpr("id", "array(id % 50 / 15, sin(id)) AS point")
+    assert shuffled_bytes(spark, lambda: rows_of(recommend.by_both(owns, items, 5))) < 105 * 60_000
