@@ -6,7 +6,7 @@ import pytest
 
 from ceteris.models.imputation import imputation_cycles, impute_chained
 from ceteris.workspace import checkpoint, drop_checkpoint
-from tests.support.tables import rows_of
+from tests.support.tables import rows_of, shuffled_bytes
 
 
 @pytest.fixture
@@ -48,3 +48,10 @@ def test_cycles_that_are_not_kept_give_the_same_fills(spark, holes):
     passing = [rows_of(copies.filled_cells()) for copies in two_cycles(keep_earlier=False)]
     assert len(checkpoints(spark) - earlier) <= 2
     assert passing == [rows_of(copies.filled_cells()) for copies in kept]
+
+
+def test_a_step_shuffles_few_bytes_per_row_and_copy(spark, monkeypatch):
+    monkeypatch.setattr("ceteris.models.imputation.drop_shuffles", lambda filled: None)
+    columns = ["id", "sin(id) AS x", "if(id % 4 = 0, NULL, sin(id) + cos(7 * id)) AS y"]
+    gappy = spark.range(10_000).selectExpr(*columns)
+    assert shuffled_bytes(spark, lambda: impute_chained(gappy, "id", ["x", "y"], 20, burn_in=1)) < 4 * 10_000 * 20 * 2
