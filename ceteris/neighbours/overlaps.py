@@ -1,27 +1,41 @@
 """Counting the items that owners share, from each item's list of owners.
 
-Owners are dealt into blocks, and an item's list goes once to every block that has one of them. There all pairs of an
-owner are counted and ranked, so no pair is ever shuffled, and no basket. The lists are most of what a search moves;
-they travel in parcels of compressed differences between sorted ids.
+Owners are dealt into blocks, where their pairs are counted and ranked, so no basket is ever shuffled. The lists are
+most of what a search moves. Of each list, an owner therefore gets only the owners of smaller sets, and at least the
+k + 1 smallest, which beat any other that shares only this item. A pair that shares more is counted in full by its
+larger owner, whose block passes the result on to the smaller one's.
 """
 
 import math
-from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from ceteris.frames import partitions_for, run_starts, whole_runs
-from ceteris.neighbours.cells import groups, kth_smallest, places
+from ceteris.frames import partitions_for, run_starts
+from ceteris.neighbours.cells import first_of_groups, groups, kth_smallest, places
+from ceteris.parcels import apply_in_blocks, block_of, packed, unpacked
 
-RANKED = "owner bigint, other bigint, similarity double, place int"
 # The owners of one block meet about this many others, counted once per common item.
 BLOCK_VISITS = 2_000_000
-# Lists are dealt out when about this many holdings have been read.
+# Lists are dealt out for about this many holdings at a time.
 DEALT_HOLDINGS = 500_000
 
-_PARCEL = "block int, lengths array<smallint>, owners binary, sizes binary"
+_PAIRS = "owner bigint, other bigint, similarity double"
+
+
+def with_sizes(owns: DataFrame, n_holdings: int) -> DataFrame:
+    """Each ``owner`` and ``item`` with the ``size`` of the owner's whole set. No owner may have very many items."""
+
+    def sized(holdings: pa.Table) -> pa.Table:
+        holdings = holdings.sort_by([("owner", "ascending"), ("item", "ascending")])
+        sizes = np.diff(run_starts(holdings["owner"].combine_chunks()), append=len(holdings))
+        return holdings.append_column("size", pa.array(np.repeat(sizes, sizes)))
+
+    pairs, tasks = owns.selectExpr("bigint(owner) AS owner", "bigint(item) AS item"), partitions_for(owns, n_holdings)
+    n_blocks = _in_turns(n_holdings / DEALT_HOLDINGS, tasks)
+    return apply_in_blocks(sized, [pairs], "owner", n_blocks, tasks, "owner bigint, item bigint, size bigint")
 
 
 def most_overlapping(holdings: DataFrame, n_holdings: int, visits: float, k: int) -> DataFrame:
@@ -31,77 +45,78 @@ def most_overlapping(holdings: DataFrame, n_holdings: int, visits: float, k: int
     have many owners; ``visits`` is about the sum of the squares of their numbers.
     """
     tasks = partitions_for(holdings, n_holdings)
-    n_blocks = tasks * max(math.ceil((visits + n_holdings) / BLOCK_VISITS / tasks), 1)
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = []
-        for batch in whole_runs(batches, "item"):
-            held.append(batch)
-            if sum(map(len, held)) >= DEALT_HOLDINGS:
-                yield _parcels(pa.concat_batches(held), n_blocks)
-                held = []
-        if held:
-            yield _parcels(pa.concat_batches(held), n_blocks)
-
-    by_item = holdings.repartition(tasks, "item").sortWithinPartitions("item", "owner")
-    parcels = by_item.mapInArrow(deal, _PARCEL).repartitionById(tasks, "block")
-    return parcels.groupBy("block").applyInArrow(lambda own: _ranked(own, n_blocks, k), RANKED)
-
-
-def _parcels(holdings: pa.RecordBatch, n_blocks: int) -> pa.RecordBatch:
-    """For each block, the lists that name one of its owners."""
-    owner, size, starts = holdings["owner"].to_numpy(), holdings["size"].to_numpy(), run_starts(holdings["item"])
+    n_dealers = _in_turns(n_holdings / DEALT_HOLDINGS, tasks)
+    n_blocks = _in_turns((visits + n_holdings) / BLOCK_VISITS, tasks)
+    deal = partial(_parcels, n_blocks=n_blocks, k=k)
+    parcels = apply_in_blocks(deal, [holdings], "item", n_dealers, tasks, "block int, lists binary")
+    by_block = parcels.repartitionById(tasks, "block").groupBy("block")
+    pairs = by_block.applyInArrow(lambda own: _counted(own, n_blocks, k), _PAIRS)
+    # A pair that is passed on stands for at least four visits.
+    n_rankers = _in_turns(n_blocks / 4, tasks)
+    return apply_in_blocks(partial(_ranked, k=k), [pairs], "owner", n_rankers, tasks, f"{_PAIRS}, place int")
+
+
+def _parcels(holdings: pa.Table, n_blocks: int, k: int) -> pa.Table:
+    """For each block, what it needs of the lists that name one of its owners."""
+    holdings = holdings.sort_by([("item", "ascending"), ("owner", "ascending")])
+    owner, size = holdings["owner"].to_numpy(), holdings["size"].to_numpy()
+    starts = run_starts(holdings["item"].combine_chunks())
     lengths = np.diff(starts, append=len(owner))
-    list_no, parcels = np.repeat(np.arange(len(starts)), lengths), []
-    for block, rows in groups(_block_of(owner, n_blocks)):
-        lists = list_no[rows][np.diff(list_no[rows], prepend=-1) > 0]
-        sent = _spans(starts[lists], lengths[lists])
-        steps = np.diff(owner[sent], prepend=0)
-        parcels.append((block, lengths[lists].astype(np.int16), _packed(steps), _packed(size[sent])))
-    return pa.record_batch(list(map(pa.array, zip(*parcels))), ["block", "lengths", "owners", "sizes"])
-
-
-def _ranked(parcels: pa.Table, n_blocks: int, k: int) -> pa.Table:
-    """The k best partners of each owner of one block. Ties go to the smaller id."""
-    lengths = [own.values.to_numpy().astype(int) for own in parcels["lengths"]]
-    counts = [own.sum() for own in lengths]
-    owner = np.concatenate([np.cumsum(steps) for steps in map(_unpacked, parcels["owners"], counts)])
-    lengths, encoded = np.concatenate(lengths), pa.array(owner).dictionary_encode()
+    list_no, rank, parcels = np.repeat(np.arange(len(starts)), lengths), np.empty_like(size), []
+    rank[np.lexsort((size, list_no))] = places(lengths)
+    for block, rows in groups(block_of(owner, n_blocks)):
+        firsts = np.flatnonzero(np.diff(list_no[rows], prepend=-1))
+        lists, last_rank = list_no[rows[firsts]], np.maximum(np.maximum.reduceat(rank[rows], firsts), k)
+        members = _spans(starts[lists], lengths[lists])
+        sent = members[rank[members] <= np.repeat(last_rank, lengths[lists])]
+        columns = np.minimum(last_rank + 1, lengths[lists]), owner[sent], size[sent]
+        parcels.append((block, packed(list(map(pa.array, columns)))))
+    return pa.table(list(map(pa.array, zip(*parcels))), ["block", "lists"])
+
+
+def _counted(parcels: pa.Table, n_blocks: int, k: int) -> pa.Table:
+    """The k best partners that one block sees for each of its owners, and the pairs that it passes on.
+
+    A larger partner may seem less similar than they are, but never more.
+    """
+    opened = (unpacked(parcel.as_buffer(), [pa.int64()] * 3) for parcel in parcels["lists"])
+    lengths, owners, sizes = map(pa.concat_arrays, zip(*opened))
+    lengths, encoded = lengths.to_numpy(), owners.dictionary_encode()
     ids, member = encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(int)
     size = np.zeros_like(ids)
-    size[member] = np.concatenate(list(map(_unpacked, parcels["sizes"], counts)))
+    size[member] = sizes.to_numpy()
 
-    asking = np.flatnonzero((_block_of(ids, n_blocks) == parcels["block"][0].as_py())[member])
+    asking = np.flatnonzero((block_of(ids, n_blocks) == parcels["block"][0].as_py())[member])
     askers, asker = np.unique(member[asking], return_inverse=True)
     ends = np.cumsum(lengths)
     lists = np.searchsorted(ends, asking, "right")
     met = np.repeat(asker << 32, lengths[lists]) | member[_spans((ends - lengths)[lists], lengths[lists])]
     pairs, shared = np.unique(met, return_counts=True)
     asker, other = pairs >> 32, pairs & 0xFFFFFFFF
-    similarity = shared / (size[askers][asker] + size[other] - shared) * (askers[asker] != other)
+    own = askers[asker]
+    similarity = shared / (size[own] + size[other] - shared) * (own != other)
 
     cutoff = kth_smallest(asker, 1 - similarity, np.minimum(np.bincount(asker), k))
     good = np.flatnonzero((1 - similarity <= cutoff[asker]) & (similarity > 0))
-    good = good[np.lexsort((ids[other[good]], -similarity[good], asker[good]))]
-    place = places(np.bincount(asker[good])).astype(np.int32) + 1
-    best = good[place <= k]
-    columns = [ids[askers[asker[best]]], ids[other[best]], similarity[best], place[place <= k]]
-    return pa.table(columns, ["owner", "other", "similarity", "place"])
+    best = good[first_of_groups(asker[good], [-similarity[good], ids[other[good]]], k)[0]]
+    several = np.flatnonzero((shared > 1) & (similarity > 0))
+    passed = several[size[other[several]] <= size[own[several]]]
+    sides = np.append(own[best], other[passed]), np.append(other[best], own[passed])
+    return pa.table({"owner": ids[sides[0]], "other": ids[sides[1]], "similarity": similarity[np.append(best, passed)]})
 
 
-def _block_of(owners: np.ndarray, n_blocks: int) -> np.ndarray:
-    return (((owners * 0x2545F4914F6CDD1D) >> 32) % n_blocks).astype(np.int32)
+def _ranked(pairs: pa.Table, k: int) -> pa.Table:
+    """The k best partners of each owner, by a pair's highest similarity. Ties go to the smaller id."""
+    pairs = pairs.group_by(["owner", "other"], use_threads=False).aggregate([("similarity", "max")])
+    owner, other, similarity = (pairs[name].to_numpy() for name in ("owner", "other", "similarity_max"))
+    best, place = first_of_groups(np.unique(owner, return_inverse=True)[1], [-similarity, other], k)
+    return pa.table({"owner": owner[best], "other": other[best], "similarity": similarity[best], "place": place})
 
 
-def _spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    return np.repeat(starts, lengths) + places(lengths)
-
-
-def _packed(numbers: np.ndarray) -> bytes:
-    """All lowest bytes first, then all second ones and so on, which lets small numbers compress to their few bits."""
-    return pa.compress(numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
+def _in_turns(n_blocks: float, tasks: int) -> int:
+    """At least ``n_blocks``, and equally many for each task."""
+    return tasks * max(math.ceil(n_blocks / tasks), 1)
 
 
-def _unpacked(packed: pa.BinaryScalar, count: int) -> np.ndarray:
-    planes = np.frombuffer(pa.decompress(packed.as_buffer(), 8 * count, "zstd"), np.uint8).reshape(8, count)
-    return np.ascontiguousarray(planes.T).view("<i8").ravel()
+def _spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    return np.repeat(starts, lengths) + places(lengths)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ceteris.frames import partitions_for, shuffle_partitions
 from ceteris.neighbours import item_groups as groups
-from ceteris.neighbours.overlaps import most_overlapping
+from ceteris.neighbours.overlaps import most_overlapping, with_sizes
 from ceteris.operators.joins import lookup
 from ceteris.operators.relational import bind_rows, top_k
 from ceteris.workspace import checkpoint, stored
@@ -54,7 +54,7 @@ class OwnerSearch:
         has_popular, has_large = not popular.isEmpty(), not large.isEmpty()
 
         listed = lookup(owns, large, ["owner"], "left_anti") if has_large else owns
-        sized = listed.repartition(tasks, "owner").selectExpr("*", "count(*) OVER (PARTITION BY owner) AS size")
+        sized = with_sizes(listed, n)
         sized = stored(sized) if has_popular or has_large else sized
         counted, counts = sized, popularity
         if has_popular:

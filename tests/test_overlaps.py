@@ -3,7 +3,8 @@
 import numpy as np
 
 from ceteris.neighbours import item_groups, overlaps, sets
-from tests.support.tables import assert_rows
+from ceteris.workspace import checkpoint
+from tests.support.tables import assert_rows, shuffled_bytes
 
 
 def test_rare_items_are_counted_exactly_without_shuffling_baskets(table, monkeypatch):
@@ -20,3 +21,10 @@ def test_rare_items_are_counted_exactly_without_shuffling_baskets(table, monkeyp
         expected += [(owner, other, -score) for score, other in scored[:4]]
     owns = table("owner bigint, item bigint", [(owner, item) for owner, own in baskets.items() for item in own])
     assert_rows(sets.similar_owners(owns, 4), expected)
+
+
+def test_lists_of_owners_are_shuffled_in_under_two_bytes_per_visit(spark, monkeypatch):
+    monkeypatch.setattr(overlaps, "BLOCK_VISITS", 20_000)
+    purchases = spark.range(60_000).selectExpr("pmod(xxhash64(id), 4000) AS owner", "id div 60 AS item")
+    owns = checkpoint(purchases.distinct())
+    assert shuffled_bytes(spark, lambda: sets.similar_owners(owns, 5)) < 1.9 * 60 * 60_000
