@@ -12,7 +12,7 @@ import numpy as np
 from ceteris.learning.descent import MAX_PASSES, descend_together
 from ceteris.learning.sketch import distinct_sample
 from ceteris.learning.tuning import Fit, Folds, Tuned, grid_of
-from ceteris.models.rows import NumericRows, with_ones
+from ceteris.models.rows import NumericRows
 from ceteris.neighbours.cells import squared_distances
 
 LANDMARKS = 160
@@ -30,19 +30,24 @@ def tune_kernel_svm(
     """Minimise |w|²/2 + ``margin_cost`` * summed squared hinge loss under exp(-``rbf_sigma`` * distance²).
 
     Scores the decision value as ``score``. More ``landmarks`` follow the kernel more closely. Each machine trains
-    until its loss falls by less than the fraction ``tolerance``.
+    until its loss falls by less than the fraction ``tolerance``; a kernel is computed only while a machine needs it.
     """
     basis = _KernelBasis.drawn(folds, sigmas, landmarks, seed)
     # Each loss is divided by cost * n, and minimised in coordinates in which its least-squares version is
     # perfectly round, so that a few passes suffice.
     sizes = np.array([fit.n for fit in basis.fits]).reshape(-1, 1, 1, 1)
     norms = (basis.norms() / sizes)[:, :, None] / np.reshape(costs, (-1, 1, 1))
-    grams = basis.sum_over(folds.rows, lambda kernel, signs, model: _gram(kernel)) / sizes
+    everything = np.ones(norms.shape[:2], bool)
+    grams = basis.sum_over(folds.rows, lambda kernel, signs, model: _gram(kernel), everything) / sizes
     rounding = _inverse_roots(norms + 2 * grams[:, :, None])
 
-    def evaluate(position: np.ndarray, _running: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def evaluate(position: np.ndarray, running: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         weights = _times(rounding.mT, position)
-        sums = basis.sum_over(folds.rows, lambda kernel, signs, model: _hinge(kernel, signs, weights[model])) / sizes
+
+        def hinge(kernel: np.ndarray, signs: np.ndarray, model: tuple[int, int]) -> np.ndarray:
+            return _hinge(kernel, signs, weights[model])
+
+        sums = basis.sum_over(folds.rows, hinge, running.any(axis=-1)) / sizes
         pull = _times(norms, weights)
         return sums[..., 0] + np.vecdot(weights, pull) / 2, _times(rounding, sums[..., 1:] + pull)
 
@@ -73,26 +78,39 @@ class _KernelBasis:
         )
         return cls(fits, sigmas, np.array([sample[: min(map(len, samples))] for sample in samples]))
 
-    def kernels(self, x: np.ndarray, fit_no: int, dtype: type = float) -> Iterator[np.ndarray]:
-        """Per sigma: a column of ones and the kernel of each row with each landmark."""
-        distances = with_ones(np.maximum(squared_distances(x, self.landmarks[fit_no]), 0).astype(dtype))
-        distances[:, 0] = 0
-        return (np.exp(np.maximum(distances * -sigma, -40)) for sigma in self.sigmas)
+    def kernels(
+        self, x: np.ndarray, fit_no: int, dtype: type = float, sigmas: Sequence[float] | None = None
+    ) -> Iterator[np.ndarray]:
+        """Per sigma, by default all: a column of ones and the kernel of each row with each landmark."""
+        distances = np.zeros((len(x), 1 + self.landmarks.shape[1]), dtype)
+        distances[:, 1:] = squared_distances(x, self.landmarks[fit_no])
+        np.maximum(distances, 0, out=distances)
+        for sigma in self.sigmas if sigmas is None else sigmas:
+            exponent = distances * -sigma
+            yield np.exp(np.maximum(exponent, -40, out=exponent), out=exponent)
 
     def norms(self) -> np.ndarray:
         """By fit and sigma, the matrix of |w|², in which the intercept is free."""
         own_kernels = (self.kernels(landmarks, no) for no, landmarks in enumerate(self.landmarks))
         return np.array([[np.pad(kernel[:, 1:], (1, 0)) for kernel in kernels] for kernels in own_kernels])
 
-    def sum_over(self, rows: NumericRows, summarize: Callable) -> np.ndarray:
-        """One pass: ``summarize(kernel, signs, (fit_no, sigma_no))`` summed over each fit's training rows."""
+    def sum_over(self, rows: NumericRows, summarize: Callable, wanted: np.ndarray) -> np.ndarray:
+        """One pass: ``summarize(kernel, signs, (fit_no, sigma_no))`` summed over each fit's training rows.
 
-        def of_fit(block: np.ndarray, fit_no: int) -> list[np.ndarray]:
-            x, y = self.fits[fit_no].training(block)
-            signs, kernels = (2 * y[:, None] - 1).astype(np.float32), self.kernels(x, fit_no, np.float32)
-            return [summarize(kernel, signs, (fit_no, no)) for no, kernel in enumerate(kernels)]
+        The sums of the fits and sigmas that are not ``wanted`` are zero.
+        """
 
-        return np.array(rows.reduce(lambda block: [of_fit(block, no) for no in range(len(self.fits))]))
+        def of_fit(block: np.ndarray, fit_no: int) -> list[np.ndarray]:
+            (x, y), numbers = self.fits[fit_no].training(block), np.flatnonzero(wanted[fit_no])
+            signs = (2 * y[:, None] - 1).astype(np.float32)
+            kernels = self.kernels(x, fit_no, np.float32, [self.sigmas[no] for no in numbers])
+            return [summarize(kernel, signs, (fit_no, no)) for no, kernel in zip(numbers, kernels)]
+
+        fit_numbers = np.flatnonzero(wanted.any(axis=1))
+        found = np.array(rows.reduce(lambda block: [own for no in fit_numbers for own in of_fit(block, no)]))
+        sums = np.zeros((*wanted.shape, *found.shape[1:]))
+        sums[wanted] = found
+        return sums
 
 
 def _gram(kernel: np.ndarray) -> np.ndarray:
