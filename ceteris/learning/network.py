@@ -12,6 +12,7 @@ from ceteris.learning.descent import MAX_PASSES, descend_together
 from ceteris.learning.tuning import Folds, Tuned, grid_of
 from ceteris.models.distributions import logistic
 from ceteris.models.rows import with_ones
+from ceteris.neighbours.cells import groups
 
 # Few enough rows for the activations of all networks to stay in the processor's cache.
 CHUNK_ROWS = 192
@@ -55,31 +56,59 @@ def tune_network(
     def probability(features: np.ndarray, fit_no: int, settings: slice) -> np.ndarray:
         networks, used = trained[fit_no, settings], in_use[settings]
         hidden = np.tanh(networks[used][:, 1:] @ with_ones(fits[fit_no].standardize(features)).T)
-        return logistic(_log_odds(hidden, networks, used)).T
+        return logistic(_OutputLayer(networks, used).log_odds(hidden)).T
 
     return folds.tuned(grid, probability, "probability", 0.5, descent.converged)
 
 
-def _log_odds(hidden: np.ndarray, networks: np.ndarray, in_use: np.ndarray) -> np.ndarray:
-    """The outputs by network and row, from the activations by unit and row."""
-    sizes = in_use.sum(axis=1)
-    return np.add.reduceat(hidden * networks[..., :1][in_use], np.cumsum(sizes) - sizes) + networks[:, -1, :1]
+class _OutputLayer:
+    """The output weights of some networks. Those of like size form a batch, whose units are added up together."""
+
+    def __init__(self, networks: np.ndarray, in_use: np.ndarray):
+        self.weights, self.biases = networks[..., :1][in_use], networks[:, -1, :1]
+        # Units count from 1. Unit 0 adds nothing and pads the smaller networks of a batch.
+        sizes, units = in_use.sum(axis=1), np.cumsum(in_use).reshape(in_use.shape) * in_use
+        self.batches = [(own, units[own, : sizes[own].max()].T) for _, own in groups((sizes - 1) // 8)]
+
+    def log_odds(self, hidden: np.ndarray) -> np.ndarray:
+        """The outputs by network and row, from the activations by unit and row."""
+        weighted, sums = (np.empty((n, hidden.shape[1]), hidden.dtype) for n in (1 + len(hidden), len(self.biases)))
+        weighted[0] = 0
+        np.multiply(hidden, self.weights, out=weighted[1:])
+        for own, units in self.batches:
+            sums[own] = _sum_of_units(weighted.take(units, axis=0))
+        return sums + self.biases
+
+
+def _sum_of_units(terms: np.ndarray) -> np.ndarray:
+    """Sum an array by unit, network and row over its units.
+
+    Training magnifies rounding, so the order is fixed: the first unit comes last, and eight others are added in pairs.
+    """
+    first, rest = terms[0], terms[1:]
+    if not (whole := len(rest) // 8 * 8):
+        return first + rest.sum(axis=0)
+    paired = sum((rest[start : start + 8] for start in range(8, whole, 8)), rest[:8])
+    while len(paired) > 1:
+        paired = paired[::2] + paired[1::2]
+    return first + sum(rest[whole:], paired[0])
 
 
 def _loss_and_gradient(x: np.ndarray, y: np.ndarray, networks: np.ndarray, in_use: np.ndarray, n: int) -> tuple:
     """These rows' part of each network's mean log loss over ``n`` rows, and of its gradient."""
     x, y = with_ones(x.astype(networks.dtype)), y.astype(networks.dtype)
-    units, owner = networks[in_use], np.nonzero(in_use)[0]
+    units, owner, output = networks[in_use], np.nonzero(in_use)[0], _OutputLayer(networks, in_use)
     loss, gradient, by_unit = np.zeros(len(networks)), np.zeros_like(networks), np.zeros_like(units)
     for start in range(0, len(x), CHUNK_ROWS):
         rows, labels = x[start : start + CHUNK_ROWS], y[start : start + CHUNK_ROWS]
-        hidden = np.tanh(units[:, 1:] @ rows.T)
-        index = _log_odds(hidden, networks, in_use)
+        hidden = units[:, 1:] @ rows.T
+        index = output.log_odds(np.tanh(hidden, out=hidden))
         sureness = np.tanh(index / 2)
         error = sureness / 2 + (0.5 - labels)
         passed = error[owner]
         by_unit[:, 0] += np.vecdot(passed, hidden)
-        by_unit[:, 1:] += (passed * (1 - hidden * hidden)) @ rows
+        passed *= np.subtract(1, np.square(hidden, out=hidden), out=hidden)
+        by_unit[:, 1:] += passed @ rows
         gradient[:, -1, 0] += error.sum(axis=1)
         loss += (np.maximum(index, 0) - np.log((1 + np.abs(sureness)) / 2)).sum(axis=1) - index @ labels
     by_unit[:, 1:] *= units[:, :1]

@@ -1,8 +1,9 @@
 """Training gives the same numbers with less work."""
 
 import numpy as np
+import pytest
 
-from ceteris.learning import kernel_svm
+from ceteris.learning import kernel_svm, network
 from ceteris.learning.tuning import NO_FOLD, Fit
 
 
@@ -39,3 +40,14 @@ def test_kernels_of_finished_machines_are_not_computed(monkeypatch):
     monkeypatch.setattr(kernel_svm, "descend_together", without_skipping)
     all_scores, all_work = train()
     assert np.array_equal(scores, all_scores) and work < 0.7 * all_work
+
+
+@pytest.mark.parametrize("n_rows", [0, 1, 192])
+def test_units_are_added_for_all_rows_at_once_with_the_rounding_of_one_row_at_a_time(n_rows):
+    random, sizes = np.random.default_rng(41), np.array([1, 1, 2, 7, 7, 8, 9, 9, 10, 10, 3, 20])
+    in_use = np.arange(21) < sizes[:, None]
+    networks = random.normal(size=(*in_use.shape, 4)).astype(np.float32)
+    hidden = random.normal(size=(sizes.sum(), n_rows)).astype(np.float32)
+    expected = np.add.reduceat(hidden * networks[..., :1][in_use], np.cumsum(sizes) - sizes) + networks[:, -1, :1]
+    layer = network._OutputLayer(networks, in_use)
+    assert len(layer.batches) == 3 and np.array_equal(layer.log_odds(hidden), expected)
