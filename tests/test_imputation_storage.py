@@ -55,3 +55,34 @@ def test_a_step_shuffles_few_bytes_per_row_and_copy(spark, monkeypatch):
     columns = ["id", "sin(id) AS x", "if(id % 4 = 0, NULL, sin(id) + cos(7 * id)) AS y"]
     gappy = spark.range(10_000).selectExpr(*columns)
     assert shuffled_bytes(spark, lambda: impute_chained(gappy, "id", ["x", "y"], 20, burn_in=1)) < 4 * 10_000 * 20 * 2
+
+
+@pytest.fixture
+def scattering(spark):
+    """The fills of y decide where a row goes in the step for z, so the copies send it to different ranges."""
+    noise = "xxhash64(id) % 20"
+    columns = ["id % 11 AS x", f"if(id % 2 = 0, NULL, {noise}) AS y", f"if(id % 99 = 1, NULL, {noise} + id % 7) AS z"]
+    return spark.range(40_000).selectExpr("id", *columns)
+
+
+def test_a_step_writes_few_bytes_per_incomplete_row_and_copy(spark, scattering):
+    earlier = checkpoints(spark)
+    copies = impute_chained(scattering, "id", ["x", "y", "z"], 20, burn_in=1)
+    written = sum(file.stat().st_size for folder in checkpoints(spark) - earlier for file in folder.iterdir())
+    assert written < 7 * 20_000 * 20
+    assert copies.filled_cells().count() == 20 * (20_000 + 405)
+
+
+def test_rows_that_the_copies_send_to_different_ranges_shuffle_few_bytes(spark, scattering, monkeypatch):
+    monkeypatch.setattr("ceteris.models.imputation.drop_shuffles", [].append)
+    cycles = imputation_cycles(scattering, "id", ["x", "y", "z"], 20)
+    next(cycles)
+    assert 0 < shuffled_bytes(spark, lambda: next(cycles)) < 3 * 20_000 * 20
+
+
+@pytest.mark.parametrize("key", ["nullif(id % 7, 0)", "string(id % 7)", "struct(id % 7 AS part, 1 AS wave)"])
+def test_rows_with_the_same_key_keep_their_own_values(spark, key):
+    holes = spark.range(300).selectExpr(f"{key} AS name", "double(id % 50) AS x", "if(id % 3 = 0, NULL, sin(id)) AS y")
+    completed = impute_chained(holes, "name", ["x", "y"], 2, burn_in=1).completed().where("y IS NOT NULL")
+    columns = ["string(name)", "x"]
+    assert rows_of(completed.selectExpr(*columns)) == rows_of(holes.union(holes).selectExpr(*columns))
